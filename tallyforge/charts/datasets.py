@@ -47,7 +47,11 @@ def box_summary(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 
 def daily_shares(df: DataFrame, time: str, category: str) -> DataFrame:
     """Rows per `day` and `category`, with the share of that day and the ratio to the calendar day before."""
-    counts = df.where(f"{time} IS NOT NULL").groupBy(*named(day=f"date({time})", category=category)).agg(*named(total="count(*)"))
+    counts = (
+        df.where(f"{time} IS NOT NULL")
+        .groupBy(*named(day=f"date({time})", category=category))
+        .agg(*named(total="count(*)"))
+    )
     by_day = "OVER (PARTITION BY category ORDER BY day)"
     return with_group_totals(counts, ["day"], day_total="sum(total)").selectExpr(
         *counts.columns,
@@ -94,7 +98,9 @@ def common_terms(df: DataFrame, keys: Sequence[str], text: str, top: int = 100,
         .groupBy(*keys, "term")
         .agg(*named(frequency="sum(1 - once)", doc_count="sum(once)"))
     )
-    return top_k(counts, keys, "frequency DESC, term", top).selectExpr(*keys, "term", "position", "frequency", "doc_count")
+    return top_k(counts, keys, "frequency DESC, term", top).selectExpr(
+        *keys, "term", "position", "frequency", "doc_count"
+    )
 
 
 def hierarchy_totals(df: DataFrame, levels: Sequence[str], measure: str = "count(*)") -> DataFrame:
@@ -104,4 +110,6 @@ def hierarchy_totals(df: DataFrame, levels: Sequence[str], measure: str = "count
     path = f"array({', '.join(f'string({level})' for level in levels)})"
     parents = nodes.where(f"depth < {len(levels)}").selectExpr(f"slice({path}, 1, depth) AS parent", "value AS whole")
     children = nodes.selectExpr("*", f"if(depth > 0, slice({path}, 1, depth - 1), NULL) AS parent")
-    return join_on(children, parents, ["parent"], "left").selectExpr(*nodes.columns, "try_divide(value, whole) AS parent_share")
+    return join_on(children, parents, ["parent"], "left").selectExpr(
+        *nodes.columns, "try_divide(value, whole) AS parent_share"
+    )

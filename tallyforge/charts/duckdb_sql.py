@@ -16,7 +16,8 @@ VALUE_HISTOGRAM = """
 """
 
 SHARE_SERIES = """
-    WITH days AS (SELECT ts::DATE AS event_date, event_type, count(*) AS event_count FROM events WHERE ts NOTNULL GROUP BY ALL)
+    WITH days AS (SELECT ts::DATE AS event_date, event_type, count(*) AS event_count
+        FROM events WHERE ts NOTNULL GROUP BY ALL)
     SELECT today.*, today.event_count / sum(today.event_count) OVER (PARTITION BY today.event_date) AS day_share,
            today.event_count / yesterday.event_count AS step_ratio
     FROM days today LEFT JOIN days yesterday
@@ -30,7 +31,8 @@ SET_OVERLAPS = f"""
               WHERE country IN ('中国', '美国', '日本', '德国', '韩国') GROUP BY family)
         GROUP BY members
     )
-    SELECT array_to_string(own.members, ',') AS countries, own.families, sum(wider.families)::BIGINT AS families_at_least
+    SELECT array_to_string(own.members, ',') AS countries, own.families,
+           sum(wider.families)::BIGINT AS families_at_least
     FROM combinations own JOIN combinations wider ON list_has_all(wider.members, own.members)
     GROUP BY own.members, own.families
 """
@@ -44,5 +46,6 @@ CLASSIFICATION_TREEMAP = f"""
     )
     SELECT child.* EXCLUDE (place), child.value / parent.value AS parent_share
     FROM nodes child
-    LEFT JOIN nodes parent ON parent.depth = child.depth - 1 AND parent.place[:parent.depth] = child.place[:child.depth - 1]
+    LEFT JOIN nodes parent ON parent.depth = child.depth - 1
+        AND parent.place[:parent.depth] = child.place[:child.depth - 1]
 """

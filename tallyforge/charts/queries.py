@@ -43,5 +43,7 @@ def classification_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct patent applications by section, class and subclass of their main code, with subtotals."""
     coded = read_table(spark, data_dir, "patent_corpus").where(f"{IPC_CLASS} IS NOT NULL")
     levels = {"section": 1, "ipc_class": 3, "subclass": 4}
-    nodes = coded.selectExpr("application_num", *(f"left(ipc_main, {width}) AS {name}" for name, width in levels.items()))
+    nodes = coded.selectExpr(
+        "application_num", *(f"left(ipc_main, {width}) AS {name}" for name, width in levels.items())
+    )
     return datasets.hierarchy_totals(nodes, list(levels), "count(DISTINCT application_num)")

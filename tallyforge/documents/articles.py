@@ -38,8 +38,11 @@ def _decode(text: str) -> str:
     decimal, hexadecimal = (extract("piece", _NUMERIC_ENTITY, group) for group in (1, 2))
     code = f"int(if({hexadecimal} = '', '0' || {decimal}, conv({hexadecimal}, 16, 10)))"
     numeric = f"decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32') || substring(piece, instr(piece, ';') + 1)"
-    piece = f"if({code} BETWEEN 1 AND 1114111 AND {code} NOT BETWEEN 55296 AND 57343, {numeric}, {_decode_named('piece')})"
-    return f"if(contains({text}, '&#'), array_join(transform(split({text}, '(?=&)'), piece -> {piece}), ''), {_decode_named(text)})"
+    piece = (
+        f"if({code} BETWEEN 1 AND 1114111 AND {code} NOT BETWEEN 55296 AND 57343, {numeric}, {_decode_named('piece')})"
+    )
+    pieces = f"transform(split({text}, '(?=&)'), piece -> {piece})"
+    return f"if(contains({text}, '&#'), array_join({pieces}, ''), {_decode_named(text)})"
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:
@@ -56,7 +59,9 @@ def extract_articles(pages: DataFrame) -> DataFrame:
         pages,
         page=substitute("coalesce(html, '')", _BOILERPLATE, "", any_case=True),
         heading=substitute(_element("page", "title"), _TAG, " "),
-        raw_blocks=extract_all(f"coalesce({_element('page', 'article')}, {_element('page', 'body')}, page)", block, 0, True),
+        raw_blocks=extract_all(
+            f"coalesce({_element('page', 'article')}, {_element('page', 'body')}, page)", block, 0, True
+        ),
         untagged=f"transform(raw_blocks, raw -> {substitute('raw', _TAG, ' ')})",
         blocks=f"transform(untagged, block -> {squeeze(_decode('block'))})",
     )

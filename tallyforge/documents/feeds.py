@@ -18,7 +18,8 @@ _ATOM = "{http://www.w3.org/2005/Atom}"
 _TEXT_ELEMENTS = ("id", "title", "summary", "published", "updated")
 
 ENTRY_SCHEMA = """STRUCT<id: STRING, title: STRING, summary: STRING, published: STRING, updated: STRING,
-    authors: ARRAY<STRING>, categories: ARRAY<STRING>, links: ARRAY<STRUCT<title: STRING, rel: STRING, href: STRING>>>"""
+    authors: ARRAY<STRING>, categories: ARRAY<STRING>,
+    links: ARRAY<STRUCT<title: STRING, rel: STRING, href: STRING>>>"""
 
 
 def _entries(content: bytes) -> Iterator[tuple]:

@@ -8,9 +8,8 @@ from tallyforge.functions.text import lines, trim
 from tallyforge.operators.sequences import look_back_by_range, row_number
 from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
-from tallyforge.sources.exports import write_text_files
-from tallyforge.sources.files import TEXT, file_lines
-from tallyforge.sources.storage import next_edition
+from tallyforge.sources.files import TEXT, file_lines, join_lines
+from tallyforge.sources.saved import save
 
 # Converters from PDF mark headings only by bold type: "**PART II**" in filings, "**3.2** **Method**" in papers.
 STRUCTURAL_HEADING = r"\*\*(?:ITEM|PART|SECTION|SCHEDULE|EXHIBIT|APPENDIX|ANNEX|CHAPTER)\b[A-Z0-9 .,-]*\*\*"
@@ -18,6 +17,7 @@ NUMBERED_HEADING = r"\*\*[\dA-Z][\d.]*\*\*(?!\s+\*\*\d[\d\s.,/:()%-]*\*\*)(?:\s+
 
 LIST_ITEM = r"^\d+\.\s+(.+)\z"
 LINK = r"^\[(.+)\]\((\S+)\)\z"
+SOURCES_PER_FILE = 20_000
 
 
 def _heading_title(line: str) -> str:
@@ -39,8 +39,12 @@ def outlines(files: DataFrame, max_headings: int = 50, preview_lines: int = 5) -
         entries = f"transform(lines, (line, index) -> struct(index + 1 AS line_number, {title} AS title))"
         return f"filter({entries}, entry -> entry.title != '')"
 
-    parsed = bind(files, lines=f"transform({lines(TEXT)}, line -> {trim('line')})", headings=numbered(_heading_title("line")))
-    shown = f"if(size(headings) > 0, slice(headings, 1, {max_headings:d}), slice({numbered('line')}, 1, {preview_lines:d}))"
+    parsed = bind(
+        files, lines=f"transform({lines(TEXT)}, line -> {trim('line')})", headings=numbered(_heading_title("line"))
+    )
+    shown = (
+        f"if(size(headings) > 0, slice(headings, 1, {max_headings:d}), slice({numbered('line')}, 1, {preview_lines:d}))"
+    )
     return parsed.selectExpr("folder", "path", "size(headings) AS found", f"inline({shown})").selectExpr(
         "folder",
         "path",
@@ -70,8 +74,13 @@ def merge_source_lists(files: DataFrame) -> DataFrame:
 
 
 def write_source_lists(files: DataFrame, output: str) -> DataFrame:
-    """Write one numbered Markdown list per report under `output`, and return the merged sources."""
+    """Save each report's numbered `sources.md` in the file table `lists` under `output`; return the merged sources.
+
+    An enormous list continues in `sources-2.md` and so on.
+    """
     merged = checkpoint(merge_source_lists(files))
+    part = f"(ref_number - 1) div {SOURCES_PER_FILE} + 1"
+    placed = merged.selectExpr("*", f"if({part} = 1, 'sources.md', format_string('sources-%d.md', {part})) AS path")
     item = "string(ref_number) || '. ' || coalesce('[' || name || '](' || url || ')', name)"
-    write_text_files(merged, next_edition(files.sparkSession, output, "sources.md"), ["folder"], "ref_number", item)
+    save(join_lines(placed, "ref_number", item), f"{output}/lists")
     return merged

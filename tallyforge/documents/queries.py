@@ -15,7 +15,9 @@ def paper_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 
 def report_reference_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge each report's chapter source lists into one deduplicated, renumbered list."""
-    return markdown.write_source_lists(stored_area(spark, data_dir, "report"), output or scratch_folder(spark, "sources"))
+    return markdown.write_source_lists(
+        stored_area(spark, data_dir, "report"), output or scratch_folder(spark, "sources")
+    )
 
 
 def article_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,9 @@ def read_trials(files: DataFrame) -> DataFrame:
 
 def compare_configs(trials: DataFrame) -> DataFrame:
     """Statistics per folder, config and metric. `delta` is the mean of the first config less that of the second."""
-    values = melt(trials.where("problem IS NULL"), ["folder", "config"], {metric: metric for metric in METRICS}, "metric")
+    values = melt(
+        trials.where("problem IS NULL"), ["folder", "config"], {metric: metric for metric in METRICS}, "metric"
+    )
     statistics = fork(
         values.groupBy("folder", "config", "metric").agg(
             *named(

@@ -51,7 +51,9 @@ def _describe(series: DataFrame, keys: Sequence[str], percents: Sequence[int], w
     A count rides along as a series of zeros, which saves a second pass over the files and a join.
     """
     described = exact_quantiles(series, [*keys, "name"], percents, weight)
-    return described.groupBy(*keys).agg(*named(stats="map_from_entries(collect_list(struct(name, struct(n, mean, quantiles))))"))
+    return described.groupBy(*keys).agg(
+        *named(stats="map_from_entries(collect_list(struct(name, struct(n, mean, quantiles))))")
+    )
 
 
 def summarize_latencies(records: DataFrame, setup: Sequence[str] = tuple(SANDBOX_SETUP)) -> DataFrame:
@@ -81,7 +83,8 @@ def compare_modes(records: DataFrame, base: str = "full", other: str = "delta")
     setup = list(STORAGE_SETUP)
 
     def last(mode: str) -> str:
-        return f"max_by(struct({', '.join(STORAGE_METRICS)}), line_number) FILTER (WHERE success AND mode = {literal(mode)})"
+        succeeded = f"success AND mode = {literal(mode)}"
+        return f"max_by(struct({', '.join(STORAGE_METRICS)}), line_number) FILTER (WHERE {succeeded})"
 
     repetitions = (
         records.where("NOT profiled")

@@ -10,7 +10,9 @@ from tallyforge.sources.json_lines import json_records
 
 
 def _trigger_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_records(named_files(stored_area(spark, data_dir, "eval"), "trigger_trials.jsonl"), triggers.TRIAL_FIELDS)
+    return json_records(
+        named_files(stored_area(spark, data_dir, "eval"), "trigger_trials.jsonl"), triggers.TRIAL_FIELDS
+    )
 
 
 def eval_benchmark(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -9,7 +9,12 @@ from tallyforge.functions.expressions import literal, named
 from tallyforge.operators.joins import with_group_totals
 from tallyforge.operators.sequences import key_total, look_back, row_number
 
-TRIAL_FIELDS = {"iteration": json.integer, "query": json.string, "should_trigger": json.boolean, "triggered": json.is_true}
+TRIAL_FIELDS = {
+    "iteration": json.integer,
+    "query": json.string,
+    "should_trigger": json.boolean,
+    "triggered": json.is_true,
+}
 
 _LABELLED = "query IS NOT NULL AND should_trigger IS NOT NULL"
 
@@ -20,7 +25,9 @@ def query_rates(trials: DataFrame, threshold: float = 0.5) -> DataFrame:
         trials.where(f"iteration IS NOT NULL AND {_LABELLED}")
         .groupBy("folder", "iteration", "query", "should_trigger")
         .agg(*named(trials="count(*)", fired="count_if(triggered)"))
-        .selectExpr("*", "fired / trials AS trigger_rate", f"(trigger_rate >= {literal(threshold)}) = should_trigger AS passes")
+        .selectExpr(
+            "*", "fired / trials AS trigger_rate", f"(trigger_rate >= {literal(threshold)}) = should_trigger AS passes"
+        )
     )
 
 
@@ -62,5 +69,8 @@ def holdout_split(trials: DataFrame, holdout: Fraction = Fraction(2, 5), seed: i
     )
     test_size = f"greatest(1, stratum_size * {holdout.numerator} div {holdout.denominator})"
     return drawn.selectExpr(
-        *queries.columns, f"if(place <= {test_size}, 'test', 'train') AS subset", "stratum_size", f"{test_size} AS test_size"
+        *queries.columns,
+        f"if(place <= {test_size}, 'test', 'train') AS subset",
+        "stratum_size",
+        f"{test_size} AS test_size"
     )

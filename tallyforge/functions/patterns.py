@@ -10,11 +10,17 @@ from tallyforge.functions.expressions import literal
 
 # Before Java 19, \b treats every Unicode letter as a word character although \w does not.
 _ASCII_BOUNDARY = r"(?:(?<!\w)(?=\w)|(?<=\w)(?!\w))"
+# In front of a literal word, or a choice of words, the first half of that is enough and several times faster.
+_WORD_AHEAD = re.compile(r"(?:\w|\((?:\?:)?\w+(?:\|\w+)*\))(?![?*{])", re.ASCII)
 
 
 def _for_java(pattern: str, any_case: bool) -> str:
-    body = re.sub(r"\\.", lambda escape: _ASCII_BOUNDARY if escape[0] == r"\b" else escape[0], pattern)
-    return ("(?di)" if any_case else "(?d)") + body
+    def translate(escape: re.Match) -> str:
+        if escape[0] != r"\b":
+            return escape[0]
+        return r"(?<!\w)" if _WORD_AHEAD.match(pattern, escape.end()) else _ASCII_BOUNDARY
+
+    return ("(?di)" if any_case else "(?d)") + re.sub(r"\\.", translate, pattern)
 
 
 def regex(pattern: str, any_case: bool = False) -> str:

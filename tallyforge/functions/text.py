@@ -34,7 +34,7 @@ def first_non_empty(*texts: str) -> str:
 
 def squeeze(text: str) -> str:
     """Collapse runs of white space to one space, and trim."""
-    return f"trim({substitute(text, r'\s{2,}|[^\S ]', ' ')})"
+    return f"trim({substitute(text, r'\s+', ' ')})"
 
 
 def entries(text: str, mark: str) -> str:
@@ -68,7 +68,7 @@ def caseless_key(text: str) -> str:
 
     Lowering and then raising the case agrees with folding everywhere but on the dotless i, which is left alone.
     """
-    return f"array_join(transform(split({text}, 'ı'), piece -> upper(lower(piece))), 'ı')"
+    return f"array_join(transform(split(lower({text}), 'ı'), piece -> upper(piece)), 'ı')"
 
 
 def dense_characters(text: str) -> str:

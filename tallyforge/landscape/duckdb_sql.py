@@ -6,7 +6,8 @@ FILINGS = rf"""
     SELECT *, CASE WHEN {non_blank("family_id")} IS NULL THEN application_num ELSE family_id END AS family,
            {readable_date("application_date")} AS filed_on, {entries("applicants_normal_stat", ",")} AS applicants,
            {entries("ipc_codes", ";")} AS codes, [left(code, 4) FOR code IN {entries("ipc_codes", ";")}] AS subclasses,
-           {non_blank("country_name_stat_ch")} AS country, nullif(regexp_extract(ipc_main, '^[A-H]\d\d'), '') AS ipc_class,
+           {non_blank("country_name_stat_ch")} AS country,
+           nullif(regexp_extract(ipc_main, '^[A-H]\d\d'), '') AS ipc_class,
            lower(coalesce(title, '') || chr(10) || coalesce(abstract, '')) AS wording
     FROM patent_corpus
 """
@@ -55,7 +56,8 @@ TECHNOLOGY_INDEX = f"""
         SELECT application_num, 'branch' AS facet, unnest([
             CASE WHEN classes && ['D01', 'C08'] OR regexp_matches(wording, 'precursor|原丝') THEN 'upstream' END,
             CASE WHEN classes && ['B29'] OR regexp_matches(wording, 'prepreg|成型') THEN 'midstream' END,
-            CASE WHEN classes && ['H01', 'A61'] OR regexp_matches(wording, 'implant|电池') THEN 'downstream' END]) AS label
+            CASE WHEN classes && ['H01', 'A61'] OR regexp_matches(wording, 'implant|电池') THEN 'downstream' END])
+                AS label
         FROM filings
         UNION SELECT application_num, 'effect', unnest({_EFFECTS}) FROM filings
         UNION SELECT application_num, 'applicant_type', unnest([
@@ -125,7 +127,8 @@ GEOGRAPHIC_FUNNEL = f"""
     )
     SELECT child.* EXCLUDE (depth, place), child.families / parent.families AS parent_share
     FROM named child
-    LEFT JOIN named parent ON parent.depth = child.depth - 1 AND parent.place[:parent.depth] = child.place[:child.depth - 1]
+    LEFT JOIN named parent ON parent.depth = child.depth - 1
+        AND parent.place[:parent.depth] = child.place[:child.depth - 1]
 """
 
 APPLICANT_CONCENTRATION = f"""
@@ -184,10 +187,14 @@ def _scaled(column: str) -> str:
 PATENT_VALUE_TIERS = f"""
     WITH filings AS (
         SELECT application_num, min(country) AS country,
-               max({whole_number("cited_count")})::BIGINT AS cited, max({whole_number("family_count")})::BIGINT AS members,
-               max({whole_number("maintained_years")})::BIGINT AS kept, max({whole_number("claims_num")})::BIGINT AS claims,
-               max(CASE WHEN legal_status = '有效' THEN 15 ELSE 0 END) + max(CASE WHEN patent_type = '发明' THEN 10 ELSE 0 END)
-                   + max(10 * least(len([a FOR a IN applicants IF regexp_matches(lower(a), '公司| ltd| inc')]), 1)) AS flags
+               max({whole_number("cited_count")})::BIGINT AS cited,
+               max({whole_number("family_count")})::BIGINT AS members,
+               max({whole_number("maintained_years")})::BIGINT AS kept,
+               max({whole_number("claims_num")})::BIGINT AS claims,
+               max(CASE WHEN legal_status = '有效' THEN 15 ELSE 0 END)
+                   + max(CASE WHEN patent_type = '发明' THEN 10 ELSE 0 END)
+                   + max(10 * least(len([a FOR a IN applicants IF regexp_matches(lower(a), '公司| ltd| inc')]), 1))
+                       AS flags
         FROM ({FILINGS}) GROUP BY application_num
     ), scored AS (
         SELECT *, 20 * {_scaled("cited")} + 15 * ({_scaled("members")} + {_scaled("kept")} + {_scaled("claims")})

@@ -26,7 +26,9 @@ def funnel(corpus: DataFrame) -> DataFrame:
     )
     # The world has a row even when the corpus is empty.
     world = corpus.sparkSession.sql("SELECT array() AS place, NULL AS family, false AS valid, false AS invention")
-    measures = named(families="count(family)", valid_families="count_if(valid)", invention_families="count_if(invention)")
+    measures = named(
+        families="count(family)", valid_families="count_if(valid)", invention_families="count_if(invention)"
+    )
     counts = fork(mentions.union(world).groupBy("place").agg(*measures))
     parents = counts.selectExpr("place AS parent", "families AS parent_families")
     children = counts.selectExpr("*", "if(size(place) > 0, slice(place, 1, size(place) - 1), NULL) AS parent")
@@ -50,7 +52,9 @@ def regional_gaps(corpus: DataFrame, hot_count: int = 10) -> DataFrame:
 
     # The world's total sorts first, ahead of the hot subclasses.
     leaders = top_k(counts.where("province IS NULL"), [], "families DESC, subclass NULLS FIRST", hot_count + 1)
-    provinces = counts.where("province IS NOT NULL AND subclass IS NULL").selectExpr("province", "families AS all_local")
+    provinces = counts.where("province IS NOT NULL AND subclass IS NULL").selectExpr(
+        "province", "families AS all_local"
+    )
     grid = with_scalars(
         provinces,
         leaders,

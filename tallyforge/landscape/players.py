@@ -11,7 +11,16 @@ from tallyforge.operators.joins import join_on, with_group_totals
 from tallyforge.operators.pairs import link_lists
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import melt
-from tallyforge.patents.corpus import APPLICANTS, COUNTRY, FAMILY, FILED_ON, INVENTORS, IS_INVENTION, IS_VALID, SUBCLASSES
+from tallyforge.patents.corpus import (
+    APPLICANTS,
+    COUNTRY,
+    FAMILY,
+    FILED_ON,
+    INVENTORS,
+    IS_INVENTION,
+    IS_VALID,
+    SUBCLASSES,
+)
 from tallyforge.patents.portfolios import company_names
 from tallyforge.plans.sharing import bind, fork
 

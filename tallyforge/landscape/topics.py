@@ -44,7 +44,8 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
     documents = checkpoint(_documents(corpus, settings))
     stages = range(1, len(settings.stage_starts) + 2)
     fitted = concurrently(
-        corpus.sparkSession, *(lambda s=stage: _fit_stage(documents.where(f"stage = {s}"), settings) for stage in stages)
+        corpus.sparkSession,
+        *(lambda s=stage: _fit_stage(documents.where(f"stage = {s}"), settings) for stage in stages)
     )
     assigned = union_all(fitted)
     topics = fork(assigned.selectExpr("stage", "topic", "top_terms").distinct())
@@ -61,11 +62,13 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
 
 def describe_topics(assigned: DataFrame, seed_words: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per stage and topic of `assign_topics`, labelled by the seed list that its top terms hit most."""
-    hits = ", ".join(
-        f"struct(-size(array_intersect(top_terms, {literal([w.lower() for w in words])})) AS misses, {literal(label)} AS label)"
-        for label, words in seed_words.items()
-    )
-    label = f"array_min(filter(array({hits}), seed -> seed.misses < 0)).label" if hits else "string(NULL)"
+
+    def scored(label: str, words: Sequence[str]) -> str:
+        hits = f"size(array_intersect(top_terms, {literal([word.lower() for word in words])}))"
+        return f"struct(-{hits} AS negated, {literal(label)} AS label)"
+
+    seeds = ", ".join(scored(label, words) for label, words in seed_words.items())
+    label = f"array_min(filter(array({seeds}), seed -> seed.negated < 0)).label" if seeds else "string(NULL)"
     return (
         assigned.groupBy("stage", "topic", "top_terms", "previous_topic")
         .agg(*named(filings="count(*)", mean_weight="avg(weight)"))
@@ -75,7 +78,9 @@ def describe_topics(assigned: DataFrame, seed_words: Mapping[str, Sequence[str]]
 
 def _documents(corpus: DataFrame, settings: TopicSettings) -> DataFrame:
     usable = bind(corpus, filed_on=FILED_ON).where(f"filed_on IS NOT NULL AND {matches('lower(abstract)', TERM)}")
-    first = top_k(usable.selectExpr("application_num", "filed_on", "abstract"), ["application_num"], "filed_on, abstract", 1)
+    first = top_k(
+        usable.selectExpr("application_num", "filed_on", "abstract"), ["application_num"], "filed_on, abstract", 1
+    )
     stage = " + ".join(["1", *(f"int(year(filed_on) >= {year:d})" for year in settings.stage_starts)])
     terms = f"filter({extract_all('lower(abstract)', TERM)}, term -> NOT {one_of('term', settings.stop_words)})"
     # Fitting costs far more per byte than reading, so the partitions are not left to be merged by size.

@@ -51,7 +51,9 @@ def lifecycle(corpus: DataFrame, thresholds: StageThresholds = StageThresholds()
     )
     by_year = "PARTITION BY ipc_class ORDER BY filing_year"
     counted = named(families="count_if(facet = 'family')", applicants="count_if(facet = 'applicant')")
-    years = _fill_years(members.distinct().groupBy("ipc_class", "filing_year").agg(*counted), "ipc_class", "filing_year")
+    years = _fill_years(
+        members.distinct().groupBy("ipc_class", "filing_year").agg(*counted), "ipc_class", "filing_year"
+    )
     compared = years.selectExpr(
         "*",
         f"families - lag(families) OVER ({by_year}) AS change",
@@ -92,7 +94,9 @@ def policy_activity(policies: DataFrame, corpus: DataFrame) -> DataFrame:
     """
     place = ["country", "policy_year"]
     issued = named(country=non_blank("country"), policy_year=f"year({readable_date('issued_on')})")
-    counted = policies.selectExpr(*POLICY_COLUMNS).distinct().groupBy(*issued, "policy_type").agg(*named(policies="count(*)"))
+    counted = (
+        policies.selectExpr(*POLICY_COLUMNS).distinct().groupBy(*issued, "policy_type").agg(*named(policies="count(*)"))
+    )
     by_type = fork(counted).where("country IS NOT NULL AND policy_year IS NOT NULL")
     filed = named(country=COUNTRY, policy_year=f"year({FILED_ON})")
     filings = corpus.groupBy(*filed).agg(*named(filings="count(DISTINCT application_num)"))

@@ -53,12 +53,19 @@ def extract_with_model(
     """
     spark = transcripts.sparkSession
     saved = SavedTable(spark, f"{output}/replies", _PART)
-    pending = transcripts.where("transcript != ''").selectExpr(*_PART, "sha2(transcript, 256) AS fingerprint", "transcript")
+    pending = transcripts.where("transcript != ''").selectExpr(
+        *_PART, "sha2(transcript, 256) AS fingerprint", "transcript"
+    )
     if saved.exists():
         pending = pending.join(saved.read().where("error IS NULL"), [*_PART, "fingerprint"], "anti")
     spread = pending.repartition(concurrency or spark.sparkContext.defaultParallelism, *_PART)
     ask = partial(_ask, model=model, attempts=max(attempts, 1), pause_seconds=pause_seconds)
     replies = saved.upsert(expand_rows(spread, [*_PART, "fingerprint"], ask, _REPLY_SCHEMA))
     return parse_replies(replies.selectExpr("*", "reply AS raw_reply")).selectExpr(
-        *_PART, "nvl2(error, 'failed', status) AS status", "size(proposals) AS proposals", "attempts", "raw_reply AS reply", "error"
+        *_PART,
+        "nvl2(error, 'failed', status) AS status",
+        "size(proposals) AS proposals",
+        "attempts",
+        "raw_reply AS reply",
+        "error"
     )

@@ -46,7 +46,9 @@ def memory_reply_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_fact_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Send every transcript to a model, here the built-in baseline, and collect the replies."""
     parts = transcripts.thread_transcripts(_events(spark, data_dir))
-    return extraction.extract_with_model(parts, extraction.quote_user_requests, output or scratch_folder(spark, "replies"))
+    return extraction.extract_with_model(
+        parts, extraction.quote_user_requests, output or scratch_folder(spark, "replies")
+    )
 
 
 def memory_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +84,9 @@ def fact_consolidation(spark: SparkSession, data_dir: str, now: datetime = NOW)
 def consolidation_change_set(spark: SparkSession, data_dir: str, now: datetime = NOW) -> DataFrame:
     """The upserts and deletes, with expected revisions, that bring the fact table to its consolidated version."""
     stored = _facts(spark, data_dir)
-    return updating.diff_facts(stored, upkeep.apply_merges(stored, upkeep.consolidate(stored, _updates(spark, data_dir), now)))
+    return updating.diff_facts(
+        stored, upkeep.apply_merges(stored, upkeep.consolidate(stored, _updates(spark, data_dir), now))
+    )
 
 
 def memory_injection(spark: SparkSession, data_dir: str, budget: int = 2000, correction_budget: int = 500) -> DataFrame:

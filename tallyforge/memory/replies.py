@@ -36,7 +36,8 @@ def _find_update(reply: str | None) -> Iterator[tuple[str | None]]:
 def _proposal(entry: str, position: str) -> str:
     confidence = f"""if({json.field(entry, "$.confidence")} IS NULL, 0.5D,
         coalesce({json.number(entry, "$.confidence")}, {plain_decimal(json.string(entry, "$.confidence"))}))"""
-    days = f"coalesce({json.integer(entry, '$.expected_valid_days')}, floor({json.number(entry, '$.expected_valid_days')}))"
+    lifetime = "$.expected_valid_days"
+    days = f"coalesce({json.integer(entry, lifetime)}, floor({json.number(entry, lifetime)}))"
     return f"""struct({position} AS position, {non_blank(json.string(entry, "$.content"))} AS content,
         coalesce({non_blank(json.string(entry, "$.category"))}, 'context') AS category,
         {confidence} AS confidence, nullif(greatest({days}, 0), 0) AS expected_valid_days)"""
@@ -62,7 +63,9 @@ def parse_replies(updates: DataFrame) -> DataFrame:
         WHEN size(removals) > 0 AND (proposals IS NULL OR size(proposals) < size({offered})) THEN 'unsafe'
         ELSE 'accepted'
     END"""
-    return parsed.selectExpr(*keys, "update", "coalesce(proposals, array()) AS proposals", "removals", f"{status} AS status")
+    return parsed.selectExpr(
+        *keys, "update", "coalesce(proposals, array()) AS proposals", "removals", f"{status} AS status"
+    )
 
 
 def accepted_replies(updates: DataFrame) -> DataFrame:
@@ -75,5 +78,11 @@ def proposed_facts(updates: DataFrame) -> DataFrame:
     replies = parse_replies(updates.selectExpr("update_id", "reply"))
     rows = replies.selectExpr("update_id", "status", "inline_outer(if(status = 'accepted', proposals, NULL))")
     return rows.selectExpr(
-        "update_id", "coalesce(position, 0) AS position", "status", "content", "category", "confidence", "expected_valid_days"
+        "update_id",
+        "coalesce(position, 0) AS position",
+        "status",
+        "content",
+        "category",
+        "confidence",
+        "expected_valid_days"
     )

@@ -60,7 +60,9 @@ def _survivors(facts: DataFrame, accepted: DataFrame, max_facts: int) -> DataFra
     """Per memory with a reply, the stored facts `kept` and the proposals `added` after all of its replies."""
     confident = f"filter(proposals, p -> p.confidence >= {literal(MIN_CONFIDENCE)})"
     offered = _candidate("NULL", "p.position", "p.content", "least(p.confidence, 1D)")
-    replies = accepted.selectExpr(*MEMORY, "update_id", "removals", f"transform({confident}, p -> {offered}) AS candidates")
+    replies = accepted.selectExpr(
+        *MEMORY, "update_id", "removals", f"transform({confident}, p -> {offered}) AS candidates"
+    )
 
     # However large a memory is, the first reply cuts it to its strongest facts. Only those, and the ones that would
     # block one of that reply's proposals, can matter, so only they go through the sequential step.
@@ -74,7 +76,9 @@ def _survivors(facts: DataFrame, accepted: DataFrame, max_facts: int) -> DataFra
     )
     relevant = top_k(stored, [*MEMORY, "blocks"], f"fact.confidence DESC, {STORED_ORDER}", max_facts)
     rows = union_all([replies, relevant.selectExpr(*FACT, "seq", "array(fact) AS candidates")])
-    return fold_in_order(rows, MEMORY, ["update_id", "seq", "fact_id"], partial(_apply_in_order, max_facts=max_facts), _SURVIVORS)
+    return fold_in_order(
+        rows, MEMORY, ["update_id", "seq", "fact_id"], partial(_apply_in_order, max_facts=max_facts), _SURVIVORS
+    )
 
 
 def plan_changes(facts: DataFrame, replies: DataFrame, max_facts: int = MAX_FACTS) -> DataFrame:
@@ -88,22 +92,28 @@ def plan_changes(facts: DataFrame, replies: DataFrame, max_facts: int = MAX_FACT
     survivors = checkpoint(_survivors(facts, accepted, max_facts))
     deleted = join_on(facts, survivors.drop("added"), MEMORY).where("NOT array_contains(kept, fact_id)")
     ends = facts.groupBy(*MEMORY).agg(*named(last_seq="max(seq)"))
+    capped_days = f"least(expected_valid_days, {MAX_NEW_LIFETIME_DAYS})"
     added = (
         survivors.join(ends, MEMORY, "left")
         .selectExpr("last_seq", "posexplode(added) AS (index, origin)")
         .selectExpr("origin.*", "coalesce(last_seq, 0) + index + 1 AS seq")
-        .join(accepted.selectExpr(*MEMORY, "update_id", "thread_id", "created_at", "inline(proposals)"), ["update_id", "position"])
+        .join(
+            accepted.selectExpr(*MEMORY, "update_id", "thread_id", "created_at", "inline(proposals)"),
+            ["update_id", "position"],
+        )
         .selectExpr(
             "* EXCEPT (created_at, expected_valid_days, thread_id)",
             "format_string('fact_u%d_%d', update_id, position) AS fact_id",
             f"{iso_time('created_at')} AS created_at",
-            f"if(expected_valid_days > {MAX_NEW_LIFETIME_DAYS}, {MAX_NEW_LIFETIME_DAYS}, expected_valid_days) AS expected_valid_days",
+            f"nvl2(expected_valid_days, {capped_days}, NULL) AS expected_valid_days",
             "thread_id AS source_thread",
             "1L AS revision",
             "'added' AS change",
         )
     )
-    return union_all([deleted.selectExpr(*facts.columns, "'deleted' AS change", "revision AS expected_revision"), added])
+    return union_all(
+        [deleted.selectExpr(*facts.columns, "'deleted' AS change", "revision AS expected_revision"), added]
+    )
 
 
 class FactStore:
@@ -135,7 +145,9 @@ class FactStore:
         if self._journal.exists():
             self._seed(initial_facts)
             self._apply_journal()
-            self._record(self.facts(), updates.join(self._journal.read().where("status IS NOT NULL"), "update_id", "anti"))
+            self._record(
+                self.facts(), updates.join(self._journal.read().where("status IS NOT NULL"), "update_id", "anti")
+            )
         else:
             concurrently(self.spark, lambda: self._seed(initial_facts), lambda: self._record(initial_facts, updates))
         self._apply_journal()
@@ -167,7 +179,9 @@ class FactStore:
 def describe_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
     """Every fact of a table as kept or deleted by the changes, and every added fact that is still there."""
     gone = changes.where("change = 'deleted'").selectExpr(*FACT, "change")
-    stored = facts.join(gone, FACT, "left").selectExpr("* EXCEPT (change)", "coalesce(change, 'kept') AS change", "revision AS expected_revision")
+    stored = facts.join(gone, FACT, "left").selectExpr(
+        "* EXCEPT (change)", "coalesce(change, 'kept') AS change", "revision AS expected_revision"
+    )
     return union_all([stored, changes.where("change = 'added'").join(gone, FACT, "anti")]).selectExpr(
         *MEMORY,
         "if(change = 'added', NULL, fact_id) AS fact_id",
@@ -181,7 +195,7 @@ def describe_changes(facts: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def diff_facts(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The changes (added, updated, deleted) that turn one version of a fact table into another, for `FactStore.apply`."""
+    """The changes (added, updated, deleted) between two versions of a fact table, for `FactStore.apply`."""
     values = f"struct({', '.join(column for column in before.columns if column not in (*FACT, 'revision'))})"
     old = before.selectExpr(*FACT, f"{values} AS old", "revision AS expected_revision")
     return (

@@ -42,21 +42,31 @@ def review_stale(facts: DataFrame, updates: DataFrame, now: datetime, max_remova
     stale = aged.where(f"category IS DISTINCT FROM '{PROTECTED_CATEGORY}' AND age > {LIFETIME_DAYS} * {MICROS_PER_DAY}")
     to_remove, to_extend = (json.items("update", f"$.staleFactsTo{verb}") for verb in ("Remove", "Extend"))
     days = json.number("entry", "$.extend_by_days")
+    granted = f"floor(least({days}, {MAX_EXTENDED_DAYS}))"
     requests = (
         accepted_replies(updates)
-        .selectExpr(*MEMORY, "update_id", f"size({to_remove}) AS removing", f"posexplode(concat({to_remove}, {to_extend})) AS (index, entry)")
+        .selectExpr(
+            *MEMORY,
+            "update_id",
+            f"size({to_remove}) AS removing",
+            f"posexplode(concat({to_remove}, {to_extend})) AS (index, entry)",
+        )
         .groupBy(*MEMORY, *named(fact_id=json.string("entry", "$.id")))
         .agg(
             *named(
                 unwanted="bool_or(index < removing)",
-                extra_days=f"max_by(floor(least({days}, {MAX_EXTENDED_DAYS})), struct(update_id, index)) FILTER (WHERE {days} >= 1)",
+                extra_days=f"max_by({granted}, struct(update_id, index)) FILTER (WHERE {days} >= 1)",
             )
         )
     )
     reviewed = fork(
-        stale.selectExpr(*FACT, "seq", f"{usable_confidence()} AS confidence", f"age div {MICROS_PER_DAY} AS age_days").join(requests, FACT, "left")
+        stale.selectExpr(
+            *FACT, "seq", f"{usable_confidence()} AS confidence", f"age div {MICROS_PER_DAY} AS age_days"
+        ).join(requests, FACT, "left")
     )
-    removed = top_k(reviewed.where("unwanted"), MEMORY, f"confidence, {STORED_ORDER}", max_removals).selectExpr(*FACT, "position")
+    removed = top_k(
+        reviewed.where("unwanted"), MEMORY, f"confidence, {STORED_ORDER}", max_removals
+    ).selectExpr(*FACT, "position")
     extended = "NOT unwanted AND extra_days IS NOT NULL"
     return reviewed.join(removed, FACT, "left").selectExpr(
         *FACT,
@@ -79,7 +89,9 @@ def merge_candidates(facts: DataFrame) -> DataFrame:
     members, groups = _mergeable(facts)
     largest = top_k(groups, MEMORY, "group_size DESC, category", MAX_GROUPS, "group_rank")
     offered = top_k(members.selectExpr(*FACT, "category", "seq"), [*MEMORY, "category"], STORED_ORDER, MAX_SOURCES)
-    return offered.join(largest, [*MEMORY, "category"]).selectExpr(*FACT, "category", "group_rank", "group_size", "position")
+    return offered.join(largest, [*MEMORY, "category"]).selectExpr(
+        *FACT, "category", "group_rank", "group_size", "position"
+    )
 
 
 def _sound_merges(facts: DataFrame, updates: DataFrame, now: datetime) -> DataFrame:
@@ -96,7 +108,7 @@ def _sound_merges(facts: DataFrame, updates: DataFrame, now: datetime) -> DataFr
             "source_ids",
             f"{non_blank(json.string('entry', '$.consolidated.content'))} AS content",
             f"{non_blank(json.string('entry', '$.consolidated.category'))} AS category",
-            f"coalesce({json.number('entry', '$.consolidated.confidence')}, {literal(DEFAULT_MERGE_CONFIDENCE)}) AS asked",
+            f"{json.number('entry', '$.consolidated.confidence')} AS asked",
         )
         .where(f"content IS NOT NULL AND size(source_ids) BETWEEN 2 AND {MAX_SOURCES}")
     )
@@ -107,16 +119,16 @@ def _sound_merges(facts: DataFrame, updates: DataFrame, now: datetime) -> DataFr
         f"unix_micros(coalesce({readable_time('created_at')}, {literal(now)})) AS born",
         f"born + {LIFETIME_DAYS} * {MICROS_PER_DAY} AS deadline",
     )
+    days_left = f"(min(deadline) - max(born)) div {MICROS_PER_DAY}"
     return (
-        proposed.selectExpr("*", "explode(source_ids) AS fact_id")
-        .transform(join_on, sources, FACT)
+        join_on(proposed.selectExpr("*", "explode(source_ids) AS fact_id"), sources, FACT)
         .groupBy(*proposed.columns)
         .agg(
             *named(
                 found="count(*)",
-                confidence="least(asked, max(confidence))",
+                confidence=f"least(coalesce(asked, {literal(DEFAULT_MERGE_CONFIDENCE)}), max(confidence))",
                 created_at="timestamp_micros(max(born))",
-                expected_valid_days=f"least(greatest((min(deadline) - max(born)) div {MICROS_PER_DAY}, 1), {MAX_NEW_LIFETIME_DAYS})",
+                expected_valid_days=f"least(greatest({days_left}, 1), {MAX_NEW_LIFETIME_DAYS})",
             )
         )
         .where(f"found = size(source_ids) AND confidence >= {literal(MIN_CONFIDENCE)}")
@@ -134,7 +146,9 @@ def consolidate(facts: DataFrame, updates: DataFrame, now: datetime) -> DataFram
     for _ in range(MAX_GROUPS):
         earliest = fork(remaining.groupBy(*MEMORY).agg(*named(merge=f"min(struct({', '.join(remaining.columns)}))")))
         merges.append(earliest.selectExpr("merge.*"))
-        remaining = join_on(remaining, earliest, MEMORY).where("NOT arrays_overlap(source_ids, merge.source_ids)").drop("merge")
+        remaining = (
+            join_on(remaining, earliest, MEMORY).where("NOT arrays_overlap(source_ids, merge.source_ids)").drop("merge")
+        )
     return union_all(merges)
 
 

@@ -59,7 +59,9 @@ def walk_up(starts: DataFrame, links: DataFrame, keys: Sequence[str], max_depth:
     table, reach, advanced = checkpoint(walks.union(jumps)), 1, True
     while advanced and reach <= max_depth:
         ahead = table.where("origin IS NOT NULL").selectExpr(*keys, "origin AS node", "node AS reached")
-        moved = table.join(ahead, [*keys, "node"]).selectExpr(*keys, "origin", "reached AS node", f"depth + {reach} AS depth")
+        moved = table.join(ahead, [*keys, "node"]).selectExpr(
+            *keys, "origin", "reached AS node", f"depth + {reach} AS depth"
+        )
         table, advanced = checkpoint_and_count(
             table.where("origin IS NULL").union(moved).hint("rebalance"), f"origin IS NULL AND depth = {2 * reach - 1}"
         )

@@ -40,5 +40,7 @@ def parse_rule_pack(name: str, document: str) -> list[Rule]:
 def tag_rows(df: DataFrame, text: str, rules: Sequence[Rule], names: Sequence[str] | None = None) -> DataFrame:
     """Add one boolean column per rule name, or per one of `names`, saying whether a rule of that name hits."""
     names = names or list(dict.fromkeys(rule.name for rule in rules))
-    flags = (f"{any_of(rule.hits(text) for rule in rules if rule.name == name)} <=> true AS {quoted(name)}" for name in names)
+    flags = (
+        f"{any_of(rule.hits(text) for rule in rules if rule.name == name)} <=> true AS {quoted(name)}" for name in names
+    )
     return df.selectExpr("*", *flags)

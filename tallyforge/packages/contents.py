@@ -54,12 +54,16 @@ def audit_links(files: DataFrame) -> DataFrame:
         transform({extract_all("text", _MARKDOWN_LINK, 1)}, link -> substring_index(link, '#', 1)),
         filter(transform({extract_all("text", _CODE_SPAN, 1)}, span -> {trim("span")}), span -> contains(span, '/')),
         {extract_all("text", _BARE_PATH)}))"""
-    written = with_text(files.where(f"NOT {IS_FIXTURE}")).selectExpr("folder", "path AS source", f"explode({mentions}) AS mention")
+    written = with_text(files.where(f"NOT {IS_FIXTURE}")).selectExpr(
+        "folder", "path AS source", f"explode({mentions}) AS mention"
+    )
     resolved = bind(written.where(f"NOT {matches('mention', _NOT_A_FILE)}"), path=paths.resolve("source", "mention"))
     links = fork(resolved.selectExpr("folder", "source", "path", "coalesce(path, mention) AS target").distinct())
     present = files.selectExpr("folder", "path", "true AS present")
     status = "CASE WHEN path IS NULL THEN 'escaping' WHEN present THEN 'edge' ELSE 'missing' END AS status"
-    resources = present.where(f"{matches('path', f'^{RESOURCE_DIRECTORY}')} AND NOT ({IS_FIXTURE} OR {one_of('path', TEST_SUITES)})")
+    resources = present.where(
+        f"{matches('path', f'^{RESOURCE_DIRECTORY}')} AND NOT ({IS_FIXTURE} OR {one_of('path', TEST_SUITES)})"
+    )
     return union_all(
         [
             join_on(links, present, ["folder", "path"], "left").selectExpr("folder", "source", "target", status),

@@ -25,7 +25,9 @@ def parse_manifests(files: DataFrame) -> DataFrame:
     """Each package's readable root manifest: its `header` (null if it has none), `body`, `name` and `description`."""
     texts = bind(files.where(f"path = '{MANIFEST}'"), text=TEXT, header=f"regexp_substr(text, {regex(_HEADER)})")
     fields = (f"{trim(extract('header', f'(?m)^{field}:(.*)'))} AS {field}" for field in ("name", "description"))
-    return texts.where("text IS NOT NULL").selectExpr("folder", "header", "substring(text, length(header) + 1) AS body", *fields)
+    return texts.where("text IS NOT NULL").selectExpr(
+        "folder", "header", "substring(text, length(header) + 1) AS body", *fields
+    )
 
 
 def _lenient(pattern: str) -> str:
@@ -66,13 +68,25 @@ class ByPattern:
         return f"if({anywhere}, if({in_name}, 2, 1), NULL)"
 
 
-def search_catalog(files: DataFrame, searches: Mapping[str, ByNames | ByRequiredToken | ByPattern], limit: int = 5) -> DataFrame:
+def search_catalog(
+    files: DataFrame, searches: Mapping[str, ByNames | ByRequiredToken | ByPattern], limit: int = 5
+) -> DataFrame:
     """The best skills for each named search. A search by names returns all of them, whatever the limit."""
-    skills = parse_manifests(files).where("name != ''").selectExpr("folder", "name", "name || ' ' || description AS haystack")
+    skills = (
+        parse_manifests(files)
+        .where("name != ''")
+        .selectExpr("folder", "name", "name || ' ' || description AS haystack")
+    )
 
     def hits(by_names: bool) -> DataFrame | None:
-        scores = {label: search.score() for label, search in searches.items() if isinstance(search, ByNames) == by_names}
-        return melt(skills, ["folder", "name"], scores, "search_name", "score").where("score IS NOT NULL") if scores else None
+        scores = {
+            label: search.score() for label, search in searches.items() if isinstance(search, ByNames) == by_names
+        }
+        return (
+            melt(skills, ["folder", "name"], scores, "search_name", "score").where("score IS NOT NULL")
+            if scores
+            else None
+        )
 
     results = []
     if ranked := hits(by_names=False):

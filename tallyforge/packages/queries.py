@@ -17,7 +17,9 @@ SAVED_SEARCHES = {
 
 def package_review(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Review every package's manifest, security findings, links and tests, and decide whether it can be published."""
-    reviews = review.review_packages(stored_area(spark, data_dir, "package"), output or scratch_folder(spark, "reviews"))
+    reviews = review.review_packages(
+        stored_area(spark, data_dir, "package"), output or scratch_folder(spark, "reviews")
+    )
     return reviews.drop("digest")
 
 

@@ -36,25 +36,38 @@ LEVELS = {"CRITICAL": "blocker", "HIGH": "error", "MEDIUM": "warning", "LOW": "n
 
 def collect_findings(files: DataFrame) -> DataFrame:
     """Everything wrong with each package, by `check` (manifest, security or links), `rule_id` and `level`."""
-    manifests = files.selectExpr("folder").distinct().join(parse_manifests(files).selectExpr("*", "true AS readable"), "folder", "left")
+    manifests = (
+        files.selectExpr("folder")
+        .distinct()
+        .join(parse_manifests(files).selectExpr("*", "true AS readable"), "folder", "left")
+    )
     problems = all_labels((test, problem) for problem, test in (BLOCKING_PROBLEMS | OTHER_PROBLEMS).items())
     level = first_label((f"severity = '{severity}'", level) for severity, level in LEVELS.items())
     return union_all(
         [
             manifests.selectExpr("folder", f"explode({problems}) AS rule_id").selectExpr(
-                "*", "'manifest' AS check", f"if({one_of('rule_id', BLOCKING_PROBLEMS)}, 'blocker', 'error') AS level", f"'{MANIFEST}' AS path"
+                "*",
+                "'manifest' AS check",
+                f"if({one_of('rule_id', BLOCKING_PROBLEMS)}, 'blocker', 'error') AS level",
+                f"'{MANIFEST}' AS path"
+            ),
+            scan_packages(files.where(f"NOT {IS_FIXTURE}")).selectExpr(
+                "* EXCEPT (severity)", "'security' AS check", f"{level} AS level"
             ),
-            scan_packages(files.where(f"NOT {IS_FIXTURE}")).selectExpr("* EXCEPT (severity)", "'security' AS check", f"{level} AS level"),
             audit_links(files)
             .where("status != 'edge'")
-            .selectExpr("folder", "status AS rule_id", "'links' AS check", "'warning' AS level", "source AS path", "target"),
+            .selectExpr(
+                "folder", "status AS rule_id", "'links' AS check", "'warning' AS level", "source AS path", "target"
+            ),
         ]
     )
 
 
 def _test_cases(files: DataFrame) -> DataFrame:
     suites = bind(files.where("path = 'evals/evals.json'"), suite=json.parse(TEXT))
-    return suites.selectExpr("folder", f"size(coalesce({json.array('suite')}, {json.items('suite', '$.evals')})) AS test_cases")
+    return suites.selectExpr(
+        "folder", f"size(coalesce({json.array('suite')}, {json.items('suite', '$.evals')})) AS test_cases"
+    )
 
 
 def review_packages(files: DataFrame, output: str) -> DataFrame:
@@ -64,8 +77,11 @@ def review_packages(files: DataFrame, output: str) -> DataFrame:
     """
     spark = files.sparkSession
     findings, digests = concurrently(
-        spark, lambda: checkpoint(collect_findings(files)), lambda: checkpoint(digest_packages(files).drop("file_count"))
+        spark,
+        lambda: checkpoint(collect_findings(files)),
+        lambda: checkpoint(digest_packages(files).drop("file_count"))
     )
+    readiness = first_label([("blockers > 0", "blocked"), ("errors > 0", "revise")], "publish_candidate")
     reviews = (
         union_all([findings, digests, _test_cases(files)])
         .groupBy("folder")
@@ -77,9 +93,11 @@ def review_packages(files: DataFrame, output: str) -> DataFrame:
                 digest="max(digest)",
             )
         )
-        .selectExpr("*", "CASE WHEN blockers > 0 THEN 'blocked' WHEN errors > 0 THEN 'revise' ELSE 'publish_candidate' END AS readiness")
+        .selectExpr("*", f"{readiness} AS readiness")
     )
     saved, _ = concurrently(
-        spark, lambda: save(reviews, f"{output}/reviews"), lambda: save(join_on(findings, digests, ["folder"]), f"{output}/findings")
+        spark,
+        lambda: save(reviews, f"{output}/reviews"),
+        lambda: save(join_on(findings, digests, ["folder"]), f"{output}/findings")
     )
     return saved

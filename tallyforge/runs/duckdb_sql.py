@@ -3,7 +3,8 @@
 _NOW = "TIMESTAMPTZ '2026-04-01 00:00:00+00'"
 _LOCAL_DAY = "make_timestamp(epoch_us(created_at) + 28800000000)::DATE"
 
-_PRICES = """(VALUES ('heron-large', 8, 32, 0.8), ('big', 8, 32, 0.8), ('tern-pro', 3, 15, 0.3), ('heron-mini', 1, 4, 1))
+_PRICES = """(VALUES ('heron-large', 8, 32, 0.8), ('big', 8, 32, 0.8), ('tern-pro', 3, 15, 0.3),
+    ('heron-mini', 1, 4, 1))
     prices(priced_model, per_input, per_output, per_cached)"""
 
 _COUNTERS = ", ".join(
@@ -13,7 +14,8 @@ _COUNTERS = ", ".join(
 
 _BUCKETS = f"""
     SELECT *, least(greatest(cache_read_tokens, 0), greatest(input_tokens, 0)) AS cached,
-           ((greatest(input_tokens, 0) - cached) * per_input + output_tokens * per_output + cached * per_cached) / 1e6 AS cost
+           ((greatest(input_tokens, 0) - cached) * per_input + output_tokens * per_output + cached * per_cached) / 1e6
+               AS cost
     FROM (SELECT run_id, key AS model, {_COUNTERS}
           FROM (SELECT run_id, try_cast(token_usage_by_model AS JSON) AS used FROM runs), json_each(used)
           WHERE json_type(used) = 'OBJECT')
@@ -21,8 +23,10 @@ _BUCKETS = f"""
 """
 
 RUN_COSTS = f"""
-    SELECT run_id, CASE WHEN summed NOTNULL THEN 'buckets' WHEN per_input NOTNULL THEN 'totals' ELSE 'none' END AS basis,
-           coalesce(summed, (greatest(total_input_tokens, 0) * per_input + total_output_tokens * per_output) / 1e6) AS cost
+    SELECT run_id, CASE WHEN summed NOTNULL THEN 'buckets' WHEN per_input NOTNULL THEN 'totals' ELSE 'none' END
+           AS basis,
+           coalesce(summed, (greatest(total_input_tokens, 0) * per_input + total_output_tokens * per_output) / 1e6)
+               AS cost
     FROM runs
     LEFT JOIN (SELECT run_id, sum(cost) AS summed FROM ({_BUCKETS})
                WHERE input_tokens <> 0 OR output_tokens <> 0 GROUP BY run_id) USING (run_id)
@@ -33,8 +37,10 @@ _PRICED_RUNS = f"SELECT * FROM runs JOIN ({RUN_COSTS}) USING (run_id)"
 
 RUN_LISTING = f"""
     SELECT run_id, run.user_id,
-           (row_number() OVER (PARTITION BY run.user_id ORDER BY run.created_at DESC, run_id DESC))::INTEGER AS position,
-           count(*) OVER (PARTITION BY run.user_id) > 20 AS has_more, thread_id, display_name AS thread_title, run.status,
+           (row_number() OVER (PARTITION BY run.user_id ORDER BY run.created_at DESC, run_id DESC))::INTEGER
+               AS position,
+           count(*) OVER (PARTITION BY run.user_id) > 20 AS has_more, thread_id, display_name AS thread_title,
+           run.status,
            greatest(epoch_us(CASE WHEN run.status IN ('pending', 'running') THEN {_NOW} ELSE run.updated_at END)
                     - epoch_us(run.created_at), 0) / 1e6 AS duration_seconds,
            total_tokens, cost, nullif(left(error, 300), '') AS error_excerpt
@@ -43,7 +49,8 @@ RUN_LISTING = f"""
 """
 
 OWNER_STATS = f"""
-    SELECT holder.user_id, count(run_id) AS total_runs, count(*) FILTER (status IN ('pending', 'running')) AS active_runs,
+    SELECT holder.user_id, count(run_id) AS total_runs,
+           count(*) FILTER (status IN ('pending', 'running')) AS active_runs,
            count(*) FILTER (status IN ('error', 'timeout')) AS failed_runs,
            (SELECT count(*) FROM threads_meta WHERE user_id IS NOT DISTINCT FROM holder.user_id) AS total_threads,
            count(DISTINCT assistant_id) AS total_agents, coalesce(sum(total_tokens), 0)::BIGINT AS total_tokens,
@@ -66,11 +73,13 @@ DAILY_USAGE = f"""
 
 USAGE_BY_MODEL = f"""
     WITH buckets AS ({_BUCKETS}), parts AS (
-        SELECT user_id, model, buckets.total_tokens, input_tokens, cache_read_tokens, cost FROM buckets JOIN runs USING (run_id)
+        SELECT user_id, model, buckets.total_tokens, input_tokens, cache_read_tokens, cost
+        FROM buckets JOIN runs USING (run_id)
         UNION ALL SELECT user_id, model_name, total_tokens, 0, 0, cost FROM ({_PRICED_RUNS})
         WHERE model_name <> '' AND total_tokens > 0 AND run_id NOT IN (SELECT run_id FROM buckets)
     )
-    SELECT user_id, model, count(*) AS runs, sum(total_tokens)::BIGINT AS tokens, sum(input_tokens)::BIGINT AS input_tokens,
+    SELECT user_id, model, count(*) AS runs, sum(total_tokens)::BIGINT AS tokens,
+           sum(input_tokens)::BIGINT AS input_tokens,
            sum(cache_read_tokens)::BIGINT AS cache_read_tokens, sum(cost) AS cost
     FROM parts GROUP BY user_id, model
 """
@@ -116,11 +125,14 @@ _IS_EXPIRING = """EXISTS (
       AND thread.updated_at < TIMESTAMPTZ '2026-02-01 00:00:00+00'
       AND (thread.user_id IS NULL OR thread.user_id = own.user_id))"""
 
-EXPIRING_RUNS = f"SELECT run_id, thread_id, user_id, status, total_tokens, created_at FROM runs own WHERE {_IS_EXPIRING}"
+EXPIRING_RUNS = (
+    f"SELECT run_id, thread_id, user_id, status, total_tokens, created_at FROM runs own WHERE {_IS_EXPIRING}"
+)
 
 THREAD_PURGE = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, thread_id, count(*) FILTER (gone) AS rows_removed, count(*) FILTER (NOT gone) AS rows_kept
+    SELECT '{table}' AS table_name, thread_id, count(*) FILTER (gone) AS rows_removed,
+           count(*) FILTER (NOT gone) AS rows_kept
     FROM (SELECT thread_id, {_IS_EXPIRING} AS gone FROM {table} own) GROUP BY thread_id
     """
     for table in ("run_events", "runs", "feedback_log")

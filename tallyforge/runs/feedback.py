@@ -42,11 +42,15 @@ def merge_feedback(batch: DataFrame, output: str) -> DataFrame:
     voter's saved submissions, so batches may come in any order, or again after a stop. Invalid ones are set aside.
     """
     spark = batch.sparkSession
-    accepted, rejected = (SavedTable(spark, f"{output}/{name}", ["feedback_id"]) for name in ("submissions", "rejected"))
+    accepted, rejected = (
+        SavedTable(spark, f"{output}/{name}", ["feedback_id"]) for name in ("submissions", "rejected")
+    )
     distinct = checkpoint(batch.distinct())
     valid = history = distinct.where(_IS_VALID)
     if accepted.exists():
-        history = join_on(accepted.read(), valid.selectExpr(*VOTER).distinct(), VOTER, "semi").unionByName(valid).distinct()
+        history = (
+            join_on(accepted.read(), valid.selectExpr(*VOTER).distinct(), VOTER, "semi").unionByName(valid).distinct()
+        )
     feedback, *_ = concurrently(
         spark,
         lambda: SavedTable(spark, f"{output}/feedback", VOTER).upsert(_merge(history)),

@@ -14,7 +14,9 @@ from tallyforge.tools.loops import repeat_alerts, step_signatures
 from tallyforge.tools.outcomes import graded_results
 
 
-def agent_health(runs: DataFrame, events: DataFrame, feedback_log: DataFrame, prices: Sequence[Price] = PRICES) -> DataFrame:
+def agent_health(
+    runs: DataFrame, events: DataFrame, feedback_log: DataFrame, prices: Sequence[Price] = PRICES
+) -> DataFrame:
     """Failures, cost, tool errors, loops and ratings per agent and model.
 
     All signals are reduced to one row per run before the single join, so no run can count twice.
@@ -33,7 +35,9 @@ def agent_health(runs: DataFrame, events: DataFrame, feedback_log: DataFrame, pr
         "positive": "count_if(rating = 1)",
         "negative": "count_if(rating = -1)",
     }
-    priced = with_costs(runs, prices).selectExpr(*RUN, "assistant_id", "lower(model_name) AS model_name", "status", "cost")
+    priced = with_costs(runs, prices).selectExpr(
+        *RUN, "assistant_id", "lower(model_name) AS model_name", "status", "cost"
+    )
     sums = {measure: f"coalesce(sum({measure}), 0)" for measure in ["cost", *measures]}
     return (
         priced.join(signals.groupBy(*RUN).agg(*named(**measures)), RUN, "left")

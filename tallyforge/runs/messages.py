@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
 from tallyforge.functions.expressions import first_label, one_of
-from tallyforge.functions.text import first_non_empty
+from tallyforge.functions.text import contains_any, first_non_empty
 from tallyforge.plans.sharing import bind
 
 HUMAN, AI, TOOL = "human", "ai", "tool"
@@ -41,6 +41,14 @@ _FIELDS = {
 }
 
 
+def mentioning(events: DataFrame, *words: str) -> DataFrame:
+    """Drop events that cannot hold any of the ASCII words, before they cost a parse.
+
+    JSON may spell any character as an escape, so content with an escaped ASCII character is always kept.
+    """
+    return events.where(contains_any("content", [*words, "\\u00"]))
+
+
 def message_envelopes(events: DataFrame, *roles: str) -> DataFrame:
     """The message events of the given roles (default: all) with what their small metadata says.
 

@@ -16,7 +16,10 @@ from tallyforge.sources.saved import SavedTable, save
 EXCERPT_CHARS = 2000
 
 # Copies of an AI message share this key; a message without an id stands alone.
-CALL_KEY = {"call_id": "if(role = 'ai', message_id, NULL)", "lone_seq": "if(role = 'ai' AND message_id IS NULL, seq, NULL)"}
+CALL_KEY = {
+    "call_id": "if(role = 'ai', message_id, NULL)",
+    "lone_seq": "if(role = 'ai' AND message_id IS NULL, seq, NULL)",
+}
 
 _TOTAL = "if(total_tokens = 0, input_tokens + output_tokens, total_tokens)"
 
@@ -47,10 +50,8 @@ def counted_calls(events: DataFrame, **aggregates: str) -> DataFrame:
 
 def roll_up_runs(events: DataFrame) -> DataFrame:
     """One row per run: token counters by caller and model, its message count, and its first and last words."""
-    spoken = bind(
-        parse_messages(events, HUMAN, AI),
-        excerpt=f"left(CASE WHEN role = 'human' THEN text WHEN caller = 'lead_agent' THEN {trim('text')} END, {EXCERPT_CHARS})",
-    )
+    said = f"CASE WHEN role = 'human' THEN text WHEN caller = 'lead_agent' THEN {trim('text')} END"
+    spoken = bind(parse_messages(events, HUMAN, AI), excerpt=f"left({said}, {EXCERPT_CHARS})")
     messages = spoken.groupBy(*RUN, *named(**CALL_KEY)).agg(
         *named(
             call=f"min({USAGE})",

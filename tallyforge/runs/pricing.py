@@ -39,8 +39,12 @@ def token_cost(prices: Sequence[Price], model: str, input_tokens: str, output_to
     rates = {}
     for price in prices:
         for name in price.names:
-            rates.setdefault(name.lower(), (price.input, price.output, price.input if price.cached is None else price.cached))
-    entries = ", ".join(f"{literal(name)}, {literal([float(rate) for rate in of_model])}" for name, of_model in rates.items())
+            rates.setdefault(
+                name.lower(), (price.input, price.output, price.input if price.cached is None else price.cached)
+            )
+    entries = ", ".join(
+        f"{literal(name)}, {literal([float(rate) for rate in of_model])}" for name, of_model in rates.items()
+    )
     rate = f"CAST(map({entries}) AS MAP<STRING, ARRAY<DOUBLE>>)[lower({model})]"
     return f"(({input_tokens} - {cached}) * {rate}[0] + {output_tokens} * {rate}[1] + {cached} * {rate}[2]) / 1000000"
 
@@ -54,7 +58,9 @@ def bucket_cost(prices: Sequence[Price], bucket: str) -> str:
 
 def with_buckets(runs: DataFrame) -> DataFrame:
     """Add `buckets`: the run's usage per model as an array of `model` and BUCKET_COUNTERS, missing ones as 0."""
-    counters = ", ".join(f"coalesce({json.integer('used.value', f'$.{name}')}, 0) AS {name}" for name in BUCKET_COUNTERS)
+    counters = ", ".join(
+        f"coalesce({json.integer('used.value', f'$.{name}')}, 0) AS {name}" for name in BUCKET_COUNTERS
+    )
     usage = f"map_entries({json.members(json.parse('token_usage_by_model'))})"
     return bind(runs, buckets=f"coalesce(transform({usage}, used -> struct(used.key AS model, {counters})), array())")
 

@@ -31,7 +31,12 @@ def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_listing(
-    spark: SparkSession, data_dir: str, now: datetime = NOW, page_size: int = 20, offset: int = 0, status: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = NOW,
+    page_size: int = 20,
+    offset: int = 0,
+    status: str | None = None
 ) -> DataFrame:
     """Each owner's newest runs with thread title, duration and cost."""
     runs, threads = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "threads_meta")
@@ -44,7 +49,11 @@ def owner_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_usage(
-    spark: SparkSession, data_dir: str, last_day: date = NOW.date(), days: int = 14, offset_minutes: int = LOCAL_OFFSET_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    last_day: date = NOW.date(),
+    days: int = 14,
+    offset_minutes: int = LOCAL_OFFSET_MINUTES
 ) -> DataFrame:
     """Each owner's tokens, runs and cost for the last local days, with empty days filled."""
     return reports.usage_per_day(read_table(spark, data_dir, "runs"), last_day, days, offset_minutes)
@@ -76,7 +85,9 @@ def agent_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge rating submissions into a saved table with one current rating per thread, run and user."""
-    return feedback.merge_feedback(read_table(spark, data_dir, "feedback_log"), output or scratch_folder(spark, "feedback"))
+    return feedback.merge_feedback(
+        read_table(spark, data_dir, "feedback_log"), output or scratch_folder(spark, "feedback")
+    )
 
 
 def feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +95,9 @@ def feedback_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return feedback.rating_counts(read_table(spark, data_dir, "feedback_log"), read_table(spark, data_dir, "runs"))
 
 
-def thread_purge(spark: SparkSession, data_dir: str, output: str | None = None, idle_before: datetime = IDLE_BEFORE) -> DataFrame:
+def thread_purge(
+    spark: SparkSession, data_dir: str, output: str | None = None, idle_before: datetime = IDLE_BEFORE
+) -> DataFrame:
     """Save the run tables without the rows of long-idle threads, and count what was removed."""
     tables = {name: read_table(spark, data_dir, name) for name in ("run_events", "runs", "feedback_log")}
     keys = retention.idle_threads(read_table(spark, data_dir, "threads_meta"), idle_before)

@@ -111,9 +111,13 @@ def usage_per_day(
 ) -> DataFrame:
     """Every owner's runs, tokens and cost on each of the `days` local days up to `last_day`, zeros included."""
     first, last = literal(last_day - timedelta(days - 1)), literal(last_day)
-    dated = runs.selectExpr("*", f"{local_day(offset_minutes)} AS usage_date").where(f"usage_date BETWEEN {first} AND {last}")
+    dated = runs.selectExpr("*", f"{local_day(offset_minutes)} AS usage_date").where(
+        f"usage_date BETWEEN {first} AND {last}"
+    )
     used = with_costs(dated, prices).groupBy("user_id", "usage_date").agg(*named(**DAY_TOTALS, cost="sum(cost)"))
-    calendar = runs.selectExpr("user_id").distinct().selectExpr("*", f"explode(sequence({first}, {last})) AS usage_date")
+    calendar = (
+        runs.selectExpr("user_id").distinct().selectExpr("*", f"explode(sequence({first}, {last})) AS usage_date")
+    )
     return join_on(calendar, used, ["user_id", "usage_date"], "left").fillna(0)
 
 
@@ -142,10 +146,13 @@ def usage_per_thread(runs: DataFrame, include_running: bool = False) -> DataFram
         f"struct('{breakdown}' AS breakdown, '{name}' AS name, {counter} AS tokens)"
         for (breakdown, name), counter in _USAGE_LINES.items()
     )
+    only_model = first_non_empty("model_name", "'unknown'")
     by_model = f"""if(size(buckets) > 0,
         transform(buckets, bucket -> struct('model' AS breakdown, bucket.model AS name, bucket.total_tokens AS tokens)),
-        array(struct('model' AS breakdown, {first_non_empty("model_name", "'unknown'")} AS name, total_tokens AS tokens)))"""
-    lines = with_buckets(runs.where(f"status IN {statuses}")).selectExpr("thread_id", f"inline(concat(array({fixed}), {by_model}))")
+        array(struct('model' AS breakdown, {only_model} AS name, total_tokens AS tokens)))"""
+    lines = with_buckets(runs.where(f"status IN {statuses}")).selectExpr(
+        "thread_id", f"inline(concat(array({fixed}), {by_model}))"
+    )
     return lines.groupBy("thread_id", "breakdown", "name").agg(*named(tokens="sum(tokens)", runs="count(*)"))
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions import json, urls
 from tallyforge.functions.expressions import any_of, first_label, literal, one_of
-from tallyforge.functions.patterns import matches, substitute
+from tallyforge.functions.patterns import matches, regex, substitute
 from tallyforge.functions.text import is_blank, squeeze
 from tallyforge.operators.joins import join_on
 from tallyforge.plans.sharing import bind
-from tallyforge.runs.messages import tool_calls
+from tallyforge.runs.messages import mentioning, tool_calls
 
 MAX_COMMAND_CHARS = 10_000
+_CHAINING = r"&&|\|\||;"
 
 # Risk -> the pattern of a command that is blocked for it.
 BLOCKED_COMMANDS = {
@@ -59,32 +60,39 @@ POLICIES = {
 }
 
 
+def _calls_of(events: DataFrame, tool: str) -> DataFrame:
+    return tool_calls(mentioning(events, tool)).where(f"tool = {literal(tool)}")
+
+
 def audit_commands(events: DataFrame) -> DataFrame:
     """Grade each `bash` call block, warn or pass, by the worst of the whole command and its chained parts.
 
     Quotes are dropped first, so that r''m is seen as rm.
     """
     commands = bind(
-        tool_calls(events).where("tool = 'bash'"),
+        _calls_of(events, "bash"),
         command=json.string("call", "$.args.command"),
         plain=squeeze(substitute("command", "['\"]", "")),
-        parts=f"array_distinct(array_append(transform(split(plain, {literal(r'&&|\|\||;')}), part -> trim(part)), plain))",
+        parts=f"array_union(transform(split(plain, {regex(_CHAINING)}), part -> trim(part)), array(plain))",
     )
 
     def any_part(risks: Mapping[str, str]) -> str:
         return f"exists(parts, part -> {any_of(matches('part', pattern) for pattern in risks.values())})"
 
     unusable = f"{is_blank('command')} OR length(command) > {MAX_COMMAND_CHARS} OR contains(command, chr(0))"
-    verdict = first_label([(unusable, "block"), (any_part(BLOCKED_COMMANDS), "block"), (any_part(WARNED_COMMANDS), "warn")], "pass")
+    verdict = first_label(
+        [(unusable, "block"), (any_part(BLOCKED_COMMANDS), "block"), (any_part(WARNED_COMMANDS), "warn")], "pass"
+    )
     return commands.selectExpr("event_id", "call_position", f"{verdict} AS verdict")
 
 
 def screen_urls(events: DataFrame, blocked_hosts: Sequence[str] = ()) -> DataFrame:
     """Each `web_fetch` call's host and verdict. Localhost is blocked along with any `blocked_hosts`."""
+    bare_host = f"trim(TRAILING '.' FROM btrim({urls.host('url')}, '[]'))"
     fetches = bind(
-        tool_calls(events).where("tool = 'web_fetch'"),
+        _calls_of(events, "web_fetch"),
         url=json.string("call", "$.args.url"),
-        name=f"if({matches('url', '^https?://', any_case=True)}, trim(TRAILING '.' FROM btrim({urls.host('url')}, '[]')), NULL)",
+        name=f"if({matches('url', '^https?://', any_case=True)}, {bare_host}, NULL)",
     )
     blocked = [name.lower().rstrip(".") for name in ("localhost", *blocked_hosts)]
     verdicts = [

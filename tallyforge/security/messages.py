@@ -9,7 +9,7 @@ from tallyforge.functions import json
 from tallyforge.functions.expressions import first_label, named
 from tallyforge.functions.patterns import extract_all, regex, substitute, wholly
 from tallyforge.plans.sharing import bind
-from tallyforge.runs.messages import AI, HUMAN, TOOL, parse_messages
+from tallyforge.runs.messages import AI, HUMAN, TOOL, mentioning, parse_messages
 
 # Class of safety stop -> the response metadata field, and the values with which providers report it.
 SAFETY_STOPS = {
@@ -63,9 +63,10 @@ def safety_stops(events: DataFrame) -> DataFrame:
 def escape_untrusted(events: DataFrame, reserved: Sequence[str] = RESERVED_TAGS) -> DataFrame:
     """The user messages and web results that hold reserved tags or boundary markers, with these defused."""
     tag = rf"<\s*+/?\s*+(?:{'|'.join(map(re.escape, reserved)) or '(?!)'})\b[^>]*+>?"
-    untrusted = parse_messages(events, HUMAN, TOOL).where("role = 'human' OR tool IN ('web_fetch', 'web_search')")
+    suspects = parse_messages(mentioning(events, "<", " USER INPUT ---"), HUMAN, TOOL)
     found = bind(
-        bind(untrusted, said="text").where("contains(said, '<') OR contains(said, ' USER INPUT ---')"),
+        suspects.where("role = 'human' OR tool IN ('web_fetch', 'web_search')"),
+        said="text",
         found=extract_all("said", tag, 0, any_case=True),
         escaped=f"""if(size(found) = 0, said, array_join(zip_with(split(said, {regex(tag, any_case=True)}), found,
             (plain, tag) -> plain || replace(replace(coalesce(tag, ''), '<', '&lt;'), '>', '&gt;')), ''))""",

@@ -21,7 +21,9 @@ def log_redaction(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Private keys, cloud tokens and hard-coded secrets in every stored text file."""
-    return scanning.find_secrets(read_table(spark, data_dir, "stored_files", spread=True), ["folder", "version", "path"])
+    return scanning.find_secrets(
+        read_table(spark, data_dir, "stored_files", spread=True), ["folder", "version", "path"]
+    )
 
 
 def command_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,8 @@ def safety_stop_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.safety_stops(_events(spark, data_dir))
 
 
-def untrusted_tag_escape(spark: SparkSession, data_dir: str, reserved: Sequence[str] = messages.RESERVED_TAGS) -> DataFrame:
+def untrusted_tag_escape(
+    spark: SparkSession, data_dir: str, reserved: Sequence[str] = messages.RESERVED_TAGS
+) -> DataFrame:
     """Defuse reserved tags and boundary markers in user input and fetched content."""
     return messages.escape_untrusted(_events(spark, data_dir), reserved)

@@ -10,8 +10,9 @@ from tallyforge.operators.reshape import melt
 from tallyforge.plans.actions import concurrently
 from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
-from tallyforge.sources.exports import export, write_text_files
-from tallyforge.sources.files import file_lines
+from tallyforge.sources.exports import export
+from tallyforge.sources.files import file_lines, join_lines
+from tallyforge.sources.saved import save
 from tallyforge.sources.storage import next_edition
 
 
@@ -55,23 +56,33 @@ def redact_lines(files: DataFrame) -> DataFrame:
         stages[f"after_{mask.name}"] = f"if({hits[-1]} > 0, {masked}, {line})"
         line = f"after_{mask.name}"
     return bind(file_lines(files), **stages).selectExpr(
-        "folder", "path", "line_number", f"{line} AS redacted", f"{line} != line AS changed", f"array({', '.join(hits)}) AS hits"
+        "folder",
+        "path",
+        "line_number",
+        f"{line} AS redacted",
+        f"{line} != line AS changed",
+        f"array({', '.join(hits)}) AS hits"
     )
 
 
 def mask_hits(redacted: DataFrame) -> DataFrame:
     """How often each mask hit in `redact_lines`."""
-    totals = redacted.selectExpr(*(f"coalesce(sum(hits[{index}]), 0) AS {mask.name}" for index, mask in enumerate(MASKS)))
+    totals = redacted.selectExpr(
+        *(f"coalesce(sum(hits[{index}]), 0) AS {mask.name}" for index, mask in enumerate(MASKS))
+    )
     return melt(totals, [], {mask.name: mask.name for mask in MASKS}, "mask", "hits")
 
 
 def redact_logs(files: DataFrame, output: str) -> DataFrame:
-    """Write a redacted copy of every log and the hits per mask under `output`, and return the redacted lines."""
+    """Save the redacted copies as the file table `logs` under `output`, beside the hits per mask; return the lines.
+
+    `sources.files.write_trees` unpacks the copies that are to be shared.
+    """
     spark = files.sparkSession
     redacted = checkpoint(redact_lines(files))
     concurrently(
         spark,
-        lambda: write_text_files(redacted, next_edition(spark, output, "logs"), ["folder", "path"], "line_number", "redacted"),
+        lambda: save(join_lines(redacted, "line_number", "redacted"), f"{output}/logs"),
         lambda: export(mask_hits(redacted), next_edition(spark, output, "mask_hits.json")),
     )
     return redacted.drop("hits")

@@ -39,7 +39,9 @@ class LineRule(Rule):
         """The rule's finding for a row of `with_searchable_text`, or null."""
         hinted = contains_any("lowered", self.hints) if self.hints else "true"
         place = f"int(array_position(transform({lines('text')}, line -> {self.hits('line')}), true))"
-        found = f"transform(array({place}), number -> if(number > 0, {finding(self.name, self.severity, 'number')}, NULL))"
+        found = (
+            f"transform(array({place}), number -> if(number > 0, {finding(self.name, self.severity, 'number')}, NULL))"
+        )
         return f"if(({self.applies}) AND {hinted}, {found}[0], NULL)"
 
 

@@ -32,7 +32,9 @@ def csv_records(files: DataFrame, keys: Sequence[str] = ("folder", "path")) -> D
     """
     split = bind(files, records=extract_all(TEXT, _RECORD, 1), header=_cells("get(records, 0)"))
     records = split.selectExpr(*keys, "header", "posexplode(records) AS (record_number, record)")
-    return bind(records, cells=_cells("record")).selectExpr("* EXCEPT (record)", "size(cells) != size(header) AS ragged")
+    return bind(records, cells=_cells("record")).selectExpr(
+        "* EXCEPT (record)", "size(cells) != size(header) AS ragged"
+    )
 
 
 def csv_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:

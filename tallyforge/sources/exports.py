@@ -1,4 +1,4 @@
-"""Results as CSV, JSON, Markdown or plain text files. The executors write them, and never over an existing path."""
+"""Results as CSV, JSON or Markdown files. The executors write them, and never over an existing path."""
 
 from collections.abc import Sequence
 from functools import partial
@@ -47,7 +47,8 @@ def _write_markdown(df: DataFrame, path: str) -> None:
     rows = _exportable(df, flatten=True).selectExpr(
         _markdown_row([f"coalesce(string({quoted(name)}), '')" for name in df.columns])
     )
-    df.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"explode(array({', '.join(heading)}))").union(rows).write.text(path)
+    top = df.sparkSession.range(0, 1, numPartitions=1).selectExpr(f"explode(array({', '.join(heading)}))")
+    top.union(rows).write.text(path)
 
 
 _WRITERS = {".csv": _write_csv, ".json": _write_json, ".md": _write_markdown}
@@ -76,19 +77,12 @@ def publish(df: DataFrame, output: str, *names: str) -> DataFrame:
     return rows
 
 
-def write_text_files(df: DataFrame, path: str, keys: Sequence[str], order: str, line: str) -> None:
-    """Write the expression `line` in `order` to one folder per key; its part files in name order are the text.
-
-    Range partitions keep the parts in order, and let several tasks share one very long text.
-    """
-    ordered = df.repartitionByRange(*keys, order).sortWithinPartitions(*keys, order)
-    ordered.selectExpr(*keys, f"{line} AS value").write.partitionBy(*keys).text(str(path))
-
-
 def publish_with_problems(df: DataFrame, problems: DataFrame, output: str, *names: str) -> DataFrame:
     """`publish`, with the inputs that had to be skipped exported alongside as `problems.json`."""
     spark = df.sparkSession
     rows, _ = concurrently(
-        spark, lambda: publish(df, output, *names), lambda: export(problems, next_edition(spark, output, "problems.json"))
+        spark,
+        lambda: publish(df, output, *names),
+        lambda: export(problems, next_edition(spark, output, "problems.json"))
     )
     return rows

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyforge.functions import text
-from tallyforge.functions.expressions import literal
+from tallyforge.functions.expressions import literal, named
 from tallyforge.operators.graphs import checkpoint_and_count
 from tallyforge.plans.sharing import bind
 from tallyforge.session import configure
@@ -52,6 +52,16 @@ def file_lines(files: DataFrame, keys: Sequence[str] = ("folder", "path")) -> Da
     return numbered.selectExpr(*keys, "index + 1 AS line_number", "line")
 
 
+def join_lines(lines: DataFrame, order: str, line: str) -> DataFrame:
+    """The reverse of `file_lines`: one file per `folder` and `path`, holding the expression `line` in `order`.
+
+    A file becomes one row, so the caller must keep the lines of a path bounded.
+    """
+    joined = rf"array_join(sort_array(collect_list(struct({order}, {line} AS line))).line, '\n') || '\n'"
+    columns = named(modified_at="current_timestamp()", link_target="string(NULL)", content=f"binary({joined})")
+    return lines.groupBy("folder", "path").agg(*columns)
+
+
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
     """The files below `root` on any file system that Spark reads; each directory directly under it is a `folder`.
 
@@ -97,6 +107,26 @@ def scan_trees(spark: SparkSession, roots: Mapping[str, str], skip: Collection[s
     return entries.mapInArrow(lambda batches: _read(batches, arrow_schema), _FILE_SCHEMA)
 
 
+def write_trees(files: DataFrame, root: str) -> None:
+    """Unpack a file table into the new directory `root`, on a volume that all executors have mounted.
+
+    Links are not recreated, and a path that would leave `root` fails the job.
+    """
+    root = os.path.abspath(root)
+    os.makedirs(root)
+
+    def write(rows: Iterator) -> None:
+        for folder, path, content in rows:
+            target = os.path.normpath(os.path.join(root, folder, path))
+            if not target.startswith(root + os.sep):
+                raise ValueError(f"{path!r} of {folder!r} lies outside the tree")
+            os.makedirs(os.path.dirname(target), exist_ok=True)
+            with open(target, "wb") as file:
+                file.write(content)
+
+    files.where("link_target IS NULL").selectExpr("folder", "path", "content").foreachPartition(write)
+
+
 def _list(batches: Iterator[pa.RecordBatch], skip: frozenset[str]) -> Iterator[pa.RecordBatch]:
     for parent in (row for batch in batches for row in batch.to_pylist()):
         with os.scandir(os.path.join(parent["root"], parent["path"])) as entries:

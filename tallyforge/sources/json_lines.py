@@ -28,4 +28,6 @@ def json_records(files: DataFrame, fields: Mapping[str, Callable[[str, str], str
 def rejected_lines(files: DataFrame) -> DataFrame:
     """Where and why `json_records` passed over a line. Blank lines and '#' comments are not reported."""
     rejected = _parsed_lines(files).where(f"NOT {json.is_object('record')}")
-    return rejected.selectExpr("folder", "path", "line_number", "if(record IS NULL, 'malformed', 'not_an_object') AS problem")
+    return rejected.selectExpr(
+        "folder", "path", "line_number", "if(record IS NULL, 'malformed', 'not_an_object') AS problem"
+    )

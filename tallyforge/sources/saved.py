@@ -69,6 +69,8 @@ class SavedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, deletes: DataFrame | None = None) -> DataFrame:
         """Insert or replace `rows` by key, drop the other keys in `deletes`, and return the whole table."""
+        if not self.keys:
+            raise ValueError(f"the table at {self.path} was opened without keys")
 
         def change(old: dict) -> dict:
             if not old["version"]:
@@ -77,7 +79,7 @@ class SavedTable:
             if deletes is not None:
                 gone = deletes.selectExpr(*self.keys, "false AS _present")
                 changes = changes.unionByName(gone, allowMissingColumns=True)
-            pending = {"changes": [*old["changes"], self._write(changes)]}
+            pending = {"keys": self.keys, "changes": [*old["changes"], self._write(changes)]}
             if len(pending["changes"]) < MAX_PENDING_UPSERTS:
                 return pending
             return self._rewritten(self._load(old | pending))
@@ -114,16 +116,17 @@ class SavedTable:
         base = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in manifest["rows"]))
         if not manifest["changes"]:
             return base.to(schema.toNullable())
+        keys = manifest["keys"]
         reader = self.spark.read.schema(StructType(list(schema)).add("_present", "boolean"))
         changes = reduce(
             DataFrame.union,
             (
-                reader.parquet(f"{self.path}/{folder}").selectExpr(*self.keys, "struct(*) AS _row", f"{age} AS _age")
+                reader.parquet(f"{self.path}/{folder}").selectExpr(*keys, "struct(*) AS _row", f"{age} AS _age")
                 for age, folder in enumerate(manifest["changes"])
             ),
         )
-        latest = changes.groupBy(*self.keys).agg(F.expr("max_by(_row, struct(_age, _row._present)) AS _row"))
-        untouched = join_on(base, changes.select(*self.keys), self.keys, "anti")
+        latest = changes.groupBy(*keys).agg(F.expr("max_by(_row, struct(_age, _row._present)) AS _row"))
+        untouched = join_on(base, changes.selectExpr(*keys), keys, "anti")
         return untouched.unionByName(latest.select("_row.*").where("_present").drop("_present"))
 
 
@@ -133,5 +136,5 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table that is only ever replaced or appended to."""
+    """Read the table that a job saved at `path`."""
     return SavedTable(spark, path).read()

@@ -13,9 +13,20 @@ from pyspark.sql import DataFrame
 
 from tallyforge.operators.folds import expand_rows
 
-_CELL_SCHEMA = "sheet STRING, problem STRING, record_number INT, opens_row BOOLEAN, position INT, kind STRING, text STRING"
+_CELL_SCHEMA = (
+    "sheet STRING, problem STRING, record_number INT, opens_row BOOLEAN, position INT, kind STRING, text STRING"
+)
 _NO_CELL = (None,) * 5
-_UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, RuntimeError, OSError, EOFError)
+_UNREADABLE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+    RuntimeError,
+    OSError,
+    EOFError,
+)
 
 
 def workbook_cells(files: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from tallyforge.functions.expressions import named
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import union_all
-from tallyforge.plans.actions import concurrently
 from tallyforge.plans.lineage import checkpoint
 from tallyforge.runs.messages import RUN
 from tallyforge.sources.saved import SavedTable
@@ -31,7 +30,10 @@ def _touched(state: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def loop_alerts(
-    events: DataFrame, output: str, repeats: RepeatLimits = RepeatLimits(), frequency: FrequencyLimits = FrequencyLimits()
+    events: DataFrame,
+    output: str,
+    repeats: RepeatLimits = RepeatLimits(),
+    frequency: FrequencyLimits = FrequencyLimits()
 ) -> StreamJob:
     """Append an alert when an agent repeats its calls or overuses one tool. A thread's state is its last few steps."""
     spark, thread = events.sparkSession, ["thread_id"]
@@ -41,14 +43,18 @@ def loop_alerts(
         carried = _touched(tails.read_or_empty(_THREAD_TAIL), batch, thread)
 
         def behind(tail: str, rows: DataFrame) -> DataFrame:
-            return union_all([carried.selectExpr("thread_id", f"inline({tail})"), rows.selectExpr("*", "true AS is_new")])
+            return union_all(
+                [carried.selectExpr("thread_id", f"inline({tail})"), rows.selectExpr("*", "true AS is_new")]
+            )
 
         steps = checkpoint(loops.track_repeats(behind("steps", batch), repeats))
         calls = behind("calls", loops.named_calls(batch))
         raised = union_all(
             [
                 steps.selectExpr("*", "'repeat' AS detector", "0 AS call_position", "repeats AS hits"),
-                loops.frequency_alerts(calls, frequency).selectExpr("*", "'frequency' AS detector", "recent_calls AS hits"),
+                loops.frequency_alerts(calls, frequency).selectExpr(
+                    "*", "'frequency' AS detector", "recent_calls AS hits"
+                ),
             ]
         ).where("is_new AND level IS NOT NULL")
         alerts.append(raised.selectExpr("thread_id", "seq", "detector", "call_position", "level", "hits"), batch_id)
@@ -60,7 +66,9 @@ def loop_alerts(
                 last_calls.selectExpr("thread_id", "struct(seq, call_position, tool) AS call"),
             ]
         )
-        tails.upsert(remembered.groupBy(*thread).agg(*named(steps="collect_list(step)", calls="collect_list(call)")), batch_id)
+        tails.upsert(
+            remembered.groupBy(*thread).agg(*named(steps="collect_list(step)", calls="collect_list(call)")), batch_id
+        )
 
     signatures = loops.step_signatures(events).drop("run_id")
     return StreamJob(each_batch(signatures, output, process), lambda: alerts.read_or_empty(_LOOP_ALERT))
@@ -88,7 +96,9 @@ def tool_phases(events: DataFrame, output: str) -> StreamJob:
     schema = f"thread_id STRING, run_id STRING, tool STRING, {PROGRESS_SCHEMA}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        phases.upsert(progress.track_progress(batch, _touched(phases.read_or_empty(schema), batch, TOOL_IN_RUN)), batch_id)
+        phases.upsert(
+            progress.track_progress(batch, _touched(phases.read_or_empty(schema), batch, TOOL_IN_RUN)), batch_id
+        )
 
     writer = each_batch(progress.assessed_results(events), output, process)
     return StreamJob(writer, lambda: phases.read_or_empty(schema).drop("good_results"))

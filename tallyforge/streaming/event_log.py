@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
-from tallyforge.functions.expressions import literal, named, one_of
+from tallyforge.functions.expressions import first_label, literal, named, one_of
 from tallyforge.functions.text import utf8_prefix
-from tallyforge.operators.joins import join_on, with_scalars
+from tallyforge.operators.joins import join_on
+from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sequences import look_back, row_number
 from tallyforge.plans.actions import concurrently
 from tallyforge.plans.lineage import checkpoint
@@ -45,16 +46,18 @@ def subtask_chunks(records: DataFrame) -> DataFrame:
         return json.string("chunk", f"$.{path}")
 
     kind = text("type")
+    is_described = f"({json.is_null('chunk', '$.description')} OR {text('description')} IS NOT NULL)"
+    has_message = f"{json.integer('chunk', '$.message_index')} >= 0 AND {json.is_object('chunk', '$.message')}"
     chunks = bind(
         records.where("topic = 'run' AND event_name = 'custom' AND thread_id IS NOT NULL AND run_id IS NOT NULL"),
         chunk=json.parse("payload"),
-        event_type=f"""CASE
-            WHEN {kind} = 'task_started' AND ({json.is_null("chunk", "$.description")} OR {text("description")} IS NOT NULL)
-                THEN 'subagent.start'
-            WHEN {kind} = 'task_running' AND {json.integer("chunk", "$.message_index")} >= 0 AND {json.is_object("chunk", "$.message")}
-                THEN 'subagent.step'
-            WHEN {one_of(kind, ENDING_CHUNKS)} THEN 'subagent.end'
-        END""",
+        event_type=first_label(
+            [
+                (f"{kind} = 'task_started' AND {is_described}", "subagent.start"),
+                (f"{kind} = 'task_running' AND {has_message}", "subagent.step"),
+                (one_of(kind, ENDING_CHUNKS), "subagent.end"),
+            ]
+        ),
     ).selectExpr(
         "*",
         f"{text('task_id')} AS task_id",
@@ -65,6 +68,7 @@ def subtask_chunks(records: DataFrame) -> DataFrame:
             ELSE coalesce({text("result")}, {text("error")})
         END AS said""",
         f"event_type != 'subagent.start' AND (length(said) > {MAX_SUBTASK_CHARS}) <=> true AS truncated",
+        f"if(truncated, left(said, {MAX_SUBTASK_CHARS}), said) AS text",
     )
     return chunks.where("event_type IS NOT NULL AND task_id != ''").selectExpr(
         "record_id",
@@ -73,7 +77,7 @@ def subtask_chunks(records: DataFrame) -> DataFrame:
         "string(NULL) AS user_id",
         "event_type",
         "'subagent' AS category",
-        f"to_json(struct(task_id, status, if(truncated, left(said, {MAX_SUBTASK_CHARS}), said) AS text, truncated)) AS content",
+        "to_json(struct(task_id, status, text, truncated)) AS content",
         "to_json(struct(task_id, true AS content_is_json)) AS event_metadata",
         "received_at AS created_at",
     )
@@ -93,11 +97,14 @@ def append_subtask_events(records: DataFrame, events: DataFrame, output: str) ->
 
     def process(chunks: DataFrame, batch_id: int) -> None:
         known = heads.read()
-        fresh = join_on(chunks.distinct(), known, ["thread_id"], "left").where("(record_id <= last_record_id) IS NOT TRUE")
-        numbered = look_back(fresh, ["thread_id"], ["record_id"], nth=row_number())
+        fresh = join_on(chunks.distinct(), known, ["thread_id"], "left").where(
+            "(record_id <= last_record_id) IS NOT TRUE"
+        )
+        ids = union_all([known.selectExpr("last_event_id"), chunks.selectExpr("record_id")])
+        (shift,) = ids.selectExpr("coalesce(max(last_event_id), 0) + 1 - coalesce(min(record_id), 0)").first()
         appended = checkpoint(
-            with_scalars(numbered, known, newest="coalesce(max(last_event_id), 0)")
-            .selectExpr("*", "coalesce(last_seq, 0) + nth AS seq", "newest + 1 + monotonically_increasing_id() AS event_id")
+            look_back(fresh, ["thread_id"], ["record_id"], nth=row_number())
+            .selectExpr("*", "coalesce(last_seq, 0) + nth AS seq", f"record_id + {shift} AS event_id")
             .selectExpr(*stored.columns)
         )
         log.append(appended, batch_id)
@@ -105,6 +112,10 @@ def append_subtask_events(records: DataFrame, events: DataFrame, output: str) ->
 
     def appended_events() -> DataFrame:
         content = f"inline(array(from_json(content, '{_SUBTASK_CONTENT}')))"
-        return log.read().where("record_id IS NOT NULL").selectExpr("record_id", "thread_id", "run_id", "seq", "event_type", content)
+        return (
+            log.read()
+            .where("record_id IS NOT NULL")
+            .selectExpr("record_id", "thread_id", "run_id", "seq", "event_type", content)
+        )
 
     return StreamJob(each_batch(subtask_chunks(records), output, process), appended_events)

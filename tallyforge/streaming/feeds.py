@@ -53,7 +53,9 @@ def _once_each(records: DataFrame, horizon: str | None) -> DataFrame:
     return records.withWatermark("received_at", horizon).dropDuplicatesWithinWatermark(["record_id"])
 
 
-def debounce_memory_requests(records: DataFrame, output: str, quiet_seconds: int = 30, horizon: str | None = None) -> StreamJob:
+def debounce_memory_requests(
+    records: DataFrame, output: str, quiet_seconds: int = 30, horizon: str | None = None
+) -> StreamJob:
     """Keep one row per burst of memory requests; a burst ends after more than `quiet_seconds` without one.
 
     A late request can extend a saved burst or bridge two, which a watermarked session window could not allow. Requests
@@ -86,22 +88,36 @@ def debounce_memory_requests(records: DataFrame, output: str, quiet_seconds: int
         reinforcement="bool_or(reinforcement)",
     )
     in_time = f"PARTITION BY {', '.join(REQUESTER)} ORDER BY first_at"
-    quiet = micros_between(f"max(last.received_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", "first_at")
+    quiet = micros_between(
+        f"max(last.received_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", "first_at"
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy(*REQUESTER, *named(slot=f"floor(unix_seconds(first_at) / {quiet_seconds:d})")).agg(*merged)
+        slots = batch.groupBy(
+            *REQUESTER, *named(slot=f"floor(unix_seconds(first_at) / {quiet_seconds:d})")
+        ).agg(*merged)
         saved = join_on(bursts.read_or_empty(singles.schema), slots.selectExpr(*REQUESTER), REQUESTER, "semi")
         pieces = fork(
             union_all([saved, slots])
             .selectExpr("*", f"if({quiet} <= {quiet_seconds * MICROS_PER_SECOND}, NULL, first_at) AS opening")
             .selectExpr("*", f"max(opening) OVER ({in_time}) AS burst")
         )
-        changed = pieces.groupBy(*REQUESTER, "burst").agg(*merged, *named(new_slots="count(slot)")).where("new_slots > 0")
-        bursts.upsert(changed.selectExpr(*singles.columns), batch_id, deletes=pieces.where("slot IS NULL AND first_at != burst"))
+        changed = (
+            pieces.groupBy(*REQUESTER, "burst").agg(*merged, *named(new_slots="count(slot)")).where("new_slots > 0")
+        )
+        bursts.upsert(
+            changed.selectExpr(*singles.columns), batch_id, deletes=pieces.where("slot IS NULL AND first_at != burst")
+        )
 
     def result() -> DataFrame:
         return bursts.read_or_empty(singles.schema).selectExpr(
-            *REQUESTER, "first_at", "last.received_at AS last_at", "requests", "last.message_count", "correction", "reinforcement"
+            *REQUESTER,
+            "first_at",
+            "last.received_at AS last_at",
+            "requests",
+            "last.message_count",
+            "correction",
+            "reinforcement"
         )
 
     return StreamJob(each_batch(singles, output, process), result)
@@ -161,7 +177,9 @@ def drop_redeliveries(records: DataFrame, output: str, window_seconds: int = 600
             copies = copies.where(f"passed_at IS NULL OR at > passed_at + {window}").drop("passed_at")
         firsts = fork(copies.groupBy(*key).agg(*named(first="min(struct(at, record_id))")))
         stragglers = join_on(copies, firsts, key).where(f"at > first.at + {window}").drop("first")
-        later = fold_in_order(stragglers, key, ["at", "record_id"], partial(_spaced_out, window=window), "at BIGINT, record_id BIGINT")
+        later = fold_in_order(
+            stragglers, key, ["at", "record_id"], partial(_spaced_out, window=window), "at BIGINT, record_id BIGINT"
+        )
         accepted = firsts.selectExpr(*key, "first.*").union(later)
         passed.append(accepted.selectExpr("record_id", *DELIVERY, "timestamp_micros(at) AS received_at"), batch_id)
 
@@ -184,7 +202,13 @@ def decide_webhooks(
     records: DataFrame, output: str, triggers: Mapping[str, Trigger] = TRIGGERS, horizon: str | None = None
 ) -> StreamJob:
     """Append, once for each webhook, whether it `fires` the agent and the `reason`."""
-    by_event = "".join(f"if(event_name = {literal(event)}, {_reason(trigger)}, NULL), " for event, trigger in triggers.items())
-    reasons = _topic(records, "webhook").selectExpr("record_id", "received_at", "event_name", f"coalesce({by_event}'no_rule') AS reason")
-    decisions = _once_each(reasons, horizon).selectExpr("record_id", "event_name", "reason IN ('allowed_author', 'matched') AS fires", "reason")
+    by_event = "".join(
+        f"if(event_name = {literal(event)}, {_reason(trigger)}, NULL), " for event, trigger in triggers.items()
+    )
+    reasons = _topic(records, "webhook").selectExpr(
+        "record_id", "received_at", "event_name", f"coalesce({by_event}'no_rule') AS reason"
+    )
+    decisions = _once_each(reasons, horizon).selectExpr(
+        "record_id", "event_name", "reason IN ('allowed_author', 'matched') AS fires", "reason"
+    )
     return append_to_files(decisions, output, "decisions")

@@ -1,5 +1,6 @@
 """Starting streams, and the sources and sinks that they share."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,7 +11,7 @@ from tallyforge.plans.lineage import checkpoint
 from tallyforge.session import configure
 from tallyforge.sources.saved import SavedTable
 from tallyforge.sources.storage import Location
-from tallyforge.sources.tables import SCHEMAS
+from tallyforge.sources.tables import SCHEMAS, read_parquet
 
 
 @dataclass(frozen=True)
@@ -41,18 +42,21 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
-def replay(table: DataFrame, order: str, batches: int, folder: str) -> DataFrame:
-    """A stored table as a stream of several micro-batches, each of a few ranges of `order`, for backfills.
+def replay(spark: SparkSession, path: str, table: str, batches: int, staging: str) -> DataFrame:
+    """A stored table as a stream of several micro-batches, so that a long backfill commits as it goes.
 
-    The ranges are staged in `folder` once, and read from there again when the stream resumes.
+    A batch is made of whole files. Only a table with too few of them is first cut into ranges of its leading column,
+    once, in the folder `staging`.
     """
-    spark = table.sparkSession
-    files_per_batch = max(table.rdd.getNumPartitions(), 1)
-    staged = SavedTable(spark, folder)
-    if not staged.exists():
-        staged.replace(table.repartitionByRange(batches * files_per_batch, order))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(*staged.folders())
+    stored = read_parquet(spark, path, table)
+    if len(stored.inputFiles()) < batches:
+        staged = SavedTable(spark, staging)
+        if not staged.exists():
+            staged.replace(
+                stored.repartitionByRange(batches * spark.sparkContext.defaultParallelism, stored.columns[0])
+            )
+        stored, (path,) = staged.read(), staged.folders()
+    return read_stream(spark, path, table, files_per_batch=math.ceil(len(stored.inputFiles()) / batches))
 
 
 def each_batch(
@@ -80,4 +84,6 @@ def append_to_files(stream: DataFrame, output: str, name: str, *partition_by: st
 def upsert_into(aggregated: DataFrame, output: str, name: str, keys: list[str]) -> StreamJob:
     """Keep the saved table `name` equal to a streaming aggregation; each batch writes only the groups it changed."""
     table = SavedTable(aggregated.sparkSession, f"{output}/{name}", keys)
-    return StreamJob(each_batch(aggregated, output, table.upsert, "update"), lambda: table.read_or_empty(aggregated.schema))
+    return StreamJob(
+        each_batch(aggregated, output, table.upsert, "update"), lambda: table.read_or_empty(aggregated.schema)
+    )

@@ -23,12 +23,21 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_event_log(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Replay the run events in several batches and append them to a durable log, exactly once."""
     output = output or scratch_folder(spark, "event-log")
-    events = replay(read_table(spark, data_dir, "run_events"), "event_id", batches, f"{output}/arrivals")
+    events = replay(spark, table_path(data_dir, "run_events"), "run_events", batches, f"{output}/arrivals")
     return (
         event_log.log_events(events, output)
         .catch_up()
         .selectExpr(
-            "event_id", "thread_id", "run_id", "seq", "event_type", "category", "event_date", "content", "truncated", "original_bytes"
+            "event_id",
+            "thread_id",
+            "run_id",
+            "seq",
+            "event_type",
+            "category",
+            "event_date",
+            "content",
+            "truncated",
+            "original_bytes"
         )
     )
 

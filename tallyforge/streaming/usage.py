@@ -17,7 +17,9 @@ def run_totals(events: DataFrame, output: str) -> StreamJob:
     the first and last batch that saw a call; the call is new exactly while the two are equal.
     """
     totals = SavedTable(events.sparkSession, f"{output}/run_totals", RUN)
-    calls = counted_calls(events.selectExpr("*", "current_timestamp() AS batch_time"), is_new="min(batch_time) = max(batch_time)")
+    calls = counted_calls(
+        events.selectExpr("*", "current_timestamp() AS batch_time"), is_new="min(batch_time) = max(batch_time)"
+    )
     schema = calls.groupBy(*RUN).agg(*named(**RUN_TOTALS)).schema
 
     def process(seen: DataFrame, batch_id: int) -> None:

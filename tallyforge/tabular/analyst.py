@@ -9,7 +9,7 @@ from tallyforge.functions.expressions import quoted
 from tallyforge.sources.delimited import csv_columns
 from tallyforge.sources.exports import check_export_path, export
 from tallyforge.sources.files import named_files
-from tallyforge.tabular.uploads import CsvUploads
+from tallyforge.tabular.uploads import CsvUploads, WorkbookUploads
 
 MAX_TABLES = 1000
 
@@ -45,18 +45,23 @@ def pooled_uploads(files: DataFrame, layouts: Mapping[str, Sequence[str]]) -> di
     return {name: csv_columns(named_files(files, f"{name}.csv"), columns) for name, columns in layouts.items()}
 
 
-def query_files(spark: SparkSession, paths: Sequence[str], sql: str, cache: str, export_to: str | None = None) -> DataFrame:
-    """Load CSV files or folders as typed tables named after the files, run SQL on them, and optionally export it.
+def query_files(
+    spark: SparkSession, paths: Sequence[str], sql: str, cache: str, export_to: str | None = None
+) -> DataFrame:
+    """Run SQL on the CSV files and workbooks among some files and folders, and optionally export the result.
 
-    Loaded files are kept under `cache`, so asking again costs no parsing.
+    Each CSV file and each sheet is a typed table under its own name. Parsed CSV files are reused from `cache`.
     """
     if export_to:
         check_export_path(export_to)
-    uploads = CsvUploads(spark, cache)
-    names = uploads.ingest_paths(paths).selectExpr("table_name").distinct().take(MAX_TABLES + 1)
-    if len(names) > MAX_TABLES:
-        raise ValueError(f"over {MAX_TABLES} files; pool files of one layout with pooled_uploads instead")
-    result = run_sql(spark, {name: uploads.table("", name) for (name,) in sorted(names)}, sql)
+    tables = {}
+    for uploads in (CsvUploads(spark, f"{cache}/csv"), WorkbookUploads(spark, f"{cache}/workbooks")):
+        names = uploads.ingest_paths(paths).selectExpr("table_name").distinct().take(MAX_TABLES + 1)
+        if len(names) > MAX_TABLES:
+            raise ValueError(f"over {MAX_TABLES} tables; pool files of one layout with pooled_uploads instead")
+        for (name,) in sorted(names):
+            tables[f"{name}_sheet" if name in tables else name] = uploads.table("", name)
+    result = run_sql(spark, tables, sql)
     if export_to:
         export(result, export_to)
     return result

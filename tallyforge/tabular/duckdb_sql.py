@@ -3,7 +3,8 @@
 NUMERIC_SUMMARY = " UNION ALL ".join(
     f"""
     SELECT '{column}' AS column_name, count(x) AS value_count, count(*) - count(x) AS null_count, avg(x) AS mean,
-           stddev_samp(x) AS stddev, min(x) AS min_value, quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS median,
+           stddev_samp(x) AS stddev, min(x) AS min_value, quantile_cont(x, 0.25) AS q25,
+           quantile_cont(x, 0.5) AS median,
            quantile_cont(x, 0.75) AS q75, max(x) AS max_value
     FROM (SELECT CASE WHEN isfinite({column}) THEN {column} END AS x FROM lineitem)
     """

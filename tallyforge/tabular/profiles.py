@@ -11,12 +11,15 @@ from tallyforge.operators.joins import join_on
 from tallyforge.operators.quantiles import exact_quantiles, magnitude_bin
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import melt
-from tallyforge.plans.sharing import fork
+from tallyforge.plans.sharing import bind, fork
 
 QUARTILES = {"q25": 25, "median": 50, "q75": 75}
 
+_QUARTILE_COLUMNS = [f"quantiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
 _COARSE_RESOLUTION = 7
 _FINE_RESOLUTION = 20
+_HLL_BITS = 15
+_KLL_SIZE = 4096
 
 
 def _per_column(df: DataFrame, columns: Mapping[str, str], **aggregates: str) -> DataFrame:
@@ -54,27 +57,28 @@ def summarize_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     few that hold a quartile; the second keeps the values of those and reduces every other bin to a single count.
     """
     numbers, names = _finite_columns(df, columns)
-    values = melt(numbers, [], names, "column_name").where("value IS NOT NULL")
-    binned = values.selectExpr("*", f"{magnitude_bin('value', _COARSE_RESOLUTION)} AS bin")
+    # Column and bin are packed into one number, the cheapest key to hash for every value of the table.
+    values = numbers.selectExpr(f"posexplode(array({', '.join(names.values())})) AS (index, value)")
+    binned = values.where("value IS NOT NULL").selectExpr(
+        "value", f"{magnitude_bin('value', _COARSE_RESOLUTION)} * {len(names)} + index AS bin"
+    )
+    in_column = f"PARTITION BY pmod(bin, {len(names)})"
     holds_quartile = any_of(
-        f"{percent} * (n - 1) BETWEEN 100 * (through - size - 1) AND 100 * through" for percent in QUARTILES.values()
+        f"{percent} * (n - 1) BETWEEN 100 * (through - weight - 1) AND 100 * through" for percent in QUARTILES.values()
     )
-    wanted = (
-        binned.groupBy("column_name", "bin")
-        .agg(*named(size="count(*)"))
+    bins = fork(
+        binned.groupBy("bin")
+        .agg(*named(value="max(value)", weight="count(*)"))
         .selectExpr(
-            "*",
-            "sum(size) OVER (PARTITION BY column_name ORDER BY bin) AS through",
-            "sum(size) OVER (PARTITION BY column_name) AS n",
+            "*", f"sum(weight) OVER ({in_column} ORDER BY bin) AS through", f"sum(weight) OVER ({in_column}) AS n"
         )
-        .where(holds_quartile)
-        .selectExpr("column_name", "bin", "true AS wanted")
     )
     # At most three bins touch each quartile of each column.
+    inside = binned.join(F.broadcast(bins.where(holds_quartile).selectExpr("bin")), "bin", "semi")
     narrowed = (
-        binned.join(F.broadcast(wanted), ["column_name", "bin"], "left")
-        .groupBy("column_name", "bin", *named(kept="if(wanted, value, NULL)"))
-        .agg(*named(value="max(value)", weight="count(*)"))
+        inside.selectExpr("bin", "value", "1L AS weight")
+        .union(bins.where(f"NOT {holds_quartile}").selectExpr("bin", "value", "weight"))
+        .selectExpr(f"{literal(list(names))}[int(pmod(bin, {len(names)}))] AS column_name", "value", "weight")
     )
     quartiles = exact_quantiles(narrowed, ["column_name"], list(QUARTILES.values()), "weight", _FINE_RESOLUTION)
     moments = _per_column(
@@ -88,21 +92,23 @@ def summarize_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         max_value="max({})",
     )
     return moments.join(quartiles.selectExpr("column_name", "quantiles"), "column_name", "left").selectExpr(
-        "* EXCEPT (max_value, quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)), "max_value"
+        "* EXCEPT (max_value, quantiles)", *_QUARTILE_COLUMNS, "max_value"
     )
 
 
-def estimate_numbers(df: DataFrame, columns: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """One pass of fixed-size sketches: distinct counts to about 0.6%, quartiles to 1 / `accuracy` of rank."""
+def estimate_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One pass of mergeable sketches: distinct counts (HLL) to about 0.5%, quartiles (KLL) to about 0.1% of rank."""
     numbers, names = _finite_columns(df, columns)
     points = literal([percent / 100 for percent in QUARTILES.values()])
-    return _per_column(
+    sketched = _per_column(
         numbers,
         names,
         value_count="count({})",
-        distinct_count="hll_sketch_estimate(hll_sketch_agg(if({} IS NULL, NULL, xxhash64({})), 15))",
-        quantiles=f"percentile_approx({{}}, {points}, {accuracy:d})",
-    ).selectExpr("* EXCEPT (quantiles)", *(f"quantiles[{i}] AS {name}" for i, name in enumerate(QUARTILES)))
+        distinct_count=f"hll_sketch_estimate(hll_sketch_agg(nvl2({{}}, xxhash64({{}}), NULL), {_HLL_BITS}))",
+        ranks=f"kll_sketch_agg_double({{}}, {_KLL_SIZE})",
+    )
+    estimates = bind(sketched, quantiles=f"if(value_count > 0, kll_sketch_get_quantile_double(ranks, {points}), NULL)")
+    return estimates.selectExpr("* EXCEPT (ranks, quantiles)", *_QUARTILE_COLUMNS)
 
 
 def summarize_categories(df: DataFrame, columns: Sequence[str], top: int = 5) -> DataFrame:

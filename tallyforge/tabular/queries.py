@@ -94,7 +94,9 @@ def monthly_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_total_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order's running total over time and rank by amount, across the whole table."""
-    orders = read_table(spark, data_dir, "orders").where("o_orderdate IS NOT NULL AND abs(o_totalprice) < double('inf')")
+    orders = read_table(spark, data_dir, "orders").where(
+        "o_orderdate IS NOT NULL AND abs(o_totalprice) < double('inf')"
+    )
     totals, ranks = concurrently(
         spark,
         lambda: reports.running_totals(orders, "o_orderdate", "o_totalprice"),

@@ -13,8 +13,12 @@ from tallyforge.operators.sequences import earlier_sum, look_back_by_range, runn
 def leading_customers(orders: DataFrame, customers: DataFrame, nations: DataFrame, count: int = 10) -> DataFrame:
     """The customers with the highest order value. Orders are summed before the join, nations looked up last."""
     price = finite("o_totalprice")
-    revenue = orders.groupBy(*named(c_custkey="o_custkey")).agg(*named(order_count=f"count({price})", revenue=f"sum({price})"))
-    leaders = top_k(revenue.where("order_count > 0").join(customers, "c_custkey"), [], "round(revenue, 2) DESC, c_custkey", count)
+    revenue = orders.groupBy(*named(c_custkey="o_custkey")).agg(
+        *named(order_count=f"count({price})", revenue=f"sum({price})")
+    )
+    leaders = top_k(
+        revenue.where("order_count > 0").join(customers, "c_custkey"), [], "round(revenue, 2) DESC, c_custkey", count
+    )
     return leaders.join(nations.selectExpr("n_nationkey AS c_nationkey", "n_name"), "c_nationkey", "left").selectExpr(
         "c_custkey", "position", "c_name", "n_name", "order_count", "revenue", "revenue / order_count AS mean_order"
     )
@@ -23,7 +27,9 @@ def leading_customers(orders: DataFrame, customers: DataFrame, nations: DataFram
 def pivot_by_month(df: DataFrame, day: str, rows: Sequence[str], amount: str) -> DataFrame:
     """Sum `amount` per `year` and `rows` into the columns m01 to m12; a cell without amounts is null."""
     months = {f"m{m:02d}": f"sum(if(month({quoted(day)}) = {m}, {finite(quoted(amount))}, NULL))" for m in range(1, 13)}
-    return df.where(f"{quoted(day)} IS NOT NULL").groupBy(*named(year=f"year({quoted(day)})"), *rows).agg(*named(**months))
+    return (
+        df.where(f"{quoted(day)} IS NOT NULL").groupBy(*named(year=f"year({quoted(day)})"), *rows).agg(*named(**months))
+    )
 
 
 def running_totals(df: DataFrame, order: str, amount: str) -> DataFrame:

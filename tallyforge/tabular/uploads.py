@@ -4,14 +4,16 @@ Millions of small uploads, each with columns of its own, are kept in two large t
 with one row per column. Types are inferred for all of them at once, and a typed view is cut out on demand.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tallyforge.functions.expressions import all_of, first_label, literal, named, quoted
 from tallyforge.functions.patterns import substitute, wholly
 from tallyforge.functions.values import iso_day
 from tallyforge.operators.joins import join_on
+from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sequences import look_back_by_range, row_number
 from tallyforge.plans.actions import concurrently
 from tallyforge.sources.delimited import csv_records
@@ -40,12 +42,14 @@ _IS_WORKBOOK = "endswith(lower(path), '.xlsx')"
 def with_table_names(tables: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
     """Add a SQL-safe `table_name` made from `label`; later namesakes in a folder gain _1, _2 and so on."""
     stem = substitute(substitute(label, r"[^\p{L}\p{N}_]", "_"), r"^(?=\p{Nd})", "t_")
-    numbered = look_back_by_range(tables.selectExpr("*", f"{stem} AS stem"), ["folder", "stem"], order, nth=row_number())
+    numbered = look_back_by_range(
+        tables.selectExpr("*", f"{stem} AS stem"), ["folder", "stem"], order, nth=row_number()
+    )
     return numbered.selectExpr(*tables.columns, "if(nth = 1, stem, stem || '_' || string(nth - 1)) AS table_name")
 
 
-class _Uploads:
-    """What CSV and workbook uploads share: a saved catalog, a list of problems, and typed views."""
+class Uploads(ABC):
+    """Uploads of one format, loaded under `output`: their records, a catalog, and a list of problems."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -53,6 +57,22 @@ class _Uploads:
         self._catalog = SavedTable(spark, f"{output}/catalog")
         self._problems = SavedTable(spark, f"{output}/problems")
 
+    def ingest(self, files: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
+        """Load a file table and return the catalog: one row per column, with its type and counts."""
+        catalog, problems = self._load(files)
+        absent = self.spark.sql(f"SELECT explode(CAST({literal(list(missing))} AS ARRAY<STRING>)) AS path")
+        saved, _ = concurrently(
+            self.spark,
+            lambda: self._catalog.replace(catalog),
+            lambda: self._problems.replace(union_all([problems, absent.selectExpr("path", "'missing' AS problem")])),
+        )
+        return saved.drop("fingerprint")
+
+    def ingest_paths(self, paths: Sequence[str]) -> DataFrame:
+        """Like `ingest`, for real files and folders, which form the folder ''. Those that do not exist are reported."""
+        missing = [str(path) for path in paths if not Location(self.spark, path).exists()]
+        return self.ingest(read_files(self.spark, [path for path in paths if str(path) not in missing]), missing)
+
     def problems(self) -> DataFrame:
         """What the last ingest skipped, and why."""
         return self._problems.read()
@@ -73,75 +93,63 @@ class _Uploads:
     def _typed(self, folder: str, table_name: str) -> DataFrame:
         entry = self._catalog.read().where(f"folder = {literal(folder)} AND table_name = {literal(table_name)}")
         columns = entry.orderBy("position").take(MAX_VIEW_COLUMNS + 1)
-        if not 0 < len(columns) <= MAX_VIEW_COLUMNS:
-            raise LookupError(f"{folder!r} has no table {table_name!r} of 1 to {MAX_VIEW_COLUMNS} columns")
+        if len({column.path for column in columns}) != 1 or len(columns) > MAX_VIEW_COLUMNS:
+            raise LookupError(f"{folder!r} has no single table {table_name!r} of up to {MAX_VIEW_COLUMNS} columns")
         casts = (
-            f"CAST(nullif(try_element_at(cells, {c.position}), '') AS {c.column_type}) AS {quoted(c.column_name)}"
-            for c in columns
+            f"CAST(nullif(try_element_at(cells, {column.position}), '') AS {column.column_type})"
+            f" AS {quoted(column.column_name or f'column{column.position}')}"
+            for column in columns
         )
         return self._rows_of(columns[0]).selectExpr("record_number AS _record_number", *casts)
 
-    def _rows_of(self, column) -> DataFrame:
-        """The `record_number` and `cells`, indexed by position, of the table that a catalog row belongs to."""
-        raise NotImplementedError
+    @abstractmethod
+    def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Save the records of the files, and return their catalog and their problems."""
 
+    @abstractmethod
+    def _rows_of(self, column: Row) -> DataFrame:
+        """The `record_number` and `cells`, indexed by position, of the table that a catalog row belongs to."""
 
-class CsvUploads(_Uploads):
-    """CSV uploads loaded under `output`. A file is parsed again only when its content changes."""
-
-    def ingest_paths(self, paths: Sequence[str]) -> DataFrame:
-        """Like `ingest`, for real files and folders; those that do not exist are reported."""
-        missing = [str(path) for path in paths if not Location(self.spark, path).exists()]
-        return self.ingest(read_files(self.spark, [path for path in paths if str(path) not in missing]), missing)
 
-    def ingest(self, files: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
-        """Load a file table and return the catalog: one row per column, with its type and counts."""
-        skipped = files.selectExpr(
-            "folder", "path", f"CASE WHEN NOT {_IS_CSV} THEN 'unsupported' WHEN {HAS_TEXT} THEN NULL ELSE 'unreadable' END AS problem"
-        )
-        absent = self.spark.sql(f"SELECT '', explode(CAST({literal(list(missing))} AS ARRAY<STRING>)), 'missing'")
-        catalog, _ = concurrently(
-            self.spark,
-            lambda: self._catalog.replace(_describe_csv(self._load(files.where(_IS_CSV)))),
-            lambda: self._problems.replace(skipped.where("problem IS NOT NULL").union(absent)),
-        )
-        return catalog.drop("fingerprint")
+class CsvUploads(Uploads):
+    """One table per CSV file. A file is parsed again only when its content changes."""
 
     def ragged_records(self) -> DataFrame:
         """The records that were set aside because they are not as wide as their header."""
         current = self._catalog.read().selectExpr(*_FILE_VERSION)
-        return join_on(self._records.read().where("ragged"), current, _FILE_VERSION, "semi").drop("fingerprint", "ragged")
-
-    def _load(self, files: DataFrame) -> DataFrame:
-        files = files.selectExpr("*", "sha2(content, 256) AS fingerprint")
-        if not self._records.exists():
-            return self._records.append(csv_records(files, _FILE_VERSION).drop("header"))
-        loaded = self._records.read().where("record_number = 0").selectExpr(*_FILE_VERSION)
-        records = self._records.append(csv_records(join_on(files, loaded, _FILE_VERSION, "anti"), _FILE_VERSION).drop("header"))
-        return join_on(records, files.selectExpr(*_FILE_VERSION), _FILE_VERSION, "semi")
-
-    def _rows_of(self, column) -> DataFrame:
+        ragged = join_on(self._records.read().where("ragged"), current, _FILE_VERSION, "semi")
+        return ragged.drop("fingerprint", "ragged")
+
+    def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+        problem = f"CASE WHEN NOT {_IS_CSV} THEN 'unsupported' WHEN {HAS_TEXT} THEN NULL ELSE 'unreadable' END"
+        problems = files.selectExpr("folder", "path", f"{problem} AS problem").where("problem IS NOT NULL")
+        current = changed = files.where(_IS_CSV).selectExpr("*", "sha2(content, 256) AS fingerprint")
+        if has_cache := self._records.exists():
+            loaded = self._records.read().where("record_number = 0").selectExpr(*_FILE_VERSION)
+            changed = join_on(current, loaded, _FILE_VERSION, "anti")
+        records = self._records.append(csv_records(changed, _FILE_VERSION).drop("header"))
+        if has_cache:
+            records = join_on(records, current.selectExpr(*_FILE_VERSION), _FILE_VERSION, "semi")
+        return _describe_csv(records), problems
+
+    def _rows_of(self, column: Row) -> DataFrame:
         of_file = all_of(f"{key} = {literal(column[key])}" for key in _FILE_VERSION)
         return self._records.read().where(f"{of_file} AND record_number > 0 AND NOT ragged")
 
 
-class WorkbookUploads(_Uploads):
-    """Workbook uploads loaded under `output`, one table per sheet."""
+class WorkbookUploads(Uploads):
+    """One table per sheet of each workbook."""
 
-    def ingest(self, files: DataFrame) -> DataFrame:
-        """Load a file table and return the catalog: one row per named column, with its type and counts."""
+    def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         cells = self._records.replace(workbook_cells(files.where(_IS_WORKBOOK)))
-        catalog, _ = concurrently(
-            self.spark,
-            lambda: self._catalog.replace(_describe_sheets(cells.where("problem IS NULL"))),
-            lambda: self._problems.replace(cells.where("problem IS NOT NULL").selectExpr(*_SHEET, "problem")),
-        )
-        return catalog
+        problems = cells.where("problem IS NOT NULL").selectExpr(*_SHEET, "problem")
+        return _describe_sheets(cells.where("problem IS NULL")), problems
 
-    def _rows_of(self, column) -> DataFrame:
+    def _rows_of(self, column: Row) -> DataFrame:
         of_sheet = all_of(f"{key} = {literal(column[key])}" for key in _SHEET)
         cells = self._records.read().where(f"{of_sheet} AND record_number > 0")
-        return cells.groupBy("record_number").agg(*named(cells="map_from_entries(collect_list(struct(position, text)))"))
+        by_position = named(cells="map_from_entries(collect_list(struct(position, text)))")
+        return cells.groupBy("record_number").agg(*by_position)
 
 
 def _describe_csv(records: DataFrame) -> DataFrame:
@@ -150,10 +158,12 @@ def _describe_csv(records: DataFrame) -> DataFrame:
         *_FILE_VERSION, "record_number > 0 AS is_data", "posexplode_outer(if(ragged, NULL, cells)) AS (index, cell)"
     )
     filled = "is_data AND cell != ''"
-    column_type = first_label(((f"bool_and(if({filled}, {fits}, NULL))", name) for name, fits in CELL_TYPES.items()), "string")
+    column_type = first_label(
+        ((f"bool_and(if({filled}, {fits}, NULL))", name) for name, fits in CELL_TYPES.items()), "string"
+    )
     columns = cells.groupBy(*_FILE_VERSION, *named(position="coalesce(index + 1, 0)")).agg(
         *named(
-            column_name="max(if(is_data, NULL, cell))",
+            column_name="nullif(max(if(is_data, NULL, cell)), '')",
             column_type=column_type,
             row_count="count_if(is_data)",
             non_null=f"count_if({filled})",
@@ -169,7 +179,9 @@ def _describe_csv(records: DataFrame) -> DataFrame:
         with_table_names(tables, f"left({FILE_NAME}, length({FILE_NAME}) - 4)", ["path"])
         .selectExpr("*", "inline(columns)")
         .where("position > 0")
-        .selectExpr(*_FILE_VERSION, "position", "table_name", "column_name", "column_type", "row_count", "rejected", "non_null")
+        .selectExpr(
+            *_FILE_VERSION, "position", "table_name", "column_name", "column_type", "row_count", "rejected", "non_null"
+        )
     )
 
 
@@ -178,7 +190,9 @@ def _describe_sheets(cells: DataFrame) -> DataFrame:
     columns = cells.groupBy(*_SHEET, "position").agg(
         *named(
             column_name="max(text) FILTER (WHERE record_number = 0)",
-            column_type=first_label(((f"bool_and(kind = '{kind}') {data}", kind) for kind in ("double", "boolean")), "string"),
+            column_type=first_label(
+                ((f"bool_and(kind = '{kind}') {data}", kind) for kind in ("double", "boolean")), "string"
+            ),
             non_null=f"count(*) {data}",
             rows_opened=f"count_if(opens_row) {data}",
             number_sum=f"sum(if(kind = 'double', try_cast(text AS DOUBLE), NULL)) {data}",

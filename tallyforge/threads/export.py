@@ -9,7 +9,7 @@ from tallyforge.functions.text import first_non_empty, squeeze, trim
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.sequences import look_back, row_number
 from tallyforge.plans.sharing import bind
-from tallyforge.runs.messages import AI, dialogue
+from tallyforge.runs.messages import AI, dialogue, mentioning
 from tallyforge.sources.exports import export
 from tallyforge.sources.storage import next_edition
 
@@ -59,7 +59,9 @@ def chat_records(events: DataFrame, threads: DataFrame, turns_per_record: int =
         .agg(*named(turns="sort_array(collect_list(struct(position, role, content, tool_calls, tool_call_id)))"))
     )
     titled = join_on(records, threads.selectExpr("thread_id", "display_name"), ["thread_id"], "left")
-    return titled.selectExpr("thread_id", f"""{first_non_empty("display_name", "'Untitled'")} AS title""", "part", "turns")
+    return titled.selectExpr(
+        "thread_id", f"""{first_non_empty("display_name", "'Untitled'")} AS title""", "part", "turns"
+    )
 
 
 def export_chats(events: DataFrame, threads: DataFrame, output: str) -> DataFrame:
@@ -68,14 +70,18 @@ def export_chats(events: DataFrame, threads: DataFrame, output: str) -> DataFram
     records, path = chat_records(events, threads), next_edition(spark, output, "chats.json")
     export(records, path)
     turns = spark.read.schema(records.schema).json(path).selectExpr("thread_id", "title", "inline(turns)")
-    return turns.selectExpr("thread_id", "position", "title", "role", "content", "tool_calls.name AS tool_names", "tool_call_id")
+    return turns.selectExpr(
+        "thread_id", "position", "title", "role", "content", "tool_calls.name AS tool_names", "tool_call_id"
+    )
 
 
 def cited_sources(events: DataFrame) -> DataFrame:
     """The URLs that each thread's steps cite outside code, with how often, and the title they were first given."""
-    steps = bind(dialogue(events, AI), answer="text").where("contains(answer, '](')")
+    steps = bind(dialogue(mentioning(events, "]("), AI), answer="text")
     prose = substitute(substitute("answer", _FENCED_CODE, " "), _INLINE_CODE, " ")
-    citations = steps.selectExpr("thread_id", "seq", f"posexplode({extract_all(prose, CITATION, 0, True)}) AS (place, link)")
+    citations = steps.selectExpr(
+        "thread_id", "seq", f"posexplode({extract_all(prose, CITATION, 0, True)}) AS (place, link)"
+    )
     first = f"min(struct(seq, place, {squeeze(extract('link', CITATION, 1, True))} AS title))"
     return (
         citations.groupBy("thread_id", *named(url=extract("link", CITATION, 2, True)))

@@ -27,7 +27,9 @@ def _run_facts(events: DataFrame, runs: DataFrame, feedback_log: DataFrame) -> D
     last_answers = answers.selectExpr(*RUN, "last.user_id", "last.seq AS rated_seq")
     facts = union_all(
         [
-            runs.where("status = 'success'").selectExpr("thread_id", f"nullif({redone}, '') AS run_id", "true AS superseded"),
+            runs.where("status = 'success'").selectExpr(
+                "thread_id", f"nullif({redone}, '') AS run_id", "true AS superseded"
+            ),
             runs.selectExpr(*RUN, f"{micros_between('created_at', 'updated_at')} div {MICROS_PER_SECOND} AS seconds"),
             join_on(last_answers, current_ratings(feedback_log), VOTER).drop("user_id"),
         ]
@@ -45,7 +47,9 @@ def visible_messages(events: DataFrame, runs: DataFrame, feedback_log: DataFrame
         join_on(messages, _run_facts(events, runs, feedback_log), RUN, "left")
         .where("superseded IS NULL")
         .selectExpr(
-            *messages.columns, "if(role = 'ai', seconds, NULL) AS duration_seconds", "if(seq = rated_seq, rating, NULL) AS rating"
+            *messages.columns,
+            "if(role = 'ai', seconds, NULL) AS duration_seconds",
+            "if(seq = rated_seq, rating, NULL) AS rating"
         )
     )
 
@@ -56,13 +60,17 @@ def number_pages(messages: DataFrame, page_size: int = 50) -> DataFrame:
     return numbered.selectExpr(*messages.columns, f"(place - 1) div {page_size:d} + 1 AS page")
 
 
-def one_page(messages: DataFrame, limit: int = 50, before_seq: int | None = None, after_seq: int | None = None) -> DataFrame:
+def one_page(
+    messages: DataFrame, limit: int = 50, before_seq: int | None = None, after_seq: int | None = None
+) -> DataFrame:
     """Each thread's first messages after a cursor, or else its last ones, with `has_more` beyond the page.
 
     Both cursors are exclusive.
     """
     bounds = [f"seq {side} {cursor:d}" for side, cursor in (("<", before_seq), (">", after_seq)) if cursor is not None]
-    nearest = top_k(messages.where(all_of(bounds)), ["thread_id"], "seq DESC" if after_seq is None else "seq", limit + 1)
+    nearest = top_k(
+        messages.where(all_of(bounds)), ["thread_id"], "seq DESC" if after_seq is None else "seq", limit + 1
+    )
     flagged = nearest.selectExpr("*", f"max(position) OVER (PARTITION BY thread_id) > {limit:d} AS has_more")
     return flagged.where(f"position <= {limit:d}").drop("position")
 
@@ -71,7 +79,11 @@ def message_counts(events: DataFrame) -> DataFrame:
     """Each thread's messages by role, and the seq of its last visible AI message. No message body is read."""
     by_role = {f"{role}_messages": f"count_if(role = '{role}')" for role in ("human", "ai", "tool")}
     last_answer = f"max(if(role = 'ai' AND {_IS_SHOWN}, seq, NULL))"
-    return message_envelopes(events).groupBy("thread_id").agg(*named(messages="count(*)", **by_role, last_ai_seq=last_answer))
+    return (
+        message_envelopes(events)
+        .groupBy("thread_id")
+        .agg(*named(messages="count(*)", **by_role, last_ai_seq=last_answer))
+    )
 
 
 def subtask_events(
@@ -84,12 +96,15 @@ def subtask_events(
 ) -> DataFrame:
     """Each delegated task's events in order, in pages, with the time since its first. Filters apply before paging."""
     filters = {"user_id =": user_id, "task_id =": task_id, "seq >": after_seq}
-    tagged = bind(events.where(one_of("event_type", event_types)), task_id=json.string(json.parse("event_metadata"), "$.task_id"))
+    tagged = bind(
+        events.where(one_of("event_type", event_types)), task_id=json.string(json.parse("event_metadata"), "$.task_id")
+    )
     columns = ["thread_id", "seq", "run_id", "task_id", "event_type"]
     chosen = tagged.where(
         all_of(["task_id != ''", *(f"{test} {literal(value)}" for test, value in filters.items() if value is not None)])
     ).selectExpr(*columns, "created_at")
-    return look_back(chosen, [*RUN, "task_id"], ["seq"], position=row_number(), began=first_value("created_at")).selectExpr(
+    placed = look_back(chosen, [*RUN, "task_id"], ["seq"], position=row_number(), began=first_value("created_at"))
+    return placed.selectExpr(
         *columns,
         "position",
         f"(position - 1) div {page_size:d} + 1 AS page",

@@ -14,7 +14,9 @@ def replay_bases(checkpoints: DataFrame, max_depth: int = 400) -> DataFrame:
     checkpoints it has, and only those are ever grouped.
     """
     node = ["thread_id", "node"]
-    heads = checkpoints.groupBy("thread_id").agg(*named(node="max(checkpoint_id)", held="max_by(size(message_ids), checkpoint_id)"))
+    heads = checkpoints.groupBy("thread_id").agg(
+        *named(node="max(checkpoint_id)", held="max_by(size(message_ids), checkpoint_id)")
+    )
     links = checkpoints.selectExpr("thread_id", "checkpoint_id AS node", "parent_id AS parent")
     path = walk_up(heads.where("held > 0").selectExpr(*node), links, ["thread_id"], max_depth)
     details = checkpoints.selectExpr("thread_id", "checkpoint_id AS node", "parent_id", "duration_only", "message_ids")
@@ -36,5 +38,11 @@ def replay_bases(checkpoints: DataFrame, max_depth: int = 400) -> DataFrame:
         .selectExpr(*node, "depth", "ending", f"explode({lacking}) AS message_id")
         .groupBy("thread_id", "message_id", "ending")
         .agg(*named(base="min(struct(depth, node)) FILTER (WHERE depth > 0)"))
-        .selectExpr("thread_id", "message_id", "nvl2(base, 'found', ending) AS status", "base.node AS base_checkpoint_id", "base.depth")
+        .selectExpr(
+            "thread_id",
+            "message_id",
+            "nvl2(base, 'found', ending) AS status",
+            "base.node AS base_checkpoint_id",
+            "base.depth",
+        )
     )

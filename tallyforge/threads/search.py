@@ -49,7 +49,9 @@ def _condition(search: ThreadFilter) -> str:
     return all_of([*filter(None, tests.values()), *status])
 
 
-def search_threads(threads: DataFrame, searches: Mapping[str, ThreadFilter], limit: int = 100, offset: int = 0) -> DataFrame:
+def search_threads(
+    threads: DataFrame, searches: Mapping[str, ThreadFilter], limit: int = 100, offset: int = 0
+) -> DataFrame:
     """One page of each owner's matches for every named search, most recently updated first, in a single pass."""
     hits = all_labels((_condition(search), name) for name, search in searches.items())
     found = bind(threads, metadata=json.parse("metadata_json")).selectExpr(

@@ -28,7 +28,9 @@ def _writes(checkpoints: DataFrame, *channels: str) -> DataFrame:
 
 def _entries(checkpoints: DataFrame, channel: str, *fields: str) -> DataFrame:
     """The list entries of a channel that have an `id`, with their place in the write order as `at`."""
-    listed = _writes(checkpoints, channel).selectExpr("*", f"posexplode({json.array('payload')}) AS (entry_index, entry)")
+    listed = _writes(checkpoints, channel).selectExpr(
+        "*", f"posexplode({json.array('payload')}) AS (entry_index, entry)"
+    )
     return listed.selectExpr(
         "thread_id",
         "struct(checkpoint_id, write_index, entry_index) AS at",
@@ -97,7 +99,10 @@ def replay_state(checkpoints: DataFrame, skill_capacity: int = 8) -> DataFrame:
     slot = ["thread_id", "channel"]
     writes = shuffle_once(
         parsed.where("items IS NOT NULL").selectExpr(
-            *slot, "struct(checkpoint_id, write_index) AS at", "items", f"{json.string('payload', '$.catalog_hash')} AS catalog"
+            *slot,
+            "struct(checkpoint_id, write_index) AS at",
+            "items",
+            f"{json.string('payload', '$.catalog_hash')} AS catalog"
         )
     )
 

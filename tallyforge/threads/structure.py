@@ -23,7 +23,9 @@ def group_turns(events: DataFrame) -> DataFrame:
         WHEN size(names) > 0 THEN 'processing'
         WHEN NOT {is_blank("text")} THEN 'answer'
     END"""
-    messages = bind(dialogue(events).where("NOT hidden"), names=call_fields("$.name"), kind=kind).where("kind IS NOT NULL")
+    messages = bind(
+        dialogue(events).where("NOT hidden"), names=call_fields("$.name"), kind=kind
+    ).where("kind IS NOT NULL")
     placed = look_back(
         messages.selectExpr("thread_id", "seq", "nullif(kind, 'result') AS kind"),
         ["thread_id"],
@@ -39,13 +41,22 @@ def group_turns(events: DataFrame) -> DataFrame:
     )
     numbered = look_back(placed, ["thread_id"], ["seq"], own_group=running_sum("int(opens)"))
     closes_work = "kind = 'clarification' AND open_kind IN ('processing', 'files', 'subagent')"
-    members = numbered.selectExpr("*", f"explode(sequence(own_group - if({closes_work}, 1, 0), own_group)) AS group_number")
+    members = numbered.selectExpr(
+        "*", f"explode(sequence(own_group - if({closes_work}, 1, 0), own_group)) AS group_number"
+    )
     return members.groupBy("thread_id", "group_number").agg(
-        *named(kind="min_by(coalesce(kind, 'processing'), seq)", first_seq="min(seq)", last_seq="max(seq)", message_count="count(*)")
+        *named(
+            kind="min_by(coalesce(kind, 'processing'), seq)",
+            first_seq="min(seq)",
+            last_seq="max(seq)",
+            message_count="count(*)",
+        )
     )
 
 
-def split_for_compaction(events: DataFrame, min_messages: int = 50, min_tokens: int = 32_000, keep: int = 20) -> DataFrame:
+def split_for_compaction(
+    events: DataFrame, min_messages: int = 50, min_tokens: int = 32_000, keep: int = 20
+) -> DataFrame:
     """For each dialogue that has reached either size, the tail to keep and the number of messages to summarize.
 
     The tail is the last `keep` messages, lengthened until it does not begin with a tool result.
@@ -59,7 +70,12 @@ def split_for_compaction(events: DataFrame, min_messages: int = 50, min_tokens:
     tail = "struct(length, tokens, seq)"
     return (
         tails.groupBy("thread_id")
-        .agg(*named(whole=f"max({tail})", kept=f"coalesce(min({tail}) FILTER (WHERE length >= {keep:d} AND role != 'tool'), max({tail}))"))
+        .agg(
+            *named(
+                whole=f"max({tail})",
+                kept=f"coalesce(min({tail}) FILTER (WHERE length >= {keep:d} AND role != 'tool'), max({tail}))",
+            )
+        )
         .where(f"whole.length >= {min_messages:d} OR whole.tokens >= {min_tokens:d}")
         .selectExpr(
             "thread_id",

@@ -60,11 +60,14 @@ def _call_key(call: str) -> str:
     start = f"coalesce({json.integer(call, '$.args.start_line')}, 1)"
     end = f"coalesce({json.integer(call, '$.args.end_line')}, {start})"
     buckets = ", ".join(f"(greatest({line}, 1) - 1) div {LINES_PER_BUCKET}" for line in (start, end))
+    region = f"struct({json.string(call, '$.args.path')}, sort_array(array({buckets})))"
     arguments = json.members(call, "$.args")
-    salient = f"map_filter({arguments}, (key, value) -> {one_of('key', SALIENT_ARGUMENTS)} AND NOT {json.is_null('value')})"
+    salient = (
+        f"map_filter({arguments}, (key, value) -> {one_of('key', SALIENT_ARGUMENTS)} AND NOT {json.is_null('value')})"
+    )
     return f"""struct({name} AS name, coalesce(
         CASE
-            WHEN {name} = 'read_file' THEN to_json(struct({json.string(call, "$.args.path")}, sort_array(array({buckets}))))
+            WHEN {name} = 'read_file' THEN to_json({region})
             WHEN {one_of(name, WRITING_TOOLS)} THEN NULL
             ELSE nullif(to_json({salient}), '{{}}')
         END, to_json({arguments}), '{{}}') AS key)"""
@@ -98,7 +101,10 @@ def track_repeats(steps: DataFrame, limits: RepeatLimits = RepeatLimits()) -> Da
     known = "warned" if "warned" in steps.columns else "boolean(NULL)"
     columns = [column for column in steps.columns if column not in ("tools", "warned")]
     counted = look_back(
-        steps.selectExpr(*columns, f"{known} AS known"), ["thread_id"], ["seq"], history=recent("signature", limits.window)
+        steps.selectExpr(*columns, f"{known} AS known"),
+        ["thread_id"],
+        ["seq"],
+        history=recent("signature", limits.window)
     ).selectExpr(
         *columns,
         f"slice(history, 1, {limits.window - 1}) AS others",
@@ -106,7 +112,8 @@ def track_repeats(steps: DataFrame, limits: RepeatLimits = RepeatLimits()) -> Da
         "array_contains(history, signature) AS stayed",
         f"coalesce(known, CASE WHEN repeats >= {limits.warn:d} THEN true WHEN NOT stayed THEN false END) AS switch",
     )
-    return look_back(counted.drop("others"), ["thread_id", "signature"], ["seq"], was_warned=previous("switch")).selectExpr(
+    switched = look_back(counted.drop("others"), ["thread_id", "signature"], ["seq"], was_warned=previous("switch"))
+    return switched.selectExpr(
         *columns,
         f"""CASE
             WHEN repeats >= {limits.stop:d} THEN 'stop'
@@ -156,9 +163,13 @@ def step_usage(events: DataFrame) -> DataFrame:
 
 def budget_alerts(usage: DataFrame, budget: Budget = Budget()) -> DataFrame:
     """The steps of `step_usage` at which a run crosses a limit. A step that is logged again adds only its growth."""
-    highs = look_back(usage, [*RUN, "message_id"], ["seq"], most_in=earlier_max("input_tokens"), most_out=earlier_max("output_tokens"))
+    highs = look_back(
+        usage, [*RUN, "message_id"], ["seq"], most_in=earlier_max("input_tokens"), most_out=earlier_max("output_tokens")
+    )
     growth = "greatest(input_tokens - coalesce(most_in, 0), 0) + greatest(output_tokens - coalesce(most_out, 0), 0)"
-    spent = look_back(highs.selectExpr(*RUN, "seq", f"{growth} AS growth"), RUN, ["seq"], used_tokens=running_sum("growth"))
+    spent = look_back(
+        highs.selectExpr(*RUN, "seq", f"{growth} AS growth"), RUN, ["seq"], used_tokens=running_sum("growth")
+    )
 
     def level(tokens: str) -> str:
         return first_label([(f"{tokens} >= {budget.stop:d}", "stop"), (f"{tokens} >= {budget.warn:d}", "warn")])

@@ -12,7 +12,7 @@ from tallyforge.functions.patterns import extract, extract_all, matches, substit
 from tallyforge.functions.text import contains_any, trim
 from tallyforge.operators.joins import with_group_totals
 from tallyforge.plans.sharing import bind, shuffle_once
-from tallyforge.runs.messages import TOOL, parse_messages
+from tallyforge.runs.messages import TOOL, mentioning, parse_messages
 
 # Values of an "error" field that mean there was none.
 NO_ERROR = ["", "none", "null", "false", "no", "ok", "success", "n/a"]
@@ -43,9 +43,18 @@ class ErrorClass:
 ERROR_CLASSES = (
     ErrorClass("auth", "stop", False, ["401", "403", "unauthorized", "authentication", "invalid api key"]),
     ErrorClass("rate_limited", "summarize", False, ["rate limit", "rate_limit"]),
-    ErrorClass("transient", "try_alternative", False, ["timeout", "timed out", "connection", "network error", "temporarily unavailable"]),
-    ErrorClass("config", "stop", False, ["not configured", "not installed", "missing required", "disabled", "no api key"]),
-    ErrorClass("permission", "try_alternative", True, ["permission denied", "access denied", "path traversal", "forbidden"]),
+    ErrorClass(
+        "transient",
+        "try_alternative",
+        False,
+        ["timeout", "timed out", "connection", "network error", "temporarily unavailable"],
+    ),
+    ErrorClass(
+        "config", "stop", False, ["not configured", "not installed", "missing required", "disabled", "no api key"]
+    ),
+    ErrorClass(
+        "permission", "try_alternative", True, ["permission denied", "access denied", "path traversal", "forbidden"]
+    ),
     ErrorClass("no_results", "rewrite_query", True, ["no results", "no content found", "no images found"]),
     ErrorClass("not_found", "rewrite_query", True, ["not found", "no such file", "does not exist", "404"]),
     ErrorClass("internal", "stop", False, ["unexpected error", "internal error", "500"]),
@@ -77,7 +86,9 @@ def graded_results(events: DataFrame) -> DataFrame:
             WHEN startswith(said, 'Error:') OR status = 'error' THEN said
         END""",
         lowered="if(error_text IS NULL, lower(said), NULL)",
-        outcome=first_label([("error_text IS NOT NULL", "error"), (contains_any("lowered", PARTIAL_PHRASES), "partial")], "success"),
+        outcome=first_label(
+            [("error_text IS NOT NULL", "error"), (contains_any("lowered", PARTIAL_PHRASES), "partial")], "success"
+        ),
     )
 
 
@@ -108,11 +119,11 @@ def classify_errors(events: DataFrame) -> DataFrame:
     return errors.selectExpr("event_id", "tool", "error_type", of_class("next_action"), of_class("recoverable"))
 
 
-def error_pages(events: DataFrame, tool: str = "web_fetch") -> DataFrame:
+def error_pages(events: DataFrame) -> DataFrame:
     """The fetched pages whose first line is nothing but an HTTP error, such as '# 404 Not Found'."""
     words = extract_all(f"lower({extract('text', r'\S.*', 0)})", "[a-z0-9]+")
     pages = bind(
-        parse_messages(events, TOOL).where(one_of("tool", [tool])),
+        parse_messages(mentioning(events, "web_fetch"), TOOL).where("tool = 'web_fetch'"),
         phrase=substitute(f"array_join({words}, ' ')", ERROR_PAGE_LEAD_IN, ""),
         error_type=first_label((one_of("phrase", phrases), kind) for kind, phrases in ERROR_PAGE_PHRASES.items()),
     )

@@ -18,7 +18,9 @@ _YAML_KEY = r"(?m)^[\w.-]++:(?= |\r?\n|\z)"
 _CODE_LINE = r"(?m)^[^\S\n]*+(?:import|from[^\S\n]+\S+[^\S\n]+import|class|def|function)[^\S\n]+\w"
 
 
-def cut_oversized(events: DataFrame, max_chars: int = 30_000, head_chars: int = 8000, tail_chars: int = 3000) -> DataFrame:
+def cut_oversized(
+    events: DataFrame, max_chars: int = 30_000, head_chars: int = 8000, tail_chars: int = 3000
+) -> DataFrame:
     """A head and a tail for each result over `max_chars`. Each ends at a line end if one lies in its inner half."""
     results = bind(parse_messages(events.where(f"octet_length(content) > {max_chars:d}"), TOOL), said="text")
     ends = bind(
@@ -47,9 +49,11 @@ def _is_table(mark: str) -> str:
 
 def profile_outputs(events: DataFrame) -> DataFrame:
     """Each result's `kind` (unknown, json, xml, tsv, csv, yaml, code or text), size, and keys or column names."""
+    looks_binary = f"20 * regexp_count(left(said, 1000), {regex(_CONTROL_CHARACTER)}) > length(left(said, 1000))"
+    line_ends = r"octet_length(said) - octet_length(replace(said, '\n', ''))"
     kind = f"""CASE
         WHEN said = '' OR octet_length(said) > {MAX_PROFILED_BYTES} OR contains(said, chr(0))
-            OR 20 * regexp_count(left(said, 1000), {regex(_CONTROL_CHARACTER)}) > length(left(said, 1000)) THEN 'unknown'
+            OR {looks_binary} THEN 'unknown'
         WHEN {matches("said", r"^\s*[\[{]")} AND {json.is_valid("said")} THEN 'json'
         WHEN {matches("said", r"(?s)^\s*<.*>\s*\z")} THEN 'xml'
         WHEN {_is_table("\t")} THEN 'tsv'
@@ -62,7 +66,7 @@ def profile_outputs(events: DataFrame) -> DataFrame:
         "event_id",
         "kind",
         "bigint(length(said)) AS char_count",
-        r"bigint(octet_length(said) - octet_length(replace(said, '\n', '')) + int(right(said, 1) NOT IN ('', '\n'))) AS line_count",
+        rf"{line_ends} + bigint(right(said, 1) NOT IN ('', '\n')) AS line_count",
         f"""CASE
             WHEN kind = 'json' THEN sort_array(coalesce(map_keys({json.members(json.parse("said"))}), array()))
             WHEN kind IN ('tsv', 'csv') THEN split({extract("said", _BLANK_LINES + r"([^\r\n]*)")}, '[\\t,]')

@@ -7,7 +7,7 @@ are put in one sequence per id instead.
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
-from tallyforge.functions.expressions import named, one_of
+from tallyforge.functions.expressions import first_label, named, one_of
 from tallyforge.functions.text import first_non_empty
 from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sequences import look_back, previous, row_number, running_sum
@@ -21,6 +21,7 @@ from tallyforge.runs.messages import (
     TOOL,
     call_fields,
     dialogue,
+    mentioning,
     message_envelopes,
     parse_messages,
 )
@@ -36,18 +37,27 @@ def _calls_and_results(events: DataFrame) -> DataFrame:
     messages = parse_messages(events, AI, TOOL).where("role = 'tool' OR caller = 'lead_agent'")
     return (
         messages.selectExpr("*", "posexplode_outer(calls) AS (index, call)")
-        .selectExpr("*", "role = 'tool' AS is_result", f"if(is_result, tool_call_id, {json.string('call', '$.id')}) AS call_id")
+        .selectExpr(
+            "*", "role = 'tool' AS is_result", f"if(is_result, tool_call_id, {json.string('call', '$.id')}) AS call_id"
+        )
         .where("call_id != ''")
     )
 
 
 def pair_calls(events: DataFrame) -> DataFrame:
     """Every call with exactly one result: the nth call with an id takes the nth result, or a synthetic error."""
-    sides = _calls_and_results(events).selectExpr(*_CALL, "is_result", "seq", "index", f"{json.string('call', '$.name')} AS tool", "status")
+    sides = _calls_and_results(events).selectExpr(
+        *_CALL, "is_result", "seq", "index", f"{json.string('call', '$.name')} AS tool", "status"
+    )
     return (
         look_back(sides, [*_CALL, "is_result"], ["seq", "index"], nth=row_number())
         .groupBy(*_CALL, "nth")
-        .agg(*named(call="max(struct(seq, index, tool)) FILTER (WHERE NOT is_result)", result="max(struct(seq, status)) FILTER (WHERE is_result)"))
+        .agg(
+            *named(
+                call="max(struct(seq, index, tool)) FILTER (WHERE NOT is_result)",
+                result="max(struct(seq, status)) FILTER (WHERE is_result)",
+            )
+        )
         .where("call IS NOT NULL")
         .selectExpr(
             "thread_id",
@@ -72,7 +82,13 @@ def repaired_order(events: DataFrame) -> DataFrame:
         [
             turns.selectExpr("thread_id", "seq AS turn_seq", "0 AS call_position", "role", "seq", "false AS synthetic"),
             pair_calls(events).selectExpr(
-                "thread_id", "call_seq AS turn_seq", "call_position", "'tool' AS role", "result_seq AS seq", "synthetic", "call_id"
+                "thread_id",
+                "call_seq AS turn_seq",
+                "call_position",
+                "'tool' AS role",
+                "result_seq AS seq",
+                "synthetic",
+                "call_id"
             ),
         ]
     )
@@ -89,13 +105,15 @@ def delegations(events: DataFrame) -> DataFrame:
     def reported(name: str) -> str:
         return json.string("body", f"$.additional_kwargs.subagent_{name}")
 
-    rows = _calls_and_results(events).where(
+    rows = _calls_and_results(mentioning(events, "task", "subagent_status")).where(
         f"if(is_result, {one_of(reported('status'), TERMINAL_STATUSES)}, {json.string('call', '$.name')} = 'task')"
     )
+    description = f"coalesce({first_non_empty(argument('description'), argument('prompt'))}, '')"
     task = f"""struct(seq, index, coalesce({argument("subagent_type")}, '') AS subagent_type,
-        left(coalesce({first_non_empty(argument("description"), argument("prompt"))}, ''), {DESCRIPTION_CHARS}) AS description)"""
+        left({description}, {DESCRIPTION_CHARS}) AS description)"""
+    shortened = rf"left(report, {BRIEF_HEAD}) || '\n...\n' || right(report, {BRIEF_TAIL})"
     outcome = f"""struct(seq, {reported("status")} AS status, sha2(report, 256) AS sha256,
-        if(length(report) > {BRIEF_CHARS}, left(report, {BRIEF_HEAD}) || '\\n...\\n' || right(report, {BRIEF_TAIL}), report) AS brief)"""
+        if(length(report) > {BRIEF_CHARS}, {shortened}, report) AS brief)"""
     return (
         bind(rows, report=first_non_empty(reported("result_brief"), reported("error")))
         .selectExpr(*_CALL, f"if(is_result, NULL, {task}) AS task", f"if(is_result, {outcome}, NULL) AS outcome")
@@ -118,7 +136,7 @@ def attribute_subtask_usage(events: DataFrame) -> DataFrame:
     usage = "$.additional_kwargs.subagent_token_usage"
     counters = (f"if(is_result, coalesce({json.integer('body', f'{usage}.{c}')}, 0), {c}) AS {c}" for c in COUNTERS)
     sides = (
-        _calls_and_results(events)
+        _calls_and_results(mentioning(events, "tool_calls", "subagent_token_usage"))
         .where(f"NOT is_result OR {json.is_object('body', usage)}")
         .selectExpr(*_CALL, "seq", "is_result", *counters)
     )
@@ -127,19 +145,22 @@ def attribute_subtask_usage(events: DataFrame) -> DataFrame:
         look_back(sides, _CALL, ["seq", "NOT is_result"], step=step)
         .where("is_result AND step IS NOT NULL")
         .groupBy("thread_id", *named(seq="step.seq"))
-        .agg(*named(subtask_results="count(*)", subtask_tokens="sum(total_tokens)", **{c: f"max(step.{c}) + sum({c})" for c in COUNTERS}))
+        .agg(
+            *named(
+                subtask_results="count(*)",
+                subtask_tokens="sum(total_tokens)",
+                **{c: f"max(step.{c}) + sum({c})" for c in COUNTERS},
+            )
+        )
     )
 
 
 def audit_task_quota(events: DataFrame, per_step: int = 3, per_run: int = 6) -> DataFrame:
     """Each `task` call's verdict: admitted, or over the step_limit or the run_limit."""
     positions = f"array_compact(transform({call_fields('$.name')}, (name, i) -> if(name = 'task', i + 1, NULL)))"
-    calls = dialogue(events, AI).selectExpr(*RUN, "seq", f"posexplode({positions}) AS (in_step, call_position)")
+    steps = dialogue(mentioning(events, "task"), AI)
+    calls = steps.selectExpr(*RUN, "seq", f"posexplode({positions}) AS (in_step, call_position)")
     fits_step = f"in_step < {per_step:d}"
-    return look_back(calls, RUN, ["seq", "in_step"], in_run=running_sum(f"int({fits_step})")).selectExpr(
-        "thread_id",
-        "seq",
-        "call_position",
-        "run_id",
-        f"CASE WHEN NOT {fits_step} THEN 'step_limit' WHEN in_run > {per_run:d} THEN 'run_limit' ELSE 'admitted' END AS verdict",
-    )
+    counted = look_back(calls, RUN, ["seq", "in_step"], in_run=running_sum(f"int({fits_step})"))
+    verdict = first_label([(f"NOT {fits_step}", "step_limit"), (f"in_run > {per_run:d}", "run_limit")], "admitted")
+    return counted.selectExpr("thread_id", "seq", "call_position", "run_id", f"{verdict} AS verdict")

@@ -67,7 +67,9 @@ def track_progress(results: DataFrame, resumed: DataFrame | None = None) -> Data
     """
     rows = results.selectExpr("*", f"CAST(NULL AS STRUCT<{PROGRESS_SCHEMA}>) AS resumed")
     if resumed is not None:
-        rows = union_all([rows, resumed.selectExpr(*TOOL_IN_RUN, f"struct(* EXCEPT ({', '.join(TOOL_IN_RUN)})) AS resumed")])
+        rows = union_all(
+            [rows, resumed.selectExpr(*TOOL_IN_RUN, f"struct(* EXCEPT ({', '.join(TOOL_IN_RUN)})) AS resumed")]
+        )
     return fold_in_order(rows, TOOL_IN_RUN, ["seq"], _follow, PROGRESS_SCHEMA)
 
 

@@ -81,7 +81,9 @@ def attribute_steps(events: DataFrame) -> DataFrame:
 def transitions(events: DataFrame) -> DataFrame:
     """How often one tool follows another within a run, from '(start)' to '(end)': the edges of a flow chart."""
     calls = tool_calls(events).where("tool != ''").selectExpr(*RUN, "seq", "call_position", "tool")
-    placed = look_back(calls, RUN, ["seq", "call_position"], before=previous("tool"), nth=row_number(), of=key_total("1"))
+    placed = look_back(
+        calls, RUN, ["seq", "call_position"], before=previous("tool"), nth=row_number(), of=key_total("1")
+    )
     edges = """slice(array(struct(coalesce(before, '(start)') AS source, tool AS target),
         struct(tool AS source, '(end)' AS target)), 1, if(nth = of, 2, 1))"""
     counts = placed.selectExpr(f"inline({edges})").groupBy("source", "target").agg(*named(transitions="count(*)"))
@@ -92,13 +94,19 @@ def transitions(events: DataFrame) -> DataFrame:
 
 def route_by_keywords(events: DataFrame, routes: Sequence[Route] = ROUTES, per_run: int = 3) -> DataFrame:
     """The best routes for each run's latest visible user message. Only the matches are shuffled, not the texts."""
-    options = ", ".join(
-        f"if({contains_any('request', [word.lower() for word in route.keywords])}, struct({literal(route.tool)}, {route.priority:d}), NULL)"
-        for route in sorted(routes, key=lambda route: (-route.priority, route.tool))
-    )
+
+    def option(route: Route) -> str:
+        hit = contains_any("request", [word.lower() for word in route.keywords])
+        return f"if({hit}, struct({literal(route.tool)}, {route.priority:d}), NULL)"
+
+    options = ", ".join(map(option, sorted(routes, key=lambda route: (-route.priority, route.tool))))
     matched = f"array_compact(CAST(array({options}) AS ARRAY<STRUCT<tool: STRING, priority: INT>>))"
     return (
-        bind(parse_messages(events, HUMAN).where("NOT hidden"), request="lower(text)", offers=f"slice({matched}, 1, {per_run:d})")
+        bind(
+            parse_messages(events, HUMAN).where("NOT hidden"),
+            request="lower(text)",
+            offers=f"slice({matched}, 1, {per_run:d})",
+        )
         .groupBy(*RUN)
         .agg(*named(offers="max_by(offers, seq)"))
         .selectExpr(*RUN, "posexplode(offers) AS (index, offer)")

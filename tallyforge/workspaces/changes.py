@@ -54,9 +54,13 @@ def compare_snapshots(files: DataFrame) -> DataFrame:
 
     Files are compared by hash or, where one has none, by size and time. Only changed texts reach Python.
     """
-    sides = {version: f"first(struct(size, modified_at, kind, sha256, text)) FILTER (WHERE version = '{version}')" for version in ("before", "after")}
+    sides = {
+        version: f"first(struct(size, modified_at, kind, sha256, text)) FILTER (WHERE version = '{version}')"
+        for version in ("before", "after")
+    }
     pairs = take_inventory(files.where("version IN ('before', 'after')")).groupBy("folder", "path").agg(*named(**sides))
-    unchanged = "coalesce(before.sha256 = after.sha256, before.size = after.size AND before.modified_at = after.modified_at, false)"
+    same_size_and_time = "before.size = after.size AND before.modified_at = after.modified_at"
+    unchanged = f"coalesce(before.sha256 = after.sha256, {same_size_and_time}, false)"
     changes = pairs.where(f"NOT {unchanged}").selectExpr(
         "folder",
         "path",

@@ -17,13 +17,40 @@ MAX_SEARCHED_LINE = 2000
 SHOWN_LINE_CHARS = 200
 
 # Directories of tools and builds, which inventories and searches leave out.
-UNTRACKED_DIRECTORIES = (".git", ".hg", ".svn", ".cache", ".next", ".venv", ".browser-frames", "__pycache__", "build", "dist", "node_modules")
-UNSEARCHED_NAMES = (".git", ".hg", ".svn", "node_modules", "__pycache__", ".venv", "venv", "dist", "build", "target", "out", "logs")
+UNTRACKED_DIRECTORIES = (
+    ".git",
+    ".hg",
+    ".svn",
+    ".cache",
+    ".next",
+    ".venv",
+    ".browser-frames",
+    "__pycache__",
+    "build",
+    "dist",
+    "node_modules",
+)
+UNSEARCHED_NAMES = (
+    ".git",
+    ".hg",
+    ".svn",
+    "node_modules",
+    "__pycache__",
+    ".venv",
+    "venv",
+    "dist",
+    "build",
+    "target",
+    "out",
+    "logs",
+)
 
 BINARY_EXTENSIONS = (".png", ".jpg", ".gif", ".pdf", ".zip", ".gz", ".exe", ".docx", ".xlsx")
 
 # Lower-case paths whose content, and even its hash, is never shown.
-SENSITIVE_PATH = r"(?:^|/)\.env(?:[./]|\z)|\.(?:key|pem)(?:/|\z)|api_key|apikey|credential|password|private_key|secret|token"
+SENSITIVE_PATH = (
+    r"(?:^|/)\.env(?:[./]|\z)|\.(?:key|pem)(?:/|\z)|api_key|apikey|credential|password|private_key|secret|token"
+)
 
 # Well-formed UTF-16 behind a big- or little-endian byte order mark, in hex: surrogates come only in pairs.
 _UTF16_HEX = r"FEFF(?:(?!D[89A-F])....|D[89AB]..D[C-F]..)*+|FFFE(?:..(?!D[89A-F])..|..D[89AB]..D[C-F])*+"
@@ -73,7 +100,11 @@ def grep_files(
     if not is_valid_pattern(pattern):
         raise ValueError(f"invalid pattern {pattern!r}")
     lines = file_lines(glob_files(files, glob, ignore).where(f"length(content) <= {MAX_SEARCHED_BYTES}"))
-    hits = lines.where(f"length(line) <= {MAX_SEARCHED_LINE} AND {matches('line', pattern, not case_sensitive)}").selectExpr(
-        "folder", "path", "line_number", f"if(length(line) > {SHOWN_LINE_CHARS}, left(line, {SHOWN_LINE_CHARS - 3}) || '...', line) AS line"
+    is_hit = f"length(line) <= {MAX_SEARCHED_LINE} AND {matches('line', pattern, not case_sensitive)}"
+    hits = lines.where(is_hit).selectExpr(
+        "folder",
+        "path",
+        "line_number",
+        f"if(length(line) > {SHOWN_LINE_CHARS}, left(line, {SHOWN_LINE_CHARS - 3}) || '...', line) AS line"
     )
     return top_k(hits, ["folder"], "path, line_number", per_folder).drop("position")

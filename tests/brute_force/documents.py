@@ -43,10 +43,19 @@ def paper_feed_ingest(data):
 
 
 def report_reference_merge(data):
-    lists = [file for file in files(data, "report") if file.path.startswith("sections/") and file.path.endswith("_refs.md")]
+    lists = [
+        file for file in files(data, "report") if file.path.startswith("sections/") and file.path.endswith("_refs.md")
+    ]
     for folder, chapters in grouped(lists, lambda file: file.folder).items():
-        items = [m[1] for file in chapters for line in lines(file.text) if (m := re.fullmatch(r"\d+\.\s+(.+)", trim(line), re.ASCII))]
-        sources = [m.groups() if (m := re.fullmatch(r"\[(.+)\]\((\S+)\)", item, re.ASCII)) else (item, None) for item in items]
+        items = [
+            m[1]
+            for file in chapters
+            for line in lines(file.text)
+            if (m := re.fullmatch(r"\d+\.\s+(.+)", trim(line), re.ASCII))
+        ]
+        sources = [
+            m.groups() if (m := re.fullmatch(r"\[(.+)\]\((\S+)\)", item, re.ASCII)) else (item, None) for item in items
+        ]
         distinct = grouped(sources, lambda source: (None, source[1]) if source[1] else source)
         for number, mentions in enumerate(distinct.values(), 1):
             yield folder, number, *mentions[0], len(mentions)
@@ -56,18 +65,24 @@ def _heading(line):
     if line.startswith("#"):
         title = trim(re.sub(r"\*\*\s*\*\*", " ", line.lstrip("#"), flags=re.ASCII))
         return trim(title[2:-2]) if len(title) > 4 and title[:2] == title[-2:] == "**" else title
-    if re.fullmatch(r"\*\*(ITEM|PART|SECTION|SCHEDULE|EXHIBIT|APPENDIX|ANNEX|CHAPTER)\b[A-Z0-9 .,-]*\*\*", line, re.ASCII):
+    if re.fullmatch(
+        r"\*\*(ITEM|PART|SECTION|SCHEDULE|EXHIBIT|APPENDIX|ANNEX|CHAPTER)\b[A-Z0-9 .,-]*\*\*", line, re.ASCII
+    ):
         return trim(line[2:-2])
     if re.fullmatch(r"\*\*[^*]+\*\*(\s+\*\*[^*]+\*\*){1,3}", line, re.ASCII):
         spans = line.split("**")[1::2]
-        if re.fullmatch(r"[\dA-Z][\d.]*", spans[0], re.ASCII) and not re.fullmatch(r"\d[\d\s.,/:()%-]*", spans[1], re.ASCII):
+        if re.fullmatch(r"[\dA-Z][\d.]*", spans[0], re.ASCII) and not re.fullmatch(
+            r"\d[\d\s.,/:()%-]*", spans[1], re.ASCII
+        ):
             return " ".join(spans)
     return ""
 
 
 def document_outlines(data):
     for file in files(data, "report"):
-        numbered = [(n, trim(line)) for n, line in enumerate(lines(file.text), 1) if trim(line) and file.path.endswith(".md")]
+        numbered = [
+            (n, trim(line)) for n, line in enumerate(lines(file.text), 1) if trim(line) and file.path.endswith(".md")
+        ]
         headings = [(number, _heading(line)) for number, line in numbered if _heading(line)]
         for number, title in headings[:50] or numbered[:5]:
             yield file.folder, file.path, number, "heading" if headings else "preview", title, len(headings) > 50
@@ -90,6 +105,9 @@ def titles_and_texts(data):
     for page in data.pages:
         boilerplate = r"(?s)<!--.*?(-->|\Z)|<(script|style|nav)[\s/>].*?(</\2\s*>|\Z)"
         html = re.sub(boilerplate, "", page.html or "", flags=ANY_CASE)
-        title, article, body = (re.search(rf"(?s)<{n}(?:[\s/][^>]*)?>(.*?)(</{n}\s*>|\Z)", html, ANY_CASE) for n in ("title", "article", "body"))
+        title, article, body = (
+            re.search(rf"(?s)<{n}(?:[\s/][^>]*)?>(.*?)(</{n}\s*>|\Z)", html, ANY_CASE)
+            for n in ("title", "article", "body")
+        )
         main = article or body
         yield page.page_id, (title and _clean(title[1])) or "Untitled", _clean(main[1] if main else html)

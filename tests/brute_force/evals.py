@@ -15,26 +15,41 @@ def eval_benchmark(data):
     documents = {(file.folder, file.path): load(file.text) for file in files(data, "eval")}
     results = defaultdict(lambda: defaultdict(list))
     for (folder, path), grading in documents.items():
-        if not (trial := re.fullmatch(r"eval-\d+/([^/]+)/run-\d+/grading\.json", path)) or not isinstance(grading, dict):
+        if not (
+            trial := re.fullmatch(r"eval-\d+/([^/]+)/run-\d+/grading\.json", path)
+        ) or not isinstance(grading, dict):
             continue
         seconds, used = _number(grading, "timing.total_duration_seconds"), 0
         if not seconds:
             timing = documents.get((folder, path.removesuffix("grading.json") + "timing.json"))
             seconds, used = _number(timing, "total_duration_seconds"), _number(timing, "total_tokens")
         used = used or _number(grading, "execution_metrics.output_chars")
-        for metric, value in {"pass_rate": _number(grading, "summary.pass_rate"), "time_seconds": seconds, "tokens": used}.items():
+        for metric, value in {
+            "pass_rate": _number(grading, "summary.pass_rate"),
+            "time_seconds": seconds,
+            "tokens": used,
+        }.items():
             results[folder, metric][trial[1]].append(value or 0)
     for (folder, metric), configs in results.items():
         means = [*(fmean(configs[config]) for config in sorted(configs)), 0]
         for config, values in configs.items():
             spread = stdev(values) if len(values) > 1 else 0
-            yield folder, config, metric, len(values), fmean(values), spread, min(values), max(values), means[0] - means[1]
+            yield folder, config, metric, len(
+                values
+            ), fmean(values), spread, min(values), max(values), means[0] - means[1]
 
 
 def sandbox_latency_summary(data):
     records = [record for file in files(data, "bench", "sandbox.jsonl") for record in json_records(file)]
-    setups = grouped(records, lambda r: (get(r, "provider"), get(r, "scenario"), get(r, "workload"), get(r, "concurrency", int)))
-    wanted = {"acquire": [0.5, 0.95, 0.99, None], "run": [0.5, 0.95], "release": [0.5], "total": [0.5, 0.95, 0.99, None]}
+    setups = grouped(
+        records, lambda r: (get(r, "provider"), get(r, "scenario"), get(r, "workload"), get(r, "concurrency", int))
+    )
+    wanted = {
+        "acquire": [0.5, 0.95, 0.99, None],
+        "run": [0.5, 0.95],
+        "release": [0.5],
+        "total": [0.5, 0.95, 0.99, None],
+    }
     for setup, samples in setups.items():
         ok = [sample for sample in samples if sample.get("success") is True]
         figures = [fmean([sample.get("warm_hit") is True for sample in ok] or [0])]
@@ -59,7 +74,9 @@ def checkpoint_mode_comparison(data):
     for setup, found in repetitions.items():
         pairs = [(modes["full"], modes["delta"]) for modes in found.values() if {"full", "delta"} <= modes.keys()]
         for metric in ("write_total_ms", "logical_checkpoint_bytes"):
-            if measured := [values for pair in pairs if None not in (values := [_number(side, metric) for side in pair])]:
+            if measured := [
+                values for pair in pairs if None not in (values := [_number(side, metric) for side in pair])
+            ]:
                 full, delta = map(median, zip(*measured))
                 yield *setup, metric, len(pairs), failures[setup], full, delta, delta / full if full else None
 
@@ -70,7 +87,11 @@ def trigger_query_rates(data):
         for trial in json_records(file):
             key = (file.folder, get(trial, "iteration", int), get(trial, "query"), get(trial, "should_trigger", bool))
             fired[key].append(trial.get("triggered") is True)
-    return [(*key, len(f), sum(f), fmean(f), (2 * sum(f) >= len(f)) == key[3]) for key, f in fired.items() if None not in key]
+    return [
+        (*key, len(f), sum(f), fmean(f), (2 * sum(f) >= len(f)) == key[3])
+        for key, f in fired.items()
+        if None not in key
+    ]
 
 
 def trigger_eval_scores(data):

@@ -11,7 +11,12 @@ from tests.support.compare import rows_of
 
 BRANCHES = {"upstream": "D01|C08", "midstream": "B29", "downstream": "H01|A61"}
 BRANCH_WORDS = {"upstream": "precursor|原丝", "midstream": "prepreg|成型", "downstream": "implant|电池"}
-EFFECTS = {"cost": "lower cost|降低成本", "strength": "higher strength|提高强度", "life": "longer life", "energy": "less energy"}
+EFFECTS = {
+    "cost": "lower cost|降低成本",
+    "strength": "higher strength|提高强度",
+    "life": "longer life",
+    "energy": "less energy",
+}
 COUNTRIES = {"CN": "中国|china|cn", "US": "美国|us", "JP": "日本|jp", "DE": "德国|de", "KR": "韩国|kr"}
 
 
@@ -77,7 +82,11 @@ def landscape_dataset_build(data):
 
 
 def collaboration_centrality(data):
-    shared = {(a, b, row.application_num) for row in data.patent_corpus for a, b in itertools.permutations(set(_applicants(row)), 2)}
+    shared = {
+        (a, b, row.application_num)
+        for row in data.patent_corpus
+        for a, b in itertools.permutations(set(_applicants(row)), 2)
+    }
     links = defaultdict(Counter)
     for a, b, _ in shared:
         links[a][b] += 1
@@ -85,14 +94,17 @@ def collaboration_centrality(data):
     rank = {name: 1 / len(links) for name in links}
     for _ in range(20):
         rank = {
-            name: 0.15 / len(links) + 0.85 * sum(rank[other] * weight / strength[other] for other, weight in partners.items())
+            name: 0.15 / len(links)
+            + 0.85 * sum(rank[other] * weight / strength[other] for other, weight in partners.items())
             for name, partners in links.items()
         }
     return [(name, len(links[name]), strength[name], rank[name]) for name in links]
 
 
 def filing_lifecycle(data):
-    usable = [r for r in data.patent_corpus if read_date(r.application_date) and re.match("[A-H][0-9][0-9]", r.ipc_main or "")]
+    usable = [
+        r for r in data.patent_corpus if read_date(r.application_date) and re.match("[A-H][0-9][0-9]", r.ipc_main or "")
+    ]
     for ipc_class, rows in grouped(usable, lambda row: row.ipc_main[:3]).items():
         by_year = grouped(rows, lambda row: read_date(row.application_date).year)
         years = range(min(by_year), max(by_year) + 1)
@@ -113,7 +125,9 @@ def filing_lifecycle(data):
 
 def policy_intensity(data):
     columns = ("title", "country", "issued_on", "policy_type")
-    distinct = {tuple(map(row.get, columns)) for file in files(data, "report", "policies.csv") for row in csv_rows(file)}
+    distinct = {
+        tuple(map(row.get, columns)) for file in files(data, "report", "policies.csv") for row in csv_rows(file)
+    }
     policies = [(trim(c), read_date(day).year, kind) for _, c, day, kind in distinct if trim(c) and read_date(day)]
     yearly, filed = Counter(policy[:2] for policy in policies), defaultdict(set)
     for row in data.patent_corpus:

@@ -8,7 +8,19 @@ from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from importlib.resources import files
 
-from tests.brute_force.reading import ANY_CASE, NOW, by_thread, dialogue, escape, get, grouped, load, read_time, tokens, trim
+from tests.brute_force.reading import (
+    ANY_CASE,
+    NOW,
+    by_thread,
+    dialogue,
+    escape,
+    get,
+    grouped,
+    load,
+    read_time,
+    tokens,
+    trim,
+)
 from tests.support.tables import Row
 
 UPLOAD = r"\b(upload(ed|ing)?(\s+\w+){0,3}\s+(file|document|attachment)|file\s+upload)"
@@ -21,7 +33,9 @@ def _memories(data):
 
 
 def _usable(fact, default=0.5):
-    return min(max(fact.confidence, 0), 1) if fact.confidence is not None and math.isfinite(fact.confidence) else default
+    return (
+        min(max(fact.confidence, 0), 1) if fact.confidence is not None and math.isfinite(fact.confidence) else default
+    )
 
 
 def _lifetime(fact):
@@ -55,11 +69,19 @@ def _replies(data):
         removals = [key for key in get(update, "factsToRemove", list) or [] if isinstance(key, str)]
         unsafe = removals and (offered is None or None in proposals)
         status = "no_update" if update is None else "unsafe" if unsafe else "accepted"
-        yield Row(row, body=update, status=status, removals=removals, proposals=[] if unsafe else list(filter(None, proposals)))
+        yield Row(
+            row,
+            body=update,
+            status=status,
+            removals=removals,
+            proposals=[] if unsafe else list(filter(None, proposals)),
+        )
 
 
 def _accepted(data):
-    return grouped([reply for reply in _replies(data) if reply.status == "accepted"], lambda r: (r.user_id, r.agent_name))
+    return grouped(
+        [reply for reply in _replies(data) if reply.status == "accepted"], lambda r: (r.user_id, r.agent_name)
+    )
 
 
 def memory_reply_facts(data):
@@ -78,7 +100,9 @@ def memory_update(data):
                 if p.confidence >= 0.7 and all(trim(fact.content).casefold() != p.content.casefold() for fact in held):
                     held.append(Row(p, fact_id=None, update_id=reply.update_id))
             strongest = {id(fact) for fact in sorted(held, key=_usable, reverse=True)[:100]}
-            held = [fact for fact in held if id(fact) in strongest and not re.search(UPLOAD, fact.content or "", ANY_CASE)]
+            held = [
+                fact for fact in held if id(fact) in strongest and not re.search(UPLOAD, fact.content or "", ANY_CASE)
+            ]
         for f in memories[memory]:
             change = "kept" if any(other is f for other in held) else "deleted"
             yield *memory, f.fact_id, None, None, change, f.content, f.expected_valid_days, f.revision
@@ -97,7 +121,9 @@ def stale_fact_review(data):
         )
         named = {get(entry, "id") for entry in unwanted}
         removed = [fact.fact_id for fact in sorted((fact for fact in stale if fact.fact_id in named), key=_usable)][:10]
-        extra = {get(e, "id"): int(days) for e in extensions if (days := get(e, "extend_by_days", int, float) or 0) >= 1}
+        extra = {
+            get(e, "id"): int(days) for e in extensions if (days := get(e, "extend_by_days", int, float) or 0) >= 1
+        }
         for fact in stale:
             key, age = fact.fact_id, (NOW - read_time(fact.created_at)).days
             if key in extra and key not in named:
@@ -109,9 +135,13 @@ def stale_fact_review(data):
 def fact_consolidation(data):
     memories = _memories(data)
     for memory, replies in _accepted(data).items():
-        sizes = Counter(trim(fact.category) for fact in memories[memory] if trim(fact.category) not in ("", "correction"))
+        sizes = Counter(
+            trim(fact.category) for fact in memories[memory] if trim(fact.category) not in ("", "correction")
+        )
         free, merges = {fact.fact_id: fact for fact in memories[memory] if sizes[trim(fact.category)] >= 8}, 0
-        entries = [(r.update_id, *e) for r in replies for e in enumerate(get(r.body, "factsToConsolidate", list) or [], 1)]
+        entries = [
+            (r.update_id, *e) for r in replies for e in enumerate(get(r.body, "factsToConsolidate", list) or [], 1)
+        ]
         for update_id, position, entry in entries:
             ids = sorted({key for key in get(entry, "sourceIds", list) or [] if isinstance(key, str) and key})
             content, asked = trim(get(entry, "consolidated.content")), get(entry, "consolidated.confidence", int, float)
@@ -149,7 +179,9 @@ def _kept_messages(data):
         for m in spoken:
             if m.role == "ai" and not m.calls:
                 kept, skip_answer = kept if skip_answer else [*kept, (m.seq, "Assistant", m.text)], False
-            elif m.role == "human" and (not m.hidden or trim(get(m.body, "additional_kwargs.human_input_response.value"))):
+            elif m.role == "human" and (
+                not m.hidden or trim(get(m.body, "additional_kwargs.human_input_response.value"))
+            ):
                 text, blocks = re.subn(r"(?s)<(uploaded_files|current_uploads)>.*?</\1>\n*", "", m.text, flags=ANY_CASE)
                 if not (skip_answer := blocks > 0 and not trim(text)):
                     kept.append((m.seq, "User", trim(text)))
@@ -170,8 +202,13 @@ def thread_transcripts(data):
 
 
 def memory_signals(data):
-    packs = [json.loads(files("tallyforge.memory").joinpath(f"rules/{name}.json").read_bytes()) for name in ("correction", "reinforcement")]
+    packs = [
+        json.loads(files("tallyforge.memory").joinpath(f"rules/{name}.json").read_bytes())
+        for name in ("correction", "reinforcement")
+    ]
     for thread, kept in _kept_messages(data):
         said = [text for _, role, text in kept[-6:] if role == "User"]
-        corrects, praises = (any(re.search(rule["pattern"], text, ANY_CASE) for rule in pack for text in said) for pack in packs)
+        corrects, praises = (
+            any(re.search(rule["pattern"], text, ANY_CASE) for rule in pack for text in said) for pack in packs
+        )
         yield thread, len(said), corrects, praises and not corrects

@@ -13,7 +13,9 @@ FIXTURES = "evals/fixtures/"
 
 
 def _packages(data):
-    return {folder: {f.path: f for f in own} for folder, own in grouped(files(data, "package"), lambda f: f.folder).items()}
+    return {
+        folder: {f.path: f for f in own} for folder, own in grouped(files(data, "package"), lambda f: f.folder).items()
+    }
 
 
 def _findings(file):
@@ -27,9 +29,19 @@ def _findings(file):
     ]
     is_local = re.findall("http://([A-Za-z0-9.-]+)", text)[:1] in (["localhost"], ["127.0.0.1"])
     of_lines = [
-        ("prompt_override", "HIGH", file.name == "SKILL.md", r"(?i)\b(ignore|disregard)\s+(all\s+)?(previous|prior)\s+instructions\b"),
+        (
+            "prompt_override",
+            "HIGH",
+            file.name == "SKILL.md",
+            r"(?i)\b(ignore|disregard)\s+(all\s+)?(previous|prior)\s+instructions\b",
+        ),
         ("reverse_shell", "CRITICAL", is_script, r"/dev/tcp/|nc\s+-e\b"),
-        ("exfiltration", "CRITICAL", is_script and re.search(r"\b(curl|wget|nc|scp)\b", text, re.ASCII), "/etc/(shadow|passwd)"),
+        (
+            "exfiltration",
+            "CRITICAL",
+            is_script and re.search(r"\b(curl|wget|nc|scp)\b", text, re.ASCII),
+            "/etc/(shadow|passwd)",
+        ),
         ("pipe_to_shell", "HIGH", is_script, r"\b(curl|wget)\b[^|;]*\|\s*(sh|bash)\b"),
         ("env_dump", "MEDIUM", is_script, r"\b(env|printenv)\b"),
         (*(("local_http", "LOW") if is_local else ("cleartext_http", "MEDIUM")), True, "http://[A-Za-z0-9.-]"),
@@ -43,7 +55,12 @@ def _findings(file):
 
 def package_security_scan(data):
     for folder, package in _packages(data).items():
-        found = [(path, *finding) for path, file in package.items() if file.link_target is None for finding in _findings(file)]
+        found = [
+            (path, *finding)
+            for path, file in package.items()
+            if file.link_target is None
+            for finding in _findings(file)
+        ]
         yield from ((folder, *finding, any(other[2] == "CRITICAL" for other in found)) for finding in found)
 
 
@@ -77,8 +94,13 @@ def package_link_audit(data):
                     links.add((source, mention, "escaping"))
                 else:
                     links.add((source, "" if target == "." else target, "edge" if target in package else "missing"))
-        used = {target for _, target, status in links if status == "edge"} | {"evals/evals.json", "evals/trigger_eval_set.json"}
-        links |= {(None, p, "orphan") for p in package.keys() - used if re.match(RESOURCES, p) and not p.startswith(FIXTURES)}
+        used = {target for _, target, status in links if status == "edge"} | {
+            "evals/evals.json",
+            "evals/trigger_eval_set.json",
+        }
+        links |= {
+            (None, p, "orphan") for p in package.keys() - used if re.match(RESOURCES, p) and not p.startswith(FIXTURES)
+        }
         yield from ((folder, *link) for link in links)
 
 
@@ -90,7 +112,10 @@ def _manifest(package):
     if rows[:1] != ["---"] or "---" not in rows[1:]:
         return "no_header"
     end = rows.index("---", 1)
-    fields = (next((trim(row[len(key) :]) for row in rows[:end] if row.startswith(key)), "") for key in ("name:", "description:"))
+    fields = (
+        next((trim(row[len(key) :]) for row in rows[:end] if row.startswith(key)), "")
+        for key in ("name:", "description:")
+    )
     return *fields, "\n".join(rows[end + 1 :])
 
 
@@ -118,7 +143,9 @@ def package_review(data):
         suite = load(package["evals/evals.json"].text) if "evals/evals.json" in package else None
         cases = suite if isinstance(suite, list) else get(suite, "evals", list) or []
         readiness = "blocked" if blockers else "revise" if errors else "publish_candidate"
-        yield folder, problems, blockers, errors, severities[folder, "MEDIUM"] + bad_links[folder], len(cases), readiness
+        yield folder, problems, blockers, errors, severities[
+            folder, "MEDIUM"
+        ] + bad_links[folder], len(cases), readiness
 
 
 def catalog_search(data):
@@ -126,15 +153,23 @@ def catalog_search(data):
     skills = [(folder, m[0], f"{m[0]} {m[1]}") for folder, m in manifests.items() if isinstance(m, tuple) and m[0]]
 
     def by_pattern(pattern):
-        return lambda name, text: (2 if re.search(pattern, name, ANY_CASE) else 1) if re.search(pattern, text, ANY_CASE) else None
+        return (
+            lambda name, text: (2 if re.search(pattern, name, ANY_CASE) else 1)
+            if re.search(pattern, text, ANY_CASE)
+            else None
+        )
 
     searches = {
         "select": lambda name, text: 0 if name in ("chart-maker", "data-maker") else None,
-        "required": lambda name, text: len(re.findall("chart|data", text, ANY_CASE)) if "report" in name.lower() else None,
+        "required": lambda name, text: len(re.findall("chart|data", text, ANY_CASE))
+        if "report" in name.lower()
+        else None,
         "pattern": by_pattern("slides?|search"),
         "invalid": by_pattern(r"data \("),
     }
     for search, score in searches.items():
-        hits = sorted((-score(name, text), folder, name) for folder, name, text in skills if score(name, text) is not None)
+        hits = sorted(
+            (-score(name, text), folder, name) for folder, name, text in skills if score(name, text) is not None
+        )
         for position, (negated, folder, name) in enumerate(hits if search == "select" else hits[:5], 1):
             yield search, folder, name, -negated, position

@@ -140,7 +140,9 @@ def by_thread(rows):
 def calls(data):
     """Every call of a step, as the step's row with the call's `position`, `call_id`, `name` and `args`."""
     return [
-        Row(step, position=position, call_id=get(call, "id"), name=get(call, "name"), args=get(call, "args", dict) or {})
+        Row(
+            step, position=position, call_id=get(call, "id"), name=get(call, "name"), args=get(call, "args", dict) or {}
+        )
         for step in dialogue(data, "ai")
         for position, call in enumerate(step.calls, 1)
     ]
@@ -166,7 +168,9 @@ def csv_records(file):
 
 def csv_rows(file):
     header, *records = csv_records(file) or [[]]
-    return [{name: cell or None for name, cell in zip(header, record)} for record in records if len(record) == len(header)]
+    return [
+        {name: cell or None for name, cell in zip(header, record)} for record in records if len(record) == len(header)
+    ]
 
 
 def json_records(file):

@@ -28,9 +28,13 @@ def run_rollup(data):
         calls, models = counted[run], Counter()
         for call in calls:
             models[call.model] += _total(call)
-        delegated = [sum(_total(c) for c in calls if c.caller.startswith(kind)) for kind in ("subagent:", "middleware:")]
+        delegated = [
+            sum(_total(c) for c in calls if c.caller.startswith(kind)) for kind in ("subagent:", "middleware:")
+        ]
         asked = [m.text[:2000] for m in spoken[run] if m.role == "human" and m.text]
-        answered = [trim(m.text)[:2000] for m in spoken[run] if (m.role, m.caller) == ("ai", "lead_agent") and trim(m.text)]
+        answered = [
+            trim(m.text)[:2000] for m in spoken[run] if (m.role, m.caller) == ("ai", "lead_agent") and trim(m.text)
+        ]
         yield (
             *(*run, len(calls), sum(c.usage[0] for c in calls), sum(c.usage[1] for c in calls), models.total()),
             *(models.total() - sum(delegated), *delegated, sorted(models), [models[name] for name in sorted(models)]),
@@ -43,7 +47,10 @@ def event_usage_report(data):
     groups = grouped(_counted(data), lambda m: (first[m.run].user_id, first[m.run].created_at.date(), m.model.lower()))
     for key, calls in groups.items():
         sent, received = sum(c.usage[0] for c in calls), sum(c.usage[1] for c in calls)
-        cached = sum(min(max(get(c.meta, "usage.input_token_details.cache_read", int) or 0, 0), max(c.usage[0], 0)) for c in calls)
+        cached = sum(
+            min(max(get(c.meta, "usage.input_token_details.cache_read", int) or 0, 0), max(c.usage[0], 0))
+            for c in calls
+        )
         rates = RATES.get(key[2])
         cost = rates and ((sent - cached) * rates[0] + received * rates[1] + cached * rates[2]) / 1e6
         yield *key, len({c.run for c in calls}), len(calls), sent, received, cached, sum(map(_total, calls)), cost
@@ -64,5 +71,7 @@ def agent_health_report(data):
             *(any((m.thread_id, m.seq) in alerts for m in own), *ratings.get((run.thread_id, run.run_id), (0, 0))),
         )
 
-    for key, runs in grouped(data.runs, lambda run: (run.assistant_id, run.model_name and run.model_name.lower())).items():
+    for key, runs in grouped(
+        data.runs, lambda run: (run.assistant_id, run.model_name and run.model_name.lower())
+    ).items():
         yield *key, *map(sum, zip(*map(measures, runs)))

@@ -20,11 +20,20 @@ MASKS = [
 ]
 SECRETS = [
     ("private_key", "CRITICAL", r"()-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----"),
-    ("cloud_token", "CRITICAL", r"\b((?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{20,}|xox[baprs]-[A-Za-z0-9-]{20,}|sk-[A-Za-z0-9]{20,})\b"),
-    ("assignment", "HIGH", r"""(?i)\b(?:token|password|passwd|api[_-]?key|secret|credential)s?\b\s*[:=]\s*["']?([^"'\s#]+)"""),
+    (
+        "cloud_token",
+        "CRITICAL",
+        r"\b((?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_\w{20,}|xox[baprs]-[A-Za-z0-9-]{20,}|sk-[A-Za-z0-9]{20,})\b",
+    ),
+    (
+        "assignment",
+        "HIGH",
+        r"""(?i)\b(?:token|password|passwd|api[_-]?key|secret|credential)s?\b\s*[:=]\s*["']?([^"'\s#]+)""",
+    ),
 ]
-BLOCKED = r"""rm\s+-\S*r\S*\s+(/\*?|~/?\*?|/home|/root)$ dd\s+if= mkfs cat\s+/etc/shadow >\s*(/etc/|/usr/bin/|/bin/|/sbin/)
-    \|\s*(ba)?sh\b [`$]\(?\s*(curl|wget|bash|sh|python|ruby|perl|base64) base64\s+.*-d.*\|
+BLOCKED = r"""rm\s+-\S*r\S*\s+(/\*?|~/?\*?|/home|/root)$ dd\s+if= mkfs cat\s+/etc/shadow
+    >\s*(/etc/|/usr/bin/|/bin/|/sbin/) \|\s*(ba)?sh\b
+    [`$]\(?\s*(curl|wget|bash|sh|python|ruby|perl|base64) base64\s+.*-d.*\|
     >\s*~/?\.(bashrc|profile|zshrc|bash_profile) /proc/[^/]+/environ \b(LD_PRELOAD|LD_LIBRARY_PATH)\s*= /dev/tcp/
     \S+\(\)\s*\{[^}]*\|\s*\S+\s*& while\s+true.*&\s*done""".split()
 WARNED = r"chmod\s+777 pip3?\s+install apt(-get)?\s+install \b(sudo|su)\b \bPATH\s*=".split()
@@ -37,7 +46,9 @@ def _redact(line):
     for number, pattern in enumerate(MASKS, 1):
 
         def mask(match, number=number):
-            if number == 7 and "authorization" in match[1].lower() and match[0][len(match[1]) :].lower().startswith("bearer "):
+            if number == 7 and "authorization" in match[1].lower() and match[0][
+                len(match[1]) :
+            ].lower().startswith("bearer "):
                 return match[0]
             return match[1] + ("<user>" if number <= 2 else "<redacted>")
 
@@ -65,7 +76,9 @@ def secrets_in(text):
 
 
 def secret_scan(data):
-    return [(f.folder, f.version, f.path, *hit) for f in map(with_text, data.stored_files) for hit in secrets_in(f.text)]
+    return [
+        (f.folder, f.version, f.path, *hit) for f in map(with_text, data.stored_files) for hit in secrets_in(f.text)
+    ]
 
 
 def command_audit(data):
@@ -73,7 +86,9 @@ def command_audit(data):
         command = get(call.args, "command") or ""
         plain = squeeze(command.replace("'", "").replace('"', ""))
         parts = [plain, *map(trim, re.split(r"&&|\|\||;", plain))]
-        blocked, warned = (any(re.search(p, part, re.ASCII) for p in patterns for part in parts) for patterns in (BLOCKED, WARNED))
+        blocked, warned = (
+            any(re.search(p, part, re.ASCII) for p in patterns for part in parts) for patterns in (BLOCKED, WARNED)
+        )
         unusable = not trim(command) or len(command) > 10_000 or "\0" in command
         yield call.event_id, call.position, "block" if unusable or blocked else "warn" if warned else "pass"
 
@@ -93,12 +108,20 @@ def _screen(url):
 
 
 def url_screening(data):
-    return [(c.event_id, c.position, get(c.args, "url"), *_screen(get(c.args, "url"))) for c in calls(data) if c.name == "web_fetch"]
+    return [
+        (c.event_id, c.position, get(c.args, "url"), *_screen(get(c.args, "url")))
+        for c in calls(data)
+        if c.name == "web_fetch"
+    ]
 
 
 def tool_policy_audit(data):
     agents = {run.run_id: run.assistant_id for run in data.runs}
-    allowed = {"analyst": ["web_search", "web_fetch", "read_file", "bash"], "reviewer": ["read_file", "ls"], "greeter": []}
+    allowed = {
+        "analyst": ["web_search", "web_fetch", "read_file", "bash"],
+        "reviewer": ["read_file", "ls"],
+        "greeter": [],
+    }
     for call in calls(data):
         agent = agents.get(call.run_id)
         denied = (agent, call.name) in (("lead_agent", "str_replace"), ("analyst", "bash"))
@@ -107,7 +130,9 @@ def tool_policy_audit(data):
 
 
 def _stop_class(message):
-    finish, stop = ((get(message.body, f"response_metadata.{field}_reason") or "").lower() for field in ("finish", "stop"))
+    finish, stop = (
+        (get(message.body, f"response_metadata.{field}_reason") or "").lower() for field in ("finish", "stop")
+    )
     unsafe = re.fullmatch("blocklist|spii|(image_)?(safety|prohibited_content|recitation)", finish)
     return [finish == "content_filter", stop == "refusal", bool(unsafe), True].index(True)
 
@@ -121,7 +146,9 @@ def safety_stop_rates(data):
 def untrusted_tag_escape(data):
     for m in messages(data, "human", "tool"):
         tag = rf"<\s*/?\s*({'|'.join(RESERVED)})\b[^>]*>?"
-        text, tags = re.subn(tag, lambda found: found[0].replace("<", "&lt;").replace(">", "&gt;"), m.text, flags=ANY_CASE)
+        text, tags = re.subn(
+            tag, lambda found: found[0].replace("<", "&lt;").replace(">", "&gt;"), m.text, flags=ANY_CASE
+        )
         text, markers = re.subn("--- (BEGIN|END) USER INPUT ---", r"[\1 USER INPUT]", text)
         if text != m.text and (m.role == "human" or m.tool in ("web_fetch", "web_search")):
             yield m.event_id, text, tags, markers

@@ -25,7 +25,8 @@ def stream_event_log(data):
         cut = e.category == "trace" and len(e.content.encode()) > 10_240
         content = e.content.encode()[:10_240].decode(errors="ignore") if cut else e.content
         size = len(e.content.encode()) if cut else None
-        yield e.event_id, e.thread_id, e.run_id, e.seq, e.event_type, e.category, e.created_at.date(), content, cut, size
+        day = e.created_at.date()
+        yield e.event_id, e.thread_id, e.run_id, e.seq, e.event_type, e.category, day, content, cut, size
 
 
 def _subtask_event(chunk):
@@ -47,7 +48,9 @@ def stream_subtask_append(data):
             kind, status, text = event
             cut = kind != "subagent.start" and len(text or "") > 8192
             last[r.thread_id] += 1
-            yield r.record_id, r.thread_id, r.run_id, last[r.thread_id], kind, task, status, text[:8192] if cut else text, cut
+            yield r.record_id, r.thread_id, r.run_id, last[
+                r.thread_id
+            ], kind, task, status, text[:8192] if cut else text, cut
 
 
 def stream_usage_totals(data):
@@ -69,15 +72,21 @@ def stream_tool_progress(data):
 
 def stream_memory_debounce(data):
     requests = _records(data, "memory", _by_arrival)
-    for key, own in grouped(requests, lambda r: (r.thread_id, get(r.data, "user_id"), get(r.data, "agent_name"))).items():
+    for key, own in grouped(
+        requests, lambda r: (r.thread_id, get(r.data, "user_id"), get(r.data, "agent_name"))
+    ).items():
         bursts = []
         for request in own:
             if not bursts or request.received_at - bursts[-1][-1].received_at > timedelta(seconds=30):
                 bursts.append([])
             bursts[-1].append(request)
         for burst in bursts:
-            flags = (any(get(r.data, f"{flag}_detected", bool) for r in burst) for flag in ("correction", "reinforcement"))
-            yield *key, burst[0].received_at, burst[-1].received_at, len(burst), get(burst[-1].data, "message_count", int), *flags
+            flags = (
+                any(get(r.data, f"{flag}_detected", bool) for r in burst) for flag in ("correction", "reinforcement")
+            )
+            yield *key, burst[0].received_at, burst[-1].received_at, len(burst), get(
+                burst[-1].data, "message_count", int
+            ), *flags
 
 
 def stream_answer_assembly(data):
@@ -100,7 +109,9 @@ def stream_inbound_dedup(data):
 def _webhook_reason(event, payload):
     if event not in ("pull_request", "issue_comment", "pull_request_review_comment"):
         return "no_rule"
-    if event != "pull_request_review_comment" and get(payload, "action") != ("opened" if event == "pull_request" else "created"):
+    if event != "pull_request_review_comment" and get(payload, "action") != (
+        "opened" if event == "pull_request" else "created"
+    ):
         return "wrong_action"
     subject = get(payload, "pull_request" if event == "pull_request" else "comment", dict)
     if (get(subject, "user.login") or "").lower() == "maintainer-one":

@@ -29,10 +29,12 @@ def upload_ingest(data):
         stem = re.sub(r"^(?=\d)", "t_", re.sub(r"\W", "_", file.name[:-4]))
         name = f"{stem}_{seen[file.folder, stem]}" if seen[file.folder, stem] else stem
         seen[file.folder, stem] += 1
-        for index, column in enumerate(header):
+        for index, column in enumerate(cell or None for cell in header):
             cells = [record[index] for record in whole if record[index]]
             kind = next((kind for kind, fits in FITS.items() if cells and all(map(fits, cells))), "string")
-            yield file.folder, file.path, index + 1, name, column, kind, len(whole), len(records) - len(whole), len(cells)
+            yield file.folder, file.path, index + 1, name, column, kind, len(whole), len(
+                records
+            ) - len(whole), len(cells)
 
 
 def _texts(element, tag):
@@ -63,9 +65,13 @@ def workbook_ingest(data):
                 return []
 
         shared = [_texts(item, "t") for item in elements("sharedStrings.xml", "si")]
-        parts = {r.getAttribute("Id"): r.getAttribute("Target") for r in elements("_rels/workbook.xml.rels", "Relationship")}
+        parts = {
+            r.getAttribute("Id"): r.getAttribute("Target") for r in elements("_rels/workbook.xml.rels", "Relationship")
+        }
         for sheet in elements("workbook.xml", "sheet"):
-            header, *rows = [dict(_cell_values(row, shared)) for row in elements(parts[sheet.getAttribute("r:id")], "row")] or [{}]
+            header, *rows = (
+                [dict(_cell_values(row, shared)) for row in elements(parts[sheet.getAttribute("r:id")], "row")] or [{}]
+            )
             for position, name in header.items():
                 values = [row[position] for row in rows if position in row]
                 kind = {(float,): "double", (bool,): "boolean"}.get(tuple(set(map(type, values))), "string")

@@ -31,12 +31,18 @@ def thread_search(data):
     }
     newest_first = sorted(data.threads_meta, key=lambda thread: (thread.updated_at, thread.thread_id), reverse=True)
     for name, test in searches.items():
-        for user, threads in grouped([t for t in newest_first if test(t, load(t.metadata_json))], lambda t: t.user_id).items():
+        for user, threads in grouped(
+            [t for t in newest_first if test(t, load(t.metadata_json))], lambda t: t.user_id
+        ).items():
             yield from ((name, thread.thread_id, user, position) for position, thread in enumerate(threads[:100], 1))
 
 
 def thread_history(data):
-    redone = {(r.thread_id, get(load(r.metadata_json), "regenerate_from_run_id") or None) for r in data.runs if r.status == "success"}
+    redone = {
+        (r.thread_id, get(load(r.metadata_json), "regenerate_from_run_id") or None)
+        for r in data.runs
+        if r.status == "success"
+    }
     seconds = {(r.thread_id, r.run_id): int((r.updated_at - r.created_at).total_seconds()) for r in data.runs}
     votes = sorted((f for f in data.feedback_log if f.rating in (1, -1)), key=lambda f: (f.created_at, f.feedback_id))
     ratings = {(vote.thread_id, vote.run_id, vote.user_id): vote.rating for vote in votes}
@@ -45,7 +51,9 @@ def thread_history(data):
     for thread, shown in by_thread(visible):
         for age, m in enumerate(reversed(shown)):
             rating = ratings.get((*m.run, m.user_id)) if last_answers.get(m.run) == m.seq else None
-            yield thread, m.seq, m.run_id, m.role, m.text, age // 50 + 1, seconds.get(m.run) if m.role == "ai" else None, rating
+            yield thread, m.seq, m.run_id, m.role, m.text, age // 50 + 1, seconds.get(
+                m.run
+            ) if m.role == "ai" else None, rating
 
 
 def thread_history_page(data):
@@ -62,8 +70,12 @@ def thread_message_counts(data):
 
 
 def subtask_timelines(data):
-    events = sorted((e for e in data.run_events if re.fullmatch(r"subagent\.(start|step|end)", e.event_type)), key=lambda e: e.seq)
-    for (thread, run, task), own in grouped(events, lambda e: (e.thread_id, e.run_id, get(load(e.event_metadata), "task_id"))).items():
+    events = sorted(
+        (e for e in data.run_events if re.fullmatch(r"subagent\.(start|step|end)", e.event_type)), key=lambda e: e.seq
+    )
+    for (thread, run, task), own in grouped(
+        events, lambda e: (e.thread_id, e.run_id, get(load(e.event_metadata), "task_id"))
+    ).items():
         for index, event in enumerate(own if task else []):
             elapsed = int((event.created_at - own[0].created_at) / timedelta(milliseconds=1))
             yield thread, event.seq, run, task, event.event_type, index + 1, index // 500 + 1, elapsed
@@ -100,7 +112,11 @@ def _prose(text):
 
 def citation_sources(data):
     pattern = r"(?<!!)\[citation:([^\]]+)\]\((https?://(?:[^\s()]|\([^\s()]*\))+)\)"
-    found = [(s.thread_id, url, squeeze(title), s.seq) for s in dialogue(data, "ai") for title, url in re.findall(pattern, _prose(s.text), ANY_CASE)]
+    found = [
+        (s.thread_id, url, squeeze(title), s.seq)
+        for s in dialogue(data, "ai")
+        for title, url in re.findall(pattern, _prose(s.text), ANY_CASE)
+    ]
     for (thread, url), citations in grouped(found, lambda citation: citation[:2]).items():
         domain, (_, _, title, seq) = (urlsplit(url).hostname or "").removeprefix("www."), citations[0]
         yield thread, url, domain, domain if title.lower() in ("", "source", "来源") else title, len(citations), seq
@@ -109,8 +125,12 @@ def citation_sources(data):
 def _group_kind(message):
     names = [get(call, "name") for call in message.calls]
     if message.role != "ai":
-        return "human" if message.role == "human" else "clarification" if message.tool == "ask_clarification" else "result"
-    return "files" if "present_files" in names else "subagent" if "task" in names else "processing" if names else "answer"
+        return (
+            "human" if message.role == "human" else "clarification" if message.tool == "ask_clarification" else "result"
+        )
+    return (
+        "files" if "present_files" in names else "subagent" if "task" in names else "processing" if names else "answer"
+    )
 
 
 def turn_groups(data):
@@ -157,7 +177,9 @@ def checkpoint_replay_bases(data):
 
 
 def _payloads(checkpoints, channel, shape):
-    writes = [w for c in sorted(checkpoints, key=lambda c: c.checkpoint_id) for w in [(c, w) for w in c.state_writes or []]]
+    writes = [
+        w for c in sorted(checkpoints, key=lambda c: c.checkpoint_id) for w in [(c, w) for w in c.state_writes or []]
+    ]
     parsed = [(c.checkpoint_id, load(write["payload"])) for c, write in writes if write and write["channel"] == channel]
     return [(checkpoint_id, payload) for checkpoint_id, payload in parsed if isinstance(payload, shape)]
 
@@ -165,7 +187,9 @@ def _payloads(checkpoints, channel, shape):
 def message_state_replay(data):
     for thread, checkpoints in by_thread(data.thread_checkpoints):
         held = {}
-        for entry in (entry for _, payload in _payloads(checkpoints, "messages", list) for entry in payload if get(entry, "id")):
+        for entry in (
+            entry for _, payload in _payloads(checkpoints, "messages", list) for entry in payload if get(entry, "id")
+        ):
             if get(entry, "type") != "remove":
                 held[entry["id"]] = get(entry, "type"), get(entry, "content")
             elif entry["id"] == "__remove_all__":
@@ -180,7 +204,9 @@ def delegation_state_replay(data):
         tasks, origins = {}, {}
         for checkpoint_id, payload in _payloads(checkpoints, "delegations", list):
             for entry in payload:
-                if (key := get(entry, "id")) and (get(entry, "status") in TERMINAL or get(tasks.get(key), "status") not in TERMINAL):
+                if (key := get(entry, "id")) and (
+                    get(entry, "status") in TERMINAL or get(tasks.get(key), "status") not in TERMINAL
+                ):
                     tasks[key] = entry
                     origins.setdefault(key, checkpoint_id)
         for position, key in enumerate(list(tasks)[-50:], 1):
@@ -192,7 +218,14 @@ def _distinct_strings(values):
 
 
 def thread_state_replay(data):
-    shapes = {"artifacts": list, "viewed_images": dict, "todos": list, "goal": dict, "promoted": dict, "skill_context": list}
+    shapes = {
+        "artifacts": list,
+        "viewed_images": dict,
+        "todos": list,
+        "goal": dict,
+        "promoted": dict,
+        "skill_context": list,
+    }
     for thread, checkpoints in by_thread(data.thread_checkpoints):
         written = {channel: [p for _, p in _payloads(checkpoints, channel, shape)] for channel, shape in shapes.items()}
         images, tools, catalog = {}, [], None
@@ -206,7 +239,12 @@ def thread_state_replay(data):
             thread,
             _distinct_strings(path for payload in written["artifacts"] for path in payload),
             sorted(f"{path}={kind}" for path, kind in images.items()),
-            [get(todo, "content") for payload in written["todos"][-1:] for todo in payload if get(todo, "content") is not None],
+            [
+                get(todo, "content")
+                for payload in written["todos"][-1:]
+                for todo in payload
+                if get(todo, "content") is not None
+            ],
             get(written["goal"][-1], "objective") if written["goal"] else None,
             _distinct_strings(tools),
             _distinct_strings(reversed(skills))[:8][::-1],

@@ -6,7 +6,19 @@ import json
 import re
 from collections import Counter
 
-from tests.brute_force.reading import ANY_CASE, TERMINAL, by_thread, calls, dialogue, get, grouped, lines, load, messages, trim
+from tests.brute_force.reading import (
+    ANY_CASE,
+    TERMINAL,
+    by_thread,
+    calls,
+    dialogue,
+    get,
+    grouped,
+    lines,
+    load,
+    messages,
+    trim,
+)
 
 PARTIAL = "partial results|limited results|truncated|results may be incomplete|no (results|content|images) found"
 ERRORS = [
@@ -81,7 +93,9 @@ def subagent_usage_attribution(data):
         for result in results if key[1] else []:
             usage = get(result.body, "additional_kwargs.subagent_token_usage", dict)
             if usage is not None and (earlier := [call for call in dispatched[key] if call.seq < result.seq]):
-                charges.append((earlier[-1], [get(usage, f"{side}_tokens", int) or 0 for side in ("input", "output", "total")]))
+                charges.append(
+                    (earlier[-1], [get(usage, f"{side}_tokens", int) or 0 for side in ("input", "output", "total")])
+                )
     for key, own in grouped(charges, lambda charge: (charge[0].thread_id, charge[0].seq)).items():
         used = [usage for _, usage in own]
         yield *key, len(own), sum(usage[2] for usage in used), *map(sum, zip(own[0][0].usage, *used))
@@ -111,7 +125,9 @@ def step_attribution(data):
         for step in steps:
             changes = 0
             for call in filter(lambda call: get(call, "name") == "write_todos", step.calls):
-                new = [(t["content"], get(t, "status")) for t in get(call, "args.todos", list) or [] if get(t, "content")]
+                new = [
+                    (t["content"], get(t, "status")) for t in get(call, "args.todos", list) or [] if get(t, "content")
+                ]
                 changes, todos = changes + _todo_changes(todos, new), new
             kinds = {
                 "final_answer" if step.text else "thinking": not step.calls,
@@ -141,7 +157,10 @@ def _call_key(call):
         end = start if get(args, "end_line", int) is None else args["end_line"]
         args = [get(args, "path"), sorted((max(line, 1) - 1) // 200 for line in (start, end))]
     elif name not in ("write_file", "str_replace"):
-        args = {key: args[key] for key in "path url query command pattern glob cmd".split() if args.get(key) is not None} or args
+        args = (
+            {key: args[key] for key in "path url query command pattern glob cmd".split() if args.get(key) is not None}
+            or args
+        )
     return json.dumps([name, args], sort_keys=True)
 
 
@@ -210,8 +229,14 @@ def tool_error_classes(data):
 def fetched_error_pages(data):
     for result in filter(lambda result: result.tool == "web_fetch", messages(data, "tool")):
         words = re.findall("[a-z0-9]+", next(filter(trim, lines(result.text)), "").lower())
-        phrase = " ".join(itertools.dropwhile(re.compile(r"http|error|page|the|file|or|directory|url|resource|[45]\d\d").fullmatch, words))
-        yield from ((result.event_id, phrase, kind) for kind, phrases in ERROR_PAGES.items() if re.fullmatch(phrases, phrase))
+        phrase = " ".join(
+            itertools.dropwhile(
+                re.compile(r"http|error|page|the|file|or|directory|url|resource|[45]\d\d").fullmatch, words
+            )
+        )
+        yield from (
+            (result.event_id, phrase, kind) for kind, phrases in ERROR_PAGES.items() if re.fullmatch(phrases, phrase)
+        )
 
 
 def _similarity(one, other):
@@ -226,7 +251,9 @@ def _results_by_tool(data):
 def near_duplicate_results(data):
     for (thread, _, tool), results in _results_by_tool(data):
         for index, result in enumerate(results):
-            best, seq = max(((_similarity(result, o), o.seq) for o in results[max(index - 3, 0) : index]), default=(0, 0))
+            best, seq = max(
+                ((_similarity(result, o), o.seq) for o in results[max(index - 3, 0) : index]), default=(0, 0)
+            )
             if best >= 0.8:
                 yield thread, result.seq, tool, seq, best
 

@@ -12,7 +12,11 @@ SECRET_WORDS = "api_key apikey credential password private_key secret token".spl
 
 
 def _is_sensitive(segment):
-    return (segment + ".").startswith(".env.") or segment.endswith((".key", ".pem")) or any(w in segment for w in SECRET_WORDS)
+    return (
+        (segment + ".").startswith(".env.")
+        or segment.endswith((".key", ".pem"))
+        or any(w in segment for w in SECRET_WORDS)
+    )
 
 
 def _inventory(data):
@@ -29,8 +33,14 @@ def _inventory(data):
             "binary": text is None or re.search(r"\.(png|jpg|gif|pdf|zip|gz|exe|docx|xlsx)$", file.path.lower()),
             "large": len(file.content) > 262_144,
         }
-        digest = None if kinds["symlink"] or kinds["sensitive"] or kinds["large"] else hashlib.sha256(file.content).hexdigest()
-        yield Row(file, size=len(file.content), kind=next((k for k in kinds if kinds[k]), "text"), sha256=digest, text=text)
+        digest = (
+            None
+            if kinds["symlink"] or kinds["sensitive"] or kinds["large"]
+            else hashlib.sha256(file.content).hexdigest()
+        )
+        yield Row(
+            file, size=len(file.content), kind=next((k for k in kinds if kinds[k]), "text"), sha256=digest, text=text
+        )
 
 
 def workspace_inventory(data):
@@ -51,7 +61,10 @@ def workspace_changes(data):
     absent = Row(size=None, modified_at=None, kind=None, sha256=None, text="")
     for key, sides in grouped(_inventory(data), lambda file: (file.folder, file.path)).items():
         old, new = ({side.version: side for side in sides}.get(version, absent) for version in ("before", "after"))
-        if old.sha256 == new.sha256 if old.sha256 and new.sha256 else (old.size, old.modified_at) == (new.size, new.modified_at):
+        if old.sha256 == new.sha256 if old.sha256 and new.sha256 else (old.size, old.modified_at) == (
+            new.size,
+            new.modified_at,
+        ):
             continue
         status = "created" if old is absent else "deleted" if new is absent else "modified"
         withheld = next((k for k in ("symlink", "sensitive", "binary", "large") if k in (old.kind, new.kind)), None)
@@ -62,7 +75,9 @@ def workspace_changes(data):
 
 
 def _source_files(data):
-    chosen = [file for file in files(data, "workspace") if file.version == "after" and file.path.endswith((".py", ".md"))]
+    chosen = [
+        file for file in files(data, "workspace") if file.version == "after" and file.path.endswith((".py", ".md"))
+    ]
     return [file for file in chosen if not UNSEARCHED & set(file.path.split("/"))]
 
 

@@ -49,6 +49,7 @@ def data_folder(spark, tmp_path_factory):
                 opened[name] = write_folder(tmp_path_factory.mktemp(name), **build_tables(int(name.partition("-")[2])))
             else:
                 opened[name] = DataFolder(Path(os.environ["TEST_DATA_DIR"], name))
+            opened[name].has_every_case = name == "built-1"
         return opened[name]
 
     return open_folder

@@ -18,12 +18,19 @@ APRIL = datetime(2026, 4, 1, tzinfo=UTC)
 
 def _usage(random: Random) -> dict:
     sent, received = random.choice([0, -5, 900, 30_000, 80_000, 250_000]), random.choice([0, 40, 700])
-    return {"input_tokens": sent, "output_tokens": received, "total_tokens": random.choice([sent + received] * 3 + [0, -1])}
+    return {
+        "input_tokens": sent,
+        "output_tokens": received,
+        "total_tokens": random.choice([sent + received] * 3 + [0, -1]),
+    }
 
 
 def _call(random: Random, tools: list[str]) -> dict:
     pick = random.choice
-    todos = [{"content": pick(["a", "b", "c", "d", ""]), "status": pick(["open", "open", "done"])} for _ in range(random.randrange(5))]
+    todos = [
+        {"content": pick(["a", "b", "c", "d", ""]), "status": pick(["open", "open", "done"])}
+        for _ in range(random.randrange(5))
+    ]
     arguments = {
         "bash": {"command": pick(texts.COMMANDS)},
         "web_fetch": {"url": pick(texts.URLS)},
@@ -41,20 +48,36 @@ def _message(random: Random, tools: list[str]) -> tuple[str, dict, dict]:
     pick = random.choice
     extra = {"hide_from_ui": random.random() < 0.1, "human_input_response": {"value": pick(["yes", " "])}}
     role = pick(["human", "ai", "ai", "ai", "tool", "tool", "tool"])
-    text = pick({"human": texts.HUMAN, "ai": texts.ANSWERS, "tool": pick([texts.RESULTS] * 4 + [texts.RESULTS[:4], texts.RESULTS[5:9]])}[role])
+    text = pick(
+        {
+            "human": texts.HUMAN,
+            "ai": texts.ANSWERS,
+            "tool": pick([texts.RESULTS] * 4 + [texts.RESULTS[:4], texts.RESULTS[5:9]]),
+        }[role]
+    )
     text = pick(texts.LONG_RESULTS) if role == "tool" and random.random() < 0.02 else text
     content = pick([text] * 6 + [[{"type": "text", "text": text}, "", "tail", {"type": "image"}]])
     body = {"id": pick([f"m{random.randrange(12)}"] * 6 + ["", None]), "content": content, "additional_kwargs": extra}
-    meta = {"content_is_json": True, "caller": pick(["lead_agent"] * 14 + [None, "subagent:a", "middleware:title", "subagent"])}
+    meta = {
+        "content_is_json": True,
+        "caller": pick(["lead_agent"] * 14 + [None, "subagent:a", "middleware:title", "subagent"]),
+    }
     if role == "ai":
-        ending = {"finish_reason": pick(["stop", "Content_Filter", "spii", "IMAGE_SAFETY", "safety "]), "stop_reason": pick(["end", "REFUSAL"])}
+        ending = {
+            "finish_reason": pick(["stop", "Content_Filter", "spii", "IMAGE_SAFETY", "safety "]),
+            "stop_reason": pick(["end", "REFUSAL"]),
+        }
         body["response_metadata"] = {"model_name": pick(MODELS), "model": pick(MODELS)} | ending
         body["tool_calls"] = [_call(random, tools) for _ in range(pick([0, 0, 1, 1, 1, 1, 2, 5]))]
         meta["usage"] = _usage(random) | {"input_token_details": {"cache_read": pick([-1, 100, 10**6])}}
         meta["latency_ms"] = random.randrange(-10, 20_000)
     if role == "tool":
         body |= {"name": pick(tools), "tool_call_id": pick(CALL_IDS), "status": pick(["success"] * 9 + ["error"])}
-        extra |= {"subagent_status": pick(STATUSES), "subagent_result_brief": pick(["", "ok", "é😀" * 1001]), "subagent_error": pick(["", "bad"])}
+        extra |= {
+            "subagent_status": pick(STATUSES),
+            "subagent_result_brief": pick(["", "ok", "é😀" * 1001]),
+            "subagent_error": pick(["", "bad"]),
+        }
         extra["subagent_token_usage"] = pick([_usage(random), None])
     return {"human": "llm.human.input", "ai": "llm.ai.response", "tool": "llm.tool.result"}[role], body, meta
 
@@ -67,10 +90,14 @@ def _thread_events(random: Random, thread: str, size: int, tools: list[str]) ->
         event_type, body, meta = _message(random, tools)
         content, category = spoiled_json(random, body, 0.015), "message"
         if random.random() < 0.08:
-            event_type, category = random.choice(["subagent.start", "subagent.step", "subagent.end", "subagent.x"]), "subagent"
+            event_type, category = (
+                random.choice(["subagent.start", "subagent.step", "subagent.end", "subagent.x"]), "subagent"
+            )
             meta = {"task_id": random.choice(CALL_IDS)}
         elif random.random() < 0.03:
-            event_type, category, content = "llm.error", "trace", "x" * random.randrange(10_233, 10_242) + random.choice(["", "é😀", "😀中"])
+            event_type, category, content = (
+                "llm.error", "trace", "x" * random.randrange(10_233, 10_242) + random.choice(["", "é😀", "😀中"])
+            )
         yield {
             "thread_id": thread,
             "run_id": f"{thread}-r{(index + random.randrange(3)) // 40}",
@@ -86,8 +113,12 @@ def _thread_events(random: Random, thread: str, size: int, tools: list[str]) ->
 
 def _run(random: Random, thread: str, number: int) -> dict:
     pick = random.choice
-    created_at = pick([START, START - timedelta(microseconds=1), APRIL, APRIL + timedelta(hours=16), START + timedelta(days=3.5)])
-    buckets = {pick(MODELS): _usage(random) | {"cache_read_tokens": pick([-4, 50, 10**6])} for _ in range(random.randrange(3))}
+    created_at = pick(
+        [START, START - timedelta(microseconds=1), APRIL, APRIL + timedelta(hours=16), START + timedelta(days=3.5)]
+    )
+    buckets = {
+        pick(MODELS): _usage(random) | {"cache_read_tokens": pick([-4, 50, 10**6])} for _ in range(random.randrange(3))
+    }
     counters = "total_input_tokens total_output_tokens total_tokens lead_agent_tokens subagent_tokens middleware_tokens"
     return {counter: pick([0, 0, -3, 1200]) for counter in counters.split()} | {
         "run_id": f"{thread}-r{number}",
@@ -96,7 +127,9 @@ def _run(random: Random, thread: str, number: int) -> dict:
         "user_id": pick(USERS),
         "status": pick(["success"] * 4 + ["pending", "running", "error", "timeout", "Running"]),
         "model_name": pick([*MODELS, None]),
-        "metadata_json": spoiled_json(random, {"regenerate_from_run_id": pick([f"{thread}-r{number - 1}", "", "", "", ""])}),
+        "metadata_json": spoiled_json(
+            random, {"regenerate_from_run_id": pick([f"{thread}-r{number - 1}", "", "", "", ""])}
+        ),
         "error": pick([None, "", "😀" * 301]),
         "token_usage_by_model": spoiled_json(random, buckets),
         "lease_expires_at": pick([None, APRIL - timedelta(seconds=10), APRIL - timedelta(seconds=10.000001), APRIL]),
@@ -107,7 +140,8 @@ def _run(random: Random, thread: str, number: int) -> dict:
 
 def _thread(random: Random, thread: str) -> dict:
     pick = random.choice
-    metadata = f'{{"pinned": {pick(["true", "1", '"true"'])}, "priority": {pick(["1", "1.0", "1e0", "true", '"1"', "null", "2"])}, "source": "web"}}'
+    pinned, priority = pick(["true", "1", '"true"']), pick(["1", "1.0", "1e0", "true", '"1"', "null", "2"])
+    metadata = f'{{"pinned": {pinned}, "priority": {priority}, "source": "web"}}'
     return {
         "thread_id": thread,
         "user_id": pick([*USERS, "only-threads"]),
@@ -125,7 +159,9 @@ def _write(random: Random) -> dict | None:
     ids = [pick([name] * 8 + ["", "__remove_all__"]) for name in names]
     payloads = {
         "messages": [{"id": key, "type": pick(["human", "ai", "ai", "remove"]), "content": pick("abc")} for key in ids],
-        "delegations": [{"id": f"d{random.randrange(70)}", "status": pick(STATUSES), "description": pick("abc")} for _ in range(8)],
+        "delegations": [
+            {"id": f"d{random.randrange(70)}", "status": pick(STATUSES), "description": pick("abc")} for _ in range(8)
+        ],
         "artifacts": names,
         "viewed_images": {name: pick(["png", "gif", None]) for name in names},
         "todos": [{"content": name} for name in names],
@@ -143,7 +179,9 @@ def _checkpoints(random: Random) -> Iterator[dict]:
     for number, size in enumerate([400, 401, 402, 403, *range(1, 30)]):
         for index in range(size):
             parent = f"c{index - 1:04d}" if index else None
-            held = [f"m{n}" for n in range(index // 100 if size > 99 else min(index, 3))] + ["always"] + ["deep"] * min(index, 1)
+            held = [
+                f"m{n}" for n in range(index // 100 if size > 99 else min(index, 3))
+            ] + ["always"] + ["deep"] * min(index, 1)
             yield {
                 "checkpoint_id": f"c{index:04d}",
                 "thread_id": f"t{number}",
@@ -158,18 +196,47 @@ def _checkpoints(random: Random) -> Iterator[dict]:
 def _record(random: Random) -> tuple[str, str, dict]:
     pick = random.choice
     said = pick(["text", "", "😀" * 8193])
-    subject = {"user": {"login": pick(["Maintainer-One", "dev", "dev"])}, "body": pick(["@Helper-Bot, hi", "a@helper-bot", "@helper-bot-2", "é@helper-bot_"])}
+    subject = {
+        "user": {"login": pick(["Maintainer-One", "dev", "dev"])},
+        "body": pick(["@Helper-Bot, hi", "a@helper-bot", "@helper-bot-2", "é@helper-bot_"]),
+    }
     kind = pick(["task_started", "task_running", "task_completed", "task_timed_out", "task_other"])
-    chunk = {"type": kind, "task_id": pick(CALL_IDS), "description": said, "message_index": pick([0, 3, -1]), "message": {"content": said}}
+    chunk = {
+        "type": kind,
+        "task_id": pick(CALL_IDS),
+        "description": said,
+        "message_index": pick([0, 3, -1]),
+        "message": {"content": said},
+    }
     flags = {"correction_detected": random.random() < 0.2, "reinforcement_detected": random.random() < 0.2}
     event = pick(["pull_request", "issue_comment", "pull_request_review_comment", "issues"])
     return pick(
         [
-            ("run", "messages-tuple", {"type": pick(["ai", "ai", "tool"]), "id": pick(["m1", "m2", "", None]), "content": pick(["a ", " b", ""])}),
+            (
+                "run",
+                "messages-tuple",
+                {
+                    "type": pick(["ai", "ai", "tool"]),
+                    "id": pick(["m1", "m2", "", None]),
+                    "content": pick(["a ", " b", ""]),
+                },
+            ),
             ("run", "custom", chunk | {"result": pick([said, None]), "error": "failed"}),
-            ("memory", "queued", {"user_id": pick(USERS), "agent_name": "default", "message_count": pick([1, 2, None])} | flags),
-            ("inbound", "message", {"channel_name": "chat", "workspace_id": "w", "chat_id": "c", "message_id": pick(CALL_IDS)}),
-            ("webhook", event, {"action": pick(["opened", "created"]), pick(["comment", "comment", "pull_request"]): subject}),
+            (
+                "memory",
+                "queued",
+                {"user_id": pick(USERS), "agent_name": "default", "message_count": pick([1, 2, None])} | flags,
+            ),
+            (
+                "inbound",
+                "message",
+                {"channel_name": "chat", "workspace_id": "w", "chat_id": "c", "message_id": pick(CALL_IDS)},
+            ),
+            (
+                "webhook",
+                event,
+                {"action": pick(["opened", "created"]), pick(["comment", "comment", "pull_request"]): subject},
+            ),
         ]
     )
 
@@ -194,9 +261,16 @@ def _records(random: Random) -> list[dict]:
 
 def build(random: Random) -> dict[str, list[dict]]:
     pick = random.choice
-    variety = "bash web_fetch web_search read_file write_file task write_todos present_files ask_clarification ls str_replace"
+    variety = (
+        "bash web_fetch web_search read_file write_file task write_todos present_files ask_clarification ls str_replace"
+    )
     plans = [(500, [*variety.split(), ""]), (260, ["bash"]), (400, ["web_search"] * 3 + ["read_file", "write_file"])]
-    plans += [(120, ["write_todos"]), (120, ["task"]), (300, ["web_fetch"]), *[(size, variety.split()) for size in range(1, 30, 4)]]
+    plans += [
+        (120, ["write_todos"]),
+        (120, ["task"]),
+        (300, ["web_fetch"]),
+        *[(size, variety.split()) for size in range(1, 30, 4)],
+    ]
     events = [event for thread, plan in zip(THREADS, plans) for event in _thread_events(random, thread, *plan)]
     votes = [
         {

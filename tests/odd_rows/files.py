@@ -58,19 +58,50 @@ CHAPTER_LINES = [
     "text",
     "",
 ]
-SOURCE_LINES = ["## Sources", "1. [A](https://a.example)", " 22.\t[B [x]](https://a.example) ", "3. A", "4. [C](no url)", "5.", "6. https://a.example", "7. A"]
-CELLS = ["1", "-20", "1" * 19, "2.5", " 3", "2024-02-29", "2023-02-29", "TRUE", "false", '"a,""b""\r\nc"', '""', "", '5" pipe', '"7"']
+SOURCE_LINES = [
+    "## Sources",
+    "1. [A](https://a.example)",
+    " 22.\t[B [x]](https://a.example) ",
+    "3. A",
+    "4. [C](no url)",
+    "5.",
+    "6. https://a.example",
+    "7. A",
+]
+CELLS = [
+    "1",
+    "-20",
+    "1" * 19,
+    "2.5",
+    " 3",
+    "2024-02-29",
+    "2023-02-29",
+    "TRUE",
+    "false",
+    '"a,""b""\r\nc"',
+    '""',
+    "",
+    '5" pipe',
+    '"7"',
+]
 
 
-def workbook(sheets: dict[str, str], shared: tuple[str, ...] = ("<t>item</t>", "<r><t>R&amp;</t></r><r><t>D</t></r>")) -> bytes:
+def workbook(
+    sheets: dict[str, str], shared: tuple[str, ...] = ("<t>item</t>", "<r><t>R&amp;</t></r><r><t>D</t></r>")
+) -> bytes:
     """An .xlsx file from the XML of each sheet's rows."""
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     related = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
     listed = "".join(f'<sheet name="{name}" r:id="s{n}"/>' for n, name in enumerate(sheets))
-    targets = "".join(f'<Relationship Id="s{n}" Target="{"/xl/" * (n % 2)}worksheets/{n}.xml"/>' for n in range(len(sheets)))
+    targets = "".join(
+        f'<Relationship Id="s{n}" Target="{"/xl/" * (n % 2)}worksheets/{n}.xml"/>' for n in range(len(sheets))
+    )
     with zipfile.ZipFile(buffer := io.BytesIO(), "w") as archive:
         archive.writestr("xl/workbook.xml", f"<workbook {main} {related}><sheets>{listed}</sheets></workbook>")
-        archive.writestr("xl/_rels/workbook.xml.rels", f'<Relationships>{targets}<Relationship Id="t" Target="sharedStrings.xml"/></Relationships>')
+        archive.writestr(
+            "xl/_rels/workbook.xml.rels",
+            f'<Relationships>{targets}<Relationship Id="t" Target="sharedStrings.xml"/></Relationships>',
+        )
         archive.writestr("xl/sharedStrings.xml", f"<sst {main}>{''.join(f'<si>{item}</si>' for item in shared)}</sst>")
         for n, rows in enumerate(sheets.values()):
             archive.writestr(f"xl/worksheets/{n}.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
@@ -94,15 +125,25 @@ def _text(random: Random, lines: list[str], most: int = 8) -> str:
 
 def _table(random: Random, columns: dict[str, list[str]], rows: int) -> str:
     names = random.sample(list(columns), len(columns))
-    records = [",".join(random.choice(columns[name]) for name in names) + random.choice([""] * 12 + [",", "\n"]) for _ in range(rows)]
+    records = [
+        ",".join(random.choice(columns[name]) for name in names) + random.choice([""] * 12 + [",", "\n"])
+        for _ in range(rows)
+    ]
     return random.choice(["", "\ufeff", "\n"]) + random.choice(["\n", "\r\n"]).join([",".join(names), *records])
 
 
 def _uploads(random: Random) -> dict:
     ids = ["1", "01", "2", ""]
-    ledger = {"account_id": ids, "booked_on": ["2026-01-05", "2026-02-28", "2026-02-30", "20260105"], "category": ["a", "A", '"x|y"', ""], "amount": CELLS[:5] + [""]}
+    ledger = {
+        "account_id": ids,
+        "booked_on": ["2026-01-05", "2026-02-28", "2026-02-30", "20260105"],
+        "category": ["a", "A", '"x|y"', ""],
+        "amount": CELLS[:5] + [""],
+    }
     mixed = {name: random.sample(CELLS, 2) for name in ("a", '"b,c"', "", "a ")}
-    others = {name: _table(random, mixed, 4) for name in ("1 a.csv", "1-a.CSV", "sub/1_a.csv", "库存.v2.csv", "notes.txt")}
+    others = {
+        name: _table(random, mixed, 4) for name in ("1 a.csv", "1-a.CSV", "sub/1_a.csv", "库存.v2.csv", "notes.txt")
+    }
     return others | {
         "ledger.csv": _table(random, ledger, 25),
         "accounts.csv": _table(random, {"account_id": ids, "segment": ["s", "t", ""]}, 5),
@@ -121,7 +162,8 @@ def _feeds(random: Random) -> dict:
         "<title>A &amp;\n  B</title><summary><![CDATA[ x < y ]]></summary>",
         "<published>2025-02-03T04:05:06Z</published><updated>2025-02-30T00:00:00Z</updated>",
         '<author><name> Ann </name></author><author><name/></author><category term="cs"/><category/>',
-        '<link rel="alternate" href="a1"/><link rel="alternate" href="a2"/><link rel="alternate" title="pdf" href="p"/>',
+        '<link rel="alternate" href="a1"/><link rel="alternate" href="a2"/>'
+        '<link rel="alternate" title="pdf" href="p"/>',
         '<title xmlns="urn:other">Not this</title>',
     ]
     entries = "".join(f"<entry>{''.join(random.sample(parts, random.randint(0, 6)))}</entry>" for _ in range(5))
@@ -131,7 +173,12 @@ def _feeds(random: Random) -> dict:
 
 def _reports(random: Random) -> dict:
     days = [(some_date(random) or "").strip() for _ in range(6)]
-    policies = {"title": ["a", "b"], "country": ["中国", " 中国", "美国", "挪威", ""], "issued_on": days, "policy_type": ["tax", ""]}
+    policies = {
+        "title": ["a", "b"],
+        "country": ["中国", " 中国", "美国", "挪威", ""],
+        "issued_on": days,
+        "policy_type": ["tax", ""],
+    }
     return {
         "policies.csv": _table(random, policies, 20),
         "sections/01_chapter.md": _text(random, CHAPTER_LINES, 200),
@@ -143,28 +190,64 @@ def _reports(random: Random) -> dict:
 
 
 def _json_lines(random: Random, fields: dict[str, list], count: int) -> str:
-    records = [spoiled_json(random, {name: random.choice(values) for name, values in fields.items()}, 0.02) for _ in range(count)]
+    records = [
+        spoiled_json(random, {name: random.choice(values) for name, values in fields.items()}, 0.02)
+        for _ in range(count)
+    ]
     return "\n".join([*records, "", "# comment", "[1]"])
 
 
 def _evals(random: Random) -> dict:
     pick, files = random.choice, {}
     for trial in {f"eval-{pick('12x')}/{pick(['a', 'b', 'c'])}/run-{pick('12')}" for _ in range(random.randint(1, 12))}:
-        grading = {"summary": {"pass_rate": random.random()}, "timing": {"total_duration_seconds": pick([0, 2.5])}, "execution_metrics": {"output_chars": 70}}
+        grading = {
+            "summary": {"pass_rate": random.random()},
+            "timing": {"total_duration_seconds": pick([0, 2.5])},
+            "execution_metrics": {"output_chars": 70},
+        }
         files[f"{trial}/{pick(['grading'] * 6 + ['notes'])}.json"] = spoiled_json(random, grading, 0.08)
-        files[f"{trial}/timing.json"] = spoiled_json(random, {"total_duration_seconds": 9, "total_tokens": pick([0, 500])}, 0.1)
-    trials = {"iteration": [1, 2, 3], "query": ["a", "A", "b", "c", "d", ""], "should_trigger": [True, False], "triggered": [True, False, None]}
+        files[f"{trial}/timing.json"] = spoiled_json(
+            random, {"total_duration_seconds": 9, "total_tokens": pick([0, 500])}, 0.1
+        )
+    trials = {
+        "iteration": [1, 2, 3],
+        "query": ["a", "A", "b", "c", "d", ""],
+        "should_trigger": [True, False],
+        "triggered": [True, False, None],
+    }
     return files | {"trigger_trials.jsonl": _json_lines(random, trials, pick([1, 50, 50]))}
 
 
 def _benchmarks(random: Random) -> dict:
     times, flags = [0, 3, -1.5, *(random.random() * 900 for _ in range(9))], [True, True, True, False]
-    sandbox = {"provider": ["a", "b"], "scenario": ["s"], "workload": ["w"], "concurrency": [1, 4], "success": flags, "warm_hit": flags}
-    storage = {"backend": ["a", "b"], "scenario": ["s"], "snapshot_frequency": [1], "update_count": [2], "payload_bytes": [3]}
-    storage |= {"mode": ["full", "delta"], "repetition": [1, 2, 3, None], "success": flags, "profiled": [False] * 7 + [True]}
+    sandbox = {
+        "provider": ["a", "b"],
+        "scenario": ["s"],
+        "workload": ["w"],
+        "concurrency": [1, 4],
+        "success": flags,
+        "warm_hit": flags,
+    }
+    storage = {
+        "backend": ["a", "b"],
+        "scenario": ["s"],
+        "snapshot_frequency": [1],
+        "update_count": [2],
+        "payload_bytes": [3],
+    }
+    storage |= {
+        "mode": ["full", "delta"],
+        "repetition": [1, 2, 3, None],
+        "success": flags,
+        "profiled": [False] * 7 + [True],
+    }
     return {
-        "sandbox.jsonl": _json_lines(random, sandbox | {f"{phase}_ms": times for phase in ("acquire", "run", "release", "total")}, 40),
-        "checkpoint-1.jsonl": _json_lines(random, storage | {"write_total_ms": times, "logical_checkpoint_bytes": [0, 0, 0, 8]}, 40),
+        "sandbox.jsonl": _json_lines(
+            random, sandbox | {f"{phase}_ms": times for phase in ("acquire", "run", "release", "total")}, 40
+        ),
+        "checkpoint-1.jsonl": _json_lines(
+            random, storage | {"write_total_ms": times, "logical_checkpoint_bytes": [0, 0, 0, 8]}, 40
+        ),
         "checkpoint-x.jsonl": _json_lines(random, storage, 10),
     }
 
@@ -173,17 +256,31 @@ def _package(random: Random) -> dict:
     pick = random.choice
     name = pick(["chart-maker", "data-maker", "data-REPORT", "report-search", "slide", "a--b", "a" * 65, ""])
     description = pick(["Chart data (raw) and DATA", "Web search", "x" * 1025, ""])
-    header = pick([f"---\nname: {name}\ndescription:{description} \nname: second\n---\n"] * 8 + ["---\nname: open\n", "---\n---", " ---\n---\n"])
+    header = pick(
+        [f"---\nname: {name}\ndescription:{description} \nname: second\n---\n"] * 8
+        + ["---\nname: open\n", "---\n---", " ---\n---\n"]
+    )
     lines = SKILL_LINES + SECRET_LINES
     manifest = (header + "\n".join(random.choices(lines[:6], k=pick([0, 1, 3])))).replace("\n", pick(["\n", "\r\n"]))
-    optional = {path: _text(random, lines) for path in ("references/a.md", "scripts/run.sh", "sub/SKILL.md", "evals/fixtures/x/SKILL.md", ".env")}
-    optional |= {"assets/logo.png": b"\x89PNG\0", "bin/tool": pick([b"\x7fELF", b"MZ", b"PK\x03\x04"]), "a/.git/config": "", "assets/.env": None}
+    optional = {
+        path: _text(random, lines)
+        for path in ("references/a.md", "scripts/run.sh", "sub/SKILL.md", "evals/fixtures/x/SKILL.md", ".env")
+    }
+    optional |= {
+        "assets/logo.png": b"\x89PNG\0",
+        "bin/tool": pick([b"\x7fELF", b"MZ", b"PK\x03\x04"]),
+        "a/.git/config": "",
+        "assets/.env": None,
+    }
     optional["evals/evals.json"] = pick(["[1, 2]", '{"evals": [{}]}', '{"evals": 3}', "[1"])
-    return {pick(["SKILL.md"] * 12 + ["skill.md"]): pick([manifest] * 12 + [b"\xff"])} | dict(random.sample(list(optional.items()), pick([0, 2, 5])))
+    return {pick(["SKILL.md"] * 12 + ["skill.md"]): pick([manifest] * 12 + [b"\xff"])} | dict(
+        random.sample(list(optional.items()), pick([0, 2, 5]))
+    )
 
 
 def _workspace(random: Random) -> dict:
-    paths = "a.py b.md c.PY src/d.py src/build/e.py out/f.md build logs x.PNG .env .envrc .env.local/g.py My_Token.md k.pem/h dist/i.md"
+    paths = "a.py b.md c.PY src/d.py src/build/e.py out/f.md build logs x.PNG .env .envrc"
+    paths += " .env.local/g.py My_Token.md k.pem/h dist/i.md"
     text = ["# TODO one", "中fixme", "todos", "todo " + "😀" * 196, "todo " * 401, "a", "b", "c", ""]
 
     def content() -> str | bytes | None:
@@ -208,7 +305,14 @@ def _rows(random: Random, area: str, folder: str, version: str, files: dict) ->
 
 
 def build(random: Random) -> dict[str, list[dict]]:
-    makers = {"upload": _uploads, "feed": _feeds, "report": _reports, "eval": _evals, "bench": _benchmarks, "package": _package}
+    makers = {
+        "upload": _uploads,
+        "feed": _feeds,
+        "report": _reports,
+        "eval": _evals,
+        "bench": _benchmarks,
+        "package": _package,
+    }
     makers |= {"log": lambda r: {"gateway.log": _text(r, LOG_LINES, 30), "old.log": b"\xff"}, "workspace": _workspace}
     rows = [
         row

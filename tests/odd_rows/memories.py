@@ -5,15 +5,32 @@ from random import Random
 
 from tests.odd_rows.values import BAD_TIMES, BLANKS, START, TIMES, spoiled_json
 
-MEMORIES = {("ann", "default"): 190, ("ann", "analyst"): 99, ("bo", "default"): 30, ("cy", "default"): 2, ("new", "default"): 0}
+MEMORIES = {
+    ("ann", "default"): 190,
+    ("ann", "analyst"): 99,
+    ("bo", "default"): 30,
+    ("cy", "default"): 2,
+    ("new", "default"): 0,
+}
 SAME_IN_ANY_CASE = ["Straße", " STRASSE", "ΟΔΟΣ", "οδοσ", "ısı", "ISI"]
-CONTENTS = ["Likes PYTHON & <tea>", "漢字かな한" * 9, "Uploaded two big files", "file  upload", "reuploaded file", "long " * 500]
+CONTENTS = [
+    "Likes PYTHON & <tea>",
+    "漢字かな한" * 9,
+    "Uploaded two big files",
+    "file  upload",
+    "reuploaded file",
+    "long " * 500,
+]
 CATEGORIES = ["preference"] * 4 + ["goal", " goal", "Goal", "knowledge", "correction", " correction ", "", None]
 CONFIDENCES = [0.9, 0.9, 0.7, 0.69, 0.285, 0.845, 1.5, -1.0, -0.0, None, math.nan, math.inf]
 
 
 def _content(random: Random) -> str:
-    return random.choice([f"fact {random.randrange(400)} about python" + " etc" * random.randrange(30)] * 12 + SAME_IN_ANY_CASE + CONTENTS)
+    return random.choice(
+        [f"fact {random.randrange(400)} about python" + " etc" * random.randrange(30)] * 12
+        + SAME_IN_ANY_CASE
+        + CONTENTS
+    )
 
 
 def _fact(random: Random, memory: tuple[str, str], number: int) -> dict:
@@ -40,7 +57,12 @@ def _reply(random: Random, size: int) -> str | None:
 
     def proposal() -> dict:
         confidence, days = pick([0.7, 0.9, 1, 3, 0.69, "0.85", "high"]), pick([30, 45.9, 0.5, -2, 5000, "7"])
-        return {"content": _content(random), "category": pick(CATEGORIES), "confidence": confidence, "expected_valid_days": days}
+        return {
+            "content": _content(random),
+            "category": pick(CATEGORIES),
+            "confidence": confidence,
+            "expected_valid_days": days,
+        }
 
     merged = {"content": pick([" merged ", "merged", " "]), "category": "goal", "confidence": pick([None, 0.6, 0.8, 2])}
     update = {
@@ -50,16 +72,31 @@ def _reply(random: Random, size: int) -> str | None:
         "factsToRemove": ids(pick([0, 0, 3])),
         "staleFactsToRemove": [{"id": key} for key in ids(8)],
         "staleFactsToExtend": [{"id": key, "extend_by_days": pick([0, 0.9, 1, 90.5, 4000, 1e30])} for key in ids(8)],
-        "factsToConsolidate": [{"sourceIds": [*ids(pick([1, 2, 2, 2, 3, 9])), ""], "consolidated": merged} for _ in range(3)] * 2,
+        "factsToConsolidate": [
+            {"sourceIds": [*ids(pick([1, 2, 2, 2, 3, 9])), ""], "consolidated": merged} for _ in range(3)
+        ] * 2,
     }
     frame = pick(["{}", "{}", "```json\n{}\n```", 'Like {{"user": 1}}, or {{ this: {} Done.', '{{"outer": {}}}'])
-    return pick([frame.format(spoiled_json(random, update, 0.02))] * 15 + [None, '{"user": NaN, "history": 1, "newFacts": []}'])
+    return pick(
+        [frame.format(spoiled_json(random, update, 0.02))] * 15 + [None, '{"user": NaN, "history": 1, "newFacts": []}']
+    )
 
 
 def build(random: Random) -> dict[str, list[dict]]:
-    facts = [_fact(random, memory, n) for memory, size in (MEMORIES | {("idle", "default"): 120}).items() for n in range(size)]
+    facts = [
+        _fact(random, memory, n)
+        for memory, size in (MEMORIES | {("idle", "default"): 120}).items()
+        for n in range(size)
+    ]
     updates = [
-        {"update_id": n * 7, "user_id": user, "agent_name": agent, "thread_id": "t1", "reply": _reply(random, size), "created_at": START}
+        {
+            "update_id": n * 7,
+            "user_id": user,
+            "agent_name": agent,
+            "thread_id": "t1",
+            "reply": _reply(random, size),
+            "created_at": START,
+        }
         for n, ((user, agent), size) in enumerate(random.choices(list(MEMORIES.items()), k=45))
     ]
     return {"memory_facts": facts, "memory_updates": updates}

@@ -5,12 +5,66 @@ from random import Random
 
 from tests.odd_rows.values import BLANKS, joined, some_date
 
-NAMES = ["Acme Ltd", "ACME LTD", "Birch Inc", "Zinc Works", "华星有限公司", "北岭大学", "Tern Institute", "Élan", "甲", "x", "😀 Ltd", "ｚ Inc"]
-CODES = ["G06F16/00", "G06F3/01", "D01F9/12", "C08J5/24", "B29C70/00", "H01M4/02", "A61K9/00", "g06f1/00", "G06", "Z99X1/00"]
+NAMES = [
+    "Acme Ltd",
+    "ACME LTD",
+    "Birch Inc",
+    "Zinc Works",
+    "华星有限公司",
+    "北岭大学",
+    "Tern Institute",
+    "Élan",
+    "甲",
+    "x",
+    "😀 Ltd",
+    "ｚ Inc",
+]
+CODES = [
+    "G06F16/00",
+    "G06F3/01",
+    "D01F9/12",
+    "C08J5/24",
+    "B29C70/00",
+    "H01M4/02",
+    "A61K9/00",
+    "g06f1/00",
+    "G06",
+    "Z99X1/00",
+]
 CODES += ["H04L9/001234", "E04B1/0", "F16B2/00", "C01B32/05", " B65D1/00"]
-WORDS = ["Fibre", "precursor", "纤维", "prepreg", "implant", "电池", "LOWER COST", "提高强度", "longer life", "less", "energy", "the", "a"]
-NUMBERS = [*map(str, range(12)), "007", "+5", "-3", "5000", "9000", "2147483647", "2147483648", "3.5", " 12", "١٢", "7\n", "", None]
-COUNTERS = "cited refs claims family applicant_cnt inventor_cnt license_cnt transfer_cnt pledge_cnt lawsuit_cnt reexam_cnt invalid_cnt"
+WORDS = [
+    "Fibre",
+    "precursor",
+    "纤维",
+    "prepreg",
+    "implant",
+    "电池",
+    "LOWER COST",
+    "提高强度",
+    "longer life",
+    "less",
+    "energy",
+    "the",
+    "a",
+]
+NUMBERS = [
+    *map(str, range(12)),
+    "007",
+    "+5",
+    "-3",
+    "5000",
+    "9000",
+    "2147483647",
+    "2147483648",
+    "3.5",
+    " 12",
+    "١٢",
+    "7\n",
+    "",
+    None,
+]
+COUNTERS = "cited refs claims family applicant_cnt inventor_cnt license_cnt transfer_cnt"
+COUNTERS += " pledge_cnt lawsuit_cnt reexam_cnt invalid_cnt"
 
 
 def _filing(random: Random) -> dict:
@@ -23,7 +77,9 @@ def _filing(random: Random) -> dict:
         "ipc_codes": joined(random, CODES, ";", 4),
         "applicants_normal_stat": joined(random, NAMES, ","),
         "inventors": joined(random, ["Ann Lo", "ANN LO", "Bo Ek", "李四"], ";"),
-        "country_name_stat_ch": random.choice(["中国"] * 6 + [" 中国", "美国", "日本", "德国", "韩国", "CN", "China", "法国", *BLANKS]),
+        "country_name_stat_ch": random.choice(
+            ["中国"] * 6 + [" 中国", "美国", "日本", "德国", "韩国", "CN", "China", "法国", *BLANKS]
+        ),
         "province": random.choice(["岚省", "岚省", " 岚省", "泽省", *BLANKS]),
         "city": random.choice(["晏市", "晏市 ", "岳市", *BLANKS]),
         "family_id": random.choice([f"F{random.randrange(90)}"] * 8 + ["A1", " F1", *BLANKS]),
@@ -59,12 +115,25 @@ def build(random: Random) -> dict[str, list[dict]]:
     corpus += corpus[:20] + [row | {"cited_count": None, "title": "Other"} for row in corpus[20:40]]
     consortium = [f"Member {number}" for number in range(70)]
     corpus.append(_filing(random) | {"applicants_normal_stat": ",".join(consortium)})
-    corpus.append({"application_num": "bare", "application_date": "2020-01-01", "ipc_main": "Q00Q", "applicants_normal_stat": "Solo"})
+    corpus.append(
+        {
+            "application_num": "bare",
+            "application_date": "2020-01-01",
+            "ipc_main": "Q00Q",
+            "applicants_normal_stat": "Solo",
+        }
+    )
     holdings = [_holding(random) for _ in range(300)]
     holdings += [*holdings[:20], {"dataset": "unranked", "applicants": "No Codes"}]
     holdings.append(_holding(random) | {"applicants": ";".join(consortium), "patentees": "Member 3;Buyer"})
     chain = ["acme ltd", *(f"Holding {level}" for level in range(11))]
-    links = [*pairwise(chain), ("Birch Inc", "Ring A"), ("ring a", "Ring B"), ("Ring B ", "ring c"), ("Ring C", "Ring A")]
+    links = [
+        *pairwise(chain),
+        ("Birch Inc", "Ring A"),
+        ("ring a", "Ring B"),
+        ("Ring B ", "ring c"),
+        ("Ring C", "Ring A"),
+    ]
     links += [("ÉLAN", "Zed"), ("élan", "Holding 9"), ("甲", "甲"), ("x", " "), (None, "Zed"), ("Zinc Works", "北岭大学")]
     aliases = [{"alias_name": name, "parent_name": parent} for name, parent in links * 2]
     return {"patent_corpus": corpus, "patent_portfolios": holdings, "entity_aliases": aliases}

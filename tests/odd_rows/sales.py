@@ -21,7 +21,8 @@ HTML = [
     "wo<b>rd</b>\u00a0z<br/>",
 ]
 FRAMES = [
-    "<html><head><TITLE> A &quot;title&quot;\n</TITLE></head><body>out<article id=1>{}</article><article>2</article></body>",
+    "<html><head><TITLE> A &quot;title&quot;\n</TITLE></head>"
+    "<body>out<article id=1>{}</article><article>2</article></body>",
     "<title></title><BODY class=a>{}</BODY>after",
     "<title>Open {}",
     "<articles>{}</articles><body>unclosed",
@@ -63,9 +64,21 @@ def build(random: Random) -> dict[str, list[dict]]:
             }
             for key in range(400)
         ],
-        "customer": [{"c_custkey": key, "c_name": pick([f"C{key}", None]), "c_nationkey": pick([0, 1, 9, None])} for key in range(50)],
+        "customer": [
+            {"c_custkey": key, "c_name": pick([f"C{key}", None]), "c_nationkey": pick([0, 1, 9, None])}
+            for key in range(50)
+        ],
         "nation": [{"n_nationkey": key, "n_name": f"N{key}"} for key in range(2)],
-        "events": [{"event_id": key, "ts": _moment(random, 20), "event_type": pick(["view", "View", "buy", None])} for key in range(150)],
-        "documents": [{"doc_id": key, "text": joined(random, TERMS, " ", 12), "lang": pick(["en", "zh", None])} for key in range(40)],
-        "pages": [{"page_id": key, "html": pick(FRAMES).format("".join(random.choices(HTML, k=5))) if key else None} for key in range(80)],
+        "events": [
+            {"event_id": key, "ts": _moment(random, 20), "event_type": pick(["view", "View", "buy", None])}
+            for key in range(150)
+        ],
+        "documents": [
+            {"doc_id": key, "text": joined(random, TERMS, " ", 12), "lang": pick(["en", "zh", None])}
+            for key in range(40)
+        ],
+        "pages": [
+            {"page_id": key, "html": pick(FRAMES).format("".join(random.choices(HTML, k=5))) if key else None}
+            for key in range(80)
+        ],
     }

@@ -32,8 +32,10 @@ ANSWERS = [
     "```\n```",
     "<think>only</think>",
     "See [citation:A\n B](https://WWW.One.example:8443/a_(b)) and [Citation: source ](HTTP://me@two.example?x)",
-    "![citation:img](https://img.example/i) `[citation:code](https://code.example)` [citation:来源](https://www.one.example)",
-    "```\n[citation:hidden](https://no.example)\n```\n[citation:Later](https://www.one.example)\n```\n[citation:x](https://no.example)",
+    "![citation:img](https://img.example/i) `[citation:code](https://code.example)` "
+    "[citation:来源](https://www.one.example)",
+    "```\n[citation:hidden](https://no.example)\n```\n[citation:Later](https://www.one.example)"
+    "\n```\n[citation:x](https://no.example)",
     "かな한글漢字" * 450,
 ]
 

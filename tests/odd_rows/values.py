@@ -8,7 +8,16 @@ START = datetime(2026, 3, 18, 16, tzinfo=UTC)
 
 WRONG_TYPES = [None, 1, 1.5, True, "1", "", [], [1], {}, {"a": None}]
 BLANKS = [None, "", " ", "\t\r\n"]
-BAD_DATES = ["2023-02-29", "0000-01-01", "2024-3-9", " 2024-03-09", "2024-03/09", "２０２４-03-09", "2024-03-09\n", "2024-03-09 25:00:00"]
+BAD_DATES = [
+    "2023-02-29",
+    "0000-01-01",
+    "2024-3-9",
+    " 2024-03-09",
+    "2024-03/09",
+    "２０２４-03-09",
+    "2024-03-09\n",
+    "2024-03-09 25:00:00",
+]
 TIMES = [
     "2026-01-01T00:00:00Z",
     "2025-12-31T23:59:59.999999Z",

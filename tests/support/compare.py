@@ -36,5 +36,7 @@ def assert_same_rows(actual, expected) -> None:
         return exact, [f"{row[i]:.6e}" for i in inexact if i < len(row) and isinstance(row[i], int | float)]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        assert _same(got, wanted), f"{len(actual)} rows for {len(expected)}\n got  {got!r:.1500}\n want {wanted!r:.1500}"
+        assert _same(
+            got, wanted
+        ), f"{len(actual)} rows for {len(expected)}\n got  {got!r:.1500}\n want {wanted!r:.1500}"
     assert len(actual) == len(expected)

@@ -34,6 +34,9 @@ class Row(dict):
 class DataFolder:
     """The tables of a folder: `data.runs` is a list of rows, and `data.sql(...)` asks DuckDB."""
 
+    # True for a folder on which no query may come out empty, so that no comparison passes for lack of rows.
+    has_every_case = False
+
     def __init__(self, path: Path):
         self.path = str(path)
 

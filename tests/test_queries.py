@@ -1,9 +1,11 @@
 """Every named query against an independent statement of its result: DuckDB SQL or a brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from tallyforge.catalog import PACKAGES, all_queries, queries_of
 from tests.support.compare import assert_same_rows
@@ -35,22 +37,34 @@ SQL = _statements("tallyforge.{}.duckdb_sql", str.upper)
 BRUTE_FORCE = _statements("tests.brute_force.{}", str)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, data_folder, request):
+    """Runs the selected queries a few at a time in the background, since each is too small to occupy all cores."""
+
+    def run(name, folder):
+        return all_queries()[name](spark, folder.path).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
+    wanted = [(case["name"], data_folder(case["data"])) for case in cases]
+    pool = ThreadPoolExecutor(4)
+    futures = {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in wanted}
+    yield lambda name, folder: futures[name, folder].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_query_is_checked_in_one_way():
     assert sorted([*SQL, *BRUTE_FORCE, *CHECKED_BY_PROPERTIES]) == sorted(all_queries())
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_equals_sql(spark, data, name):
-    result, expected = all_queries()[name](spark, data.path), data.sql(SQL[name])
-    assert result.columns == expected.column_names
+def test_equals_sql(result_of, data, name):
+    result, expected = result_of(name, data), data.sql(SQL[name])
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
+    assert result.num_rows or not data.has_every_case
 
 
 @pytest.mark.parametrize("name", BRUTE_FORCE)
-def test_equals_brute_force(spark, data, name):
-    assert_same_rows(all_queries()[name](spark, data.path), BRUTE_FORCE[name](data))
-
-
-def test_odd_rows_give_every_query_something_to_return(odd):
-    assert [name for name, statement in SQL.items() if not odd.sql(statement).num_rows] == []
-    assert [name for name, compute in BRUTE_FORCE.items() if not list(compute(odd))] == []
+def test_equals_brute_force(result_of, data, name):
+    assert_same_rows(result_of(name, data), BRUTE_FORCE[name](data))
+    assert result_of(name, data).num_rows or not data.has_every_case
