@@ -1,4 +1,4 @@
-"""The command line: run any named query on a data folder."""
+"""Run a named query on a data folder of NAME.parquet tables, or a job on real files and folders."""
 
 import argparse
 import inspect
@@ -7,9 +7,16 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tallyforge.catalog import all_queries
+from tallyforge.packages.review import review_packages
+from tallyforge.plans.lineage import scratch_folder
 from tallyforge.session import create_session
 from tallyforge.sources.exports import check_export_path, export
+from tallyforge.sources.trees import scan_trees
+from tallyforge.tabular.analyst import query_files
+from tallyforge.workspaces.changes import report_changes, snapshot_trees
 
 
 def _instant(text: str) -> datetime:
@@ -28,28 +35,46 @@ def _option(annotation: object) -> dict:
     return {"type": {date: date.fromisoformat, datetime: _instant}.get(annotation, annotation)}
 
 
-def _parser(queries: dict[str, Callable]) -> argparse.ArgumentParser:
+def sql(spark: SparkSession, statement: str, files: Sequence[str], cache: str | None = None) -> DataFrame:
+    """Run SQL on CSV files, workbooks and folders of them; each file or sheet is a table under its own name."""
+    return query_files(spark, files, statement, cache or scratch_folder(spark, "uploads"))
+
+
+def compare_folders(spark: SparkSession, before: str, after: str, output: str | None = None) -> DataFrame:
+    """The files that differ between two mounted directories, with line counts and diffs."""
+    return report_changes(snapshot_trees(spark, before, after), output or scratch_folder(spark, "changes"))
+
+
+def review_folders(spark: SparkSession, packages: Sequence[str], output: str | None = None) -> DataFrame:
+    """Review the skill packages in some mounted directories."""
+    files = scan_trees(spark, {package: package for package in packages})
+    return review_packages(files, output or scratch_folder(spark, "reviews"))
+
+
+def _parser(commands: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyforge", description=__doc__)
-    commands = parser.add_subparsers(dest="query", required=True, metavar="QUERY")
-    for name, query in queries.items():
-        command = commands.add_parser(name, help=query.__doc__, description=query.__doc__)
-        command.add_argument("data_dir", help="the folder that holds the input tables as NAME.parquet")
+    choices = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in commands.items():
+        command = choices.add_parser(name, help=function.__doc__, description=function.__doc__)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, **_option(parameter.annotation))
+            else:
+                flag = "--" + parameter.name.replace("_", "-")
+                command.add_argument(flag, default=parameter.default, **_option(parameter.annotation))
         command.add_argument("--export", metavar="PATH", help="write the result to a new .csv, .json or .md folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if not exporting")
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, **_option(parameter.annotation))
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query; its own parameters are options, such as `--output` for the jobs that save tables."""
-    queries = all_queries()
-    options = vars(_parser(queries).parse_args(arguments))
-    query, export_to, rows = queries[options.pop("query")], options.pop("export"), options.pop("show")
+    """Run one command. Its parameters are the arguments, such as `--output` for the jobs that save tables."""
+    commands = {function.__name__: function for function in (sql, compare_folders, review_folders)} | all_queries()
+    options = vars(_parser(commands).parse_args(arguments))
+    command, export_to, rows = commands[options.pop("command")], options.pop("export"), options.pop("show")
     if export_to:
         check_export_path(export_to)
-    result = query(create_session(), **options)
+    result = command(create_session(), **options)
     if export_to:
         export(result, export_to)
     else:

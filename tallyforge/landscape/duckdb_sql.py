@@ -131,6 +131,25 @@ GEOGRAPHIC_FUNNEL = f"""
         AND parent.place[:parent.depth] = child.place[:child.depth - 1]
 """
 
+REGIONAL_PROFILES = f"""
+    WITH placed AS (
+        SELECT *, [country, {non_blank("province")}, {non_blank("city")}][:depth] AS place
+        FROM (SELECT *, unnest([0, 1, 2, 3]) AS depth FROM ({FILINGS}))
+        WHERE list_count(place) = depth
+    ), labels AS (
+        SELECT place, family, 'applicant' AS facet, unnest(applicants) AS label FROM placed
+        UNION SELECT place, family, 'subclass', unnest(subclasses) FROM placed
+        UNION SELECT place, family, 'patent_type', {non_blank("patent_type")} FROM placed
+        UNION SELECT place, family, 'legal_status', {non_blank("legal_status")} FROM placed
+    )
+    SELECT ['world', 'country', 'province', 'city'][len(place) + 1] AS level,
+           place[1] AS country, place[2] AS province, place[3] AS city, facet,
+           (row_number() OVER (PARTITION BY place, facet ORDER BY count(*) DESC, label))::INTEGER AS position,
+           label, count(*) AS families
+    FROM labels WHERE label NOTNULL GROUP BY place, facet, label
+    QUALIFY position <= 20
+"""
+
 APPLICANT_CONCENTRATION = f"""
     WITH mentions AS (SELECT country, family, unnest(applicants) AS applicant FROM ({FILINGS})), counts AS (
         SELECT country, applicant, count(DISTINCT family) AS families FROM mentions WHERE country NOTNULL GROUP BY ALL

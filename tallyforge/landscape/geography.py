@@ -2,28 +2,42 @@
 
 from pyspark.sql import DataFrame
 
-from tallyforge.functions.expressions import literal, named
+from tallyforge.functions.expressions import first_label, literal, named
 from tallyforge.functions.text import non_blank
 from tallyforge.functions.values import settled
 from tallyforge.operators.joins import join_on, with_scalars
 from tallyforge.operators.ranking import top_k
-from tallyforge.patents.corpus import COUNTRY, FAMILY, IS_INVENTION, IS_VALID, SUBCLASSES
+from tallyforge.operators.reshape import explode_facets
+from tallyforge.patents.corpus import APPLICANTS, COUNTRY, FAMILY, IS_INVENTION, IS_VALID, SUBCLASSES
 from tallyforge.plans.sharing import bind, fork
 
 LEVELS = ["world", "country", "province", "city"]
+_PLACE_COLUMNS = [
+    f"{literal(LEVELS)}[size(place)] AS level",
+    *(f"get(place, {index}) AS {level}" for index, level in enumerate(LEVELS[1:])),
+]
+
+# Facet -> the labels that a corpus row has in it.
+PROFILE_FACETS = {
+    "applicant": APPLICANTS,
+    "subclass": SUBCLASSES,
+    "patent_type": f"array({non_blank('patent_type')})",
+    "legal_status": f"array({non_blank('legal_status')})",
+}
+
+
+def _by_place(corpus: DataFrame) -> DataFrame:
+    """Each row once per level at which it counts. A `place` is the path from the country down; the world's is empty."""
+    named_places = bind(corpus, places=f"array({COUNTRY}, {non_blank('province')}, {non_blank('city')})")
+    deepest = first_label(((f"places[{depth}] IS NULL", depth) for depth in range(3)), 3)
+    levels = named_places.selectExpr("*", f"{FAMILY} AS family", f"explode(sequence(0, {deepest})) AS depth")
+    return levels.selectExpr("*", "slice(places, 1, depth) AS place")
 
 
 def funnel(corpus: DataFrame) -> DataFrame:
     """Distinct families at world, country, province and city level, each with its share of the level above."""
-    places = f"array({COUNTRY}, {non_blank('province')}, {non_blank('city')}, NULL)"
-    mentions = (
-        bind(corpus, places=places)
-        .selectExpr("*", "explode(sequence(0, size(array_compact(places)))) AS depth")
-        .selectExpr("slice(places, 1, depth) AS place", f"{FAMILY} AS family", "legal_status", "patent_type")
-        .where("size(array_compact(place)) = size(place)")
-        .groupBy("place", "family")
-        .agg(*named(valid=f"bool_or({IS_VALID})", invention=f"bool_or({IS_INVENTION})"))
-    )
+    flags = named(valid=f"bool_or({IS_VALID})", invention=f"bool_or({IS_INVENTION})")
+    mentions = _by_place(corpus).groupBy("place", "family").agg(*flags)
     # The world has a row even when the corpus is empty.
     world = corpus.sparkSession.sql("SELECT array() AS place, NULL AS family, false AS valid, false AS invention")
     measures = named(
@@ -33,8 +47,7 @@ def funnel(corpus: DataFrame) -> DataFrame:
     parents = counts.selectExpr("place AS parent", "families AS parent_families")
     children = counts.selectExpr("*", "if(size(place) > 0, slice(place, 1, size(place) - 1), NULL) AS parent")
     return join_on(children, parents, ["parent"], "left").selectExpr(
-        f"{literal(LEVELS)}[size(place)] AS level",
-        *(f"get(place, {index}) AS {level}" for index, level in enumerate(LEVELS[1:])),
+        *_PLACE_COLUMNS,
         "families",
         "valid_families",
         "invention_families",
@@ -42,6 +55,14 @@ def funnel(corpus: DataFrame) -> DataFrame:
     )
 
 
+def regional_profiles(corpus: DataFrame, top: int = 20) -> DataFrame:
+    """The leading applicants, subclasses, patent types and legal states of every place in the `funnel`."""
+    labels = explode_facets(_by_place(corpus), ["place", "family"], PROFILE_FACETS).where("label IS NOT NULL")
+    counts = labels.groupBy("place", "facet", "label").agg(*named(families="count(DISTINCT family)"))
+    leaders = top_k(counts, ["place", "facet"], "families DESC, label", top)
+    return leaders.selectExpr(*_PLACE_COLUMNS, "facet", "position", "label", "families")
+
+
 def regional_gaps(corpus: DataFrame, hot_count: int = 10) -> DataFrame:
     """For each province and each of the world's largest subclasses, its local share against the world's share."""
     # A null province stands for the world and a null subclass for all technology, so one count gives all totals.

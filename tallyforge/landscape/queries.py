@@ -128,6 +128,11 @@ def geographic_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.funnel(_corpus(spark, data_dir))
 
 
+def regional_profiles(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The leading applicants, subclasses, patent types and legal states of the world and of every place in it."""
+    return geography.regional_profiles(_corpus(spark, data_dir), top)
+
+
 def technology_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each province is under-represented in the world's ten largest subclasses."""
     return geography.regional_gaps(_corpus(spark, data_dir))

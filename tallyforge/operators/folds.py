@@ -9,20 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_OUTPUT_BATCH = 1024
+_BATCH_ROWS = 1024
 
 
-def expand_rows(df: DataFrame, keys: Sequence[str], expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def expand_rows(
+    df: DataFrame,
+    keys: Sequence[str],
+    expand: Callable[..., Iterable[tuple]],
+    schema: str,
+    batch_rows: int = _BATCH_ROWS,
+) -> DataFrame:
     """Call `expand` with the non-key columns of each row, and return its tuples behind the key columns.
 
-    For formats that Spark has no function for. Select only the columns that are needed first.
+    For what Spark has no function for. Select only the columns that are needed first, and lower `batch_rows` if the
+    results are large.
     """
     width = len(keys)
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
         return (row[:width] + result for row in rows for result in expand(*row[width:]))
 
-    return _map_rows(df, keys, run, schema)
+    return _map_rows(df, keys, run, schema, batch_rows)
 
 
 def fold_in_order(
@@ -41,16 +48,16 @@ def fold_in_order(
         for key, group in groupby(rows, lambda row: row[:width]):
             yield from (key + result for result in fold(record(row[width:]) for row in group))
 
-    return _map_rows(df.repartition(*keys).sortWithinPartitions(*keys, *order), keys, run, schema)
+    return _map_rows(df.repartition(*keys).sortWithinPartitions(*keys, *order), keys, run, schema, _BATCH_ROWS)
 
 
-def _map_rows(df: DataFrame, keys: Sequence[str], run: Callable[[Iterator], Iterator], schema: str) -> DataFrame:
+def _map_rows(df: DataFrame, keys: Sequence[str], run: Callable, schema: str, batch_rows: int) -> DataFrame:
     output = StructType([df.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
     arrow_schema = to_arrow_schema(output)
 
     def run_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for chunk in batched(run(rows), _OUTPUT_BATCH):
+        for chunk in batched(run(rows), batch_rows):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     keys_first = [*keys, *(column for column in df.columns if column not in keys)]

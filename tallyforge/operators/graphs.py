@@ -2,25 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import literal, named
 from tallyforge.operators.joins import join_on
-from tallyforge.plans.lineage import checkpoint
+from tallyforge.plans.lineage import checkpoint, checkpoint_and_count
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 _BYTES_PER_RANK = 48
 _ITERATIONS_PER_CHECKPOINT = 4
 
 
-def checkpoint_and_count(df: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """Checkpoint the rows and, in the same pass, count those that meet a condition."""
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, *named(hits=f"count_if({condition})")))
-    return saved, observation.get.get("hits", 0)
-
-
 def resolve_roots(links: DataFrame) -> DataFrame:
     """Follow `name` -> `parent` links, one per name, to the end: (`name`, `root`, `hops`).
 

@@ -3,7 +3,9 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from tallyforge.functions.expressions import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,3 +28,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, for loops and for jobs with several actions."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def checkpoint_and_count(df: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and, in the same pass, count those that meet a condition."""
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, *named(hits=f"count_if({condition})")))
+    return saved, observation.get.get("hits", 0)

@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from json import loads
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions import json
 from tallyforge.functions.expressions import literal
 from tallyforge.plans.sharing import bind
+from tallyforge.sources.storage import Location
 
 
 @dataclass(frozen=True)
@@ -29,6 +31,11 @@ PRICES = (
 BUCKET_COUNTERS = ["input_tokens", "output_tokens", "total_tokens", "cache_read_tokens"]
 
 
+def load_prices(spark: SparkSession, path: str | None) -> Sequence[Price]:
+    """A price list from a JSON file that lists objects with the fields of `Price`; PRICES without a path."""
+    return PRICES if path is None else [Price(**entry) for entry in loads(Location(spark, path).read_text())]
+
+
 def clamp_cached(cached: str, input_tokens: str) -> str:
     """Cache reads are a part of the input, whatever the provider reported."""
     return f"greatest(least({cached}, {input_tokens}), 0)"

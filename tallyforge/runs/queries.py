@@ -13,10 +13,12 @@ IDLE_BEFORE = datetime(2026, 2, 1, tzinfo=UTC)
 LOCAL_OFFSET_MINUTES = 480
 
 
-def event_usage_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def event_usage_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, price_list: str | None = None
+) -> DataFrame:
     """From the raw event log to a saved report of tokens and cost per owner, day and model."""
-    events = read_table(spark, data_dir, "run_events", spread=True)
-    return metering.refresh_usage_report(events, output or scratch_folder(spark, "usage"))
+    events, prices = read_table(spark, data_dir, "run_events", spread=True), pricing.load_prices(spark, price_list)
+    return metering.refresh_usage_report(events, output or scratch_folder(spark, "usage"), prices)
 
 
 def run_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -25,9 +27,10 @@ def run_rollup(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return metering.save_rollups(events, output or scratch_folder(spark, "rollups"))
 
 
-def run_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_costs(spark: SparkSession, data_dir: str, price_list: str | None = None) -> DataFrame:
     """Price every run from its per-model usage, with cache discounts and a fallback for old rows."""
-    return pricing.with_costs(read_table(spark, data_dir, "runs")).selectExpr("run_id", "basis", "cost")
+    priced = pricing.with_costs(read_table(spark, data_dir, "runs"), pricing.load_prices(spark, price_list))
+    return priced.selectExpr("run_id", "basis", "cost")
 
 
 def run_listing(

@@ -31,13 +31,13 @@ _SECRET_NAME = r"(?:api[_-]?key|token|secret|password|passwd|authorization|cooki
 # Left to the bearer mask, which keeps the scheme readable.
 _BEARER_HEADER = r"\s*[\w.-]*authorization[\w.-]*\s*:\s*bearer "
 
-# Applied in this order.
+# Applied in this order. Matching only from the start of a word keeps long blobs from taking quadratic time.
 MASKS = (
     Mask("home_path", r"(?<![\w.-])(/Users/|/home/)[^/\s:]+", "/", "<user>", any_case=False),
     Mask("windows_home_path", r"([A-Z]:\\Users\\)[^\\\s:]+", ":\\", "<user>"),
-    Mask("url_login", r"([a-z][\w+.-]*://)[^/?#\s@]+(?=@)", "@"),
+    Mask("url_login", r"(?<![\w+.-])([\d_+.-]*+[a-z][\w+.-]*+://)[^/?#\s@]++(?=@)", "@"),
     Mask("url_parameter", rf"([?&][\w.-]*{_SECRET_NAME}[\w.-]*=)[^&\s#]+", "="),
-    Mask("command_flag", rf"(--?[\w.-]*{_SECRET_NAME}[\w.-]*=)\S+", "="),
+    Mask("command_flag", rf"(?<![\w.-])([\w.]*+-[\w.-]*{_SECRET_NAME}[\w.-]*=)\S+", "="),
     Mask("assignment", rf"^(\w*{_SECRET_NAME}\w*\s*=\s*).+", "="),
     Mask("setting", rf"^(?!{_BEARER_HEADER})(\s*[\w.-]*(?:{_SECRET_NAME}|private[_-]?key)[\w.-]*\s*:\s*).+", ":"),
     Mask("bearer_token", r"(Bearer\s+)[\w.~+/=-]+", ""),
@@ -76,7 +76,7 @@ def mask_hits(redacted: DataFrame) -> DataFrame:
 def redact_logs(files: DataFrame, output: str) -> DataFrame:
     """Save the redacted copies as the file table `logs` under `output`, beside the hits per mask; return the lines.
 
-    `sources.files.write_trees` unpacks the copies that are to be shared.
+    `sources.trees.write_trees` unpacks the copies that are to be shared.
     """
     spark = files.sparkSession
     redacted = checkpoint(redact_lines(files))

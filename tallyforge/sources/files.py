@@ -3,19 +3,12 @@
 Every file job works on this shape, whether the bytes come from a stored table or from real folder trees.
 """
 
-import os
-from collections.abc import Collection, Iterator, Mapping, Sequence
-from datetime import UTC, datetime
-from functools import reduce
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tallyforge.functions import text
 from tallyforge.functions.expressions import literal, named
-from tallyforge.operators.graphs import checkpoint_and_count
 from tallyforge.plans.sharing import bind
 from tallyforge.session import configure
 from tallyforge.sources.storage import Location
@@ -25,14 +18,10 @@ FILE_NAME = "substring_index(path, '/', -1)"
 HAS_TEXT = "(link_target IS NULL AND is_valid_utf8(string(content)) AND NOT contains(content, X'00'))"
 TEXT = f"if({HAS_TEXT}, string(if(startswith(content, X'EFBBBF'), substring(content, 4), content)), NULL)"
 
-_ENTRY_SCHEMA = "folder STRING, root STRING, path STRING, is_folder BOOLEAN"
-_FILE_SCHEMA = "folder STRING, path STRING, modified_at TIMESTAMP, link_target STRING, content BINARY"
-_BATCH_BYTES = 16 << 20
 
-
-def stored_area(spark: SparkSession, data_dir: str, area: str, spread: bool = False) -> DataFrame:
+def stored_area(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
     """The current files of one area of the `stored_files` table."""
-    files = read_table(spark, data_dir, "stored_files", spread)
+    files = read_table(spark, data_dir, "stored_files")
     return files.where(f"area = {literal(area)} AND version = 'current'").drop("area", "version")
 
 
@@ -66,7 +55,7 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
     """The files below `root` on any file system that Spark reads; each directory directly under it is a `folder`.
 
     Spark's listing passes over empty files and names that start with '.' or '_', and follows links. Where those
-    matter, as in security scans, use `scan_trees`.
+    matter, as in security scans, use `trees.scan_trees`.
     """
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
     relative = f"substring(path, {len(prefix) + 1})"
@@ -86,78 +75,3 @@ def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([str(path) for path in paths])
     return files.selectExpr("path", "modificationTime AS modified_at", "string(NULL) AS link_target", "content")
-
-
-def scan_trees(spark: SparkSession, roots: Mapping[str, str], skip: Collection[str] = ()) -> DataFrame:
-    """Every file of the given trees (folder name -> directory) on a volume that all executors have mounted.
-
-    Hidden and empty files are included, links are recorded and never followed, and directories named in `skip` are
-    not entered. A file that cannot be read has null content. The executors list the trees level by level, so one
-    huge tree is shared out like many small ones.
-    """
-    cores = configure(spark).sparkContext.defaultParallelism
-    level = spark.createDataFrame([(name, str(root), "", True) for name, root in roots.items()], _ENTRY_SCHEMA)
-    levels, folders, skipped = [level], len(roots), frozenset(skip)
-    while folders:
-        children = level.where("is_folder").repartition(cores).mapInArrow(lambda b: _list(b, skipped), _ENTRY_SCHEMA)
-        level, folders = checkpoint_and_count(children, "is_folder")
-        levels.append(level)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_FILE_SCHEMA))
-    entries = reduce(DataFrame.union, levels).where("NOT is_folder").repartition(cores)
-    return entries.mapInArrow(lambda batches: _read(batches, arrow_schema), _FILE_SCHEMA)
-
-
-def write_trees(files: DataFrame, root: str) -> None:
-    """Unpack a file table into the new directory `root`, on a volume that all executors have mounted.
-
-    Links are not recreated, and a path that would leave `root` fails the job.
-    """
-    root = os.path.abspath(root)
-    os.makedirs(root)
-
-    def write(rows: Iterator) -> None:
-        for folder, path, content in rows:
-            target = os.path.normpath(os.path.join(root, folder, path))
-            if not target.startswith(root + os.sep):
-                raise ValueError(f"{path!r} of {folder!r} lies outside the tree")
-            os.makedirs(os.path.dirname(target), exist_ok=True)
-            with open(target, "wb") as file:
-                file.write(content)
-
-    files.where("link_target IS NULL").selectExpr("folder", "path", "content").foreachPartition(write)
-
-
-def _list(batches: Iterator[pa.RecordBatch], skip: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    for parent in (row for batch in batches for row in batch.to_pylist()):
-        with os.scandir(os.path.join(parent["root"], parent["path"])) as entries:
-            children = [
-                parent | {"path": os.path.join(parent["path"], entry.name), "is_folder": is_folder}
-                for entry in entries
-                if (is_folder := entry.is_dir(follow_symlinks=False) and entry.name not in skip)
-                or entry.is_symlink()
-                or entry.is_file(follow_symlinks=False)
-            ]
-        if children:
-            yield pa.RecordBatch.from_pylist(children)
-
-
-def _read(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    files, size = [], 0
-    for entry in (row for batch in batches for row in batch.to_pylist()):
-        files.append(entry | _read_one(os.path.join(entry["root"], entry["path"])))
-        size += len(files[-1].get("content", b"")) + len(entry["path"])
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(files, schema)
-            files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, schema)
-
-
-def _read_one(path: str) -> dict:
-    try:
-        modified_at = datetime.fromtimestamp(os.lstat(path).st_mtime, UTC)
-        if os.path.islink(path):
-            return {"modified_at": modified_at, "link_target": os.readlink(path), "content": b""}
-        with open(os.open(path, os.O_RDONLY | os.O_NOFOLLOW), "rb") as file:
-            return {"modified_at": modified_at, "content": file.read()}
-    except OSError:
-        return {}

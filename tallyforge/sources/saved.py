@@ -7,18 +7,21 @@ folders that `SavedTable.folders` no longer lists can be expired by the storage'
 
 import json
 import uuid
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyforge.functions.expressions import quoted
 from tallyforge.operators.joins import join_on
+from tallyforge.operators.reshape import union_all
 from tallyforge.sources.storage import Location, count_numbered
 
-# An upsert writes only its own rows, until this many have piled up and the table is rewritten as a whole.
-MAX_PENDING_UPSERTS = 16
+# An append or upsert writes only its own rows. Once this many have piled up they are merged.
+MERGE_AFTER = 16
+
+_NO_FOLDERS = {"rows": [], "changes": [], "appends": 0}
 
 
 class SavedTable:
@@ -57,15 +60,23 @@ class SavedTable:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
-    def replace(self, rows: DataFrame, partition_by: str | None = None, batch_id: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
-        return self._commit(batch_id, lambda _: self._rewritten(rows, partition_by))
+        return self._commit(None, lambda _: self._rewritten(rows, partition_by))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows`, and return the whole table."""
-        return self._commit(
-            batch_id, lambda old: {"schema": rows.schema.jsonValue(), "rows": [*old["rows"], self._write(rows)]}
-        )
+
+        def change(old: dict) -> dict:
+            folders, appends = [*old["rows"], self._write(rows)], old["appends"] + 1
+            # Folders are merged the way a counter carries, so a row is rewritten only log(appends) times.
+            carry = appends
+            while carry % MERGE_AFTER == 0:
+                merged = self._read(folders[-MERGE_AFTER:], rows.schema).hint("rebalance")
+                folders[-MERGE_AFTER:], carry = [self._write(merged)], carry // MERGE_AFTER
+            return {"schema": rows.schema.jsonValue(), "rows": folders, "appends": appends}
+
+        return self._commit(batch_id, change)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, deletes: DataFrame | None = None) -> DataFrame:
         """Insert or replace `rows` by key, drop the other keys in `deletes`, and return the whole table."""
@@ -80,7 +91,7 @@ class SavedTable:
                 gone = deletes.selectExpr(*self.keys, "false AS _present")
                 changes = changes.unionByName(gone, allowMissingColumns=True)
             pending = {"keys": self.keys, "changes": [*old["changes"], self._write(changes)]}
-            if len(pending["changes"]) < MAX_PENDING_UPSERTS:
+            if len(pending["changes"]) < MERGE_AFTER:
                 return pending
             return self._rewritten(self._load(old | pending))
 
@@ -92,10 +103,10 @@ class SavedTable:
     def _manifest(self) -> dict:
         version = count_numbered(self.spark, self._manifest_path)
         if not version:
-            return {"version": 0, "batch_id": -1, "rows": [], "changes": []}
+            return _NO_FOLDERS | {"version": 0, "batch_id": -1}
         return json.loads(Location(self.spark, self._manifest_path(version)).read_text())
 
-    def _commit(self, batch_id: int | None, write) -> DataFrame:
+    def _commit(self, batch_id: int | None, write: Callable[[dict], dict]) -> DataFrame:
         manifest = self._manifest()
         if batch_id is None or batch_id > manifest["batch_id"]:
             progress = {} if batch_id is None else {"batch_id": batch_id}
@@ -109,21 +120,20 @@ class SavedTable:
         return folder
 
     def _rewritten(self, rows: DataFrame, partition_by: str | None = None) -> dict:
-        return {"schema": rows.schema.jsonValue(), "rows": [self._write(rows, partition_by)], "changes": []}
+        return _NO_FOLDERS | {"schema": rows.schema.jsonValue(), "rows": [self._write(rows, partition_by)]}
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _load(self, manifest: dict) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        base = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in manifest["rows"]))
+        base = self._read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
         if not manifest["changes"]:
-            return base.to(schema.toNullable())
-        keys = manifest["keys"]
-        reader = self.spark.read.schema(StructType(list(schema)).add("_present", "boolean"))
-        changes = reduce(
-            DataFrame.union,
-            (
-                reader.parquet(f"{self.path}/{folder}").selectExpr(*keys, "struct(*) AS _row", f"{age} AS _age")
-                for age, folder in enumerate(manifest["changes"])
-            ),
+            return base
+        keys, flagged = manifest["keys"], StructType(list(schema)).add("_present", "boolean")
+        changes = union_all(
+            self._read([folder], flagged).selectExpr(*keys, "struct(*) AS _row", f"{age} AS _age")
+            for age, folder in enumerate(manifest["changes"])
         )
         latest = changes.groupBy(*keys).agg(F.expr("max_by(_row, struct(_age, _row._present)) AS _row"))
         untouched = join_on(base, changes.selectExpr(*keys), keys, "anti")

@@ -86,6 +86,20 @@ def message_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def filter_events(
+    events: DataFrame,
+    user_id: str | None = None,
+    event_types: Sequence[str] | None = None,
+    task_id: str | None = None,
+    after_seq: int | None = None,
+) -> DataFrame:
+    """The events that pass all given filters, with the `task_id` of their metadata. The cursor is exclusive."""
+    compared = {"user_id =": user_id, "task_id =": task_id, "seq >": after_seq}
+    conditions = [f"{test} {literal(value)}" for test, value in compared.items() if value is not None]
+    conditions += [] if event_types is None else [one_of("event_type", event_types)]
+    return bind(events, task_id=json.string(json.parse("event_metadata"), "$.task_id")).where(all_of(conditions))
+
+
 def subtask_events(
     events: DataFrame,
     page_size: int = 500,
@@ -95,14 +109,9 @@ def subtask_events(
     after_seq: int | None = None,
 ) -> DataFrame:
     """Each delegated task's events in order, in pages, with the time since its first. Filters apply before paging."""
-    filters = {"user_id =": user_id, "task_id =": task_id, "seq >": after_seq}
-    tagged = bind(
-        events.where(one_of("event_type", event_types)), task_id=json.string(json.parse("event_metadata"), "$.task_id")
-    )
     columns = ["thread_id", "seq", "run_id", "task_id", "event_type"]
-    chosen = tagged.where(
-        all_of(["task_id != ''", *(f"{test} {literal(value)}" for test, value in filters.items() if value is not None)])
-    ).selectExpr(*columns, "created_at")
+    filtered = filter_events(events, user_id, event_types, task_id, after_seq)
+    chosen = filtered.where("task_id != ''").selectExpr(*columns, "created_at")
     placed = look_back(chosen, [*RUN, "task_id"], ["seq"], position=row_number(), began=first_value("created_at"))
     return placed.selectExpr(
         *columns,

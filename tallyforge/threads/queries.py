@@ -1,5 +1,7 @@
 """Conversation jobs over a data folder with `run_events`, `threads_meta` and `thread_checkpoints`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.lineage import scratch_folder
@@ -48,9 +50,18 @@ def thread_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.message_counts(read_table(spark, data_dir, "run_events"))
 
 
-def subtask_timelines(spark: SparkSession, data_dir: str, page_size: int = 500) -> DataFrame:
+def subtask_timelines(
+    spark: SparkSession,
+    data_dir: str,
+    page_size: int = 500,
+    user_id: str | None = None,
+    event_types: Sequence[str] = history.SUBTASK_EVENTS,
+    task_id: str | None = None,
+    after_seq: int | None = None,
+) -> DataFrame:
     """Each delegated sub-task's events in order, in pages."""
-    return history.subtask_events(read_table(spark, data_dir, "run_events"), page_size)
+    events = read_table(spark, data_dir, "run_events")
+    return history.subtask_events(events, page_size, user_id, event_types, task_id, after_seq)
 
 
 def chat_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.expressions import first_label, literal, named
 from tallyforge.operators.folds import expand_rows
-from tallyforge.sources.files import scan_trees
 from tallyforge.sources.saved import save
+from tallyforge.sources.trees import scan_trees
 from tallyforge.workspaces.inventory import UNTRACKED_DIRECTORIES, take_inventory
 
 # Kinds of file whose diff is withheld; the first that either side has is given as the reason.

@@ -17,12 +17,13 @@ SECRET_LINES = [
     "AKIA" + "EXAMPLE012345678",
     "AKIA" + "Q" * 16,
     "key ghp_" + "a1" * 12,
-    "-----BEGIN RSA " + "PRIVATE KEY-----",
+    "-----BEGIN RSA PRIVATE KEY-----",
 ]
 LOG_LINES = [
     "open /home/ann/x and /Users/bo:1 but not a/home/cy or /HOME/dee",
     r"c:\users\Ann\file",
     "GET https://ann:pw@db.example/x?a=1&Access_Token=abc#frag",
+    "9+x://a@b://c@d and 1://e@f and a.b-token=1 x=-secret=2",
     "run --api-key=abc -password=x --other=1",
     "MY_SECRET = two words",
     "  private-key : value",

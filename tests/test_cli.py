@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallyforge.cli import main
-from tests.support.tables import exported_text
+from tests.support.tables import exported_text, write_tree
 
 
 def test_query_parameters_become_options(odd, tmp_path):
@@ -19,6 +19,28 @@ def test_results_are_printed_by_default(odd, capsys):
     assert "overdue_seconds" in capsys.readouterr().out
 
 
+def test_a_price_list_is_read_from_a_file(odd, tmp_path):
+    write_tree(tmp_path, {"prices.json": '[{"names": ["other"], "input": 0, "output": 0}]'})
+    main(
+        ["run_costs", odd.path, "--price-list", str(tmp_path / "prices.json"), "--export", str(tmp_path / "costs.json")]
+    )
+    assert {json.loads(line)["cost"] for line in exported_text(tmp_path / "costs.json").splitlines()} == {0, None}
+
+
+def test_sql_runs_on_real_files(spark, tmp_path):
+    write_tree(tmp_path, {"sales.csv": "amount\n1\n2\n"})
+    main(
+        [
+            "sql",
+            "SELECT sum(amount) AS total FROM sales",
+            str(tmp_path / "sales.csv"),
+            "--export",
+            str(tmp_path / "sum.md"),
+        ]
+    )
+    assert exported_text(tmp_path / "sum.md") == "| total |\n| --- |\n| 3 |\n"
+
+
 def test_help_lists_the_queries(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

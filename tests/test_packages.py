@@ -4,8 +4,8 @@ import pytest
 
 from tallyforge.packages import contents, review, scanning
 from tallyforge.security.scanning import LineRule
-from tallyforge.sources.files import scan_trees
 from tallyforge.sources.saved import load
+from tallyforge.sources.trees import scan_trees
 from tests.support.compare import assert_same_rows
 from tests.support.tables import write_tree
 

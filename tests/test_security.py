@@ -3,8 +3,9 @@
 import json
 
 from tallyforge.security import calls, messages, redaction
-from tallyforge.sources.files import read_folders, write_trees
+from tallyforge.sources.files import read_folders
 from tallyforge.sources.saved import load
+from tallyforge.sources.trees import write_trees
 from tests.support.compare import assert_same_rows
 from tests.support.dialogues import log_of, step, user
 from tests.support.tables import exported_text, frame, write_tree

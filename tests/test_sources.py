@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.errors import AnalysisException
 
-from tallyforge.sources import files, saved
+from tallyforge.sources import files, saved, trees
 from tallyforge.sources.delimited import read_large_csv
 from tallyforge.sources.exports import export, publish
 from tallyforge.sources.json_lines import rejected_lines
@@ -34,8 +34,19 @@ def test_a_replayed_batch_is_not_appended_twice(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
 
 
+def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MERGE_AFTER", 2)
+    table = SavedTable(spark, tmp_path)
+    table.replace(spark.range(100, 103))
+    (seed,) = table.folders()
+    for number in range(6):
+        table.append(spark.range(number, number + 1))
+    assert_same_rows(table.read(), [(n,) for n in [*range(6), 100, 101, 102]])
+    assert table.folders()[0] == seed and len(table.folders()) == 3
+
+
 def test_upserts_and_deletes_before_and_after_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MAX_PENDING_UPSERTS", 3)
+    monkeypatch.setattr(saved, "MERGE_AFTER", 3)
     table, expected = SavedTable(spark, tmp_path, ["key"]), {}
     for step, (written, deleted) in enumerate(
         [(["a", None], []), (["b"], ["a"]), (["a", None], ["a"]), (["c"], [None]), ([], ["b"])]
@@ -84,18 +95,27 @@ def test_trees_survive_a_trip_through_a_file_table(spark, tmp_path):
     content = {".hidden": b"1", "_empty": b"", "a b/c%20/d.bin": b"\x00\xff"}
     root = write_tree(tmp_path / "in", content | {"skipped/x": b"2"})
     (root / "loop").symlink_to(root)
-    scanned = files.scan_trees(spark, {"tree": root}, skip=["skipped"])
+    scanned = trees.scan_trees(spark, {"tree": root}, skip=["skipped"])
     expected = [(path, None, data) for path, data in content.items()] + [("loop", str(root), b"")]
     assert_same_rows(scanned.select("path", "link_target", "content"), expected)
-    files.write_trees(scanned, tmp_path / "out")
+    trees.write_trees(scanned, tmp_path / "out")
     copy = tmp_path / "out" / "tree"
     assert {str(path.relative_to(copy)): path.read_bytes() for path in copy.rglob("*") if path.is_file()} == content
 
 
+def test_what_cannot_be_opened_is_listed_without_content(spark, tmp_path):
+    root = write_tree(tmp_path, {"fine": "x", "caf\udce9/inner": "y"})
+    assert_same_rows(
+        trees.scan_trees(spark, {"tree": root}).select("path", "content"), [("fine", b"x"), ("caf\ufffd", None)]
+    )
+    with pytest.raises(NotADirectoryError):
+        trees.scan_trees(spark, {"tree": root / "absent"})
+
+
 def test_unpacking_refuses_paths_that_leave_the_tree(spark, tmp_path):
     rows = spark.sql("SELECT 'a' AS folder, '../../evil' AS path, string(NULL) AS link_target, X'00' AS content")
     with pytest.raises(Exception, match="outside the tree"):
-        files.write_trees(rows, tmp_path / "out")
+        trees.write_trees(rows, tmp_path / "out")
     assert not (tmp_path / "evil").exists()
 
 
