@@ -74,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, export_to, rows = commands[options.pop("command")], options.pop("export"), options.pop("show")
     if export_to:
         check_export_path(export_to)
-    result = command(create_session(), **options)
+    result = command(SparkSession.getActiveSession() or create_session(), **options)
     if export_to:
         export(result, export_to)
     else:

@@ -6,25 +6,36 @@ from tallyforge.functions.patterns import extract, extract_all, matches, regex,
 from tallyforge.functions.text import squeeze
 from tallyforge.plans.sharing import bind
 
-_NAME_END = r"(?=[\s/>])"
-_TAG = r"<[A-Za-z/!?][^>]*+>"
-_BLOCK_TAG = rf"</?(?:p|div|section|h[1-6]|li|[uod]l|table|tr|blockquote|pre){_NAME_END}"
+BOILERPLATE_ELEMENTS = "script|style|nav"
+BLOCK_ELEMENTS = "p|div|section|h[1-6]|li|[uod]l|table|tr|blockquote|pre"
+
+# Decoded in this order, so that '&amp;lt;' becomes '&lt;' and no more.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&amp;": "&"}
 _NUMERIC_ENTITY = r"^&#(?:0*(\d{1,7})|[xX]0*([0-9A-Fa-f]{1,6}));"
 
+_NAME_END = r"(?=[\s/>])"
+# A tag holds a '<' only between quotes. Otherwise a page of unclosed tags would take quadratic time.
+_TAG_END = r'(?:[^<>"]++|"[^">]*+"?)*+>'
+_TAG = rf"<[A-Za-z/!?]{_TAG_END}"
+# A tag, and all that follows it up to the next tag of a block element.
+_BLOCK = rf"(?:{_TAG})?+(?:[^<]++|(?!</?(?:{BLOCK_ELEMENTS}){_NAME_END}){_TAG}|(?!{_TAG})<)*+"
+
 
 def _content_of(name: str) -> str:
     """Everything up to an element's closing tag, or to the end if it has none, skipping from '<' to '<'."""
     return rf"(?:[^<]++|<(?!/{name}\s*>))*+"
 
 
-# One pass from the left, so that a comment inside a script, or a script inside a comment, ends nothing early.
-_BOILERPLATE = rf"(?s)<(?:!--.*?(?:-->|\z)|(script|style|nav){_NAME_END}{_content_of(r'\1')}(?:</\1\s*>)?)"
+def _without_boilerplate(html: str) -> str:
+    """One pass from the left, so that a comment inside a script, or a script inside a comment, ends nothing early."""
+    comment = r"!--.*?(?:-->|\z)"
+    element = rf"({BOILERPLATE_ELEMENTS}){_NAME_END}{_content_of(r'\1')}(?:</\1\s*>)?"
+    return substitute(html, f"(?s)<(?:{comment}|{element})", "", any_case=True)
 
 
 def _element(page: str, name: str) -> str:
     """The first element of that name with its opening tag, or null."""
-    return f"regexp_substr({page}, {regex(rf'<{name}{_NAME_END}[^>]*+>{_content_of(name)}', any_case=True)})"
+    return f"regexp_substr({page}, {regex(f'<{name}{_NAME_END}{_TAG_END}{_content_of(name)}', any_case=True)})"
 
 
 def _decode_named(text: str) -> str:
@@ -34,14 +45,12 @@ def _decode_named(text: str) -> str:
 
 
 def _decode(text: str) -> str:
-    """Decode each entity once: '&amp;lt;' becomes '&lt;'. Numbers that are no character stay as written."""
+    """Decode each entity once. Text with numeric entities is cut in front of every '&' and decoded piece by piece."""
     decimal, hexadecimal = (extract("piece", _NUMERIC_ENTITY, group) for group in (1, 2))
     code = f"int(if({hexadecimal} = '', '0' || {decimal}, conv({hexadecimal}, 16, 10)))"
+    is_character = f"{code} BETWEEN 1 AND {0x10FFFF} AND {code} NOT BETWEEN {0xD800} AND {0xDFFF}"
     numeric = f"decode(unhex(lpad(hex({code}), 8, '0')), 'UTF-32') || substring(piece, instr(piece, ';') + 1)"
-    piece = (
-        f"if({code} BETWEEN 1 AND 1114111 AND {code} NOT BETWEEN 55296 AND 57343, {numeric}, {_decode_named('piece')})"
-    )
-    pieces = f"transform(split({text}, '(?=&)'), piece -> {piece})"
+    pieces = f"transform(split({text}, '(?=&)'), piece -> if({is_character}, {numeric}, {_decode_named('piece')}))"
     return f"if(contains({text}, '&#'), array_join({pieces}, ''), {_decode_named(text)})"
 
 
@@ -49,25 +58,21 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     """Replace the column `html` by `title`, `main_text` and `markdown`.
 
     The main text is that of the first article element, else of the body, else of the page, without scripts, styles,
-    navigation and comments.
+    navigation and comments. It is cleaned block by block, and the same blocks make up the Markdown.
     """
-    keys = [column for column in pages.columns if column != "html"]
-    # The main element is cut in front of every block tag. Each block is cleaned once and serves both outputs.
-    block = rf"(?:{_TAG})?+(?:[^<]++|(?!{_BLOCK_TAG}){_TAG}|(?!{_TAG})<)*+"
-    marker = f"""if({matches("raw", f"^<h[1-6]{_NAME_END}", any_case=True)}, '## ', '')"""
+    main = f"coalesce({_element('page', 'article')}, {_element('page', 'body')}, page)"
     parts = bind(
         pages,
-        page=substitute("coalesce(html, '')", _BOILERPLATE, "", any_case=True),
+        page=_without_boilerplate("coalesce(html, '')"),
         heading=substitute(_element("page", "title"), _TAG, " "),
-        raw_blocks=extract_all(
-            f"coalesce({_element('page', 'article')}, {_element('page', 'body')}, page)", block, 0, True
-        ),
+        raw_blocks=extract_all(main, _BLOCK, any_case=True),
         untagged=f"transform(raw_blocks, raw -> {substitute('raw', _TAG, ' ')})",
         blocks=f"transform(untagged, block -> {squeeze(_decode('block'))})",
     )
+    marker = f"if({matches('raw', f'^<h[1-6]{_NAME_END}', any_case=True)}, '## ', '')"
     paragraphs = f"zip_with(raw_blocks, blocks, (raw, block) -> if(block = '', NULL, {marker} || block))"
     return parts.selectExpr(
-        *keys,
+        *(column for column in pages.columns if column != "html"),
         f"coalesce(nullif({squeeze(_decode('heading'))}, ''), 'Untitled') AS title",
         "array_join(array_remove(blocks, ''), ' ') AS main_text",
         rf"'# ' || title || '\n\n' || array_join({paragraphs}, '\n\n') AS markdown",

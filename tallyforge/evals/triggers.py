@@ -72,5 +72,5 @@ def holdout_split(trials: DataFrame, holdout: Fraction = Fraction(2, 5), seed: i
         *queries.columns,
         f"if(place <= {test_size}, 'test', 'train') AS subset",
         "stratum_size",
-        f"{test_size} AS test_size"
+        f"{test_size} AS test_size",
     )

@@ -1,6 +1,5 @@
 """Numbers, dates and times read from dirty text. Whatever cannot be read is null, never an error."""
 
-from tallyforge.functions.expressions import literal
 from tallyforge.functions.patterns import substitute, wholly
 
 # 2024-03-09 (with an optional time), 20240309, 2024/03/09, 2024.03.09 and 2024年03月09日.
@@ -46,9 +45,15 @@ def readable_time(text: str) -> str:
     END"""
 
 
+def wall_clock(timestamp: str, offset_minutes: int = 0) -> str:
+    """What a clock that many minutes ahead of UTC shows at an instant, whatever the session's time zone."""
+    micros = f"unix_micros({timestamp}) + {offset_minutes * 60 * MICROS_PER_SECOND:d}"
+    return f"timestampadd(MICROSECOND, {micros}, TIMESTAMP_NTZ '1970-01-01')"
+
+
 def iso_time(timestamp: str) -> str:
-    """A timestamp as text that `readable_time` reads back."""
-    return f"""date_format({timestamp}, {literal("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")})"""
+    """A timestamp as UTC text that `readable_time` reads back."""
+    return f"replace(string({wall_clock(timestamp)}), ' ', 'T') || 'Z'"
 
 
 def micros_between(start: str, end: str) -> str:

@@ -45,7 +45,7 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
     stages = range(1, len(settings.stage_starts) + 2)
     fitted = concurrently(
         corpus.sparkSession,
-        *(lambda s=stage: _fit_stage(documents.where(f"stage = {s}"), settings) for stage in stages)
+        *(lambda s=stage: _fit_stage(documents.where(f"stage = {s}"), settings) for stage in stages),
     )
     assigned = union_all(fitted)
     topics = fork(assigned.selectExpr("stage", "topic", "top_terms").distinct())

@@ -67,5 +67,5 @@ def extract_with_model(
         "size(proposals) AS proposals",
         "attempts",
         "raw_reply AS reply",
-        "error"
+        "error",
     )

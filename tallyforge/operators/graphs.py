@@ -35,7 +35,7 @@ def resolve_roots(links: DataFrame) -> DataFrame:
                 "coalesce(ahead.done, true) AS done",
             )
         )
-        walks, still_open = checkpoint_and_count(walks.where("done").union(moved).hint("rebalance"), "NOT done")
+        walks, still_open = checkpoint_and_count(walks.where("done").union(moved), "NOT done")
         open_walks = still_open if still_open < open_walks else 0
     return walks.selectExpr("name", "if(done, reached, NULL) AS root", "if(done, int(hops), NULL) AS hops")
 
@@ -56,7 +56,7 @@ def walk_up(starts: DataFrame, links: DataFrame, keys: Sequence[str], max_depth:
             *keys, "origin", "reached AS node", f"depth + {reach} AS depth"
         )
         table, advanced = checkpoint_and_count(
-            table.where("origin IS NULL").union(moved).hint("rebalance"), f"origin IS NULL AND depth = {2 * reach - 1}"
+            table.where("origin IS NULL").union(moved), f"origin IS NULL AND depth = {2 * reach - 1}"
         )
         reach *= 2
     visits = table.where(f"origin IS NULL AND depth <= {max_depth:d}")

@@ -21,7 +21,7 @@ RESOURCE_DIRECTORY = "(?:references|scripts|templates|assets|evals)/"
 # Found by convention, so nothing needs to link to them.
 TEST_SUITES = ["evals/evals.json", "evals/trigger_eval_set.json"]
 
-_MARKDOWN_LINK = r"\[[^\]]*+\]\(([^)\s]++)\)"
+_MARKDOWN_LINK = r"\[[^\[\]]*+\]\(([^)\s]++)\)"
 _CODE_SPAN = r"`([^`]++)`"
 _BARE_PATH = rf"(?<![\w./-]){RESOURCE_DIRECTORY}[\w.~/%+-]+"
 _NOT_A_FILE = r"^(?:\z|#|[A-Za-z][A-Za-z0-9+.-]*:)"

@@ -49,7 +49,7 @@ def collect_findings(files: DataFrame) -> DataFrame:
                 "*",
                 "'manifest' AS check",
                 f"if({one_of('rule_id', BLOCKING_PROBLEMS)}, 'blocker', 'error') AS level",
-                f"'{MANIFEST}' AS path"
+                f"'{MANIFEST}' AS path",
             ),
             scan_packages(files.where(f"NOT {IS_FIXTURE}")).selectExpr(
                 "* EXCEPT (severity)", "'security' AS check", f"{level} AS level"
@@ -79,7 +79,7 @@ def review_packages(files: DataFrame, output: str) -> DataFrame:
     findings, digests = concurrently(
         spark,
         lambda: checkpoint(collect_findings(files)),
-        lambda: checkpoint(digest_packages(files).drop("file_count"))
+        lambda: checkpoint(digest_packages(files).drop("file_count")),
     )
     readiness = first_label([("blockers > 0", "blocked"), ("errors > 0", "revise")], "publish_candidate")
     reviews = (
@@ -98,6 +98,6 @@ def review_packages(files: DataFrame, output: str) -> DataFrame:
     saved, _ = concurrently(
         spark,
         lambda: save(reviews, f"{output}/reviews"),
-        lambda: save(join_on(findings, digests, ["folder"]), f"{output}/findings")
+        lambda: save(join_on(findings, digests, ["folder"]), f"{output}/findings"),
     )
     return saved

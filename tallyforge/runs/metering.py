@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named
 from tallyforge.functions.text import trim
+from tallyforge.functions.values import wall_clock
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
 from tallyforge.plans.sharing import bind
@@ -94,7 +95,7 @@ def refresh_usage_report(events: DataFrame, output: str, prices: Sequence[Price]
     those runs are parsed, and their rows are replaced rather than added to, so no rerun can count a call twice.
     """
     saved = SavedTable(events.sparkSession, f"{output}/run_usage", RUN)
-    opening = "min(struct(seq, user_id, date(created_at) AS usage_date))"
+    opening = f"min(struct(seq, user_id, date({wall_clock('created_at')}) AS usage_date))"
     changed = events.groupBy(*RUN).agg(*named(events="count(*)", opening=opening))
     if saved.exists():
         changed = changed.join(saved.read(), [*RUN, "events"], "anti")

@@ -39,7 +39,7 @@ def run_listing(
     now: datetime = NOW,
     page_size: int = 20,
     offset: int = 0,
-    status: str | None = None
+    status: str | None = None,
 ) -> DataFrame:
     """Each owner's newest runs with thread title, duration and cost."""
     runs, threads = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "threads_meta")
@@ -56,7 +56,7 @@ def daily_usage(
     data_dir: str,
     last_day: date = NOW.date(),
     days: int = 14,
-    offset_minutes: int = LOCAL_OFFSET_MINUTES
+    offset_minutes: int = LOCAL_OFFSET_MINUTES,
 ) -> DataFrame:
     """Each owner's tokens, runs and cost for the last local days, with empty days filled."""
     return reports.usage_per_day(read_table(spark, data_dir, "runs"), last_day, days, offset_minutes)

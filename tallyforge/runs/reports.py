@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import literal, named
 from tallyforge.functions.text import first_non_empty
-from tallyforge.functions.values import MICROS_PER_SECOND, micros_between
+from tallyforge.functions.values import MICROS_PER_SECOND, micros_between, wall_clock
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import union_all
@@ -36,7 +36,7 @@ _USAGE_LINES = {
 
 def local_day(offset_minutes: int) -> str:
     """The day of `created_at` for a reader that many minutes ahead of UTC."""
-    return f"date(created_at + make_dt_interval(0, 0, {offset_minutes:d}))"
+    return f"date({wall_clock('created_at', offset_minutes)})"
 
 
 def list_runs(

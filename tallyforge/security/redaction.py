@@ -61,7 +61,7 @@ def redact_lines(files: DataFrame) -> DataFrame:
         "line_number",
         f"{line} AS redacted",
         f"{line} != line AS changed",
-        f"array({', '.join(hits)}) AS hits"
+        f"array({', '.join(hits)}) AS hits",
     )
 
 

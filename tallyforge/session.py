@@ -1,17 +1,16 @@
-"""Spark sessions, and the two settings that results depend on."""
+"""Spark sessions, and the one setting that results depend on."""
 
 from pyspark.sql import SparkSession
 
-# Days are UTC days, and a JSON object that repeats a key keeps the last value instead of being unreadable.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
+# A JSON object that repeats a key keeps the last value instead of being unreadable.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# These change speed only.
+# These change only speed, and how times are shown.
 TUNING = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -29,63 +29,73 @@ def _touched(state: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     return join_on(state, batch.selectExpr(*keys).distinct(), keys, "semi")
 
 
+def _behind(carried: DataFrame, tail: str, rows: DataFrame) -> DataFrame:
+    """The rows of a batch, marked `is_new`, together with those of one of their threads' saved tails."""
+    return union_all([carried.selectExpr("thread_id", f"inline({tail})"), rows.selectExpr("*", "true AS is_new")])
+
+
+def _new_alerts(tracked_steps: DataFrame, crowding_calls: DataFrame) -> DataFrame:
+    of_steps = tracked_steps.selectExpr("*", "'repeat' AS detector", "0 AS call_position", "repeats AS hits")
+    of_calls = crowding_calls.selectExpr("*", "'frequency' AS detector", "recent_calls AS hits")
+    raised = union_all([of_steps, of_calls]).where("is_new AND level IS NOT NULL")
+    return raised.selectExpr("thread_id", "seq", "detector", "call_position", "level", "hits")
+
+
+def _tails(steps: DataFrame, step_count: int, calls: DataFrame, call_count: int) -> DataFrame:
+    last_steps = top_k(steps, ["thread_id"], "seq DESC", step_count)
+    last_calls = top_k(calls, ["thread_id"], "seq DESC, call_position DESC", call_count)
+    remembered = [
+        last_steps.selectExpr("thread_id", "struct(seq, signature, warned) AS step"),
+        last_calls.selectExpr("thread_id", "struct(seq, call_position, tool) AS call"),
+    ]
+    return (
+        union_all(remembered).groupBy("thread_id").agg(*named(steps="collect_list(step)", calls="collect_list(call)"))
+    )
+
+
 def loop_alerts(
     events: DataFrame,
     output: str,
     repeats: RepeatLimits = RepeatLimits(),
-    frequency: FrequencyLimits = FrequencyLimits()
+    frequency: FrequencyLimits = FrequencyLimits(),
 ) -> StreamJob:
     """Append an alert when an agent repeats its calls or overuses one tool. A thread's state is its last few steps."""
-    spark, thread = events.sparkSession, ["thread_id"]
-    alerts, tails = SavedTable(spark, f"{output}/alerts"), SavedTable(spark, f"{output}/thread_tails", thread)
+    alerts = SavedTable(events.sparkSession, f"{output}/alerts")
+    tails = SavedTable(events.sparkSession, f"{output}/thread_tails", ["thread_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = _touched(tails.read_or_empty(_THREAD_TAIL), batch, thread)
-
-        def behind(tail: str, rows: DataFrame) -> DataFrame:
-            return union_all(
-                [carried.selectExpr("thread_id", f"inline({tail})"), rows.selectExpr("*", "true AS is_new")]
-            )
-
-        steps = checkpoint(loops.track_repeats(behind("steps", batch), repeats))
-        calls = behind("calls", loops.named_calls(batch))
-        raised = union_all(
-            [
-                steps.selectExpr("*", "'repeat' AS detector", "0 AS call_position", "repeats AS hits"),
-                loops.frequency_alerts(calls, frequency).selectExpr(
-                    "*", "'frequency' AS detector", "recent_calls AS hits"
-                ),
-            ]
-        ).where("is_new AND level IS NOT NULL")
-        alerts.append(raised.selectExpr("thread_id", "seq", "detector", "call_position", "level", "hits"), batch_id)
-        last_steps = top_k(steps, thread, "seq DESC", repeats.window)
-        last_calls = top_k(calls, thread, "seq DESC, call_position DESC", frequency.reach)
-        remembered = union_all(
-            [
-                last_steps.selectExpr("thread_id", "struct(seq, signature, warned) AS step"),
-                last_calls.selectExpr("thread_id", "struct(seq, call_position, tool) AS call"),
-            ]
-        )
-        tails.upsert(
-            remembered.groupBy(*thread).agg(*named(steps="collect_list(step)", calls="collect_list(call)")), batch_id
-        )
+        carried = _touched(tails.read_or_empty(_THREAD_TAIL), batch, ["thread_id"])
+        steps = checkpoint(loops.track_repeats(_behind(carried, "steps", batch), repeats))
+        calls = _behind(carried, "calls", loops.named_calls(batch))
+        alerts.append(_new_alerts(steps, loops.frequency_alerts(calls, frequency)), batch_id)
+        tails.upsert(_tails(steps, repeats.window, calls, frequency.reach), batch_id)
 
     signatures = loops.step_signatures(events).drop("run_id")
     return StreamJob(each_batch(signatures, output, process), lambda: alerts.read_or_empty(_LOOP_ALERT))
 
 
 def budget_alerts(events: DataFrame, output: str, budget: Budget = Budget()) -> StreamJob:
-    """Append an alert when a run approaches or passes its token budget. The state is each message's highest usage."""
-    spark, message = events.sparkSession, [*RUN, "message_id"]
-    alerts, highs = SavedTable(spark, f"{output}/alerts"), SavedTable(spark, f"{output}/message_usage", message)
+    """Append an alert when a run approaches or passes its token budget.
+
+    The state is each message's highest usage. A stop is final and ends the tracking, so the budget itself bounds
+    what is remembered of a run.
+    """
+    message = [*RUN, "message_id"]
+    alerts = SavedTable(events.sparkSession, f"{output}/alerts")
+    highs = SavedTable(events.sparkSession, f"{output}/message_usage", message)
     usage = loops.step_usage(events)
 
+    def not_stopped(steps: DataFrame) -> DataFrame:
+        return join_on(steps, alerts.read_or_empty(_BUDGET_ALERT).where("level = 'stop'"), RUN, "anti")
+
     def process(batch: DataFrame, batch_id: int) -> None:
+        steps = not_stopped(batch)
         # Without a seq, the remembered usage sorts first, and the crossings that it caused are known as old.
-        carried = _touched(highs.read_or_empty(usage.drop("seq").schema), batch, RUN)
-        alerts.append(loops.budget_alerts(union_all([carried, batch]), budget).where("seq IS NOT NULL"), batch_id)
+        carried = _touched(highs.read_or_empty(usage.drop("seq").schema), steps, RUN)
+        alerts.append(loops.budget_alerts(union_all([carried, steps]), budget).where("seq IS NOT NULL"), batch_id)
+        seen = not_stopped(union_all([_touched(carried, batch, message), batch]))
         highest = named(input_tokens="max(input_tokens)", output_tokens="max(output_tokens)")
-        highs.upsert(union_all([_touched(carried, batch, message), batch]).groupBy(*message).agg(*highest), batch_id)
+        highs.upsert(seen.groupBy(*message).agg(*highest), batch_id)
 
     return StreamJob(each_batch(usage, output, process), lambda: alerts.read_or_empty(_BUDGET_ALERT))
 
@@ -96,9 +106,8 @@ def tool_phases(events: DataFrame, output: str) -> StreamJob:
     schema = f"thread_id STRING, run_id STRING, tool STRING, {PROGRESS_SCHEMA}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        phases.upsert(
-            progress.track_progress(batch, _touched(phases.read_or_empty(schema), batch, TOOL_IN_RUN)), batch_id
-        )
+        resumed = _touched(phases.read_or_empty(schema), batch, TOOL_IN_RUN)
+        phases.upsert(progress.track_progress(batch, resumed), batch_id)
 
     writer = each_batch(progress.assessed_results(events), output, process)
     return StreamJob(writer, lambda: phases.read_or_empty(schema).drop("good_results"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyforge.functions import json
 from tallyforge.functions.expressions import first_label, literal, named, one_of
 from tallyforge.functions.text import utf8_prefix
+from tallyforge.functions.values import wall_clock
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sequences import look_back, row_number
@@ -26,7 +27,7 @@ def log_events(events: DataFrame, output: str, max_trace_bytes: int = MAX_TRACE_
     """Append every event, however late, to a log with one folder per day. Only oversized traces are cut."""
     logged = events.selectExpr(
         "* EXCEPT (content)",
-        "date(created_at) AS event_date",
+        f"date({wall_clock('created_at')}) AS event_date",
         f"category = 'trace' AND octet_length(content) > {max_trace_bytes:d} AS truncated",
         f"if(truncated, {utf8_prefix('content', max_trace_bytes)}, content) AS content",
         "if(truncated, bigint(octet_length(content)), NULL) AS original_bytes",

@@ -117,7 +117,7 @@ def debounce_memory_requests(
             "requests",
             "last.message_count",
             "correction",
-            "reinforcement"
+            "reinforcement",
         )
 
     return StreamJob(each_batch(singles, output, process), result)

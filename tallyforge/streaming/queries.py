@@ -37,7 +37,7 @@ def stream_event_log(spark: SparkSession, data_dir: str, output: str | None = No
             "event_date",
             "content",
             "truncated",
-            "original_bytes"
+            "original_bytes",
         )
     )
 

@@ -49,7 +49,7 @@ def visible_messages(events: DataFrame, runs: DataFrame, feedback_log: DataFrame
         .selectExpr(
             *messages.columns,
             "if(role = 'ai', seconds, NULL) AS duration_seconds",
-            "if(seq = rated_seq, rating, NULL) AS rating"
+            "if(seq = rated_seq, rating, NULL) AS rating",
         )
     )
 

@@ -102,7 +102,7 @@ def replay_state(checkpoints: DataFrame, skill_capacity: int = 8) -> DataFrame:
             *slot,
             "struct(checkpoint_id, write_index) AS at",
             "items",
-            f"{json.string('payload', '$.catalog_hash')} AS catalog"
+            f"{json.string('payload', '$.catalog_hash')} AS catalog",
         )
     )
 

@@ -104,7 +104,7 @@ def track_repeats(steps: DataFrame, limits: RepeatLimits = RepeatLimits()) -> Da
         steps.selectExpr(*columns, f"{known} AS known"),
         ["thread_id"],
         ["seq"],
-        history=recent("signature", limits.window)
+        history=recent("signature", limits.window),
     ).selectExpr(
         *columns,
         f"slice(history, 1, {limits.window - 1}) AS others",
@@ -156,9 +156,10 @@ def frequency_alerts(calls: DataFrame, limits: FrequencyLimits = FrequencyLimits
 
 
 def step_usage(events: DataFrame) -> DataFrame:
-    """The `input_tokens` and `output_tokens`, at least 0, of every step that has a `message_id`."""
+    """The `input_tokens` and `output_tokens`, at least 0, of every step that has a `message_id` and used any."""
     counters = (f"greatest({counter}, 0) AS {counter}" for counter in ("input_tokens", "output_tokens"))
-    return dialogue(events, AI).where("message_id != ''").selectExpr(*RUN, "message_id", "seq", *counters)
+    steps = dialogue(events, AI).where("message_id != '' AND (input_tokens > 0 OR output_tokens > 0)")
+    return steps.selectExpr(*RUN, "message_id", "seq", *counters)
 
 
 def budget_alerts(usage: DataFrame, budget: Budget = Budget()) -> DataFrame:

@@ -88,7 +88,7 @@ def repaired_order(events: DataFrame) -> DataFrame:
                 "'tool' AS role",
                 "result_seq AS seq",
                 "synthetic",
-                "call_id"
+                "call_id",
             ),
         ]
     )

@@ -105,6 +105,6 @@ def grep_files(
         "folder",
         "path",
         "line_number",
-        f"if(length(line) > {SHOWN_LINE_CHARS}, left(line, {SHOWN_LINE_CHARS - 3}) || '...', line) AS line"
+        f"if(length(line) > {SHOWN_LINE_CHARS}, left(line, {SHOWN_LINE_CHARS - 3}) || '...', line) AS line",
     )
     return top_k(hits, ["folder"], "path, line_number", per_folder).drop("position")

@@ -16,6 +16,7 @@ def pytest_addoption(parser):
         default="built-1,sf0.01",
         help="data folders to check every query on: built-SEED, empty, or the name of a folder in TEST_DATA_DIR",
     )
+    parser.addoption("--conf", action="append", default=[], metavar="NAME=VALUE", help="a further Spark setting")
 
 
 def pytest_generate_tests(metafunc):
@@ -24,13 +25,15 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
+    settings |= dict(setting.split("=", 1) for setting in pytestconfig.getoption("--conf"))
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -17,6 +17,7 @@ HTML = [
     "<STYLE media=all>p{}</style >",
     "<nav><a href='/'>Home</a></nav>",
     "<navy>kept</navy>",
+    '<a title="x<y">link</a>',
     "<ul><li>x<li>y</ul>",
     "wo<b>rd</b>\u00a0z<br/>",
 ]

@@ -27,7 +27,7 @@ def test_a_run_that_stops_after_journalling_is_completed_once(spark, odd, tmp_pa
         store.facts().select("user_id", "agent_name", "content"),
         [(*r[:2], r[6]) for r in expected if r[5] != "deleted"],
     )
-    added = store.facts().where("source_thread = 't1' AND created_at = '2026-03-18T16:00:00.000000Z' AND revision = 1")
+    added = store.facts().where("source_thread = 't1' AND created_at = '2026-03-18T16:00:00Z' AND revision = 1")
     assert added.select("fact_id").distinct().count() == sum(row[5] == "added" for row in expected)
     rejected = {(row[0], row[2]) for row in brute_force.memory_reply_facts(odd) if row[2] != "accepted"}
     assert_same_rows(store.rejected_replies().select("update_id", "status"), rejected)

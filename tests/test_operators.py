@@ -34,7 +34,7 @@ MEASURES = {
 
 @pytest.mark.parametrize(
     ("scan", "order"),
-    [(sequences.look_back, "seq"), (sequences.look_back, "-seq"), (sequences.look_back_by_range, "string(seq)")]
+    [(sequences.look_back, "seq"), (sequences.look_back, "-seq"), (sequences.look_back_by_range, "string(seq)")],
 )
 def test_look_back_equals_a_plain_window(spark, settings, scan, order):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
