@@ -9,9 +9,7 @@ from tallyforge.functions.patterns import substitute
 from tallyforge.functions.text import squeeze, trim
 from tallyforge.functions.values import readable_date
 from tallyforge.operators.folds import expand_rows
-from tallyforge.plans.actions import concurrently
-from tallyforge.plans.lineage import checkpoint
-from tallyforge.sources.exports import export
+from tallyforge.sources.exports import export, set_problems_aside
 from tallyforge.sources.storage import next_edition
 
 _ATOM = "{http://www.w3.org/2005/Atom}"
@@ -79,13 +77,6 @@ def parse_feeds(files: DataFrame) -> DataFrame:
 
 def ingest_feeds(files: DataFrame, output: str) -> DataFrame:
     """Export the papers and the list of unreadable pages as JSON under `output`, and return the papers."""
-    spark = files.sparkSession
-    parsed = checkpoint(parse_feeds(files))
-    papers = parsed.where("problem IS NULL").drop("problem")
-    problems = parsed.where("problem IS NOT NULL").selectExpr("folder", "path", "problem")
-    concurrently(
-        spark,
-        lambda: export(papers, next_edition(spark, output, "papers.json")),
-        lambda: export(problems, next_edition(spark, output, "problems.json")),
-    )
+    papers = set_problems_aside(parse_feeds(files), output, ["folder", "path"])
+    export(papers, next_edition(files.sparkSession, output, "papers.json"))
     return papers

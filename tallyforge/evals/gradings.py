@@ -10,7 +10,7 @@ from tallyforge.operators.joins import join_on
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import melt
 from tallyforge.plans.sharing import bind, fork
-from tallyforge.sources.exports import publish_with_problems
+from tallyforge.sources.exports import publish, set_problems_aside
 from tallyforge.sources.files import TEXT
 
 TRIAL_FILE = r"eval-\d+/[^/]+/run-\d+/(?:grading|timing)\.json"
@@ -51,9 +51,7 @@ def read_trials(files: DataFrame) -> DataFrame:
 
 def compare_configs(trials: DataFrame) -> DataFrame:
     """Statistics per folder, config and metric. `delta` is the mean of the first config less that of the second."""
-    values = melt(
-        trials.where("problem IS NULL"), ["folder", "config"], {metric: metric for metric in METRICS}, "metric"
-    )
+    values = melt(trials, ["folder", "config"], {metric: metric for metric in METRICS}, "metric")
     statistics = fork(
         values.groupBy("folder", "config", "metric").agg(
             *named(
@@ -72,6 +70,5 @@ def compare_configs(trials: DataFrame) -> DataFrame:
 
 def report_gradings(files: DataFrame, output: str) -> DataFrame:
     """Export the comparison as JSON and Markdown under `output`, beside the trials that were skipped."""
-    trials = read_trials(files)
-    skipped = trials.where("problem IS NOT NULL").selectExpr("folder", "trial", "problem")
-    return publish_with_problems(compare_configs(trials), skipped, output, "benchmark.json", "benchmark.md")
+    trials = set_problems_aside(read_trials(files), output, ["folder", "trial"])
+    return publish(compare_configs(trials), output, "benchmark.json", "benchmark.md")

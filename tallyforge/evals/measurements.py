@@ -8,8 +8,8 @@ from tallyforge.functions import json
 from tallyforge.functions.expressions import literal, named
 from tallyforge.operators.quantiles import exact_quantiles
 from tallyforge.operators.reshape import melt
-from tallyforge.sources.exports import publish_with_problems
-from tallyforge.sources.json_lines import json_records, rejected_lines
+from tallyforge.sources.exports import publish, set_problems_aside
+from tallyforge.sources.json_lines import LINE, parse_json_lines
 
 SANDBOX_SETUP = {"provider": json.string, "scenario": json.string, "workload": json.string, "concurrency": json.integer}
 SANDBOX_FIELDS = SANDBOX_SETUP | {
@@ -114,11 +114,11 @@ def compare_modes(records: DataFrame, base: str = "full", other: str = "delta")
 
 def report_latencies(files: DataFrame, output: str) -> DataFrame:
     """Export the latency summary as CSV under `output`, beside the lines that were rejected."""
-    summary = summarize_latencies(json_records(files, SANDBOX_FIELDS))
-    return publish_with_problems(summary, rejected_lines(files), output, "latencies.csv")
+    records = set_problems_aside(parse_json_lines(files, SANDBOX_FIELDS), output, LINE)
+    return publish(summarize_latencies(records), output, "latencies.csv")
 
 
 def report_modes(files: DataFrame, output: str, file_format: str = "csv") -> DataFrame:
     """Export the mode comparison under `output`, beside the lines that were rejected."""
-    comparison = compare_modes(json_records(files, STORAGE_FIELDS))
-    return publish_with_problems(comparison, rejected_lines(files), output, f"modes.{file_format}")
+    records = set_problems_aside(parse_json_lines(files, STORAGE_FIELDS), output, LINE)
+    return publish(compare_modes(records), output, f"modes.{file_format}")

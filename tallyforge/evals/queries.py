@@ -6,13 +6,12 @@ from tallyforge.evals import gradings, measurements, triggers
 from tallyforge.functions.patterns import wholly
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.files import FILE_NAME, named_files, stored_area
-from tallyforge.sources.json_lines import json_records
+from tallyforge.sources.json_lines import parse_json_lines
 
 
 def _trigger_trials(spark: SparkSession, data_dir: str) -> DataFrame:
-    return json_records(
-        named_files(stored_area(spark, data_dir, "eval"), "trigger_trials.jsonl"), triggers.TRIAL_FIELDS
-    )
+    files = named_files(stored_area(spark, data_dir, "eval"), "trigger_trials.jsonl")
+    return parse_json_lines(files, triggers.TRIAL_FIELDS).where("problem IS NULL")
 
 
 def eval_benchmark(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

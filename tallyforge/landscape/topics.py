@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizerModel
@@ -43,11 +44,8 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
     """
     documents = checkpoint(_documents(corpus, settings))
     stages = range(1, len(settings.stage_starts) + 2)
-    fitted = concurrently(
-        corpus.sparkSession,
-        *(lambda s=stage: _fit_stage(documents.where(f"stage = {s}"), settings) for stage in stages),
-    )
-    assigned = union_all(fitted)
+    fits = (partial(_fit_stage, documents.where(f"stage = {stage}"), settings) for stage in stages)
+    assigned = union_all(concurrently(corpus.sparkSession, *fits))
     topics = fork(assigned.selectExpr("stage", "topic", "top_terms").distinct())
     earlier = topics.selectExpr("stage + 1 AS stage", "topic AS candidate", "top_terms AS candidate_terms")
     links = (

@@ -59,14 +59,12 @@ def review_stale(facts: DataFrame, updates: DataFrame, now: datetime, max_remova
             )
         )
     )
-    reviewed = fork(
-        stale.selectExpr(
-            *FACT, "seq", f"{usable_confidence()} AS confidence", f"age div {MICROS_PER_DAY} AS age_days"
-        ).join(requests, FACT, "left")
+    ages = stale.selectExpr(
+        *FACT, "seq", f"{usable_confidence()} AS confidence", f"age div {MICROS_PER_DAY} AS age_days"
     )
-    removed = top_k(
-        reviewed.where("unwanted"), MEMORY, f"confidence, {STORED_ORDER}", max_removals
-    ).selectExpr(*FACT, "position")
+    reviewed = fork(ages.join(requests, FACT, "left"))
+    weakest = top_k(reviewed.where("unwanted"), MEMORY, f"confidence, {STORED_ORDER}", max_removals)
+    removed = weakest.selectExpr(*FACT, "position")
     extended = "NOT unwanted AND extra_days IS NOT NULL"
     return reviewed.join(removed, FACT, "left").selectExpr(
         *FACT,

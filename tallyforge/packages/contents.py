@@ -6,14 +6,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import paths
-from tallyforge.functions.expressions import one_of
+from tallyforge.functions.expressions import first_label, one_of
 from tallyforge.functions.patterns import extract_all, matches
 from tallyforge.functions.text import trim
 from tallyforge.operators.folds import fold_in_order
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
 from tallyforge.packages.manifests import IS_FIXTURE
-from tallyforge.plans.sharing import bind, fork
+from tallyforge.plans.sharing import bind, fork, shuffle_once
 from tallyforge.sources.files import HAS_TEXT, with_text
 
 RESOURCE_DIRECTORY = "(?:references|scripts|templates|assets|evals)/"
@@ -26,49 +26,58 @@ _CODE_SPAN = r"`([^`]++)`"
 _BARE_PATH = rf"(?<![\w./-]){RESOURCE_DIRECTORY}[\w.~/%+-]+"
 _NOT_A_FILE = r"^(?:\z|#|[A-Za-z][A-Za-z0-9+.-]*:)"
 
+# What a file's `text` points at: Markdown links, paths in code spans, and bare paths of resources.
+MENTIONS = f"""array_distinct(concat(
+    transform({extract_all("text", _MARKDOWN_LINK, 1)}, link -> substring_index(link, '#', 1)),
+    filter(transform({extract_all("text", _CODE_SPAN, 1)}, span -> {trim("span")}), span -> contains(span, '/')),
+    {extract_all("text", _BARE_PATH)}))"""
 
-def _digest(files: Iterator) -> Iterator[tuple]:
-    digest, count = hashlib.sha256(), 0
-    for count, (record,) in enumerate(files, 1):
-        digest.update(len(record).to_bytes(8, "big") + record)
-    yield count, f"sha256:{digest.hexdigest()}"
+# A file as the digest sees it: kind, path, size and hash, separated by NUL bytes.
+FILE_RECORD = f"""binary(concat_ws(chr(0),
+    CASE WHEN link_target IS NOT NULL THEN 'symlink' WHEN {HAS_TEXT} THEN 'text' ELSE 'binary' END,
+    path,
+    string(nvl2(link_target, 0, length(content))),
+    sha2(coalesce(binary(link_target), content), 256)))"""
 
 
 def digest_packages(files: DataFrame) -> DataFrame:
-    """A `digest` per package that depends on nothing but its files' kinds, paths and contents.
+    """A `digest` per package that depends on nothing but its files' kinds, paths and contents."""
+    return digest_records(files.selectExpr("folder", f"{FILE_RECORD} AS record"))
+
 
-    Contents are hashed where they are read. Only short records are shuffled, and streamed through the final hash.
-    """
-    record = f"""binary(concat_ws(chr(0),
-        CASE WHEN link_target IS NOT NULL THEN 'symlink' WHEN {HAS_TEXT} THEN 'text' ELSE 'binary' END,
-        path,
-        string(nvl2(link_target, 0, length(content))),
-        sha2(coalesce(binary(link_target), content), 256)))"""
-    records = files.selectExpr("folder", f"{record} AS record")
-    return fold_in_order(records, ["folder"], ["record"], _digest, "file_count BIGINT, digest STRING")
+def digest_records(records: DataFrame) -> DataFrame:
+    """The digests from each file's FILE_RECORD. Only these are shuffled, and streamed through the final hash."""
+    columns = "file_count BIGINT, digest STRING"
+    return fold_in_order(records.selectExpr("folder", "record"), ["folder"], ["record"], _hash_in_order, columns)
+
+
+def _hash_in_order(files: Iterator) -> Iterator[tuple]:
+    digest, count = hashlib.sha256(), 0
+    for file in files:
+        digest.update(len(file.record).to_bytes(8, "big") + file.record)
+        count += 1
+    yield count, f"sha256:{digest.hexdigest()}"
 
 
 def audit_links(files: DataFrame) -> DataFrame:
     """Every link from a package's texts as an edge, missing or escaping, and its unlinked resources as orphans."""
-    mentions = f"""array_distinct(concat(
-        transform({extract_all("text", _MARKDOWN_LINK, 1)}, link -> substring_index(link, '#', 1)),
-        filter(transform({extract_all("text", _CODE_SPAN, 1)}, span -> {trim("span")}), span -> contains(span, '/')),
-        {extract_all("text", _BARE_PATH)}))"""
-    written = with_text(files.where(f"NOT {IS_FIXTURE}")).selectExpr(
-        "folder", "path AS source", f"explode({mentions}) AS mention"
-    )
+    return resolve_mentions(shuffle_once(with_text(files).selectExpr("folder", "path", f"{MENTIONS} AS mentions")))
+
+
+def resolve_mentions(files: DataFrame) -> DataFrame:
+    """The links (`folder`, `source`, `target`, `status`) from each file's `path` and MENTIONS."""
+    written = files.where(f"NOT {IS_FIXTURE}").selectExpr("folder", "path AS source", "explode(mentions) AS mention")
     resolved = bind(written.where(f"NOT {matches('mention', _NOT_A_FILE)}"), path=paths.resolve("source", "mention"))
     links = fork(resolved.selectExpr("folder", "source", "path", "coalesce(path, mention) AS target").distinct())
-    present = files.selectExpr("folder", "path", "true AS present")
-    status = "CASE WHEN path IS NULL THEN 'escaping' WHEN present THEN 'edge' ELSE 'missing' END AS status"
-    resources = present.where(
-        f"{matches('path', f'^{RESOURCE_DIRECTORY}')} AND NOT ({IS_FIXTURE} OR {one_of('path', TEST_SUITES)})"
-    )
+    checked = join_on(links, files.selectExpr("folder", "path", "true AS present"), ["folder", "path"], "left")
+    status = first_label([("path IS NULL", "escaping"), ("present", "edge")], "missing")
+
+    needs_no_link = f"{IS_FIXTURE} OR {one_of('path', TEST_SUITES)}"
+    resources = files.where(f"{matches('path', f'^{RESOURCE_DIRECTORY}')} AND NOT ({needs_no_link})")
+    orphans = resources.join(links.selectExpr("folder", "path").distinct(), ["folder", "path"], "anti")
     return union_all(
         [
-            join_on(links, present, ["folder", "path"], "left").selectExpr("folder", "source", "target", status),
-            resources.join(links.selectExpr("folder", "path").distinct(), ["folder", "path"], "anti").selectExpr(
-                "folder", "path AS target", "'orphan' AS status"
-            ),
+            checked.selectExpr("folder", "source", "target", f"{status} AS status"),
+            orphans.selectExpr("folder", "path AS target", "'orphan' AS status"),
         ]
     )

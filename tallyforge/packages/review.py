@@ -8,15 +8,18 @@ from tallyforge.functions.patterns import wholly
 from tallyforge.functions.text import is_blank
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
-from tallyforge.packages.contents import audit_links, digest_packages
+from tallyforge.packages.contents import FILE_RECORD, MENTIONS, digest_records, resolve_mentions
 from tallyforge.packages.manifests import IS_FIXTURE, MANIFEST, parse_manifests
-from tallyforge.packages.scanning import scan_packages
+from tallyforge.packages.scanning import package_findings
 from tallyforge.plans.actions import concurrently
 from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
+from tallyforge.security.scanning import with_searchable_text
 from tallyforge.sources.files import TEXT
 from tallyforge.sources.saved import save
 
+TEST_SUITE = "evals/evals.json"
+
 # Problem -> the condition on a parsed manifest. Without a header all fields are null, so no later check fires.
 BLOCKING_PROBLEMS = {
     "no_manifest": "readable IS NULL",
@@ -34,70 +37,69 @@ OTHER_PROBLEMS = {
 LEVELS = {"CRITICAL": "blocker", "HIGH": "error", "MEDIUM": "warning", "LOW": "note"}
 
 
-def collect_findings(files: DataFrame) -> DataFrame:
-    """Everything wrong with each package, by `check` (manifest, security or links), `rule_id` and `level`."""
-    manifests = (
-        files.selectExpr("folder")
-        .distinct()
-        .join(parse_manifests(files).selectExpr("*", "true AS readable"), "folder", "left")
+def _inspect(files: DataFrame) -> DataFrame:
+    """All that the checks need of each file, so that the contents are read only once."""
+    return with_searchable_text(files).selectExpr(
+        "folder",
+        "path",
+        "link_target",
+        f"if({one_of('path', [MANIFEST, TEST_SUITE])}, content, NULL) AS content",
+        f"{package_findings()} AS findings",
+        f"{MENTIONS} AS mentions",
+        f"{FILE_RECORD} AS record",
     )
+
+
+def _manifest_findings(inspected: DataFrame) -> DataFrame:
+    manifests = parse_manifests(inspected).selectExpr("*", "true AS readable")
+    packages = inspected.selectExpr("folder").distinct().join(manifests, "folder", "left")
     problems = all_labels((test, problem) for problem, test in (BLOCKING_PROBLEMS | OTHER_PROBLEMS).items())
+    level = f"if({one_of('rule_id', BLOCKING_PROBLEMS)}, 'blocker', 'error')"
+    found = packages.selectExpr("folder", f"'{MANIFEST}' AS path", f"explode({problems}) AS rule_id")
+    return found.selectExpr("*", "'manifest' AS check", f"{level} AS level")
+
+
+def _security_findings(inspected: DataFrame) -> DataFrame:
+    found = inspected.where(f"NOT {IS_FIXTURE}").selectExpr("folder", "path", "inline(findings)")
     level = first_label((f"severity = '{severity}'", level) for severity, level in LEVELS.items())
-    return union_all(
-        [
-            manifests.selectExpr("folder", f"explode({problems}) AS rule_id").selectExpr(
-                "*",
-                "'manifest' AS check",
-                f"if({one_of('rule_id', BLOCKING_PROBLEMS)}, 'blocker', 'error') AS level",
-                f"'{MANIFEST}' AS path",
-            ),
-            scan_packages(files.where(f"NOT {IS_FIXTURE}")).selectExpr(
-                "* EXCEPT (severity)", "'security' AS check", f"{level} AS level"
-            ),
-            audit_links(files)
-            .where("status != 'edge'")
-            .selectExpr(
-                "folder", "status AS rule_id", "'links' AS check", "'warning' AS level", "source AS path", "target"
-            ),
-        ]
-    )
+    return found.selectExpr("* EXCEPT (severity)", "'security' AS check", f"{level} AS level")
 
 
-def _test_cases(files: DataFrame) -> DataFrame:
-    suites = bind(files.where("path = 'evals/evals.json'"), suite=json.parse(TEXT))
-    return suites.selectExpr(
-        "folder", f"size(coalesce({json.array('suite')}, {json.items('suite', '$.evals')})) AS test_cases"
-    )
+def _link_findings(inspected: DataFrame) -> DataFrame:
+    broken = resolve_mentions(inspected).where("status != 'edge'").toDF("folder", "path", "target", "rule_id")
+    return broken.selectExpr("*", "'links' AS check", "'warning' AS level")
+
+
+def _test_cases(inspected: DataFrame) -> DataFrame:
+    suites = bind(inspected.where(f"path = '{TEST_SUITE}'"), suite=json.parse(TEXT))
+    cases = f"coalesce({json.array('suite')}, {json.items('suite', '$.evals')})"
+    return suites.selectExpr("folder", f"size({cases}) AS test_cases")
 
 
 def review_packages(files: DataFrame, output: str) -> DataFrame:
     """Save each package's findings and its review under `output`, both with its digest, and return the reviews.
 
-    A blocker makes a package 'blocked' and an error 'revise'; otherwise it is a 'publish_candidate'.
+    A finding comes from a `check` (manifest, security or links) and has a `level`. A blocker makes a package
+    'blocked' and an error 'revise'; otherwise it is a 'publish_candidate'.
     """
-    spark = files.sparkSession
+    spark, inspected = files.sparkSession, checkpoint(_inspect(files))
+    checks = (_manifest_findings, _security_findings, _link_findings)
     findings, digests = concurrently(
         spark,
-        lambda: checkpoint(collect_findings(files)),
-        lambda: checkpoint(digest_packages(files).drop("file_count")),
+        lambda: checkpoint(union_all(check(inspected) for check in checks)),
+        lambda: checkpoint(digest_records(inspected).drop("file_count")),
     )
-    readiness = first_label([("blockers > 0", "blocked"), ("errors > 0", "revise")], "publish_candidate")
-    reviews = (
-        union_all([findings, digests, _test_cases(files)])
-        .groupBy("folder")
-        .agg(
-            *named(
-                problems="sort_array(collect_list(rule_id) FILTER (WHERE check = 'manifest'))",
-                **{f"{level}s": f"count_if(level = '{level}')" for level in ("blocker", "error", "warning")},
-                test_cases="coalesce(sum(test_cases), 0)",
-                digest="max(digest)",
-            )
-        )
-        .selectExpr("*", f"{readiness} AS readiness")
+    summary = named(
+        problems="sort_array(collect_list(rule_id) FILTER (WHERE check = 'manifest'))",
+        **{f"{level}s": f"count_if(level = '{level}')" for level in ("blocker", "error", "warning")},
+        test_cases="coalesce(sum(test_cases), 0)",
+        digest="max(digest)",
     )
+    readiness = first_label([("blockers > 0", "blocked"), ("errors > 0", "revise")], "publish_candidate")
+    reviews = union_all([findings, digests, _test_cases(inspected)]).groupBy("folder").agg(*summary)
     saved, _ = concurrently(
         spark,
-        lambda: save(reviews, f"{output}/reviews"),
+        lambda: save(reviews.selectExpr("*", f"{readiness} AS readiness"), f"{output}/reviews"),
         lambda: save(join_on(findings, digests, ["folder"]), f"{output}/findings"),
     )
     return saved

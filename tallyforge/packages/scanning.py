@@ -11,7 +11,7 @@ from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
 from tallyforge.operators.rules import check_rules
 from tallyforge.packages.manifests import IS_FIXTURE, MANIFEST
-from tallyforge.security.scanning import SECRET_RULES, LineRule, finding, scan_files
+from tallyforge.security.scanning import SECRET_RULES, LineRule, all_findings, finding, with_searchable_text
 from tallyforge.sources.files import FILE_NAME
 from tallyforge.sources.saved import save
 
@@ -52,12 +52,17 @@ LINE_RULES = (
 )
 
 
-def scan_packages(files: DataFrame, extra_rules: Sequence[LineRule] = ()) -> DataFrame:
-    """One finding per file and rule that it breaks. Links are not looked through."""
+def package_findings(extra_rules: Sequence[LineRule] = ()) -> str:
+    """An array of the findings for a row of `with_searchable_text`. Links are not looked through."""
     check_rules(extra_rules)
     findings = [f"if({test}, {finding(rule, severity)}, NULL)" for rule, (severity, test) in FILE_RULES.items()]
     findings += [rule.finding() for rule in (*LINE_RULES, *extra_rules)]
-    return scan_files(files.where("link_target IS NULL"), ["folder", "path"], findings)
+    return f"if(link_target IS NULL, {all_findings(findings)}, NULL)"
+
+
+def scan_packages(files: DataFrame, extra_rules: Sequence[LineRule] = ()) -> DataFrame:
+    """One row (`folder`, `path`, `rule_id`, `severity`, `line_number`) per file and rule that it breaks."""
+    return with_searchable_text(files).selectExpr("folder", "path", f"inline({package_findings(extra_rules)})")
 
 
 def report_security(files: DataFrame, output: str, extra_rules: Sequence[LineRule] = ()) -> DataFrame:

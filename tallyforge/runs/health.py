@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named
 from tallyforge.operators.reshape import union_all
+from tallyforge.plans.sharing import shuffle_once
 from tallyforge.runs.feedback import current_ratings
-from tallyforge.runs.messages import RUN
+from tallyforge.runs.messages import AI, RUN, TOOL, parse_messages
 from tallyforge.runs.pricing import PRICES, Price, with_costs
 from tallyforge.runs.reports import IS_FAILED
-from tallyforge.tools.loops import repeat_alerts, step_signatures
-from tallyforge.tools.outcomes import graded_results
+from tallyforge.tools.loops import repeat_alerts, signature
+from tallyforge.tools.outcomes import with_outcomes
 
 
 def agent_health(
@@ -19,12 +20,17 @@ def agent_health(
 ) -> DataFrame:
     """Failures, cost, tool errors, loops and ratings per agent and model.
 
-    All signals are reduced to one row per run before the single join, so no run can count twice.
+    The log is read once, and all signals are reduced to one row per run before the join, so no run counts twice.
     """
+    is_calling_step = "caller = 'lead_agent' AND size(calls) > 0"
+    messages = with_outcomes(parse_messages(events, AI, TOOL)).where(f"role = 'tool' OR {is_calling_step}")
+    observed = shuffle_once(
+        messages.selectExpr(*RUN, "seq", "outcome", f"if(role = 'ai', {signature('calls')}, NULL) AS signature")
+    )
     signals = union_all(
         [
-            graded_results(events).selectExpr(*RUN, "outcome"),
-            repeat_alerts(step_signatures(events)).selectExpr(*RUN, "level"),
+            observed.selectExpr(*RUN, "outcome"),
+            repeat_alerts(observed.where("signature IS NOT NULL")).selectExpr(*RUN, "level"),
             current_ratings(feedback_log).selectExpr(*RUN, "rating"),
         ]
     )

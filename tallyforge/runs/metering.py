@@ -16,7 +16,7 @@ from tallyforge.sources.saved import SavedTable, save
 
 EXCERPT_CHARS = 2000
 
-# Copies of an AI message share this key; a message without an id stands alone.
+# Copies of an AI message share this key; one without an id stands alone. Human messages all share a key.
 CALL_KEY = {
     "call_id": "if(role = 'ai', message_id, NULL)",
     "lone_seq": "if(role = 'ai' AND message_id IS NULL, seq, NULL)",

@@ -21,6 +21,10 @@ class Price:
     output: float
     cached: float | None = None
 
+    def rates(self) -> list[float]:
+        """The prices of input, output and cached tokens."""
+        return [float(self.input), float(self.output), float(self.input if self.cached is None else self.cached)]
+
 
 PRICES = (
     Price(("heron-large", "big"), 8, 32, 0.8),
@@ -43,15 +47,8 @@ def clamp_cached(cached: str, input_tokens: str) -> str:
 
 def token_cost(prices: Sequence[Price], model: str, input_tokens: str, output_tokens: str, cached: str) -> str:
     """The cost of some tokens, or null if the model has no price. Names match in any case; the first entry wins."""
-    rates = {}
-    for price in prices:
-        for name in price.names:
-            rates.setdefault(
-                name.lower(), (price.input, price.output, price.input if price.cached is None else price.cached)
-            )
-    entries = ", ".join(
-        f"{literal(name)}, {literal([float(rate) for rate in of_model])}" for name, of_model in rates.items()
-    )
+    rates = {name.lower(): price.rates() for price in reversed(prices) for name in price.names}
+    entries = ", ".join(f"{literal(name)}, {literal(of_model)}" for name, of_model in rates.items())
     rate = f"CAST(map({entries}) AS MAP<STRING, ARRAY<DOUBLE>>)[lower({model})]"
     return f"(({input_tokens} - {cached}) * {rate}[0] + {output_tokens} * {rate}[1] + {cached} * {rate}[2]) / 1000000"
 

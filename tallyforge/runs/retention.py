@@ -45,10 +45,9 @@ def purge(tables: Mapping[str, DataFrame], keys: DataFrame, output: str) -> Data
 
     def copy(name: str) -> DataFrame:
         kept = save(_match(tables[name], keys, "anti"), f"{output}/{name}")
+        sides = {"false": tables[name], "true": kept}
         label = f"{literal(name)} AS table_name"
-        return tables[name].selectExpr(label, "thread_id", "false AS kept").union(
-            kept.selectExpr(label, "thread_id", "true")
-        )
+        return union_all(rows.selectExpr(label, "thread_id", f"{side} AS kept") for side, rows in sides.items())
 
     rows = union_all(concurrently(keys.sparkSession, *(partial(copy, name) for name in tables)))
     counts = named(rows_removed="count_if(NOT kept) - count_if(kept)", rows_kept="count_if(kept)")

@@ -1,6 +1,6 @@
 """Scanning text files line by line, and the rules that find secrets."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,11 +75,12 @@ def with_searchable_text(files: DataFrame) -> DataFrame:
     return bind(files, text=TEXT, lowered="lower(text)")
 
 
-def scan_files(files: DataFrame, keys: Sequence[str], findings: Sequence[str]) -> DataFrame:
-    """One row (`keys`, `rule_id`, `severity`, `line_number`) per non-null finding expression. Nothing is shuffled."""
-    return with_searchable_text(files).selectExpr(*keys, f"inline(array_compact(array({', '.join(findings)})))")
+def all_findings(findings: Iterable[str]) -> str:
+    """An array of those finding expressions that are not null."""
+    return f"array_compact(array({', '.join(findings)}))"
 
 
 def find_secrets(files: DataFrame, keys: Sequence[str] = ("folder", "path")) -> DataFrame:
-    """The first private key, cloud token and hard-coded secret of each text file."""
-    return scan_files(files, keys, [rule.finding() for rule in SECRET_RULES])
+    """The first private key, cloud token and hard-coded secret of each text file. Nothing is shuffled."""
+    findings = all_findings(rule.finding() for rule in SECRET_RULES)
+    return with_searchable_text(files).selectExpr(*keys, f"inline({findings})")

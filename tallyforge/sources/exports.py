@@ -5,7 +5,7 @@ from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, BinaryType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType
 
 from tallyforge.functions.expressions import literal, quoted
 from tallyforge.functions.patterns import substitute
@@ -17,11 +17,12 @@ from tallyforge.sources.storage import next_edition
 def _exportable(df: DataFrame, flatten: bool) -> DataFrame:
     """Bytes become hex and, for formats without nesting, nested values become JSON."""
 
-    def convert(field) -> str:
+    def convert(field: StructField) -> str:
         name = quoted(field.name)
         if isinstance(field.dataType, BinaryType):
             return f"lower(hex({name})) AS {name}"
-        return f"to_json({name}) AS {name}" if flatten and not isinstance(field.dataType, AtomicType) else name
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        return f"to_json({name}) AS {name}" if flatten and is_nested else name
 
     return df.selectExpr(*map(convert, df.schema))
 
@@ -77,12 +78,9 @@ def publish(df: DataFrame, output: str, *names: str) -> DataFrame:
     return rows
 
 
-def publish_with_problems(df: DataFrame, problems: DataFrame, output: str, *names: str) -> DataFrame:
-    """`publish`, with the inputs that had to be skipped exported alongside as `problems.json`."""
-    spark = df.sparkSession
-    rows, _ = concurrently(
-        spark,
-        lambda: publish(df, output, *names),
-        lambda: export(problems, next_edition(spark, output, "problems.json")),
-    )
-    return rows
+def set_problems_aside(parsed: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:
+    """Export the `keys` of rows that have a `problem` as `problems.json` under `output`, and return the other rows."""
+    rows = checkpoint(parsed)
+    problems = rows.where("problem IS NOT NULL").selectExpr(*keys, "problem")
+    export(problems, next_edition(parsed.sparkSession, output, "problems.json"))
+    return rows.where("problem IS NULL").drop("problem")

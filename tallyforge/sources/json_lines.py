@@ -5,29 +5,21 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
+from tallyforge.functions.expressions import first_label
 from tallyforge.functions.patterns import matches
 from tallyforge.plans.sharing import bind
 from tallyforge.sources.files import file_lines
 
+LINE = ["folder", "path", "line_number"]
 
-def _parsed_lines(files: DataFrame) -> DataFrame:
-    lines = file_lines(files).where(matches("line", r"^\s*+[^#]"))
-    return bind(lines, record=json.parse("line"))
 
+def parse_json_lines(files: DataFrame, fields: Mapping[str, Callable[[str, str], str]]) -> DataFrame:
+    """One row per line that is neither blank nor a '#' comment: where it lies, its fields, and its `problem`.
 
-def json_records(files: DataFrame, fields: Mapping[str, Callable[[str, str], str]]) -> DataFrame:
-    """One row per line that is a JSON object: its `folder`, `path` and `line_number`, and the given fields.
-
-    `fields` is the schema, from name to a reader of `functions.json`, such as `{"success": json.boolean}`.
+    `fields` is the schema, from name to a reader of `functions.json`, such as `{"success": json.boolean}`. The
+    problem is malformed, not_an_object, or null for a good record.
     """
-    records = _parsed_lines(files).where(json.is_object("record"))
+    lines = bind(file_lines(files).where(matches("line", r"^\s*+[^#]")), record=json.parse("line"))
+    problem = first_label([("record IS NULL", "malformed"), (f"NOT {json.is_object('record')}", "not_an_object")])
     columns = (f"{read('record', f'$.{name}')} AS {name}" for name, read in fields.items())
-    return records.selectExpr("folder", "path", "line_number", *columns)
-
-
-def rejected_lines(files: DataFrame) -> DataFrame:
-    """Where and why `json_records` passed over a line. Blank lines and '#' comments are not reported."""
-    rejected = _parsed_lines(files).where(f"NOT {json.is_object('record')}")
-    return rejected.selectExpr(
-        "folder", "path", "line_number", "if(record IS NULL, 'malformed', 'not_an_object') AS problem"
-    )
+    return lines.selectExpr(*LINE, *columns, f"{problem} AS problem")

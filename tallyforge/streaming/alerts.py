@@ -70,8 +70,8 @@ def loop_alerts(
         alerts.append(_new_alerts(steps, loops.frequency_alerts(calls, frequency)), batch_id)
         tails.upsert(_tails(steps, repeats.window, calls, frequency.reach), batch_id)
 
-    signatures = loops.step_signatures(events).drop("run_id")
-    return StreamJob(each_batch(signatures, output, process), lambda: alerts.read_or_empty(_LOOP_ALERT))
+    writer = each_batch(loops.step_signatures(events), output, process)
+    return StreamJob(writer, lambda: alerts.read_or_empty(_LOOP_ALERT))
 
 
 def budget_alerts(events: DataFrame, output: str, budget: Budget = Budget()) -> StreamJob:

@@ -1,5 +1,7 @@
 """Writing the durable event log from live feeds."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
@@ -94,7 +96,7 @@ def append_subtask_events(records: DataFrame, events: DataFrame, output: str) ->
     log, heads = SavedTable(spark, f"{output}/log"), SavedTable(spark, f"{output}/thread_heads", ["thread_id"])
     stored = events.selectExpr("*", "bigint(NULL) AS record_id")
     seeds = {log: stored, heads: stored.groupBy("thread_id").agg(*named(**_HEAD))}
-    concurrently(spark, *(lambda t=table: t.replace(seeds[t]) for table in seeds if not table.exists()))
+    concurrently(spark, *(partial(table.replace, rows) for table, rows in seeds.items() if not table.exists()))
 
     def process(chunks: DataFrame, batch_id: int) -> None:
         known = heads.read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
-from tallyforge.functions.expressions import first_label, literal, named, one_of
+from tallyforge.functions.expressions import all_of, first_label, literal, named, one_of
 from tallyforge.functions.patterns import matches, verbatim
 from tallyforge.functions.values import MICROS_PER_SECOND, micros_between
 from tallyforge.operators.folds import fold_in_order
@@ -87,15 +87,14 @@ def debounce_memory_requests(
         correction="bool_or(correction)",
         reinforcement="bool_or(reinforcement)",
     )
+    slot = named(slot=f"floor(unix_seconds(first_at) / {quiet_seconds:d})")
     in_time = f"PARTITION BY {', '.join(REQUESTER)} ORDER BY first_at"
     quiet = micros_between(
         f"max(last.received_at) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)", "first_at"
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        slots = batch.groupBy(
-            *REQUESTER, *named(slot=f"floor(unix_seconds(first_at) / {quiet_seconds:d})")
-        ).agg(*merged)
+        slots = batch.groupBy(*REQUESTER, *slot).agg(*merged)
         saved = join_on(bursts.read_or_empty(singles.schema), slots.selectExpr(*REQUESTER), REQUESTER, "semi")
         pieces = fork(
             union_all([saved, slots])
@@ -166,8 +165,8 @@ def drop_redeliveries(records: DataFrame, output: str, window_seconds: int = 600
     window = window_seconds * MICROS_PER_SECOND
     # A message without a full key is its own key, so that only repeated captures of it are dropped.
     key = [*DELIVERY, "lone_record"]
-    keyed = [*DELIVERY, f"if({' AND '.join(f"{part} != ''" for part in DELIVERY)}, NULL, record_id) AS lone_record"]
-    keyed += ["unix_micros(received_at) AS at", "record_id"]
+    has_key = all_of(f"{part} != ''" for part in DELIVERY)
+    keyed = [*DELIVERY, f"if({has_key}, NULL, record_id) AS lone_record", "unix_micros(received_at) AS at", "record_id"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         copies = batch.selectExpr(*keyed)

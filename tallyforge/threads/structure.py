@@ -23,19 +23,10 @@ def group_turns(events: DataFrame) -> DataFrame:
         WHEN size(names) > 0 THEN 'processing'
         WHEN NOT {is_blank("text")} THEN 'answer'
     END"""
-    messages = bind(
-        dialogue(events).where("NOT hidden"), names=call_fields("$.name"), kind=kind
-    ).where("kind IS NOT NULL")
-    placed = look_back(
-        messages.selectExpr("thread_id", "seq", "nullif(kind, 'result') AS kind"),
-        ["thread_id"],
-        ["seq"],
-        place=row_number(),
-        last_kind=previous("kind"),
-    ).selectExpr(
-        "thread_id",
-        "seq",
-        "kind",
+    labelled = bind(dialogue(events).where("NOT hidden"), names=call_fields("$.name"), kind=kind)
+    messages = labelled.where("kind IS NOT NULL").selectExpr("thread_id", "seq", "nullif(kind, 'result') AS kind")
+    placed = look_back(messages, ["thread_id"], ["seq"], place=row_number(), last_kind=previous("kind")).selectExpr(
+        *messages.columns,
         "if(place > 1, coalesce(last_kind, 'processing'), NULL) AS open_kind",
         "place = 1 OR coalesce(kind != 'processing' OR open_kind != kind, false) AS opens",
     )

@@ -73,17 +73,16 @@ def _call_key(call: str) -> str:
         END, to_json({arguments}), '{{}}') AS key)"""
 
 
+def signature(calls: str) -> str:
+    """A short value that two steps share if they make the same calls, in any order."""
+    return f"md5(to_json(sort_array(transform({calls}, call -> {_call_key('call')}))))"
+
+
 def step_signatures(events: DataFrame) -> DataFrame:
-    """The steps with calls, each with the `tools` it calls and a `signature` of its calls in any order."""
-    return (
-        dialogue(events, AI)
-        .where("size(calls) > 0")
-        .selectExpr(
-            *RUN,
-            "seq",
-            f"{call_fields('$.name')} AS tools",
-            f"md5(to_json(sort_array(transform(calls, call -> {_call_key('call')})))) AS signature",
-        )
+    """The steps with calls, each with the `tools` it calls and their `signature`."""
+    steps = dialogue(events, AI).where("size(calls) > 0")
+    return steps.selectExpr(
+        "thread_id", "seq", f"{call_fields('$.name')} AS tools", f"{signature('calls')} AS signature"
     )
 
 

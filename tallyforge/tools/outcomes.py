@@ -73,25 +73,32 @@ ERROR_PAGE_PHRASES = {
 ERROR_PAGE_LEAD_IN = r"^(?:(?:http|error|page|the|file|or|directory|url|resource|[45]\d\d) )*+"
 
 
-def graded_results(events: DataFrame) -> DataFrame:
-    """The tool results with their `outcome` (success, partial or error) and, for errors, `error_text`."""
-    reported = f"if({matches('said', r'^\s*\{')}, {json.field(json.parse('said'), '$.error')}, NULL)"
+def with_outcomes(messages: DataFrame) -> DataFrame:
+    """Add the `outcome` (success, partial or error) and `error_text` of the tool results among parsed messages."""
     message = json.string("reported")
+    outcomes = [
+        ("said IS NULL", None),
+        ("error_text IS NOT NULL", "error"),
+        (contains_any("lowered", PARTIAL_PHRASES), "partial"),
+    ]
     return bind(
-        parse_messages(events, TOOL),
-        said="text",
-        reported=reported,
+        messages,
+        said="if(role = 'tool', text, NULL)",
+        reported=f"if({matches('said', r'^\s*\{')}, {json.field(json.parse('said'), '$.error')}, NULL)",
         error_text=f"""CASE
             WHEN NOT {one_of(f"lower({trim(message)})", NO_ERROR)} THEN {message}
             WHEN startswith(said, 'Error:') OR status = 'error' THEN said
         END""",
         lowered="if(error_text IS NULL, lower(said), NULL)",
-        outcome=first_label(
-            [("error_text IS NOT NULL", "error"), (contains_any("lowered", PARTIAL_PHRASES), "partial")], "success"
-        ),
+        outcome=first_label(outcomes, "success"),
     )
 
 
+def graded_results(events: DataFrame) -> DataFrame:
+    """The tool results of a log, `with_outcomes`."""
+    return with_outcomes(parse_messages(events, TOOL))
+
+
 def outcomes_with_error_rates(events: DataFrame) -> DataFrame:
     """Every graded result beside the share of its tool's results that are errors."""
     graded = graded_results(events).selectExpr("event_id", "tool", "outcome", "error_text")

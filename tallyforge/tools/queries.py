@@ -52,7 +52,7 @@ def keyword_routing(spark: SparkSession, data_dir: str, per_run: int = 3) -> Dat
 
 def loop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps at which an agent keeps repeating the same tool calls."""
-    return loops.repeat_alerts(loops.step_signatures(_events(spark, data_dir)).drop("run_id"))
+    return loops.repeat_alerts(loops.step_signatures(_events(spark, data_dir)))
 
 
 def tool_frequency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

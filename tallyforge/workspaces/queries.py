@@ -40,6 +40,5 @@ def workspace_grep(
 
 def workspace_glob(spark: SparkSession, data_dir: str, glob: str = SOURCE_FILES) -> DataFrame:
     """The paths that fit a glob in each workspace after its run. No content is read."""
-    return inventory.glob_files(
-        _snapshots(spark, data_dir).where("version = 'after'"), glob
-    ).selectExpr("folder", "path")
+    files = _snapshots(spark, data_dir).where("version = 'after'")
+    return inventory.glob_files(files, glob).selectExpr("folder", "path")

@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from tallyforge.sources import files, saved, trees
 from tallyforge.sources.delimited import read_large_csv
 from tallyforge.sources.exports import export, publish
-from tallyforge.sources.json_lines import rejected_lines
+from tallyforge.sources.json_lines import parse_json_lines
 from tallyforge.sources.saved import SavedTable
 from tests.support.compare import assert_same_rows
 from tests.support.tables import exported_text, write_tree
@@ -121,7 +121,7 @@ def test_unpacking_refuses_paths_that_leave_the_tree(spark, tmp_path):
 
 def test_folders_are_read_and_their_bad_lines_reported(spark, tmp_path):
     write_tree(tmp_path / "a root", {"run 1/deep/m.jsonl": '{"a": 1}\n\n  # note\n{"a":\n[1]\n'})
-    rejected = rejected_lines(files.read_folders(spark, tmp_path / "a root"))
+    rejected = parse_json_lines(files.read_folders(spark, tmp_path / "a root"), {}).where("problem IS NOT NULL")
     assert_same_rows(
         rejected, [("run 1", "deep/m.jsonl", 4, "malformed"), ("run 1", "deep/m.jsonl", 5, "not_an_object")]
     )
