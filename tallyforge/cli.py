@@ -15,7 +15,7 @@ from tallyforge.plans.lineage import scratch_folder
 from tallyforge.session import create_session
 from tallyforge.sources.exports import check_export_path, export
 from tallyforge.sources.trees import scan_trees
-from tallyforge.tabular.analyst import query_files
+from tallyforge.tabular.analyst import QueryError, query_files
 from tallyforge.workspaces.changes import report_changes, snapshot_trees
 
 
@@ -61,7 +61,8 @@ def _parser(commands: dict[str, Callable]) -> argparse.ArgumentParser:
                 command.add_argument(parameter.name, **_option(parameter.annotation))
             else:
                 flag = "--" + parameter.name.replace("_", "-")
-                command.add_argument(flag, default=parameter.default, **_option(parameter.annotation))
+                shown = None if parameter.default is None else "default: %(default).60s"
+                command.add_argument(flag, default=parameter.default, help=shown, **_option(parameter.annotation))
         command.add_argument("--export", metavar="PATH", help="write the result to a new .csv, .json or .md folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print if not exporting")
     return parser
@@ -74,7 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, export_to, rows = commands[options.pop("command")], options.pop("export"), options.pop("show")
     if export_to:
         check_export_path(export_to)
-    result = command(SparkSession.getActiveSession() or create_session(), **options)
+    try:
+        result = command(SparkSession.getActiveSession() or create_session(), **options)
+    except QueryError as error:
+        raise SystemExit(str(error)) from None
     if export_to:
         export(result, export_to)
     else:

@@ -30,13 +30,13 @@ def host(url: str) -> str:
 def is_private_address(bare_host: str) -> str:
     """Whether a lower-case host without brackets is a literal address that is not on the public internet."""
     number = " + ".join(f"bigint(split_part({bare_host}, '.', {n})) * {256 ** (4 - n)}" for n in range(1, 5))
-    ranges = (f"{number} BETWEEN {int(net[0])} AND {int(net[-1])}" for net in map(IPv4Network, NON_PUBLIC_NETWORKS))
+    ranges = (f"address BETWEEN {int(net[0])} AND {int(net[-1])}" for net in map(IPv4Network, NON_PUBLIC_NETWORKS))
     # Without its zone, and with an embedded IPv4 address counted as the two groups that it stands for.
     groups = substitute(substitute(bare_host, r"%[^%]+\z", ""), rf"(?<=:){_IPV4}\z", "0:0")
     is_ipv6 = f"""({wholly(groups, f"{_GROUP}(?::{_GROUP}){{7}}")}
         OR {wholly(groups, f"{_GROUPS}::{_GROUPS}")} AND regexp_count({groups}, {regex(_GROUP)}) < 8)"""
     return f"""CASE
-        WHEN {wholly(bare_host, _IPV4)} THEN {any_of(ranges)}
+        WHEN {wholly(bare_host, _IPV4)} THEN exists(array({number}), address -> {any_of(ranges)})
         WHEN contains({bare_host}, ':') THEN {is_ipv6} AND NOT {matches(bare_host, "^[23][0-9a-f]{3}:")}
         ELSE false
     END"""

@@ -9,6 +9,7 @@ from tallyforge.functions.text import is_blank, trim
 from tallyforge.functions.values import readable_date
 from tallyforge.operators.graphs import resolve_roots
 from tallyforge.operators.joins import join_on
+from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import melt, union_all
 from tallyforge.patents.corpus import APPLICANTS, FAMILY, FILED_ON, INVENTORS, IS_INVENTION, LOWER_APPLICANTS
 from tallyforge.sources.tables import SCHEMAS
@@ -32,21 +33,16 @@ def collapse_families(corpus: DataFrame) -> DataFrame:
     """
     columns = StructType.fromDDL(SCHEMAS["patent_corpus"]).names
     blanks = " + ".join(f"int({is_blank(column)})" for column in columns)
+    rows = corpus.selectExpr("*", f"{FAMILY} AS family", f"{IS_INVENTION} AS is_invention", f"{blanks} AS blanks")
     # The abstract is the last column and is not returned, so no tie that it would break can show.
-    raw_values = ", ".join(f"{column} IS NULL, {column}" for column in columns if column != "abstract")
-    candidates = corpus.selectExpr(
-        f"{FAMILY} AS family",
-        "application_num",
-        f"least({readable_date('priority_date')}, {FILED_ON}) AS first_date",
-        f"struct(NOT {IS_INVENTION} AS lesser, {blanks} AS blanks, {raw_values}) AS record",
-    )
-    filings = candidates.groupBy("family", "application_num").agg(*named(first_date="min(first_date)", r="min(record)"))
-    best = "min(struct(r.lesser, r.blanks, application_num, r.patent_type, r.title))"
-    return (
-        filings.groupBy("family")
-        .agg(*named(first_date="min(first_date)", filing_count="count(*)", best=best))
-        .selectExpr("family", "first_date", "filing_count", "best.application_num", "best.patent_type", "best.title")
+    raw_order = ", ".join(f"{column} NULLS LAST" for column in columns if column != "abstract")
+    best = top_k(rows, ["family"], f"is_invention DESC, blanks, {raw_order}", 1)
+    totals = named(
+        first_date=f"min(least({readable_date('priority_date')}, {FILED_ON}))",
+        filing_count="count(DISTINCT application_num)",
     )
+    records = best.selectExpr("family", "application_num", "patent_type", "title")
+    return rows.groupBy("family").agg(*totals).join(records, "family")
 
 
 def ultimate_parents(aliases: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def landscape_study_run(
 
 def patent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse the filings of one invention to a single best record."""
-    return cleaning.collapse_families(_corpus(spark, data_dir))
+    return cleaning.collapse_families(_corpus(spark, data_dir, spread=True))
 
 
 def applicant_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def patent_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def technology_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag filings with supply-chain branch, technical effect, applicant type and country code."""
-    return retrieval.index_filings(_corpus(spark, data_dir), FIBRE_TAXONOMY)
+    return retrieval.index_filings(_corpus(spark, data_dir, spread=True), FIBRE_TAXONOMY)
 
 
 def patent_search(
@@ -130,7 +130,7 @@ def geographic_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_profiles(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The leading applicants, subclasses, patent types and legal states of the world and of every place in it."""
-    return geography.regional_profiles(_corpus(spark, data_dir), top)
+    return geography.regional_profiles(_corpus(spark, data_dir, spread=True), top)
 
 
 def technology_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

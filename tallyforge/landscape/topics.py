@@ -82,7 +82,7 @@ def _documents(corpus: DataFrame, settings: TopicSettings) -> DataFrame:
     stage = " + ".join(["1", *(f"int(year(filed_on) >= {year:d})" for year in settings.stage_starts)])
     terms = f"filter({extract_all('lower(abstract)', TERM)}, term -> NOT {one_of('term', settings.stop_words)})"
     # Fitting costs far more per byte than reading, so the partitions are not left to be merged by size.
-    partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(corpus.sparkSession.sparkContext.defaultParallelism, len(corpus.inputFiles()))
     spread = first.repartition(partitions, "application_num").sortWithinPartitions("application_num")
     return spread.selectExpr("application_num", f"{stage} AS stage", f"{terms} AS terms")
 

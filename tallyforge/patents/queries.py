@@ -13,6 +13,14 @@ from tallyforge.sources.tables import read_table
 AS_OF = date(2026, 4, 1)
 
 
+def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "patent_corpus")
+
+
+def _portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "patent_portfolios", spread=True)
+
+
 def _evaluation(spark: SparkSession, output: str | None, as_of: date, datasets: list[str] | None = None) -> Evaluation:
     return Evaluation(spark, output or scratch_folder(spark, "evaluation"), as_of, datasets)
 
@@ -26,13 +34,13 @@ def patent_evaluation_run(
 ) -> DataFrame:
     """Build the benchmark, score and rank every dataset's companies, save the tables and report an overview."""
     return _evaluation(spark, output, as_of, datasets).run(
-        read_table(spark, data_dir, "patent_corpus"), read_table(spark, data_dir, "patent_portfolios")
+        _corpus(spark, data_dir), _portfolios(spark, data_dir)
     )
 
 
 def industry_benchmark(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the global and Chinese quantile benchmarks of every technology subclass."""
-    return _evaluation(spark, output, AS_OF).build_benchmark(read_table(spark, data_dir, "patent_corpus"))
+    return _evaluation(spark, output, AS_OF).build_benchmark(_corpus(spark, data_dir))
 
 
 def industry_benchmark_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +57,7 @@ def enterprise_scorecard(
 ) -> DataFrame:
     """Save every company's seven scores and their weighted total."""
     evaluation = _evaluation(spark, output, as_of, datasets)
-    return evaluation.score(read_table(spark, data_dir, "patent_portfolios")).drop("as_of")
+    return evaluation.score(_portfolios(spark, data_dir)).drop("as_of")
 
 
 def enterprise_industry_rank(
@@ -62,15 +70,15 @@ def enterprise_industry_rank(
 ) -> DataFrame:
     """Save each company's level in its main industries; `reuse_saved` starts from the tables in `output`."""
     evaluation = _evaluation(spark, output, as_of, datasets)
-    companies = read_table(spark, data_dir, "patent_portfolios")
+    companies = _portfolios(spark, data_dir)
     if not reuse_saved:
-        evaluation.prepare(read_table(spark, data_dir, "patent_corpus"), companies)
+        evaluation.prepare(_corpus(spark, data_dir), companies)
     return evaluation.rank(companies).drop("as_of")
 
 
 def patent_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per application filed since 2000."""
-    return typed_filings(read_table(spark, data_dir, "patent_corpus"))
+    return typed_filings(_corpus(spark, data_dir))
 
 
 def applicant_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,12 +88,12 @@ def applicant_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enterprise_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The per-company counts, sums, means and attributes behind the scorecard."""
-    return portfolios.company_features(read_table(spark, data_dir, "patent_portfolios"), as_of)
+    return portfolios.company_features(_portfolios(spark, data_dir), as_of)
 
 
 def enterprise_top_subclasses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's three main technology subclasses and its mean metrics in them."""
-    return portfolios.main_subclasses(read_table(spark, data_dir, "patent_portfolios"))
+    return portfolios.main_subclasses(_portfolios(spark, data_dir))
 
 
 def enterprise_diagnosis(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

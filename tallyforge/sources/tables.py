@@ -70,10 +70,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
 
 
 def is_too_coarse(table: DataFrame) -> bool:
-    """Whether a Parquet table has too few row groups, which cannot be split, to occupy half of the cores."""
+    """Whether a Parquet table has too few splits or row groups, which cannot be cut, to occupy half of the cores."""
     spark, files = table.sparkSession, table.inputFiles()
     wanted = spark.sparkContext.defaultParallelism // 2
-    return len(files) < wanted and sum(_row_groups(spark, file) for file in files) < wanted
+    if len(files) >= wanted:
+        return False
+    return sum(_row_groups(spark, file) for file in files) < wanted or table.rdd.getNumPartitions() < wanted
 
 
 def _row_groups(spark: SparkSession, file: str) -> int:

@@ -10,9 +10,8 @@ from tallyforge.functions.text import utf8_prefix
 from tallyforge.functions.values import wall_clock
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
-from tallyforge.operators.sequences import look_back, row_number
+from tallyforge.operators.sequences import look_back_by_range, row_number
 from tallyforge.plans.actions import concurrently
-from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
 from tallyforge.sources.saved import SavedTable
 from tallyforge.streaming.jobs import StreamJob, append_to_files, each_batch
@@ -100,13 +99,13 @@ def append_subtask_events(records: DataFrame, events: DataFrame, output: str) ->
 
     def process(chunks: DataFrame, batch_id: int) -> None:
         known = heads.read()
-        fresh = join_on(chunks.distinct(), known, ["thread_id"], "left").where(
-            "(record_id <= last_record_id) IS NOT TRUE"
-        )
+        matched = join_on(chunks.distinct(), known, ["thread_id"], "left")
+        fresh = matched.where("last_record_id IS NULL OR record_id > last_record_id")
+        # Shifted past the newest event, the record ids of a batch are unique event ids in arrival order.
         ids = union_all([known.selectExpr("last_event_id"), chunks.selectExpr("record_id")])
         (shift,) = ids.selectExpr("coalesce(max(last_event_id), 0) + 1 - coalesce(min(record_id), 0)").first()
-        appended = checkpoint(
-            look_back(fresh, ["thread_id"], ["record_id"], nth=row_number())
+        appended = (
+            look_back_by_range(fresh, ["thread_id"], ["record_id"], nth=row_number())
             .selectExpr("*", "coalesce(last_seq, 0) + nth AS seq", f"record_id + {shift} AS event_id")
             .selectExpr(*stored.columns)
         )

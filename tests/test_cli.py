@@ -41,7 +41,8 @@ def test_sql_runs_on_real_files(spark, tmp_path):
     assert exported_text(tmp_path / "sum.md") == "| total |\n| --- |\n| 3 |\n"
 
 
-def test_help_lists_the_queries(capsys):
+@pytest.mark.parametrize(("command", "shown"), [([], "enterprise_industry_rank"), (["daily_usage"], "default: 14")])
+def test_help_lists_queries_and_defaults(capsys, command, shown):
     with pytest.raises(SystemExit):
-        main(["--help"])
-    assert "enterprise_industry_rank" in capsys.readouterr().out
+        main([*command, "--help"])
+    assert shown in capsys.readouterr().out
