@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
@@ -75,6 +76,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, export_to, rows = commands[options.pop("command")], options.pop("export"), options.pop("show")
     if export_to:
         check_export_path(export_to)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tallyforge").setLevel(logging.INFO)
     try:
         result = command(SparkSession.getActiveSession() or create_session(), **options)
     except QueryError as error:

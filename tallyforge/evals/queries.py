@@ -25,10 +25,12 @@ def sandbox_latency_summary(spark: SparkSession, data_dir: str, output: str | No
     return measurements.report_latencies(files, output or scratch_folder(spark, "latencies"))
 
 
-def checkpoint_mode_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def checkpoint_mode_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None, file_format: str = "csv"
+) -> DataFrame:
     """Full against delta checkpoint storage, by the ratio of their medians on paired measurements."""
     files = stored_area(spark, data_dir, "bench").where(wholly(FILE_NAME, r"checkpoint-\d+\.jsonl"))
-    return measurements.report_modes(files, output or scratch_folder(spark, "modes"))
+    return measurements.report_modes(files, output or scratch_folder(spark, "modes"), file_format)
 
 
 def trigger_query_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Usage and cost reports from the table of runs. A null owner is an owner like any other."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -34,11 +34,6 @@ _USAGE_LINES = {
 }
 
 
-def local_day(offset_minutes: int) -> str:
-    """The day of `created_at` for a reader that many minutes ahead of UTC."""
-    return f"date({wall_clock('created_at', offset_minutes)})"
-
-
 def list_runs(
     runs: DataFrame,
     threads: DataFrame,
@@ -110,14 +105,14 @@ def usage_per_day(
     runs: DataFrame, last_day: date, days: int = 14, offset_minutes: int = 0, prices: Sequence[Price] = PRICES
 ) -> DataFrame:
     """Every owner's runs, tokens and cost on each of the `days` local days up to `last_day`, zeros included."""
-    first, last = literal(last_day - timedelta(days - 1)), literal(last_day)
-    dated = runs.selectExpr("*", f"{local_day(offset_minutes)} AS usage_date").where(
-        f"usage_date BETWEEN {first} AND {last}"
-    )
-    used = with_costs(dated, prices).groupBy("user_id", "usage_date").agg(*named(**DAY_TOTALS, cost="sum(cost)"))
-    calendar = (
-        runs.selectExpr("user_id").distinct().selectExpr("*", f"explode(sequence({first}, {last})) AS usage_date")
-    )
+    first_day = last_day - timedelta(days - 1)
+    # As a range of instants, the period is pushed down to the scan.
+    start = datetime.combine(first_day, time(), UTC) - timedelta(minutes=offset_minutes)
+    recent = runs.where(f"created_at >= {literal(start)} AND created_at < {literal(start + timedelta(days))}")
+    local_day = named(usage_date=f"date({wall_clock('created_at', offset_minutes)})")
+    used = with_costs(recent, prices).groupBy("user_id", *local_day).agg(*named(**DAY_TOTALS, cost="sum(cost)"))
+    period = f"sequence({literal(first_day)}, {literal(last_day)})"
+    calendar = runs.selectExpr("user_id").distinct().selectExpr("*", f"explode({period}) AS usage_date")
     return join_on(calendar, used, ["user_id", "usage_date"], "left").fillna(0)
 
 

@@ -1 +1 @@
-"""Structured Streaming jobs. None drops a late row, and all resume after a stop without losing or doubling one."""
+"""Structured Streaming jobs. By default none drops a late row, and all resume without losing or doubling one."""

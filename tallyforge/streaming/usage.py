@@ -1,11 +1,13 @@
 """Usage totals that stay up to date as events and runs arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import named
+from tallyforge.functions.values import wall_clock
 from tallyforge.runs.messages import RUN
 from tallyforge.runs.metering import RUN_TOTALS, counted_calls
-from tallyforge.runs.reports import DAY_TOTALS, local_day
+from tallyforge.runs.reports import DAY_TOTALS
 from tallyforge.sources.saved import SavedTable
 from tallyforge.streaming.jobs import StreamJob, each_batch, upsert_into
 
@@ -31,7 +33,14 @@ def run_totals(events: DataFrame, output: str) -> StreamJob:
     return StreamJob(each_batch(calls, output, process, "update"), lambda: totals.read_or_empty(schema))
 
 
-def daily_totals(runs: DataFrame, output: str, offset_minutes: int = 0) -> StreamJob:
-    """Runs and tokens per owner and local day. There is no watermark, because a late run must still be billed."""
-    days = runs.groupBy("user_id", *named(usage_date=local_day(offset_minutes))).agg(*named(**DAY_TOTALS))
-    return upsert_into(days, output, "daily_usage", ["user_id", "usage_date"])
+def daily_totals(runs: DataFrame, output: str, offset_minutes: int = 0, horizon: str | None = None) -> StreamJob:
+    """Runs and tokens per owner and local day, in tumbling windows that start at local midnight.
+
+    By default a run is billed however late it comes. A `horizon` such as '35 days' closes older days and frees their
+    state; their saved rows stay.
+    """
+    timed = runs if horizon is None else runs.withWatermark("created_at", horizon)
+    local_day = F.window("created_at", "1 day", startTime=f"{-offset_minutes % 1440:d} minutes")
+    days = timed.groupBy("user_id", local_day).agg(*named(**DAY_TOTALS))
+    dated = days.selectExpr("user_id", f"date({wall_clock('window.start', offset_minutes)}) AS usage_date", *DAY_TOTALS)
+    return upsert_into(dated, output, "daily_usage", ["user_id", "usage_date"])

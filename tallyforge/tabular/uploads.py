@@ -153,7 +153,7 @@ class WorkbookUploads(Uploads):
 
 
 def _describe_csv(records: DataFrame) -> DataFrame:
-    # Ragged records are counted in one placeholder column at position 0, which sorts first.
+    # Ragged records are counted in one placeholder column at position 0.
     cells = records.selectExpr(
         *_FILE_VERSION, "record_number > 0 AS is_data", "posexplode_outer(if(ragged, NULL, cells)) AS (index, cell)"
     )

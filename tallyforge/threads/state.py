@@ -80,12 +80,14 @@ def _named_only(names: str) -> str:
     return f"transform({names}, name -> struct(name, string(NULL) AS value))"
 
 
+_OBJECTIVE = f"array({json.string('payload', '$.objective')})"
+
 # Channel -> what one write contributes, as an array of (name, value), or null if its payload has the wrong shape.
 _CONTRIBUTIONS = {
     "artifacts": _named_only(json.strings("payload")),
     "skill_context": _named_only(json.strings("payload", item_path="$.path")),
     "todos": f"nvl2({json.array('payload')}, {_named_only(json.strings('payload', item_path='$.content'))}, NULL)",
-    "goal": f"if({json.is_object('payload')}, {_named_only(f'array({json.string("payload", "$.objective")})')}, NULL)",
+    "goal": f"if({json.is_object('payload')}, {_named_only(_OBJECTIVE)}, NULL)",
     "promoted": f"if({json.is_object('payload')}, {_named_only(json.strings('payload', '$.names'))}, NULL)",
     "viewed_images": f"""transform(map_entries({json.members("payload")}),
         image -> struct(image.key AS name, {json.string("image.value")} AS value))""",
@@ -113,14 +115,13 @@ def replay_state(checkpoints: DataFrame, skill_capacity: int = 8) -> DataFrame:
     resets = outdated.selectExpr(*slot, "at").union(cleared.selectExpr(*slot, "at"))
 
     replaced = "channel IN ('todos', 'goal')"
-    members = (
+    members = fork(
         _after(writes.where(f"NOT {replaced}"), resets, slot)
         .selectExpr(*slot, "at", "posexplode(items) AS (index, item)")
         .where("channel != 'viewed_images' OR item.value IS NOT NULL")
         .groupBy(*slot, *named(name="item.name"))
         .agg(*named(first="min(struct(at, index))", last="max(struct(at, index))", value="max_by(item.value, at)"))
     )
-    members = fork(members)
     skills = top_k(members.where("channel = 'skill_context'"), ["thread_id"], "last DESC", skill_capacity)
     parts = union_all(
         [

@@ -63,7 +63,7 @@ def track_progress(results: DataFrame, resumed: DataFrame | None = None) -> Data
     """Each tool's phase in each run (active, warned or blocked) after its `assessed_results`.
 
     `resumed` holds earlier output of this function to continue from. A result is compared only with those that were
-    judged good, so its verdict depends on the verdicts before it and no window can express the rule.
+    found good, so its verdict depends on the verdicts before it and no window can express the rule.
     """
     rows = results.selectExpr("*", f"CAST(NULL AS STRUCT<{PROGRESS_SCHEMA}>) AS resumed")
     if resumed is not None:

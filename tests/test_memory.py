@@ -1,8 +1,11 @@
 """The fact store, consolidation, rule packs and model calls. All facts and turns are made up."""
 
+import json
+
 import pytest
 
-from tallyforge.memory import extraction, queries, transcripts, updating
+from tallyforge.memory import extraction, queries, transcripts, updating, upkeep
+from tallyforge.memory.replies import parse_replies
 from tallyforge.sources.tables import read_table
 from tests.brute_force import memory as brute_force
 from tests.support.compare import assert_same_rows, rows_of
@@ -54,6 +57,36 @@ def test_changes_with_a_stale_revision_are_refused(spark, tmp_path):
     )
 
 
+def replies_of(spark, *updates):
+    texts = (json.dumps({"user": {}, "history": {}, "newFacts": []} | update) for update in updates)
+    return frame(spark, "memory_updates", [FACT | {"update_id": n, "reply": text} for n, text in enumerate(texts)])
+
+
+def test_merges_skip_used_sources_and_stop_at_three(spark):
+    sources = [FACT | {"fact_id": key, "category": "goal", "confidence": 0.8} for key in "abcdefghij"]
+
+    def merging(*groups):
+        return {"factsToConsolidate": [{"sourceIds": list(ids), "consolidated": {"content": ids}} for ids in groups]}
+
+    updates = replies_of(spark, merging("az", "ab", "bc", "cd"), merging("e", "de", "ef", "gh"))
+    merges = upkeep.consolidate(frame(spark, "memory_facts", sources), updates, queries.NOW)
+    assert_same_rows(
+        merges.select("content", "confidence", "expected_valid_days"), [(ids, 0.8, 90) for ids in ("ab", "cd", "ef")]
+    )
+
+
+def test_a_weak_fact_of_an_oversized_memory_still_blocks_its_duplicate(spark):
+    stored = [
+        FACT | {"fact_id": key, "content": key, "confidence": c}
+        for key, c in {"a": 0.9, "b": 0.8, "c": 0.7, "weak": 0.1}.items()
+    ]
+    proposal = {"newFacts": [{"content": "WEAK", "confidence": 1}]}
+    replies = parse_replies(replies_of(spark, proposal | {"factsToRemove": ["a"]}, proposal)).drop("update")
+    changes = updating.plan_changes(frame(spark, "memory_facts", stored), replies, max_facts=2)
+    expected = [("a", "deleted"), ("weak", "deleted"), ("c", "deleted"), ("fact_u1_1", "added")]
+    assert_same_rows(changes.select("fact_id", "change"), expected)
+
+
 def test_consolidation_replaces_the_sources_by_their_merged_fact(spark, odd):
     revisions = {(fact.user_id, fact.agent_name, fact.fact_id): fact.revision for fact in odd.memory_facts}
     expected = []

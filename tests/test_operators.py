@@ -102,6 +102,18 @@ def test_fold_follows_a_key_across_arrow_batches(spark, settings):
     assert_same_rows(folded, [(1, list(range(0, 100, 2))), (None, list(range(1, 100, 2)))])
 
 
+def test_results_survive_the_loss_of_shuffle_files_and_cached_blocks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    rows = spark.range(0, 30_000, numPartitions=5).selectExpr("id % 2 AS key", "md5(string(id)) AS name")
+    numbered = sequences.look_back_by_range(rows, ["key"], ["name"], nth=sequences.row_number())
+    before = rows_of(numbered)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist()
+    assert_same_rows(numbered, before)
+
+
 def test_rule_packs_tag_rows_and_fail_early(spark):
     rules = [
         *parse_rule_pack("greeting", '[{"pattern": "^hi", "any_case": true}, {"pattern": "yo"}]'),

@@ -9,7 +9,7 @@ from tallyforge.patents import duckdb_sql, portfolios, queries, ranking, scoreca
 from tallyforge.patents.evaluation import Evaluation
 from tests.brute_force.reading import grouped
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, write_folder
 
 ACME = {"dataset": "d", "applicants": "Acme", "patentees": "Acme", "applicant_cnt": 1, "tech_ent": "1", "listed": "上市"}
 ACME |= {"ent_type": "高新技术企业", "ent_scale": "中型"}
@@ -69,6 +69,12 @@ def test_rerunning_one_dataset_from_the_saved_benchmark_leaves_the_others(spark,
     assert_same_rows(again.overview().select("dataset", "rank_rows", "enterprise_count"), [("d", 1, 1)])
 
 
+def test_scoring_logs_a_summary_per_dataset(spark, tmp_path, caplog):
+    caplog.set_level("INFO", "tallyforge")
+    queries.enterprise_scorecard(spark, write_folder(tmp_path, patent_portfolios=PATENTS).path, as_of=date(2024, 1, 1))
+    assert "dataset 'd': 1 companies, mean score 39.9, best score 39.9" in caplog.text
+
+
 def test_approximate_benchmark_is_within_one_percent_of_rank(spark, data):
     estimated = queries.industry_benchmark_approx(spark, data.path).toArrow()
     assert_same_rows(

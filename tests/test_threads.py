@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallyforge.sources.tables import read_table
-from tallyforge.threads import export, history
+from tallyforge.threads import export, history, lineage
 from tallyforge.threads.search import ThreadFilter, search_threads
 from tests.support.compare import assert_same_rows
 from tests.support.dialogues import log_of, result, step, user
@@ -43,6 +43,27 @@ def test_invalid_filters_are_skipped_unless_all_are(spark):
         search_threads(threads, {"s": ThreadFilter(invalid)})
 
 
+def test_the_depth_limit_counts_links_followed(spark):
+    chains = {
+        "found": "3210",
+        "too_deep": "43210",
+        "no_parent": "321",
+        "at_limit": "4321",
+        "cycle": "3213",
+        "broken": "321x",
+    }
+    rows = [
+        {"thread_id": thread, "checkpoint_id": node, "parent_id": chain[index + 1 : index + 2] or None}
+        | {"duration_only": False, "message_ids": [] if node == "0" else ["m"]}
+        for thread, chain in chains.items()
+        for index, node in enumerate(chain)
+        if node != "x" and node not in chain[:index]
+    ]
+    bases = lineage.replay_bases(frame(spark, "thread_checkpoints", rows), max_depth=3)
+    expected = [(thread, "too_deep" if thread == "at_limit" else thread) for thread in chains]
+    assert_same_rows(bases.select("thread_id", "status"), expected)
+
+
 def test_chat_records_hold_the_turns_in_order_with_their_arguments(spark, tmp_path):
     events = log_of(
         spark,
