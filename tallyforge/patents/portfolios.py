@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import literal, named
+from tallyforge.functions.patterns import extract_all
 from tallyforge.functions.text import entries
 from tallyforge.functions.values import readable_date
 from tallyforge.operators.ranking import top_k
@@ -41,6 +42,11 @@ CHINESE_HEADERS = {
 }
 
 COMPANY = ["dataset", "enterprise"]
+# The same key for grouping and joining. Spark sorts by a prefix of the first column, which should tell rows apart.
+BY_COMPANY = ["enterprise", "dataset"]
+
+# A trimmed entry of several characters, or of one that is not ASCII.
+_COMPANY_NAME = r"[^;\s][^;]*[^;\s]|[^\x00-\x7F]"
 _SUMMED = ["cited", "refs", "transfer_cnt", "license_cnt", "pledge_cnt", "reexam_cnt", "invalid_cnt", "lawsuit_cnt"]
 _AVERAGED = ["claims", "family", "inventor_cnt", "applicant_cnt"]
 _FLAGS = ["digital", "green"]
@@ -60,13 +66,14 @@ def conform_portfolio(source: DataFrame, dataset: str | None = None) -> DataFram
     return portfolio
 
 
-def company_names(names: str) -> str:
-    """The distinct companies in a ';'-joined list. One-byte entries are placeholders such as '-'."""
-    return f"array_distinct(filter({entries(names, ';')}, name -> octet_length(name) > 1))"
+def company_names(*lists: str) -> str:
+    """The distinct companies in some ';'-joined lists. One-byte entries are placeholders such as '-'."""
+    joined = f"concat_ws(';', {', '.join(lists)})"
+    return f"array_distinct({extract_all(joined, _COMPANY_NAME)})"
 
 
 def _by_enterprise(portfolios: DataFrame) -> DataFrame:
-    names = company_names("concat_ws(';', applicants, patentees)")
+    names = company_names("applicants", "patentees")
     return portfolios.selectExpr("*", f"explode({names}) AS enterprise")
 
 
@@ -76,8 +83,8 @@ def _breadth(portfolios: DataFrame) -> DataFrame:
         "subclass": subclasses("ipc_codes"),
         "industry": entries("strategic", ";"),
     }
-    members = explode_facets(_by_enterprise(portfolios), COMPANY, facets).distinct()
-    return members.groupBy(*COMPANY).agg(*named(**{f"{f}_count": f"count_if(facet = '{f}')" for f in facets}))
+    members = explode_facets(_by_enterprise(portfolios), BY_COMPANY, facets).distinct()
+    return members.groupBy(*BY_COMPANY).agg(*named(**{f"{f}_count": f"count_if(facet = '{f}')" for f in facets}))
 
 
 def company_features(portfolios: DataFrame, as_of: date) -> DataFrame:
@@ -94,7 +101,7 @@ def company_features(portfolios: DataFrame, as_of: date) -> DataFrame:
         **{attribute: f"coalesce(max({attribute}), '')" for attribute in _ATTRIBUTES},
     }
     patents = _by_enterprise(portfolios.selectExpr("*", f"{readable_date('string(apply_date)')} AS filed_on"))
-    totals = patents.groupBy(*COMPANY).agg(
+    totals = patents.groupBy(*BY_COMPANY).agg(
         *named(
             patent_count="count(*)",
             active_count="count_if(status IN ('有效', '审查中'))",
@@ -104,7 +111,7 @@ def company_features(portfolios: DataFrame, as_of: date) -> DataFrame:
         )
     )
     counts = ["patent_count", "type_count", "active_count", "recent_count", "span_years"]
-    return totals.join(_breadth(portfolios), COMPANY).selectExpr(
+    return totals.join(_breadth(portfolios), BY_COMPANY).selectExpr(
         *COMPANY, *counts, "subclass_count", "industry_count", *measures
     )
 
@@ -115,16 +122,16 @@ def subclass_metrics(portfolios: DataFrame, merge_equal_patents: bool = True) ->
     Portfolios carry no patent id, so by default patents with equal metrics are taken to be one patent.
     """
     patents = _by_enterprise(portfolios).selectExpr(
-        *COMPANY, f"explode({subclasses('ipc_codes')}) AS subclass", "cited", "family", "claims"
+        *BY_COMPANY, f"explode({subclasses('ipc_codes')}) AS subclass", "cited", "family", "claims"
     )
     return (
         (patents.distinct() if merge_equal_patents else patents)
-        .groupBy(*COMPANY, "subclass")
+        .groupBy(*BY_COMPANY, "subclass")
         .agg(*named(cnt="count(*)", avg_cited="avg(cited)", avg_family="avg(family)", avg_claims="avg(claims)"))
     )
 
 
 def main_subclasses(portfolios: DataFrame, count: int = 3) -> DataFrame:
     """The `subclass_metrics` of each company's largest subclasses, with their `position`."""
-    ranked = top_k(subclass_metrics(portfolios), COMPANY, "cnt DESC, subclass", count)
+    ranked = top_k(subclass_metrics(portfolios), BY_COMPANY, "cnt DESC, subclass", count)
     return ranked.selectExpr(*COMPANY, "subclass", "position", "cnt", "avg_cited", "avg_family", "avg_claims")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.expressions import first_label, named
 from tallyforge.functions.values import settled
 from tallyforge.operators.joins import join_on
-from tallyforge.patents.portfolios import COMPANY
+from tallyforge.patents.portfolios import BY_COMPANY, COMPANY
 
 # Lowest composite percentile -> level: leading, excellent, above average, average, lagging; anything lower is bottom.
 LEVELS = {90: "行业领先", 70: "行业优秀", 50: "行业中上", 30: "行业平均", 10: "行业落后"}
@@ -24,7 +24,7 @@ def percentile_in(distribution: str, value: str) -> str:
 
 def subclass_percentiles(main_subclasses: DataFrame, scorecard: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each company's three percentiles per scope and main subclass; subclasses without a benchmark drop out."""
-    values = main_subclasses.join(scorecard.selectExpr(*COMPANY, "span_years"), COMPANY).selectExpr(
+    values = main_subclasses.join(scorecard.selectExpr(*COMPANY, "span_years"), BY_COMPANY).selectExpr(
         *COMPANY,
         "subclass",
         "position",
@@ -48,7 +48,7 @@ def rank_companies(main_subclasses: DataFrame, scorecard: DataFrame, benchmark:
     level = first_label(((f"{settled('pct_composite')} >= {low}", name) for low, name in LEVELS.items()), LOWEST_LEVEL)
     return (
         subclass_percentiles(main_subclasses, scorecard, benchmark)
-        .groupBy(*COMPANY, "scope")
+        .groupBy(*BY_COMPANY, "scope")
         .agg(*named(main="sort_array(collect_list(struct(position, subclass, cnt)))", **weighted))
         .selectExpr(
             *COMPANY,

@@ -90,16 +90,9 @@ def call_fields(path: str) -> str:
 
 
 def tool_calls(events: DataFrame) -> DataFrame:
-    """One row per call of a step: its `call_position`, `call_id`, `tool`, and the whole `call` as a VARIANT."""
+    """One row per call of a step: its `call_position`, its `tool`, and the whole `call` as a VARIANT."""
     place = ["event_id", *RUN, "seq"]
-    return (
-        dialogue(events, AI)
-        .selectExpr(*place, f"posexplode({json.array('body', '$.tool_calls')}) AS (index, call)")
-        .selectExpr(
-            *place,
-            "index + 1 AS call_position",
-            f"{json.string('call', '$.id')} AS call_id",
-            f"{json.string('call', '$.name')} AS tool",
-            "call",
-        )
+    calls = dialogue(events, AI).selectExpr(
+        *place, f"posexplode({json.array('body', '$.tool_calls')}) AS (index, call)"
     )
+    return bind(calls.selectExpr(*place, "index + 1 AS call_position", "call"), tool=json.string("call", "$.name"))

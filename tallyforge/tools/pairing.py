@@ -35,13 +35,8 @@ _CALL = ["thread_id", "call_id"]
 def _calls_and_results(events: DataFrame) -> DataFrame:
     """From one scan, a row per call of a step and per tool result (`is_result`) with a `call_id`."""
     messages = parse_messages(events, AI, TOOL).where("role = 'tool' OR caller = 'lead_agent'")
-    return (
-        messages.selectExpr("*", "posexplode_outer(calls) AS (index, call)")
-        .selectExpr(
-            "*", "role = 'tool' AS is_result", f"if(is_result, tool_call_id, {json.string('call', '$.id')}) AS call_id"
-        )
-        .where("call_id != ''")
-    )
+    rows = messages.selectExpr("*", "role = 'tool' AS is_result", "posexplode_outer(calls) AS (index, call)")
+    return bind(rows, call_id=f"if(is_result, tool_call_id, {json.string('call', '$.id')})").where("call_id != ''")
 
 
 def pair_calls(events: DataFrame) -> DataFrame:
