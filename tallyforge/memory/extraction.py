@@ -26,8 +26,8 @@ def quote_user_requests(transcript: str) -> str:
 def _ask(transcript: str, model: Callable[[str], str], attempts: int, pause_seconds: float) -> Iterator[tuple]:
     for attempt in range(1, attempts + 1):
         try:
-            reply = model(transcript)
-            reply.encode()
+            # Encoding fails this one call, and not the whole task, if the reply is no valid text.
+            reply = model(transcript).encode().decode()
         except Exception as error:
             failure = ascii(error)
             time.sleep(pause_seconds * attempt if attempt < attempts else 0)

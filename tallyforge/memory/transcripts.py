@@ -34,9 +34,8 @@ def _kept_messages(events: DataFrame, carried: str) -> DataFrame:
         said=f"if(role = 'ai', raw, {trim(substitute('raw', UPLOAD_BLOCK, '', any_case=True))})",
     ).selectExpr("thread_id", "seq", "role", f"said = '' AND NOT {is_blank('raw')} AS upload_only", carried)
     placed = look_back(turns, ["thread_id"], ["seq"], after_upload=previous("upload_only"))
-    return placed.where("NOT upload_only AND NOT (role = 'ai' AND after_upload <=> true)").drop(
-        "upload_only", "after_upload"
-    )
+    kept = placed.where("NOT upload_only AND NOT (role = 'ai' AND after_upload <=> true)")
+    return kept.drop("upload_only", "after_upload")
 
 
 def transcript_lines(events: DataFrame) -> DataFrame:

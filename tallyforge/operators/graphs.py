@@ -49,6 +49,7 @@ def walk_up(starts: DataFrame, links: DataFrame, keys: Sequence[str], max_depth:
     """
     walks = starts.selectExpr(*keys, "string(NULL) AS origin", "node", "0 AS depth")
     jumps = links.where("parent IS NOT NULL").selectExpr(*keys, "node AS origin", "parent AS node", "1 AS depth")
+    # A row without an origin is a node on the walk. Any other leads from its origin to the ancestor `reach` links up.
     table, reach, advanced = checkpoint(walks.union(jumps)), 1, True
     while advanced and reach <= max_depth:
         ahead = table.where("origin IS NOT NULL").selectExpr(*keys, "origin AS node", "node AS reached")

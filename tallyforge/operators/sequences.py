@@ -100,6 +100,8 @@ def look_back(
     `block` is an expression that never falls along the order and keeps blocks small. By default the first order
     expression is taken to be a whole number, such as a sequence number, and is cut every 2**BLOCK_BITS values. For
     other types use `look_back_by_range`.
+
+        look_back(steps, ["thread_id"], ["seq"], position=row_number(), spent=running_sum("tokens"))
     """
     block = block or f"shiftright({order[0]}, {BLOCK_BITS})"
     block_id = f"named_struct('key', struct({', '.join(keys) or '0'}), 'number', {block})"

@@ -5,11 +5,11 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from tallyforge.functions.expressions import literal
+from tallyforge.functions.expressions import literal, one_of
 from tallyforge.functions.patterns import extract_all
 from tallyforge.operators.folds import fold_in_order
 from tallyforge.operators.reshape import union_all
-from tallyforge.operators.sequences import look_back, recent
+from tallyforge.operators.sequences import BLOCK_BITS, look_back, recent
 from tallyforge.plans.sharing import bind
 from tallyforge.runs.messages import RUN, TOOL, parse_messages
 from tallyforge.tools.outcomes import error_type, graded_results
@@ -59,17 +59,28 @@ def assessed_results(events: DataFrame) -> DataFrame:
     )
 
 
+def _without_certain_skips(results: DataFrame) -> DataFrame:
+    """Within each block of a long run, reduce the results behind an error that blocks at once to their number."""
+    fatal = one_of("problem", [kind for kind, streak in BLOCKING_STREAKS.items() if streak == 1])
+    in_block = f"OVER (PARTITION BY {', '.join(TOOL_IN_RUN)}, shiftright(seq, {BLOCK_BITS}))"
+    return (
+        results.selectExpr("*", f"min(if({fatal}, seq, NULL)) {in_block} AS fatal_seq")
+        .selectExpr("*", f"count_if(seq > fatal_seq) {in_block} AS behind")
+        .where("fatal_seq IS NULL OR seq <= fatal_seq")
+        .selectExpr(*results.columns, "if(seq = fatal_seq, behind, 0) AS skipped_behind")
+    )
+
+
 def track_progress(results: DataFrame, resumed: DataFrame | None = None) -> DataFrame:
     """Each tool's phase in each run (active, warned or blocked) after its `assessed_results`.
 
     `resumed` holds earlier output of this function to continue from. A result is compared only with those that were
     found good, so its verdict depends on the verdicts before it and no window can express the rule.
     """
-    rows = results.selectExpr("*", f"CAST(NULL AS STRUCT<{PROGRESS_SCHEMA}>) AS resumed")
+    rows = _without_certain_skips(results).selectExpr("*", f"CAST(NULL AS STRUCT<{PROGRESS_SCHEMA}>) AS resumed")
     if resumed is not None:
-        rows = union_all(
-            [rows, resumed.selectExpr(*TOOL_IN_RUN, f"struct(* EXCEPT ({', '.join(TOOL_IN_RUN)})) AS resumed")]
-        )
+        state = f"struct(* EXCEPT ({', '.join(TOOL_IN_RUN)})) AS resumed"
+        rows = union_all([rows, resumed.selectExpr(*TOOL_IN_RUN, state)])
     return fold_in_order(rows, TOOL_IN_RUN, ["seq"], _follow, PROGRESS_SCHEMA)
 
 
@@ -86,7 +97,7 @@ def _follow(rows: Iterator) -> Iterator[tuple]:
             _, streak, warnings, results, skipped, blocked_seq, texts = row.resumed.values()
             good.extend(set(text.split()) for text in texts)
             continue
-        results += 1
+        results, skipped = results + 1 + row.skipped_behind, skipped + row.skipped_behind
         words = set(row.words.split())
         if blocked_seq is not None:
             skipped += 1

@@ -1 +1 @@
-"""Each query written the obvious way in plain Python, one row at a time and without any library code."""
+"""Each query written the obvious way in plain Python, one row at a time and without Spark."""
