@@ -18,6 +18,8 @@ FILE_NAME = "substring_index(path, '/', -1)"
 HAS_TEXT = "(link_target IS NULL AND is_valid_utf8(string(content)) AND NOT contains(content, X'00'))"
 TEXT = f"if({HAS_TEXT}, string(if(startswith(content, X'EFBBBF'), substring(content, 4), content)), NULL)"
 
+_FILE_COLUMNS = ["modificationTime AS modified_at", "string(NULL) AS link_target", "content"]
+
 
 def stored_area(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
     """The current files of one area of the `stored_files` table."""
@@ -62,16 +64,18 @@ def read_folders(spark: SparkSession, root: str) -> DataFrame:
     return _binary_files(spark, [root]).selectExpr(
         f"left({relative}, instr({relative}, '/') - 1) AS folder",
         f"substring({relative}, instr({relative}, '/') + 1) AS path",
-        "* EXCEPT (path)",
+        *_FILE_COLUMNS,
     )
 
 
 def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The given files and everything below the given directories, as the single folder '' with full paths."""
-    return _binary_files(spark, paths).selectExpr("'' AS folder", "*")
+    """The given files and everything below the given directories, as the single folder '' with full paths.
+
+    A filter on the further column `length` is applied before a file is opened.
+    """
+    return _binary_files(spark, paths).selectExpr("'' AS folder", "path", *_FILE_COLUMNS, "length")
 
 
 def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([str(path) for path in paths])
-    return files.selectExpr("path", "modificationTime AS modified_at", "string(NULL) AS link_target", "content")
+    return reader.load([str(path) for path in paths])

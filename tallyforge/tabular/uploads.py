@@ -33,18 +33,23 @@ CELL_TYPES = {
     "boolean": wholly("cell", "true|false", any_case=True),
 }
 
+IS_CSV = "endswith(lower(path), '.csv')"
+CSV_STEM = f"left({FILE_NAME}, length({FILE_NAME}) - 4)"
+
 _FILE_VERSION = ["folder", "path", "fingerprint"]
 _SHEET = ["folder", "path", "sheet"]
-_IS_CSV = "endswith(lower(path), '.csv')"
 _IS_WORKBOOK = "endswith(lower(path), '.xlsx')"
 
 
+def safe_name(label: str) -> str:
+    """A name that needs no quotes in standard SQL: other characters become '_', and a leading digit gains 't_'."""
+    return substitute(substitute(label, r"[^\p{L}\p{N}_]", "_"), r"^(?=\p{Nd})", "t_")
+
+
 def with_table_names(tables: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
-    """Add a SQL-safe `table_name` made from `label`; later namesakes in a folder gain _1, _2 and so on."""
-    stem = substitute(substitute(label, r"[^\p{L}\p{N}_]", "_"), r"^(?=\p{Nd})", "t_")
-    numbered = look_back_by_range(
-        tables.selectExpr("*", f"{stem} AS stem"), ["folder", "stem"], order, nth=row_number()
-    )
+    """Add the `safe_name` of `label` as `table_name`; later namesakes in a folder gain _1, _2 and so on."""
+    stems = tables.selectExpr("*", f"{safe_name(label)} AS stem")
+    numbered = look_back_by_range(stems, ["folder", "stem"], order, nth=row_number())
     return numbered.selectExpr(*tables.columns, "if(nth = 1, stem, stem || '_' || string(nth - 1)) AS table_name")
 
 
@@ -121,9 +126,9 @@ class CsvUploads(Uploads):
         return ragged.drop("fingerprint", "ragged")
 
     def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        problem = f"CASE WHEN NOT {_IS_CSV} THEN 'unsupported' WHEN {HAS_TEXT} THEN NULL ELSE 'unreadable' END"
+        problem = f"CASE WHEN NOT {IS_CSV} THEN 'unsupported' WHEN {HAS_TEXT} THEN NULL ELSE 'unreadable' END"
         problems = files.selectExpr("folder", "path", f"{problem} AS problem").where("problem IS NOT NULL")
-        current = changed = files.where(_IS_CSV).selectExpr("*", "sha2(content, 256) AS fingerprint")
+        current = changed = files.where(IS_CSV).selectExpr("*", "sha2(content, 256) AS fingerprint")
         if has_cache := self._records.exists():
             loaded = self._records.read().where("record_number = 0").selectExpr(*_FILE_VERSION)
             changed = join_on(current, loaded, _FILE_VERSION, "anti")
@@ -176,7 +181,7 @@ def _describe_csv(records: DataFrame) -> DataFrame:
         )
     )
     return (
-        with_table_names(tables, f"left({FILE_NAME}, length({FILE_NAME}) - 4)", ["path"])
+        with_table_names(tables, CSV_STEM, ["path"])
         .selectExpr("*", "inline(columns)")
         .where("position > 0")
         .selectExpr(

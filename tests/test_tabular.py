@@ -61,6 +61,15 @@ def test_sql_joins_csv_files_to_sheets_and_exports(spark, tmp_path):
     assert exported_text(tmp_path / "answer.csv") == "item,since\nR&D,2026-01-01\n"
 
 
+def test_a_large_csv_file_is_queried_in_place(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(analyst, "LARGE_FILE_BYTES", 50)
+    root = write_tree(tmp_path / "in", {"all sales.csv": "n\n" + "7\n" * 99, "rate.csv": "factor\n2\n"})
+    sql = "SELECT sum(n) * (SELECT factor FROM rate) FROM all_sales"
+    assert_same_rows(analyst.query_files(spark, [root, tmp_path / "gone"], sql, str(tmp_path / "cache")), [(1386,)])
+    assert load(spark, tmp_path / "cache" / "csv" / "records").count() == 2
+    assert "does not exist" in caplog.text
+
+
 @pytest.mark.parametrize("sql", ["SELECT nothing FROM numbers", "SELECT 1 FROM elsewhere", "SELEKT"])
 def test_a_bad_query_lists_the_tables_and_leaves_the_session_alone(spark, sql):
     with pytest.raises(analyst.QueryError, match="numbers: id"):
