@@ -29,7 +29,8 @@ def _content_of(name: str) -> str:
 def _without_boilerplate(html: str) -> str:
     """One pass from the left, so that a comment inside a script, or a script inside a comment, ends nothing early."""
     comment = r"!--.*?(?:-->|\z)"
-    element = rf"({BOILERPLATE_ELEMENTS}){_NAME_END}{_content_of(r'\1')}(?:</\1\s*>)?"
+    same_name = r"\1"
+    element = rf"({BOILERPLATE_ELEMENTS}){_NAME_END}{_content_of(same_name)}(?:</{same_name}\s*>)?"
     return substitute(html, f"(?s)<(?:{comment}|{element})", "", any_case=True)
 
 

@@ -13,6 +13,8 @@ from tallyforge.sources.exports import export, set_problems_aside
 from tallyforge.sources.storage import next_edition
 
 _ATOM = "{http://www.w3.org/2005/Atom}"
+_ID_PREFIX = r"(?s)^(?:.*?/abs/|.*/)"
+_ID_VERSION = r"v\d+\z"
 _TEXT_ELEMENTS = ("id", "title", "summary", "published", "updated")
 
 ENTRY_SCHEMA = """STRUCT<id: STRING, title: STRING, summary: STRING, published: STRING, updated: STRING,
@@ -62,7 +64,7 @@ def parse_feeds(files: DataFrame) -> DataFrame:
         "folder",
         "path",
         "position",
-        f"{substitute(substitute(entry_id, r'(?s)^(?:.*?/abs/|.*/)', ''), r'v\d+\z', '')} AS paper_id",
+        f"{substitute(substitute(entry_id, _ID_PREFIX, ''), _ID_VERSION, '')} AS paper_id",
         f"{squeeze('entry.title')} AS title",
         f"{squeeze('entry.summary')} AS abstract",
         f"array_remove(transform(entry.authors, name -> {trim('name')}), '') AS authors",

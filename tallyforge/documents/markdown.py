@@ -14,6 +14,8 @@ from tallyforge.sources.saved import save
 # Converters from PDF mark headings only by bold type: "**PART II**" in filings, "**3.2** **Method**" in papers.
 STRUCTURAL_HEADING = r"\*\*(?:ITEM|PART|SECTION|SCHEDULE|EXHIBIT|APPENDIX|ANNEX|CHAPTER)\b[A-Z0-9 .,-]*\*\*"
 NUMBERED_HEADING = r"\*\*[\dA-Z][\d.]*\*\*(?!\s+\*\*\d[\d\s.,/:()%-]*\*\*)(?:\s+\*\*[^*]+\*\*){1,3}"
+_BOLD_SPAN = r"\*\*([^*]+)\*\*"
+_ALL_BOLD = r"^\*\*(.+)\*\*\z"
 
 LIST_ITEM = r"^\d+\.\s+(.+)\z"
 LINK = r"^\[(.+)\]\((\S+)\)\z"
@@ -23,9 +25,9 @@ SOURCES_PER_FILE = 20_000
 def _heading_title(line: str) -> str:
     """The title of a trimmed line that is a heading, else null."""
     merged = trim(substitute(f"trim(LEADING '#' FROM {line})", r"\*\*\s*\*\*", " "))
-    bold_text = f"array_join({extract_all(line, r'\*\*([^*]+)\*\*', 1)}, ' ')"
+    bold_text = f"array_join({extract_all(line, _BOLD_SPAN, 1)}, ' ')"
     return f"""CASE
-        WHEN startswith({line}, '#') THEN {trim(substitute(merged, r"^\*\*(.+)\*\*\z", "$1"))}
+        WHEN startswith({line}, '#') THEN {trim(substitute(merged, _ALL_BOLD, "$1"))}
         WHEN NOT startswith({line}, '**') THEN NULL
         WHEN {wholly(line, STRUCTURAL_HEADING)} THEN {trim(bold_text)}
         WHEN {wholly(line, NUMBERED_HEADING)} THEN {bold_text}

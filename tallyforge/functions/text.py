@@ -34,7 +34,8 @@ def first_non_empty(*texts: str) -> str:
 
 def squeeze(text: str) -> str:
     """Collapse runs of white space to one space, and trim."""
-    return f"trim({substitute(text, r'\s+', ' ')})"
+    collapsed = substitute(text, r"\s+", " ")
+    return f"trim({collapsed})"
 
 
 def entries(text: str, mark: str) -> str:

@@ -16,6 +16,7 @@ NON_PUBLIC_NETWORKS = [
     "224.0.0.0/3",
 ]
 
+_HOST = r"^[^:/?#]+://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _IPV4 = rf"{_OCTET}(?:\.{_OCTET}){{3}}"
 _GROUP = "[0-9a-f]{1,4}"
@@ -24,7 +25,7 @@ _GROUPS = f"(?:{_GROUP}(?::{_GROUP}){{0,6}})?"
 
 def host(url: str) -> str:
     """The lower-cased host without user or port; an IPv6 address keeps its brackets."""
-    return f"lower({extract(url, r'^[^:/?#]+://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)')})"
+    return f"lower({extract(url, _HOST)})"
 
 
 def is_private_address(bare_host: str) -> str:

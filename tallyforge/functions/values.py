@@ -9,7 +9,10 @@ _DATE_FORMS = (
 )
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = _ISO_DAY + r"T\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
 _EPOCH_SECONDS = r"\d{10}(?:\.\d+)?"
+_WHOLE_NUMBER = r"[+-]?\d+"
+_PLAIN_DECIMAL = r"-?\d+(?:\.\d+)?"
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
@@ -17,12 +20,12 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 def whole_number(text: str) -> str:
     """An optional sign and digits as a 32-bit integer; '3.5' and ' 12' are null."""
-    return f"if({wholly(text, r'[+-]?\d+')}, try_cast({text} AS INT), NULL)"
+    return f"if({wholly(text, _WHOLE_NUMBER)}, try_cast({text} AS INT), NULL)"
 
 
 def plain_decimal(text: str) -> str:
     """Digits with an optional minus and fraction as a double."""
-    return f"if({wholly(text, r'-?\d+(?:\.\d+)?')}, try_cast({text} AS DOUBLE), NULL)"
+    return f"if({wholly(text, _PLAIN_DECIMAL)}, try_cast({text} AS DOUBLE), NULL)"
 
 
 def iso_day(text: str) -> str:
@@ -39,7 +42,7 @@ def readable_date(text: str) -> str:
 def readable_time(text: str) -> str:
     """An ISO time (UTC unless it has an offset) or ten digits of epoch seconds."""
     return f"""CASE
-        WHEN {wholly(text, _ISO_TIME + r"(?:Z|[+-]\d\d:\d\d)")} THEN try_cast({text} AS TIMESTAMP)
+        WHEN {wholly(text, _ISO_TIME + _ZONE)} THEN try_cast({text} AS TIMESTAMP)
         WHEN {wholly(text, _ISO_TIME)} THEN try_cast({text} || 'Z' AS TIMESTAMP)
         WHEN {wholly(text, _EPOCH_SECONDS)} THEN timestamp_seconds(try_cast(left({text}, 17) AS DECIMAL(16, 6)))
     END"""

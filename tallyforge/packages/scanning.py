@@ -26,6 +26,7 @@ FILE_RULES = {
 }
 
 _IN_SCRIPT = "endswith(path, '.sh')"
+_TRANSFER_COMMAND = r"\b(curl|wget|nc|scp)\b"
 _HTTP_URL = r"http://([A-Za-z0-9.-]+)"
 _FIRST_URL_IS_LOCAL = one_of(extract("text", _HTTP_URL), ["localhost", "127.0.0.1"])
 
@@ -43,7 +44,7 @@ LINE_RULES = (
         "exfiltration",
         r"/etc/(shadow|passwd)",
         severity="CRITICAL",
-        applies=f"{_IN_SCRIPT} AND {matches('text', r'\b(curl|wget|nc|scp)\b')}",
+        applies=f"{_IN_SCRIPT} AND {matches('text', _TRANSFER_COMMAND)}",
     ),
     LineRule("pipe_to_shell", r"\b(curl|wget)\b[^|;]*\|\s*(sh|bash)\b", severity="HIGH", applies=_IN_SCRIPT),
     LineRule("env_dump", r"\b(env|printenv)\b", severity="MEDIUM", applies=_IN_SCRIPT),

@@ -22,7 +22,7 @@ LOWER_APPLICANTS = entries("lower(applicants_normal_stat)", ",")
 INVENTORS = entries("inventors", ";")
 CODES = entries("ipc_codes", ";")
 SUBCLASSES = subclasses("ipc_codes")
-IPC_CLASS = f"nullif({extract('ipc_main', r'^([A-H]\d\d)')}, '')"
+IPC_CLASS = f"nullif({extract('ipc_main', '^([A-H][0-9][0-9])')}, '')"
 COUNTRY = non_blank("country_name_stat_ch")
 IS_VALID = "(legal_status <=> '有效')"
 IS_INVENTION = "(patent_type <=> '发明')"

@@ -2,12 +2,15 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 
-def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+
+def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit the actions together, so that the narrow last stage of one does not leave the cluster idle.
 
     Results keep the order of the actions. The first failure is raised once all have ended.

@@ -33,7 +33,8 @@ class StreamJob:
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Parquet files with the schema of `table` as they arrive in a folder; a single file is a stream of one."""
-    reader = configure(spark).readStream.schema(SCHEMAS[table])
+    # By default Spark ignores a file that arrives with a modification time a week behind the newest one.
+    reader = configure(spark).readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, path).is_folder():

@@ -89,7 +89,7 @@ def cited_sources(events: DataFrame) -> DataFrame:
         .selectExpr(
             "thread_id",
             "url",
-            f"{substitute(urls.host('url'), r'^www\.', '')} AS domain",
+            f"{substitute(urls.host('url'), '^www[.]', '')} AS domain",
             f"if({one_of('lower(first.title)', GENERIC_TITLES)}, domain, first.title) AS title",
             "citations",
             "first.seq AS first_seq",

@@ -72,6 +72,9 @@ ERROR_PAGE_PHRASES = {
 }
 ERROR_PAGE_LEAD_IN = r"^(?:(?:http|error|page|the|file|or|directory|url|resource|[45]\d\d) )*+"
 
+_OBJECT_START = r"^\s*\{"
+_FIRST_LINE = r"\S.*"
+
 
 def with_outcomes(messages: DataFrame) -> DataFrame:
     """Add the `outcome` (success, partial or error) and `error_text` of the tool results among parsed messages."""
@@ -84,7 +87,7 @@ def with_outcomes(messages: DataFrame) -> DataFrame:
     return bind(
         messages,
         said="if(role = 'tool', text, NULL)",
-        reported=f"if({matches('said', r'^\s*\{')}, {json.field(json.parse('said'), '$.error')}, NULL)",
+        reported=f"if({matches('said', _OBJECT_START)}, {json.field(json.parse('said'), '$.error')}, NULL)",
         error_text=f"""CASE
             WHEN NOT {one_of(f"lower({trim(message)})", NO_ERROR)} THEN {message}
             WHEN startswith(said, 'Error:') OR status = 'error' THEN said
@@ -128,7 +131,7 @@ def classify_errors(events: DataFrame) -> DataFrame:
 
 def error_pages(events: DataFrame) -> DataFrame:
     """The fetched pages whose first line is nothing but an HTTP error, such as '# 404 Not Found'."""
-    words = extract_all(f"lower({extract('text', r'\S.*', 0)})", "[a-z0-9]+")
+    words = extract_all(f"lower({extract('text', _FIRST_LINE, 0)})", "[a-z0-9]+")
     pages = bind(
         parse_messages(mentioning(events, "web_fetch"), TOOL).where("tool = 'web_fetch'"),
         phrase=substitute(f"array_join({words}, ' ')", ERROR_PAGE_LEAD_IN, ""),

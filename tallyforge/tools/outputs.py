@@ -13,7 +13,11 @@ MAX_PROFILED_BYTES = 5_000_000
 
 _CONTROL_CHARACTER = r"[\x00-\x08\x0B\x0C\x0E-\x1F]"
 _BLANK_LINES = r"^(?:[^\S\n]*+\n)*+"
+_FIRST_LINE = _BLANK_LINES + r"([^\r\n]*)"
+_TAB = "\t"
 _COLUMN_NAME = r"\w[\w.-]*+"
+_JSON_START = r"^\s*[\[{]"
+_XML_SHAPE = r"(?s)^\s*<.*>\s*\z"
 _YAML_KEY = r"(?m)^[\w.-]++:(?= |\r?\n|\z)"
 _CODE_LINE = r"(?m)^[^\S\n]*+(?:import|from[^\S\n]+\S+[^\S\n]+import|class|def|function)[^\S\n]+\w"
 
@@ -43,7 +47,8 @@ def _is_table(mark: str) -> str:
     """A header of plain names, followed by at least five rows of its width among the next ten."""
     rows = f"slice(filter({lines('said')}, line -> NOT {is_blank('line')}), 1, 11)"
     widths = f"transform({rows}, line -> size(split(line, {literal(mark)})))"
-    return f"""{matches("said", rf"{_BLANK_LINES}{_COLUMN_NAME}(?:{mark}{_COLUMN_NAME})++\r?\n")}
+    header = rf"{_BLANK_LINES}{_COLUMN_NAME}(?:{mark}{_COLUMN_NAME})++\r?\n"
+    return f"""{matches("said", header)}
         AND exists(array({widths}), widths -> size(widths) - size(array_remove(widths, widths[0])) > 5)"""
 
 
@@ -54,9 +59,9 @@ def profile_outputs(events: DataFrame) -> DataFrame:
     kind = f"""CASE
         WHEN said = '' OR octet_length(said) > {MAX_PROFILED_BYTES} OR contains(said, chr(0))
             OR {looks_binary} THEN 'unknown'
-        WHEN {matches("said", r"^\s*[\[{]")} AND {json.is_valid("said")} THEN 'json'
-        WHEN {matches("said", r"(?s)^\s*<.*>\s*\z")} THEN 'xml'
-        WHEN {_is_table("\t")} THEN 'tsv'
+        WHEN {matches("said", _JSON_START)} AND {json.is_valid("said")} THEN 'json'
+        WHEN {matches("said", _XML_SHAPE)} THEN 'xml'
+        WHEN {_is_table(_TAB)} THEN 'tsv'
         WHEN {_is_table(",")} THEN 'csv'
         WHEN regexp_count(said, {regex(_YAML_KEY)}) >= 3 THEN 'yaml'
         WHEN {matches("said", _CODE_LINE)} THEN 'code'
@@ -69,7 +74,7 @@ def profile_outputs(events: DataFrame) -> DataFrame:
         rf"{line_ends} + bigint(right(said, 1) NOT IN ('', '\n')) AS line_count",
         f"""CASE
             WHEN kind = 'json' THEN sort_array(coalesce(map_keys({json.members(json.parse("said"))}), array()))
-            WHEN kind IN ('tsv', 'csv') THEN split({extract("said", _BLANK_LINES + r"([^\r\n]*)")}, '[\\t,]')
+            WHEN kind IN ('tsv', 'csv') THEN split({extract("said", _FIRST_LINE)}, '[\\t,]')
             ELSE array()
         END AS field_names""",
     )

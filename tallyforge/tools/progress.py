@@ -15,6 +15,7 @@ from tallyforge.runs.messages import RUN, TOOL, parse_messages
 from tallyforge.tools.outcomes import error_type, graded_results
 
 # Two results are near duplicates if the word sets of their openings have this Jaccard similarity.
+WORD = r"[\p{L}\p{N}_]{3,}"
 COMPARED_CHARS = 8192
 MIN_WORDS = 10
 SIMILARITY = 0.8
@@ -32,7 +33,7 @@ PROGRESS_SCHEMA = """phase STRING, streak BIGINT, warnings BIGINT, results BIGIN
 
 def _with_words(results: DataFrame) -> DataFrame:
     """Add the set of `words`, empty if it is too small to compare."""
-    found = f"array_distinct({extract_all(f'lower(left(text, {COMPARED_CHARS}))', r'[\p{L}\p{N}_]{3,}')})"
+    found = f"array_distinct({extract_all(f'lower(left(text, {COMPARED_CHARS}))', WORD)})"
     return bind(results, found=found).selectExpr("*", f"if(size(found) >= {MIN_WORDS}, found, array()) AS words")
 
 
