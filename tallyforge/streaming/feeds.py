@@ -175,10 +175,9 @@ def drop_redeliveries(records: DataFrame, output: str, window_seconds: int = 600
             copies = join_on(copies, recent.groupBy(*key).agg(*named(passed_at="max(at)")), key, "left")
             copies = copies.where(f"passed_at IS NULL OR at > passed_at + {window}").drop("passed_at")
         firsts = fork(copies.groupBy(*key).agg(*named(first="min(struct(at, record_id))")))
-        stragglers = join_on(copies, firsts, key).where(f"at > first.at + {window}").drop("first")
-        later = fold_in_order(
-            stragglers, key, ["at", "record_id"], partial(_spaced_out, window=window), "at BIGINT, record_id BIGINT"
-        )
+        stragglers = join_on(copies, firsts, key).where(f"at > first.at + {window}")
+        moments = stragglers.groupBy(*key, "at").agg(*named(record_id="min(record_id)"))
+        later = fold_in_order(moments, key, ["at"], partial(_spaced_out, window=window), "at BIGINT, record_id BIGINT")
         accepted = firsts.selectExpr(*key, "first.*").union(later)
         passed.append(accepted.selectExpr("record_id", *DELIVERY, "timestamp_micros(at) AS received_at"), batch_id)
 
