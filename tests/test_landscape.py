@@ -76,6 +76,22 @@ def test_topics_recover_the_classes_that_they_never_saw(spark, data_folder):
         assert _share_of_equal_pairs(by_topic) >= 1.5 * _share_of_equal_pairs([sum(by_topic, [])])
 
 
+def test_stage_topics_count_every_filing_once_and_take_the_best_seed_label(spark, data_folder):
+    path = data_folder("sf0.01").path
+    described = queries.stage_topics(spark, path).collect()
+    assert len({(row.stage, row.topic) for row in described}) == len(described) > 0
+    sizes = Counter()
+    for row in described:
+        sizes[row.stage] += row.filings
+        hits = {
+            label: len({word.lower() for word in words} & set(row.top_terms))
+            for label, words in queries.SEED_WORDS.items()
+        }
+        best = min(hits, key=lambda label: (-hits[label], label))
+        assert row.label == (best if hits[best] else None)
+    assert sizes == Counter(row.stage for row in queries.topic_evolution(spark, path).collect())
+
+
 def test_topics_are_linked_and_labelled_and_odd_abstracts_keep_their_row(spark):
     random, themes = Random(3), [["resin", "epoxy", "curing"], ["anode", "cathode", "电池"]]
     rows = [
