@@ -1,0 +1,72 @@
+"""Comparing the members of hash buckets in tiles of bounded size, however large a bucket is."""
+
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tallyforge.functions.expressions import named
+
+TILE_ROWS = 256
+
+
+def compare_in_tiles(
+    members: DataFrame,
+    payloads: DataFrame,
+    compare: Callable[[pa.RecordBatch], Sequence[np.ndarray]],
+    columns: Sequence[str],
+    within: Sequence[str] = (),
+) -> DataFrame:
+    """Let every leading member of a bucket meet every member, exactly once, in a call of `compare`.
+
+    `members` are narrow rows (`bucket`, `node`, `leads`). Buckets with nothing to compare are dropped before the rest
+    fetch their `payloads` by node. A large bucket becomes a grid of tiles, with about TILE_ROWS leaders on one side and
+    as many members on the other, which go to different tasks. `compare` gets the rows of one tile, marked `on_left` and
+    `on_right` and equal in the whole-number columns `within`, and returns one array of whole numbers for each of
+    `columns`. Pairs exist only inside that call, never as rows.
+    """
+    keys = ["bucket", "tile", *within]
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
+        for batch in batches:
+            ids = np.column_stack([batch[key].to_numpy() for key in keys])
+            cuts = np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1
+            for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                yield ids[start].tolist(), batch[start:stop]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = (pa.concat_batches([rows for _, rows in parts]) for _, parts in groupby(pieces(batches), itemgetter(0)))
+        for results in batched(map(compare, tiles), 64):
+            yield pa.record_batch([np.concatenate(parts, dtype=np.int64) for parts in zip(*results)], list(columns))
+
+    grids = (
+        members.groupBy("bucket")
+        .agg(*named(leaders="count_if(leads)", rows="count(*)"))
+        .where("leaders > 0 AND rows > 1")
+        .selectExpr("bucket", f"ceil(leaders / {TILE_ROWS}) AS height", f"ceil(rows / {TILE_ROWS}) AS width")
+    )
+    line, column = "pmod(xxhash64(0, node), height)", "pmod(xxhash64(1, node), width)"
+    tiles = f"""array_union(sequence({column}, height * width - 1, width),
+        if(leads, sequence({line} * width, {line} * width + width - 1), array()))"""
+    return (
+        members.join(grids, "bucket")
+        .join(payloads, "node")
+        .selectExpr("*", f"explode({tiles}) AS tile")
+        .selectExpr(
+            "* EXCEPT (leads, height, width)",
+            f"leads AND tile DIV width = {line} AS on_left",
+            f"tile % width = {column} AS on_right",
+        )
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(run, ", ".join(f"{name} BIGINT" for name in columns))
+    )
+
+
+def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of a tile's left and right side."""
+    left, right = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("on_left", "on_right"))
+    return left, right

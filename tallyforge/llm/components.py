@@ -1,0 +1,50 @@
+"""Groups of duplicates as the connected components of their links."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from tallyforge.functions.expressions import named
+from tallyforge.llm.rows import save_and_count
+from tallyforge.operators.graphs import resolve_roots
+
+
+def _relabelled(links: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The distinct links between different components, as (`low`, `high`)."""
+    links = links.toDF("one", "other")
+    for end in ("one", "other") if labels else ():
+        known = labels.toDF(end, "component")
+        links = links.join(known, end, "left").withColumn(end, *named(end=f"coalesce(component, {end})")).drop("component")
+    return links.where("one != other").selectExpr("least(one, other) low", "greatest(one, other) high").distinct()
+
+
+def connected_components(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """(`node`, `component`), the smallest node that it can reach, for every node that is not itself that smallest.
+
+    `links` are two columns of whole numbers; those with a null end are ignored. They are added to the components of an
+    earlier result, if `labels` gives one. In each round every node joins its smallest neighbour, the resulting trees
+    are contracted, and links inside a tree are dropped. That takes a logarithmic number of rounds over a shrinking
+    table, and one round for a group of copies, however large.
+    """
+    edges, left = save_and_count(_relabelled(links, labels))
+    while left:
+        hooks = edges.groupBy(*named(name="high")).agg(*named(parent="min(low)"))
+        roots = resolve_roots(hooks).selectExpr("name AS node", "root AS component")
+        if labels:
+            moved = labels.join(roots.toDF("component", "root"), "component", "left")
+            labels, _ = save_and_count(roots.union(moved.selectExpr("node", "coalesce(root, component)")))
+        else:
+            labels = roots
+        edges, left = save_and_count(_relabelled(edges, roots))
+    return labels or edges.toDF("node", "component")
+
+
+def local_components(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The smallest reachable node for each of `size` nodes in one task, which can then emit one link per node."""
+    labels = np.arange(size)
+    while len(one):
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(jumped := labels[labels], labels):
+            labels = jumped
+        one, other = labels[one], labels[other]
+        one, other = one[one != other], other[one != other]
+    return labels

@@ -2,13 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.llm import decontamination, mixing, token_counts, token_files, url_filter
+from tallyforge.llm import decontamination, mixing, token_counts, token_files, toxicity, url_filter
+from tallyforge.llm.embedding_duplicates import embedding_components
 from tallyforge.llm.encoding import tokenizer_file
+from tallyforge.llm.line_dedup import remove_repeated_lines
+from tallyforge.llm.near_duplicates import duplicate_classes
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.tables import read_table
 
 ID_VOCABULARY, END_ID = "word_bpe_49k.json", 2
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+# A quarter of the hand labels is never learnt from, so that it can measure the classifier.
+HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
+TOXIC_FROM = 0.3
+NEAR_COSINE = 0.93
 TRAINING_MIX = mixing.Mix(weights=(5, 2, 1), total_share=1.5, max_copies=2)
 SITE_RULES = (
     url_filter.SiteRule("allow", "org"),
@@ -27,6 +34,11 @@ def export_token_ids(docs: DataFrame, output: str | None = None, tokenizer_dir:
     return written.select("doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """Train on these documents and on the folder's hand labels that are not held out."""
+    return toxicity.train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
+
+
 def token_id_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -40,6 +52,23 @@ def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the runs of lines that came earlier in the corpus."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose hand label is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir), TOXIC_FROM)
+    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every document in its group of exact and near copies."""
+    return duplicate_classes(read_table(spark, data_dir, "documents")).drop("n_rows")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often the training mix takes each document."""
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
@@ -58,6 +87,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every embedding in its group of near copies with the same label."""
+    return embedding_components(read_table(spark, data_dir, "embeddings"), NEAR_COSINE)
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules and the spam vocabulary."""
     return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)

@@ -1,10 +1,10 @@
-"""Carrying decisions, which are made on narrow rows, back to the documents."""
+"""Saving the narrow rows on which decisions are made, and carrying those decisions back to the documents."""
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import named
-from tallyforge.plans.lineage import checkpoint
+from tallyforge.plans.lineage import checkpoint, scratch_folder
 
 # Tells documents apart, and orders them, even if ids repeat or are null. Rows equal in id and text share an identity.
 IDENTITY = "named_struct('id', coalesce(bigint(doc_id), 9223372036854775807L), 'version', xxhash64(text))"
@@ -23,6 +23,17 @@ def lookup_side(df: DataFrame, row_bytes: str = "64") -> DataFrame:
     return F.broadcast(saved) if measured.get.get("bytes", 0) <= BROADCAST_LIMIT_BYTES else saved
 
 
+def save_and_count(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Write the rows to the shared folder and, in the same pass, count those that meet a condition.
+
+    For loops that join a table to itself. A checkpoint keeps the optimizer's size estimate, which each such join
+    multiplies; a written table starts again from its true size.
+    """
+    counted, path = Observation(), scratch_folder(df.sparkSession, "step")
+    df.observe(counted, *named(hits=f"count_if({condition})")).write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), counted.get.get("hits", 0)
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in df.columns}
