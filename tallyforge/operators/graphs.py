@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import literal, named
 from tallyforge.operators.joins import join_on
-from tallyforge.plans.lineage import checkpoint, checkpoint_and_count
+from tallyforge.plans.lineage import checkpoint, checkpoint_and_count, save_and_count
 
 BROADCAST_LIMIT_BYTES = 64 << 20
 _BYTES_PER_RANK = 48
@@ -40,6 +40,36 @@ def resolve_roots(links: DataFrame) -> DataFrame:
     return walks.selectExpr("name", "if(done, reached, NULL) AS root", "if(done, int(hops), NULL) AS hops")
 
 
+def _relabelled(links: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """The distinct links between different components, as (`low`, `high`)."""
+    links = links.toDF("one", "other")
+    for end in ("one", "other") if labels else ():
+        known = labels.toDF(end, "component")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    return links.where("one != other").selectExpr("least(one, other) low", "greatest(one, other) high").distinct()
+
+
+def connected_components(links: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """(`node`, `component`), the smallest node that it can reach, for every node that is not itself that smallest.
+
+    `links` are two columns of one type that sorts; those with a null end are ignored. They are added to the components of an
+    earlier result, if `labels` gives one. In each round every node joins its smallest neighbour, the resulting trees
+    are contracted, and links inside a tree are dropped. That takes a logarithmic number of rounds over a shrinking
+    table, and one round for a group of copies, however large.
+    """
+    edges, left = save_and_count(_relabelled(links, labels))
+    while left:
+        hooks = edges.groupBy(*named(name="high")).agg(*named(parent="min(low)"))
+        roots = resolve_roots(hooks).selectExpr("name AS node", "root AS component")
+        if labels:
+            moved = labels.join(roots.toDF("component", "root"), "component", "left")
+            labels, _ = save_and_count(roots.union(moved.selectExpr("node", "coalesce(root, component)")))
+        else:
+            labels = roots
+        edges, left = save_and_count(_relabelled(edges, roots))
+    return labels or edges.toDF("node", "component")
+
+
 def walk_up(starts: DataFrame, links: DataFrame, keys: Sequence[str], max_depth: int) -> DataFrame:
     """The nodes within `max_depth` links of each key's one start `node`: (`keys`, `node`, `depth`), the start at 0.
 
