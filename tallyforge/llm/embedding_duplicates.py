@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import named
-from tallyforge.llm.buckets import compare_in_tiles, tile_sides
-from tallyforge.llm.components import connected_components, local_components
 from tallyforge.llm.cross_polytope import CrossPolytope
+from tallyforge.operators.buckets import compare_in_tiles, tile_sides
+from tallyforge.operators.graphs import connected_components
 from tallyforge.plans.lineage import checkpoint
 
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
@@ -46,6 +46,18 @@ def _probed_buckets(family: CrossPolytope) -> Callable[[str, str], Column]:
     return buckets
 
 
+def local_components(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The smallest reachable node for each of `size` nodes in one task, which can then emit one link per node."""
+    labels = np.arange(size)
+    while len(one):
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(jumped := labels[labels], labels):
+            labels = jumped
+        one, other = labels[one], labels[other]
+        one, other = one[one != other], other[one != other]
+    return labels
+
+
 def _verify(family: CrossPolytope, cosine: float, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """The linked nodes of one tile, with the vectors that each links to there and its smallest connected node."""
     nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["embedding"])

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named
-from tallyforge.llm.rows import IDENTITY, lookup_side, save_and_count
+from tallyforge.llm.rows import IDENTITY, lookup_side
 from tallyforge.llm.suffix_array import longest_earlier_repeats
-from tallyforge.plans.lineage import checkpoint
+from tallyforge.plans.lineage import checkpoint, save_and_count
 from tallyforge.plans.sharing import bind
 
 _LINES = r"if(text != '', split(text, '\n'), array())"

@@ -20,12 +20,12 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named, quoted
-from tallyforge.llm.buckets import compare_in_tiles, tile_sides
-from tallyforge.llm.components import connected_components
 from tallyforge.llm.order_minhash import OrderMinHash, parity_bitmap
-from tallyforge.llm.rows import lookup_side, matching, save_and_count
+from tallyforge.llm.rows import lookup_side, matching
 from tallyforge.llm.words import folded_words, per_text
-from tallyforge.plans.lineage import checkpoint
+from tallyforge.operators.buckets import compare_in_tiles, tile_sides
+from tallyforge.operators.graphs import connected_components
+from tallyforge.plans.lineage import checkpoint, save_and_count
 
 _FIRST_BREADTH, _BREADTH_GROWTH = 8, 16
 

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named
-from tallyforge.llm.rows import save_and_count
 from tallyforge.operators.sequences import earlier_sum, look_back, look_back_by_range
+from tallyforge.plans.lineage import save_and_count
 
 BLOCK_SLOTS = 4096
 

@@ -8,12 +8,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyforge.llm import buckets, near_duplicates
-from tallyforge.llm.components import connected_components, local_components
+from tallyforge.llm import near_duplicates
 from tallyforge.llm.cross_polytope import CrossPolytope, hadamard
-from tallyforge.llm.embedding_duplicates import embedding_components
+from tallyforge.llm.embedding_duplicates import embedding_components, local_components
 from tallyforge.llm.near_duplicates import drop_near_duplicates, duplicate_classes
 from tallyforge.llm.order_minhash import OrderMinHash, aligns_within, parity_bitmap
+from tallyforge.operators import buckets
+from tallyforge.operators.graphs import connected_components
 from tests.llm.corpora import documents, edited, odd_documents, prose, smallest_reachable, words_of
 from tests.support.compare import assert_same_rows, rows_of
 

@@ -85,7 +85,7 @@ def test_token_files_of_the_given_documents(spark):
 
 def test_files_are_ordered_striped_and_pruned_by_id(spark, tmp_path):
     rows, path = [(2 * number, prose(number, 30)) for number in range(8000)], tmp_path / "tokens"
-    layout = Layout(shards=2, stripe_bytes=1 << 19, bloom_false_positives=0.0001)
+    layout = Layout(shards=2, stripe_bytes=1 << 18, bloom_false_positives=0.0001)
     write_token_files(documents(spark, rows), str(path), tokenizer_file(queries.ID_VOCABULARY), 2, layout)
     files = [orc.ORCFile(file) for file in sorted(path.glob("part-*"))]
     assert len(files) == 2 and all(file.nstripes > 1 and file.row_index_stride == 1000 for file in files)
