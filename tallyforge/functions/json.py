@@ -4,20 +4,22 @@ Logs are written by many producers, so a field of the wrong type reads as null i
 string "1" is no integer and 1 is not true. Parse once with `plans.sharing.bind`, then read any number of fields.
 """
 
+import uuid
+
 from tallyforge.functions.expressions import literal
 
+# No text can hold this number on purpose.
+_END_MARK = uuid.uuid4().int >> 66
+
 
 def parse(text: str) -> str:
-    """The text as a VARIANT, or null if it is not JSON.
+    """The text as a VARIANT, or null if it is not exactly one JSON value.
 
-    Spark stops reading after the first value; inside the added brackets, trailing text is an error.
+    Spark stops reading after the first value. So the text is put in a list, and the next item must be the end mark.
     """
-    return f"""try_variant_get(try_parse_json(concat('[[{{"v":', {text}, '}}]]')), '$[0][0].v')"""
-
-
-def is_valid(text: str) -> str:
-    """Whether the text is exactly one JSON value, even if what follows it happens to fit the brackets of `parse`."""
-    return f"""({parse(text)} IS NOT NULL AND try_parse_json(concat('{{"v":[', {text}, ']}}')) IS NOT NULL)"""
+    listed = f"try_parse_json(concat('[', {text}, ',{_END_MARK}]'))"
+    checked = f"if(try_variant_get(_list, '$[1]', 'BIGINT') = {_END_MARK}, try_variant_get(_list, '$[0]'), NULL)"
+    return f"transform(array({listed}), _list -> {checked})[0]"
 
 
 def field(value: str, path: str = "$") -> str:

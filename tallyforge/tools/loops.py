@@ -65,12 +65,10 @@ def _call_key(call: str) -> str:
     salient = (
         f"map_filter({arguments}, (key, value) -> {one_of('key', SALIENT_ARGUMENTS)} AND NOT {json.is_null('value')})"
     )
-    return f"""struct({name} AS name, coalesce(
-        CASE
-            WHEN {name} = 'read_file' THEN to_json({region})
-            WHEN {one_of(name, WRITING_TOOLS)} THEN NULL
-            ELSE nullif(to_json({salient}), '{{}}')
-        END, to_json({arguments}), '{{}}') AS key)"""
+    compared = f"if({one_of(name, WRITING_TOOLS)} OR size({salient}) = 0, {arguments}, {salient})"
+    # A variant writes 1.0 as 1, so each value is followed by its type.
+    typed = f"transform_values({compared}, (key, value) -> struct(value, {json.type_name('value')}))"
+    return f"struct({name} AS name, coalesce(if({name} = 'read_file', to_json({region}), to_json({typed})), '{{}}') AS key)"
 
 
 def signature(calls: str) -> str:

@@ -59,7 +59,7 @@ def profile_outputs(events: DataFrame) -> DataFrame:
     kind = f"""CASE
         WHEN said = '' OR octet_length(said) > {MAX_PROFILED_BYTES} OR contains(said, chr(0))
             OR {looks_binary} THEN 'unknown'
-        WHEN {matches("said", _JSON_START)} AND {json.is_valid("said")} THEN 'json'
+        WHEN {matches("said", _JSON_START)} AND {json.parse("said")} IS NOT NULL THEN 'json'
         WHEN {matches("said", _XML_SHAPE)} THEN 'xml'
         WHEN {_is_table(_TAB)} THEN 'tsv'
         WHEN {_is_table(",")} THEN 'csv'

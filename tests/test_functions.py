@@ -88,6 +88,12 @@ def test_json_fields_are_not_coerced(evaluate):
     assert evaluate(json.boolean(json.parse("x"), "$.a"), documents) == [None, None, None, True, *nothing]
 
 
+def test_a_text_is_json_only_if_it_is_exactly_one_value(evaluate):
+    endings = ["", " ", ',"k":1', ',"v":{}', "}}]]", "}]]", "]", ",1", ",1]", ',"', " 1", ","]
+    texts = [value + ending for value in ('{"a":1}', "[1]", "1", '"x"', "[", "", '{"a":') for ending in endings]
+    assert evaluate(f"{json.parse('x')} IS NOT NULL", texts) == [reading.load(text) is not None for text in texts]
+
+
 @pytest.mark.parametrize(
     ("glob", "expected"),
     [

@@ -42,3 +42,9 @@ def test_routes_are_a_parameter(spark):
     routes = [steps.Route("maps", 1, ["Route"]), steps.Route("trains", 5, ["rail"]), steps.Route("never", 9, [])]
     offered = steps.route_by_keywords(log_of(spark, [user("sql"), user("A ROUTE by railway")]), routes, per_run=1)
     assert_same_rows(offered, [("t", "r", "trains", 5, 1)])
+
+
+def test_signatures_ignore_key_order_but_tell_1_from_1_point_0(spark):
+    arguments = [{"a": 1, "b": 2}, {"b": 2, "a": 1}, {"a": 1.0, "b": 2}]
+    found = loops.step_signatures(log_of(spark, [step(("plot", each)) for each in arguments])).orderBy("seq").collect()
+    assert found[0].signature == found[1].signature != found[2].signature
