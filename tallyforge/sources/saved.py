@@ -2,12 +2,13 @@
 
 Each write goes to a new folder and then publishes a small manifest that lists the table's folders. A job that stops
 half-way therefore leaves the earlier table intact, and a table can be rewritten from itself. Nothing is deleted:
-folders that `SavedTable.folders` no longer lists can be expired by the storage's own retention rules.
+`SavedTable.superseded_folders` lists what can be expired.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,24 +16,40 @@ from pyspark.sql.types import StructType
 
 from tallyforge.functions.expressions import quoted
 from tallyforge.operators.joins import join_on
-from tallyforge.operators.reshape import union_all
 from tallyforge.sources.storage import Location, count_numbered
 
 # An append or upsert writes only its own rows. Once this many have piled up they are merged.
 MERGE_AFTER = 16
+MAX_BUCKETS = 1024
 
 _NO_FOLDERS = {"rows": [], "changes": [], "appends": 0}
 
 
+def _bucket_expression(manifest: dict) -> str:
+    # As text, a key falls in the same bucket whether a caller has it as INT or as BIGINT.
+    return f"pmod(xxhash64({', '.join(f'string({key})' for key in manifest['bucket_by'])}), {manifest['buckets']})"
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
+def _within(manifest: dict, buckets: Collection[int]) -> dict:
+    return manifest | {kind: [f for f in manifest[kind] if _bucket_of(f) in buckets] for kind in ("rows", "changes")}
+
+
 class SavedTable:
     """A table under `path` with one writer at a time. Upserts need `keys`, which must identify a row.
 
+    A table with keys is cut into buckets, one for each core of the cluster that creates it, by a hash of `bucket_by`,
+    which is some or all of the keys. Lookups and merges then cost only the buckets that they touch.
+
     A write that carries a `batch_id` is skipped if that batch, or a later one, has been published. This is what
     makes a replayed micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
-        self.spark, self.path, self.keys = spark, str(path), list(keys)
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = (), bucket_by: Sequence[str] = ()):
+        self.spark, self.path, self.keys, self.bucket_by = spark, str(path), list(keys), list(bucket_by or keys)
 
     def exists(self) -> bool:
         return Location(self.spark, self._manifest_path(1)).exists()
@@ -46,6 +63,21 @@ class SavedTable:
         manifest = self._manifest()
         return [f"{self.path}/{folder}" for folder in manifest["rows"] + manifest["changes"]]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of earlier versions and stopped writes. Removed rows are on disk until these have expired."""
+        current = set(self.folders())
+        partly_current = {folder.rpartition("/")[0] for folder in current}
+
+        def inside(folder: str, prefix: str) -> list[str]:
+            return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(prefix)]
+
+        written = (inside(top, "_bucket=") if top in partly_current else [top] for top in inside(self.path, "data-"))
+        return [folder for folders in written for folder in folders if folder not in current]
+
+    def copy_to(self, path: str) -> None:
+        """Write the current rows to a new folder of plain Parquet, for readers that do not use this library."""
+        self.read().write.parquet(str(path))
+
     def read(self) -> DataFrame:
         """The table as of now; later writes do not affect the returned DataFrame."""
         manifest = self._manifest()
@@ -60,6 +92,14 @@ class SavedTable:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         return self.spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
+    def matching(self, rows: DataFrame, schema: str | StructType) -> DataFrame:
+        """The saved rows that equal one of `rows` in `bucket_by`. Only the buckets of those values are read."""
+        manifest, wanted = self._manifest(), rows.selectExpr(*self.bucket_by)
+        if not manifest["version"]:
+            return self.read_or_empty(schema)
+        (touched,) = wanted.selectExpr(f"collect_set({_bucket_expression(manifest)})").first()
+        return join_on(self._load(_within(manifest, set(touched))), wanted.distinct(), self.bucket_by, "semi")
+
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
         return self._commit(None, lambda _: self._rewritten(rows, partition_by))
@@ -90,10 +130,12 @@ class SavedTable:
             if deletes is not None:
                 gone = deletes.selectExpr(*self.keys, "false AS _present")
                 changes = changes.unionByName(gone, allowMissingColumns=True)
-            pending = {"keys": self.keys, "changes": [*old["changes"], self._write(changes)]}
-            if len(pending["changes"]) < MERGE_AFTER:
-                return pending
-            return self._rewritten(self._load(old | pending))
+            written = self._write_buckets(changes.selectExpr("*", f"{old['version']} AS _age"), old)
+            pending = old | {"changes": old["changes"] + written}
+            full = {b for b, count in Counter(map(_bucket_of, pending["changes"])).items() if count >= MERGE_AFTER}
+            merged = self._write_buckets(self._load(_within(pending, full)), old) if full else []
+            others = _within(pending, set(range(old["buckets"])) - full)
+            return others | {"rows": others["rows"] + merged}
 
         return self._commit(batch_id, change)
 
@@ -119,8 +161,19 @@ class SavedTable:
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=partition_by)
         return folder
 
+    def _write_buckets(self, rows: DataFrame, layout: dict) -> list[str]:
+        placed = rows.selectExpr("*", f"{_bucket_expression(layout)} AS _bucket")
+        folder = self._write(placed.hint("rebalance", "_bucket"), "_bucket")
+        names = Location(self.spark, f"{self.path}/{folder}").names()
+        return [f"{folder}/{name}" for name in names if name.startswith("_bucket=")]
+
     def _rewritten(self, rows: DataFrame, partition_by: str | None = None) -> dict:
-        return _NO_FOLDERS | {"schema": rows.schema.jsonValue(), "rows": [self._write(rows, partition_by)]}
+        fresh = _NO_FOLDERS | {"schema": rows.schema.jsonValue()}
+        if not self.keys:
+            return fresh | {"rows": [self._write(rows, partition_by)]}
+        buckets = min(self.spark.sparkContext.defaultParallelism, MAX_BUCKETS)
+        fresh |= {"keys": self.keys, "bucket_by": self.bucket_by, "buckets": buckets}
+        return fresh | {"rows": self._write_buckets(rows, fresh)}
 
     def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
@@ -130,11 +183,9 @@ class SavedTable:
         base = self._read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
         if not manifest["changes"]:
             return base
-        keys, flagged = manifest["keys"], StructType(list(schema)).add("_present", "boolean")
-        changes = union_all(
-            self._read([folder], flagged).selectExpr(*keys, "struct(*) AS _row", f"{age} AS _age")
-            for age, folder in enumerate(manifest["changes"])
-        )
+        keys = manifest["keys"]
+        flagged = self._read(manifest["changes"], StructType(list(schema)).add("_present", "boolean").add("_age", "integer"))
+        changes = flagged.selectExpr(*keys, "struct(* EXCEPT (_age)) AS _row", "_age")
         latest = changes.groupBy(*keys).agg(F.expr("max_by(_row, struct(_age, _row._present)) AS _row"))
         untouched = join_on(base, changes.selectExpr(*keys), keys, "anti")
         return untouched.unionByName(latest.select("_row.*").where("_present").drop("_present"))

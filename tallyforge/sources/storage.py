@@ -22,6 +22,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def names(self) -> list[str]:
+        """What a folder of modest size holds."""
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark's file sources report it."""
         return self._system.makeQualified(self._path).toString()

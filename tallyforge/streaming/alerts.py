@@ -25,10 +25,6 @@ _THREAD_TAIL = """thread_id STRING, steps ARRAY<STRUCT<seq: BIGINT, signature: S
     calls ARRAY<STRUCT<seq: BIGINT, call_position: INT, tool: STRING>>"""
 
 
-def _touched(state: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    return join_on(state, batch.selectExpr(*keys).distinct(), keys, "semi")
-
-
 def _behind(carried: DataFrame, tail: str, rows: DataFrame) -> DataFrame:
     """The rows of a batch, marked `is_new`, together with those of one of their threads' saved tails."""
     return union_all([carried.selectExpr("thread_id", f"inline({tail})"), rows.selectExpr("*", "true AS is_new")])
@@ -64,7 +60,7 @@ def loop_alerts(
     tails = SavedTable(events.sparkSession, f"{output}/thread_tails", ["thread_id"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        carried = _touched(tails.read_or_empty(_THREAD_TAIL), batch, ["thread_id"])
+        carried = tails.matching(batch, _THREAD_TAIL)
         steps = checkpoint(loops.track_repeats(_behind(carried, "steps", batch), repeats))
         calls = _behind(carried, "calls", loops.named_calls(batch))
         alerts.append(_new_alerts(steps, loops.frequency_alerts(calls, frequency)), batch_id)
@@ -81,19 +77,19 @@ def budget_alerts(events: DataFrame, output: str, budget: Budget = Budget()) ->
     what is remembered of a run.
     """
     message = [*RUN, "message_id"]
-    alerts = SavedTable(events.sparkSession, f"{output}/alerts")
-    highs = SavedTable(events.sparkSession, f"{output}/message_usage", message)
+    alerts = SavedTable(events.sparkSession, f"{output}/alerts", [*RUN, "level"], bucket_by=RUN)
+    highs = SavedTable(events.sparkSession, f"{output}/message_usage", message, bucket_by=RUN)
     usage = loops.step_usage(events)
 
-    def not_stopped(steps: DataFrame) -> DataFrame:
-        return join_on(steps, alerts.read_or_empty(_BUDGET_ALERT).where("level = 'stop'"), RUN, "anti")
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        steps = not_stopped(batch)
+        def not_stopped(steps: DataFrame) -> DataFrame:
+            return join_on(steps, alerts.matching(batch, _BUDGET_ALERT).where("level = 'stop'"), RUN, "anti")
+
         # Without a seq, the remembered usage sorts first, and the crossings that it caused are known as old.
-        carried = _touched(highs.read_or_empty(usage.drop("seq").schema), steps, RUN)
-        alerts.append(loops.budget_alerts(union_all([carried, steps]), budget).where("seq IS NOT NULL"), batch_id)
-        seen = not_stopped(union_all([_touched(carried, batch, message), batch]))
+        carried = highs.matching(batch, usage.drop("seq").schema)
+        raised = loops.budget_alerts(not_stopped(union_all([carried, batch])), budget)
+        alerts.upsert(raised.where("seq IS NOT NULL"), batch_id)
+        seen = not_stopped(union_all([join_on(carried, batch.selectExpr(*message), message, "semi"), batch]))
         highest = named(input_tokens="max(input_tokens)", output_tokens="max(output_tokens)")
         highs.upsert(seen.groupBy(*message).agg(*highest), batch_id)
 
@@ -106,8 +102,7 @@ def tool_phases(events: DataFrame, output: str) -> StreamJob:
     schema = f"thread_id STRING, run_id STRING, tool STRING, {PROGRESS_SCHEMA}"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        resumed = _touched(phases.read_or_empty(schema), batch, TOOL_IN_RUN)
-        phases.upsert(progress.track_progress(batch, resumed), batch_id)
+        phases.upsert(progress.track_progress(batch, phases.matching(batch, schema)), batch_id)
 
     writer = each_batch(progress.assessed_results(events), output, process)
     return StreamJob(writer, lambda: phases.read_or_empty(schema).drop("good_results"))

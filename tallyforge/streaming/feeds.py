@@ -15,7 +15,7 @@ from tallyforge.operators.joins import join_on, with_group_totals
 from tallyforge.operators.reshape import union_all
 from tallyforge.plans.sharing import bind, fork
 from tallyforge.sources.saved import SavedTable
-from tallyforge.streaming.jobs import StreamJob, append_to_files, each_batch, upsert_into
+from tallyforge.streaming.jobs import StreamJob, append_to_files, each_batch
 
 REQUESTER = ["thread_id", "user_id", "agent_name"]
 DELIVERY = ["channel_name", "workspace_id", "chat_id", "message_id"]
@@ -61,7 +61,7 @@ def debounce_memory_requests(
     A late request can extend a saved burst or bridge two, which a watermarked session window could not allow. Requests
     are first reduced to one piece per `quiet_seconds`, so the window over a requester is bounded by time, not traffic.
     """
-    bursts = SavedTable(records.sparkSession, f"{output}/bursts", [*REQUESTER, "first_at"])
+    bursts = SavedTable(records.sparkSession, f"{output}/bursts", [*REQUESTER, "first_at"], bucket_by=REQUESTER)
     requests = _topic(records, "memory").selectExpr(
         "record_id",
         "received_at",
@@ -95,9 +95,8 @@ def debounce_memory_requests(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         slots = batch.groupBy(*REQUESTER, *slot).agg(*merged)
-        saved = join_on(bursts.read_or_empty(singles.schema), slots.selectExpr(*REQUESTER), REQUESTER, "semi")
         pieces = fork(
-            union_all([saved, slots])
+            union_all([bursts.matching(batch, singles.schema), slots])
             .selectExpr("*", f"if({quiet} <= {quiet_seconds * MICROS_PER_SECOND}, NULL, first_at) AS opening")
             .selectExpr("*", f"max(opening) OVER ({in_time}) AS burst")
         )
@@ -125,25 +124,36 @@ def debounce_memory_requests(
 def assemble_answers(records: DataFrame, output: str) -> StreamJob:
     """Join each message's text deltas in the order of sending; the message with a run's last delta is its answer.
 
-    The state is the set of a message's deltas, so repeated and late ones fall into place.
+    No text is kept in Spark's state. Deltas are saved by run and record, so repeated and late ones fall into place, and
+    a batch reassembles only the messages that it touches.
     """
+    spark, message = records.sparkSession, ["run_id", "message_id"]
+    saved_deltas = SavedTable(spark, f"{output}/deltas", [*message, "record_id"], bucket_by=message)
+    messages = SavedTable(spark, f"{output}/messages", message)
     deltas = (
         _topic(records.where("event_name = 'messages-tuple' AND run_id IS NOT NULL"), "run")
         .selectExpr("run_id", "record_id", _text("type"), _text("id"), _text("content"))
         .where("type = 'ai' AND content != ''")
+        .selectExpr("run_id", "coalesce(id, '') AS message_id", "record_id", "content")
     )
-    messages = (
-        deltas.groupBy("run_id", *named(message_id="coalesce(id, '')"))
-        .agg(*named(parts="sort_array(collect_set(struct(record_id, content)))", last_record_id="max(record_id)"))
-        .selectExpr("* EXCEPT (parts)", "array_join(parts.content, '') AS text", "bigint(size(parts)) AS deltas")
-    )
-    job = upsert_into(messages, output, "messages", ["run_id", "message_id"])
+
+    def assembled(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*message)
+            .agg(*named(parts="sort_array(collect_set(struct(record_id, content)))", last_record_id="max(record_id)"))
+            .selectExpr("* EXCEPT (parts)", "array_join(parts.content, '') AS text", "bigint(size(parts)) AS deltas")
+        )
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        messages.upsert(assembled(saved_deltas.matching(batch, deltas.schema).union(batch)), batch_id)
+        saved_deltas.upsert(batch.distinct(), batch_id)
 
     def result() -> DataFrame:
-        marked = with_group_totals(job.result(), ["run_id"], newest="max(last_record_id)")
+        saved = messages.read_or_empty(assembled(deltas).schema)
+        marked = with_group_totals(saved, ["run_id"], newest="max(last_record_id)")
         return marked.selectExpr("run_id", "message_id", "text", "deltas", "last_record_id = newest AS is_answer")
 
-    return StreamJob(job.writer, result)
+    return StreamJob(each_batch(deltas, output, process), result)
 
 
 def _spaced_out(deliveries: Iterator, window: int) -> Iterator[tuple]:

@@ -46,17 +46,16 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
 def replay(spark: SparkSession, path: str, table: str, batches: int, staging: str) -> DataFrame:
     """A stored table as a stream of several micro-batches, so that a long backfill commits as it goes.
 
-    A batch is made of whole files. Only a table with too few of them is first cut into ranges of its leading column,
-    once, in the folder `staging`.
+    A batch is made of whole files, so a folder is streamed as it is. A single file is cut into ranges of its leading
+    column, which must identify a row, in the folder `staging`. Such a stream reads that folder for life, and each start
+    adds the rows that it lacks.
     """
     stored = read_parquet(spark, path, table)
-    if len(stored.inputFiles()) < batches:
-        staged = SavedTable(spark, staging)
-        if not staged.exists():
-            staged.replace(
-                stored.repartitionByRange(batches * spark.sparkContext.defaultParallelism, stored.columns[0])
-            )
-        stored, (path,) = staged.read(), staged.folders()
+    if (is_staged := Location(spark, staging).exists()) or not Location(spark, path).is_folder():
+        key = stored.columns[0]
+        new = stored.join(read_parquet(spark, staging, table), key, "anti") if is_staged else stored
+        new.repartitionByRange(batches * spark.sparkContext.defaultParallelism, key).write.parquet(staging, "append")
+        stored, path = read_parquet(spark, staging, table), staging
     return read_stream(spark, path, table, files_per_batch=math.ceil(len(stored.inputFiles()) / batches))
 
 

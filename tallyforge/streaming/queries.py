@@ -1,4 +1,9 @@
-"""The streaming jobs, caught up on the tables of a data folder. Run again with the same `output`, they resume."""
+"""The streaming jobs, caught up on the tables of a data folder. Run again with the same `output`, they resume.
+
+By default a backlog is one micro-batch, which keeps each thread's order whatever the order of the files. With
+`files_per_batch` a long catch-up commits as it goes; files are then taken in the order of their modification times.
+A `horizon` such as '7 days' frees old state, and drops the rows that come later than that.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,12 +15,16 @@ from tallyforge.streaming.jobs import read_stream, replay
 LOCAL_OFFSET_MINUTES = 480
 
 
-def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_stream(spark, table_path(data_dir, table), table)
+def _stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None) -> DataFrame:
+    return read_stream(spark, table_path(data_dir, table), table, files_per_batch)
+
+
+def _records(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    return _stream(spark, data_dir, "stream_records", files_per_batch)
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    events = _stream(spark, data_dir, "run_events")
+def _events(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    events = _stream(spark, data_dir, "run_events", files_per_batch)
     coarse = is_too_coarse(read_table(spark, data_dir, "run_events"))
     return events.repartition(spark.sparkContext.defaultParallelism) if coarse else events
 
@@ -42,59 +51,94 @@ def stream_event_log(spark: SparkSession, data_dir: str, output: str | None = No
     )
 
 
-def stream_subtask_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_subtask_append(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Validate live sub-task chunks and append them to a copy of the event log with gap-free sequence numbers."""
-    records, events = _stream(spark, data_dir, "stream_records"), read_table(spark, data_dir, "run_events")
-    return event_log.append_subtask_events(records, events, output or scratch_folder(spark, "subtasks")).catch_up()
+    records, output = _records(spark, data_dir, files_per_batch), output or scratch_folder(spark, "subtasks")
+    return event_log.append_subtask_events(records, read_table(spark, data_dir, "run_events"), output).catch_up()
 
 
-def stream_usage_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_usage_totals(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Running token totals per run, counting each model call once."""
-    return usage.run_totals(_events(spark, data_dir), output or scratch_folder(spark, "run-totals")).catch_up()
+    events, output = _events(spark, data_dir, files_per_batch), output or scratch_folder(spark, "run-totals")
+    return usage.run_totals(events, output).catch_up()
 
 
 def stream_daily_usage(
-    spark: SparkSession, data_dir: str, output: str | None = None, offset_minutes: int = LOCAL_OFFSET_MINUTES
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    offset_minutes: int = LOCAL_OFFSET_MINUTES,
+    files_per_batch: int | None = None,
+    horizon: str | None = None,
 ) -> DataFrame:
     """Each owner's usage per local day, kept up to date as run records arrive."""
-    runs = _stream(spark, data_dir, "runs")
-    return usage.daily_totals(runs, output or scratch_folder(spark, "daily-usage"), offset_minutes).catch_up()
+    runs, output = _stream(spark, data_dir, "runs", files_per_batch), output or scratch_folder(spark, "daily-usage")
+    return usage.daily_totals(runs, output, offset_minutes, horizon).catch_up()
 
 
-def stream_memory_debounce(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_memory_debounce(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    horizon: str | None = None,
+) -> DataFrame:
     """Collapse bursts of memory update requests into one job per quiet period."""
-    records = _stream(spark, data_dir, "stream_records")
-    return feeds.debounce_memory_requests(records, output or scratch_folder(spark, "bursts")).catch_up()
+    records, output = _records(spark, data_dir, files_per_batch), output or scratch_folder(spark, "bursts")
+    return feeds.debounce_memory_requests(records, output, horizon=horizon).catch_up()
 
 
-def stream_loop_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_loop_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Live warnings and stops when an agent repeats calls or overuses one tool."""
-    return alerts.loop_alerts(_events(spark, data_dir), output or scratch_folder(spark, "loops")).catch_up()
+    events, output = _events(spark, data_dir, files_per_batch), output or scratch_folder(spark, "loops")
+    return alerts.loop_alerts(events, output).catch_up()
 
 
-def stream_budget_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_budget_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """A live warning and a stop as each run approaches and passes its token budget."""
-    return alerts.budget_alerts(_events(spark, data_dir), output or scratch_folder(spark, "budgets")).catch_up()
+    events, output = _events(spark, data_dir, files_per_batch), output or scratch_folder(spark, "budgets")
+    return alerts.budget_alerts(events, output).catch_up()
 
 
-def stream_tool_progress(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_tool_progress(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Whether each tool still makes progress in a run, or has been warned about or blocked."""
-    return alerts.tool_phases(_events(spark, data_dir), output or scratch_folder(spark, "phases")).catch_up()
+    events, output = _events(spark, data_dir, files_per_batch), output or scratch_folder(spark, "phases")
+    return alerts.tool_phases(events, output).catch_up()
 
 
-def stream_answer_assembly(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_answer_assembly(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Assemble streamed text deltas into whole messages and mark each run's answer."""
-    records = _stream(spark, data_dir, "stream_records")
-    return feeds.assemble_answers(records, output or scratch_folder(spark, "answers")).catch_up()
+    records, output = _records(spark, data_dir, files_per_batch), output or scratch_folder(spark, "answers")
+    return feeds.assemble_answers(records, output).catch_up()
 
 
-def stream_inbound_dedup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_inbound_dedup(
+    spark: SparkSession, data_dir: str, output: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Drop chat messages that are redelivered within ten minutes."""
-    records = _stream(spark, data_dir, "stream_records")
-    return feeds.drop_redeliveries(records, output or scratch_folder(spark, "inbound")).catch_up()
+    records, output = _records(spark, data_dir, files_per_batch), output or scratch_folder(spark, "inbound")
+    return feeds.drop_redeliveries(records, output).catch_up()
 
 
-def stream_webhook_triggers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_webhook_triggers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    horizon: str | None = None,
+) -> DataFrame:
     """Decide for each arriving repository webhook whether it starts the agent, and why."""
-    records = _stream(spark, data_dir, "stream_records")
-    return feeds.decide_webhooks(records, output or scratch_folder(spark, "webhooks")).catch_up()
+    records, output = _records(spark, data_dir, files_per_batch), output or scratch_folder(spark, "webhooks")
+    return feeds.decide_webhooks(records, output, horizon=horizon).catch_up()

@@ -26,7 +26,7 @@ def run_totals(events: DataFrame, output: str) -> StreamJob:
 
     def process(seen: DataFrame, batch_id: int) -> None:
         added = seen.where("is_new").groupBy(*RUN).agg(*named(**RUN_TOTALS))
-        before = totals.read_or_empty(schema).selectExpr(*RUN, "struct(*) AS before")
+        before = totals.matching(seen, schema).selectExpr(*RUN, "struct(*) AS before")
         sums = (f"{counter} + coalesce(before.{counter}, 0) AS {counter}" for counter in RUN_TOTALS)
         totals.upsert(added.join(before, RUN, "left").selectExpr(*RUN, *sums), batch_id)
 
