@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.expressions import named
 from tallyforge.functions.text import trim
 from tallyforge.functions.values import wall_clock
-from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
+from tallyforge.plans.actions import concurrently
+from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
 from tallyforge.runs.messages import AI, COUNTERS, EVENT_TYPES, HUMAN, RUN, TOOL, parse_messages
 from tallyforge.runs.pricing import PRICES, Price, clamp_cached, token_cost
@@ -88,27 +89,38 @@ def save_rollups(events: DataFrame, output: str) -> DataFrame:
     return SavedTable(events.sparkSession, f"{output}/run_rollups", RUN).upsert(roll_up_runs(events))
 
 
+def _ledger(events: DataFrame) -> DataFrame:
+    """All that the report needs of some events: a row with each counted `call`, and one with each run's `opening`."""
+    opening = f"min(struct(seq, user_id, date({wall_clock('created_at')}) AS usage_date))"
+    return union_all([counted_calls(events), events.groupBy(*RUN).agg(*named(opening=opening))])
+
+
+def _run_usage(ledger: DataFrame) -> DataFrame:
+    sums = {counter: f"sum(call.{counter})" for counter in _REPORT_COUNTERS}
+    models = f"collect_list(struct(model, llm_calls, {', '.join(_REPORT_COUNTERS)})) FILTER (WHERE llm_calls > 0)"
+    return (
+        ledger.groupBy(*RUN, *named(model="lower(call.model)"))
+        .agg(*named(llm_calls="count(call)", opening="min(opening)", **sums))
+        .groupBy(*RUN)
+        .agg(*named(user_id="min(opening).user_id", usage_date="min(opening).usage_date", models=models))
+    )
+
+
 def refresh_usage_report(events: DataFrame, output: str, prices: Sequence[Price] = PRICES) -> DataFrame:
-    """Bring the per-run usage and the report under `output` up to date with the whole log; return the report.
+    """Take an instalment of the log into the per-run usage and the report under `output`; return the report.
 
-    The log only grows, so a run has new or late events exactly when its event count differs from the saved one. Only
-    those runs are parsed, and their rows are replaced rather than added to, so no rerun can count a call twice.
+    Each call and each run's first event is saved once, as its copy with the lowest seq, and the touched runs are summed
+    again from those rows. Instalments may therefore split a run, overlap, come in any order, or come again after a stop.
     """
-    saved = SavedTable(events.sparkSession, f"{output}/run_usage", RUN)
-    opening = f"min(struct(seq, user_id, date({wall_clock('created_at')}) AS usage_date))"
-    changed = events.groupBy(*RUN).agg(*named(events="count(*)", opening=opening))
+    spark, key = events.sparkSession, [*RUN, *CALL_KEY]
+    saved, ledger = SavedTable(spark, f"{output}/ledger", key, bucket_by=RUN), checkpoint(_ledger(events))
     if saved.exists():
-        changed = changed.join(saved.read(), [*RUN, "events"], "anti")
-        events = join_on(events, changed.selectExpr(*RUN), RUN, "semi")
-    usage = (
-        counted_calls(events)
-        .groupBy(*RUN, *named(model="lower(call.model)"))
-        .agg(*named(llm_calls="count(*)", **{counter: f"sum(call.{counter})" for counter in _REPORT_COUNTERS}))
-        .groupBy(*RUN)
-        .agg(*named(models=f"collect_list(struct(model, llm_calls, {', '.join(_REPORT_COUNTERS)}))"))
-    )
-    per_run = saved.upsert(
-        changed.join(usage, RUN, "left").selectExpr(*RUN, "events", "opening.user_id", "opening.usage_date", "models")
+        both = saved.matching(ledger, ledger.schema).union(ledger)
+        ledger = checkpoint(both.groupBy(*key).agg(*named(call="min(call)", opening="min(opening)")))
+    per_run, _ = concurrently(
+        spark,
+        lambda: SavedTable(spark, f"{output}/run_usage", RUN).upsert(_run_usage(ledger)),
+        lambda: saved.upsert(ledger),
     )
     cost = token_cost(prices, "model", "input_tokens", "output_tokens", "cache_read_tokens")
     report = (

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.runs import feedback, health, metering, pricing, reports, retention
-from tallyforge.sources.tables import read_table
+from tallyforge.sources.arrivals import new_rows
+from tallyforge.sources.tables import read_table, spread_out, table_path
 
 NOW = datetime(2026, 4, 1, tzinfo=UTC)
 IDLE_BEFORE = datetime(2026, 2, 1, tzinfo=UTC)
@@ -16,9 +17,10 @@ LOCAL_OFFSET_MINUTES = 480
 def event_usage_report(
     spark: SparkSession, data_dir: str, output: str | None = None, price_list: str | None = None
 ) -> DataFrame:
-    """From the raw event log to a saved report of tokens and cost per owner, day and model."""
-    events, prices = read_table(spark, data_dir, "run_events", spread=True), pricing.load_prices(spark, price_list)
-    return metering.refresh_usage_report(events, output or scratch_folder(spark, "usage"), prices)
+    """From the event log to a saved report of tokens and cost per owner, day and model; reruns read only new files."""
+    output, prices = output or scratch_folder(spark, "usage"), pricing.load_prices(spark, price_list)
+    with new_rows(spark, table_path(data_dir, "run_events"), "run_events", f"{output}/files_read") as events:
+        return metering.refresh_usage_report(spread_out(events), output, prices)
 
 
 def run_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ SCHEMAS = {
         invalid_cnt INT, ent_type STRING, tech_ent STRING, ent_scale STRING, listed STRING, digital STRING,
         green STRING""",
     "entity_aliases": "alias_name STRING, parent_name STRING, relation STRING",
+    "relevance_labels": "label_id BIGINT, study STRING, application_num STRING, relevant BOOLEAN",
     "run_events": """
         event_id BIGINT, thread_id STRING, run_id STRING, user_id STRING, event_type STRING, category STRING,
         content STRING, event_metadata STRING, seq BIGINT, created_at TIMESTAMP""",
@@ -66,7 +67,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     tables are never shuffled for this.
     """
     table = read_parquet(spark, table_path(data_dir, name), name)
-    return table.repartition(spark.sparkContext.defaultParallelism) if spread and is_too_coarse(table) else table
+    return spread_out(table) if spread else table
+
+
+def spread_out(table: DataFrame) -> DataFrame:
+    """A Parquet table, dealt out evenly if it `is_too_coarse`."""
+    return table.repartition(table.sparkSession.sparkContext.defaultParallelism) if is_too_coarse(table) else table
 
 
 def is_too_coarse(table: DataFrame) -> bool:

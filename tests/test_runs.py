@@ -1,16 +1,18 @@
 """Run reports with other parameters, and the jobs that keep saved tables up to date."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from tallyforge.runs import duckdb_sql, feedback, metering, pricing, reports, retention
+from tallyforge.runs import duckdb_sql, feedback, metering, pricing, queries, reports, retention
 from tallyforge.runs.pricing import Price
 from tallyforge.sources.saved import load
 from tallyforge.sources.tables import read_table
 from tests.brute_force import runs as brute_force
 from tests.support.compare import assert_same_rows
-from tests.support.tables import frame
+from tests.support.tables import frame, to_arrow
 
 NOON = datetime(2026, 4, 1, 12, tzinfo=UTC)
 
@@ -39,11 +41,25 @@ def test_listing_pages_through_one_status(spark):
         assert_same_rows(page.select("run_id", "position", "has_more"), expected)
 
 
-def test_the_usage_report_catches_up_with_late_events(spark, odd, tmp_path):
+def test_instalments_that_split_runs_add_up_in_any_order_or_twice(spark, odd, tmp_path):
     events = read_table(spark, odd.path, "run_events")
-    metering.refresh_usage_report(events.where("thread_id > 't1' OR event_id % 3 = 0"), tmp_path)
+    for remainder in (2, 0, 1, 0):
+        report = metering.refresh_usage_report(events.where(f"event_id % 3 = {remainder}"), tmp_path)
+    assert_same_rows(report, brute_force.event_usage_report(odd))
+
+
+def test_a_refresh_does_not_read_old_files(spark, odd, tmp_path):
+    (log := tmp_path / "run_events.parquet").mkdir()
+    pq.write_table(to_arrow("run_events", odd.run_events[::2]), old := log / "old.parquet")
+    queries.event_usage_report(spark, tmp_path, tmp_path / "out")
+    # Corrupted on purpose, with its size and time kept, so that reading it again would fail.
+    written = old.stat()
+    old.write_bytes(bytes(written.st_size))
+    os.utime(old, ns=(written.st_atime_ns, written.st_mtime_ns))
+    pq.write_table(to_arrow("run_events", odd.run_events[1::2]), log / "new one.parquet")
     for _ in range(2):
-        assert_same_rows(metering.refresh_usage_report(events, tmp_path), brute_force.event_usage_report(odd))
+        report = queries.event_usage_report(spark, tmp_path, tmp_path / "out")
+        assert_same_rows(report, brute_force.event_usage_report(odd))
 
 
 def test_rollups_replace_the_rows_of_their_runs(spark, odd, tmp_path):
