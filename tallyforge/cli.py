@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pkgutil import resolve_name
 from types import NoneType, UnionType
 from typing import get_args, get_origin
 
@@ -16,7 +17,7 @@ from tallyforge.plans.lineage import scratch_folder
 from tallyforge.session import create_session
 from tallyforge.sources.exports import check_export_path, export
 from tallyforge.sources.trees import scan_trees
-from tallyforge.tabular.analyst import QueryError, query_files
+from tallyforge.tabular.analyst import MAX_TABLES, QueryError, query_files
 from tallyforge.workspaces.changes import report_changes, snapshot_trees
 
 
@@ -33,12 +34,22 @@ def _option(annotation: object) -> dict:
         return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) in (list, Sequence):
         return {"nargs": "*"}
+    if get_origin(annotation) is Callable:
+        return {"type": resolve_name, "metavar": "MODULE:FUNCTION"}
     return {"type": {date: date.fromisoformat, datetime: _instant}.get(annotation, annotation)}
 
 
-def sql(spark: SparkSession, statement: str, files: Sequence[str], cache: str | None = None) -> DataFrame:
+def sql(
+    spark: SparkSession,
+    statement: str,
+    files: Sequence[str],
+    cache: str | None = None,
+    detect: bool = True,
+    max_tables: int = MAX_TABLES,
+) -> DataFrame:
     """Run SQL on CSV files, workbooks and folders of them; each file or sheet is a table under its own name."""
-    return query_files(spark, files, statement, cache or scratch_folder(spark, "uploads"))
+    cache = cache or scratch_folder(spark, "uploads")
+    return query_files(spark, files, statement, cache, detect=detect, max_tables=max_tables)
 
 
 def compare_folders(spark: SparkSession, before: str, after: str, output: str | None = None) -> DataFrame:

@@ -48,6 +48,12 @@ def readable_time(text: str) -> str:
     END"""
 
 
+def day_or_time(text: str) -> str:
+    """An ISO day, as its midnight in UTC, or an ISO time, in which a space may stand for the T."""
+    spelt = f"if(length({text}) = 10, {text} || 'T00:00:00', overlay({text} PLACING 'T' FROM 11))"
+    return f"if({wholly(text, _ISO_DAY + '(?:[ T].+)?')}, {readable_time(spelt)}, NULL)"
+
+
 def wall_clock(timestamp: str, offset_minutes: int = 0) -> str:
     """What a clock that many minutes ahead of UTC shows at an instant, whatever the session's time zone."""
     micros = f"unix_micros({timestamp}) + {offset_minutes * 60 * MICROS_PER_SECOND:d}"

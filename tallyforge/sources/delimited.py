@@ -1,39 +1,72 @@
-"""CSV held in a file table. Every file has a header of its own, which Spark's CSV reader cannot offer."""
+"""CSV held in a file table. Every file has a header of its own, which Spark's CSV reader cannot offer.
 
-from collections.abc import Sequence
+There is one parser. A real file of any size is first cut between records into *pieces*, each under a copy of the
+header, and those are parsed like small files.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import hashlib
+import io
+import re
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import literal, quoted
 from tallyforge.functions.patterns import extract, extract_all
+from tallyforge.operators.folds import expand_rows
+from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
-from tallyforge.session import configure
 from tallyforge.sources.files import TEXT
+from tallyforge.sources.listing import open_file
+
+SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
+PIECE_BYTES = 8 << 20
 
+_SNIFFED_BYTES = 1 << 16
 # Only a quote at the start of a cell opens a quoted section; one that is never closed runs to the end of the file.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
 _QUOTED_CELL = rf'(?s)^"({_QUOTED_BODY})"?+(.*)'
 
 
-def _cells(record: str) -> str:
+def _cell(separator: str) -> str:
+    return rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^{separator}\r\n]++|\r(?!\n))*+'
+
+
+def _record(separator: str) -> str:
+    return f"{_cell(separator)}(?:{separator}{_cell(separator)})*+"
+
+
+def _records(separator: str) -> str:
+    return extract_all(TEXT, rf"\G(?:\r?\n)*+(?!\z)({_record(separator)})", 1)
+
+
+def _cells(record: str, separator: str) -> str:
     unquoted = f"""replace({extract("cell", _QUOTED_CELL, 1)}, '""', '"') || {extract("cell", _QUOTED_CELL, 2)}"""
-    raw = extract_all(f"',' || {record}", rf"\G,({_CELL})", 1)
+    raw = extract_all(f"{literal(separator)} || {record}", rf"\G{separator}({_cell(separator)})", 1)
     return f"""if(contains({record}, '"'),
         transform({raw}, cell -> if(startswith(cell, '"'), {unquoted}, cell)),
-        split({record}, ','))"""
+        split({record}, {literal(separator)}))"""
 
 
 def csv_records(files: DataFrame, keys: Sequence[str] = ("folder", "path")) -> DataFrame:
     """One row per CSV record: `keys`, `header`, `record_number`, `cells` and `ragged`.
 
     The header itself is record 0. Empty lines are skipped, and a record is ragged if it is not as wide as the header.
+    Cells are separated by commas, unless the files have a column `file_format` that names one of the SEPARATORS.
     """
-    split = bind(files, records=extract_all(TEXT, _RECORD, 1), header=_cells("get(records, 0)"))
-    records = split.selectExpr(*keys, "header", "posexplode(records) AS (record_number, record)")
-    return bind(records, cells=_cells("record")).selectExpr(
-        "* EXCEPT (record)", "size(cells) != size(header) AS ragged"
+
+    def by_format(expression) -> str:
+        branches = (f"WHEN '{name}' THEN {expression(separator)}" for name, separator in SEPARATORS.items())
+        return f"CASE file_format {' '.join(branches)} END" if "file_format" in files.columns else expression(",")
+
+    split = bind(files, records=by_format(_records), header=by_format(partial(_cells, "get(records, 0)")))
+    records = split.selectExpr("* EXCEPT (records)", "posexplode(records) AS (record_number, record)")
+    return bind(records, cells=by_format(partial(_cells, "record"))).selectExpr(
+        *keys, "header", "record_number", "cells", "size(cells) != size(header) AS ragged"
     )
 
 
@@ -44,10 +77,84 @@ def csv_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
     return records.selectExpr("folder", *picks)
 
 
-def read_large_csv(spark: SparkSession, path: str, delimiter: str = ",", multi_line: bool = False) -> DataFrame:
-    """One table from CSV files too large to be a row of a file table, with inferred types.
+def detect_format(opening: bytes | None) -> str:
+    """The one of the SEPARATORS that makes most of a file's first records as wide as its header, and then the widest."""
+    text = (opening or b"").decode("utf-8-sig", errors="replace")
+
+    def evenness(name: str) -> tuple[float, int]:
+        separator = SEPARATORS[name]
+        records = filter(None, re.findall(_record(separator), text))
+        widths = [len(re.findall(separator + _cell(separator), separator + record)) for record in records]
+        return (widths.count(widths[0]) / len(widths), widths[0]) if widths and widths[0] > 1 else (0, 0)
+
+    return max(SEPARATORS, key=evenness)
 
-    Files are split between tasks unless `multi_line` says that quoted cells may hold line ends.
+
+def as_pieces(files: DataFrame, detect: bool = False) -> DataFrame:
+    """The rows of a file table as pieces, one each; see `read_pieces`."""
+    whole = files.selectExpr("*", "sha2(content, 256) AS fingerprint", "0L AS records_before")
+    if not detect:
+        return whole
+    formats = F.arrow_udf(lambda openings: pa.array(map(detect_format, openings.to_pylist()), pa.string()), "STRING")
+    return whole.withColumn("file_format", formats(F.substring("content", 1, _SNIFFED_BYTES)))
+
+
+def read_pieces(listed: DataFrame, detect: bool = False, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The CSV files of `list_files` as a file table in which a file has one row for about every `piece_bytes`.
+
+    Each row also has its file's `fingerprint`, the data `records_before` it, and with `detect` the `file_format`. Cuts
+    are found by streaming over a file's lines, which parses nothing; the pieces are then read by many tasks. A file
+    that cannot be read, or is not text, is one row with null content.
     """
-    options = {"header": True, "inferSchema": True, "sep": delimiter, "escape": '"', "multiLine": multi_line}
-    return configure(spark).read.csv(str(path), **options)
+    planned = expand_rows(
+        listed.selectExpr("path", "path AS file"),
+        ["path"],
+        partial(_plan_pieces, detect=detect, piece_bytes=piece_bytes),
+        "fingerprint STRING, file_format STRING, header BINARY, start BIGINT, records_before BIGINT, stop BIGINT",
+    )
+    spread = checkpoint(planned).repartition(listed.sparkSession.sparkContext.defaultParallelism, "path", "start")
+    keys = ["path", "fingerprint", "file_format", "records_before"]
+    pieces = expand_rows(spread.selectExpr("*", "path AS file"), keys, _read_piece, "content BINARY", batch_rows=4)
+    located = pieces.selectExpr("'' AS folder", "string(NULL) AS link_target", "*")
+    return located if detect else located.drop("file_format")
+
+
+def _plan_pieces(path: str, detect: bool, piece_bytes: int) -> list[tuple]:
+    try:
+        with open_file(path) as opened:
+            file_format = detect_format(opened.read(_SNIFFED_BYTES)) if detect else "comma"
+            opened.seek(0)
+            fingerprint, header, cuts = _cut(io.BufferedReader(opened, 1 << 20), SEPARATORS[file_format], piece_bytes)
+    except (OSError, UnicodeError):
+        return [(None,) * 6]
+    return [(fingerprint, file_format, header, *cut, stop) for cut, (stop, _) in zip(cuts, cuts[1:])]
+
+
+def _cut(lines: Iterator[bytes], separator: str, piece_bytes: int) -> tuple[str, bytes, list[tuple[int, int]]]:
+    """A file's digest and header, and the offsets at which pieces start and end, each with the data records before it."""
+    closed_cell = rf'(?:"{_QUOTED_BODY}"|(?!"))[^{separator}]*+'
+    ends_record = re.compile(f"{closed_cell}(?:{separator}{closed_cell})*+".encode()).fullmatch
+    digest, header, cuts, offset, records, in_quotes = hashlib.sha256(), bytearray(), [(0, 0)], 0, 0, False
+    for raw in lines:
+        if "\0" in raw.decode():
+            raise UnicodeError("a NUL is not text")
+        line = raw if offset else raw.removeprefix(BOM_UTF8)
+        if not in_quotes and line not in (b"\n", b"\r\n"):
+            if records > 1 and offset - cuts[-1][0] >= piece_bytes:
+                cuts.append((offset, records - 1))
+            records += 1
+        if b'"' in line:
+            in_quotes = not ends_record(b'"' + line if in_quotes else line)
+        if records <= 1:
+            header += raw
+        digest.update(raw)
+        offset += len(raw)
+    return digest.hexdigest(), bytes(header), [*cuts, (offset, records - 1)]
+
+
+def _read_piece(header: bytes | None, start: int | None, stop: int | None, path: str) -> Iterator[tuple[bytes | None]]:
+    if header is None:
+        yield (None,)
+        return
+    with open_file(path) as opened:
+        yield ((header if start else b"") + opened.read_at(stop - start, start),)

@@ -3,14 +3,15 @@
 Every file job works on this shape, whether the bytes come from a stored table or from real folder trees.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions import text
 from tallyforge.functions.expressions import literal, named
+from tallyforge.operators.folds import expand_rows
 from tallyforge.plans.sharing import bind
-from tallyforge.session import configure
+from tallyforge.sources.listing import list_files, open_file
 from tallyforge.sources.storage import Location
 from tallyforge.sources.tables import read_table
 
@@ -18,8 +19,6 @@ FILE_NAME = "substring_index(path, '/', -1)"
 HAS_TEXT = "(link_target IS NULL AND is_valid_utf8(string(content)) AND NOT contains(content, X'00'))"
 TEXT = f"if({HAS_TEXT}, string(if(startswith(content, X'EFBBBF'), substring(content, 4), content)), NULL)"
 
-_FILE_COLUMNS = ["modificationTime AS modified_at", "string(NULL) AS link_target", "content"]
-
 
 def stored_area(spark: SparkSession, data_dir: str, area: str) -> DataFrame:
     """The current files of one area of the `stored_files` table."""
@@ -43,39 +42,39 @@ def file_lines(files: DataFrame, keys: Sequence[str] = ("folder", "path")) -> Da
     return numbered.selectExpr(*keys, "index + 1 AS line_number", "line")
 
 
-def join_lines(lines: DataFrame, order: str, line: str) -> DataFrame:
-    """The reverse of `file_lines`: one file per `folder` and `path`, holding the expression `line` in `order`.
+def join_lines(lines: DataFrame, order: str, line: str, keys: Sequence[str] = ("folder", "path")) -> DataFrame:
+    """The reverse of `file_lines`: one file per value of `keys`, holding the expression `line` in `order`.
 
     A file becomes one row, so the caller must keep the lines of a path bounded.
     """
     joined = rf"array_join(sort_array(collect_list(struct({order}, {line} AS line))).line, '\n') || '\n'"
     columns = named(modified_at="current_timestamp()", link_target="string(NULL)", content=f"binary({joined})")
-    return lines.groupBy("folder", "path").agg(*columns)
+    return lines.groupBy(*keys).agg(*columns)
 
 
 def read_folders(spark: SparkSession, root: str) -> DataFrame:
-    """The files below `root` on any file system that Spark reads; each directory directly under it is a `folder`.
+    """Every file below `root`, hidden and empty ones included; each directory directly under it is a `folder`.
 
-    Spark's listing passes over empty files and names that start with '.' or '_', and follows links. Where those
-    matter, as in security scans, use `trees.scan_trees`.
+    Links are followed. Where that matters, as in security scans, use `trees.scan_trees`.
     """
     prefix = Location(spark, root).qualified().rstrip("/") + "/"
     relative = f"substring(path, {len(prefix) + 1})"
-    return _binary_files(spark, [root]).selectExpr(
+    return read_listed(list_files(spark, [root])).selectExpr(
         f"left({relative}, instr({relative}, '/') - 1) AS folder",
         f"substring({relative}, instr({relative}, '/') + 1) AS path",
-        *_FILE_COLUMNS,
+        "* EXCEPT (folder, path)",
     )
 
 
-def read_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The given files and everything below the given directories, as the single folder '' with full paths.
-
-    A filter on the further column `length` is applied before a file is opened.
-    """
-    return _binary_files(spark, paths).selectExpr("'' AS folder", "path", *_FILE_COLUMNS, "length")
+def read_listed(listed: DataFrame) -> DataFrame:
+    """The files of `list_files` as the single folder '' with full paths. One that cannot be read has null content."""
+    contents = expand_rows(listed.selectExpr("*", "path AS file"), listed.columns, _content, "content BINARY", 16)
+    return contents.selectExpr("'' AS folder", "path", "modified_at", "string(NULL) AS link_target", "content")
 
 
-def _binary_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    reader = configure(spark).read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.load([str(path) for path in paths])
+def _content(path: str) -> Iterator[tuple[bytes | None]]:
+    try:
+        with open_file(path) as opened:
+            yield (opened.read(),)
+    except OSError:
+        yield (None,)

@@ -5,8 +5,9 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from datetime import datetime, timedelta
+from functools import partial, reduce
 from xml.etree import ElementTree
 
 from pyspark.sql import DataFrame
@@ -28,29 +29,37 @@ _UNREADABLE = (
     EOFError,
 )
 
+# The built-in number formats that show a day, in Western and East Asian locales, and the one that adds a time.
+_DAY_FORMATS = (14, 15, 16, 17, 27, 28, 29, 30, 31, 36, 50, 51, 52, 53, 54, 57, 58)
+_BUILT_IN_CODES = {str(number): "d" for number in _DAY_FORMATS} | {"22": "d h"}
 
-def workbook_cells(files: DataFrame) -> DataFrame:
+
+def workbook_cells(files: DataFrame, dates: bool = False) -> DataFrame:
     """The filled cells of every sheet: `sheet`, `record_number`, `position`, `kind` and `text`.
 
     A sheet's first row is record 0, `opens_row` marks the first filled cell of a row, and `kind` is double, boolean or
-    string. A sheet or workbook that cannot be read gives a single row with its `problem` instead.
+    string. With `dates`, a number that is formatted as a day is of kind date or timestamp, and its text is in ISO form.
+    A sheet or workbook that cannot be read gives a single row with its `problem` instead.
     """
-    return expand_rows(files.selectExpr("folder", "path", "content"), ["folder", "path"], _unpack, _CELL_SCHEMA)
+    unpack = partial(_unpack, dates=dates)
+    return expand_rows(files.selectExpr("folder", "path", "content"), ["folder", "path"], unpack, _CELL_SCHEMA)
 
 
-def _unpack(content: bytes) -> Iterator[tuple]:
+def _unpack(content: bytes | None, dates: bool) -> Iterator[tuple]:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         parts = _related_parts(archive)
         shared = [_string(item) for part in parts.values() if "sharedStrings" in part for item in _xml(archive, part)]
-        sheets = _xml(archive, "xl/workbook.xml").findall("{*}sheets/{*}sheet")
+        workbook = _xml(archive, "xl/workbook.xml")
+        styles = [_xml(archive, part) for part in parts.values() if dates and part.endswith("styles.xml")]
+        number = _number_reader(workbook, *styles[:1])
     except _UNREADABLE as error:
         yield None, f"unreadable workbook: {error}", *_NO_CELL
         return
-    for sheet in sheets:
+    for sheet in workbook.findall("{*}sheets/{*}sheet"):
         try:
             relation = next((value for key, value in sheet.items() if key.endswith("}id")), None)
-            cells = list(_cells(_xml(archive, parts[relation]), shared))
+            cells = list(_cells(_xml(archive, parts[relation]), shared, number))
         except _UNREADABLE as error:
             yield sheet.get("name"), f"unreadable sheet: {error}", *_NO_CELL
         else:
@@ -70,14 +79,36 @@ def _string(item: ElementTree.Element) -> str:
     return "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
 
 
-def _cells(sheet: ElementTree.Element, shared: list[str]) -> Iterator[tuple]:
+def _number_reader(workbook: ElementTree.Element, styles: ElementTree.Element | None = None) -> Callable:
+    """A function from a number cell's style and value to its kind and text."""
+    shown = {}
+    if styles is not None:
+        own = {code.get("numFmtId"): code.get("formatCode", "") for code in styles.findall("{*}numFmts/{*}numFmt")}
+        codes = [(_BUILT_IN_CODES | own).get(style.get("numFmtId"), "") for style in styles.findall("{*}cellXfs/{*}xf")]
+        shown = {str(n): set(re.sub(r'"[^"]*"|\[[^]]*]|[\\_*].', "", code).lower()) for n, code in enumerate(codes)}
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in workbook.findall("{*}workbookPr"))
+
+    def read(style: str, value: str) -> tuple[str, str]:
+        letters = shown.get(style, set())
+        if letters.isdisjoint("dy") or not 0 <= (serial := float(value)) < 2_957_000:
+            return "double", value
+        # The usual count takes 1900 for a leap year.
+        epoch = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 31 if serial < 60 else 30)
+        moment = epoch + timedelta(milliseconds=round(serial * 86_400_000))
+        is_day = letters.isdisjoint("hs") and serial.is_integer()
+        return ("date", moment.date().isoformat()) if is_day else ("timestamp", moment.isoformat())
+
+    return read
+
+
+def _cells(sheet: ElementTree.Element, shared: list[str], number: Callable) -> Iterator[tuple]:
     namespace = sheet.tag.removesuffix("worksheet")
     for record_number, row in enumerate(sheet.iter(f"{namespace}row")):
-        for nth, cell in enumerate(_filled(row, namespace, shared)):
+        for nth, cell in enumerate(_filled(row, namespace, shared, number)):
             yield record_number, nth == 0, *cell
 
 
-def _filled(row: ElementTree.Element, namespace: str, shared: list[str]) -> Iterator[tuple]:
+def _filled(row: ElementTree.Element, namespace: str, shared: list[str], number: Callable) -> Iterator[tuple]:
     position = 0
     for cell in row:
         letters = re.match("[A-Z]{0,3}", cell.get("r", ""))[0]
@@ -87,5 +118,7 @@ def _filled(row: ElementTree.Element, namespace: str, shared: list[str]) -> Iter
             yield position, "string", _string(inline)
         elif value and kind == "s":
             yield position, "string", shared[int(value)]
+        elif value and kind == "n":
+            yield position, *number(cell.get("s", "0"), value)
         elif value:
-            yield position, {"n": "double", "b": "boolean"}.get(kind, "string"), value
+            yield position, "boolean" if kind == "b" else "string", value

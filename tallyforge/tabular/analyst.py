@@ -4,19 +4,17 @@ import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.functions.expressions import quoted
-from tallyforge.sources.delimited import csv_columns, read_large_csv
+from tallyforge.sources.delimited import csv_columns
 from tallyforge.sources.exports import check_export_path, export
-from tallyforge.sources.files import named_files, read_files
-from tallyforge.sources.storage import Location
-from tallyforge.tabular.uploads import CSV_STEM, IS_CSV, CsvUploads, WorkbookUploads, safe_name
+from tallyforge.sources.files import named_files
+from tallyforge.tabular.uploads import CsvUploads, WorkbookUploads
 
 log = logging.getLogger(__name__)
 
 MAX_TABLES = 1000
-LARGE_FILE_BYTES = 128 << 20
 
 # With both on, "unit price" names a column, as in standard SQL, instead of being a string.
 _STANDARD_QUOTES = ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers")
@@ -50,48 +48,39 @@ def pooled_uploads(files: DataFrame, layouts: Mapping[str, Sequence[str]]) -> di
     return {name: csv_columns(named_files(files, f"{name}.csv"), columns) for name, columns in layouts.items()}
 
 
-def _at_most_max_tables(names: DataFrame) -> list[Row]:
-    rows = names.distinct().take(MAX_TABLES + 1)
-    if len(rows) > MAX_TABLES:
-        raise ValueError(f"over {MAX_TABLES} tables; pool files of one layout with pooled_uploads instead")
-    return sorted(rows)
+def file_tables(
+    spark: SparkSession, paths: Sequence[str], cache: str, detect: bool = True, max_tables: int = MAX_TABLES
+) -> dict[str, DataFrame]:
+    """Every CSV file and sheet among some files and folders as a typed table. No two names are equal in any case.
 
-
-def file_tables(spark: SparkSession, paths: Sequence[str], cache: str) -> dict[str, DataFrame]:
-    """Every CSV file and sheet among some files and folders as a typed table; a name that is taken gains a '_'.
-
-    Small CSV files are reused from `cache` while they are unchanged. Large ones are left where they are, to be split
-    between tasks, so their cells must not hold line ends. Paths that do not exist are skipped with a warning.
+    CSV files are reused from `cache` while they are unchanged. What cannot be loaded is counted in a warning, and listed
+    in the `problems` tables there. More than `max_tables` tables are an error.
     """
-    existing = [path for path in paths if Location(spark, path).exists()]
-    for path in sorted(set(paths) - set(existing)):
-        log.warning("skipping %s, which does not exist", path)
-    files, is_small, found = read_files(spark, existing), f"length <= {LARGE_FILE_BYTES}", []
-    for uploads in (CsvUploads(spark, f"{cache}/csv"), WorkbookUploads(spark, f"{cache}/workbooks")):
-        names = _at_most_max_tables(uploads.ingest(files.where(is_small)).selectExpr("table_name"))
-        found += [(name, uploads.table("", name)) for (name,) in names]
-    large = files.where(f"NOT {is_small}").selectExpr(safe_name(CSV_STEM), "path", IS_CSV)
-    for name, path, is_csv in _at_most_max_tables(large):
-        if is_csv:
-            found.append((name, read_large_csv(spark, path)))
-        else:
-            log.warning("skipping %s, which is large and not CSV", path)
-
     tables = {}
-    for name, table in found:
-        while name in tables:
-            name += "_"
-        tables[name] = table
+    for kind, folder in ((CsvUploads, f"{cache}/csv"), (WorkbookUploads, f"{cache}/workbooks")):
+        uploads = kind(spark, folder, detect)
+        names = uploads.ingest_paths(paths).select("table_name").distinct().take(max_tables + 1)
+        if len(tables) + len(names) > max_tables:
+            raise ValueError(f"over {max_tables} tables; pool files of one layout with pooled_uploads instead")
+        skipped = uploads.problems().where("NOT (problem = 'unsupported' AND endswith(lower(path), '.xlsx'))")
+        count, example = skipped.selectExpr("count(*)", "min(path || ' (' || problem || ')')").first()
+        if count:
+            log.warning("skipped %d, such as %s; all are listed in %s/problems", count, example, folder)
+        for (name,) in sorted(names):
+            table = uploads.table("", name)
+            while name.lower() in map(str.lower, tables):
+                name += "_"
+            tables[name] = table
     return tables
 
 
 def query_files(
-    spark: SparkSession, paths: Sequence[str], sql: str, cache: str, export_to: str | None = None
+    spark: SparkSession, paths: Sequence[str], sql: str, cache: str, export_to: str | None = None, **options
 ) -> DataFrame:
-    """Run SQL on the `file_tables` of some files and folders, and optionally export the result."""
+    """Run SQL on the `file_tables` of some files and folders, which takes the `options`; optionally export the result."""
     if export_to:
         check_export_path(export_to)
-    result = run_sql(spark, file_tables(spark, paths, cache), sql)
+    result = run_sql(spark, file_tables(spark, paths, cache, **options), sql)
     if export_to:
         export(result, export_to)
     return result

@@ -5,24 +5,25 @@ with one row per column. Types are inferred for all of them at once, and a typed
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tallyforge.functions.expressions import all_of, first_label, literal, named, quoted
+from tallyforge.functions.expressions import all_of, first_label, literal, named, one_of, quoted
 from tallyforge.functions.patterns import substitute, wholly
-from tallyforge.functions.values import iso_day
+from tallyforge.functions.values import day_or_time, iso_day
+from tallyforge.operators.folds import fold_in_order
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.reshape import union_all
-from tallyforge.operators.sequences import look_back_by_range, row_number
 from tallyforge.plans.actions import concurrently
-from tallyforge.sources.delimited import csv_records
-from tallyforge.sources.files import FILE_NAME, HAS_TEXT, read_files
+from tallyforge.plans.sharing import fork
+from tallyforge.sources.delimited import PIECE_BYTES, as_pieces, csv_records, read_pieces
+from tallyforge.sources.files import FILE_NAME, HAS_TEXT, read_listed
+from tallyforge.sources.listing import list_files
 from tallyforge.sources.saved import SavedTable
 from tallyforge.sources.storage import Location
 from tallyforge.sources.workbooks import workbook_cells
 
-MAX_VIEW_COLUMNS = 16_384
 SAMPLE_ROWS = 5
 
 # A CSV column takes the first of these types that all of its cells fit.
@@ -32,10 +33,10 @@ CELL_TYPES = {
     "date": f"{iso_day('cell')} IS NOT NULL",
     "boolean": wholly("cell", "true|false", any_case=True),
 }
+DETECTED_CELL_TYPES = CELL_TYPES | {"timestamp": f"{day_or_time('cell')} IS NOT NULL"}
 
-IS_CSV = "endswith(lower(path), '.csv')"
-CSV_STEM = f"left({FILE_NAME}, length({FILE_NAME}) - 4)"
-
+_IS_CSV = "endswith(lower(path), '.csv')"
+_CSV_STEM = f"left({FILE_NAME}, length({FILE_NAME}) - 4)"
 _FILE_VERSION = ["folder", "path", "fingerprint"]
 _SHEET = ["folder", "path", "sheet"]
 _IS_WORKBOOK = "endswith(lower(path), '.xlsx')"
@@ -46,37 +47,59 @@ def safe_name(label: str) -> str:
     return substitute(substitute(label, r"[^\p{L}\p{N}_]", "_"), r"^(?=\p{Nd})", "t_")
 
 
+def _unused_names(tables: Iterator) -> Iterator[tuple]:
+    given, last_suffix = set(), {}
+    for *place, stem in tables:
+        name = stem
+        while name.lower() in given:
+            last_suffix[stem.lower()] = last_suffix.get(stem.lower(), 0) + 1
+            name = f"{stem}_{last_suffix[stem.lower()]}"
+        given.add(name.lower())
+        yield *place, name
+
+
 def with_table_names(tables: DataFrame, label: str, order: Sequence[str]) -> DataFrame:
-    """Add the `safe_name` of `label` as `table_name`; later namesakes in a folder gain _1, _2 and so on."""
-    stems = tables.selectExpr("*", f"{safe_name(label)} AS stem")
-    numbered = look_back_by_range(stems, ["folder", "stem"], order, nth=row_number())
-    return numbered.selectExpr(*tables.columns, "if(nth = 1, stem, stem || '_' || string(nth - 1)) AS table_name")
+    """Add the `safe_name` of `label` as `table_name`, going through each folder by the text columns `order`.
+
+    A name that has been given, in any case, gains the first of _1, _2 and so on that makes it unused. Only names that
+    are equal without such endings can meet, so only those are named in sequence.
+    """
+    tables = fork(tables)
+    root = substitute("lower(stem)", r"(?:_\d++)*+\z", "")
+    stems = tables.selectExpr("folder", *order, f"{safe_name(label)} AS stem", f"{root} AS root")
+    schema = ", ".join(f"{column} STRING" for column in [*order, "table_name"])
+    names = fold_in_order(stems, ["folder", "root"], order, _unused_names, schema)
+    return join_on(tables, names.drop("root"), ["folder", *order])
 
 
 class Uploads(ABC):
-    """Uploads of one format, loaded under `output`: their records, a catalog, and a list of problems."""
+    """Uploads of one format, loaded under `output`: their records, a catalog, and a list of problems.
 
-    def __init__(self, spark: SparkSession, output: str):
-        self.spark = spark
-        self._records = SavedTable(spark, f"{output}/records")
+    With `detect`, separators, timestamps and workbook dates are recognized, and the catalog also has each file's
+    `file_format` and the `earliest` and `latest` value of its date and timestamp columns. Opening a table with more
+    than `max_columns` columns is an error.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, detect: bool = False, max_columns: int = 16_384):
+        self.spark, self.detect, self.max_columns = spark, detect, max_columns
+        self._records = SavedTable(spark, f"{output}/{'detected_records' if detect else 'records'}")
         self._catalog = SavedTable(spark, f"{output}/catalog")
         self._problems = SavedTable(spark, f"{output}/problems")
 
-    def ingest(self, files: DataFrame, missing: Sequence[str] = ()) -> DataFrame:
+    def ingest(self, files: DataFrame) -> DataFrame:
         """Load a file table and return the catalog: one row per column, with its type and counts."""
-        catalog, problems = self._load(files)
-        absent = self.spark.sql(f"SELECT explode(CAST({literal(list(missing))} AS ARRAY<STRING>)) AS path")
-        saved, _ = concurrently(
-            self.spark,
-            lambda: self._catalog.replace(catalog),
-            lambda: self._problems.replace(union_all([problems, absent.selectExpr("path", "'missing' AS problem")])),
-        )
-        return saved.drop("fingerprint")
+        return self._publish(*self._load(files))
 
     def ingest_paths(self, paths: Sequence[str]) -> DataFrame:
         """Like `ingest`, for real files and folders, which form the folder ''. Those that do not exist are reported."""
         missing = [str(path) for path in paths if not Location(self.spark, path).exists()]
-        return self.ingest(read_files(self.spark, [path for path in paths if str(path) not in missing]), missing)
+        absent = self.spark.sql(f"SELECT explode(CAST({literal(missing)} AS ARRAY<STRING>)) AS path, 'missing' problem")
+        listed = list_files(self.spark, [path for path in paths if str(path) not in missing])
+        return self._publish(*self._load_listed(listed), absent)
+
+    def _publish(self, catalog: DataFrame, *problems: DataFrame) -> DataFrame:
+        writes = lambda: self._catalog.replace(catalog), lambda: self._problems.replace(union_all(problems))
+        return concurrently(self.spark, *writes)[0].drop("fingerprint")
 
     def problems(self) -> DataFrame:
         """What the last ingest skipped, and why."""
@@ -97,27 +120,34 @@ class Uploads(ABC):
 
     def _typed(self, folder: str, table_name: str) -> DataFrame:
         entry = self._catalog.read().where(f"folder = {literal(folder)} AND table_name = {literal(table_name)}")
-        columns = entry.orderBy("position").take(MAX_VIEW_COLUMNS + 1)
-        if len({column.path for column in columns}) != 1 or len(columns) > MAX_VIEW_COLUMNS:
-            raise LookupError(f"{folder!r} has no single table {table_name!r} of up to {MAX_VIEW_COLUMNS} columns")
-        casts = (
-            f"CAST(nullif(try_element_at(cells, {column.position}), '') AS {column.column_type})"
-            f" AS {quoted(column.column_name or f'column{column.position}')}"
-            for column in columns
-        )
+        columns = entry.orderBy("position").take(self.max_columns + 1)
+        if len({column.path for column in columns}) != 1 or len(columns) > self.max_columns:
+            raise LookupError(f"{folder!r} has no single table {table_name!r} of up to {self.max_columns} columns")
+
+        def typed(column: Row) -> str:
+            cell = f"nullif(try_element_at(cells, {column.position}), '')"
+            return day_or_time(cell) if column.column_type == "timestamp" else f"CAST({cell} AS {column.column_type})"
+
+        casts = (f"{typed(column)} AS {quoted(column.column_name or f'column{column.position}')}" for column in columns)
         return self._rows_of(columns[0]).selectExpr("record_number AS _record_number", *casts)
 
     @abstractmethod
     def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Save the records of the files, and return their catalog and their problems."""
 
+    @abstractmethod
+    def _load_listed(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`_load` for the result of `list_files`."""
+
     @abstractmethod
     def _rows_of(self, column: Row) -> DataFrame:
         """The `record_number` and `cells`, indexed by position, of the table that a catalog row belongs to."""
 
 
 class CsvUploads(Uploads):
-    """One table per CSV file. A file is parsed again only when its content changes."""
+    """One table per CSV file, of any size. A file is parsed again only when its content changes."""
+
+    piece_bytes = PIECE_BYTES
 
     def ragged_records(self) -> DataFrame:
         """The records that were set aside because they are not as wide as their header."""
@@ -126,16 +156,25 @@ class CsvUploads(Uploads):
         return ragged.drop("fingerprint", "ragged")
 
     def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        problem = f"CASE WHEN NOT {IS_CSV} THEN 'unsupported' WHEN {HAS_TEXT} THEN NULL ELSE 'unreadable' END"
-        problems = files.selectExpr("folder", "path", f"{problem} AS problem").where("problem IS NOT NULL")
-        current = changed = files.where(IS_CSV).selectExpr("*", "sha2(content, 256) AS fingerprint")
+        return self._load_pieces(as_pieces(files.where(_IS_CSV), self.detect), files.where(f"NOT {_IS_CSV}"))
+
+    def _load_listed(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        others = listed.where(f"NOT {_IS_CSV}").selectExpr("'' AS folder", "path")
+        return self._load_pieces(read_pieces(listed.where(_IS_CSV), self.detect, self.piece_bytes), others)
+
+    def _load_pieces(self, pieces: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        problem = f"CASE WHEN length(content) = 0 THEN 'empty' WHEN {HAS_TEXT} THEN NULL ELSE 'unreadable' END"
+        problems = pieces.selectExpr("folder", "path", f"{problem} AS problem").where("problem IS NOT NULL")
+        changed, file = pieces, [*_FILE_VERSION, "file_format"] if self.detect else _FILE_VERSION
         if has_cache := self._records.exists():
             loaded = self._records.read().where("record_number = 0").selectExpr(*_FILE_VERSION)
-            changed = join_on(current, loaded, _FILE_VERSION, "anti")
-        records = self._records.append(csv_records(changed, _FILE_VERSION).drop("header"))
+            changed = join_on(pieces, loaded, _FILE_VERSION, "anti")
+        parsed = csv_records(changed, [*file, "records_before"]).where("record_number > 0 OR records_before = 0")
+        numbered = parsed.selectExpr(*file, "records_before + record_number AS record_number", "cells", "ragged")
+        records = self._records.append(numbered)
         if has_cache:
-            records = join_on(records, current.selectExpr(*_FILE_VERSION), _FILE_VERSION, "semi")
-        return _describe_csv(records), problems
+            records = join_on(records, pieces.selectExpr(*_FILE_VERSION), _FILE_VERSION, "semi")
+        return _describe_csv(records, file), problems.union(others.selectExpr("folder", "path", "'unsupported'"))
 
     def _rows_of(self, column: Row) -> DataFrame:
         of_file = all_of(f"{key} = {literal(column[key])}" for key in _FILE_VERSION)
@@ -146,9 +185,12 @@ class WorkbookUploads(Uploads):
     """One table per sheet of each workbook."""
 
     def _load(self, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-        cells = self._records.replace(workbook_cells(files.where(_IS_WORKBOOK)))
+        cells = self._records.replace(workbook_cells(files.where(_IS_WORKBOOK), self.detect))
         problems = cells.where("problem IS NOT NULL").selectExpr(*_SHEET, "problem")
-        return _describe_sheets(cells.where("problem IS NULL")), problems
+        return _describe_sheets(cells.where("problem IS NULL"), self.detect), problems
+
+    def _load_listed(self, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return self._load(read_listed(listed.where(_IS_WORKBOOK)))
 
     def _rows_of(self, column: Row) -> DataFrame:
         of_sheet = all_of(f"{key} = {literal(column[key])}" for key in _SHEET)
@@ -157,69 +199,71 @@ class WorkbookUploads(Uploads):
         return cells.groupBy("record_number").agg(*by_position)
 
 
-def _describe_csv(records: DataFrame) -> DataFrame:
+def ingest_detecting(files: DataFrame, output: str) -> DataFrame:
+    """Load all CSV files and workbooks of a file table, knowing only their bytes and extensions; return one catalog.
+
+    Their typed tables are those of `CsvUploads` at `output/csv` and `WorkbookUploads` at `output/workbooks`.
+    """
+    spark = files.sparkSession
+    texts, books = CsvUploads(spark, f"{output}/csv", True), WorkbookUploads(spark, f"{output}/workbooks", True)
+    return union_all(concurrently(spark, lambda: texts.ingest(files), lambda: books.ingest(files)))
+
+
+def _extremes(text: str, is_data: str) -> dict[str, str]:
+    moment = f"if({is_data}, {day_or_time(text)}, NULL)"
+    return {"earliest": f"min({moment})", "latest": f"max({moment})"}
+
+
+def _if_dated(columns: Sequence[str]) -> list[str]:
+    return [f"if(column_type IN ('date', 'timestamp'), {column}, NULL) AS {column}" for column in columns]
+
+
+def _describe_csv(records: DataFrame, file: Sequence[str]) -> DataFrame:
     # Ragged records are counted in one placeholder column at position 0.
     cells = records.selectExpr(
-        *_FILE_VERSION, "record_number > 0 AS is_data", "posexplode_outer(if(ragged, NULL, cells)) AS (index, cell)"
+        *file, "record_number > 0 AS is_data", "posexplode_outer(if(ragged, NULL, cells)) AS (index, cell)"
     )
     filled = "is_data AND cell != ''"
-    column_type = first_label(
-        ((f"bool_and(if({filled}, {fits}, NULL))", name) for name, fits in CELL_TYPES.items()), "string"
-    )
-    columns = cells.groupBy(*_FILE_VERSION, *named(position="coalesce(index + 1, 0)")).agg(
-        *named(
-            column_name="nullif(max(if(is_data, NULL, cell)), '')",
-            column_type=column_type,
-            row_count="count_if(is_data)",
-            non_null=f"count_if({filled})",
-        )
-    )
-    tables = columns.groupBy(*_FILE_VERSION).agg(
-        *named(
-            rejected="sum(if(position = 0, row_count, 0))",
-            columns="collect_list(struct(position, column_name, column_type, row_count, non_null))",
-        )
-    )
+    types, extremes = (DETECTED_CELL_TYPES, _extremes("cell", filled)) if "file_format" in file else (CELL_TYPES, {})
+    fitting = ((f"bool_and(if({filled}, {fits}, NULL))", name) for name, fits in types.items())
+    measures = {
+        "column_name": "nullif(max(if(is_data, NULL, cell)), '')",
+        "column_type": first_label(fitting, "string"),
+        "row_count": "count_if(is_data)",
+        "non_null": f"count_if({filled})",
+        **extremes,
+    }
+    columns = cells.groupBy(*file, *named(position="coalesce(index + 1, 0)")).agg(*named(**measures))
+    described = f"collect_list(struct(position, {', '.join(measures)}))"
+    tables = columns.groupBy(*file).agg(*named(rejected="sum(if(position = 0, row_count, 0))", columns=described))
+    shown = ["position", "table_name", "column_name", "column_type", "row_count", "rejected", "non_null"]
     return (
-        with_table_names(tables, CSV_STEM, ["path"])
+        with_table_names(tables, _CSV_STEM, ["path"])
         .selectExpr("*", "inline(columns)")
         .where("position > 0")
-        .selectExpr(
-            *_FILE_VERSION, "position", "table_name", "column_name", "column_type", "row_count", "rejected", "non_null"
-        )
+        .selectExpr(*file, *shown, *_if_dated(extremes))
     )
 
 
-def _describe_sheets(cells: DataFrame) -> DataFrame:
-    data = "FILTER (WHERE record_number > 0)"
-    columns = cells.groupBy(*_SHEET, "position").agg(
-        *named(
-            column_name="max(text) FILTER (WHERE record_number = 0)",
-            column_type=first_label(
-                ((f"bool_and(kind = '{kind}') {data}", kind) for kind in ("double", "boolean")), "string"
-            ),
-            non_null=f"count(*) {data}",
-            rows_opened=f"count_if(opens_row) {data}",
-            number_sum=f"sum(if(kind = 'double', try_cast(text AS DOUBLE), NULL)) {data}",
-            min_text=f"min(if(kind = 'string', text, NULL)) {data}",
-        )
-    )
-    described = "struct(position, column_name, column_type, non_null, number_sum, min_text)"
-    sheets = columns.groupBy(*_SHEET).agg(
-        *named(row_count="sum(rows_opened)", columns=f"collect_list({described}) FILTER (WHERE column_name != '')")
-    )
+def _describe_sheets(cells: DataFrame, detect: bool) -> DataFrame:
+    data, extremes = "FILTER (WHERE record_number > 0)", _extremes("text", "record_number > 0") if detect else {}
+    kinds = {"double": ["double"], "boolean": ["boolean"], "date": ["date"], "timestamp": ["date", "timestamp"]}
+    fitting = ((f"bool_and({one_of('kind', allowed)}) {data}", name) for name, allowed in kinds.items())
+    measures = {
+        "column_name": "max(text) FILTER (WHERE record_number = 0)",
+        "column_type": first_label(fitting, "string"),
+        "non_null": f"count(*) {data}",
+        "number_sum": f"sum(if(kind = 'double', try_cast(text AS DOUBLE), NULL)) {data}",
+        "min_text": f"min(if(kind = 'string', text, NULL)) {data}",
+        **extremes,
+    }
+    columns = cells.groupBy(*_SHEET, "position").agg(*named(rows_opened=f"count_if(opens_row) {data}", **measures))
+    described = f"collect_list(struct(position, {', '.join(measures)})) FILTER (WHERE column_name != '')"
+    sheets = columns.groupBy(*_SHEET).agg(*named(row_count="sum(rows_opened)", columns=described))
+    shown = ["position", "table_name", "column_name", "column_type", "row_count", "non_null"]
+    detected = ["'workbook' AS file_format", *_if_dated(extremes)] if detect else []
     return (
         with_table_names(sheets, "sheet", ["path", "sheet"])
         .selectExpr("*", "inline(columns)")
-        .selectExpr(
-            *_SHEET,
-            "position",
-            "table_name",
-            "column_name",
-            "column_type",
-            "row_count",
-            "non_null",
-            "if(column_type = 'double', number_sum, NULL) AS number_sum",
-            "min_text",
-        )
+        .selectExpr(*_SHEET, *shown, "if(column_type = 'double', number_sum, NULL) number_sum", "min_text", *detected)
     )

@@ -3,7 +3,7 @@
 import io
 import re
 import zipfile
-from collections import Counter, defaultdict
+from collections import defaultdict
 from statistics import fmean
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -20,15 +20,16 @@ FITS = {
 
 
 def upload_ingest(data):
-    seen = Counter()
+    given = set()
     for file in files(data, "upload"):
         if not file.path.lower().endswith(".csv") or not csv_records(file):
             continue
         header, *records = csv_records(file)
         whole = [record for record in records if len(record) == len(header)]
         stem = re.sub(r"^(?=\d)", "t_", re.sub(r"\W", "_", file.name[:-4]))
-        name = f"{stem}_{seen[file.folder, stem]}" if seen[file.folder, stem] else stem
-        seen[file.folder, stem] += 1
+        names = (f"{stem}_{suffix}" if suffix else stem for suffix in range(len(given) + 1))
+        name = next(name for name in names if (file.folder, name.lower()) not in given)
+        given.add((file.folder, name.lower()))
         for index, column in enumerate(cell or None for cell in header):
             cells = [record[index] for record in whole if record[index]]
             kind = next((kind for kind, fits in FITS.items() if cells and all(map(fits, cells))), "string")

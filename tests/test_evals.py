@@ -16,6 +16,7 @@ def test_gradings_from_a_folder_tree_with_the_unusable_ones_reported(spark, tmp_
         "s/eval-1/without/run-1/grading.json": '{"summary": {"pass_rate": 0.25}}',
         "s/eval-1/without/run-2/grading.json": '{"summary":',
         "s/eval-1/without/run-3/timing.json": "{}",
+        "s/eval-1/_base/run-4/grading.json": "",
     }
     summary = gradings.report_gradings(read_folders(spark, write_tree(tmp_path / "in", trials)), str(tmp_path))
     deltas = [("pass_rate", 0.5), ("time_seconds", 4), ("tokens", 90)]
@@ -24,6 +25,7 @@ def test_gradings_from_a_folder_tree_with_the_unusable_ones_reported(spark, tmp_
     assert sorted((p["trial"][-5:], p["problem"]) for p in problems) == [
         ("run-2", "invalid_grading"),
         ("run-3", "missing_grading"),
+        ("run-4", "invalid_grading"),
     ]
     assert len(exported_text(tmp_path / "benchmark-00001.md").splitlines()) == 2 + 6
     assert_same_rows(spark.read.schema(summary.schema).json(str(tmp_path / "benchmark-00001.json")), summary)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tallyforge.sources import files, saved, trees
-from tallyforge.sources.delimited import read_large_csv
 from tallyforge.sources.exports import export, publish
 from tallyforge.sources.json_lines import parse_json_lines
 from tallyforge.sources.saved import SavedTable
@@ -47,6 +46,7 @@ def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
 
 def test_upserts_and_deletes_before_and_after_a_rewrite(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(saved, "MERGE_AFTER", 3)
+    monkeypatch.setattr(saved, "MAX_BUCKETS", 1)
     table, expected = SavedTable(spark, tmp_path, ["key"]), {}
     for step, (written, deleted) in enumerate(
         [(["a", None], []), (["b"], ["a"]), (["a", None], ["a"]), (["c"], [None]), ([], ["b"])]
@@ -60,6 +60,22 @@ def test_upserts_and_deletes_before_and_after_a_rewrite(spark, tmp_path, monkeyp
     assert_same_rows(saved.load(spark, tmp_path), expected.items())
 
 
+def test_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "MERGE_AFTER", 2)
+    table = SavedTable(spark, tmp_path / "table", ["run", "step"], bucket_by=["run"])
+    table.replace(spark.range(400).selectExpr("id DIV 2 AS run", "id % 2 AS step", "0 AS value"))
+    before, one = set(table.folders()), spark.sql("SELECT 7L AS run, 1L AS step, 5 AS value")
+    assert len(table.matching(one, one.schema).inputFiles()) == 1 < len(before)
+    table.upsert(one)
+    table.upsert(one)
+    assert_same_rows(table.matching(one, one.schema), [(7, 0, 0), (7, 1, 5)])
+    (rewritten,) = before - set(table.folders())
+    assert len(table.folders()) == len(before)
+    assert rewritten in table.superseded_folders() and len(table.superseded_folders()) == 3
+    table.copy_to(tmp_path / "plain")
+    assert spark.read.parquet(str(tmp_path / "plain")).count() == 400
+
+
 def test_exports_hold_exactly_the_rows(spark, tmp_path):
     rows = [(' a|b\\ "c",\nd ', date(2026, 1, 2), b"\x00\xff", [1, 2]), (None, None, None, None)]
     df = spark.createDataFrame(rows, "`the text` STRING, day DATE, raw BINARY, list ARRAY<INT>").coalesce(1)
@@ -127,6 +143,9 @@ def test_folders_are_read_and_their_bad_lines_reported(spark, tmp_path):
     )
 
 
-def test_large_csv_gets_inferred_types(spark, tmp_path):
-    write_tree(tmp_path, {"big.csv": 'n;day;note\n1;2026-01-02;"a;""b"""\n'})
-    assert_same_rows(read_large_csv(spark, tmp_path / "big.csv", ";"), [(1, date(2026, 1, 2), 'a;"b"')])
+def test_hidden_and_empty_files_are_read_too(spark, tmp_path):
+    content = {"a/_totals.csv": b"1", "a/.env": b"2", "_b/_c/empty": b"", "a/d e%20/f": b"3"}
+    found = files.read_folders(spark, write_tree(tmp_path, content)).selectExpr("folder || '/' || path", "content")
+    assert_same_rows(found, content.items())
+    with pytest.raises(FileNotFoundError):
+        files.read_folders(spark, tmp_path / "absent")

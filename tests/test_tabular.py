@@ -1,7 +1,9 @@
 """Uploads as typed tables, analysts' SQL, and profiles."""
 
+import io
 import math
-from datetime import date
+import zipfile
+from datetime import UTC, date, datetime
 
 import pytest
 
@@ -61,13 +63,49 @@ def test_sql_joins_csv_files_to_sheets_and_exports(spark, tmp_path):
     assert exported_text(tmp_path / "answer.csv") == "item,since\nR&D,2026-01-01\n"
 
 
-def test_a_large_csv_file_is_queried_in_place(spark, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(analyst, "LARGE_FILE_BYTES", 50)
-    root = write_tree(tmp_path / "in", {"all sales.csv": "n\n" + "7\n" * 99, "rate.csv": "factor\n2\n"})
-    sql = "SELECT sum(n) * (SELECT factor FROM rate) FROM all_sales"
-    assert_same_rows(analyst.query_files(spark, [root, tmp_path / "gone"], sql, str(tmp_path / "cache")), [(1386,)])
-    assert load(spark, tmp_path / "cache" / "csv" / "records").count() == 2
-    assert "does not exist" in caplog.text
+@pytest.mark.parametrize("piece_bytes", [1, 25, 1 << 20])
+def test_a_csv_file_reads_the_same_in_pieces_of_any_size(spark, tmp_path, piece_bytes):
+    text = '\ufeff\n"i\nd",note,n\r\n1,"a\nb",5\n\n2,x"y,6.5\n3,ragged\n4,"""\n\n,""z" w,\r\n5,last,"7'
+    uploads = CsvUploads(spark, tmp_path / "cache")
+    uploads.piece_bytes = piece_bytes
+    catalog = uploads.ingest_paths([write_tree(tmp_path / "in", {"t.csv": text, "bad.csv": b"a\n1\n2\n\xe9\n"})])
+    described = catalog.select("column_name", "column_type", "row_count", "rejected")
+    assert_same_rows(described, [("i\nd", "bigint", 4, 1), ("note", "string", 4, 1), ("n", "double", 4, 1)])
+    rows = [(1, "a\nb", 5.0), (2, 'x"y', 6.5), (4, '"\n\n,"z w', None), (5, "last", 7.0)]
+    assert rows_of(uploads.sample("", "t")) == rows
+    assert_same_rows(uploads.ragged_records().select("record_number", "cells"), [(3, ["3", "ragged"])])
+    assert_same_rows(uploads.problems().select("problem"), [("unreadable",)])
+
+
+def test_every_file_and_sheet_has_a_name_of_its_own_or_is_reported(spark, tmp_path, caplog):
+    files = {"a/Sales.csv": "x\n1\n", "b/sales.csv": "x\n200\n", "c/sales_1.csv": "x\n3\n", "_totals.csv": "x\n4\n"}
+    files |= {"data.csv": "x\n5\n", "empty.csv": "", "b.xlsx": workbook({"Data": BUDGET_SHEET})}
+    files["a.xlsx"] = workbook({"Data": BUDGET_SHEET, "Data 1": BUDGET_SHEET})
+    tables = analyst.file_tables(spark, [write_tree(tmp_path / "in", files), tmp_path / "gone"], tmp_path / "cache")
+    assert tables.keys() == {"Sales", "sales_1", "sales_1_1", "_totals", "data", "Data_", "Data_1", "Data_2"}
+    sql = 'SELECT * FROM "Sales", sales_1, sales_1_1, _totals, data'
+    assert rows_of(analyst.run_sql(spark, tables, sql).toDF(*"abcde")) == [(1, 200, 3, 4, 5)]
+    assert "skipped 2" in caplog.text
+
+
+def test_separators_timestamps_and_workbook_dates_are_detected(spark, tmp_path):
+    cells = '<c s="1"><v>46082</v></c><c s="2"><v>46082.75</v></c><c s="3"><v>2</v></c>'
+    header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("day", "at", "span"))
+    formats = '<numFmt numFmtId="164" formatCode="d/m/yy h:mm"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
+    with zipfile.ZipFile(io.BytesIO(workbook({"Plan": f"<row>{header}</row><row>{cells}</row>"}))) as plain:
+        parts = {name: plain.read(name) for name in plain.namelist()}
+    listed = b'<Relationship Id="s" Target="styles.xml"/></Relationships>'
+    parts["xl/styles.xml"] = f"<styleSheet><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>".encode()
+    root = write_tree(tmp_path / "in", {"de.csv": "a, b;at\n1,5;2026-03-01 18:00:00\nx;\n", "tabs.csv": 'a\tb\n"x\ty"\t2\n'})
+    with zipfile.ZipFile(root / "plan.xlsx", "w") as book:
+        for name, content in parts.items():
+            book.writestr(name, content.replace(b"</Relationships>", listed))
+
+    tables, evening = analyst.file_tables(spark, [root], tmp_path / "cache"), datetime(2026, 3, 1, 18, tzinfo=UTC)
+    assert_same_rows(tables["de"], [("1,5", evening), ("x", None)])
+    assert_same_rows(tables["tabs"], [("x\ty", 2)])
+    assert_same_rows(tables["Plan"], [(date(2026, 3, 1), evening, 2.0)])
 
 
 @pytest.mark.parametrize("sql", ["SELECT nothing FROM numbers", "SELECT 1 FROM elsewhere", "SELEKT"])
