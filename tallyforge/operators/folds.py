@@ -41,6 +41,13 @@ def fold_in_order(
     spills, and `fold` sees one named tuple at a time, so memory does not grow with the key. A key is still read by
     one task: do all parsing, and every reduction that can be done, beforehand.
     """
+    return fold_partitioned(df.repartition(*keys), keys, order, fold, schema)
+
+
+def fold_partitioned(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], fold: Callable[[Iterator], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """`fold_in_order` without the shuffle, for rows that have already been partitioned by `keys`."""
     width, columns = len(keys), [column for column in df.columns if column not in keys]
 
     def run(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -48,7 +55,7 @@ def fold_in_order(
         for key, group in groupby(rows, lambda row: row[:width]):
             yield from (key + result for result in fold(record(row[width:]) for row in group))
 
-    return _map_rows(df.repartition(*keys).sortWithinPartitions(*keys, *order), keys, run, schema, _BATCH_ROWS)
+    return _map_rows(df.sortWithinPartitions(*keys, *order), keys, run, schema, _BATCH_ROWS)
 
 
 def _map_rows(df: DataFrame, keys: Sequence[str], run: Callable, schema: str, batch_rows: int) -> DataFrame:

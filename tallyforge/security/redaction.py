@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import literal
 from tallyforge.functions.patterns import regex, substitute
+from tallyforge.functions.text import lines
 from tallyforge.operators.reshape import melt
-from tallyforge.plans.actions import concurrently
-from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
 from tallyforge.sources.exports import export
-from tallyforge.sources.files import file_lines, join_lines
+from tallyforge.sources.files import TEXT
 from tallyforge.sources.saved import save
 from tallyforge.sources.storage import next_edition
 
@@ -45,28 +44,37 @@ MASKS = (
 )
 
 
-def redact_lines(files: DataFrame) -> DataFrame:
-    """Every line of the files, `redacted`, with whether it `changed` and the `hits` of each of the MASKS."""
-    stages, hits, line = {}, [], "line"
+def redact_files(files: DataFrame) -> DataFrame:
+    """The redacted copies as a file table, with the `hits` of each of the MASKS and whether each line `changed`.
+
+    A file's lines stay together in one array, so nothing is shuffled.
+    """
+    stages, hits, before = {"lines": lines(TEXT)}, [], "lines"
     for mask in MASKS:
-        possible = f"contains({line}, {literal(mask.needs)})"
-        hits.append(f"hits_{mask.name}")
-        stages[hits[-1]] = f"if({possible}, regexp_count({line}, {regex(mask.pattern, mask.any_case)}), 0)"
-        masked = substitute(line, mask.pattern, f"$1{mask.replacement}", mask.any_case)
-        stages[f"after_{mask.name}"] = f"if({hits[-1]} > 0, {masked}, {line})"
-        line = f"after_{mask.name}"
-    return bind(file_lines(files), **stages).selectExpr(
-        "folder",
-        "path",
-        "line_number",
-        f"{line} AS redacted",
-        f"{line} != line AS changed",
-        f"array({', '.join(hits)}) AS hits",
+        count = f"regexp_count(line, {regex(mask.pattern, mask.any_case)})"
+        masked = substitute("line", mask.pattern, f"$1{mask.replacement}", mask.any_case)
+        counts, after = f"hits_{mask.name}", f"after_{mask.name}"
+        stages[counts] = f"transform({before}, line -> if(contains(line, {literal(mask.needs)}), {count}, 0))"
+        stages[after] = f"zip_with({before}, {counts}, (line, hits) -> if(hits > 0, {masked}, line))"
+        hits.append(f"aggregate({counts}, 0L, (total, hits) -> total + hits)")
+        before = after
+    return (
+        bind(files, **stages)
+        .where("size(lines) > 0")
+        .selectExpr(
+            "folder",
+            "path",
+            "modified_at",
+            "link_target",
+            rf"binary(array_join({before}, '\n') || '\n') AS content",
+            f"zip_with(lines, {before}, (line, redacted) -> line != redacted) AS changed",
+            f"array({', '.join(hits)}) AS hits",
+        )
     )
 
 
 def mask_hits(redacted: DataFrame) -> DataFrame:
-    """How often each mask hit in `redact_lines`."""
+    """How often each mask hit in `redact_files`."""
     totals = redacted.selectExpr(
         *(f"coalesce(sum(hits[{index}]), 0) AS {mask.name}" for index, mask in enumerate(MASKS))
     )
@@ -78,11 +86,8 @@ def redact_logs(files: DataFrame, output: str) -> DataFrame:
 
     `sources.trees.write_trees` unpacks the copies that are to be shared.
     """
-    spark = files.sparkSession
-    redacted = checkpoint(redact_lines(files))
-    concurrently(
-        spark,
-        lambda: save(join_lines(redacted, "line_number", "redacted"), f"{output}/logs"),
-        lambda: export(mask_hits(redacted), next_edition(spark, output, "mask_hits.json")),
-    )
-    return redacted.drop("hits")
+    copies = save(redact_files(files), f"{output}/logs")
+    export(mask_hits(copies), next_edition(files.sparkSession, output, "mask_hits.json"))
+    paired = r"slice(arrays_zip(split(string(content), '\n'), changed), 1, size(changed))"
+    numbered = copies.selectExpr("folder", "path", f"posexplode({paired}) AS (index, line)")
+    return numbered.selectExpr("folder", "path", "index + 1 AS line_number", "line.`0` AS redacted", "line.changed")

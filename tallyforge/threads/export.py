@@ -7,7 +7,7 @@ from tallyforge.functions.expressions import named, one_of
 from tallyforge.functions.patterns import extract, extract_all, substitute
 from tallyforge.functions.text import first_non_empty, squeeze, trim
 from tallyforge.operators.joins import join_on
-from tallyforge.operators.sequences import look_back, row_number
+from tallyforge.operators.sequences import key_total, look_back, row_number
 from tallyforge.plans.sharing import bind
 from tallyforge.runs.messages import AI, dialogue, mentioning
 from tallyforge.sources.exports import export
@@ -32,7 +32,7 @@ def clean_response(text: str) -> str:
 
 
 def chat_turns(events: DataFrame) -> DataFrame:
-    """The visible turns of every dialogue, with chat roles and their `position` in the thread."""
+    """The visible turns of every dialogue, with chat roles, their `position` and their thread's `length`."""
     call = f"""struct({json.string("call", "$.id")} AS id, {json.string("call", "$.name")} AS name,
         if({json.is_object("call", "$.args")}, to_json({json.field("call", "$.args")}), '{{}}') AS arguments)"""
     turns = bind(
@@ -48,26 +48,29 @@ def chat_turns(events: DataFrame) -> DataFrame:
         "tool_calls",
         "if(role = 'tool', tool_call_id, NULL) AS tool_call_id",
     )
-    return look_back(kept, ["thread_id"], ["seq"], position=row_number())
+    return look_back(kept, ["thread_id"], ["seq"], position=row_number(), length=key_total("1"))
 
 
 def chat_records(events: DataFrame, threads: DataFrame, turns_per_record: int = TURNS_PER_RECORD) -> DataFrame:
-    """Each thread's `title` and ordered `turns`. A long thread continues in further records, numbered by `part`."""
+    """Each thread's `title` and ordered `turns`. A long thread is cut into `parts` records, numbered by `part`."""
+    part = named(part=f"ceil(position / {turns_per_record:d})", parts=f"ceil(length / {turns_per_record:d})")
     records = (
         chat_turns(events)
-        .groupBy("thread_id", *named(part=f"(position - 1) div {turns_per_record:d} + 1"))
+        .groupBy("thread_id", *part)
         .agg(*named(turns="sort_array(collect_list(struct(position, role, content, tool_calls, tool_call_id)))"))
     )
     titled = join_on(records, threads.selectExpr("thread_id", "display_name"), ["thread_id"], "left")
     return titled.selectExpr(
-        "thread_id", f"""{first_non_empty("display_name", "'Untitled'")} AS title""", "part", "turns"
+        "thread_id", f"""{first_non_empty("display_name", "'Untitled'")} AS title""", "part", "parts", "turns"
     )
 
 
-def export_chats(events: DataFrame, threads: DataFrame, output: str) -> DataFrame:
+def export_chats(
+    events: DataFrame, threads: DataFrame, output: str, turns_per_record: int = TURNS_PER_RECORD
+) -> DataFrame:
     """Export the `chat_records` as JSON under `output`, and return the turns as read back from those files."""
     spark = events.sparkSession
-    records, path = chat_records(events, threads), next_edition(spark, output, "chats.json")
+    records, path = chat_records(events, threads, turns_per_record), next_edition(spark, output, "chats.json")
     export(records, path)
     turns = spark.read.schema(records.schema).json(path).selectExpr("thread_id", "title", "inline(turns)")
     return turns.selectExpr(

@@ -13,7 +13,7 @@ from tallyforge.operators.reshape import union_all
 from tallyforge.operators.sequences import first_value, look_back, row_number
 from tallyforge.plans.sharing import bind
 from tallyforge.runs.feedback import VOTER, current_ratings
-from tallyforge.runs.messages import AI, RUN, message_envelopes, parse_messages
+from tallyforge.runs.messages import AI, EVENT_TYPES, RUN, message_envelopes, parse_messages
 
 SUBTASK_EVENTS = ("subagent.start", "subagent.step", "subagent.end")
 
@@ -21,7 +21,7 @@ _IS_SHOWN = "caller_kind != 'middleware'"
 
 
 def _run_facts(events: DataFrame, runs: DataFrame, feedback_log: DataFrame) -> DataFrame:
-    """Everything that the history needs to know about a run, in one narrow row, so that texts are joined once."""
+    """Everything that the history needs to know about a run, in one narrow row."""
     redone = json.string(json.parse("metadata_json"), "$.regenerate_from_run_id")
     answers = message_envelopes(events, AI).where(_IS_SHOWN).groupBy(*RUN).agg(*named(last="max(struct(seq, user_id))"))
     last_answers = answers.selectExpr(*RUN, "last.user_id", "last.seq AS rated_seq")
@@ -40,9 +40,10 @@ def _run_facts(events: DataFrame, runs: DataFrame, feedback_log: DataFrame) -> D
 def visible_messages(events: DataFrame, runs: DataFrame, feedback_log: DataFrame) -> DataFrame:
     """The messages of every thread, without middleware chatter and runs that a successful run has redone.
 
-    AI messages carry their run's duration, and a run's last one the rating of the message's user.
+    AI messages carry their run's duration, and a run's last one the rating of the message's user. No body is read, so
+    that pages are chosen on narrow rows; `with_texts` then fetches those that are wanted.
     """
-    messages = parse_messages(events).where(_IS_SHOWN).selectExpr("thread_id", "seq", "run_id", "role", "text")
+    messages = message_envelopes(events).where(_IS_SHOWN).selectExpr("event_id", "thread_id", "seq", "run_id", "role")
     return (
         join_on(messages, _run_facts(events, runs, feedback_log), RUN, "left")
         .where("superseded IS NULL")
@@ -54,6 +55,14 @@ def visible_messages(events: DataFrame, runs: DataFrame, feedback_log: DataFrame
     )
 
 
+def with_texts(messages: DataFrame, events: DataFrame) -> DataFrame:
+    """Replace the `event_id` of some `visible_messages` by their `text`. Only their bodies are parsed."""
+    bodies = events.where(one_of("event_type", EVENT_TYPES.values()))
+    fetched = messages.drop("role").join(bodies.select("event_id", "event_type", "event_metadata", "content"), "event_id")
+    leading = ["thread_id", "seq", "run_id", "role"]
+    return parse_messages(fetched).select(*leading, "text", *messages.drop("event_id", *leading).columns)
+
+
 def number_pages(messages: DataFrame, page_size: int = 50) -> DataFrame:
     """Add each message's `page`, counted from the newest end of its thread."""
     numbered = look_back(messages, ["thread_id"], ["-seq"], place=row_number())

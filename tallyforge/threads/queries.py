@@ -1,9 +1,11 @@
 """Conversation jobs over a data folder with `run_events`, `threads_meta` and `thread_checkpoints`."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyforge.functions.expressions import one_of
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.tables import read_table
 from tallyforge.threads import export, history, lineage, search, state, structure
@@ -22,9 +24,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "run_events", spread=True)
 
 
-def _visible_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    runs, feedback_log = read_table(spark, data_dir, "runs"), read_table(spark, data_dir, "feedback_log")
-    return history.visible_messages(_events(spark, data_dir), runs, feedback_log)
+def _history(
+    spark: SparkSession, data_dir: str, page: Callable[[DataFrame], DataFrame], threads: Sequence[str] | None = None
+) -> DataFrame:
+    chosen = "true" if threads is None else one_of("thread_id", threads)
+    events, *others = (read_table(spark, data_dir, name).where(chosen) for name in ("run_events", "runs", "feedback_log"))
+    return history.with_texts(page(history.visible_messages(events, *others)), events)
 
 
 def thread_search(spark: SparkSession, data_dir: str, limit: int = 100, offset: int = 0) -> DataFrame:
@@ -34,15 +39,20 @@ def thread_search(spark: SparkSession, data_dir: str, limit: int = 100, offset:
 
 def thread_history(spark: SparkSession, data_dir: str, page_size: int = 50) -> DataFrame:
     """Every thread's visible, paged message history with run durations and feedback."""
-    pages = history.number_pages(_visible_messages(spark, data_dir), page_size)
+    pages = _history(spark, data_dir, partial(history.number_pages, page_size=page_size))
     return pages.selectExpr("thread_id", "seq", "run_id", "role", "text", "page", "duration_seconds", "rating")
 
 
 def thread_history_page(
-    spark: SparkSession, data_dir: str, limit: int = 50, before_seq: int | None = None, after_seq: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 50,
+    before_seq: int | None = None,
+    after_seq: int | None = None,
+    threads: list[str] | None = None,
 ) -> DataFrame:
-    """One page of every thread's history, by default the newest, with a has-more flag."""
-    return history.one_page(_visible_messages(spark, data_dir), limit, before_seq, after_seq)
+    """One page of the history of some or all threads, by default the newest, with a has-more flag."""
+    return _history(spark, data_dir, lambda rows: history.one_page(rows, limit, before_seq, after_seq), threads)
 
 
 def thread_message_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,10 +74,12 @@ def subtask_timelines(
     return history.subtask_events(events, page_size, user_id, event_types, task_id, after_seq)
 
 
-def chat_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export every thread as JSON chat records with its title and cleaned, role-mapped turns."""
-    threads = read_table(spark, data_dir, "threads_meta")
-    return export.export_chats(_events(spark, data_dir), threads, output or scratch_folder(spark, "chats"))
+def chat_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, turns_per_record: int = export.TURNS_PER_RECORD
+) -> DataFrame:
+    """Export every thread as JSON with its title and cleaned turns; a long one continues in numbered records."""
+    threads, output = read_table(spark, data_dir, "threads_meta"), output or scratch_folder(spark, "chats")
+    return export.export_chats(_events(spark, data_dir), threads, output, turns_per_record)
 
 
 def citation_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,12 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from tallyforge.functions.expressions import literal, one_of
+from tallyforge.functions.expressions import literal, named
 from tallyforge.functions.patterns import extract_all
-from tallyforge.operators.folds import fold_in_order
+from tallyforge.operators.folds import fold_partitioned
 from tallyforge.operators.reshape import union_all
-from tallyforge.operators.sequences import BLOCK_BITS, look_back, recent
-from tallyforge.plans.sharing import bind
+from tallyforge.operators.sequences import look_back, recent
+from tallyforge.plans.sharing import bind, shuffle_once
 from tallyforge.runs.messages import RUN, TOOL, parse_messages
 from tallyforge.tools.outcomes import error_type, graded_results
 
@@ -28,7 +28,7 @@ BLOCKING_STREAKS = {"auth": 1, "config": 1, "internal": 1, "rate_limited": 5, "t
 
 TOOL_IN_RUN = [*RUN, "tool"]
 PROGRESS_SCHEMA = """phase STRING, streak BIGINT, warnings BIGINT, results BIGINT, skipped BIGINT, blocked_seq BIGINT,
-    good_results ARRAY<STRING>"""
+    good_results ARRAY<ARRAY<STRING>>"""
 
 
 def _with_words(results: DataFrame) -> DataFrame:
@@ -56,33 +56,44 @@ def assessed_results(events: DataFrame) -> DataFrame:
         *TOOL_IN_RUN,
         "seq",
         f"CASE outcome WHEN 'error' THEN {error_type('error_text')} WHEN 'partial' THEN outcome END AS problem",
-        "if(outcome = 'success', array_join(words, ' '), '') AS words",
+        "if(outcome = 'success', words, array()) AS words",
     )
 
 
-def _without_certain_skips(results: DataFrame) -> DataFrame:
-    """Within each block of a long run, reduce the results behind an error that blocks at once to their number."""
-    fatal = one_of("problem", [kind for kind, streak in BLOCKING_STREAKS.items() if streak == 1])
-    in_block = f"OVER (PARTITION BY {', '.join(TOOL_IN_RUN)}, shiftright(seq, {BLOCK_BITS}))"
-    return (
-        results.selectExpr("*", f"min(if({fatal}, seq, NULL)) {in_block} AS fatal_seq")
-        .selectExpr("*", f"count_if(seq > fatal_seq) {in_block} AS behind")
-        .where("fatal_seq IS NULL OR seq <= fatal_seq")
-        .selectExpr(*results.columns, "if(seq = fatal_seq, behind, 0) AS skipped_behind")
-    )
+def _with_eventful(rows: DataFrame) -> DataFrame:
+    """Mark the rows of the keys that resume, have a problem, or have a result like one of the three before it."""
+    in_key = f"PARTITION BY {', '.join(TOOL_IN_RUN)}"
+    earlier = ", ".join(f"lag(words, {n + 1}) OVER ({in_key} ORDER BY seq)" for n in range(REMEMBERED_RESULTS))
+    # Slightly lenient, since a false alarm only means that the key is followed in order.
+    alike = f"""size(words) > 0 AND size(array_intersect(words, other))
+        >= {literal(SIMILARITY / (1 + SIMILARITY) - 1e-9)} * (size(words) + size(other))"""
+    event = f"resumed IS NOT NULL OR problem IS NOT NULL OR exists(earlier, other -> {alike}) <=> true"
+    compared = rows.selectExpr("*", f"array({earlier}) AS earlier")
+    return compared.selectExpr(*rows.columns, f"bool_or({event}) OVER ({in_key}) AS eventful")
 
 
 def track_progress(results: DataFrame, resumed: DataFrame | None = None) -> DataFrame:
     """Each tool's phase in each run (active, warned or blocked) after its `assessed_results`.
 
     `resumed` holds earlier output of this function to continue from. A result is compared only with those that were
-    found good, so its verdict depends on the verdicts before it and no window can express the rule.
+    found good, so its verdict depends on the verdicts before it. Windows settle the keys whose results are all good,
+    and only the others are followed in order. Both read the same, single shuffle.
     """
-    rows = _without_certain_skips(results).selectExpr("*", f"CAST(NULL AS STRUCT<{PROGRESS_SCHEMA}>) AS resumed")
+    rows = results.selectExpr("*", f"CAST(NULL AS STRUCT<{PROGRESS_SCHEMA}>) AS resumed")
     if resumed is not None:
         state = f"struct(* EXCEPT ({', '.join(TOOL_IN_RUN)})) AS resumed"
         rows = union_all([rows, resumed.selectExpr(*TOOL_IN_RUN, state)])
-    return fold_in_order(rows, TOOL_IN_RUN, ["seq"], _follow, PROGRESS_SCHEMA)
+    marked = _with_eventful(shuffle_once(rows, *TOOL_IN_RUN))
+    remembered = f"collect_list(struct(seq, words)) FILTER (WHERE age <= {REMEMBERED_RESULTS})"
+    settled = (
+        marked.where("NOT eventful")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(TOOL_IN_RUN)} ORDER BY seq DESC) AS age")
+        .groupBy(*TOOL_IN_RUN)
+        .agg(*named(results="count(*)", good_results=f"sort_array({remembered}).words"))
+        .selectExpr("*", "'active' AS phase", "0L AS streak", "0L AS warnings", "0L AS skipped")
+    )
+    followed = fold_partitioned(marked.where("eventful"), TOOL_IN_RUN, ["seq"], _follow, PROGRESS_SCHEMA)
+    return union_all([followed, settled])
 
 
 def _resembles(words: set[str], other: set[str]) -> bool:
@@ -95,11 +106,10 @@ def _follow(rows: Iterator) -> Iterator[tuple]:
     blocked_seq, good = None, deque(maxlen=REMEMBERED_RESULTS)
     for row in rows:
         if row.resumed:
-            _, streak, warnings, results, skipped, blocked_seq, texts = row.resumed.values()
-            good.extend(set(text.split()) for text in texts)
+            _, streak, warnings, results, skipped, blocked_seq, remembered = row.resumed.values()
+            good.extend(map(set, remembered))
             continue
-        results, skipped = results + 1 + row.skipped_behind, skipped + row.skipped_behind
-        words = set(row.words.split())
+        results, words = results + 1, set(row.words)
         if blocked_seq is not None:
             skipped += 1
         elif row.problem or any(_resembles(words, other) for other in good):
@@ -112,4 +122,4 @@ def _follow(rows: Iterator) -> Iterator[tuple]:
             streak = 0
             good.append(words)
     phase = "blocked" if blocked_seq is not None else "warned" if streak >= WARNING_STREAK else "active"
-    yield phase, streak, warnings, results, skipped, blocked_seq, [" ".join(words) for words in good]
+    yield phase, streak, warnings, results, skipped, blocked_seq, list(map(sorted, good))

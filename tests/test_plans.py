@@ -1,5 +1,6 @@
 """Properties of plans that decide whether a job survives a large, skewed input."""
 
+import os
 import re
 from pathlib import Path
 
@@ -10,6 +11,9 @@ from tallyforge.operators.joins import with_group_totals
 from tallyforge.operators.sequences import look_back, row_number
 from tallyforge.plans.lineage import checkpoint, scratch_folder, shared_folder
 from tallyforge.plans.sharing import bind, shuffle_once
+from tallyforge.security.redaction import redact_files
+from tallyforge.sources.files import stored_area
+from tallyforge.sources.tables import read_table
 
 
 def planned(df) -> str:
@@ -93,6 +97,28 @@ def test_totals_and_rules_need_no_product_and_no_python(spark, odd, name):
     )
 
 
+def shuffles_of(df, column: str) -> int:
+    """How many different shuffles carry a column, on its own or packed in a row."""
+    waiting, count = [df._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        node = waiting.pop()
+        count += node.nodeName() == "Exchange" and bool(re.search(rf"\b({column}):", node.schema().catalogString()))
+        waiting += [node.children().apply(index) for index in range(node.children().size())]
+    return count
+
+
+@pytest.mark.parametrize("name", ["thread_history", "thread_history_page", "tool_progress_audit"])
+def test_text_crosses_one_shuffle(spark, odd, settings, tmp_path, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    for table in ("run_events", "runs", "feedback_log"):
+        read_table(spark, odd.path, table).repartition(os.cpu_count()).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert shuffles_of(all_queries()[name](spark, tmp_path), "content|text|words") == 1
+
+
+def test_redaction_shuffles_nothing(spark, odd):
+    assert "Exchange" not in planned(redact_files(stored_area(spark, odd.path, "log")))
+
+
 def test_checkpoints_and_scratch_space_lie_in_the_shared_folder(spark):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     earlier = set(folder.glob("rdd-*"))

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tallyforge.sources.tables import read_table
-from tallyforge.threads import export, history, lineage
+from tallyforge.threads import export, history, lineage, queries
 from tallyforge.threads.search import ThreadFilter, search_threads
 from tests.support.compare import assert_same_rows
 from tests.support.dialogues import log_of, result, step, user
@@ -81,3 +81,16 @@ def test_chat_records_hold_the_turns_in_order_with_their_arguments(spark, tmp_pa
     assert json.loads(record["turns"][1]["tool_calls"][0]["arguments"]) == {"path": ".", "all": True}
     parts = export.chat_records(events, threads, turns_per_record=2)
     assert_same_rows(parts.selectExpr("part", "turns.position"), [(1, [1, 2]), (2, [3])])
+
+
+def test_the_records_of_a_long_thread_add_up_to_the_whole(spark):
+    events, threads = log_of(spark, [user(f"turn {n}") for n in range(7)]), frame(spark, "threads_meta", [])
+    (whole,), parts = (export.chat_records(events, threads, size).orderBy("part").collect() for size in (7, 3))
+    assert [(row.part, row.parts) for row in parts] == [(1, 3), (2, 3), (3, 3)]
+    assert [turn for row in parts for turn in row.turns] == whole.turns
+
+
+def test_a_page_of_one_thread(spark, odd):
+    everything = queries.thread_history_page(spark, odd.path, limit=3).where("thread_id = 't1'")
+    assert everything.count() == 3
+    assert_same_rows(queries.thread_history_page(spark, odd.path, limit=3, threads=["t1"]), everything)
