@@ -12,8 +12,6 @@ from tallyforge.operators.quantiles import exact_quantiles
 from tallyforge.operators.ranking import top_k
 from tallyforge.plans.sharing import bind, fork
 
-MAX_SETS = 12
-
 
 def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
     """Equal-width bins between the least and greatest finite value, empty bins included."""
@@ -60,10 +58,13 @@ def daily_shares(df: DataFrame, time: str, category: str) -> DataFrame:
     )
 
 
-def overlaps(df: DataFrame, member: str, belongs_to: str, sets: Sequence[str]) -> DataFrame:
-    """For a Venn chart: members in `exactly` each occurring combination of `sets`, and in `at_least` those."""
-    if len(sets) > MAX_SETS:
-        raise ValueError(f"a Venn chart takes at most {MAX_SETS} sets")
+def overlaps(df: DataFrame, member: str, belongs_to: str, sets: Sequence[str], max_sets: int = 12) -> DataFrame:
+    """For a Venn chart: members in `exactly` each occurring combination of `sets`, and in `at_least` those.
+
+    Each set can triple the work, so more than `max_sets` are refused.
+    """
+    if len(sets) > min(max_sets, 30):
+        raise ValueError(f"a Venn chart takes at most {min(max_sets, 30)} sets")
     bits = {name: 1 << index for index, name in enumerate(sorted(set(sets)))}
     bit = first_label(((f"{belongs_to} = {literal(name)}", value) for name, value in bits.items()))
     combinations = (

@@ -75,14 +75,19 @@ def merge_source_lists(files: DataFrame) -> DataFrame:
     return numbered.selectExpr("folder", "int(number) AS ref_number", "name", "url", "mentions")
 
 
-def write_source_lists(files: DataFrame, output: str) -> DataFrame:
+def write_source_lists(files: DataFrame, output: str, sources_per_file: int = SOURCES_PER_FILE) -> DataFrame:
     """Save each report's numbered `sources.md` in the file table `lists` under `output`; return the merged sources.
 
-    An enormous list continues in `sources-2.md` and so on.
+    An enormous list continues in `sources-2.md` and so on. Each file's row has its `part` and the number of `parts`.
     """
     merged = checkpoint(merge_source_lists(files))
-    part = f"(ref_number - 1) div {SOURCES_PER_FILE} + 1"
-    placed = merged.selectExpr("*", f"if({part} = 1, 'sources.md', format_string('sources-%d.md', {part})) AS path")
+    placed = merged.selectExpr(
+        "*",
+        f"ceil(ref_number / {sources_per_file:d}) AS part",
+        "if(part = 1, 'sources.md', format_string('sources-%d.md', part)) AS path",
+    )
     item = "string(ref_number) || '. ' || coalesce('[' || name || '](' || url || ')', name)"
-    save(join_lines(placed, "ref_number", item), f"{output}/lists")
+    lists = join_lines(placed, "ref_number", item, ["folder", "path", "part"])
+    counts = placed.groupBy("folder").agg(*named(parts="max(part)"))
+    save(lists.join(counts, "folder"), f"{output}/lists")
     return merged

@@ -13,11 +13,12 @@ def paper_feed_ingest(spark: SparkSession, data_dir: str, output: str | None = N
     return feeds.ingest_feeds(stored_area(spark, data_dir, "feed"), output or scratch_folder(spark, "papers"))
 
 
-def report_reference_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def report_reference_merge(
+    spark: SparkSession, data_dir: str, output: str | None = None, sources_per_file: int = markdown.SOURCES_PER_FILE
+) -> DataFrame:
     """Merge each report's chapter source lists into one deduplicated, renumbered list."""
-    return markdown.write_source_lists(
-        stored_area(spark, data_dir, "report"), output or scratch_folder(spark, "sources")
-    )
+    reports = stored_area(spark, data_dir, "report")
+    return markdown.write_source_lists(reports, output or scratch_folder(spark, "sources"), sources_per_file)
 
 
 def article_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ class Evaluation:
         self._chosen = None if datasets is None else one_of("dataset", datasets)
         self._benchmark = SavedTable(spark, f"{output}/industry_benchmark")
         self._scorecards = SavedTable(spark, f"{output}/enterprise_scorecard")
+        self._summary = SavedTable(spark, f"{output}/score_summary")
         self._ranks = SavedTable(spark, f"{output}/enterprise_industry_rank")
 
     def run(self, corpus: DataFrame, portfolios: DataFrame) -> DataFrame:
@@ -45,9 +46,12 @@ class Evaluation:
         return self._benchmark.replace(exact_benchmark(typed_filings(corpus)).sortWithinPartitions("scope", "subclass"))
 
     def score(self, portfolios: DataFrame) -> DataFrame:
-        """Replace the scorecards."""
+        """Replace the scorecards, and the summary of all datasets."""
         features = company_features(self._select(conform_portfolio(portfolios)), self.as_of)
-        return self._replace(self._scorecards, score_companies(features))
+        scorecards = self._replace(self._scorecards, score_companies(features))
+        summary = named(enterprise_count="count(*)", avg_score="avg(total_score)", max_score="max(total_score)")
+        self._summary.replace(self._read(self._scorecards).groupBy("dataset").agg(*summary))
+        return scorecards
 
     def rank(self, portfolios: DataFrame) -> DataFrame:
         """Replace the ranks, from the saved benchmark and scorecards."""
@@ -63,9 +67,8 @@ class Evaluation:
         return self._select(self._read(self._ranks))
 
     def score_summary(self) -> DataFrame:
-        """Companies, mean score and best score per dataset."""
-        summary = named(enterprise_count="count(*)", avg_score="avg(total_score)", max_score="max(total_score)")
-        return self.scorecards().groupBy("dataset").agg(*summary)
+        """The saved number of companies, mean score and best score of each dataset."""
+        return self._select(self._summary.read())
 
     def overview(self) -> DataFrame:
         """Rank rows per dataset and level, beside the dataset's `score_summary`."""

@@ -1,6 +1,5 @@
 """Company evaluation over a data folder with `patent_corpus` and `patent_portfolios`."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,7 @@ from tallyforge.patents.evaluation import Evaluation
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 AS_OF = date(2026, 4, 1)
-LOGGED_DATASETS = 100
 
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +33,7 @@ def patent_evaluation_run(
     datasets: list[str] | None = None,
 ) -> DataFrame:
     """Build the benchmark, score and rank every dataset's companies, save the tables and report an overview."""
-    return _evaluation(spark, output, as_of, datasets).run(
-        _corpus(spark, data_dir), _portfolios(spark, data_dir)
-    )
+    return _evaluation(spark, output, as_of, datasets).run(_corpus(spark, data_dir), _portfolios(spark, data_dir))
 
 
 def industry_benchmark(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -59,13 +53,8 @@ def enterprise_scorecard(
     as_of: date = AS_OF,
     datasets: list[str] | None = None,
 ) -> DataFrame:
-    """Save every company's seven scores and their weighted total, and log each dataset's summary."""
-    evaluation = _evaluation(spark, output, as_of, datasets)
-    scorecards = evaluation.score(_portfolios(spark, data_dir))
-    if log.isEnabledFor(logging.INFO):
-        for summary in evaluation.score_summary().take(LOGGED_DATASETS):
-            log.info("dataset %r: %d companies, mean score %.1f, best score %.1f", *summary)
-    return scorecards.drop("as_of")
+    """Save every company's seven scores and their weighted total, and a summary of each dataset."""
+    return _evaluation(spark, output, as_of, datasets).score(_portfolios(spark, data_dir)).drop("as_of")
 
 
 def enterprise_industry_rank(

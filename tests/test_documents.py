@@ -31,14 +31,22 @@ def test_papers_and_unreadable_pages_are_exported(spark, odd, tmp_path):
     assert {problem["path"] for problem in problems} == {"page-1.xml", "page-2.xml", "page-3.xml"}
 
 
-def test_each_report_gets_a_numbered_list_without_headings(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(markdown, "SOURCES_PER_FILE", 2)
+def test_each_report_gets_a_numbered_list_without_headings(spark, tmp_path):
     chapters = {"02": b"1. [Again](http://a.example)\n2. Third", "01": b"## Sources\n7. [A](http://a.example)\n8. Book"}
     files = frame(
         spark,
         "stored_files",
         [{"folder": "r", "path": f"sections/{n}_refs.md", "content": c} for n, c in chapters.items()],
     )
-    markdown.write_source_lists(files, str(tmp_path))
+    markdown.write_source_lists(files, str(tmp_path), sources_per_file=2)
     expected = [("sources.md", b"1. [A](http://a.example)\n2. Book\n"), ("sources-2.md", b"3. Third\n")]
     assert_same_rows(load(spark, tmp_path / "lists").select("path", "content"), expected)
+
+
+def test_the_files_of_a_long_source_list_add_up_to_the_whole(spark, tmp_path):
+    listing = "".join(f"{number}. Source {number}\n" for number in range(1, 8)).encode()
+    files = frame(spark, "stored_files", [{"folder": "r", "path": "sections/01_refs.md", "content": listing}])
+    markdown.write_source_lists(files, tmp_path, sources_per_file=3)
+    parts = load(spark, tmp_path / "lists").orderBy("part").collect()
+    assert [(row.path, row.parts) for row in parts] == [("sources.md", 3), ("sources-2.md", 3), ("sources-3.md", 3)]
+    assert b"".join(row.content for row in parts) == listing

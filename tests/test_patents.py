@@ -69,10 +69,12 @@ def test_rerunning_one_dataset_from_the_saved_benchmark_leaves_the_others(spark,
     assert_same_rows(again.overview().select("dataset", "rank_rows", "enterprise_count"), [("d", 1, 1)])
 
 
-def test_scoring_logs_a_summary_per_dataset(spark, tmp_path, caplog):
-    caplog.set_level("INFO", "tallyforge")
-    queries.enterprise_scorecard(spark, write_folder(tmp_path, patent_portfolios=PATENTS).path, as_of=date(2024, 1, 1))
-    assert "dataset 'd': 1 companies, mean score 39.9, best score 39.9" in caplog.text
+def test_scoring_saves_a_summary_of_every_dataset(spark, tmp_path):
+    data = write_folder(tmp_path, patent_portfolios=[row | {"dataset": f"d{n}"} for n in range(101) for row in PATENTS])
+    queries.enterprise_scorecard(spark, data.path, tmp_path / "out", as_of=date(2024, 1, 1))
+    summary = Evaluation(spark, tmp_path / "out", date(2024, 1, 1)).score_summary()
+    rounded = summary.selectExpr("dataset", "enterprise_count", "round(avg_score, 1)", "round(max_score, 1)")
+    assert_same_rows(rounded, [(f"d{n}", 1, 39.9, 39.9) for n in range(101)])
 
 
 def test_approximate_benchmark_is_within_one_percent_of_rank(spark, data):
