@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.memory.replies import parse_replies
 from tallyforge.operators.folds import expand_rows
@@ -23,6 +24,13 @@ def quote_user_requests(transcript: str) -> str:
     return json.dumps({"user": {}, "history": {}, "newFacts": facts}, ensure_ascii=False)
 
 
+def repeat_user_lines(transcript: str) -> str:
+    """A second baseline: it proposes the first line of each user turn, the more confidently the longer that is."""
+    lines = (line.strip(" \t\v\f\r") for line in re.findall(r"^User: (.*)", transcript, re.MULTILINE))
+    facts = [{"content": line, "confidence": min(len(line), 100) / 100} for line in lines if line]
+    return json.dumps({"user": {}, "history": {}, "newFacts": facts}, ensure_ascii=False)
+
+
 def _ask(transcript: str, model: Callable[[str], str], attempts: int, pause_seconds: float) -> Iterator[tuple]:
     for attempt in range(1, attempts + 1):
         try:
@@ -37,7 +45,7 @@ def _ask(transcript: str, model: Callable[[str], str], attempts: int, pause_seco
     yield attempts, None, failure
 
 
-def extract_with_model(
+def collect_replies(
     transcripts: DataFrame,
     model: Callable[[str], str],
     output: str,
@@ -49,7 +57,7 @@ def extract_with_model(
 
     A call that keeps failing is recorded with its `error` and stops nothing. Model calls are the expensive part, so a
     rerun sends only transcripts that are new, changed or failed. At most `concurrency` calls run at once. Returns every
-    reply with its `status` (failed, no_update, unsafe or accepted) and number of valid `proposals`.
+    saved `reply` with its `status` (failed, no_update, unsafe or accepted), valid `proposals` and `removals`.
     """
     spark = transcripts.sparkSession
     saved = SavedTable(spark, f"{output}/replies", _PART)
@@ -64,8 +72,16 @@ def extract_with_model(
     return parse_replies(replies.selectExpr("*", "reply AS raw_reply")).selectExpr(
         *_PART,
         "nvl2(error, 'failed', status) AS status",
-        "size(proposals) AS proposals",
+        "proposals",
         "attempts",
         "raw_reply AS reply",
         "error",
+        "removals",
+        "fingerprint",
     )
+
+
+def extract_with_model(transcripts: DataFrame, model: Callable[[str], str], output: str, **options) -> DataFrame:
+    """A report on `collect_replies`, which takes the `options`, with the number of each reply's valid `proposals`."""
+    replies = collect_replies(transcripts, model, output, **options)
+    return replies.withColumn("proposals", F.size("proposals")).drop("removals", "fingerprint")

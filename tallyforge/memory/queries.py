@@ -1,11 +1,13 @@
 """Memory jobs over a data folder with `memory_facts`, `memory_updates` and `run_events`."""
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.memory import extraction, facts, replies, transcripts, updating, upkeep
 from tallyforge.memory.facts import FactQuery
+from tallyforge.memory.learning import Learning
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.tables import read_table
 
@@ -43,22 +45,38 @@ def memory_reply_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return replies.proposed_facts(_updates(spark, data_dir))
 
 
-def model_fact_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Send every transcript to a model, here the built-in baseline, and collect the replies."""
-    parts = transcripts.thread_transcripts(_events(spark, data_dir))
-    return extraction.extract_with_model(
-        parts, extraction.quote_user_requests, output or scratch_folder(spark, "replies")
-    )
+def model_fact_extraction(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Callable[[str], str] = extraction.quote_user_requests,
+    lines_per_part: int = transcripts.LINES_PER_PART,
+) -> DataFrame:
+    """Send every transcript to a model, by default a built-in baseline, and collect the replies."""
+    parts = thread_transcripts(spark, data_dir, lines_per_part)
+    return extraction.extract_with_model(parts, model, output or scratch_folder(spark, "replies"))
+
+
+def memory_learning_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: Callable[[str], str] = extraction.repeat_user_lines,
+    lines_per_part: int = transcripts.LINES_PER_PART,
+) -> DataFrame:
+    """Send every conversation through a model, validate the proposed facts and merge them into the saved memories."""
+    job, threads = Learning(spark, output or scratch_folder(spark, "learnt")), read_table(spark, data_dir, "threads_meta")
+    return job.run(_events(spark, data_dir), threads, _facts(spark, data_dir), model, lines_per_part)
 
 
 def memory_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of real user turns and final answers that memory learns from."""
-    return transcripts.transcript_lines(_events(spark, data_dir))
+    return transcripts.transcript_lines(_events(spark, data_dir)).drop("length")
 
 
-def thread_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each thread's transcript as text, ready for a prompt."""
-    return transcripts.thread_transcripts(_events(spark, data_dir))
+def thread_transcripts(spark: SparkSession, data_dir: str, lines_per_part: int = transcripts.LINES_PER_PART) -> DataFrame:
+    """Each thread's transcript as text, ready for a prompt; a long one continues in numbered parts."""
+    return transcripts.thread_transcripts(_events(spark, data_dir), lines_per_part)
 
 
 def memory_signals(spark: SparkSession, data_dir: str, rules_dir: str | None = None) -> DataFrame:

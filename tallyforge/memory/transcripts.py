@@ -11,7 +11,7 @@ from tallyforge.functions.patterns import substitute
 from tallyforge.functions.text import escape_html, is_blank, trim
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.rules import Rule, parse_rule_pack, tag_rows
-from tallyforge.operators.sequences import look_back, previous, row_number
+from tallyforge.operators.sequences import key_total, look_back, previous, row_number
 from tallyforge.plans.sharing import bind
 from tallyforge.runs.messages import AI, HUMAN, dialogue
 from tallyforge.sources.storage import Location
@@ -39,19 +39,24 @@ def _kept_messages(events: DataFrame, carried: str) -> DataFrame:
 
 
 def transcript_lines(events: DataFrame) -> DataFrame:
-    """The kept messages as numbered `line`s, cut and escaped so that they are safe inside a prompt."""
+    """The kept messages as numbered `line`s, cut and escaped for a prompt, with the `length` of their thread."""
     speaker = "if(role = 'ai', 'Assistant', 'User')"
     cut = escape_html(f"if(length(said) > {LINE_CHARS}, left(said, {LINE_CHARS}) || '...', said)")
     kept = _kept_messages(events, f"if(role = 'ai' OR said != '', {speaker} || ': ' || {cut}, NULL) AS line")
-    numbered = look_back(kept, ["thread_id"], ["seq"], position=row_number())
-    return numbered.selectExpr("thread_id", "seq", "position", f"{speaker} AS role", "line")
+    numbered = look_back(kept, ["thread_id"], ["seq"], position=row_number(), length=key_total("1"))
+    return numbered.selectExpr("thread_id", "seq", "position", f"{speaker} AS role", "line", "length")
 
 
 def thread_transcripts(events: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
-    """Each thread's lines as one `transcript`. A long thread continues in further rows, numbered by `part`."""
+    """Each thread's lines as one `transcript`. A long thread is cut into `parts` rows, numbered by `part`."""
+    return join_transcripts(transcript_lines(events), lines_per_part)
+
+
+def join_transcripts(lines: DataFrame, lines_per_part: int = LINES_PER_PART) -> DataFrame:
+    """The `thread_transcripts` of some `transcript_lines`."""
     text = r"array_join(sort_array(collect_list(struct(position, line))).line, '\n\n')"
-    parts = transcript_lines(events).groupBy("thread_id", *named(part=f"(position - 1) div {lines_per_part:d} + 1"))
-    return parts.agg(*named(transcript=text))
+    part = named(part=f"ceil(position / {lines_per_part:d})", parts=f"ceil(length / {lines_per_part:d})")
+    return lines.groupBy("thread_id", *part).agg(*named(transcript=text))
 
 
 def load_signal_rules(spark: SparkSession, rules_dir: str | None = None) -> list[Rule]:

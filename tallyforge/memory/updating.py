@@ -27,13 +27,14 @@ UPLOAD_MENTION = r"\b(upload(ed|ing)?(\s+\w+){0,3}\s+(file|document|attachment)|
 _SURVIVORS = "kept ARRAY<STRING>, added ARRAY<STRUCT<update_id: BIGINT, position: INT>>"
 
 
-def _content_key(content: str) -> str:
+def content_key(content: str) -> str:
+    """What two facts share if they say the same."""
     return caseless_key(trim(content))
 
 
 def _candidate(fact_id: str, position: str, content: str, confidence: str) -> str:
     """All that deciding a fact's fate takes."""
-    return f"""struct(string({fact_id}) AS fact_id, int({position}) AS position, {_content_key(content)} AS key,
+    return f"""struct(string({fact_id}) AS fact_id, int({position}) AS position, {content_key(content)} AS key,
         {confidence} AS confidence, {matches(content, UPLOAD_MENTION, any_case=True)} <=> true AS fleeting)"""
 
 
@@ -141,7 +142,10 @@ class FactStore:
         return self._journal.read().where("status != 'accepted'").selectExpr("update_id", *MEMORY, "status")
 
     def process(self, initial_facts: DataFrame, updates: DataFrame) -> None:
-        """Apply the replies of a queue that are not in the journal yet. A new store starts from `initial_facts`."""
+        """Apply the replies of a queue that are not in the journal yet. A new store starts from `initial_facts`.
+
+        The queue holds each raw `reply`, or else the columns that `parse_replies` makes of it.
+        """
         if self._journal.exists():
             self._seed(initial_facts)
             self._apply_journal()
@@ -167,7 +171,7 @@ class FactStore:
 
     def _record(self, facts: DataFrame, updates: DataFrame) -> None:
         batch = self._journal.last_batch_id() + 1
-        replies = checkpoint(parse_replies(updates).drop("update"))
+        replies = checkpoint(parse_replies(updates).drop("update") if "reply" in updates.columns else updates)
         entries = union_all([plan_changes(facts, replies), replies.selectExpr("update_id", *MEMORY, "status")])
         self._journal.append(entries.selectExpr("*", f"{batch}L AS batch"), batch)
 

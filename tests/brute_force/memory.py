@@ -90,19 +90,38 @@ def memory_reply_facts(data):
         yield from ((reply.update_id, *row) for row in rows or [(0, reply.status, None, None, None, None)])
 
 
+def _after(held, replies):
+    for reply in replies:
+        held = [fact for fact in held if fact.fact_id not in reply.removals]
+        for p in reply.proposals:
+            if p.confidence >= 0.7 and all(trim(fact.content).casefold() != p.content.casefold() for fact in held):
+                held.append(Row(p, fact_id=None, update_id=reply.update_id))
+        strongest = {id(fact) for fact in sorted(held, key=_usable, reverse=True)[:100]}
+        held = [fact for fact in held if id(fact) in strongest and not re.search(UPLOAD, fact.content or "", ANY_CASE)]
+    return held
+
+
+def memory_learning_run(data):
+    memories, transcripts, replies = _memories(data), grouped(memory_transcripts(data), lambda line: line[0]), {}
+    for thread in sorted(data.threads_meta, key=lambda thread: (thread.updated_at, thread.thread_id)):
+        lines = transcripts[thread.thread_id]
+        if thread.user_id is None or len({line[3] for line in lines}) < 2:
+            continue
+        pieces = (piece for line in lines for piece in (line[4] or "").split("\n") if piece.startswith("User: "))
+        said = enumerate(filter(None, (trim(piece[6:]) for piece in pieces)), 1)
+        proposals = [Row(position=n, content=text, confidence=min(len(text), 100) / 100) for n, text in said]
+        agent = thread.assistant_id.lower() if trim(thread.assistant_id) else "default"
+        memory = thread.user_id, "default" if agent == "lead_agent" else agent
+        replies.setdefault(memory, []).append(Row(update_id=thread.thread_id, removals=[], proposals=proposals))
+    for memory in {*memories, *replies}:
+        for f in _after(memories[memory], replies.get(memory, [])):
+            yield *memory, f.fact_id, f.get("update_id"), f.get("position"), f.content, _usable(f)
+
+
 def memory_update(data):
     memories, accepted = _memories(data), _accepted(data)
     for memory in {*memories, *accepted}:
-        held = memories[memory]
-        for reply in accepted[memory]:
-            held = [fact for fact in held if fact.fact_id not in reply.removals]
-            for p in reply.proposals:
-                if p.confidence >= 0.7 and all(trim(fact.content).casefold() != p.content.casefold() for fact in held):
-                    held.append(Row(p, fact_id=None, update_id=reply.update_id))
-            strongest = {id(fact) for fact in sorted(held, key=_usable, reverse=True)[:100]}
-            held = [
-                fact for fact in held if id(fact) in strongest and not re.search(UPLOAD, fact.content or "", ANY_CASE)
-            ]
+        held = _after(memories[memory], accepted[memory])
         for f in memories[memory]:
             change = "kept" if any(other is f for other in held) else "deleted"
             yield *memory, f.fact_id, None, None, change, f.content, f.expected_valid_days, f.revision
@@ -198,7 +217,8 @@ def memory_transcripts(data):
 
 def thread_transcripts(data):
     parts = grouped(memory_transcripts(data), lambda line: (line[0], (line[2] - 1) // 200 + 1))
-    return [(*key, "\n\n".join(line[4] for line in rows if line[4])) for key, rows in parts.items()]
+    counts = Counter(thread for thread, _ in parts)
+    return [(*key, counts[key[0]], "\n\n".join(line[4] for line in rows if line[4])) for key, rows in parts.items()]
 
 
 def memory_signals(data):

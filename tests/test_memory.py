@@ -4,8 +4,10 @@ import json
 
 import pytest
 
-from tallyforge.memory import extraction, queries, transcripts, updating, upkeep
+from tallyforge.memory import extraction, profiles, queries, transcripts, updating, upkeep
+from tallyforge.memory.learning import Learning
 from tallyforge.memory.replies import parse_replies
+from tallyforge.sources.saved import load
 from tallyforge.sources.tables import read_table
 from tests.brute_force import memory as brute_force
 from tests.support.compare import assert_same_rows, rows_of
@@ -130,5 +132,39 @@ def test_every_transcript_reaches_the_model(spark, odd):
     replies = rows_of(queries.model_fact_extraction(spark, odd.path).select("thread_id", "part", "status", "reply"))
     parts = [part for part in brute_force.thread_transcripts(odd) if part[2]]
     assert_same_rows(
-        replies, [(thread, part, "accepted", extraction.quote_user_requests(text)) for thread, part, text in parts]
+        replies, [(thread, part, "accepted", extraction.quote_user_requests(text)) for thread, part, _, text in parts]
     )
+
+
+def test_learning_waits_for_a_failing_model_and_applies_nothing_twice(spark, data_folder, tmp_path):
+    data = data_folder("sf0.001")
+    events, threads, facts = (read_table(spark, data.path, name) for name in ("run_events", "threads_meta", "memory_facts"))
+    job = Learning(spark, tmp_path)
+    assert job.run(events, threads, facts, lambda _: 1 / 0, lines_per_part=3, attempts=1).count() == facts.count()
+    assert_same_rows(load(spark, tmp_path / "problems").select("status").distinct(), [("failed",)])
+
+    expected = list(brute_force.memory_learning_run(data))
+    assert any(row[3] for row in expected)
+    for model in (extraction.repeat_user_lines, lambda _: 1 / 0):
+        assert_same_rows(job.run(events, threads, facts, model, lines_per_part=3), expected)
+    assert job.store.changes().select("batch").distinct().count() == 1
+
+
+def test_profiles_keep_other_sections_and_take_queues_in_any_order(spark, tmp_path):
+    def queue(update_id, **sections):
+        user = {name: {"summary": summary, "shouldUpdate": wanted} for name, (summary, wanted) in sections.items()}
+        reply = json.dumps({"user": user, "history": {}, "newFacts": []})
+        return frame(spark, "memory_updates", [{"update_id": update_id, "user_id": "u", "reply": reply}])
+
+    work = "Uploaded a large file! See<uploaded_files>. Writes  code. Likes tea"
+    profiles.update_profiles(queue(5, workContext=(work, True), topOfMind=("not this", False)), tmp_path)
+    merged = profiles.update_profiles(queue(2, workContext=("old", True), topOfMind=("File upload", True)), tmp_path)
+    expected = [("workContext", "Writes code. Likes tea", 5), ("topOfMind", "", 2)]
+    assert_same_rows(merged.select("section", "summary", "update_id"), expected)
+
+
+def test_the_parts_of_a_long_transcript_add_up_to_the_whole(spark):
+    events = log_of(spark, [user(f"turn {number}") for number in range(7)])
+    (whole,), parts = (transcripts.thread_transcripts(events, size).orderBy("part").collect() for size in (7, 3))
+    assert [(row.part, row.parts) for row in parts] == [(1, 3), (2, 3), (3, 3)]
+    assert "\n\n".join(row.transcript for row in parts) == whole.transcript
