@@ -1,17 +1,20 @@
 """From raw filings to one record per invention, with names resolved and quality measured."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tallyforge.functions.expressions import named
-from tallyforge.functions.patterns import wholly
+from tallyforge.functions.patterns import extract, substitute, wholly
 from tallyforge.functions.text import is_blank, trim
 from tallyforge.functions.values import readable_date
 from tallyforge.operators.graphs import resolve_roots
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import melt, union_all
-from tallyforge.patents.corpus import APPLICANTS, FAMILY, FILED_ON, INVENTORS, IS_INVENTION, LOWER_APPLICANTS
+from tallyforge.patents.corpus import APPLICANTS, CODES, FAMILY, FILED_ON, INVENTORS, IS_INVENTION, LOWER_APPLICANTS
+from tallyforge.plans.sharing import bind, fork, shuffle_once
 from tallyforge.sources.tables import SCHEMAS
 
 WELL_FORMED_CODE = r"[A-H]\d{2}[A-Z]\d{1,4}/\d{2,6}"
@@ -82,10 +85,11 @@ def resolve_applicants(corpus: DataFrame, aliases: DataFrame) -> DataFrame:
 def inventor_affiliations(corpus: DataFrame, aliases: DataFrame) -> DataFrame:
     """Inventors keyed by name and organisation, since namesakes are common: their families and active years.
 
-    The organisation is the ultimate owner of the filing's first applicant, null if it names none.
+    A filing does not say who works where, so its inventors count for the ultimate owner of each of its applicants. The
+    organisation is null if it names none.
     """
     mentions = corpus.selectExpr(
-        f"get({LOWER_APPLICANTS}, 0) AS applicant", f"{FAMILY} AS family", f"year({FILED_ON}) AS year", "inventors"
+        f"explode_outer({LOWER_APPLICANTS}) AS applicant", f"{FAMILY} AS family", f"year({FILED_ON}) AS year", "inventors"
     )
     return (
         with_owners(mentions, aliases)
@@ -95,6 +99,38 @@ def inventor_affiliations(corpus: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
+def _usable_code(code: str) -> str:
+    """A class code without white space and with a to z in upper case, if that makes it well-formed."""
+    cleaned = f"translate({substitute(code, r'\s+', '')}, '{ascii_lowercase}', '{ascii_lowercase.upper()}')"
+    return f"nullif({extract(cleaned, rf'^{WELL_FORMED_CODE}\z', 0)}, '')"
+
+
+def backfill_main_codes(corpus: DataFrame) -> DataFrame:
+    """Each application's `main_code`, and the `code_source` that it came from.
+
+    The sources, in order, are its main code as given, that code cleaned, the first usable code of its list, and the
+    codes that those three give the other applications of its families. Within a source the smallest code wins.
+    """
+    listed = f"get(array_compact(transform({CODES}, code -> {_usable_code('code')})), 0)"
+    rows = bind(corpus, main=_usable_code("ipc_main"), code=f"coalesce(main, {listed})")
+    source = "CASE WHEN main = ipc_main THEN (1, 'given') WHEN main = code THEN (2, 'cleaned') ELSE (3, 'list') END"
+    offer = named(own=f"min(struct({source} AS source, code)) FILTER (WHERE code IS NOT NULL)")
+    members = fork(rows.groupBy("application_num", *named(family=FAMILY)).agg(*offer))
+    applications = members.groupBy("application_num").agg(*named(own="min(own)"))
+    coded = shuffle_once(members.drop("own").join(applications, "application_num"))
+    families = coded.groupBy("family").agg(*named(inherited="min(own.code)"))
+    return (
+        coded.join(families, "family")
+        .groupBy("application_num", "own")
+        .agg(*named(inherited="min(inherited)"))
+        .selectExpr(
+            "application_num",
+            "coalesce(own.code, inherited) AS main_code",
+            "coalesce(own.source.col2, nvl2(inherited, 'family', 'missing')) AS code_source",
+        )
+    )
+
+
 def quality_report(corpus: DataFrame) -> DataFrame:
     """Eight checks of the corpus, each with the number of items `checked` and `failed`."""
     spellings = corpus.selectExpr(f"explode({APPLICANTS}) AS name").distinct()

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import first_label, literal, named
 from tallyforge.functions.text import non_blank
-from tallyforge.functions.values import settled
-from tallyforge.operators.joins import join_on, with_scalars
+from tallyforge.functions.values import settled, whole_number
+from tallyforge.landscape.retrieval import Taxonomy, country_labels
+from tallyforge.operators.joins import join_on, with_group_totals, with_scalars
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import explode_facets
-from tallyforge.patents.corpus import APPLICANTS, COUNTRY, FAMILY, IS_INVENTION, IS_VALID, SUBCLASSES
+from tallyforge.patents.corpus import APPLICANTS, COUNTRY, FAMILY, FILED_ON, IS_INVENTION, IS_VALID, SUBCLASSES
 from tallyforge.plans.sharing import bind, fork
 
 LEVELS = ["world", "country", "province", "city"]
@@ -63,6 +64,46 @@ def regional_profiles(corpus: DataFrame, top: int = 20) -> DataFrame:
     return leaders.selectExpr(*_PLACE_COLUMNS, "facet", "position", "label", "families")
 
 
+def maintenance_years(corpus: DataFrame, long_years: int = 10) -> DataFrame:
+    """For every place in the `funnel`, its families by the most `years` that one of their filings there was kept up."""
+    years = whole_number("maintained_years")
+    families = _by_place(corpus).groupBy("place", "family").agg(*named(years=f"max(if({years} >= 0, {years}, NULL))"))
+    counts = families.groupBy("place", "years").agg(*named(families="count(*)"))
+    known = "sum(nvl2(years, families, NULL))"
+    return with_group_totals(
+        counts,
+        ["place"],
+        mean_years=f"sum(double(years) * families) / {known}",
+        ten_year_share=f"sum(if(years >= {long_years:d}, families, 0)) / {known}",
+    ).selectExpr(*_PLACE_COLUMNS, "* EXCEPT (place)")
+
+
+def origin_flows(corpus: DataFrame, taxonomy: Taxonomy) -> DataFrame:
+    """Families by the country of their first filing and each market they are filed in, as shares of both.
+
+    Only the taxonomy's countries count, so the lists and windows here are as short as it is.
+    """
+    filings = corpus.selectExpr(
+        f"{FAMILY} AS family",
+        f"{FILED_ON} AS filed_on",
+        "application_num",
+        f"explode({country_labels(f'lower({COUNTRY})', taxonomy)}) AS market",
+    )
+    first = "min(struct(filed_on IS NULL, filed_on, application_num, market)).market"
+    return (
+        filings.groupBy("family")
+        .agg(*named(origin=first, markets="collect_set(market)"))
+        .selectExpr("origin", "explode(markets) AS market")
+        .groupBy("origin", "market")
+        .agg(*named(families="count(*)"))
+        .selectExpr(
+            "*",
+            "families / max(families) OVER (PARTITION BY origin) AS origin_share",
+            "families / sum(families) OVER (PARTITION BY market) AS market_share",
+        )
+    )
+
+
 def regional_gaps(corpus: DataFrame, hot_count: int = 10) -> DataFrame:
     """For each province and each of the world's largest subclasses, its local share against the world's share."""
     # A null province stands for the world and a null subclass for all technology, so one count gives all totals.

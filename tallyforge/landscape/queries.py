@@ -4,11 +4,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.landscape import cleaning, geography, players, retrieval, study, topics, trends, value
+from tallyforge.landscape import (
+    cleaning,
+    geography,
+    organisations,
+    players,
+    retrieval,
+    risks,
+    strategies,
+    study,
+    topics,
+    trends,
+    value,
+)
 from tallyforge.landscape.retrieval import FIBRE_SEARCH, FIBRE_TAXONOMY, Search
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.delimited import csv_columns
 from tallyforge.sources.files import named_files, stored_area
+from tallyforge.sources.saved import SavedTable, load, save
 from tallyforge.sources.tables import read_table
 
 # Topic label -> words that suggest it.
@@ -148,11 +161,65 @@ def value_tiers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.tier_counts(patent_value_tiers(spark, data_dir))
 
 
-def topic_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the topics of filings in each period and link them from one period to the next."""
-    return topics.assign_topics(_corpus(spark, data_dir))
+def topic_evolution(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and save the topics of filings in each period, linked from one period to the next."""
+    output = output or scratch_folder(spark, "topics")
+    return save(topics.assign_topics(_corpus(spark, data_dir)), f"{output}/filing_topics")
 
 
-def stage_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each period's topics with their terms, size, predecessor and a label from seed words."""
-    return topics.describe_topics(topic_evolution(spark, data_dir), SEED_WORDS)
+def stage_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each period's topics with their terms, size, predecessor and seed label, from the fit in `output` or a new one."""
+    is_fitted = output and SavedTable(spark, f"{output}/filing_topics").exists()
+    assigned = load(spark, f"{output}/filing_topics") if is_fitted else topic_evolution(spark, data_dir, output)
+    return topics.describe_topics(assigned, SEED_WORDS)
+
+
+def classification_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair malformed main class codes, and fill missing ones from the filing's other codes or its family."""
+    return cleaning.backfill_main_codes(_corpus(spark, data_dir))
+
+
+def patent_search_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run three studies' Boolean searches over keywords, classes, applicants and inventors in one pass."""
+    return strategies.study_hits(_corpus(spark, data_dir, spread=True), strategies.STUDIES)
+
+
+def patent_search_quality(
+    spark: SparkSession, data_dir: str, min_precision: float = 0.85, min_recall: float = 0.85
+) -> DataFrame:
+    """Measure the precision and recall of each study's search against hand-labelled filings."""
+    corpus, labels = _corpus(spark, data_dir, spread=True), read_table(spark, data_dir, "relevance_labels")
+    return strategies.search_quality(corpus, labels, strategies.LABELLED_STUDIES, min_precision, min_recall)
+
+
+def patent_risk_watch(
+    spark: SparkSession, data_dir: str, output: str | None = None, warn_from: int = 2026, warn_until: int = 2028
+) -> DataFrame:
+    """Save the patent barriers of each market and technology, with their value, main holder and coming expiries."""
+    aliases, watch = read_table(spark, data_dir, "entity_aliases"), risks.Watch(warning_years=(warn_from, warn_until))
+    return risks.watch_risks(_corpus(spark, data_dir), aliases, output or scratch_folder(spark, "barriers"), watch)
+
+
+def class_period_density(spark: SparkSession, data_dir: str, period_years: int = 5) -> DataFrame:
+    """Families per technology subclass and period over all filings, as a full heat map with totals."""
+    return trends.class_density(_corpus(spark, data_dir), period_years)
+
+
+def regional_maintenance_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long patents are kept up at world, country, province and city level."""
+    return geography.maintenance_years(_corpus(spark, data_dir))
+
+
+def origin_market_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventions from their country of origin to the markets where they are filed."""
+    return geography.origin_flows(_corpus(spark, data_dir), FIBRE_TAXONOMY)
+
+
+def applicant_rivals(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Each organisation's closest competitors or possible partners, by the likeness of their portfolios."""
+    return organisations.rivals(_corpus(spark, data_dir), read_table(spark, data_dir, "entity_aliases"), top)
+
+
+def inventor_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each organisation's inventors in teams that joint filings connect, with each team's lead and output."""
+    return organisations.inventor_teams(_corpus(spark, data_dir), read_table(spark, data_dir, "entity_aliases"))

@@ -78,22 +78,29 @@ FIBRE_SEARCH = Search(
 )
 
 
-def _mentions(text: str, phrases: Sequence[str]) -> str:
+def mentions(text: str, phrases: Sequence[str]) -> str:
+    """Whether a lower-cased text contains one of the phrases, in any case."""
     return contains_any(text, [phrase.lower() for phrase in phrases])
 
 
-def _has_code(codes: str, prefixes: Sequence[str]) -> str:
+def has_code(codes: str, prefixes: Sequence[str]) -> str:
+    """Whether one of some class codes starts with one of the prefixes."""
     return f"exists({codes}, code -> {starts_with_any('code', prefixes)})"
 
 
 def has_applicant(markers: Sequence[str]) -> str:
     """Whether one of a corpus row's applicants contains a marker, in any case."""
-    return f"exists({LOWER_APPLICANTS}, name -> {_mentions('name', markers)})"
+    return f"exists({LOWER_APPLICANTS}, name -> {mentions('name', markers)})"
 
 
 def effect_labels(taxonomy: Taxonomy) -> str:
     """The technical effects that the column `wording` (see WORDING) claims."""
-    return all_labels((_mentions("wording", phrases), effect) for effect, phrases in taxonomy.effects.items())
+    return all_labels((mentions("wording", phrases), effect) for effect, phrases in taxonomy.effects.items())
+
+
+def country_labels(place: str, taxonomy: Taxonomy) -> str:
+    """The standard codes of a lower-cased country name."""
+    return all_labels((one_of(place, map(str.lower, names)), code) for code, names in taxonomy.countries.items())
 
 
 def index_filings(
@@ -104,19 +111,17 @@ def index_filings(
 ) -> DataFrame:
     """The distinct (`key`, `facet`, `label`) that the corpus rows earn. The taxonomy becomes one projection."""
     applicant_type = first_label(
-        ((_mentions("name", markers), kind) for kind, markers in taxonomy.applicant_types.items()),
+        ((mentions("name", markers), kind) for kind, markers in taxonomy.applicant_types.items()),
         taxonomy.other_applicants,
     )
     labels = {
         "branch": all_labels(
-            (f"{_has_code('codes', branch.prefixes)} OR {_mentions('wording', branch.keywords)}", name)
+            (f"{has_code('codes', branch.prefixes)} OR {mentions('wording', branch.keywords)}", name)
             for name, branch in taxonomy.branches.items()
         ),
         "effect": effect_labels(taxonomy),
         "applicant_type": f"array_distinct(transform({LOWER_APPLICANTS}, name -> {applicant_type}))",
-        "country": all_labels(
-            (one_of("place", [name.lower() for name in names]), code) for code, names in taxonomy.countries.items()
-        ),
+        "country": country_labels("place", taxonomy),
     }
     rows = bind(corpus, wording=WORDING, codes=CODES, place=f"lower({COUNTRY})")
     return explode_facets(rows, [key], {facet: labels[facet] for facet in facets}).distinct()
@@ -124,12 +129,12 @@ def index_filings(
 
 def search_filings(corpus: DataFrame, search: Search) -> DataFrame:
     """The matching applications, with the `keywords` found and the earliest filing date."""
-    narrowing = [_has_code(CODES, search.classes)] if search.classes else []
+    narrowing = [has_code(CODES, search.classes)] if search.classes else []
     narrowing += [has_applicant(search.applicants)] if search.applicants else []
     keywords = sorted({keyword.lower() for keyword in search.keywords})
-    wanted = _mentions("wording", keywords) if keywords else "true"
+    wanted = mentions("wording", keywords) if keywords else "true"
     hits = bind(corpus.where(all_of(narrowing)), wording=WORDING).where(
-        f"{wanted} AND NOT {_mentions('wording', search.exclusions)}"
+        f"{wanted} AND NOT {mentions('wording', search.exclusions)}"
     )
-    found = all_labels((f"bool_or({_mentions('wording', [keyword])})", keyword) for keyword in keywords)
+    found = all_labels((f"bool_or({mentions('wording', [keyword])})", keyword) for keyword in keywords)
     return hits.groupBy("application_num").agg(*named(keywords=found, filed_on=f"min({FILED_ON})"))

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -16,23 +16,22 @@ from tallyforge.operators.reshape import union_all
 from tallyforge.patents.corpus import FILED_ON
 from tallyforge.plans.actions import concurrently
 from tallyforge.plans.lineage import checkpoint
-from tallyforge.plans.sharing import bind, fork
+from tallyforge.plans.sharing import bind
 
 TERM = r"\p{L}{2,}"
 STOP_WORDS = ("the", "of", "and", "to", "in", "for", "with", "is", "on")
 
-_SMALLEST_MINI_BATCH = 1024
-
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """`stage_starts` are the years in which stages 2, 3, ... begin. `vocabulary_size` bounds the model."""
+    """`stage_starts` are the years in which stages 2, 3, ... begin. All terms are hashed into the model's features,
+    of which there are a few per distinct term, up to `max_features`."""
 
     stage_starts: Sequence[int] = (2010, 2018)
     topics: int = 8
     terms_per_topic: int = 10
-    vocabulary_size: int = 1 << 16
-    iterations: int = 16
+    max_features: int = 1 << 20
+    iterations: int = 10
     stop_words: Sequence[str] = STOP_WORDS
     seed: int = 42
 
@@ -40,13 +39,23 @@ class TopicSettings:
 def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings()) -> DataFrame:
     """Each filing's strongest `topic` in its `stage`, with the topic's `top_terms` and `previous_topic`.
 
-    A topic continues the topic of the stage before with which it shares most top terms.
+    Every filing and every term takes part in the fit. A term weighs in a topic by its uses, each counted with the share
+    that the topic has of the filing. A filing of stop words alone has equal shares, and so the first topic. A topic
+    continues the topic of the stage before with which it shares most top terms.
     """
     documents = checkpoint(_documents(corpus, settings))
     stages = range(1, len(settings.stage_starts) + 2)
-    fits = (partial(_fit_stage, documents.where(f"stage = {stage}"), settings) for stage in stages)
-    assigned = union_all(concurrently(corpus.sparkSession, *fits))
-    topics = fork(assigned.selectExpr("stage", "topic", "top_terms").distinct())
+    fits = (partial(_with_shares, documents.where(f"stage = {stage}"), settings) for stage in stages)
+    shared = union_all(concurrently(corpus.sparkSession, *fits))
+    assigned = shared.selectExpr(
+        "application_num", "stage", "int(array_position(shares, array_max(shares))) - 1 topic", "array_max(shares) weight"
+    )
+    topics = checkpoint(
+        assigned.select("stage", "topic")
+        .distinct()
+        .join(_top_terms(shared, settings), ["stage", "topic"], "left")
+        .selectExpr("stage", "topic", "coalesce(top_terms, array()) AS top_terms")
+    )
     earlier = topics.selectExpr("stage + 1 AS stage", "topic AS candidate", "top_terms AS candidate_terms")
     links = (
         topics.join(earlier, "stage")
@@ -55,7 +64,8 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
         .groupBy("stage", "topic")
         .agg(*named(previous_topic="min(struct(-shared, candidate)).candidate"))
     )
-    return assigned.join(links, ["stage", "topic"], "left").selectExpr(*assigned.columns, "previous_topic")
+    linked = topics.join(links, ["stage", "topic"], "left")
+    return assigned.join(linked, ["stage", "topic"]).select(*assigned.columns, "top_terms", "previous_topic")
 
 
 def describe_topics(assigned: DataFrame, seed_words: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -87,33 +97,34 @@ def _documents(corpus: DataFrame, settings: TopicSettings) -> DataFrame:
     return spread.selectExpr("application_num", f"{stage} AS stage", f"{terms} AS terms")
 
 
-def _fit_stage(documents: DataFrame, settings: TopicSettings) -> DataFrame:
-    frequencies = documents.selectExpr("explode(terms) AS term").groupBy("term").agg(*named(rarity="-count(*)"))
-    vocabulary = [row.term for row in frequencies.orderBy("rarity", "term").take(settings.vocabulary_size)]
-    top_terms = [[] for _ in range(settings.topics)]
-    shares = documents.selectExpr("*", "array(0D) AS shares")
-    if vocabulary:
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-        vectors = counter.transform(documents)
-        # Mini-batches add up to at least two passes over the stage.
-        rate = min(1.0, max(2 / settings.iterations, _SMALLEST_MINI_BATCH / documents.count()))
-        model = LDA(
-            k=settings.topics,
-            maxIter=settings.iterations,
-            subsamplingRate=rate,
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=settings.seed,
-        ).fit(vectors)
-        for topic in model.describeTopics(settings.terms_per_topic).take(settings.topics):
-            top_terms[topic.topic] = [vocabulary[index] for index in topic.termIndices]
-        shares = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
-    # An abstract without a known term has no shares at all; it is as close to one topic as to any other.
-    assigned = shares.selectExpr(
-        "application_num",
-        "stage",
-        "int(array_position(shares, array_max(shares))) - 1 AS topic",
-        f"greatest(array_max(shares), 1 / {settings.topics:d}) AS weight",
-        f"CAST({literal(top_terms)} AS ARRAY<ARRAY<STRING>>)[topic] AS top_terms",
+def _with_shares(documents: DataFrame, settings: TopicSettings) -> DataFrame:
+    """Fit one stage, and add each topic's share of each filing."""
+    (distinct,) = documents.selectExpr("explode(terms) AS term").selectExpr("approx_count_distinct(term)").first()
+    even = f"array_repeat(1 / {settings.topics:d}, {settings.topics:d})"
+    if not distinct:
+        return documents.selectExpr("*", f"{even} AS shares")
+    features = min(1 << (2 * distinct + 512).bit_length(), settings.max_features)
+    vectors = HashingTF(numFeatures=features, inputCol="terms", outputCol="features").transform(documents)
+    model = LDA(
+        k=settings.topics,
+        maxIter=settings.iterations,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=settings.seed,
+    ).fit(vectors)
+    fitted = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
+    return checkpoint(fitted.selectExpr(*documents.columns, f"if(size(terms) > 0, shares, {even}) AS shares"))
+
+
+def _top_terms(shared: DataFrame, settings: TopicSettings) -> DataFrame:
+    sums = f"array({', '.join(f'sum(shares[{topic}])' for topic in range(settings.topics))})"
+    weights = (
+        shared.selectExpr("stage", "shares", "explode(terms) AS term")
+        .groupBy("stage", "term")
+        .agg(*named(weights=sums))
+        .selectExpr("stage", "term", "posexplode(weights) AS (topic, weight)")
     )
-    return checkpoint(assigned)
+    heaviest = top_k(weights, ["stage", "topic"], "weight DESC, term", settings.terms_per_topic)
+    ordered = named(top_terms="sort_array(collect_list(struct(position, term))).term")
+    return heaviest.groupBy("stage", "topic").agg(*ordered)

@@ -8,8 +8,9 @@ from tallyforge.functions.expressions import literal, named
 from tallyforge.functions.text import non_blank
 from tallyforge.functions.values import readable_date, settled
 from tallyforge.landscape.retrieval import WORDING, Taxonomy, effect_labels
+from tallyforge.operators.joins import with_scalars
 from tallyforge.operators.reshape import explode_facets
-from tallyforge.patents.corpus import APPLICANTS, COUNTRY, FAMILY, FILED_ON, IPC_CLASS
+from tallyforge.patents.corpus import APPLICANTS, COUNTRY, FAMILY, FILED_ON, IPC_CLASS, SUBCLASSES
 from tallyforge.plans.sharing import bind, fork
 
 POLICY_COLUMNS = ["title", "country", "issued_on", "policy_type"]
@@ -87,6 +88,34 @@ def effect_matrix(corpus: DataFrame, taxonomy: Taxonomy, period_years: int = 5)
     return cells.cube("ipc_class", "effect", "period").agg(*named(families="count(DISTINCT family)"))
 
 
+def class_density(corpus: DataFrame, period_years: int = 5) -> DataFrame:
+    """A full heat map of distinct families by subclass and period, empty cells included, with both margins."""
+    dated = bind(corpus, filing_year=f"year({FILED_ON})").where("filing_year IS NOT NULL")
+    cells = dated.selectExpr(
+        f"explode({SUBCLASSES}) AS subclass", f"filing_year - filing_year % {period_years:d} period", f"{FAMILY} family"
+    )
+    margins = cells.groupingSets([["subclass", "period"], ["subclass"], ["period"]], "subclass", "period")
+    counts = fork(margins.agg(*named(families="count(DISTINCT family)")))
+    by_subclass = named(
+        subclass_families="max(families)",
+        filled="map_from_entries(collect_list(struct(period, families)) FILTER (WHERE period IS NOT NULL))",
+    )
+    # Years have four digits, so the list of periods is short.
+    grid = with_scalars(
+        counts.where("subclass IS NOT NULL").groupBy("subclass").agg(*by_subclass),
+        counts.where("subclass IS NULL"),
+        periods="collect_list(struct(period, families AS period_families))",
+    )
+    return grid.selectExpr("*", "inline(periods)").selectExpr(
+        "subclass",
+        "period",
+        "coalesce(filled[period], 0) AS families",
+        "subclass_families",
+        "period_families",
+        "families / period_families AS period_share",
+    )
+
+
 def policy_activity(policies: DataFrame, corpus: DataFrame) -> DataFrame:
     """Policies per country, year and type, and how a country's yearly policies correlate with its filings.
 

@@ -1,6 +1,7 @@
 """Landscape analyses that SQL states badly."""
 
 import itertools
+import math
 import re
 import statistics
 from collections import Counter, defaultdict
@@ -46,6 +47,22 @@ def _resolver(data):
     return resolve
 
 
+def _owners(row, resolve):
+    return {resolve(name.lower())[0] for name in _applicants(row)}
+
+
+def _subclasses(row):
+    return {code[:4] for code in entries(row.ipc_codes, ";")}
+
+
+def _families_by(rows, keys_of):
+    families = defaultdict(set)
+    for row in rows:
+        for key in keys_of(row):
+            families[key].add(_family(row))
+    return families
+
+
 def applicant_resolution(data):
     resolve, own, owned = _resolver(data), defaultdict(set), defaultdict(set)
     for row in data.patent_corpus:
@@ -58,8 +75,7 @@ def applicant_resolution(data):
 def inventor_affiliations(data):
     resolve, filings = _resolver(data), defaultdict(list)
     for row in data.patent_corpus:
-        organisation = resolve(_applicants(row)[0].lower())[0] if _applicants(row) else None
-        for inventor in entries(row.inventors, ";"):
+        for inventor, organisation in itertools.product(entries(row.inventors, ";"), _owners(row, resolve) or [None]):
             filings[inventor.lower(), organisation].append(row)
     for key, rows in filings.items():
         years = [day.year for row in rows if (day := read_date(row.application_date))]
@@ -138,3 +154,149 @@ def policy_intensity(data):
         xs, ys = zip(*((yearly[country, y], len(filed[country, y])) for y in range(min(active), max(active) + 1)))
         correlation = statistics.correlation(xs, ys) if len(set(xs)) > 1 and len(set(ys)) > 1 else None
         yield country, year, kind, count, yearly[country, year], len(filed[country, year]), correlation
+
+
+def classification_backfill(data):
+    def usable(code):
+        cleaned = re.sub("[a-z]", lambda letter: letter[0].upper(), re.sub(r"\s", "", code or "", flags=re.ASCII))
+        return cleaned if re.fullmatch(r"[A-H]\d{2}[A-Z]\d{1,4}/\d{2,6}", cleaned, re.ASCII) else None
+
+    def own_codes(rows):
+        yield "given", [row.ipc_main for row in rows if usable(row.ipc_main) == row.ipc_main]
+        yield "cleaned", [usable(row.ipc_main) for row in rows]
+        yield "list", [next(filter(None, map(usable, entries(row.ipc_codes, ";"))), None) for row in rows]
+
+    def first_of(sources):
+        return next(((min(filter(None, codes)), name) for name, codes in sources if any(codes)), (None, "missing"))
+
+    applications, families = grouped(data.patent_corpus, lambda row: row.application_num), grouped(data.patent_corpus, _family)
+    own = {number: first_of(own_codes(rows))[0] for number, rows in applications.items()}
+    for number, rows in applications.items():
+        inherited = [own[other.application_num] for row in rows for other in families[_family(row)]]
+        yield number, *first_of([*own_codes(rows), ("family", inherited)])
+
+
+def _studies(row):
+    def says(words):
+        return any(re.search(words, (text or "").lower()) for text in (row.title, row.abstract))
+
+    def classed(prefix):
+        return any(code.startswith(prefix) for code in entries(row.ipc_codes, ";"))
+
+    people = re.search("大学|university", (row.applicants_normal_stat or "").lower())
+    holds = {
+        "battery": says("battery|electrode|anode|电池") or classed("H01"),
+        "resin": says("resin|epoxy|polymer|树脂") and says("curing|hardener|prepreg|固化") and not says("dental"),
+        "moulding": classed("B29") and (people or re.search("bra|tha|lel", (row.inventors or "").lower())),
+    }
+    return [(study, row.application_num) for study in holds if holds[study]]
+
+
+def patent_search_strategies(data):
+    hits = _families_by(data.patent_corpus, _studies)
+    counts = Counter(number for _, number in hits)
+    return [(study, number, min(families), counts[number]) for (study, number), families in hits.items()]
+
+
+def patent_search_quality(data):
+    hits = {*_families_by(data.patent_corpus, _studies)}
+    hits |= {("fibre", number) for number, *_ in rows_of(data.sql(duckdb_sql.PATENT_SEARCH))}
+    known, labels = {row.application_num for row in data.patent_corpus}, data.relevance_labels
+    decided = [row for row in sorted(labels, key=lambda row: row.label_id) if None not in (row.application_num, row.relevant)]
+    for study in ("fibre", "battery", "resin", "moulding"):
+        verdicts = {row.application_num: row.relevant for row in decided if row.study == study}
+        cells = Counter(((study, number) in hits, verdicts[number]) for number in verdicts.keys() & known)
+        tp, fp, fn, tn = (cells[cell] for cell in itertools.product((True, False), repeat=2))
+        rates = [tp / (tp + wrong) if tp + wrong else None for wrong in (fp, fn)]
+        retrieved, unknown = sum(name == study for name, _ in hits), len(verdicts.keys() - known)
+        yield study, retrieved, unknown, tp, fp, fn, tn, *rates, all((rate or 0) >= 0.85 for rate in rates)
+
+
+def patent_risk_watch(data):
+    resolve, markets = _resolver(data), defaultdict(list)
+    best = {number for number, _, tier, _ in rows_of(data.sql(duckdb_sql.PATENT_VALUE_TIERS)) if tier == 1}
+    for row in data.patent_corpus:
+        for subclass in _subclasses(row) if row.legal_status == "有效" and trim(row.country_name_stat_ch) else ():
+            markets[trim(row.country_name_stat_ch), subclass].append(row)
+
+    def last_year(row):
+        day = read_date(row.application_date)
+        return day.year + {"实用新型": 10, "外观设计": 15}.get(row.patent_type, 20) if day else 0
+
+    for market, rows in markets.items():
+        families, held = grouped(rows, _family).values(), _families_by(rows, lambda row: _owners(row, resolve))
+        top = min(held, key=lambda owner: (-len(held[owner]), owner), default=None)
+        valuable = sum(any(row.application_num in best for row in family) for family in families)
+        expiring = sum(2026 <= max(map(last_year, family)) <= 2028 for family in families)
+        yield *market, len(families), valuable, expiring, top, top and len(held[top]) / len(families)
+
+
+def class_period_density(data):
+    def cells_of(row):
+        day = read_date(row.application_date)
+        return itertools.product([*_subclasses(row), None], [day.year // 5 * 5, None]) if day and _subclasses(row) else ()
+
+    cells = _families_by(data.patent_corpus, cells_of)
+    for subclass, period in itertools.product(*({cell[side] for cell in cells} - {None} for side in (0, 1))):
+        counts = [len(cells[cell]) for cell in ((subclass, period), (subclass, None), (None, period))]
+        yield subclass, period, *counts, counts[0] / counts[2]
+
+
+def regional_maintenance_years(data):
+    places = defaultdict(lambda: defaultdict(list))
+    for row in data.patent_corpus:
+        path = list(itertools.takewhile(bool, map(trim, (row.country_name_stat_ch, row.province, row.city))))
+        years = [int(row.maintained_years)] if re.fullmatch("[+-]?[0-9]+", row.maintained_years or "") else []
+        for depth in range(len(path) + 1):
+            places[tuple(path[:depth])][_family(row)] += [number for number in years if 0 <= number < 2**31]
+    for place, families in places.items():
+        known = [max(years) for years in families.values() if years]
+        summary = (statistics.mean(known), statistics.mean(years >= 10 for years in known)) if known else (None, None)
+        for counted in Counter(max(years, default=None) for years in families.values()).items():
+            yield ("world", "country", "province", "city")[len(place)], *(*place, None, None, None)[:3], *counted, *summary
+
+
+def origin_market_flows(data):
+    flows, filings = Counter(), defaultdict(list)
+    for row, (code, names) in itertools.product(data.patent_corpus, COUNTRIES.items()):
+        if re.fullmatch(names, trim(row.country_name_stat_ch).lower()):
+            day = read_date(row.application_date)
+            filings[_family(row)].append((day is None, day, row.application_num, code))
+    for rows in filings.values():
+        flows.update({(min(rows)[-1], code) for *_, code in rows})
+    for (origin, market), count in flows.items():
+        in_market = sum(n for (_, other), n in flows.items() if other == market)
+        yield origin, market, count, count / flows[origin, origin], count / in_market
+
+
+def applicant_rivals(data):
+    resolve, portfolios = _resolver(data), defaultdict(dict)
+
+    def holdings(row):
+        return itertools.product(_owners(row, resolve), [code.split("/")[0] for code in entries(row.ipc_codes, ";")])
+
+    for (owner, group), families in _families_by(data.patent_corpus, holdings).items():
+        portfolios[owner][group] = len(families)
+    joint = {pair for row in data.patent_corpus for pair in itertools.permutations(_owners(row, resolve), 2)}
+    norms = {owner: math.hypot(*counts.values()) for owner, counts in portfolios.items()}
+    for owner, own in portfolios.items():
+        candidates = [
+            (-round(sum(own[group] * other[group] for group in shared) / norms[owner] / norms[rival], 9), rival, len(shared))
+            for rival, other in portfolios.items()
+            if rival != owner and (shared := own.keys() & other.keys())
+        ]
+        for position, (negated, rival, count) in enumerate(sorted(candidates)[:5], 1):
+            yield owner, position, rival, -negated, count, (owner, rival) in joint
+
+
+def inventor_teams(data):
+    resolve = _resolver(data)
+    filed = _families_by(data.patent_corpus, lambda row: itertools.product(_owners(row, resolve), entries(row.inventors, ";")))
+    teams = {member: frozenset([member]) for member in filed}
+    for row in data.patent_corpus:
+        for owner in _owners(row, resolve):
+            joined = frozenset().union(*(teams[owner, name] for name in entries(row.inventors, ";")))
+            teams.update(dict.fromkeys(joined, joined))
+    for team in set(teams.values()):
+        lead, output = min(team, key=lambda m: (-len(filed[m]), m))[1], len(set().union(*map(filed.get, team)))
+        yield from ((*member, len(filed[member]), lead, len(team), output) for member in team)

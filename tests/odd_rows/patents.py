@@ -136,4 +136,14 @@ def build(random: Random) -> dict[str, list[dict]]:
     ]
     links += [("ÉLAN", "Zed"), ("élan", "Holding 9"), ("甲", "甲"), ("x", " "), (None, "Zed"), ("Zinc Works", "北岭大学")]
     aliases = [{"alias_name": name, "parent_name": parent} for name, parent in links * 2]
-    return {"patent_corpus": corpus, "patent_portfolios": holdings, "entity_aliases": aliases}
+    labels = [
+        {
+            "label_id": label_id,
+            "study": random.choice(["fibre", "battery", "moulding", "Resin", None]),
+            "application_num": random.choice([f"A{random.randrange(360)}"] * 9 + [None]),
+            "relevant": random.choice([True, False, None]),
+        }
+        for label_id in range(900)
+    ]
+    tables = {"patent_corpus": corpus, "patent_portfolios": holdings}
+    return tables | {"entity_aliases": aliases, "relevance_labels": labels}

@@ -1,9 +1,12 @@
 """Landscape studies, custom taxonomies and topics."""
 
 from collections import Counter
+from itertools import batched, islice, product
 from random import Random
 
 from tallyforge.landscape import duckdb_sql, queries, retrieval, topics
+from tallyforge.landscape.strategies import applicant, code, inventor, keyword, merged_hits
+from tallyforge.operators import buckets
 from tallyforge.sources.saved import load
 from tests.brute_force import landscape as brute_force
 from tests.brute_force.reading import grouped
@@ -76,20 +79,20 @@ def test_topics_recover_the_classes_that_they_never_saw(spark, data_folder):
         assert _share_of_equal_pairs(by_topic) >= 1.5 * _share_of_equal_pairs([sum(by_topic, [])])
 
 
-def test_stage_topics_count_every_filing_once_and_take_the_best_seed_label(spark, data_folder):
-    path = data_folder("sf0.01").path
-    described = queries.stage_topics(spark, path).collect()
+def test_stage_topics_count_every_filing_once_and_take_the_best_seed_label(spark, data_folder, tmp_path):
+    assigned = queries.topic_evolution(spark, data_folder("sf0.01").path, tmp_path).collect()
+    described = queries.stage_topics(spark, "the corpus is not read again", tmp_path).collect()
     assert len({(row.stage, row.topic) for row in described}) == len(described) > 0
     sizes = Counter()
     for row in described:
-        sizes[row.stage] += row.filings
+        sizes[row.stage, row.topic] += row.filings
         hits = {
             label: len({word.lower() for word in words} & set(row.top_terms))
             for label, words in queries.SEED_WORDS.items()
         }
         best = min(hits, key=lambda label: (-hits[label], label))
         assert row.label == (best if hits[best] else None)
-    assert sizes == Counter(row.stage for row in queries.topic_evolution(spark, path).collect())
+    assert sizes == Counter((row.stage, row.topic) for row in assigned)
 
 
 def test_topics_are_linked_and_labelled_and_odd_abstracts_keep_their_row(spark):
@@ -118,3 +121,34 @@ def test_topics_are_linked_and_labelled_and_odd_abstracts_keep_their_row(spark):
     described = topics.describe_topics(assigned, {"resins": ["Resin", "epoxy"], "cells": ["anode", "curing"]})
     expected = [(1, 1, None), *((stage, 50, label) for stage in (2, 3) for label in ("resins", "cells"))]
     assert_same_rows(described.select("stage", "filings", "label"), expected)
+
+
+def test_the_rarest_of_very_many_terms_still_take_part(spark):
+    words = ["".join(letters) for letters in islice(product("abcdefghijklmnopq", repeat=4), 70_000)]
+    abstracts = [" ".join(some * 2) for some in batched(words, 1000)] + ["anode cathode"]
+    rows = [(f"n{number}", "2020-01-01", abstract) for number, abstract in enumerate(abstracts)]
+    corpus = spark.createDataFrame(rows, "application_num STRING, application_date STRING, abstract STRING")
+    assigned = topics.assign_topics(corpus, topics.TopicSettings(topics=4, iterations=2)).collect()
+    weights = {row.application_num: row.weight for row in assigned}
+    assert len(weights) == len(rows) and min(weights.values()) > 1 / 4, "a filing that took no part has equal shares"
+    assert weights["n70"] > 0.3
+
+
+def test_strategies_nest_and_their_hits_merge(spark):
+    rows = [{"application_num": "1", "title": "Seal", "inventors": "Ann Lo"}, {"application_num": "2", "ipc_codes": "F16J"}]
+    studies = {"seals": keyword("SEAL") | code("F16"), "others": ~(inventor("lo") | applicant("acme"))}
+    merged = merged_hits(frame(spark, "patent_corpus", rows * 2), studies).select("application_num", "hits.study")
+    assert_same_rows(merged, [("1", ["seals"]), ("2", ["others", "seals"])])
+
+
+def test_rivals_are_exact_across_many_tiles(spark, data_folder, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_ROWS", 8)
+    data = data_folder("sf0.01")
+    assert_same_rows(queries.applicant_rivals(spark, data.path), brute_force.applicant_rivals(data))
+
+
+def test_the_risk_watch_lists_its_high_value_barriers(spark, odd, tmp_path):
+    mapped = queries.patent_risk_watch(spark, odd.path, tmp_path, warn_from=1, warn_until=0)
+    listed = load(spark, tmp_path / "high_value_barriers").select("country", "subclass").distinct()
+    assert_same_rows(listed, mapped.where("high_value_families > 0 AND expiring_families = 0").select(listed.columns))
+    assert listed.count()

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -35,6 +36,7 @@ def _statements(module: str, spell) -> dict:
 
 SQL = _statements("tallyforge.{}.duckdb_sql", str.upper)
 BRUTE_FORCE = _statements("tests.brute_force.{}", str)
+COLUMNS = dict(line.split(": ", 1) for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,9 @@ def result_of(spark, data_folder, request):
     """Runs the selected queries a few at a time in the background, since each is too small to occupy all cores."""
 
     def run(name, folder):
-        return all_queries()[name](spark, folder.path).toArrow()
+        result = all_queries()[name](spark, folder.path)
+        assert name not in COLUMNS or ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name]
+        return result.toArrow()
 
     cases = [item.callspec.params for item in request.session.items if "result_of" in item.fixturenames]
     wanted = [(case["name"], data_folder(case["data"])) for case in cases]
