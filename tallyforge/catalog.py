@@ -25,7 +25,7 @@ PACKAGES = (
 
 
 def queries_of(package: str) -> dict[str, Callable[..., DataFrame]]:
-    """The queries of one of the PACKAGES by name."""
+    """The queries of one package by name."""
     module = import_module(f"tallyforge.{package}.queries")
     return {
         name: function

@@ -80,9 +80,9 @@ def _parser(commands: dict[str, Callable]) -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: dict[str, Callable] | None = None) -> None:
     """Run one command. Its parameters are the arguments, such as `--output` for the jobs that save tables."""
-    commands = {function.__name__: function for function in (sql, compare_folders, review_folders)} | all_queries()
+    commands = commands or {job.__name__: job for job in (sql, compare_folders, review_folders)} | all_queries()
     options = vars(_parser(commands).parse_args(arguments))
     command, export_to, rows = commands[options.pop("command")], options.pop("export"), options.pop("show")
     if export_to:

@@ -89,7 +89,10 @@ def inventor_affiliations(corpus: DataFrame, aliases: DataFrame) -> DataFrame:
     organisation is null if it names none.
     """
     mentions = corpus.selectExpr(
-        f"explode_outer({LOWER_APPLICANTS}) AS applicant", f"{FAMILY} AS family", f"year({FILED_ON}) AS year", "inventors"
+        f"explode_outer({LOWER_APPLICANTS}) AS applicant",
+        f"{FAMILY} AS family",
+        f"year({FILED_ON}) AS year",
+        "inventors",
     )
     return (
         with_owners(mentions, aliases)
@@ -120,7 +123,7 @@ def backfill_main_codes(corpus: DataFrame) -> DataFrame:
     coded = shuffle_once(members.drop("own").join(applications, "application_num"))
     families = coded.groupBy("family").agg(*named(inherited="min(own.code)"))
     return (
-        coded.join(families, "family")
+        join_on(coded, families, ["family"])
         .groupBy("application_num", "own")
         .agg(*named(inherited="min(inherited)"))
         .selectExpr(

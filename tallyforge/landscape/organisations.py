@@ -12,6 +12,7 @@ from tallyforge.functions.values import settled
 from tallyforge.landscape.cleaning import with_owners
 from tallyforge.operators.buckets import compare_in_tiles, tile_sides
 from tallyforge.operators.graphs import connected_components
+from tallyforge.operators.joins import join_on, with_group_totals
 from tallyforge.operators.ranking import top_k
 from tallyforge.patents.corpus import CODES, FAMILY, INVENTORS, LOWER_APPLICANTS
 from tallyforge.plans.lineage import checkpoint
@@ -19,24 +20,27 @@ from tallyforge.plans.sharing import bind, fork
 
 
 def _portfolios(owned: DataFrame) -> DataFrame:
-    """Each owner's main `groups`, the commonest last, with its families in each as `counts`. Equal ones share a `node`."""
-    counts = fork(
+    """Each owner's main `groups`, the commonest last, and its `counts` of families. Equal portfolios share a `node`."""
+    counts = (
         owned.selectExpr("owner", "family", "explode(groups) AS main_group")
         .groupBy("owner", "main_group")
         .agg(*named(families="double(count(DISTINCT family))"))
     )
+    held = "sort_array(collect_list(struct(owners, main_group, families)))"
     return (
-        counts.join(counts.groupBy("main_group").agg(*named(owners="count(*)")), "main_group")
+        with_group_totals(counts, ["main_group"], owners="count(*)")
         .groupBy("owner")
-        .agg(*named(held="sort_array(collect_list(struct(owners, main_group, families)))", square="sum(pow(families, 2))"))
-        .selectExpr("owner", "held.main_group groups", "held.families counts", "sqrt(square) norm", "xxhash64(held) node")
+        .agg(*named(held=held, norm="sqrt(sum(families * families))"))
+        .selectExpr("owner", "held.main_group AS groups", "held.families AS counts", "norm", "xxhash64(held) AS node")
     )
 
 
 def _most_alike(keep: int, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """For each left portfolio of a tile, the `keep` most alike on the right, with their cosine in billionths."""
-    (left, right), groups = tile_sides(tile), pc.dictionary_encode(tile["groups"].flatten())
-    counts, norms, nodes = np.zeros((len(tile), len(groups.dictionary))), tile["norm"].to_numpy(), tile["node"].to_numpy()
+    left, right = tile_sides(tile)
+    norms, nodes = tile["norm"].to_numpy(), tile["node"].to_numpy()
+    groups = pc.dictionary_encode(tile["groups"].flatten())
+    counts = np.zeros((len(tile), len(groups.dictionary)))
     counts[tile["groups"].value_parent_indices(), groups.indices] = tile["counts"].flatten()
     cosines = np.rint(1e9 * (counts[left] @ counts[right].T) / (norms[left, None] * norms[right])).astype(np.int64)
     by_name = pc.sort_indices(tile["first_owner"].take(right)).to_numpy().astype(np.int64)
@@ -53,16 +57,38 @@ def _candidates(distinct: DataFrame, keep: int) -> DataFrame:
     """
     entries = distinct.selectExpr("*", "posexplode(groups) AS (place, main_group)")
     heaviest = top_k(entries, ["main_group"], "round(counts[place] / norm, 12) DESC, first_owner", keep)
-    members = entries.where("place < size(groups) - 1").selectExpr("xxhash64(main_group) bucket", "node", "true leads")
-    compared = compare_in_tiles(members, distinct.drop("owners"), partial(_most_alike, keep), ["node", "other", "cosine"])
-    named_others = compared.distinct().join(distinct.selectExpr("node AS other", "first_owner"), "other")
-    by_weight = entries.select("node", "main_group").join(heaviest.selectExpr("main_group", "node other"), "main_group")
-    by_tiles = top_k(named_others, ["node"], "cosine DESC, first_owner", keep)
+    by_weight = entries.join(heaviest.selectExpr("main_group", "node AS other"), "main_group")
+
+    rarer = entries.where("place < size(groups) - 1")
+    members = rarer.selectExpr("xxhash64(main_group) AS bucket", "node", "true AS leads")
+    alike = compare_in_tiles(members, distinct.drop("owners"), partial(_most_alike, keep), ["node", "other", "cosine"])
+    with_names = alike.distinct().join(distinct.selectExpr("node AS other", "first_owner"), "other")
+    by_tiles = top_k(with_names, ["node"], "cosine DESC, first_owner", keep)
     return by_weight.select("node", "other").union(by_tiles.select("node", "other")).distinct()
 
 
+def _nearest_owners(portfolios: DataFrame, keep: int) -> DataFrame:
+    """For each distinct portfolio (`node`), the `keep` owners that are most alike, its own included."""
+    distinct = checkpoint(
+        top_k(portfolios, ["node"], "owner", keep)
+        .groupBy("node", "groups", "counts", "norm")
+        .agg(*named(owners="collect_list(owner)", first_owner="min(owner)"))
+    )
+    others = distinct.selectExpr("node AS other", "struct(*) AS theirs")
+    pairs = _candidates(distinct, keep).join(distinct.drop("owners"), "node").join(others, "other")
+    their_count = "get(theirs.counts, int(array_position(theirs.groups, name)) - 1)"
+    products = f"array_compact(zip_with(groups, counts, (name, count) -> count * {their_count}))"
+    scored = bind(pairs, products=products).selectExpr(
+        "node",
+        "explode(theirs.owners) AS rival",
+        f"{settled('aggregate(products, 0D, (sum, product) -> sum + product) / (norm * theirs.norm)')} AS similarity",
+        "bigint(size(products)) AS shared_groups",
+    )
+    return top_k(scored, ["node"], "similarity DESC, rival", keep).drop("position")
+
+
 def rivals(corpus: DataFrame, aliases: DataFrame, top: int = 5) -> DataFrame:
-    """Each owner's `top` others by the exact cosine of their families per main group, and whether the two have co-filed."""
+    """Each owner's `top` others by the exact cosine of their families per main group, and whether they co-filed."""
     mentions = corpus.selectExpr(
         "md5(applicants_normal_stat) AS applicant_list",
         f"{FAMILY} AS family",
@@ -71,45 +97,31 @@ def rivals(corpus: DataFrame, aliases: DataFrame, top: int = 5) -> DataFrame:
     )
     owned = checkpoint(with_owners(mentions, aliases).select("owner", "applicant_list", "family", "groups"))
     portfolios = checkpoint(_portfolios(owned))
-    # One more than `top` is kept throughout, since an owner is not its own rival.
-    distinct = checkpoint(
-        top_k(portfolios, ["node"], "owner", top + 1)
-        .groupBy("node", "groups", "counts", "norm")
-        .agg(*named(owners="collect_list(owner)", first_owner="min(owner)"))
-    )
-    pairs = _candidates(distinct, top + 1).join(distinct.drop("owners"), "node")
-    shared = """filter(transform(groups, (name, at) -> counts[at] * get(b.counts, int(array_position(b.groups, name)) - 1)),
-        product -> product > 0)"""
-    scored = bind(pairs.join(distinct.selectExpr("node AS other", "struct(*) AS b"), "other"), products=shared).selectExpr(
-        "node",
-        "explode(b.owners) AS rival",
-        f"{settled('aggregate(products, 0D, (sum, product) -> sum + product) / (norm * b.norm)')} AS similarity",
-        "bigint(size(products)) AS shared_groups",
-    )
-    nearest = top_k(scored, ["node"], "similarity DESC, rival", top + 1).drop("position")
-    others = portfolios.select("owner", "node").join(nearest, "node").where("rival != owner")
-    ranked = checkpoint(top_k(others, ["owner"], "similarity DESC, rival", top))
+    others = portfolios.select("owner", "node").join(_nearest_owners(portfolios, top + 1), "node")
+    ranked = checkpoint(top_k(others.where("rival != owner"), ["owner"], "similarity DESC, rival", top))
     lists = owned.select("owner", "applicant_list").distinct()
     joint = ranked.join(lists, "owner").join(lists.toDF("rival", "applicant_list"), ["rival", "applicant_list"], "semi")
-    return ranked.join(joint.selectExpr("owner", "rival", "true joint").distinct(), ["owner", "rival"], "left").selectExpr(
-        "owner", "position", "rival", "similarity", "shared_groups", "joint IS NOT NULL AS co_filed"
-    )
+    marked = ranked.join(joint.selectExpr("owner", "rival", "true AS joint").distinct(), ["owner", "rival"], "left")
+    return marked.selectExpr("owner", "position", "rival", "similarity", "shared_groups", "joint <=> true AS co_filed")
 
 
 def inventor_teams(corpus: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each owner's inventors, in teams that joint filings connect, with each team's lead, size and families.
 
-    A filing links each of its inventors to its first, which connects them all without listing their pairs.
+    A filing links each of its inventors to the first by name, which connects them all without listing their pairs.
     """
-    mentions = corpus.selectExpr(f"explode({LOWER_APPLICANTS}) applicant", f"{FAMILY} family", f"{INVENTORS} inventors")
+    mentions = corpus.selectExpr(
+        f"explode({LOWER_APPLICANTS}) AS applicant", f"{FAMILY} AS family", f"{INVENTORS} AS inventors"
+    )
     named_on = checkpoint(
         with_owners(mentions, aliases)
-        .selectExpr("owner", "family", "get(inventors, 0) AS first", "explode(inventors) AS inventor")
+        .selectExpr("owner", "family", "array_min(inventors) AS first", "explode(inventors) AS inventor")
         .selectExpr("struct(owner, inventor) AS node", "struct(owner, first AS inventor) AS colleague", "family")
     )
     placed = named_on.join(connected_components(named_on.drop("family")), "node", "left")
     filed = fork(placed.selectExpr("node", "coalesce(component, node) AS team", "family").distinct())
-    members = fork(filed.groupBy("node", "team").agg(*named(families="count(*)")))
-    teams = members.groupBy("team").agg(*named(team_lead="min(struct(-families, node)).node.inventor", team_size="count(*)"))
+    members = filed.groupBy("node", "team").agg(*named(families="count(*)"))
+    lead = "min(struct(-families, node)).node.inventor"
+    teams = with_group_totals(members, ["team"], team_lead=lead, team_size="count(*)")
     outputs = filed.groupBy("team").agg(*named(team_families="count(DISTINCT family)"))
-    return members.join(teams.join(outputs, "team"), "team").selectExpr("node.*", "* EXCEPT (node, team)")
+    return join_on(teams, outputs, ["team"]).selectExpr("node.*", "* EXCEPT (node, team)")

@@ -168,7 +168,7 @@ def topic_evolution(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def stage_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each period's topics with their terms, size, predecessor and seed label, from the fit in `output` or a new one."""
+    """Each period's topics with terms, size, predecessor and seed label, from the fit in `output` or a new one."""
     is_fitted = output and SavedTable(spark, f"{output}/filing_topics").exists()
     assigned = load(spark, f"{output}/filing_topics") if is_fitted else topic_evolution(spark, data_dir, output)
     return topics.describe_topics(assigned, SEED_WORDS)

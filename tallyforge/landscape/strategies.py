@@ -72,7 +72,7 @@ def _matches(corpus: DataFrame, studies: Mapping[str, Strategy]) -> DataFrame:
 
 
 def merged_hits(corpus: DataFrame, studies: Mapping[str, Strategy]) -> DataFrame:
-    """Each application that some study finds, once. Its `hits` are those studies, each with the first matching family."""
+    """Each application that some study finds, once. Its `hits` are those studies, each with its first family."""
     return (
         _matches(corpus, studies)
         .selectExpr("*", "explode(studies) AS study")

@@ -24,8 +24,10 @@ STOP_WORDS = ("the", "of", "and", "to", "in", "for", "with", "is", "on")
 
 @dataclass(frozen=True)
 class TopicSettings:
-    """`stage_starts` are the years in which stages 2, 3, ... begin. All terms are hashed into the model's features,
-    of which there are a few per distinct term, up to `max_features`."""
+    """`stage_starts` are the years in which stages 2, 3, ... begin.
+
+    All terms are hashed into the model's features, of which there are a few per distinct term, up to `max_features`.
+    """
 
     stage_starts: Sequence[int] = (2010, 2018)
     topics: int = 8
@@ -47,9 +49,8 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
     stages = range(1, len(settings.stage_starts) + 2)
     fits = (partial(_with_shares, documents.where(f"stage = {stage}"), settings) for stage in stages)
     shared = union_all(concurrently(corpus.sparkSession, *fits))
-    assigned = shared.selectExpr(
-        "application_num", "stage", "int(array_position(shares, array_max(shares))) - 1 topic", "array_max(shares) weight"
-    )
+    strongest = named(topic="int(array_position(shares, array_max(shares))) - 1", weight="array_max(shares)")
+    assigned = shared.select("application_num", "stage", *strongest)
     topics = checkpoint(
         assigned.select("stage", "topic")
         .distinct()

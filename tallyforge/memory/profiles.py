@@ -41,7 +41,8 @@ def section_updates(updates: DataFrame) -> DataFrame:
 def update_profiles(updates: DataFrame, output: str) -> DataFrame:
     """Merge a queue of replies into the table `profiles` under `output`, and return it.
 
-    The highest `update_id` wins each section, so queues may come in any order or twice. Other sections stay as they are.
+    The highest `update_id` wins each section, so queues may come in any order or twice. Other sections stay as they
+    are.
     """
     saved, offered = SavedTable(updates.sparkSession, f"{output}/profiles", _KEY), section_updates(updates)
     if saved.exists():

@@ -65,7 +65,8 @@ def memory_learning_run(
     lines_per_part: int = transcripts.LINES_PER_PART,
 ) -> DataFrame:
     """Send every conversation through a model, validate the proposed facts and merge them into the saved memories."""
-    job, threads = Learning(spark, output or scratch_folder(spark, "learnt")), read_table(spark, data_dir, "threads_meta")
+    job = Learning(spark, output or scratch_folder(spark, "learnt"))
+    threads = read_table(spark, data_dir, "threads_meta")
     return job.run(_events(spark, data_dir), threads, _facts(spark, data_dir), model, lines_per_part)
 
 
@@ -74,7 +75,9 @@ def memory_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.transcript_lines(_events(spark, data_dir)).drop("length")
 
 
-def thread_transcripts(spark: SparkSession, data_dir: str, lines_per_part: int = transcripts.LINES_PER_PART) -> DataFrame:
+def thread_transcripts(
+    spark: SparkSession, data_dir: str, lines_per_part: int = transcripts.LINES_PER_PART
+) -> DataFrame:
     """Each thread's transcript as text, ready for a prompt; a long one continues in numbered parts."""
     return transcripts.thread_transcripts(_events(spark, data_dir), lines_per_part)
 

@@ -110,7 +110,8 @@ def refresh_usage_report(events: DataFrame, output: str, prices: Sequence[Price]
     """Take an instalment of the log into the per-run usage and the report under `output`; return the report.
 
     Each call and each run's first event is saved once, as its copy with the lowest seq, and the touched runs are summed
-    again from those rows. Instalments may therefore split a run, overlap, come in any order, or come again after a stop.
+    again from those rows. Instalments may therefore split a run, overlap, come in any order, or come again after a
+    stop.
     """
     spark, key = events.sparkSession, [*RUN, *CALL_KEY]
     saved, ledger = SavedTable(spark, f"{output}/ledger", key, bucket_by=RUN), checkpoint(_ledger(events))

@@ -78,7 +78,7 @@ def csv_columns(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def detect_format(opening: bytes | None) -> str:
-    """The one of the SEPARATORS that makes most of a file's first records as wide as its header, and then the widest."""
+    """Which of the SEPARATORS makes most of a file's first records as wide as its header; on a tie, the widest."""
     text = (opening or b"").decode("utf-8-sig", errors="replace")
 
     def evenness(name: str) -> tuple[float, int]:
@@ -131,7 +131,7 @@ def _plan_pieces(path: str, detect: bool, piece_bytes: int) -> list[tuple]:
 
 
 def _cut(lines: Iterator[bytes], separator: str, piece_bytes: int) -> tuple[str, bytes, list[tuple[int, int]]]:
-    """A file's digest and header, and the offsets at which pieces start and end, each with the data records before it."""
+    """A file's digest and header, and the offsets that bound its pieces, each with the data records before it."""
     closed_cell = rf'(?:"{_QUOTED_BODY}"|(?!"))[^{separator}]*+'
     ends_record = re.compile(f"{closed_cell}(?:{separator}{closed_cell})*+".encode()).fullmatch
     digest, header, cuts, offset, records, in_quotes = hashlib.sha256(), bytearray(), [(0, 0)], 0, 0, False

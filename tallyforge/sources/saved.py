@@ -183,9 +183,8 @@ class SavedTable:
         base = self._read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
         if not manifest["changes"]:
             return base
-        keys = manifest["keys"]
-        flagged = self._read(manifest["changes"], StructType(list(schema)).add("_present", "boolean").add("_age", "integer"))
-        changes = flagged.selectExpr(*keys, "struct(* EXCEPT (_age)) AS _row", "_age")
+        keys, flagged = manifest["keys"], StructType(list(schema)).add("_present", "boolean").add("_age", "integer")
+        changes = self._read(manifest["changes"], flagged).selectExpr(*keys, "struct(* EXCEPT (_age)) AS _row", "_age")
         latest = changes.groupBy(*keys).agg(F.expr("max_by(_row, struct(_age, _row._present)) AS _row"))
         untouched = join_on(base, changes.selectExpr(*keys), keys, "anti")
         return untouched.unionByName(latest.select("_row.*").where("_present").drop("_present"))

@@ -53,8 +53,8 @@ def file_tables(
 ) -> dict[str, DataFrame]:
     """Every CSV file and sheet among some files and folders as a typed table. No two names are equal in any case.
 
-    CSV files are reused from `cache` while they are unchanged. What cannot be loaded is counted in a warning, and listed
-    in the `problems` tables there. More than `max_tables` tables are an error.
+    CSV files are reused from `cache` while they are unchanged. What cannot be loaded is counted in a warning, and
+    listed in the `problems` tables there. More than `max_tables` tables are an error.
     """
     tables = {}
     for kind, folder in ((CsvUploads, f"{cache}/csv"), (WorkbookUploads, f"{cache}/workbooks")):
@@ -77,7 +77,7 @@ def file_tables(
 def query_files(
     spark: SparkSession, paths: Sequence[str], sql: str, cache: str, export_to: str | None = None, **options
 ) -> DataFrame:
-    """Run SQL on the `file_tables` of some files and folders, which takes the `options`; optionally export the result."""
+    """Run SQL on the `file_tables` of some paths, loaded with the `options`, and optionally export the result."""
     if export_to:
         check_export_path(export_to)
     result = run_sql(spark, file_tables(spark, paths, cache, **options), sql)

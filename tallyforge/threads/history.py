@@ -57,8 +57,8 @@ def visible_messages(events: DataFrame, runs: DataFrame, feedback_log: DataFrame
 
 def with_texts(messages: DataFrame, events: DataFrame) -> DataFrame:
     """Replace the `event_id` of some `visible_messages` by their `text`. Only their bodies are parsed."""
-    bodies = events.where(one_of("event_type", EVENT_TYPES.values()))
-    fetched = messages.drop("role").join(bodies.select("event_id", "event_type", "event_metadata", "content"), "event_id")
+    bodies = events.select("event_id", "event_type", "event_metadata", "content")
+    fetched = messages.drop("role").join(bodies.where(one_of("event_type", EVENT_TYPES.values())), "event_id")
     leading = ["thread_id", "seq", "run_id", "role"]
     return parse_messages(fetched).select(*leading, "text", *messages.drop("event_id", *leading).columns)
 

@@ -28,8 +28,9 @@ def _history(
     spark: SparkSession, data_dir: str, page: Callable[[DataFrame], DataFrame], threads: Sequence[str] | None = None
 ) -> DataFrame:
     chosen = "true" if threads is None else one_of("thread_id", threads)
-    events, *others = (read_table(spark, data_dir, name).where(chosen) for name in ("run_events", "runs", "feedback_log"))
-    return history.with_texts(page(history.visible_messages(events, *others)), events)
+    tables = ("run_events", "runs", "feedback_log")
+    events, runs, feedback_log = (read_table(spark, data_dir, table).where(chosen) for table in tables)
+    return history.with_texts(page(history.visible_messages(events, runs, feedback_log)), events)
 
 
 def thread_search(spark: SparkSession, data_dir: str, limit: int = 100, offset: int = 0) -> DataFrame:

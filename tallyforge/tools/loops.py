@@ -68,7 +68,8 @@ def _call_key(call: str) -> str:
     compared = f"if({one_of(name, WRITING_TOOLS)} OR size({salient}) = 0, {arguments}, {salient})"
     # A variant writes 1.0 as 1, so each value is followed by its type.
     typed = f"transform_values({compared}, (key, value) -> struct(value, {json.type_name('value')}))"
-    return f"struct({name} AS name, coalesce(if({name} = 'read_file', to_json({region}), to_json({typed})), '{{}}') AS key)"
+    key = f"if({name} = 'read_file', to_json({region}), to_json({typed}))"
+    return f"struct({name} AS name, coalesce({key}, '{{}}') AS key)"
 
 
 def signature(calls: str) -> str:

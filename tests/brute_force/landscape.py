@@ -169,7 +169,8 @@ def classification_backfill(data):
     def first_of(sources):
         return next(((min(filter(None, codes)), name) for name, codes in sources if any(codes)), (None, "missing"))
 
-    applications, families = grouped(data.patent_corpus, lambda row: row.application_num), grouped(data.patent_corpus, _family)
+    applications = grouped(data.patent_corpus, lambda row: row.application_num)
+    families = grouped(data.patent_corpus, _family)
     own = {number: first_of(own_codes(rows))[0] for number, rows in applications.items()}
     for number, rows in applications.items():
         inherited = [own[other.application_num] for row in rows for other in families[_family(row)]]
@@ -201,8 +202,9 @@ def patent_search_strategies(data):
 def patent_search_quality(data):
     hits = {*_families_by(data.patent_corpus, _studies)}
     hits |= {("fibre", number) for number, *_ in rows_of(data.sql(duckdb_sql.PATENT_SEARCH))}
-    known, labels = {row.application_num for row in data.patent_corpus}, data.relevance_labels
-    decided = [row for row in sorted(labels, key=lambda row: row.label_id) if None not in (row.application_num, row.relevant)]
+    known = {row.application_num for row in data.patent_corpus}
+    labels = sorted(data.relevance_labels, key=lambda row: row.label_id)
+    decided = [row for row in labels if None not in (row.application_num, row.relevant)]
     for study in ("fibre", "battery", "resin", "moulding"):
         verdicts = {row.application_num: row.relevant for row in decided if row.study == study}
         cells = Counter(((study, number) in hits, verdicts[number]) for number in verdicts.keys() & known)
@@ -233,8 +235,8 @@ def patent_risk_watch(data):
 
 def class_period_density(data):
     def cells_of(row):
-        day = read_date(row.application_date)
-        return itertools.product([*_subclasses(row), None], [day.year // 5 * 5, None]) if day and _subclasses(row) else ()
+        day, subclasses = read_date(row.application_date), _subclasses(row)
+        return itertools.product([*subclasses, None], [day.year // 5 * 5, None]) if day and subclasses else ()
 
     cells = _families_by(data.patent_corpus, cells_of)
     for subclass, period in itertools.product(*({cell[side] for cell in cells} - {None} for side in (0, 1))):
@@ -252,8 +254,9 @@ def regional_maintenance_years(data):
     for place, families in places.items():
         known = [max(years) for years in families.values() if years]
         summary = (statistics.mean(known), statistics.mean(years >= 10 for years in known)) if known else (None, None)
+        level = ("world", "country", "province", "city")[len(place)]
         for counted in Counter(max(years, default=None) for years in families.values()).items():
-            yield ("world", "country", "province", "city")[len(place)], *(*place, None, None, None)[:3], *counted, *summary
+            yield level, *(*place, None, None, None)[:3], *counted, *summary
 
 
 def origin_market_flows(data):
@@ -281,7 +284,7 @@ def applicant_rivals(data):
     norms = {owner: math.hypot(*counts.values()) for owner, counts in portfolios.items()}
     for owner, own in portfolios.items():
         candidates = [
-            (-round(sum(own[group] * other[group] for group in shared) / norms[owner] / norms[rival], 9), rival, len(shared))
+            (-round(sum(own[key] * other[key] for key in shared) / norms[owner] / norms[rival], 9), rival, len(shared))
             for rival, other in portfolios.items()
             if rival != owner and (shared := own.keys() & other.keys())
         ]
@@ -291,7 +294,9 @@ def applicant_rivals(data):
 
 def inventor_teams(data):
     resolve = _resolver(data)
-    filed = _families_by(data.patent_corpus, lambda row: itertools.product(_owners(row, resolve), entries(row.inventors, ";")))
+    filed = _families_by(
+        data.patent_corpus, lambda row: itertools.product(_owners(row, resolve), entries(row.inventors, ";"))
+    )
     teams = {member: frozenset([member]) for member in filed}
     for row in data.patent_corpus:
         for owner in _owners(row, resolve):

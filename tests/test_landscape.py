@@ -135,7 +135,8 @@ def test_the_rarest_of_very_many_terms_still_take_part(spark):
 
 
 def test_strategies_nest_and_their_hits_merge(spark):
-    rows = [{"application_num": "1", "title": "Seal", "inventors": "Ann Lo"}, {"application_num": "2", "ipc_codes": "F16J"}]
+    rows = [{"application_num": "1", "title": "Seal", "inventors": "Ann Lo"}]
+    rows += [{"application_num": "2", "ipc_codes": "F16J"}]
     studies = {"seals": keyword("SEAL") | code("F16"), "others": ~(inventor("lo") | applicant("acme"))}
     merged = merged_hits(frame(spark, "patent_corpus", rows * 2), studies).select("application_num", "hits.study")
     assert_same_rows(merged, [("1", ["seals"]), ("2", ["others", "seals"])])

@@ -138,7 +138,8 @@ def test_every_transcript_reaches_the_model(spark, odd):
 
 def test_learning_waits_for_a_failing_model_and_applies_nothing_twice(spark, data_folder, tmp_path):
     data = data_folder("sf0.001")
-    events, threads, facts = (read_table(spark, data.path, name) for name in ("run_events", "threads_meta", "memory_facts"))
+    tables = ("run_events", "threads_meta", "memory_facts")
+    events, threads, facts = (read_table(spark, data.path, table) for table in tables)
     job = Learning(spark, tmp_path)
     assert job.run(events, threads, facts, lambda _: 1 / 0, lines_per_part=3, attempts=1).count() == facts.count()
     assert_same_rows(load(spark, tmp_path / "problems").select("status").distinct(), [("failed",)])

@@ -91,13 +91,16 @@ def test_every_file_and_sheet_has_a_name_of_its_own_or_is_reported(spark, tmp_pa
 def test_separators_timestamps_and_workbook_dates_are_detected(spark, tmp_path):
     cells = '<c s="1"><v>46082</v></c><c s="2"><v>46082.75</v></c><c s="3"><v>2</v></c>'
     header = "".join(f'<c t="inlineStr"><is><t>{name}</t></is></c>' for name in ("day", "at", "span"))
-    formats = '<numFmt numFmtId="164" formatCode="d/m/yy h:mm"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    formats = '<numFmt numFmtId="164" formatCode="d/m/yy h:mm"/>'
+    formats += '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
     with zipfile.ZipFile(io.BytesIO(workbook({"Plan": f"<row>{header}</row><row>{cells}</row>"}))) as plain:
         parts = {name: plain.read(name) for name in plain.namelist()}
     listed = b'<Relationship Id="s" Target="styles.xml"/></Relationships>'
-    parts["xl/styles.xml"] = f"<styleSheet><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>".encode()
-    root = write_tree(tmp_path / "in", {"de.csv": "a, b;at\n1,5;2026-03-01 18:00:00\nx;\n", "tabs.csv": 'a\tb\n"x\ty"\t2\n'})
+    sheet = f"<styleSheet><numFmts>{formats}</numFmts><cellXfs>{styles}</cellXfs></styleSheet>"
+    parts["xl/styles.xml"] = sheet.encode()
+    texts = {"de.csv": "a, b;at\n1,5;2026-03-01 18:00:00\nx;\n", "tabs.csv": 'a\tb\n"x\ty"\t2\n'}
+    root = write_tree(tmp_path / "in", texts)
     with zipfile.ZipFile(root / "plan.xlsx", "w") as book:
         for name, content in parts.items():
             book.writestr(name, content.replace(b"</Relationships>", listed))
