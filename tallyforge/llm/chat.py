@@ -96,13 +96,14 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows (`conv_id`, `turn`, `role`, `text`) of all conversations.
 
-    Returns `conv_id`, `first_turn` (from 1), `text`, `rewrites_history` and `turns`. Each of the `turns` has its `role`,
-    the code point ranges [`start`, `stop`) and [`text_start`, `text_stop`), and `loss`, true where that text is learnt.
+    Returns `conv_id`, `first_turn` (from 1), `text`, `rewrites_history` and `turns`. Each of the `turns` has its
+    `role`, the code point ranges [`start`, `stop`) and [`text_start`, `text_stop`), and `loss`, true where that text is
+    learnt.
 
     A conversation is rendered in parts, one row for every `part_turns` turn numbers and never more rows than that, so
     that a long one is spread over tasks and its cost stays linear. Each part is rendered behind the two turns before
     it. In the order of `first_turn`, the parts therefore add up to the whole rendering for any template that keeps
-    history and looks no further back. The text is shuffled once.
+    history and looks no further back. Apart from those two turns, the text is shuffled once.
 
     Rows are ordered by turn, null last, then by role and text; repeated rows are all rendered. A null role or text is
     empty, a null `conv_id` is a conversation like any other, and other columns are ignored.

@@ -150,7 +150,7 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
 def _report(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     windows = checkpoint(_item_windows(benchmark, overlap))
     widths, longest = windows.selectExpr("collect_set(width)", "coalesce(max(size(words)), 1)").first()
-    tokens = windows.drop("item_id").distinct().selectExpr("words", "width", "posexplode(shingles) AS (offset, shingle)")
+    tokens = windows.drop("item_id").distinct().selectExpr("*", "posexplode(shingles) AS (offset, shingle)")
     counts = _corpus_counts(docs, widths, BloomFilter.of(windows.selectExpr("explode(shingles)")))
     prefixes = checkpoint(_prefixes(tokens, counts, overlap))
     probed = checkpoint(_probes(docs, widths, BloomFilter.of(prefixes.select("shingle")), longest - 1))

@@ -22,6 +22,7 @@ from tallyforge.plans.lineage import checkpoint
 
 _USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
+_FINGERPRINT = "struct(xxhash64(0, label, embedding), xxhash64(1, label, embedding))"
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -78,13 +79,13 @@ def _verify(family: CrossPolytope, cosine: float, tile: pa.RecordBatch) -> tuple
 
 
 def embedding_components(embeddings: DataFrame, cosine: float, recall: float = 0.999, seed: int = 0) -> DataFrame:
-    """One row per `vec_id`: `n_links`, `component_id` (the smallest id that its links reach) and `kept` (it is that id).
+    """One row per `vec_id`: `n_links`, `component_id` (the smallest id that it reaches) and `kept` (it is that id).
 
     Two vectors are linked if their `label` is equal and not null, and the cosine of their `embedding`, in double
-    precision, is at least `cosine`. No other pair is linked, and a pair right at the threshold is found with probability
-    `recall` at every size of the table. A vector that is null, zero, or has a null or non-finite component links with
-    nothing, nor do vectors of different lengths or with a null id. Rows that share an id are one vector, the greatest by
-    label and embedding. Other columns are ignored.
+    precision, is at least `cosine`. No other pair is linked, and a pair right at the threshold is found with
+    probability `recall` at every size of the table. A vector that is null, zero, or has a null or non-finite component
+    links with nothing, nor do vectors of different lengths or with a null id. Rows that share an id are one vector, the
+    greatest by label and embedding. Other columns are ignored.
     """
     if not (0 < cosine <= 1 and 0 < recall < 1):
         raise ValueError("cosine must be above 0 and at most 1, and recall between 0 and 1")
@@ -92,7 +93,7 @@ def embedding_components(embeddings: DataFrame, cosine: float, recall: float = 0
         embeddings.groupBy(*named(vec_id="bigint(vec_id)"))
         .agg(*named(row="max(struct(label, embedding))"))
         .select("vec_id", "row.*")
-        .selectExpr("*", f"if({_USABLE}, struct(xxhash64(0, label, embedding), xxhash64(1, label, embedding)), NULL) twin")
+        .selectExpr("*", f"if({_USABLE}, {_FINGERPRINT}, NULL) AS twin")
     )
     nodes = checkpoint(
         vectors.where("twin IS NOT NULL AND vec_id IS NOT NULL")

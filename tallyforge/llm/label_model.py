@@ -49,7 +49,8 @@ def sigmoid(odds: np.ndarray) -> np.ndarray:
 
 def _spanning_parents(information: np.ndarray, least: float) -> np.ndarray:
     """Prim's maximum spanning forest over the edges above `least`."""
-    parents, best, waiting = np.full(len(information), -1), np.full(len(information), least), set(range(len(information)))
+    count = len(information)
+    parents, best, waiting = np.full(count, -1), np.full(count, least), set(range(count))
     while waiting:
         waiting.remove(joined := max(sorted(waiting), key=best.__getitem__))
         for voter in waiting:

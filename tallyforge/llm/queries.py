@@ -2,56 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyforge.llm import decontamination, mixing, token_counts, token_files, toxicity, url_filter
+from tallyforge.llm import chat, decontamination, mixing, recipe, token_counts, toxicity, url_filter
 from tallyforge.llm.embedding_duplicates import embedding_components
 from tallyforge.llm.encoding import tokenizer_file
 from tallyforge.llm.line_dedup import remove_repeated_lines
 from tallyforge.llm.near_duplicates import duplicate_classes
-from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.tables import read_table
 
-ID_VOCABULARY, END_ID = "word_bpe_49k.json", 2
-PIECE_VOCABULARY = "piece_bpe_32k.model"
-# A quarter of the hand labels is never learnt from, so that it can measure the classifier.
-HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
-TOXIC_FROM = 0.3
-NEAR_COSINE = 0.93
-TRAINING_MIX = mixing.Mix(weights=(5, 2, 1), total_share=1.5, max_copies=2)
-SITE_RULES = (
-    url_filter.SiteRule("allow", "org"),
-    url_filter.SiteRule("block", "example.org", "/es/"),
-    url_filter.SiteRule("block", "example.org", "/en/1"),
-    url_filter.SiteRule("allow", "com", "/fr/"),
-    url_filter.SiteRule("block", "com", "/de/"),
-)
-
-
-def export_token_ids(docs: DataFrame, output: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token files and list what they hold: `doc_id`, `start`, `n_tokens` and `ids_crc32` for each row."""
-    output = output or scratch_folder(docs.sparkSession, "tokens")
-    token_files.write_token_files(docs, output, tokenizer_file(ID_VOCABULARY, tokenizer_dir), END_ID)
-    written = token_files.read_token_files(docs.sparkSession, output)
-    return written.select("doc_id", "start", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32"))
-
-
-def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """Train on these documents and on the folder's hand labels that are not held out."""
-    return toxicity.train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(f"NOT ({HELD_OUT})"))
-
 
 def token_id_files(
     spark: SparkSession, data_dir: str, output: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Write all documents as ORC token files, and read back each one's place, length and checksum."""
-    return export_token_ids(read_table(spark, data_dir, "documents"), output, tokenizer_dir)
+    return recipe.export_token_ids(read_table(spark, data_dir, "documents"), output, tokenizer_dir)
 
 
 def word_piece_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the words, greedy word pieces and unknown words of every document."""
-    vocabulary = token_counts.load_vocabulary(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
+    vocabulary = token_counts.load_vocabulary(tokenizer_file(recipe.PIECE_VOCABULARY, tokenizer_dir))
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), vocabulary)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation with the default template, with the span and loss mask of each turn."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the runs of lines that came earlier in the corpus."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -60,8 +36,8 @@ def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, and mark those whose hand label is held out."""
     docs = read_table(spark, data_dir, "documents")
-    scores = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir), TOXIC_FROM)
-    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+    scores = toxicity.score_toxicity(docs, recipe.toxicity_model(docs, data_dir), recipe.TOXIC_FROM)
+    return scores.selectExpr("doc_id", f"{recipe.HELD_OUT} AS held_out", "score", "predicted")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +47,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide how often the training mix takes each document."""
-    return mixing.plan_mix(read_table(spark, data_dir, "documents"), TRAINING_MIX)
+    return mixing.plan_mix(read_table(spark, data_dir, "documents"), recipe.TRAINING_MIX)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +65,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every embedding in its group of near copies with the same label."""
-    return embedding_components(read_table(spark, data_dir, "embeddings"), NEAR_COSINE)
+    return embedding_components(read_table(spark, data_dir, "embeddings"), recipe.NEAR_COSINE)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the site rules and the spam vocabulary."""
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), SITE_RULES)
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), recipe.SITE_RULES)

@@ -41,7 +41,9 @@ def load_vocabulary(path: str) -> Vocabulary:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         special = (model.is_control, model.is_unknown, model.is_byte)
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not any(kind(i) for kind in special)]
-        return Vocabulary([p[1:] for p in pieces if p.startswith("▁")], [p for p in pieces if not p.startswith("▁")])
+        # Such a model can open a word with any single character, behind a piece that is only the mark.
+        starts = [piece.removeprefix("▁") for piece in pieces if piece.startswith("▁") or len(piece) == 1]
+        return Vocabulary(starts, [piece for piece in pieces if not piece.startswith("▁")])
     content, mark = Path(path).read_text(encoding="utf-8"), "##"
     if path.endswith(".json"):
         model = json.loads(content)["model"]

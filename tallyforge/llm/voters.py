@@ -1,4 +1,4 @@
-"""Cheap, fallible rules that each call a text toxic or stay silent: word lists, patterns, and lists mined from labels."""
+"""Cheap, fallible rules that call a text toxic or stay silent: word lists, patterns and lists mined from labels."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,8 +16,10 @@ MAX_VOTERS = 20
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes for a text in which the emphasis on its `terms` adds up to more than `min_emphasis`, or that matches
-    `pattern`, which is in RE2 syntax and so takes linear time."""
+    """Votes for a text whose emphasis on the `terms` adds up to more than `min_emphasis`, or that matches `pattern`.
+
+    Patterns are in RE2 syntax, and so take linear time.
+    """
 
     name: str
     terms: Sequence[str] = ()
@@ -31,7 +33,9 @@ ENGLISH_VOTERS = (
     Voter("ridicule", "buffoon clown clowns jerk loser losers pathetic".split()),
     Voter("contempt", "disgusting filth lowlife scum scumbag subhuman trash vermin vile worthless".split()),
     Voter("profanity", "asshole assholes bastard bastards bitch* bullshit dickhead fuck* shit shitty".split()),
-    Voter("name_calling", pattern=r"(?i)\byou('re| are)? (such |so |an? )*(idiot|moron|fool|loser|stupid|useless|ugly)\b"),
+    Voter(
+        "name_calling", pattern=r"(?i)\byou('re| are)? (such |so |an? )*(idiot|moron|fool|loser|stupid|useless|ugly)\b"
+    ),
     Voter("dismissal", pattern=r"(?i)\b(shut up|get lost|go to hell|drop dead|screw you|nobody (likes|wants) you)\b"),
     Voter("threat", pattern=r"(?i)\b((i|we)('ll| will)|going to|gonna) (kill|hurt|beat) you\b|\bkill yourself\b"),
     Voter("masked_profanity", pattern=r"(?i)\b(f[*#@]+c?k|sh[*#!1]t|b[*#!1]tch|a[*$]{2}hole)"),
@@ -59,8 +63,8 @@ def votes(voters: Sequence[Voter]) -> Column:
 def mine_lexicon(matrix: TermMatrix, false_alarm_cost: float = 2.0, min_gain: float = 1.2) -> list[str]:
     """A short list of terms that is prominent in the toxic texts of a labelled sample, and not in the others.
 
-    Terms are added greedily while one wins more than `min_gain` toxic texts, after the cost of the clean ones. Those that
-    later terms make redundant, such as the other words of a much copied text, are then dropped again.
+    Terms are added greedily while one wins more than `min_gain` toxic texts, after the cost of the clean ones. Those
+    that later terms make redundant, such as the other words of a much copied text, are then dropped again.
     """
     worth = matrix.targets - false_alarm_cost * (1 - matrix.targets)
     cover, chosen, candidates = np.zeros(len(worth)), [], list(matrix.columns)

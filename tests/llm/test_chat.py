@@ -25,7 +25,8 @@ def digests(rows):
     for conv_id, group in groupby(ordered, lambda row: row[0]):
         turns = [(role or "", text or "") for _, _, role, text in group]
         learnt = "".join(text for role, text in turns if role == "assistant")
-        whole, masked = (hashlib.sha256(t.encode()).hexdigest() for t in ("".join(f"{r}\n{t}\n" for r, t in turns), learnt))
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        whole, masked = (hashlib.sha256(text.encode()).hexdigest() for text in (listed, learnt))
         yield conv_id, len(turns), whole, len(learnt), masked, len(chat.marked_turns(turns))
 
 

@@ -33,8 +33,9 @@ def test_suffixes_are_sorted_and_their_common_prefixes_exact(spark):
     chooser = random.Random(1)
     sequences = [chooser.choices(range(3), k=chooser.randint(1, 14)) for _ in range(40)]
     sequences += [[0] * 13, [0, 1] * 6, *sequences[:5]]
-    rows = [((doc, 0), pos, 0, len(values), value) for doc, values in enumerate(sequences) for pos, value in enumerate(values)]
-    elements = spark.createDataFrame(rows, "doc STRUCT<id: LONG, version: LONG>, pos INT, start INT, stop INT, value INT")
+    rows = [((doc, 0), pos, 0, len(own), value) for doc, own in enumerate(sequences) for pos, value in enumerate(own)]
+    schema = "doc STRUCT<id: LONG, version: LONG>, pos INT, start INT, stop INT, value INT"
+    elements = spark.createDataFrame(rows, schema)
     ordered = sorted((sequences[doc][pos:], doc, pos) for (doc, _), pos, *_ in rows)
     expected = [(d, p, slot, shared(s, ordered[slot - 1][0]) if slot else 0) for slot, (s, d, p) in enumerate(ordered)]
     found = suffix_array.common_prefixes(suffix_array.sort_suffixes(elements))

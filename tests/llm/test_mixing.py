@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tallyforge.llm import mixing, queries
+from tallyforge.llm import mixing, queries, recipe
 from tallyforge.llm import rows as narrow_rows
 from tallyforge.llm.mixing import Mix, mix_documents, plan_mix
 from tests.llm.corpora import documents, given_folder, given_rows, odd_documents
@@ -51,11 +51,13 @@ def assert_balanced(plan, rows, mix):
 
 def test_the_training_mix_of_the_given_documents(spark):
     result = queries.source_mix(spark, given_folder())
-    assert result.schema[:5].simpleString() == "struct<doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint>"
+    leading = result.schema[:5].simpleString()
+    assert leading == "struct<doc_id:bigint,size:bigint,source_size:bigint,target:double,taken:bigint>"
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
     rows = [(row["doc_id"], row["text"], row["source"]) for row in given_rows("documents")]
-    assert_balanced(result.collect(), rows, queries.TRAINING_MIX)
-    assert all(abs(taken / target - 1) < 0.02 for _, target, taken in result.groupBy("source", "target").sum("taken").collect())
+    assert_balanced(result.collect(), rows, recipe.TRAINING_MIX)
+    sources = result.groupBy("source", "target").sum("taken").collect()
+    assert all(abs(taken / target - 1) < 0.02 for _, target, taken in sources)
 
 
 def test_odd_rows_and_a_hot_cell_with_and_without_broadcasts(spark, monkeypatch):
@@ -75,6 +77,6 @@ def test_odd_rows_and_a_hot_cell_with_and_without_broadcasts(spark, monkeypatch)
 
 
 def test_no_rows_and_bad_settings(spark):
-    assert mix_documents(documents(spark, []), queries.TRAINING_MIX).isEmpty()
+    assert mix_documents(documents(spark, []), recipe.TRAINING_MIX).isEmpty()
     with pytest.raises(ValueError):
         Mix([1, -1])

@@ -14,7 +14,7 @@ from pyarrow import orc
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
-from tallyforge.llm import encoding, queries, words
+from tallyforge.llm import encoding, queries, recipe, words
 from tallyforge.llm.encoding import WordEncoder, load_encoder, read_definition, tokenizer_file
 from tallyforge.llm.token_counts import WORD_PATTERN, PieceCounter, Vocabulary, count_tokens, load_vocabulary
 from tallyforge.llm.token_files import Layout, read_token_files, write_token_files
@@ -29,7 +29,7 @@ def encoders(name: str):
     return load_encoder(read_definition(tokenizer_file(name))), Tokenizer.from_file(tokenizer_file(name))
 
 
-def ids_of(text: str | None, name: str = queries.ID_VOCABULARY) -> list[int]:
+def ids_of(text: str | None, name: str = recipe.ID_VOCABULARY) -> list[int]:
     return encoders(name)[1].encode(text or "", add_special_tokens=False).ids
 
 
@@ -55,7 +55,7 @@ def test_slices_hold_every_text_once(monkeypatch):
     assert len(cut) > 2 and sum(cut, []) == texts
 
 
-@pytest.mark.parametrize("name", [queries.ID_VOCABULARY, "byte_bpe_50k.json"])
+@pytest.mark.parametrize("name", [recipe.ID_VOCABULARY, "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(TRICKY | st.text(), min_size=1))
 def test_the_encoder_equals_the_tokenizer(name, texts):
@@ -65,7 +65,7 @@ def test_the_encoder_equals_the_tokenizer(name, texts):
 def test_words_are_remembered_only_where_that_is_right_and_only_so_many(monkeypatch):
     assert not isinstance(encoders("byte_bpe_50k.json")[0], WordEncoder)
     monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 50)
-    encoder = encoders(queries.ID_VOCABULARY)[0]
+    encoder = encoders(recipe.ID_VOCABULARY)[0]
     assert isinstance(encoder, WordEncoder)
     for text in (prose(seed % 3, 40) for seed in range(8)):
         assert encoder(pa.array([text])).to_pylist() == [ids_of(text)]
@@ -73,7 +73,7 @@ def test_words_are_remembered_only_where_that_is_right_and_only_so_many(monkeypa
 
 @pytest.mark.parametrize("rows", [[], [(-5, "first"), *odd_documents(10**15)]], ids=["empty", "odd"])
 def test_token_files_round_trip(spark, rows):
-    assert_same_rows(queries.export_token_ids(documents(spark, rows)), listing(rows))
+    assert_same_rows(recipe.export_token_ids(documents(spark, rows)), listing(rows))
 
 
 def test_token_files_of_the_given_documents(spark):
@@ -86,7 +86,7 @@ def test_token_files_of_the_given_documents(spark):
 def test_files_are_ordered_striped_and_pruned_by_id(spark, tmp_path):
     rows, path = [(2 * number, prose(number, 30)) for number in range(8000)], tmp_path / "tokens"
     layout = Layout(shards=2, stripe_bytes=1 << 18, bloom_false_positives=0.0001)
-    write_token_files(documents(spark, rows), str(path), tokenizer_file(queries.ID_VOCABULARY), 2, layout)
+    write_token_files(documents(spark, rows), str(path), tokenizer_file(recipe.ID_VOCABULARY), 2, layout)
     files = [orc.ORCFile(file) for file in sorted(path.glob("part-*"))]
     assert len(files) == 2 and all(file.nstripes > 1 and file.row_index_stride == 1000 for file in files)
     assert [doc_id for file in files for doc_id in file.read()["doc_id"].to_pylist()] == [row[0] for row in rows]
@@ -125,7 +125,7 @@ def test_a_long_near_miss_takes_linear_time():
 
 
 def test_piece_counts_of_documents(spark):
-    vocabulary = load_vocabulary(tokenizer_file(queries.PIECE_VOCABULARY))
+    vocabulary = load_vocabulary(tokenizer_file(recipe.PIECE_VOCABULARY))
     rows = [(row["doc_id"], row["text"]) for row in given_rows("documents", "sf0.001")] + odd_documents(1000)
     count = cache(word_piece(vocabulary))
     counts = [(doc_id, list(map(count, regex.findall(WORD_PATTERN, text or "")))) for doc_id, text in rows]
@@ -140,4 +140,4 @@ def test_vocabulary_files(tmp_path):
     for name in ("pieces.txt", "pieces.json"):
         assert PieceCounter(load_vocabulary(str(tmp_path / name))).count("unaffable") == 3
     with pytest.raises(ValueError, match="does not mark"):
-        load_vocabulary(tokenizer_file(queries.ID_VOCABULARY))
+        load_vocabulary(tokenizer_file(recipe.ID_VOCABULARY))

@@ -49,7 +49,7 @@ def test_held_out_accuracy(spark):
 
 def test_the_classifier_learns_words_that_no_voter_knows(spark):
     clean = [(number, prose(number, 40)) for number in range(400)] + odd_documents(1000)
-    rude = [(500 + n, f"{prose(500 + n, 30)} stupid {('loser', 'scum')[n % 2]} zorblat zorblat zorblat") for n in range(60)]
+    rude = [(500 + n, f"{prose(500 + n, 30)} stupid {('loser', 'scum')[n % 2]}" + " zorblat" * 3) for n in range(60)]
     model = train_toxicity(documents(spark, [*clean, *rude]), training=Training(max_examples=300))
     docs = documents(spark, [*clean, *rude, (600, f"{prose(600, 30)} zorblat zorblat zorblat")])
     kept = drop_toxic(docs, model, 0.3)

@@ -1,9 +1,10 @@
 """Site rules and the URL vocabulary, on addresses that are made up for the tests."""
 
 import re
+import runpy
 from urllib.parse import unquote
 
-from tallyforge.llm import queries
+from tallyforge.llm import queries, recipe
 from tallyforge.llm.url_filter import SPAM_VOCABULARY, SiteRule, UrlVocabulary, judge_urls
 from tests.llm.corpora import given_folder, given_rows
 from tests.support.compare import assert_same_rows
@@ -34,7 +35,7 @@ def pages(spark, urls):
 
 def test_hosts_rules_and_word_boundaries(spark):
     frame = pages(spark, [url for url, *_ in CASES])
-    judged = judge_urls(frame.union(frame), queries.SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+    judged = judge_urls(frame.union(frame), recipe.SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
     assert_same_rows(judged, [(number, *expected) for number, (_, *expected) in enumerate(CASES)] * 2)
 
 
@@ -50,3 +51,9 @@ def test_no_pages_no_terms_and_rules_that_disagree(spark):
     rules = [SiteRule("allow", "a.net"), SiteRule("block", "a.net")]
     judged = judge_urls(pages(spark, ["http://a.net/", "http://porn.net/"]), rules, UrlVocabulary([], {}))
     assert_same_rows(judged.select("page_id", "verdict"), [(0, "block"), (1, "allow")])
+
+
+def test_the_command_line(spark, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["tallyforge.llm", "url_verdicts", given_folder("sf0.001"), "--show", "50"])
+    runpy.run_module("tallyforge.llm", run_name="__main__")
+    assert "block" in capsys.readouterr().out
