@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyforge.llm.decontamination import drop_contaminated
 from tallyforge.llm.mixing import mix_documents
 from tallyforge.llm.near_duplicates import drop_near_duplicates
-from tallyforge.llm.queries import TOXIC_FROM, TRAINING_MIX, export_token_ids, toxicity_model
+from tallyforge.llm.recipe import TOXIC_FROM, TRAINING_MIX, export_token_ids, toxicity_model
 from tallyforge.llm.toxicity import drop_toxic
 from tallyforge.plans.lineage import scratch_folder
 from tallyforge.sources.tables import read_table
