@@ -21,15 +21,17 @@ def compare_in_tiles(
     columns: Sequence[str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """Let every leading member of a bucket meet every member, exactly once, in a call of `compare`.
+    """Let every leading member of a bucket meet every following one, exactly once, in a call of `compare`.
 
-    `members` are narrow rows (`bucket`, `node`, `leads`). Buckets with nothing to compare are dropped before the rest
-    fetch their `payloads` by node. A large bucket becomes a grid of tiles, with about TILE_ROWS leaders on one side and
-    as many members on the other, which go to different tasks. `compare` gets the rows of one tile, marked `on_left` and
-    `on_right` and equal in the whole-number columns `within`, and returns one array of whole numbers for each of
-    `columns`. Pairs exist only inside that call, never as rows.
+    `members` are narrow rows (`bucket`, `node`, `leads`), and all follow unless they have a column `follows`. Buckets
+    with nothing to compare are dropped before the rest fetch their `payloads` by node. A large bucket becomes a grid of
+    tiles, with about TILE_ROWS leaders on one side and as many followers on the other, which go to different tasks.
+    `compare` gets the rows of one tile, marked `on_left` and `on_right` and equal in the whole-number columns `within`,
+    and returns one array of whole numbers for each of `columns`. Pairs exist only inside that call, never as rows.
     """
     keys = ["bucket", "tile", *within]
+    if "follows" not in members.columns:
+        members = members.selectExpr("*", "true AS follows")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
         for batch in batches:
@@ -45,21 +47,21 @@ def compare_in_tiles(
 
     grids = (
         members.groupBy("bucket")
-        .agg(*named(leaders="count_if(leads)", rows="count(*)"))
-        .where("leaders > 0 AND rows > 1")
-        .selectExpr("bucket", f"ceil(leaders / {TILE_ROWS}) AS height", f"ceil(rows / {TILE_ROWS}) AS width")
+        .agg(*named(leaders="count_if(leads)", followers="count_if(follows)", rows="count(*)"))
+        .where("leaders > 0 AND followers > 0 AND rows > 1")
+        .selectExpr("bucket", f"ceil(leaders / {TILE_ROWS}) AS height", f"ceil(followers / {TILE_ROWS}) AS width")
     )
     line, column = "pmod(xxhash64(0, node), height)", "pmod(xxhash64(1, node), width)"
-    tiles = f"""array_union(sequence({column}, height * width - 1, width),
+    tiles = f"""array_union(if(follows, sequence({column}, height * width - 1, width), array()),
         if(leads, sequence({line} * width, {line} * width + width - 1), array()))"""
     return (
         join_on(members, grids, ["bucket"])
         .join(payloads, "node")
         .selectExpr("*", f"explode({tiles}) AS tile")
         .selectExpr(
-            "* EXCEPT (leads, height, width)",
+            "* EXCEPT (leads, follows, height, width)",
             f"leads AND tile DIV width = {line} AS on_left",
-            f"tile % width = {column} AS on_right",
+            f"follows AND tile % width = {column} AS on_right",
         )
         .repartition(*keys)
         .sortWithinPartitions(*keys)
