@@ -10,7 +10,7 @@ from tallyforge.functions.values import finite
 from tallyforge.operators.joins import join_on
 from tallyforge.operators.quantiles import exact_quantiles, magnitude_bin
 from tallyforge.operators.ranking import top_k
-from tallyforge.operators.reshape import melt
+from tallyforge.operators.reshape import melt, union_all
 from tallyforge.plans.sharing import bind, fork
 
 QUARTILES = {"q25": 25, "median": 50, "q75": 75}
@@ -53,45 +53,54 @@ def inspect_columns(df: DataFrame) -> DataFrame:
 def summarize_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles; NaN and infinity count as null.
 
-    Exact quartiles would normally shuffle every distinct value. Here a first pass counts coarse bins and finds the
-    few that hold a quartile; the second keeps the values of those and reduces every other bin to a single count.
+    Exact quartiles would normally shuffle every distinct value. Here a first pass takes the moments of coarse bins and
+    finds the few that hold a quartile; the second keeps the values of those and reduces every other bin to a single
+    count.
     """
     numbers, names = _finite_columns(df, columns)
     # Column and bin are packed into one number, the cheapest key to hash for every value of the table.
     values = numbers.selectExpr(f"posexplode(array({', '.join(names.values())})) AS (index, value)")
-    binned = values.where("value IS NOT NULL").selectExpr(
-        "value", f"{magnitude_bin('value', _COARSE_RESOLUTION)} * {len(names)} + index AS bin"
+    binned = values.selectExpr(
+        "value", f"coalesce({magnitude_bin('value', _COARSE_RESOLUTION)}, 0) * {len(names)} + index AS bin"
     )
+    column_name = f"{literal(list(names))}[int(pmod(bin, {len(names)}))]"
     in_column = f"PARTITION BY pmod(bin, {len(names)})"
     holds_quartile = any_of(
         f"{percent} * (n - 1) BETWEEN 100 * (through - weight - 1) AND 100 * through" for percent in QUARTILES.values()
     )
+    moments = named(rows="count(*)", low="min(value)", mean="avg(value)", variance="var_pop(value)")
     bins = fork(
         binned.groupBy("bin")
-        .agg(*named(value="max(value)", weight="count(*)"))
+        .agg(*named(value="max(value)", weight="count(value)"), *moments)
         .selectExpr(
             "*", f"sum(weight) OVER ({in_column} ORDER BY bin) AS through", f"sum(weight) OVER ({in_column}) AS n"
         )
+        .selectExpr("*", f"sum(try_divide(weight, n) * mean) OVER ({in_column}) AS overall")
     )
-    # At most three bins touch each quartile of each column.
+    # At most four bins touch each quartile of each column.
     inside = binned.join(F.broadcast(bins.where(holds_quartile).selectExpr("bin")), "bin", "semi")
     narrowed = (
         inside.selectExpr("bin", "value", "1L AS weight")
         .union(bins.where(f"NOT {holds_quartile}").selectExpr("bin", "value", "weight"))
-        .selectExpr(f"{literal(list(names))}[int(pmod(bin, {len(names)}))] AS column_name", "value", "weight")
+        .selectExpr(f"{column_name} AS column_name", "value", "weight")
     )
     quartiles = exact_quantiles(narrowed, ["column_name"], list(QUARTILES.values()), "weight", _FINE_RESOLUTION)
-    moments = _per_column(
-        numbers,
-        names,
-        value_count="count({})",
-        null_count="count(*) - count({})",
-        mean="avg({})",
-        stddev="stddev_samp({})",
-        min_value="min({})",
-        max_value="max({})",
+    every_column = df.sparkSession.range(len(names)).selectExpr("id AS bin", "0L AS rows", "0L AS weight")
+    described = (
+        union_all([bins, every_column])
+        .groupBy(*named(column_name=column_name))
+        .agg(
+            *named(
+                value_count="sum(weight)",
+                null_count="sum(rows - weight)",
+                mean="max(overall)",
+                stddev="sqrt(try_divide(sum(weight * (variance + pow(mean - overall, 2))), sum(weight) - 1))",
+                min_value="min(low)",
+                max_value="max(value)",
+            )
+        )
     )
-    return moments.join(quartiles.selectExpr("column_name", "quantiles"), "column_name", "left").selectExpr(
+    return described.join(quartiles.selectExpr("column_name", "quantiles"), "column_name", "left").selectExpr(
         "* EXCEPT (max_value, quantiles)", *_QUARTILE_COLUMNS, "max_value"
     )
 
