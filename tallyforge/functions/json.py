@@ -8,6 +8,9 @@ import uuid
 
 from tallyforge.functions.expressions import literal
 
+# Spark's parser refuses a document that holds a longer string.
+MAX_STRING_CHARS = 20_000_000
+
 # No text can hold this number on purpose.
 _END_MARK = uuid.uuid4().int >> 66
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tallyforge.functions import json
-from tallyforge.functions.expressions import first_label, one_of
+from tallyforge.functions.expressions import first_label, named, one_of
 from tallyforge.functions.text import contains_any, first_non_empty
 from tallyforge.plans.sharing import bind
 
@@ -79,6 +79,23 @@ def parse_messages(events: DataFrame, *roles: str) -> DataFrame:
     )
 
 
+def parse_failures(events: DataFrame) -> DataFrame:
+    """Per event type, the events whose metadata, or whose content that is flagged as JSON, cannot be read.
+
+    `oversized` counts the unreadable contents that are long enough to be valid JSON that Spark's parser refuses.
+    """
+    flagged = json.is_true("meta", "$.content_is_json")
+    checked = bind(events, meta=json.parse("event_metadata"), broken=f"{flagged} AND {json.parse('content')} IS NULL")
+    return checked.groupBy("event_type").agg(
+        *named(
+            events="count(*)",
+            broken_metadata="count_if(meta IS NULL)",
+            broken_content="count_if(broken)",
+            oversized=f"count_if(broken AND length(content) > {json.MAX_STRING_CHARS})",
+        )
+    )
+
+
 def dialogue(events: DataFrame, *roles: str) -> DataFrame:
     """The messages of the lead agent's conversation. Its AI messages are called steps."""
     return parse_messages(events, *roles).where("caller = 'lead_agent'")

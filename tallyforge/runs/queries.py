@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyforge.plans.lineage import scratch_folder
-from tallyforge.runs import feedback, health, metering, pricing, reports, retention
+from tallyforge.runs import feedback, health, messages, metering, pricing, reports, retention
 from tallyforge.sources.arrivals import new_rows
 from tallyforge.sources.tables import read_table, spread_out, table_path
 
@@ -23,6 +23,11 @@ def event_usage_report(
         return metering.refresh_usage_report(spread_out(events), output, prices)
 
 
+def event_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events whose JSON cannot be read, and which all other jobs therefore see without fields."""
+    return messages.parse_failures(read_table(spark, data_dir, "run_events", spread=True))
+
+
 def run_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll each run's events up into the counters and message excerpts of its saved run record."""
     events = read_table(spark, data_dir, "run_events", spread=True)

@@ -4,7 +4,7 @@ from collections import Counter
 
 from tallyforge.runs import duckdb_sql
 from tests.brute_force import tools
-from tests.brute_force.reading import get, grouped, messages, trim
+from tests.brute_force.reading import get, grouped, load, messages, trim
 from tests.support.compare import rows_of
 
 RATES = {"heron-large": (8, 32, 0.8), "big": (8, 32, 0.8), "tern-pro": (3, 15, 0.3), "heron-mini": (1, 4, 1)}
@@ -75,3 +75,13 @@ def agent_health_report(data):
         data.runs, lambda run: (run.assistant_id, run.model_name and run.model_name.lower())
     ).items():
         yield *key, *map(sum, zip(*map(measures, runs)))
+
+
+def event_parse_failures(data):
+    def is_broken(text):
+        return load(text) is None and text.strip() != "null"
+
+    for event_type, events in grouped(data.run_events, lambda event: event.event_type).items():
+        flagged = [event.content for event in events if get(load(event.event_metadata), "content_is_json", bool)]
+        broken = [len(content) > 20_000_000 for content in flagged if is_broken(content)]
+        yield event_type, len(events), sum(is_broken(e.event_metadata) for e in events), len(broken), sum(broken)
