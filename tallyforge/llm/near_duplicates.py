@@ -7,7 +7,9 @@ once its two ends are connected, and that keeps a large group linear:
 1. A node skips its largest buckets, as many as still leaves every candidate pair a bucket in common. Passages that
    many unrelated documents share thus make no work.
 2. Every member of a bucket is aligned with the bucket's most central member.
-3. Where a bucket still holds several components, their members are compared by small bitmaps, which give a lower
+3. Where that leaves a crowd, as pages from one template do, k-mers are counted, and a member goes if it has too many
+   of its own to be near any other.
+4. Where a bucket still holds several components, their members are compared by small bitmaps, which give a lower
    bound on the gaps. The closest pairs are aligned first, and more in each round, until no pair is left undecided.
 """
 
@@ -18,14 +20,18 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyforge.functions.expressions import named, quoted
+from tallyforge.functions.expressions import literal, named, quoted
 from tallyforge.llm.order_minhash import OrderMinHash, parity_bitmap
 from tallyforge.llm.rows import lookup_side, matching
 from tallyforge.llm.words import folded_words, per_text
 from tallyforge.operators.buckets import compare_in_tiles, tile_sides
 from tallyforge.operators.graphs import connected_components
-from tallyforge.plans.lineage import checkpoint, save_and_count
+from tallyforge.operators.joins import with_group_totals
+from tallyforge.plans.lineage import checkpoint, checkpoint_and_count, save_and_count
+
+CROWD_LEADERS = 256
 
 _FIRST_BREADTH, _BREADTH_GROWTH = 8, 16
 
@@ -94,7 +100,7 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, scheme: OrderMinHash) -> Da
 
 
 def _closest_pairs(scheme: OrderMinHash, breadth: int, tile: pa.RecordBatch) -> np.ndarray:
-    """For each left row, up to `breadth` rows of other components that its bitmap admits, and whether there are more."""
+    """For each left row, up to `breadth` rows of other components that its bitmap admits, and if there are more."""
     nodes, components, lengths = (tile[name].to_numpy() for name in ("node", "component", "length"))
     bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in tile["bitmap"].to_pylist()]
     sizes, (left, right), pairs = np.array(list(map(len, bitmaps))), tile_sides(tile), []
@@ -131,6 +137,46 @@ def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(mixed, "bucket").selectExpr(*placed.columns, "component != main AS leads")
 
 
+def _limits(texts: DataFrame, scheme: OrderMinHash) -> DataFrame:
+    """What the k-mers that no other of these texts has leave possible for each `node`, since they are certain gaps.
+
+    Two nodes can be near only if their `slack` adds up to 0 or more, and neither's `length` exceeds the other's
+    `reach`.
+    """
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def kmers(sequences: pa.Array) -> pa.Array:
+        hashed = (scheme.kmers(np.frombuffer(words, np.uint32)).view(np.int64) for words in sequences.to_pylist())
+        return pa.array(list(hashed), pa.list_(pa.int64()))
+
+    texts = texts.selectExpr("*", "xxhash64(node, words) AS text")
+    own = (
+        texts.select("text", F.explode(kmers("words")).alias("kmer"))
+        .groupBy("kmer")
+        .agg(*named(text="min(text)", alone="min(text) = max(text)", uses="count(*)"))
+        .where("alone")
+        .groupBy("text")
+        .agg(*named(own="sum(uses)"))
+    )
+    matched = literal(scheme.threshold / (1 + scheme.threshold) - 1e-9)
+    shared = "(length - coalesce(own, 0))"
+    limits = named(slack=f"max({shared} - 2 * {matched} * length)", reach=f"max({shared} / {matched} - length)")
+    return texts.join(own, "text", "left").groupBy("node").agg(*limits, *named(length="min(length)"))
+
+
+def _thin_crowds(members: DataFrame, sequences: DataFrame, scheme: OrderMinHash) -> DataFrame:
+    """Drop from the buckets with many leaders the members that cannot be near any other member."""
+    leaders = members.where("leads").groupBy("bucket").agg(*named(leaders="count(*)"))
+    crowds, count = checkpoint_and_count(leaders.where(f"leaders > {CROWD_LEADERS}"), "true")
+    if not count:
+        return members
+    crowded = members.join(crowds, "bucket", "left_semi")
+    limited = checkpoint(crowded.join(_limits(sequences.join(crowded, "node", "left_semi"), scheme), "node"))
+    compared = with_group_totals(limited, ["bucket"], most_slack="max(slack)", shortest="min(length)")
+    possible = compared.where("slack + most_slack >= 0 AND reach >= shortest").select(members.columns)
+    return checkpoint(members.join(crowds, "bucket", "left_anti").unionByName(possible))
+
+
 def _near_components(docs: DataFrame, sketches: DataFrame, copies: DataFrame, scheme: OrderMinHash) -> DataFrame:
     members = checkpoint(_memberships(sketches, scheme))
     sequences = checkpoint(_sequences(docs, members.select("node"), scheme))
@@ -141,6 +187,7 @@ def _near_components(docs: DataFrame, sketches: DataFrame, copies: DataFrame, sc
     breadth, held_back = _FIRST_BREADTH, True
     while held_back:
         members = checkpoint(_undecided(members.select("bucket", "node", "central"), labels))
+        members = _thin_crowds(members, sequences, scheme)
         closest = partial(_closest_pairs, scheme, breadth)
         found = compare_in_tiles(members.drop("central"), sequences.drop("words"), closest, ["one", "other", "more"])
         unordered = found.groupBy(*named(node="least(one, other)", partner="greatest(one, other)"))

@@ -76,6 +76,7 @@ def test_components_of_chains_and_stars(spark):
 def test_classes_equal_all_pairs_with_tiled_buckets_and_several_rounds(spark, monkeypatch):
     monkeypatch.setattr(buckets, "TILE_ROWS", 16)
     monkeypatch.setattr(near_duplicates, "_FIRST_BREADTH", 1)
+    monkeypatch.setattr(near_duplicates, "CROWD_LEADERS", 20)
     base, passage, drifting = prose(10, 90), prose(11, 60), [prose(12, 70)]
     for step in range(25):
         drifting.append(edited(drifting[-1], step, 1))
@@ -87,6 +88,21 @@ def test_classes_equal_all_pairs_with_tiled_buckets_and_several_rounds(spark, mo
     assert_same_rows(duplicate_classes(documents(spark, rows)), expected)
 
 
+def test_template_pages_with_too_many_words_of_their_own_are_never_compared(spark, monkeypatch):
+    compared = []
+
+    def compare_in_tiles(members, *arguments):
+        compared.extend(row.node for row in members.select("node").distinct().collect())
+        return buckets.compare_in_tiles(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "compare_in_tiles", compare_in_tiles)
+    monkeypatch.setattr(near_duplicates, "CROWD_LEADERS", 0)
+    rows = [(number, prose(0, 104) + f" own{number}" * (number % 40)) for number in range(600)]
+    found = duplicate_classes(documents(spark, rows)).select("doc_id", "class_id")
+    assert_same_rows(found, [(number, 0 if number % 40 <= 25 else number) for number in range(600)])
+    assert all(number % 40 <= 25 for number in compared)
+
+
 def test_one_row_of_each_group_stays(spark):
     odd = odd_documents(10)
     rows = [*odd, (30, edited(odd[6][1], 1, 200)), (40, "one text"), (40, "another text under that id")]
@@ -120,7 +136,9 @@ def test_vector_links_against_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(buckets, "TILE_ROWS", 32)
     numbers = np.random.default_rng(5)
     centres = numbers.normal(size=(150, 50))[[*[0] * 200, *range(150), *range(150), *range(50)]]
-    vectors, labels = centres + 0.26 * numbers.normal(size=centres.shape), numbers.choice(2, len(centres), p=[0.9, 0.1])
+    # The first crowd has a tight core, which is a clique, and a loose rim, in which only some pairs link.
+    noise = np.where(np.arange(len(centres)) < 110, np.linspace(0.01, 1, len(centres)), 0.26)[:, None]
+    vectors, labels = centres + noise * numbers.normal(size=centres.shape), numbers.choice(2, len(noise), p=[0.9, 0.1])
     vectors[:20] = vectors[20]
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
