@@ -18,11 +18,11 @@ from tallyforge.sources.saved import SavedTable, save
 
 
 def conversations(lines: DataFrame, threads: DataFrame) -> DataFrame:
-    """The threads that have a user and in which both sides speak, with their memory and `updated_at`."""
+    """The threads that have a user and in which both sides speak, with their memory, `updated_at` and `length`."""
     agent = f"if({is_blank('assistant_id')} OR lower(assistant_id) = 'lead_agent', 'default', lower(assistant_id))"
-    spoken = lines.groupBy("thread_id").agg(*named(both="min(role) != max(role)")).where("both")
-    owned = threads.where("user_id IS NOT NULL").join(spoken, "thread_id", "semi")
-    return owned.selectExpr("thread_id", "user_id", f"{agent} AS agent_name", "updated_at")
+    spoken = lines.groupBy("thread_id").agg(*named(both="min(role) != max(role)", length="count(*)")).where("both")
+    owned = threads.where("user_id IS NOT NULL").join(spoken, "thread_id")
+    return owned.selectExpr("thread_id", "user_id", f"{agent} AS agent_name", "updated_at", "length")
 
 
 def fact_rows(replies: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ class Learning:
         learnt_from = conversations(lines, threads)
         transcripts = join_transcripts(lines, lines_per_part).join(learnt_from, "thread_id", "semi")
         answered = collect_replies(transcripts, model, self.output, **options).drop("reply")
-        replies = checkpoint(answered.join(learnt_from, "thread_id"))
+        current = f"part <= ceil(length / {lines_per_part:d})"
+        replies = checkpoint(answered.join(learnt_from, "thread_id").where(current))
         problems = replies.where("status != 'accepted'").select("thread_id", "part", "status", "error")
         proposed, _ = concurrently(
             events.sparkSession,

@@ -28,8 +28,8 @@ def _history(
     spark: SparkSession, data_dir: str, page: Callable[[DataFrame], DataFrame], threads: Sequence[str] | None = None
 ) -> DataFrame:
     chosen = "true" if threads is None else one_of("thread_id", threads)
-    tables = ("run_events", "runs", "feedback_log")
-    events, runs, feedback_log = (read_table(spark, data_dir, table).where(chosen) for table in tables)
+    events = _events(spark, data_dir).where(chosen)
+    runs, feedback_log = (read_table(spark, data_dir, table).where(chosen) for table in ("runs", "feedback_log"))
     return history.with_texts(page(history.visible_messages(events, runs, feedback_log)), events)
 
 

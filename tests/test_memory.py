@@ -130,7 +130,7 @@ def test_a_failing_model_call_stops_nothing_and_only_it_is_sent_again(spark, tmp
 
 def test_every_transcript_reaches_the_model(spark, odd):
     replies = rows_of(queries.model_fact_extraction(spark, odd.path).select("thread_id", "part", "status", "reply"))
-    parts = [part for part in brute_force.thread_transcripts(odd) if part[2]]
+    parts = [part for part in brute_force.thread_transcripts(odd) if part[-1]]
     assert_same_rows(
         replies, [(thread, part, "accepted", extraction.quote_user_requests(text)) for thread, part, _, text in parts]
     )
