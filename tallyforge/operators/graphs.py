@@ -53,9 +53,9 @@ def connected_components(links: DataFrame, labels: DataFrame | None = None) -> D
     """(`node`, `component`), the smallest node that it can reach, for every node that is not itself that smallest.
 
     `links` are two columns of one type that sorts; those with a null end are ignored. They are added to the components
-    of an earlier result, if `labels` gives one. In each round every node joins its smallest neighbour, the resulting
-    trees are contracted, and links inside a tree are dropped. That takes a logarithmic number of rounds over a
-    shrinking table, and one round for a group of copies, however large.
+    of an earlier result, if `labels` gives one. In each pass every node joins its smallest neighbour, the resulting
+    trees are contracted, and links inside a tree are dropped. That takes a logarithmic number of passes over a
+    shrinking table, and one pass for a group of copies, however large.
     """
     edges, left = save_and_count(_relabelled(links, labels))
     while left:
