@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, chain
 from pathlib import Path
 
@@ -11,12 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyforge.llm.words import offsets_of, spaced_words
+from tallyforge.llm.words import Words, offsets_of, spaced_words
 
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_BYTES = 20 << 20
 
-# Every kind of ASCII white space beside every kind of character, to see whether a tokenizer looks across it.
-_SPACING_PROBE = " Of the\tof the  it 's 1 2.\n\n. ,\r\n\u0301e ΑΣ Σα\v中 文\fnew york "
+_DIVIDER = " ~ "
+_PLAIN = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+# Capitals, punctuation and every kind of ASCII white space, to see whether a tokenizer tells them apart.
+_PROBE = " Of the\tof THE  it 's Été, end. 1 2.\n\n. ,\r\n\u0301e ΑΣ Σα\v中 文\fnew york, "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -34,39 +36,67 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets_of(np.array(lengths, np.int64)), np.concatenate(chunks))
 
 
+def _joined(words: Words, ids: pa.ListArray) -> pa.ListArray:
+    """The ids of each text, from those of each entry of the vocabulary."""
+    by_word = ids.take(words.codes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
+
+
 class WordEncoder:
-    """`encode_whole` for tokenizers that drop white space and never look across it: each word is encoded once."""
+    """`encode_whole` for tokenizers that ignore case and split at white space and punctuation, several times faster.
+
+    A word is encoded once, however it is capitalized and whether or not a comma or full stop follows it.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        self._divider_ids = tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = spaced_words(texts.cast(pa.string()))
-        places = pc.index_in(words.vocabulary, value_set=self._words).fill_null(-1).to_numpy().copy()
+        spaced = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words.vocabulary), ".", " ."), ",", " ,")
+        parts = spaced_words(pc.if_else(pc.match_substring_regex(words.vocabulary, _PLAIN), spaced, words.vocabulary))
+        return _joined(words, _joined(parts, self._recall(parts.vocabulary)))
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. When memory is full, its older half stays, as common words tend to come early."""
+        if self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES:
+            self._words, self._ids = self._words[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        wanted, places = pc.index_in(self._words, value_set=words), np.full(len(words), -1)
+        places[wanted.drop_null()] = pc.indices_nonzero(wanted.is_valid())
         new = np.flatnonzero(places < 0)
         places[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.vocabulary.take(new)])
-        self._ids = pa.concat_arrays([self._ids, encode_whole(self._tokenizer, words.vocabulary.take(new))])
-        by_word = self._ids.take(places).take(words.codes)
-        if len(self._words) > REMEMBERED_WORDS or self._ids.nbytes > 64 * REMEMBERED_WORDS:
-            self._words, self._ids = words.vocabulary, self._ids.take(places)
-        return pa.ListArray.from_arrays(by_word.offsets.take(words.bounds), by_word.values)
-
-
-def load_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """The fastest function from texts to their ids that is right for the tokenizer with this JSON definition."""
-    # Spark already runs one task on each core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe, by_words = pa.array([_SPACING_PROBE, *added]), WordEncoder(tokenizer)
-    return by_words if by_words(probe) == encode_whole(tokenizer, probe) else partial(encode_whole, tokenizer)
-
-
-def read_definition(path: str) -> str:
-    """A tokenizer's JSON. It is read where the job is submitted and travels with the tasks."""
-    return Path(path).read_text(encoding="utf-8")
+        unseen, starts = words.take(new), range(0, len(new), 512)
+        self._words = pa.concat_arrays([self._words, unseen])
+        self._ids = pa.concat_arrays([self._ids, *(self._encode(unseen[at : at + 512]) for at in starts)])
+        return self._ids.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        """Encode words as one text with dividers, which is faster, unless one of them yields the divider's id."""
+        ids = encode_whole(self._tokenizer, pa.array([_DIVIDER.join(words.to_numpy(zero_copy_only=False))])).values
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(dividers) != len(words) - 1:
+            return encode_whole(self._tokenizer, words)
+        ends = np.append(dividers, len(ids)) - np.arange(len(words))
+        return pa.ListArray.from_arrays(np.append(0, ends), np.delete(ids, dividers))
+
+
+class Encoder:
+    """A tokenizer's file, which is read where the job is submitted and loaded where it is first used."""
+
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text(encoding="utf-8")
+
+    @cached_property
+    def encode(self) -> Callable[[pa.Array], pa.ListArray]:
+        """The fastest function from texts to their ids that is right for this tokenizer."""
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        probe, by_words = pa.array([_PROBE, *added, *map(str.upper, added)]), WordEncoder(tokenizer)
+        return by_words if by_words(probe) == encode_whole(tokenizer, probe) else partial(encode_whole, tokenizer)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import named, one_of
-from tallyforge.llm.encoding import load_encoder, read_definition
+from tallyforge.llm.encoding import Encoder
 from tallyforge.llm.rows import lookup_side
 from tallyforge.llm.words import TEXT, slices
 
@@ -55,14 +55,15 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     are ordered by a hash of their text, and null ids come last. Other columns are ignored. Texts are sorted before
     they are encoded, since they are smaller than their ids and the range sampler then has nothing to encode.
     """
-    definition = read_definition(tokenizer_path)
+    # A worker keeps a broadcast value from one task to the next, and with it the words that it has encoded.
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = load_encoder(definition), 0
+        written = 0
         for batch in batches:
             for texts in slices(batch["text"]):
                 rows, batch = batch[: len(texts)], batch[len(texts) :]
-                encoded = encoder(texts)
+                encoded = encoder.value.encode(texts)
                 bounds = encoded.offsets.to_numpy()
                 ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

@@ -15,18 +15,18 @@ from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
 
 from tallyforge.llm import encoding, queries, recipe, words
-from tallyforge.llm.encoding import WordEncoder, load_encoder, read_definition, tokenizer_file
+from tallyforge.llm.encoding import Encoder, WordEncoder, tokenizer_file
 from tallyforge.llm.token_counts import WORD_PATTERN, PieceCounter, Vocabulary, count_tokens, load_vocabulary
 from tallyforge.llm.token_files import Layout, read_token_files, write_token_files
 from tests.llm.corpora import documents, given_folder, given_rows, odd_documents, prose, words_of
 from tests.support.compare import assert_same_rows, rows_of
 
-TRICKY = st.lists(st.sampled_from([*"aAbs1 \t\n\r.,'!é́ Σİ中", "<|endoftext|>", "<|EndOfText|>"])).map("".join)
+TRICKY = st.lists(st.sampled_from([*"aAbs1 \t\n\r.,'!~é́ Σİ中", "<|endoftext|>", "<|EndOfText|>"])).map("".join)
 
 
 @cache
 def encoders(name: str):
-    return load_encoder(read_definition(tokenizer_file(name))), Tokenizer.from_file(tokenizer_file(name))
+    return Encoder(tokenizer_file(name)).encode, Tokenizer.from_file(tokenizer_file(name))
 
 
 def ids_of(text: str | None, name: str = recipe.ID_VOCABULARY) -> list[int]:
@@ -64,7 +64,7 @@ def test_the_encoder_equals_the_tokenizer(name, texts):
 
 def test_words_are_remembered_only_where_that_is_right_and_only_so_many(monkeypatch):
     assert not isinstance(encoders("byte_bpe_50k.json")[0], WordEncoder)
-    monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(encoding, "REMEMBERED_BYTES", 2000)
     encoder = encoders(recipe.ID_VOCABULARY)[0]
     assert isinstance(encoder, WordEncoder)
     for text in (prose(seed % 3, 40) for seed in range(8)):
