@@ -14,9 +14,8 @@ _LINES = r"if(text != '', split(text, '\n'), array())"
 def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     """The lines, as 128-bit ids, of the stretches that could hold a repeat. A line that occurs once ends a stretch."""
     lines = checkpoint(
-        docs.selectExpr(f"{IDENTITY} AS doc", f"{_LINES} AS lines")
-        .transform(bind, identity="doc")
-        .selectExpr("identity AS doc", "posexplode(lines) AS (pos, line)")
+        bind(docs.select("doc_id", "text"), doc=IDENTITY)
+        .selectExpr("doc", f"posexplode({_LINES}) AS (pos, line)")
         .selectExpr("doc", "pos", "struct(xxhash64(0, line) a, xxhash64(1, line) b) AS value", "length(line) AS chars")
     )
     repeated = lines.groupBy("value").agg(*named(count="count(*)")).where("count > 1")
@@ -25,7 +24,8 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
         lines.join(repeated, "value", "left_semi")
         .distinct()
         .selectExpr("*", "pos - row_number() OVER (PARTITION BY doc ORDER BY pos) AS stretch")
-        .selectExpr("*", f"min(pos) {stretch} AS start", f"max(pos) {stretch} + 1 AS stop", f"sum(chars) {stretch} total")
+        .selectExpr("*", f"min(pos) {stretch} AS start", f"max(pos) {stretch} + 1 AS stop")
+        .selectExpr("*", f"sum(chars) {stretch} AS total")
         .where(f"total >= {min_chars:d}")
         .select("doc", "pos", "start", "stop", "value")
     )

@@ -10,7 +10,7 @@ once its two ends are connected, and that keeps a large group linear:
 3. Where that leaves a crowd, as pages from one template do, k-mers are counted, and a member goes if it has too many
    of its own to be near any other.
 4. Where a bucket still holds several components, their members are compared by small bitmaps, which give a lower
-   bound on the gaps. The closest pairs are aligned first, and more in each round, until no pair is left undecided.
+   bound on the gaps. The closest pairs are aligned first, and more in each pass, until no pair is left undecided.
 """
 
 from collections.abc import Iterator

@@ -24,11 +24,11 @@ def sort_suffixes(elements: DataFrame) -> DataFrame:
     """Give each suffix its `slot` in sorted order, by prefix doubling (Manber and Myers, 1993) on the column `value`.
 
     A suffix's `rank` is the number of suffixes that are smaller in their first h elements. Ordering equal ranks by the
-    rank h places on doubles h. Only counts of distinct pairs of ranks are ordered, so a very common element costs no more
-    than a rare one, and a sequence leaves the loop once it is shorter than h. Equal suffixes are ordered by place.
+    rank h places on doubles h. Only counts of distinct pairs of ranks are ordered, so a very common element costs no
+    more than a rare one, and a sequence leaves the loop once it is shorter than h. Equal suffixes are ordered by place.
 
-    Also adds `symbol`, a number for the value, `before`, the symbol before it, and `bound`, the h that parted the suffix
-    from the next smaller one.
+    Also adds `symbol`, a number for the value, `before`, the symbol before it, and `bound`, the h that parted the
+    suffix from the next smaller one.
     """
     counts = elements.groupBy("value").agg(*named(count="count(*)"))
     symbols = look_back_by_range(counts, [], ["value"], symbol=earlier_sum("count"))
@@ -48,7 +48,8 @@ def sort_suffixes(elements: DataFrame) -> DataFrame:
         )
         counts = paired.where("tied").groupBy("rank", "next").agg(*named(count="count(*)"))
         depth *= 2
-        ranked = paired.join(look_back(counts, ["rank"], ["next"], smaller=earlier_sum("count")), ["rank", "next"], "left")
+        ordered = look_back(counts, ["rank"], ["next"], smaller=earlier_sum("count"))
+        ranked = paired.join(ordered, ["rank", "next"], "left")
         suffixes, tied = save_and_count(
             ranked.selectExpr(
                 *_PLACE,
@@ -67,11 +68,13 @@ def sort_suffixes(elements: DataFrame) -> DataFrame:
 def common_prefixes(suffixes: DataFrame) -> DataFrame:
     """(`doc`, `pos`, `slot`, `lcp`): how many elements each sorted suffix shares with the one in the slot before.
 
-    Where two neighbours follow the same symbol, they share one element less than the suffixes that start there. Only the
-    other, irreducible pairs are compared (Kärkkäinen et al., 2009), over less than twice the length that they share.
+    Where two neighbours follow the same symbol, they share one element less than the suffixes that start there. Only
+    the other, irreducible pairs are compared (Kärkkäinen et al., 2009), over less than twice the length that they
+    share.
     """
     neighbours = suffixes.selectExpr("slot + 1 AS slot", "before AS other_before", "struct(doc, start, pos) AS other")
-    sequences = suffixes.groupBy("doc", "start").agg(*named(symbols="sort_array(collect_list(struct(pos, symbol))).symbol"))
+    symbols = named(symbols="sort_array(collect_list(struct(pos, symbol))).symbol")
+    sequences = suffixes.groupBy("doc", "start").agg(*symbols)
     compared = (
         suffixes.where("slot = rank AND bound > 1")
         .join(neighbours, "slot")
@@ -89,7 +92,7 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
 
 
 def _sweep(ages: list[int], lcps: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """What each suffix shares with the nearest earlier-placed one in a lower slot, or else with the edge of the block."""
+    """What each suffix shares with the nearest earlier-placed one in a lower slot, or else with the block's edge."""
     stack, shared, found = [], [], []
     for age, depth in zip(ages, lcps):
         while stack and stack[-1][0] > age:
@@ -101,7 +104,7 @@ def _sweep(ages: list[int], lcps: list[int]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _close_intervals(block: pa.Table) -> pa.Table:
-    """Raise `repeated` by the intervals inside a block, and mark the suffixes whose intervals are `open` at its edges."""
+    """Raise `repeated` by the intervals inside a block, and mark the suffixes with one that is `open` at an edge."""
     block = block.sort_by("slot")
     flat, lcps = block.flatten(), block["lcp"].to_numpy().copy()
     ages = np.argsort(np.lexsort([flat[key].to_numpy() for key in ("pos", "doc.version", "doc.id")]))
@@ -118,8 +121,8 @@ def longest_earlier_repeats(elements: DataFrame) -> DataFrame:
     """(`doc`, `pos`, `repeated`): the length of the longest run from each place that also starts at an earlier place.
 
     The suffixes that share a run fill an interval of slots, in which no common prefix is shorter than the run. All but
-    the earliest of them are later copies. Intervals are closed block by block; only the earliest suffix of each interval
-    that touches an edge goes on to a wider block, so a run with a billion copies is never in one task.
+    the earliest of them are later copies. Intervals are closed block by block; only the earliest suffix of each
+    interval that touches an edge goes on to a wider block, so a run with a billion copies is never in one task.
     """
     suffixes, slots = save_and_count(sort_suffixes(elements))
     waiting = common_prefixes(suffixes).selectExpr("*", "0L AS repeated", "true AS open")

@@ -73,7 +73,7 @@ def test_components_of_chains_and_stars(spark):
     assert_same_rows(found, [pair for pair in expected.items() if pair[0] != pair[1]])
 
 
-def test_classes_equal_all_pairs_with_tiled_buckets_and_several_rounds(spark, monkeypatch):
+def test_classes_equal_all_pairs_with_tiled_buckets_and_several_passes(spark, monkeypatch):
     monkeypatch.setattr(buckets, "TILE_ROWS", 16)
     monkeypatch.setattr(near_duplicates, "_FIRST_BREADTH", 1)
     monkeypatch.setattr(near_duplicates, "CROWD_LEADERS", 20)
