@@ -2,10 +2,14 @@
 
 Equal vectors are one node. Nodes are hashed into cross-polytope buckets, and a pair is a candidate if, in some table,
 the node with the higher id probes the bucket of the other. Candidates are verified by their exact cosine, a tile at a
-time as one matrix product. A tile returns one row per vector, with its number of links and its local component, so even
-a huge group of near copies is never expanded into pairs.
+time as one matrix product. A tile returns one row per vector, with its number of links and its local component, so
+pairs never become rows.
+
+A crowd of near copies is not compared pair by pair at all. Vectors within half the threshold angle of its centre are
+linked to each other by the triangle inequality, and only meet the vectors outside that *clique*.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -14,13 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.expressions import named
+from tallyforge.functions.expressions import literal, named
 from tallyforge.llm.cross_polytope import CrossPolytope
 from tallyforge.operators.buckets import compare_in_tiles, tile_sides
 from tallyforge.operators.graphs import connected_components
+from tallyforge.operators.joins import join_on, with_group_totals
 from tallyforge.plans.lineage import checkpoint
+from tallyforge.plans.sharing import bind
+
+CROWD_NODES = 64
 
-_USABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
+_USABLE = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"""
 _FINGERPRINT = "struct(xxhash64(0, label, embedding), xxhash64(1, label, embedding))"
 
@@ -64,7 +72,9 @@ def _verify(family: CrossPolytope, cosine: float, tile: pa.RecordBatch) -> tuple
     nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _matrix(tile["embedding"])
     (left, right), norms = tile_sides(tile), np.linalg.norm(vectors, axis=1)
     cosines = vectors[left] @ vectors[right].T / (norms[left, None] * norms[right])
-    lines, columns = np.nonzero((cosines >= cosine) & (nodes[left, None] < nodes[right]))
+    cliques = tile["clique"].to_numpy()
+    undecided = (nodes[left, None] < nodes[right]) & (cliques[left, None] != cliques[right])
+    lines, columns = np.nonzero(undecided & (cosines >= cosine))
     one, other = left[lines], right[columns]
     # A pair that meets in several tables counts in the first.
     buckets = tile["buckets"].flatten().to_numpy().reshape(len(tile), family.tables, family.probes)
@@ -78,6 +88,57 @@ def _verify(family: CrossPolytope, cosine: float, tile: pa.RecordBatch) -> tuple
     return nodes[linked], links[linked].astype(np.int64), nodes[local_components(len(tile), one, other)[linked]]
 
 
+def _shared_buckets(hashed: DataFrame, probes: int) -> DataFrame:
+    """The members of the buckets that are some node's `home` and hold more than one node, with that `size`."""
+    members = hashed.selectExpr("node", "posexplode(buckets) AS (probe, bucket)").selectExpr(
+        "bucket", "node", f"probe DIV {probes} AS table", f"probe % {probes} = 0 AS home"
+    )
+    sizes = members.groupBy("bucket").agg(*named(size="count(*)", lived_in="bool_or(home)"))
+    return join_on(members, sizes.where("lived_in AND size > 1").drop("lived_in"), ["bucket"])
+
+
+def _dot(one: str, other: str) -> str:
+    return f"aggregate(zip_with({one}, {other}, (x, y) -> double(x) * y), 0D, (sum, product) -> sum + product)"
+
+
+def _cliques(members: DataFrame, nodes: DataFrame, cosine: float) -> DataFrame:
+    """The nodes close to the centre of a crowd, with their `clique` (its smallest node) and its `vectors`.
+
+    A node goes to its fullest bucket, and from there to the fullest that any member of that bucket has.
+    """
+    crowded = members.where(f"size > {CROWD_NODES}")
+    chosen = crowded.groupBy("node").agg(*named(fullest="max(struct(size, bucket))"))
+    onward = crowded.join(chosen, "node").groupBy("bucket").agg(*named(crowd="max(fullest).bucket"))
+    gathered = join_on(chosen.select("node", "fullest.bucket"), onward, ["bucket"]).join(nodes, "node")
+    units = checkpoint(
+        bind(gathered, norm=f"sqrt({_dot('embedding', 'embedding')})").selectExpr(
+            "node", "copies", "struct(crowd, space) AS crowd", "transform(embedding, x -> try_divide(x, norm)) AS unit"
+        )
+    )
+    centres = (
+        units.selectExpr("crowd", "posexplode(unit) AS (axis, x)")
+        .groupBy("crowd", "axis")
+        .agg(*named(x="sum(x)"))
+        .groupBy("crowd")
+        .agg(*named(centre="sort_array(collect_list(struct(axis, x))).x"))
+    )
+    to_centre = f"try_divide({_dot('unit', 'centre')}, sqrt({_dot('unit', 'unit')} * {_dot('centre', 'centre')}))"
+    half_angle = literal(math.sqrt((1 + cosine) / 2) + 1e-9)
+    close = join_on(units, centres, ["crowd"]).where(f"nanvl({to_centre}, 0D) >= {half_angle}")
+    marked = with_group_totals(close.drop("unit", "centre"), ["crowd"], clique="min(node)", vectors="sum(copies)")
+    return marked.select("node", "clique", "vectors")
+
+
+def _meetings(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each bucket as two, in which the members of its largest clique meet all others but not each other."""
+    placed = members.join(cliques, "node", "left")
+    largest = members.join(cliques, "node").groupBy("bucket").agg(*named(main="max(struct(vectors, clique)).clique"))
+    marked = join_on(placed, largest, ["bucket"], "left").selectExpr("*", "(clique = main) <=> true AS inside")
+    halves = """inline(array(struct(bucket, home AND NOT inside AS leads, true AS follows),
+        struct(~bucket AS bucket, home AND inside AS leads, main IS NOT NULL AND NOT inside AS follows)))"""
+    return marked.selectExpr("node", "table", halves).where("leads OR follows")
+
+
 def embedding_components(embeddings: DataFrame, cosine: float, recall: float = 0.999, seed: int = 0) -> DataFrame:
     """One row per `vec_id`: `n_links`, `component_id` (the smallest id that it reaches) and `kept` (it is that id).
 
@@ -96,7 +157,7 @@ def embedding_components(embeddings: DataFrame, cosine: float, recall: float = 0
         .selectExpr("*", f"if({_USABLE}, {_FINGERPRINT}, NULL) AS twin")
     )
     nodes = checkpoint(
-        vectors.where("twin IS NOT NULL AND vec_id IS NOT NULL")
+        vectors.where("twin IS NOT NULL")
         .groupBy("twin", *named(space="xxhash64(label, size(embedding))"))
         .agg(*named(node="min(vec_id)", copies="count(*)", embedding="first(embedding)"))
     )
@@ -104,23 +165,24 @@ def embedding_components(embeddings: DataFrame, cosine: float, recall: float = 0
     family = CrossPolytope.for_search(count, dimension, cosine, recall, seed)
 
     hashed = checkpoint(nodes.drop("twin").withColumn("buckets", _probed_buckets(family)("embedding", "space")))
-    members = hashed.selectExpr("node", "posexplode(buckets) AS (probe, bucket)").selectExpr(
-        "bucket", "node", f"probe DIV {family.probes} AS table", f"probe % {family.probes} = 0 AS leads"
-    )
-    verify = partial(_verify, family, cosine)
-    found = checkpoint(compare_in_tiles(members, hashed, verify, ["node", "links", "root"], within=["space", "table"]))
+    members = checkpoint(_shared_buckets(hashed, family.probes))
+    cliques = checkpoint(_cliques(members, nodes, cosine))
+    payloads = hashed.join(cliques, "node", "left").selectExpr(*hashed.columns, "coalesce(clique, node) AS clique")
+    meetings, verify = checkpoint(_meetings(members, cliques)), partial(_verify, family, cosine)
+    found = checkpoint(compare_in_tiles(meetings, payloads, verify, ["node", "links", "root"], ["space", "table"]))
     groups = (
         nodes.select("twin", "node", "copies")
+        .join(cliques, "node", "left")
         .join(found.groupBy("node").agg(*named(links="sum(links)")), "node", "left")
-        .join(connected_components(found.select("node", "root")), "node", "left")
+        .join(connected_components(found.select("node", "root").union(cliques.drop("vectors"))), "node", "left")
     )
     return (
         vectors.select("vec_id", "twin")
         .join(groups, "twin", "left")
         .selectExpr(
             "vec_id",
-            "if(vec_id IS NULL, 0L, coalesce(copies - 1, 0) + coalesce(links, 0)) AS n_links",
-            "if(vec_id IS NULL, NULL, coalesce(component, node, vec_id)) AS component_id",
+            "coalesce(vectors, copies, 1) - 1 + coalesce(links, 0) AS n_links",
+            "coalesce(component, node, vec_id) AS component_id",
+            "vec_id <=> component_id AS kept",
         )
-        .selectExpr("*", "vec_id <=> component_id AS kept")
     )
