@@ -18,6 +18,8 @@ from tallyforge.llm.words import TEXT, Words, folded_words, per_text, slices
 STEM_LENGTHS = range(3, 9)
 
 _USUAL_WORDS, _LENGTH_SHARE, _USUAL_USES = 400, 0.75, 4
+# Prominence is summed in whole thousandths, which compress well and add up the same in any order.
+_UNIT = 1000
 _ENTRIES = "ARRAY<STRUCT<number: BIGINT, emphasis: DOUBLE>>"
 # Punctuation outside ASCII that is written against a word.
 _MARKS = "“”„‘’«»‹›…—–¡¿·• "
@@ -74,22 +76,23 @@ def _term_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             owners = words.owners()
             for kind in map(pc.dictionary_encode, _terms_by_kind(words.vocabulary)):
                 holders, terms, emphases = _emphases(words, owners, kind.indices.fill_null(-1).to_numpy()[words.codes])
-                shares = prominence(emphases) * [np.ones(len(holders)), targets[holders]]
-                total, mass = (np.bincount(terms, share, len(kind.dictionary)).astype(np.float64) for share in shares)
-                yield pa.record_batch({"term": kind.dictionary, "total": total, "mass": mass})
+                shares = np.rint(_UNIT * prominence(emphases) * [np.ones(len(holders)), targets[holders]])
+                total, mass = (np.bincount(terms, share, len(kind.dictionary)).astype(np.int64) for share in shares)
+                yield pa.record_batch({"term": kind.dictionary, "total": total, "mass": mass}).filter(total > 0)
             targets = targets[len(texts) :]
 
 
 def telling_terms(sample: DataFrame, max_terms: int) -> TermMatrix:
     """The `max_terms` terms that best point to a high `target`, from 0 to 1, in a bounded sample of `text`.
 
-    Spark sums the prominence of all terms. Only the chosen ones, which are rare outside such texts, are collected.
+    Spark sums the prominence of all terms. Only the chosen ones, which are rare outside such texts, are collected, and
+    only for one row of each `key`.
     """
     best = (
         sample.selectExpr(f"{TEXT} AS text", "target")
-        .mapInArrow(_term_totals, "term STRING, total DOUBLE, mass DOUBLE")
+        .mapInArrow(_term_totals, "term STRING, total BIGINT, mass BIGINT")
         .groupBy("term")
-        .agg(*named(total="round(sum(total), 6)", mass="round(sum(mass), 6)"))
+        .agg(*named(total="sum(total)", mass="sum(mass)"))
         .where("term != '' AND 2 * mass > total")
         .selectExpr("term", "mass * mass / total AS strength")
         .orderBy(["strength", "term"], ascending=[False, True])
@@ -102,6 +105,7 @@ def telling_terms(sample: DataFrame, max_terms: int) -> TermMatrix:
         entries = pa.StructArray.from_arrays([numbers, emphases], ["number", "emphasis"])
         return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), entries)
 
-    targets, lists = sample.select("target", per_text(lambda: held, _ENTRIES)).toArrow().columns
+    rows = sample.select("key", "target", per_text(lambda: held, _ENTRIES).alias("held"))
+    targets, lists = rows.groupBy("key").agg(*named(row="max(struct(target, held))")).select("row.*").toArrow().columns
     found = (column.to_numpy() for column in (pc.list_parent_indices(lists), *pc.list_flatten(lists).flatten()))
     return TermMatrix.of(targets.to_numpy(), terms, tuple(found))

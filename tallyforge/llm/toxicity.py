@@ -20,6 +20,7 @@ from tallyforge.llm.terms import TermMatrix, find_terms, telling_terms
 from tallyforge.llm.voters import ENGLISH_VOTERS, Voter, mine_lexicon, votes
 from tallyforge.llm.words import folded_words, per_text
 from tallyforge.plans.lineage import checkpoint
+from tallyforge.plans.sharing import fork
 
 _MINED_VOTERS = {"some_abuse": 0.5, "much_abuse": 0.9, "constant_abuse": 1.3}
 _MAX_SWEEPS, _TOLERANCE = 300, 1e-3
@@ -51,7 +52,7 @@ class ToxicityModel:
     label_model: LabelModel
 
     def score(self) -> Column:
-        """The chance that the whole `text` is toxic. A null or empty text scores like any text without a listed term."""
+        """The chance that the whole `text` is toxic. A null or empty text scores like any without a listed term."""
         terms, weights, bias = list(self.weights), np.array(list(self.weights.values())), self.bias
 
         def score_slice(texts: pa.Array) -> pa.Array:
@@ -96,7 +97,7 @@ def _sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 def _mined_voters(labelled: DataFrame, training: Training) -> list[Voter]:
     """Voters of rising strictness on one list: the given terms, and those mined from the toxic texts that they miss."""
-    missed = telling_terms(checkpoint(labelled.where(votes(training.voters) == 0)), training.max_terms)
+    missed = telling_terms(checkpoint(fork(labelled).where(votes(training.voters) == 0)), training.max_terms)
     terms = mine_lexicon(missed) + [term for voter in training.voters for term in voter.terms]
     return [Voter(name, terms, emphasis) for name, emphasis in _MINED_VOTERS.items()]
 
@@ -113,16 +114,18 @@ def train_toxicity(docs: DataFrame, labels: DataFrame | None = None, training: T
     else:
         usable = labels.where("int(toxic) IN (0, 1)").groupBy("doc_id").agg(*named(target="double(max(int(toxic)))"))
         hand_labels = _sample(usable, "doc_id", training.max_labels)
-        voters += _mined_voters(texts.join(hand_labels, "doc_id").select("text", "target"), training)
+        voters += _mined_voters(texts.join(hand_labels, "doc_id").withColumnRenamed("doc_id", "key"), training)
         known = texts.join(hand_labels, "doc_id", "left")
 
     voted = checkpoint(known.select("doc", "target", votes(voters).alias("votes")).distinct())
-    tally = voted.groupBy("votes", "target").count().toArrow().sort_by([("votes", "ascending"), ("target", "ascending")])
+    in_order = [("votes", "ascending"), ("target", "ascending")]
+    tally = voted.groupBy("votes", "target").count().toArrow().sort_by(in_order)
     label_model = fit_label_model(*(tally[name].to_numpy() for name in ("votes", "count", "target")), len(voters))
 
     posterior = F.arrow_udf(lambda patterns: pa.array(label_model.posterior(patterns.to_numpy())), "DOUBLE")
     examples = _sample(voted.select("doc", posterior("votes").alias("target")), "doc", training.max_examples)
-    matrix = telling_terms(checkpoint(texts.join(examples, "doc").select("text", "target")), training.max_terms)
+    taught = checkpoint(texts.join(examples, "doc").withColumnRenamed("doc", "key"))
+    matrix = telling_terms(taught, training.max_terms)
     return ToxicityModel(*fit_classifier(matrix, training.l1, training.l2), voters, label_model)
 
 
