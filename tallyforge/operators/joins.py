@@ -1,13 +1,16 @@
-"""Joins in which null is a key like any other."""
+"""Joins in which null is a key like any other, and joins of rows to their own aggregates that survive a hot key."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyforge.functions.expressions import all_of, named
+from tallyforge.functions.expressions import all_of, named, quoted
 from tallyforge.plans.sharing import fork
 
+HOT_GROUPS = 1024
+HOT_GROUP_ROWS = 256
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join with null equal to null; the left side's key columns are kept.
@@ -20,6 +23,29 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, how: str = "inner") -> DataFrame:
+    """An inner or left join to `groups`, which has one narrow row per key and that key's number of rows as `size`.
+
+    The largest groups, at most HOT_GROUPS, are broadcast. Their rows need no partner in the shuffle, and are salted
+    over all its tasks, so no key brings more than 1 / HOT_GROUPS of the rows (or HOT_GROUP_ROWS) to one task. The
+    result is that of a plain join, in which null keys match nothing.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"groups are joined by an inner or a left join, not {how}")
+    values = ", ".join(quoted(name) for name in groups.columns if name not in keys)
+    packed = fork(groups.selectExpr(*keys, "0L AS _salt", f"struct({values}) AS _group"))
+    largest = packed.where(f"_group.{size} > {HOT_GROUP_ROWS}").orderBy(F.desc(f"_group.{size}"), *keys)
+    hot = F.broadcast(largest.limit(HOT_GROUPS).selectExpr(*keys, "_group AS _hot"))
+    columns = list(map(quoted, rows.columns))
+    joined = (
+        rows.join(hot, list(keys), "left")
+        .selectExpr("*", f"if(_hot IS NULL, 0L, xxhash64({', '.join(columns)})) AS _salt")
+        .join(packed, [*keys, "_salt"], "left")
+        .selectExpr(*columns, "coalesce(_hot, _group) AS _group")
+    )
+    return (joined if how == "left" else joined.where("_group IS NOT NULL")).selectExpr(*columns, "_group.*")
+
+
 def with_group_totals(df: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Repeat aggregates of each group on its rows. Unlike a window, this never gathers a group in one task.
 

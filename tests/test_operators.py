@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tallyforge.operators import graphs, sequences
+from tallyforge.operators import graphs, joins, sequences
 from tallyforge.operators.folds import fold_in_order
 from tallyforge.operators.pairs import TILE, link_lists
 from tallyforge.operators.quantiles import exact_quantiles
@@ -123,3 +123,25 @@ def test_rule_packs_tag_rows_and_fail_early(spark):
     assert_same_rows(tagged, [("Hi!", True, True), ("YO", False, False), (None, False, False)])
     with pytest.raises(ValueError, match="invalid pattern"):
         parse_rule_pack("broken", '[{"pattern": "("}]')
+
+
+def _rows_with_hot_keys(spark):
+    key = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 5 = 0 THEN NULL WHEN id < 6000 THEN id % 4 ELSE id DIV 3 END"
+    rows = spark.range(30_000).selectExpr("id", f"{key} AS key")
+    return rows, rows.groupBy("key").count().where("count > 1")
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("hot_groups", [3, joins.HOT_GROUPS])
+def test_joining_groups_equals_a_plain_join_however_many_are_hot(spark, monkeypatch, how, hot_groups):
+    monkeypatch.setattr(joins, "HOT_GROUPS", hot_groups)
+    rows, groups = _rows_with_hot_keys(spark)
+    joined = joins.join_groups(rows, groups, ["key"], "count", how)
+    assert sorted(joined.collect()) == sorted(rows.join(groups, "key", how).select(joined.columns).collect())
+
+
+def test_joining_groups_spreads_a_hot_key_over_all_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    joined = joins.join_groups(*_rows_with_hot_keys(spark), ["key"], "count")
+    tasks = [row["count"] for row in joined.selectExpr("spark_partition_id() task").groupBy("task").count().collect()]
+    assert len(tasks) > 1 and max(tasks) < 1.5 * min(tasks)
