@@ -19,12 +19,11 @@ class Evaluation:
     """The saved tables of an evaluation under `output`.
 
     Every stage reads what earlier stages saved, so each can be rerun alone. Scorecards and ranks lie in one folder
-    per dataset. With `datasets`, only those are computed, replaced and reported, and the others stay as they are.
+    per dataset. With `datasets`, only those are computed, replaced and reported, and the others keep their files.
     """
 
     def __init__(self, spark: SparkSession, output: str, as_of: date, datasets: Sequence[str] | None = None):
-        self.spark, self.as_of = spark, as_of
-        self._chosen = None if datasets is None else one_of("dataset", datasets)
+        self.spark, self.as_of, self.datasets = spark, as_of, datasets
         self._benchmark = SavedTable(spark, f"{output}/industry_benchmark")
         self._scorecards = SavedTable(spark, f"{output}/enterprise_scorecard")
         self._summary = SavedTable(spark, f"{output}/score_summary")
@@ -82,7 +81,7 @@ class Evaluation:
         )
 
     def _select(self, rows: DataFrame) -> DataFrame:
-        return rows.where(self._chosen) if self._chosen else rows
+        return rows if self.datasets is None else rows.where(one_of("dataset", self.datasets))
 
     def _read(self, table: SavedTable) -> DataFrame:
         # A folder name cannot tell an empty dataset name from a null one.
@@ -90,7 +89,8 @@ class Evaluation:
 
     def _replace(self, table: SavedTable, rows: DataFrame) -> DataFrame:
         stamped = rows.selectExpr("*", f"{literal(self.as_of)} AS as_of")
-        if self._chosen and table.exists():
-            stamped = stamped.unionByName(self._read(table).where(f"NOT {self._chosen}"))
-        table.replace(stamped, partition_by="dataset")
+        if self.datasets is None:
+            table.replace(stamped, partition_by="dataset")
+        else:
+            table.replace_partitions(stamped, "dataset", self.datasets)
         return self._select(self._read(table))

@@ -9,6 +9,9 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +25,9 @@ from tallyforge.sources.storage import Location, count_numbered
 MERGE_AFTER = 16
 MAX_BUCKETS = 1024
 
-_NO_FOLDERS = {"rows": [], "changes": [], "appends": 0}
+_NO_FOLDERS = {"rows": [], "changes": [], "appends": 0, "partition_by": None}
+# What Spark calls the folder of an empty or null partition value.
+_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _bucket_expression(manifest: dict) -> str:
@@ -67,12 +72,10 @@ class SavedTable:
         """The folders of earlier versions and stopped writes. Removed rows are on disk until these have expired."""
         current = set(self.folders())
         partly_current = {folder.rpartition("/")[0] for folder in current}
-
-        def inside(folder: str, prefix: str) -> list[str]:
-            return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith(prefix)]
-
-        written = (inside(top, "_bucket=") if top in partly_current else [top] for top in inside(self.path, "data-"))
-        return [folder for folders in written for folder in folders if folder not in current]
+        tops = (name for name in Location(self.spark, self.path).names() if name.startswith("data-"))
+        written = (self._partitions(top) if f"{self.path}/{top}" in partly_current else [top] for top in tops)
+        paths = (f"{self.path}/{folder}" for folders in written for folder in folders)
+        return [path for path in paths if path not in current]
 
     def copy_to(self, path: str) -> None:
         """Write the current rows to a new folder of plain Parquet, for readers that do not use this library."""
@@ -104,6 +107,23 @@ class SavedTable:
         """Make `rows` the whole table, and return it as read back."""
         return self._commit(None, lambda _: self._rewritten(rows, partition_by))
 
+    def replace_partitions(self, rows: DataFrame, partition_by: str, values: Collection[str]) -> DataFrame:
+        """Make `rows` the partitions with these `values`, and return the whole table. Other partitions are not touched.
+
+        `rows` must hold no other value. A value without rows loses its partition.
+        """
+        replaced = {f"{partition_by}={value or _UNNAMED_PARTITION}" for value in values}
+
+        def change(old: dict) -> dict:
+            if self.keys or (old["version"] and old.get("partition_by", partition_by) != partition_by):
+                raise ValueError(f"the table at {self.path} is not partitioned by {partition_by}")
+            saved = ([folder] if "/" in folder else self._partitions(folder) for folder in old["rows"])
+            kept = [folder for some in saved for folder in some if unquote(folder.partition("/")[2]) not in replaced]
+            fresh = self._rewritten(rows, partition_by)
+            return fresh | {"rows": kept + fresh["rows"]}
+
+        return self._commit(None, change)
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add `rows`, and return the whole table."""
 
@@ -163,24 +183,33 @@ class SavedTable:
 
     def _write_buckets(self, rows: DataFrame, layout: dict) -> list[str]:
         placed = rows.selectExpr("*", f"{_bucket_expression(layout)} AS _bucket")
-        folder = self._write(placed.hint("rebalance", "_bucket"), "_bucket")
-        names = Location(self.spark, f"{self.path}/{folder}").names()
-        return [f"{folder}/{name}" for name in names if name.startswith("_bucket=")]
+        return self._partitions(self._write(placed.hint("rebalance", "_bucket"), "_bucket"))
+
+    def _partitions(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, f"{self.path}/{folder}").names() if "=" in name]
 
     def _rewritten(self, rows: DataFrame, partition_by: str | None = None) -> dict:
         fresh = _NO_FOLDERS | {"schema": rows.schema.jsonValue()}
         if not self.keys:
-            return fresh | {"rows": [self._write(rows, partition_by)]}
+            return fresh | {"rows": [self._write(rows, partition_by)], "partition_by": partition_by}
         buckets = min(self.spark.sparkContext.defaultParallelism, MAX_BUCKETS)
         fresh |= {"keys": self.keys, "bucket_by": self.bucket_by, "buckets": buckets}
         return fresh | {"rows": self._write_buckets(rows, fresh)}
 
-    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+    def _read(self, folders: Sequence[str], schema: StructType, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(schema).options(**options)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _read_partitions(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        # Spark takes partition values from the folder names under one base, so each write is a scan of its own.
+        writes = groupby(folders, lambda folder: folder.partition("/")[0])
+        scans = (self._read(list(some), schema, basePath=f"{self.path}/{top}") for top, some in writes)
+        return reduce(DataFrame.unionByName, scans)
 
     def _load(self, manifest: dict) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
-        base = self._read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
+        read = self._read_partitions if manifest.get("partition_by") else self._read
+        base = read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
         if not manifest["changes"]:
             return base
         keys, flagged = manifest["keys"], StructType(list(schema)).add("_present", "boolean").add("_age", "integer")

@@ -149,3 +149,20 @@ def test_hidden_and_empty_files_are_read_too(spark, tmp_path):
     assert_same_rows(found, content.items())
     with pytest.raises(FileNotFoundError):
         files.read_folders(spark, tmp_path / "absent")
+
+
+def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, tmp_path):
+    def frame(values):
+        return spark.createDataFrame(list(values.items()), "name STRING, x INT")
+
+    table, expected = SavedTable(spark, tmp_path), dict.fromkeys(["bank", "a/b=c [1%]", "{ai}", "gone", None], 1)
+    untouched = {file for file in table.replace(frame(expected), "name").inputFiles() if "name=bank" in file}
+    for changed, values in [({"a/b=c [1%]": 2}, ["a/b=c [1%]"]), ({}, ["gone"]), ({None: 3, "new": 4}, ["", "new"])]:
+        saved = table.replace_partitions(frame(changed), "name", values)
+        expected = {name: x for name, x in expected.items() if (name or "") not in values} | changed
+        assert sorted(map(tuple, saved.collect()), key=str) == sorted(expected.items(), key=str)
+        assert untouched and untouched <= set(saved.inputFiles())
+    superseded = [folder.rpartition("/")[2] for folder in table.superseded_folders()]
+    assert "name=gone" in superseded and "name=bank" not in superseded
+    with pytest.raises(ValueError, match="not partitioned by x"):
+        table.replace_partitions(frame({}), "x", [])
