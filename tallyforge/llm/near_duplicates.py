@@ -28,7 +28,7 @@ from tallyforge.llm.rows import lookup_side, matching
 from tallyforge.llm.words import folded_words, per_text
 from tallyforge.operators.buckets import compare_in_tiles, tile_sides
 from tallyforge.operators.graphs import connected_components
-from tallyforge.operators.joins import with_group_totals
+from tallyforge.operators.joins import join_groups, with_group_totals
 from tallyforge.plans.lineage import checkpoint, checkpoint_and_count, save_and_count
 
 CROWD_LEADERS = 256
@@ -60,7 +60,7 @@ def _memberships(sketches: DataFrame, scheme: OrderMinHash) -> DataFrame:
     members = nodes.where("node IS NOT NULL").selectExpr("node", "explode(buckets) AS bucket")
     sizes = members.groupBy("bucket").agg(*named(size="count(node)")).where("size > 1")
     return (
-        members.join(sizes, "bucket")
+        join_groups(members, sizes, ["bucket"], "size")
         .selectExpr(
             "bucket",
             "node",
@@ -129,12 +129,9 @@ def _undecided(members: DataFrame, labels: DataFrame) -> DataFrame:
     placed = members.join(labels, "node", "left").selectExpr(
         "bucket", "node", "central", "coalesce(component, node) AS component"
     )
-    mixed = (
-        placed.groupBy("bucket")
-        .agg(*named(main="max_by(component, struct(central, node))", mixed="min(component) < max(component)"))
-        .where("mixed")
-    )
-    return placed.join(mixed, "bucket").selectExpr(*placed.columns, "component != main AS leads")
+    summary = named(main="max_by(component, struct(central, node))", mixed="min(component) < max(component)")
+    mixed = placed.groupBy("bucket").agg(*summary, *named(size="count(*)")).where("mixed")
+    return join_groups(placed, mixed, ["bucket"], "size").selectExpr(*placed.columns, "component != main AS leads")
 
 
 def _limits(texts: DataFrame, scheme: OrderMinHash) -> DataFrame:
@@ -180,9 +177,9 @@ def _thin_crowds(members: DataFrame, sequences: DataFrame, scheme: OrderMinHash)
 def _near_components(docs: DataFrame, sketches: DataFrame, copies: DataFrame, scheme: OrderMinHash) -> DataFrame:
     members = checkpoint(_memberships(sketches, scheme))
     sequences = checkpoint(_sequences(docs, members.select("node"), scheme))
-    centres = members.groupBy("bucket").agg(*named(partner="max_by(node, struct(central, node))"))
-    spokes = members.join(centres, "bucket").where("node != partner").select("node", "partner").distinct()
-    labels = connected_components(_aligned(spokes, sequences, scheme).union(copies))
+    centres = members.groupBy("bucket").agg(*named(partner="max_by(node, struct(central, node))", size="count(*)"))
+    spokes = join_groups(members, centres, ["bucket"], "size").where("node != partner").select("node", "partner")
+    labels = connected_components(_aligned(spokes.distinct(), sequences, scheme).union(copies))
 
     breadth, held_back = _FIRST_BREADTH, True
     while held_back:
@@ -206,9 +203,10 @@ def duplicate_classes(docs: DataFrame, scheme: OrderMinHash = OrderMinHash()) ->
     texts can link. A null id links with nothing, and is kept with a null class. Other columns are ignored.
     """
     sketches = checkpoint(_sketches(docs, scheme))
-    originals = sketches.groupBy("fingerprint").agg(*named(original="min(doc_id)", last="max(doc_id)"))
-    copies = sketches.join(originals.where("original < last"), "fingerprint").select("doc_id", "original")
-    labels = _near_components(docs, sketches, copies, scheme).toDF("doc_id", "component")
+    texts = sketches.select("doc_id", "fingerprint").where("doc_id IS NOT NULL")
+    originals = texts.groupBy("fingerprint").agg(*named(original="min(doc_id)", last="max(doc_id)", size="count(*)"))
+    copies = join_groups(texts, originals.where("original < last"), ["fingerprint"], "size")
+    labels = _near_components(docs, sketches, copies.select("doc_id", "original"), scheme).toDF("doc_id", "component")
     return (
         sketches.groupBy("doc_id")
         .agg(*named(n_rows="count(*)"))
