@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tallyforge.functions.expressions import named
 from tallyforge.llm.rows import IDENTITY, lookup_side
 from tallyforge.llm.suffix_array import longest_earlier_repeats
+from tallyforge.operators.joins import join_groups
 from tallyforge.plans.lineage import checkpoint, save_and_count
 from tallyforge.plans.sharing import bind
 
@@ -21,7 +22,8 @@ def _stretches(docs: DataFrame, min_chars: int) -> DataFrame:
     repeated = lines.groupBy("value").agg(*named(count="count(*)")).where("count > 1")
     stretch = "OVER (PARTITION BY doc, stretch)"
     return (
-        lines.join(repeated, "value", "left_semi")
+        join_groups(lines, repeated, ["value"], "count")
+        .drop("count")
         .distinct()
         .selectExpr("*", "pos - row_number() OVER (PARTITION BY doc ORDER BY pos) AS stretch")
         .selectExpr("*", f"min(pos) {stretch} AS start", f"max(pos) {stretch} + 1 AS stop")
