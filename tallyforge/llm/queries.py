@@ -30,7 +30,7 @@ def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document's text without the runs of lines that came earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return remove_repeated_lines(read_table(spark, data_dir, "documents"), recipe.REPEAT_MIN_CHARS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 # A quarter of the hand labels is never learnt from, so that it can measure the classifier.
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 TOXIC_FROM = 0.3
+# Boilerplate is mostly short, so a repeat of any length goes. Only runs of empty lines, which part paragraphs, stay.
+REPEAT_MIN_CHARS = 1
 NEAR_COSINE = 0.93
 TRAINING_MIX = mixing.Mix(weights=(5, 2, 1), total_share=1.5, max_copies=2)
 SITE_RULES = (

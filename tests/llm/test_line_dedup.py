@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from tallyforge.llm import suffix_array
+from tallyforge.llm import queries, suffix_array
 from tallyforge.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpora import documents, odd_documents, prose
 from tests.support.compare import assert_same_rows
@@ -56,6 +56,15 @@ def test_later_copies_of_maximal_runs_go(spark, monkeypatch):
     assert_same_rows(remove_repeated_lines(documents(spark, rows)).drop("runs"), without_repeats(rows, 100))
 
 
+def test_the_query_deletes_short_boilerplate_between_unique_lines(spark, tmp_path):
+    # The pages and their notice are made up for the test.
+    notice = "Subscribe to our newsletter for more stories."
+    rows = [(n, f"title {n}\n{notice}\nopening {n}\n\nending {n}\nTop") for n in range(300)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    later = [(n, f"title {n}\nopening {n}\n\nending {n}", 6, 2) for n in range(1, 300)]
+    assert_same_rows(queries.repeated_line_removal(spark, str(tmp_path)).drop("runs"), [(*rows[0], 6, 0), *later])
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "short\nlines"), (2, "short\nlines")]], ids=["empty", "clean"])
 def test_nothing_to_remove(spark, rows):
     assert_same_rows(remove_repeated_lines(documents(spark, rows)), [(*row, 2, 0, []) for row in rows])
