@@ -8,7 +8,7 @@ where the loss mask lies. If an output does not start with the one before, the t
 import hashlib
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from itertools import batched, groupby
 
 import pyarrow as pa
@@ -93,6 +93,7 @@ def format_conversations(
     template: Template = marked_turns,
     loss_roles: Collection[str] = ("assistant",),
     part_turns: int = 128,
+    local_templates: Collection[Template] = (marked_turns,),
 ) -> DataFrame:
     """Render the rows (`conv_id`, `turn`, `role`, `text`) of all conversations.
 
@@ -100,27 +101,50 @@ def format_conversations(
     `role`, the code point ranges [`start`, `stop`) and [`text_start`, `text_stop`), and `loss`, true where that text is
     learnt.
 
-    A conversation is rendered in parts, one row for every `part_turns` turn numbers and never more rows than that, so
-    that a long one is spread over tasks and its cost stays linear. Each part is rendered behind the two turns before
-    it. In the order of `first_turn`, the parts therefore add up to the whole rendering for any template that keeps
-    history and looks no further back. Apart from those two turns, the text is shuffled once.
+    A conversation comes in parts, one row for every `part_turns` turn numbers and never more turns than that. In the
+    order of `first_turn`, the parts add up to its whole rendering. If the template rewrites its history, the output has
+    no boundaries between turns to cut at, and the conversation is one row.
+
+    `local_templates` are those known to keep history and to look at most two turns back, which calling a template
+    cannot prove. Their parts are each rendered behind the two turns before, so a long conversation is spread over tasks
+    and its cost stays linear. Any other template sees the real prefix of every turn: a conversation is then rendered by
+    one task, at a cost that grows with the square of its turns.
 
     Rows are ordered by turn, null last, then by role and text; repeated rows are all rendered. A null role or text is
     empty, a null `conv_id` is a conversation like any other, and other columns are ignored.
     """
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_PART)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, is_local = to_arrow_schema(schema), template in local_templates
+
+    def said(rows: Iterable[dict]) -> list[Turn]:
+        return [(row["role"], row["text"]) for row in rows]
+
+    def split(rows: Iterable[dict]) -> Iterator[Sequence[dict]]:
+        return (part for _, block in groupby(rows, lambda row: row["block"]) for part in batched(block, part_turns))
+
+    def as_row(part: Sequence[dict], text: str, rewritten: bool, spans: list) -> dict:
+        located = [(row["role"], *span, row["role"] in loss_roles) for row, span in zip(part, spans)]
+        return dict(zip(arrow_schema.names, (part[0]["conv_id"], part[0]["position"], text, rewritten, located)))
+
+    def render_apart(rows: Iterable[dict]) -> Iterator[dict]:
+        for part in split(rows):
+            yield as_row(part, *locate_turns(template, said(part), said(reversed(part[0]["context"]))))
 
-    def render(rows: Sequence[dict]) -> dict:
-        context = [(turn["role"], turn["text"]) for turn in reversed(rows[0]["context"])]
-        text, rewritten, spans = locate_turns(template, [(row["role"], row["text"]) for row in rows], context)
-        located = [(row["role"], *span, row["role"] in loss_roles) for row, span in zip(rows, spans)]
-        return dict(zip(arrow_schema.names, (rows[0]["conv_id"], rows[0]["position"], text, rewritten, located)))
+    def render_whole(rows: Iterable[dict]) -> Iterator[dict]:
+        numbered = [row | {"position": position} for position, row in enumerate(rows, 1)]
+        text, rewritten, spans = locate_turns(template, said(numbered))
+        if rewritten:
+            yield as_row(numbered, text, True, spans)
+            return
+        for part in split(numbered):
+            own = spans[part[0]["position"] - 1 : part[-1]["position"]]
+            start, stop = own[0][0], own[-1][1]
+            yield as_row(part, text[start:stop], False, [[max(offset - start, 0) for offset in span] for span in own])
 
     def render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
-        blocks = groupby(rows, lambda row: (row["conv_id"], row["block"]))
-        parts = (render(part) for _, block in blocks for part in batched(block, part_turns))
+        render = render_apart if is_local else render_whole
+        parts = (part for _, own in groupby(rows, lambda row: row["conv_id"]) for part in render(own))
         return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(parts, 256))
 
     cleaned = turns.selectExpr(
@@ -129,6 +153,9 @@ def format_conversations(
         "coalesce(make_valid_utf8(role), '') AS role",
         "coalesce(make_valid_utf8(text), '') AS text",
     ).selectExpr("*", f"turn DIV {part_turns:d} AS block")
+    if not is_local:
+        gathered = cleaned.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+        return gathered.mapInArrow(render_parts, schema)
     measures = {"position": row_number(), "context": recent("struct(role, text)", 2)}
     placed = look_back(cleaned, ["conv_id"], ["turn", "role", "text"], block="block", **measures)
     return placed.sortWithinPartitions("conv_id", "position").mapInArrow(render_parts, schema)

@@ -77,3 +77,34 @@ def test_the_parts_of_a_long_conversation_add_up_to_its_rendering(spark):
     assert "".join(part.text for part in parts) == with_preamble(turns)
     learnt = [part.text[turn.text_start : turn.text_stop] for part in parts for turn in part.turns if turn.loss]
     assert learnt == [text for _, text in turns[1::2]]
+
+
+@pytest.mark.parametrize(("count", "step"), [(132, 1), (6, 128)], ids=["long", "sparse"])
+def test_history_is_rewritten_across_the_whole_conversation(spark, count, step):
+    turns = [("assistant", f"<think>hm</think>reply {n}") if n % 2 else ("user", f"ask {n}") for n in range(count)]
+    frame = turns_frame(spark, [(1, number * step, *turn) for number, turn in enumerate(turns)])
+    parts = chat.format_conversations(frame, forgets_reasoning).orderBy("first_turn").collect()
+    assert "".join(part.text for part in parts) == forgets_reasoning(turns)
+    assert all(part.rewrites_history for part in parts)
+    learnt = [part.text[turn.text_start : turn.text_stop] for part in parts for turn in part.turns if turn.loss]
+    assert learnt == [*(f"reply {n}" for n in range(1, count - 1, 2)), turns[-1][1]]
+
+
+def test_a_template_that_looks_far_back_sees_the_real_prefix(spark):
+    def numbered(turns):
+        return "".join(f"{number}. {role}: {text}\n" for number, (role, text) in enumerate(turns))
+
+    turns = [(("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(30)]
+    frame = turns_frame(spark, [(1, number, *turn) for number, turn in enumerate(turns)])
+    parts = chat.format_conversations(frame, numbered, part_turns=8).orderBy("first_turn").collect()
+    assert [part.first_turn for part in parts] == [1, 9, 17, 25]
+    assert "".join(part.text for part in parts) == numbered(turns)
+
+
+def test_a_local_template_gives_the_same_parts_apart_as_whole(spark):
+    frame = turns_frame(spark, [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(30)])
+    apart, whole = (
+        chat.format_conversations(frame, with_preamble, part_turns=8, local_templates=local).orderBy("first_turn")
+        for local in ([with_preamble], [])
+    )
+    assert apart.collect() == whole.collect()
