@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import literal, quoted
 from tallyforge.functions.patterns import extract, extract_all
-from tallyforge.operators.folds import expand_rows
+from tallyforge.operators.folds import expand_rows, fold_in_order
 from tallyforge.plans.lineage import checkpoint
 from tallyforge.plans.sharing import bind
 from tallyforge.sources.files import TEXT
@@ -27,6 +27,7 @@ SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t"}
 PIECE_BYTES = 8 << 20
 
 _SNIFFED_BYTES = 1 << 16
+_SUMMARY = "digest STRING, readings ARRAY<STRUCT<records: BIGINT, starts: ARRAY<BIGINT>, in_quotes: BOOLEAN>>"
 # Only a quote at the start of a cell opens a quoted section; one that is never closed runs to the end of the file.
 _QUOTED_BODY = r'(?:[^"]++|"")*+'
 _QUOTED_CELL = rf'(?s)^"({_QUOTED_BODY})"?+(.*)'
@@ -103,58 +104,101 @@ def read_pieces(listed: DataFrame, detect: bool = False, piece_bytes: int = PIEC
     """The CSV files of `list_files` as a file table in which a file has one row for about every `piece_bytes`.
 
     Each row also has its file's `fingerprint`, the data `records_before` it, and with `detect` the `file_format`. Cuts
-    are found by streaming over a file's lines, which parses nothing; the pieces are then read by many tasks. A file
-    that cannot be read, or is not text, is one row with null content.
+    are chosen from small summaries of fixed byte ranges, so many tasks scan a file, and many then read its pieces. The
+    fingerprint of a file with several ranges is a digest of theirs, and so depends on `piece_bytes`. A file that cannot
+    be read, or is not text, is one row with null content.
     """
-    planned = expand_rows(
+    cores = listed.sparkSession.sparkContext.defaultParallelism
+    ranges = expand_rows(
         listed.selectExpr("path", "path AS file"),
         ["path"],
-        partial(_plan_pieces, detect=detect, piece_bytes=piece_bytes),
-        "fingerprint STRING, file_format STRING, header BINARY, start BIGINT, records_before BIGINT, stop BIGINT",
+        partial(_plan_ranges, detect=detect, piece_bytes=piece_bytes),
+        "file_format STRING, start BIGINT, stop BIGINT",
     )
-    spread = checkpoint(planned).repartition(listed.sparkSession.sparkContext.defaultParallelism, "path", "start")
+    dealt = ranges.repartition(cores, "path", "start").selectExpr("*", "struct(*) AS span")
+    summaries = expand_rows(dealt, ranges.columns, lambda span: [_scan_range(**span)], _SUMMARY)
+    planned = fold_in_order(
+        summaries,
+        ["path"],
+        ["start"],
+        _plan_pieces,
+        "fingerprint STRING, file_format STRING, header_bytes BIGINT, start BIGINT, records_before BIGINT, stop BIGINT",
+    )
+    spread = checkpoint(planned).repartition(cores, "path", "start")
     keys = ["path", "fingerprint", "file_format", "records_before"]
     pieces = expand_rows(spread.selectExpr("*", "path AS file"), keys, _read_piece, "content BINARY", batch_rows=4)
     located = pieces.selectExpr("'' AS folder", "string(NULL) AS link_target", "*")
     return located if detect else located.drop("file_format")
 
 
-def _plan_pieces(path: str, detect: bool, piece_bytes: int) -> list[tuple]:
+def _plan_ranges(path: str, detect: bool, piece_bytes: int) -> list[tuple]:
     try:
         with open_file(path) as opened:
-            file_format = detect_format(opened.read(_SNIFFED_BYTES)) if detect else "comma"
-            opened.seek(0)
-            fingerprint, header, cuts = _cut(io.BufferedReader(opened, 1 << 20), SEPARATORS[file_format], piece_bytes)
+            file_format, size = detect_format(opened.read(_SNIFFED_BYTES)) if detect else "comma", opened.size()
     except (OSError, UnicodeError):
-        return [(None,) * 6]
-    return [(fingerprint, file_format, header, *cut, stop) for cut, (stop, _) in zip(cuts, cuts[1:])]
+        return [(None, 0, 0)]
+    return [(file_format, start, min(start + piece_bytes, size)) for start in range(0, max(size, 1), piece_bytes)]
+
 
+def _scan_range(path: str, file_format: str | None, start: int, stop: int) -> tuple[str | None, list[dict] | None]:
+    """The summary of the lines that begin in a byte range, or nulls if they cannot be read as text."""
+    if file_format is None:
+        return None, None
+    try:
+        with open_file(path) as opened:
+            opened.seek(max(start - 1, 0))
+            lines = io.BufferedReader(opened, 1 << 20)
+            offset = start - 1 + len(lines.readline(stop - start + 1)) if start else 0
+            return _summarize(lines, SEPARATORS[file_format], offset, stop)
+    except (OSError, UnicodeError):
+        return None, None
 
-def _cut(lines: Iterator[bytes], separator: str, piece_bytes: int) -> tuple[str, bytes, list[tuple[int, int]]]:
-    """A file's digest and header, and the offsets that bound its pieces, each with the data records before it."""
+
+def _summarize(lines: io.BufferedReader, separator: str, offset: int, stop: int) -> tuple[str, list[dict]]:
+    """The digest of some lines and two readings of them, as if they began outside and inside a quoted section.
+
+    A reading has the number of `records` that begin, the `starts` of the first two, and whether it ends `in_quotes`.
+    """
     closed_cell = rf'(?:"{_QUOTED_BODY}"|(?!"))[^{separator}]*+'
     ends_record = re.compile(f"{closed_cell}(?:{separator}{closed_cell})*+".encode()).fullmatch
-    digest, header, cuts, offset, records, in_quotes = hashlib.sha256(), bytearray(), [(0, 0)], 0, 0, False
-    for raw in lines:
+    digest, readings = hashlib.sha256(), [{"records": 0, "starts": [], "in_quotes": state} for state in (False, True)]
+    while offset < stop and (raw := lines.readline()):
         if "\0" in raw.decode():
             raise UnicodeError("a NUL is not text")
         line = raw if offset else raw.removeprefix(BOM_UTF8)
-        if not in_quotes and line not in (b"\n", b"\r\n"):
-            if records > 1 and offset - cuts[-1][0] >= piece_bytes:
-                cuts.append((offset, records - 1))
-            records += 1
-        if b'"' in line:
-            in_quotes = not ends_record(b'"' + line if in_quotes else line)
-        if records <= 1:
-            header += raw
+        for reading in readings:
+            if not reading["in_quotes"] and line not in (b"\n", b"\r\n"):
+                reading["records"] += 1
+                if reading["records"] <= 2:
+                    reading["starts"].append(offset)
+            if b'"' in line:
+                reading["in_quotes"] = not ends_record(b'"' + line if reading["in_quotes"] else line)
         digest.update(raw)
         offset += len(raw)
-    return digest.hexdigest(), bytes(header), [*cuts, (offset, records - 1)]
-
-
-def _read_piece(header: bytes | None, start: int | None, stop: int | None, path: str) -> Iterator[tuple[bytes | None]]:
-    if header is None:
+    return digest.hexdigest(), readings
+
+
+def _plan_pieces(summaries: Iterator) -> list[tuple]:
+    """Follow the quote state through a file's summaries, and cut before the first record of each range."""
+    digests, starts, cuts, records, in_quotes = [], [], [(0, 0)], 0, False
+    for summary in summaries:
+        if summary.digest is None:
+            return [(None,) * 6]
+        reading = summary.readings[in_quotes]
+        if records > 1 and reading["starts"]:
+            cuts.append((reading["starts"][0], records - 1))
+        digests.append(summary.digest)
+        starts = [*starts, *reading["starts"]][:2]
+        records, in_quotes = records + reading["records"], reading["in_quotes"]
+        file_format, size = summary.file_format, summary.stop
+    fingerprint = hashlib.sha256("".join(digests).encode()).hexdigest() if len(digests) > 1 else digests[0]
+    header_bytes, stops = starts[1] if records > 1 else size, [*(start for start, _ in cuts[1:]), size]
+    return [(fingerprint, file_format, header_bytes, *cut, stop) for cut, stop in zip(cuts, stops)]
+
+
+def _read_piece(header_bytes: int | None, start: int | None, stop: int | None, path: str) -> Iterator[tuple]:
+    if header_bytes is None:
         yield (None,)
         return
     with open_file(path) as opened:
-        yield ((header if start else b"") + opened.read_at(stop - start, start),)
+        yield ((opened.read_at(header_bytes, 0) if start else b"") + opened.read_at(stop - start, start),)

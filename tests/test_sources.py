@@ -6,11 +6,14 @@ import json
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 
-from tallyforge.sources import files, saved, trees
+from tallyforge.operators.folds import expand_rows
+from tallyforge.sources import delimited, files, saved, trees
 from tallyforge.sources.exports import export, publish
 from tallyforge.sources.json_lines import parse_json_lines
+from tallyforge.sources.listing import list_files
 from tallyforge.sources.saved import SavedTable
 from tests.support.compare import assert_same_rows
 from tests.support.tables import exported_text, write_tree
@@ -166,3 +169,23 @@ def test_replacing_partitions_leaves_the_files_of_the_others_alone(spark, tmp_pa
     assert "name=gone" in superseded and "name=bank" not in superseded
     with pytest.raises(ValueError, match="not partitioned by x"):
         table.replace_partitions(frame({}), "x", [])
+
+
+def test_many_tasks_look_for_the_cuts_of_one_csv_file(spark, tmp_path, monkeypatch):
+    tasks = tmp_path / "tasks"
+    tasks.mkdir()
+
+    def watched_rows(df, keys, expand, schema, **options):
+        def watched(*row):
+            (tasks / str(TaskContext.get().taskAttemptId())).touch()
+            return expand(*row)
+
+        return expand_rows(df, keys, watched, schema, **options)
+
+    monkeypatch.setattr(delimited, "expand_rows", watched_rows)
+    text = "id,note\n" + "".join(f'{n},"é\n{n},""x""\n"\n' for n in range(1, 301))
+    pieces = delimited.read_pieces(list_files(spark, [write_tree(tmp_path / "in", {"t.csv": text})]), piece_bytes=37)
+    assert len(list(tasks.iterdir())) > min(spark.sparkContext.defaultParallelism, 4)
+    records = delimited.csv_records(pieces, ["records_before"]).where("record_number > 0")
+    expected = [(n, [str(n), f'é\n{n},"x"\n']) for n in range(1, 301)]
+    assert_same_rows(records.selectExpr("records_before + record_number AS number", "cells"), expected)
