@@ -7,7 +7,6 @@ half-way therefore leaves the earlier table intact, and a table can be rewritten
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from itertools import groupby
@@ -19,13 +18,14 @@ from pyspark.sql.types import StructType
 
 from tallyforge.functions.expressions import quoted
 from tallyforge.operators.joins import join_on
+from tallyforge.plans.lineage import checkpoint
 from tallyforge.sources.storage import Location, count_numbered
 
-# An append or upsert writes only its own rows. Once this many have piled up they are merged.
+# An append writes only its own rows. Once this many have piled up they are merged.
 MERGE_AFTER = 16
 MAX_BUCKETS = 1024
 
-_NO_FOLDERS = {"rows": [], "changes": [], "appends": 0, "partition_by": None}
+_NO_FOLDERS = {"rows": [], "appends": 0, "partition_by": None}
 # What Spark calls the folder of an empty or null partition value.
 _UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,15 +39,17 @@ def _bucket_of(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
-def _within(manifest: dict, buckets: Collection[int]) -> dict:
-    return manifest | {kind: [f for f in manifest[kind] if _bucket_of(f) in buckets] for kind in ("rows", "changes")}
+def _touched(manifest: dict, rows: DataFrame) -> tuple[list[str], list[str]]:
+    """The folders of the buckets that `rows` fall in, and the other folders."""
+    buckets, folders = set(rows.selectExpr(f"collect_set({_bucket_expression(manifest)})").first()[0]), manifest["rows"]
+    return [f for f in folders if _bucket_of(f) in buckets], [f for f in folders if _bucket_of(f) not in buckets]
 
 
 class SavedTable:
     """A table under `path` with one writer at a time. Upserts need `keys`, which must identify a row.
 
     A table with keys is cut into buckets, one for each core of the cluster that creates it, by a hash of `bucket_by`,
-    which is some or all of the keys. Lookups and merges then cost only the buckets that they touch.
+    which is some or all of the keys. Lookups and upserts then cost only the buckets that they touch.
 
     A write that carries a `batch_id` is skipped if that batch, or a later one, has been published. This is what
     makes a replayed micro-batch harmless.
@@ -65,8 +67,7 @@ class SavedTable:
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now."""
-        manifest = self._manifest()
-        return [f"{self.path}/{folder}" for folder in manifest["rows"] + manifest["changes"]]
+        return [f"{self.path}/{folder}" for folder in self._manifest()["rows"]]
 
     def superseded_folders(self) -> list[str]:
         """The folders of earlier versions and stopped writes. Removed rows are on disk until these have expired."""
@@ -100,8 +101,8 @@ class SavedTable:
         manifest, wanted = self._manifest(), rows.selectExpr(*self.bucket_by)
         if not manifest["version"]:
             return self.read_or_empty(schema)
-        (touched,) = wanted.selectExpr(f"collect_set({_bucket_expression(manifest)})").first()
-        return join_on(self._load(_within(manifest, set(touched))), wanted.distinct(), self.bucket_by, "semi")
+        touched, _ = _touched(manifest, wanted)
+        return join_on(self._load(manifest | {"rows": touched}), wanted.distinct(), self.bucket_by, "semi")
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `rows` the whole table, and return it as read back."""
@@ -139,7 +140,10 @@ class SavedTable:
         return self._commit(batch_id, change)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None, deletes: DataFrame | None = None) -> DataFrame:
-        """Insert or replace `rows` by key, drop the other keys in `deletes`, and return the whole table."""
+        """Insert or replace `rows` by key, drop the other keys in `deletes`, and return the whole table.
+
+        The buckets of those keys are written anew, and the others are left alone.
+        """
         if not self.keys:
             raise ValueError(f"the table at {self.path} was opened without keys")
 
@@ -150,12 +154,12 @@ class SavedTable:
             if deletes is not None:
                 gone = deletes.selectExpr(*self.keys, "false AS _present")
                 changes = changes.unionByName(gone, allowMissingColumns=True)
-            written = self._write_buckets(changes.selectExpr("*", f"{old['version']} AS _age"), old)
-            pending = old | {"changes": old["changes"] + written}
-            full = {b for b, count in Counter(map(_bucket_of, pending["changes"])).items() if count >= MERGE_AFTER}
-            merged = self._write_buckets(self._load(_within(pending, full)), old) if full else []
-            others = _within(pending, set(range(old["buckets"])) - full)
-            return others | {"rows": others["rows"] + merged}
+            # The changes are used three times, and may be costly to compute or come out differently each time.
+            changes = checkpoint(changes)
+            touched, others = _touched(old, changes)
+            kept = join_on(self._load(old | {"rows": touched}), changes.selectExpr(*self.keys), self.keys, "anti")
+            merged = kept.unionByName(changes.where("_present").dropDuplicates(self.keys), allowMissingColumns=True)
+            return {"rows": others + self._write_buckets(merged.selectExpr(*map(quoted, kept.columns)), old)}
 
         return self._commit(batch_id, change)
 
@@ -166,7 +170,13 @@ class SavedTable:
         version = count_numbered(self.spark, self._manifest_path)
         if not version:
             return _NO_FOLDERS | {"version": 0, "batch_id": -1}
-        return json.loads(Location(self.spark, self._manifest_path(version)).read_text())
+        manifest = json.loads(Location(self.spark, self._manifest_path(version)).read_text())
+        if manifest.get("changes"):
+            raise ValueError(
+                f"the table at {self.path} has unmerged changes in an older format; "
+                "call table.replace(table.read()) with the version that wrote it"
+            )
+        return manifest
 
     def _commit(self, batch_id: int | None, write: Callable[[dict], dict]) -> DataFrame:
         manifest = self._manifest()
@@ -209,14 +219,7 @@ class SavedTable:
     def _load(self, manifest: dict) -> DataFrame:
         schema = StructType.fromJson(manifest["schema"])
         read = self._read_partitions if manifest.get("partition_by") else self._read
-        base = read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
-        if not manifest["changes"]:
-            return base
-        keys, flagged = manifest["keys"], StructType(list(schema)).add("_present", "boolean").add("_age", "integer")
-        changes = self._read(manifest["changes"], flagged).selectExpr(*keys, "struct(* EXCEPT (_age)) AS _row", "_age")
-        latest = changes.groupBy(*keys).agg(F.expr("max_by(_row, struct(_age, _row._present)) AS _row"))
-        untouched = join_on(base, changes.selectExpr(*keys), keys, "anti")
-        return untouched.unionByName(latest.select("_row.*").where("_present").drop("_present"))
+        return read(manifest["rows"], schema).selectExpr(*map(quoted, schema.names))
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:

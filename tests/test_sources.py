@@ -48,7 +48,6 @@ def test_many_appends_end_up_in_few_folders(spark, tmp_path, monkeypatch):
 
 
 def test_upserts_and_deletes_before_and_after_a_rewrite(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MERGE_AFTER", 3)
     monkeypatch.setattr(saved, "MAX_BUCKETS", 1)
     table, expected = SavedTable(spark, tmp_path, ["key"]), {}
     for step, (written, deleted) in enumerate(
@@ -59,12 +58,11 @@ def test_upserts_and_deletes_before_and_after_a_rewrite(spark, tmp_path, monkeyp
             spark.createDataFrame([(key, step) for key in keys], "key STRING, step INT") for keys in (written, deleted)
         )
         assert_same_rows(table.upsert(rows, deletes=deletes), expected.items())
-    assert len(table.folders()) == 2
+    assert len(table.folders()) == 1
     assert_same_rows(saved.load(spark, tmp_path), expected.items())
 
 
-def test_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(saved, "MERGE_AFTER", 2)
+def test_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path):
     table = SavedTable(spark, tmp_path / "table", ["run", "step"], bucket_by=["run"])
     table.replace(spark.range(400).selectExpr("id DIV 2 AS run", "id % 2 AS step", "0 AS value"))
     before, one = set(table.folders()), spark.sql("SELECT 7L AS run, 1L AS step, 5 AS value")
@@ -74,11 +72,25 @@ def test_one_key_reads_and_rewrites_only_its_bucket(spark, tmp_path, monkeypatch
     assert_same_rows(table.matching(one, one.schema), [(7, 0, 0), (7, 1, 5)])
     (rewritten,) = before - set(table.folders())
     assert len(table.folders()) == len(before)
-    assert rewritten in table.superseded_folders() and len(table.superseded_folders()) == 3
+    assert rewritten in table.superseded_folders() and len(table.superseded_folders()) == 2
     table.copy_to(tmp_path / "plain")
     assert spark.read.parquet(str(tmp_path / "plain")).count() == 400
 
 
+def test_the_folders_of_an_upserted_table_are_its_rows_in_plain_parquet(spark, tmp_path):
+    table = SavedTable(spark, tmp_path, ["id"])
+    table.upsert(spark.range(4).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(3, 5).selectExpr("id", "'new' AS value"), deletes=spark.range(2))
+    assert_same_rows(spark.read.parquet(*table.folders()), [(2, "old"), (3, "new"), (4, "new")])
+    assert table.upsert(table.read().limit(0), deletes=spark.range(5)).isEmpty() and not table.folders()
+
+
+def test_unmerged_changes_of_the_older_format_are_not_passed_over(spark, tmp_path):
+    write_tree(tmp_path, {"_manifest-00000001.json": json.dumps({"version": 1, "changes": ["data-0/_bucket=0"]})})
+    with pytest.raises(ValueError, match="older format"):
+        saved.load(spark, tmp_path)
+
+
 def test_exports_hold_exactly_the_rows(spark, tmp_path):
     rows = [(' a|b\\ "c",\nd ', date(2026, 1, 2), b"\x00\xff", [1, 2]), (None, None, None, None)]
     df = spark.createDataFrame(rows, "`the text` STRING, day DATE, raw BINARY, list ARRAY<INT>").coalesce(1)
