@@ -1,22 +1,16 @@
 """Organisations once their names are resolved: whom they resemble, and which of their inventors work together."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named
-from tallyforge.functions.values import settled
 from tallyforge.landscape.cleaning import with_owners
-from tallyforge.operators.buckets import compare_in_tiles, tile_sides
 from tallyforge.operators.graphs import connected_components
 from tallyforge.operators.joins import join_on, with_group_totals
+from tallyforge.operators.neighbours import nearest_by_cosine
 from tallyforge.operators.ranking import top_k
 from tallyforge.patents.corpus import CODES, FAMILY, INVENTORS, LOWER_APPLICANTS
 from tallyforge.plans.lineage import checkpoint
-from tallyforge.plans.sharing import bind, fork
+from tallyforge.plans.sharing import fork
 
 
 def _portfolios(owned: DataFrame) -> DataFrame:
@@ -35,38 +29,6 @@ def _portfolios(owned: DataFrame) -> DataFrame:
     )
 
 
-def _most_alike(keep: int, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """For each left portfolio of a tile, the `keep` most alike on the right, with their cosine in billionths."""
-    left, right = tile_sides(tile)
-    norms, nodes = tile["norm"].to_numpy(), tile["node"].to_numpy()
-    groups = pc.dictionary_encode(tile["groups"].flatten())
-    counts = np.zeros((len(tile), len(groups.dictionary)))
-    counts[tile["groups"].value_parent_indices(), groups.indices] = tile["counts"].flatten()
-    cosines = np.rint(1e9 * (counts[left] @ counts[right].T) / (norms[left, None] * norms[right])).astype(np.int64)
-    by_name = pc.sort_indices(tile["first_owner"].take(right)).to_numpy().astype(np.int64)
-    best = by_name[np.argsort(-cosines[:, by_name], axis=1, kind="stable")[:, :keep]]
-    return nodes[left].repeat(best.shape[1]), nodes[right][best].ravel(), np.take_along_axis(cosines, best, 1).ravel()
-
-
-def _candidates(distinct: DataFrame, keep: int) -> DataFrame:
-    """Pairs (`node`, `other`) of portfolios, among which are the `keep` most alike of each.
-
-    If two share one group only, their cosine is the product of its two weights, so just the heaviest portfolios of that
-    group can win. If they share more, they also meet in a group that is the commonest of neither. Only those meetings
-    are compared in tiles, and the commonest group of all is never among them.
-    """
-    entries = distinct.selectExpr("*", "posexplode(groups) AS (place, main_group)")
-    heaviest = top_k(entries, ["main_group"], "round(counts[place] / norm, 12) DESC, first_owner", keep)
-    by_weight = entries.join(heaviest.selectExpr("main_group", "node AS other"), "main_group")
-
-    rarer = entries.where("place < size(groups) - 1")
-    members = rarer.selectExpr("xxhash64(main_group) AS bucket", "node", "true AS leads")
-    alike = compare_in_tiles(members, distinct.drop("owners"), partial(_most_alike, keep), ["node", "other", "cosine"])
-    with_names = alike.distinct().join(distinct.selectExpr("node AS other", "first_owner"), "other")
-    by_tiles = top_k(with_names, ["node"], "cosine DESC, first_owner", keep)
-    return by_weight.select("node", "other").union(by_tiles.select("node", "other")).distinct()
-
-
 def _nearest_owners(portfolios: DataFrame, keep: int) -> DataFrame:
     """For each distinct portfolio (`node`), the `keep` owners that are most alike, its own included."""
     distinct = checkpoint(
@@ -74,15 +36,11 @@ def _nearest_owners(portfolios: DataFrame, keep: int) -> DataFrame:
         .groupBy("node", "groups", "counts", "norm")
         .agg(*named(owners="collect_list(owner)", first_owner="min(owner)"))
     )
-    others = distinct.selectExpr("node AS other", "struct(*) AS theirs")
-    pairs = _candidates(distinct, keep).join(distinct.drop("owners"), "node").join(others, "other")
-    their_count = "get(theirs.counts, int(array_position(theirs.groups, name)) - 1)"
-    products = f"array_compact(zip_with(groups, counts, (name, count) -> count * {their_count}))"
-    scored = bind(pairs, products=products).selectExpr(
-        "node",
-        "explode(theirs.owners) AS rival",
-        f"{settled('aggregate(products, 0D, (sum, product) -> sum + product) / (norm * theirs.norm)')} AS similarity",
-        "bigint(size(products)) AS shared_groups",
+    vectors = distinct.selectExpr("node", "first_owner AS name", "groups AS features", "counts", "norm")
+    scored = (
+        nearest_by_cosine(vectors, keep)
+        .join(distinct.selectExpr("node AS other", "owners"), "other")
+        .selectExpr("node", "explode(owners) AS rival", "similarity", "shared AS shared_groups")
     )
     return top_k(scored, ["node"], "similarity DESC, rival", keep).drop("position")
 
@@ -90,7 +48,7 @@ def _nearest_owners(portfolios: DataFrame, keep: int) -> DataFrame:
 def rivals(corpus: DataFrame, aliases: DataFrame, top: int = 5) -> DataFrame:
     """Each owner's `top` others by the exact cosine of their families per main group, and whether they co-filed."""
     mentions = corpus.selectExpr(
-        "md5(applicants_normal_stat) AS applicant_list",
+        "if(contains(applicants_normal_stat, ','), md5(applicants_normal_stat), NULL) AS applicant_list",
         f"{FAMILY} AS family",
         f"array_distinct(transform({CODES}, code -> substring_index(code, '/', 1))) AS groups",
         f"explode({LOWER_APPLICANTS}) AS applicant",
@@ -99,7 +57,7 @@ def rivals(corpus: DataFrame, aliases: DataFrame, top: int = 5) -> DataFrame:
     portfolios = checkpoint(_portfolios(owned))
     others = portfolios.select("owner", "node").join(_nearest_owners(portfolios, top + 1), "node")
     ranked = checkpoint(top_k(others.where("rival != owner"), ["owner"], "similarity DESC, rival", top))
-    lists = owned.select("owner", "applicant_list").distinct()
+    lists = owned.where("applicant_list IS NOT NULL").select("owner", "applicant_list").distinct()
     joint = ranked.join(lists, "owner").join(lists.toDF("rival", "applicant_list"), ["rival", "applicant_list"], "semi")
     marked = ranked.join(joint.selectExpr("owner", "rival", "true AS joint").distinct(), ["owner", "rival"], "left")
     return marked.selectExpr("owner", "position", "rival", "similarity", "shared_groups", "joint <=> true AS co_filed")

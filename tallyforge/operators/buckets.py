@@ -1,8 +1,11 @@
-"""Comparing the members of hash buckets in tiles of bounded size, however large a bucket is."""
+"""Comparing rows in pieces of bounded size: the members of hash buckets in tiles, and a whole table in blocks."""
 
+import pickle
 from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, groupby, pairwise
+from math import ceil
 from operator import itemgetter
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +13,12 @@ from pyspark.sql import DataFrame
 
 from tallyforge.functions.expressions import named
 from tallyforge.operators.joins import join_on
+from tallyforge.plans.lineage import checkpoint
+
+T = TypeVar("T")
 
 TILE_ROWS = 256
+LANES = 4
 
 
 def compare_in_tiles(
@@ -73,3 +80,36 @@ def tile_sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of a tile's left and right side."""
     left, right = (np.flatnonzero(tile[side].to_numpy(zero_copy_only=False)) for side in ("on_left", "on_right"))
     return left, right
+
+
+def compare_in_blocks(
+    rows: DataFrame,
+    entries: int,
+    index: Callable[[pa.RecordBatch], T],
+    compare: Callable[[pa.RecordBatch, Iterator[T]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Let every row meet every row, exactly once, in a call of `compare` with one block and the indexes of others.
+
+    For rows that would fall in so many large buckets that their copies in tiles would fill the disk. `entries` is the
+    size of an `index` of all rows, and a block has about as many entries as a few dozen tiles have pairs. Each block is
+    saved once, and read by the tasks that need it. The indexes are dealt over LANES tasks per block, one after the
+    other, so a `top_k` of the results shuffles at most LANES times its output, however many blocks there are.
+    """
+
+    def packed(count: int, prepare: Callable[[pa.RecordBatch], object], name: str) -> DataFrame:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if filled := [batch for batch in batches if len(batch)]:
+                yield pa.record_batch({name: [pickle.dumps(prepare(pa.concat_batches(filled)))]})
+
+        return checkpoint(rows.repartition(count).mapInArrow(pack, f"{name} BINARY"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in zip(batch["block"].to_pylist(), batch["index"]))
+        for block, lane in groupby(pairs, itemgetter(0)):
+            yield from compare(pickle.loads(block), (pickle.loads(other.as_buffer()) for _, other in lane))
+
+    tile, cores = TILE_ROWS**2, rows.sparkSession.sparkContext.defaultParallelism
+    blocks = packed(max(ceil(entries / (24 * tile)), ceil(cores / LANES)), lambda block: block, "block")
+    indexes = packed(LANES * max(ceil(entries / (LANES * 32 * tile)), 1), index, "index")
+    return indexes.coalesce(LANES).crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(run, schema)

@@ -11,6 +11,7 @@ from tallyforge.sources.saved import load
 from tests.brute_force import landscape as brute_force
 from tests.brute_force.reading import grouped
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.metrics import recorded_stages
 from tests.support.tables import frame, write_folder
 
 
@@ -148,6 +149,33 @@ def test_rivals_are_exact_across_many_tiles(spark, data_folder, monkeypatch):
     assert_same_rows(queries.applicant_rivals(spark, data.path), brute_force.applicant_rivals(data))
 
 
+def _filings_of(portfolios) -> list[dict]:
+    return [
+        {"application_num": str(number), "applicants_normal_stat": owner, "ipc_codes": ";".join(groups)}
+        for number, (owner, groups) in enumerate(portfolios)
+    ]
+
+
+def test_rivals_do_not_shuffle_a_portfolio_once_for_each_of_its_groups(spark, tmp_path):
+    random, groups = Random(5), [f"G06F{number}/00" for number in range(900)]
+    filings = _filings_of((f"firm {number}", random.sample(groups, 400)) for number in range(60))
+    data = write_folder(tmp_path, patent_corpus=filings, entity_aliases=[])
+    with recorded_stages(spark) as stages:
+        assert_same_rows(queries.applicant_rivals(spark, data.path), brute_force.applicant_rivals(data))
+    assert 0 < sum(stage.shuffleWriteBytes() for stage in stages) < 300 * 60 * 400
+
+
+def test_rivals_are_exact_among_ties_in_rare_and_common_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(buckets, "TILE_ROWS", 6)
+    monkeypatch.setattr(buckets, "LANES", 1)
+    random, groups = Random(7), [f"G06F{number}/00" for number in range(300)]
+    weights = [1 / rank for rank in range(1, len(groups) + 1)]
+    owners = (",".join(f"firm {random.randrange(500)}" for _ in range(1 + (number % 9 == 0))) for number in range(900))
+    filings = _filings_of((names, random.choices(groups, weights, k=random.randint(1, 3))) for names in owners)
+    data = write_folder(tmp_path, patent_corpus=filings, entity_aliases=[])
+    assert_same_rows(queries.applicant_rivals(spark, data.path), brute_force.applicant_rivals(data))
+
+
 def test_the_risk_watch_lists_its_high_value_barriers(spark, odd, tmp_path):
     mapped = queries.patent_risk_watch(spark, odd.path, tmp_path, warn_from=1, warn_until=0)
     listed = load(spark, tmp_path / "high_value_barriers").select("country", "subclass").distinct()
