@@ -4,13 +4,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import literal, named, one_of
 from tallyforge.functions.patterns import extract_all, matches
+from tallyforge.operators.lda import fit_topics, with_topic_shares
 from tallyforge.operators.ranking import top_k
 from tallyforge.operators.reshape import union_all
 from tallyforge.patents.corpus import FILED_ON
@@ -106,16 +106,11 @@ def _with_shares(documents: DataFrame, settings: TopicSettings) -> DataFrame:
         return documents.selectExpr("*", f"{even} AS shares")
     features = min(1 << (2 * distinct + 512).bit_length(), settings.max_features)
     vectors = HashingTF(numFeatures=features, inputCol="terms", outputCol="features").transform(documents)
-    model = LDA(
-        k=settings.topics,
-        maxIter=settings.iterations,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-        seed=settings.seed,
-    ).fit(vectors)
-    fitted = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
-    return checkpoint(fitted.selectExpr(*documents.columns, f"if(size(terms) > 0, shares, {even}) AS shares"))
+    unwrapped = vectors.withColumn("bag", F.unwrap_udt("features"))
+    bags = unwrapped.select(*documents.columns, "bag.indices", "bag.values")
+    narrow = checkpoint(bags.select("indices", "values"))
+    model = fit_topics(narrow, features, settings.topics, settings.iterations, settings.seed)
+    return checkpoint(with_topic_shares(bags, model))
 
 
 def _top_terms(shared: DataFrame, settings: TopicSettings) -> DataFrame:
