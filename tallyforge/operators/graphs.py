@@ -103,21 +103,26 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank on undirected edges (`node_a`, `node_b`, `weight`).
 
-    Returns `node`, `partners`, `strength` and `rank`. Ranks are broadcast only while their measured size is under
-    BROADCAST_LIMIT_BYTES; beyond that the join is shuffled, and adaptive execution splits the edges of hubs.
+    Returns `node`, `partners`, `strength` and `rank`. Every broadcast passes through the driver, so ranks are broadcast
+    only while their measured size over all iterations is under BROADCAST_LIMIT_BYTES. Beyond that the joins are
+    shuffled, and adaptive execution splits the edges of hubs. The iterations carry numbers in place of names.
     """
     arcs = checkpoint(both_directions(edges))
-    nodes = checkpoint(arcs.groupBy("node").agg(*named(partners="count(*)", strength="sum(weight)")))
-    count, size = nodes.selectExpr("count(*)", f"coalesce(sum(octet_length(node) + {_BYTES_PER_RANK}), 0)").first()
-    ship = F.broadcast if size <= BROADCAST_LIMIT_BYTES else lambda side: side
-    flows = checkpoint(join_on(arcs, ship(nodes), ["node"]).selectExpr("node", "partner", "weight / strength AS share"))
+    totals = arcs.groupBy("node").agg(*named(partners="count(*)", strength="sum(weight)"))
+    nodes = checkpoint(totals.selectExpr("*", "monotonically_increasing_id() AS id"))
+    count, name_bytes = nodes.selectExpr("count(*)", "coalesce(sum(octet_length(node)), 0)").first()
+    size = 2 * name_bytes + (iterations + 2) * count * _BYTES_PER_RANK
+    strategy = "broadcast" if size <= BROADCAST_LIMIT_BYTES else "merge"
+    sent = join_on(arcs, nodes.hint(strategy), ["node"]).selectExpr("id", "partner", "weight / strength AS share")
+    receivers = nodes.selectExpr("node AS partner", "id AS receiver")
+    flows = checkpoint(join_on(sent, receivers.hint(strategy), ["partner"]).drop("partner"))
 
     even = 1 / max(count, 1)
-    ranks = nodes.selectExpr("node", f"{literal(even)} AS rank")
-    receiver = named(node="partner")
+    ranks = nodes.selectExpr("id", f"{literal(even)} AS rank")
+    receiver = named(id="receiver")
     received = named(rank=f"{literal((1 - damping) * even)} + {literal(damping)} * sum(rank * share)")
     for iteration in range(1, iterations + 1):
-        ranks = join_on(flows, ship(ranks), ["node"]).groupBy(*receiver).agg(*received)
+        ranks = join_on(flows, ranks.hint(strategy), ["id"]).groupBy(*receiver).agg(*received)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             ranks = checkpoint(ranks)
-    return nodes.join(ranks, "node")
+    return nodes.join(ranks.hint("merge"), "id").drop("id")

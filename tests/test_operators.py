@@ -13,6 +13,7 @@ from tallyforge.operators.ranking import top_k
 from tallyforge.operators.rules import Rule, parse_rule_pack, tag_rows
 from tests.brute_force.reading import quantile
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.metrics import recorded_stages
 
 MEASURES = {
     "nth": (sequences.row_number(), "row_number() OVER ({})"),
@@ -95,6 +96,18 @@ def test_page_rank_is_the_same_when_ranks_are_too_large_to_broadcast(spark, sett
     assert sum(row[-1] for row in broadcast) == pytest.approx(1)
 
 
+def test_page_rank_counts_every_iteration_against_its_broadcast_limit(spark, monkeypatch):
+    nodes = 100_000
+    edges = spark.range(nodes).selectExpr(
+        "md5(string(id)) AS node_a", f"md5(string((id + 1) % {nodes})) AS node_b", "id % 7 + 1 AS weight"
+    )
+    monkeypatch.setattr(graphs, "BROADCAST_LIMIT_BYTES", 200 * nodes)
+    with recorded_stages(spark) as stages:
+        ranked = graphs.page_rank(edges, iterations=4).selectExpr("count(*)", "sum(rank)").first()
+    assert tuple(ranked) == (nodes, pytest.approx(1))
+    assert 0 < sum(stage.resultSize() for stage in stages) < 80 * nodes
+
+
 def test_fold_follows_a_key_across_arrow_batches(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
     df = spark.range(100).selectExpr("nullif(id % 2, 0) AS key", "99 - id AS n")
