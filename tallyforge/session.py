@@ -1,10 +1,14 @@
-"""Spark sessions, and the one setting that results depend on."""
+"""Spark sessions, and the settings that results and the memory of tasks depend on."""
 
 from pyspark.sql import SparkSession
 
 # A JSON object that repeats a key keeps the last value instead of being unreadable.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# A task holds several copies of the batch that it hands to Python, all of them outside the heap. Spark's own limit
+# lets a batch of long texts grow to 64 MB. A single row that is larger than the limit still travels whole.
+MEMORY_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4000000"}
+
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
 # These change only speed, memory use, and how times are shown.
@@ -25,12 +29,17 @@ TUNING = {
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a tuned session. Leave `master` unset under spark-submit; `settings` override the defaults."""
-    builder = SparkSession.builder.appName("tallyforge").config(map=TUNING | REQUIRED_SETTINGS | (settings or {}))
+    chosen = TUNING | MEMORY_DEFAULTS | REQUIRED_SETTINGS | (settings or {})
+    builder = SparkSession.builder.appName("tallyforge").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that was started elsewhere. Every reader calls this."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Apply the required settings to a session that was started elsewhere. Every reader calls this.
+
+    The session also gets the memory defaults, unless it has chosen values of its own.
+    """
+    unchosen = {name: value for name, value in MEMORY_DEFAULTS.items() if spark.conf.get(name, None) is None}
+    for name, value in (unchosen | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
