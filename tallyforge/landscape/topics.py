@@ -20,6 +20,7 @@ from tallyforge.plans.sharing import bind
 
 TERM = r"\p{L}{2,}"
 STOP_WORDS = ("the", "of", "and", "to", "in", "for", "with", "is", "on")
+FILINGS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def assign_topics(corpus: DataFrame, settings: TopicSettings = TopicSettings())
         .groupBy("stage", "topic")
         .agg(*named(previous_topic="min(struct(-shared, candidate)).candidate"))
     )
-    linked = topics.join(links, ["stage", "topic"], "left")
+    linked = F.broadcast(topics.join(links, ["stage", "topic"], "left"))
     return assigned.join(linked, ["stage", "topic"]).select(*assigned.columns, "top_terms", "previous_topic")
 
 
@@ -92,8 +93,10 @@ def _documents(corpus: DataFrame, settings: TopicSettings) -> DataFrame:
     )
     stage = " + ".join(["1", *(f"int(year(filed_on) >= {year:d})" for year in settings.stage_starts)])
     terms = f"filter({extract_all('lower(abstract)', TERM)}, term -> NOT {one_of('term', settings.stop_words)})"
-    # Fitting costs far more per byte than reading, so the partitions are not left to be merged by size.
-    partitions = max(corpus.sparkSession.sparkContext.defaultParallelism, len(corpus.inputFiles()))
+    # Fitting costs far more per byte than reading, so the partitions are not left to be merged by size. Each one costs
+    # a Python task in every pass of every stage, so they are few, and fill all cores a whole number of times.
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    partitions = cores * (1 + corpus.count() // (cores * FILINGS_PER_TASK))
     spread = first.repartition(partitions, "application_num").sortWithinPartitions("application_num")
     return spread.selectExpr("application_num", f"{stage} AS stage", f"{terms} AS terms")
 
@@ -108,8 +111,7 @@ def _with_shares(documents: DataFrame, settings: TopicSettings) -> DataFrame:
     vectors = HashingTF(numFeatures=features, inputCol="terms", outputCol="features").transform(documents)
     unwrapped = vectors.withColumn("bag", F.unwrap_udt("features"))
     bags = unwrapped.select(*documents.columns, "bag.indices", "bag.values")
-    narrow = checkpoint(bags.select("indices", "values"))
-    model = fit_topics(narrow, features, settings.topics, settings.iterations, settings.seed)
+    model = fit_topics(bags, features, settings.topics, settings.iterations, settings.seed)
     return checkpoint(with_topic_shares(bags, model))
 
 

@@ -4,6 +4,7 @@ Short documents leave little arithmetic per step, so each task infers thousands
 column `indices` of distinct features and a column `values` of their counts. Both priors are one over the topics.
 """
 
+from bisect import bisect
 from collections.abc import Iterator
 from functools import partial
 from itertools import batched
@@ -16,13 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyforge.functions.expressions import named
+from tallyforge.plans.lineage import checkpoint
 
 LEARNING_OFFSET = 1.0
 LEARNING_DECAY = 0.51
 # A document is settled once its topic counts move by no more than this on average.
 TOLERANCE = 1e-3
-_BATCHES_AT_ONCE = 4
-_ENTRIES_AT_ONCE = 1 << 13
+_BLOCKS_AT_ONCE = 12
+_ENTRIES_AT_ONCE = 1 << 14
+_REFILL_BELOW = 0.875
+_BLOCK_TYPES = {"sizes": "<i4", "features": "<i4", "counts": "<f8"}
 
 
 def starting_topics(spark: SparkSession, features: int, topics: int, seed: int) -> np.ndarray:
@@ -32,13 +36,14 @@ def starting_topics(spark: SparkSession, features: int, topics: int, seed: int)
 
 
 def fit_topics(bags: DataFrame, features: int, topics: int, iterations: int, seed: int) -> np.ndarray:
-    """Each topic's expected count of each feature. `bags` are read once per iteration, so pass saved rows."""
+    """Each topic's expected count of each feature. `bags` are read once, and saved in blocks for the iterations."""
     model = starting_topics(bags.sparkSession, features, topics, seed)
+    blocks = checkpoint(_blocks(bags))
     names = [f"topic_{topic}" for topic in range(topics)]
     schema = ", ".join(["feature BIGINT", *(f"{name} DOUBLE" for name in names)])
     sums = named(**{name: f"sum({name})" for name in names})
     for iteration in range(1, iterations + 1):
-        parts = bags.select("indices", "values").mapInArrow(partial(_count_uses, _affinities(model), names), schema)
+        parts = blocks.mapInArrow(partial(_count_uses, _affinities(model), names), schema)
         totals = parts.groupBy("feature").agg(*sums).toArrow()
         target = np.full_like(model, 1 / topics)
         target[:, totals["feature"].to_numpy()] += [totals[name].to_numpy() for name in names]
@@ -61,11 +66,31 @@ def with_topic_shares(bags: DataFrame, model: np.ndarray) -> DataFrame:
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
-    """exp(digamma(x)) to seven digits, by the asymptotic series at x + 4 and the recurrence back from there."""
-    shifted, product = x + 3.5, x * (x + 3)
-    inverse = 1 / (shifted * shifted)
-    series = shifted * (1 + inverse * (1 / 24 + inverse * (-37 / 5760 + inverse * (10313 / 2903040))))
-    return series * np.exp((-4 * x - 6) * (product + 1) / (product * (product + 2)))
+    """exp(digamma(x)) to seven digits, by the asymptotic series at x + 4 and the recurrence back from there.
+
+    Every step of every document comes here, so arrays are changed in place.
+    """
+    product = x + 3
+    product *= x
+    result = x * -4
+    result -= 6
+    series = product + 1
+    result *= series
+    series += 1
+    series *= product
+    result /= series
+    np.exp(result, out=result)
+    shifted = np.add(x, 3.5, out=product)
+    result *= shifted
+    shifted *= shifted
+    inverse = np.divide(1, shifted, out=shifted)
+    np.multiply(inverse, 10313 / 2903040, out=series)
+    for coefficient in (-37 / 5760, 1 / 24):
+        series += coefficient
+        series *= inverse
+    series += 1
+    result *= series
+    return result
 
 
 def _affinities(model: np.ndarray) -> np.ndarray:
@@ -79,48 +104,83 @@ def _flat(bags: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return indices.value_lengths().to_numpy(), indices.flatten().to_numpy(), bags["values"].flatten().to_numpy()
 
 
+def _blocks(bags: DataFrame) -> DataFrame:
+    """One row for each batch of bags, with the bytes of its flat arrays, which reach Python without being converted."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = zip(_BLOCK_TYPES.items(), _flat(batch))
+            yield pa.record_batch({name: [array.astype(kind).tobytes()] for (name, kind), array in arrays})
+
+    return bags.select("indices", "values").mapInArrow(pack, ", ".join(f"{name} BINARY" for name in _BLOCK_TYPES))
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The flat arrays of each block."""
+    for batch in batches:
+        for block in batch.to_pylist():
+            yield [np.frombuffer(block[name], kind) for name, kind in _BLOCK_TYPES.items()]
+
+
 def _infer(affinities: np.ndarray, sizes: np.ndarray, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Each topic's expected count in each document, with the prior.
 
-    Documents of like size are padded to one array and refined until half of them are settled; the rest are packed anew.
-    Each keeps the values of the step at which it settled, so it does not matter which others it was packed with.
+    Documents of like size are padded to the lanes of one array. Settled ones hand their lanes on to those that queue,
+    so that few steps are wasted. Once none queues and half of the lanes are settled, the rest are packed anew. Each
+    keeps the values of the step at which it settled, so it does not matter which others it was packed with.
     """
     topics, starts = len(affinities), np.cumsum(sizes) - sizes
-    mixtures = np.ones((topics, len(sizes)))
-
-    def refine(documents: np.ndarray) -> np.ndarray:
-        places = np.arange(sizes[documents[-1]])[:, None]
-        at = starts[documents] + np.minimum(places, sizes[documents] - 1)
-        words, uses = affinities.take(features[at], axis=1), counts[at] * (places < sizes[documents])
-        current, is_open = mixtures.take(documents, axis=1), np.ones(len(documents), bool)
-        while 2 * np.count_nonzero(is_open) > len(documents):
+    mixtures, by_feature = np.ones((topics, len(sizes))), affinities.T.copy()
+
+    def padded(documents: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = sizes[documents]
+        at = starts[documents] + np.minimum(places, lengths - 1)
+        words = by_feature.take(features.take(at), axis=0).transpose(0, 2, 1)
+        return words, counts.take(at) * (places < lengths), mixtures.take(documents, axis=1)
+
+    def refine(lanes: np.ndarray, queue: np.ndarray) -> np.ndarray:
+        places, is_open = np.arange(sizes[lanes[-1]])[:, None], np.ones(len(lanes), bool)
+        words, uses, current = map(np.ascontiguousarray, padded(lanes, places))
+        while 2 * np.count_nonzero(is_open) > len(lanes):
             weights = _exp_digamma(current)
-            ratios = uses / np.einsum("twd,td->wd", words, weights)
-            moved = np.where(is_open, weights * np.einsum("twd,wd->td", words, ratios) + 1 / topics, current)
-            current, is_open = moved, np.abs(moved - current).sum(axis=0) > topics * TOLERANCE
-        mixtures[:, documents] = current
-        return documents[is_open]
-
-    waiting = np.argsort(sizes, kind="stable")[np.count_nonzero(sizes == 0) :]
+            chances = np.einsum("wtd,td->wd", words, weights)
+            weights *= np.einsum("wtd,wd->td", words, np.divide(uses, chances, out=chances))
+            weights += 1 / topics
+            moved = np.where(is_open, weights, current)
+            current -= moved
+            current, is_open = moved, np.abs(current, out=current).sum(axis=0) > topics * TOLERANCE
+            if len(queue) and np.count_nonzero(is_open) < _REFILL_BELOW * len(lanes):
+                free = np.flatnonzero(~is_open)[: len(queue)]
+                mixtures[:, lanes[free]] = current.take(free, axis=1)
+                lanes[free], is_open[free], queue = queue[: len(free)], True, queue[len(free) :]
+                words[:, :, free], uses[:, free], current[:, free] = padded(lanes[free], places)
+        mixtures[:, lanes] = current
+        return lanes[is_open]
+
+    waiting = np.flatnonzero(sizes)
     while len(waiting):
-        unsettled = []
+        waiting, unsettled = waiting[np.argsort(sizes[waiting], kind="stable")], []
+        widths = sizes[waiting]
         while len(waiting):
-            widths = sizes[waiting[:_ENTRIES_AT_ONCE]]
-            taken = max(np.count_nonzero(widths * np.arange(1, len(widths) + 1) <= _ENTRIES_AT_ONCE), 1)
-            unsettled.append(refine(waiting[:taken]))
-            waiting = waiting[taken:]
+            taken = max(bisect(range(len(widths)), _ENTRIES_AT_ONCE, key=lambda at: int(widths[at]) * (at + 1)), 1)
+            alike = np.searchsorted(widths, widths[taken - 1], "right")
+            unsettled.append(refine(waiting[:taken], waiting[taken:alike]))
+            waiting, widths = waiting[alike:], widths[alike:]
         waiting = np.concatenate(unsettled)
     return mixtures
 
 
-def _count_uses(affinities: np.ndarray, names: list[str], bags: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_uses(affinities: np.ndarray, names: list[str], rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of one task's uses of each feature fall to each topic."""
     totals = np.zeros(affinities.shape)
-    for batches in batched(bags, _BATCHES_AT_ONCE):
-        sizes, features, counts = _flat(pa.concat_batches(batches))
-        weights = _exp_digamma(_infer(affinities, sizes, features, counts))
-        ratios = counts / sum(topic.take(features) * weight.repeat(sizes) for topic, weight in zip(affinities, weights))
-        for total, weight in zip(totals, weights):
-            total += np.bincount(features, ratios * weight.repeat(sizes), len(total))
+    for blocks in batched(_unpacked(rows), _BLOCKS_AT_ONCE):
+        mixtures = _infer(affinities, *map(np.concatenate, zip(*blocks)))
+        for sizes, features, counts in blocks:
+            weights, mixtures = _exp_digamma(mixtures[:, : len(sizes)]), mixtures[:, len(sizes) :]
+            features = features.astype(np.intp)
+            chances = sum(topic.take(features) * weight.repeat(sizes) for topic, weight in zip(affinities, weights))
+            ratios = counts / chances
+            for total, weight in zip(totals, weights):
+                total += np.bincount(features, ratios * weight.repeat(sizes), len(total))
     (used,) = np.nonzero(totals.any(axis=0))
     yield pa.record_batch([used, *(totals * affinities).take(used, axis=1)], ["feature", *names])

@@ -50,3 +50,24 @@ def test_documents_inferred_together_get_what_each_would_get_alone(spark, monkey
     for number, indices, values in rows[1:]:
         mixture, _ = infer(model, indices, values)
         assert shares[number] == pytest.approx(mixture / mixture.sum(), rel=1e-4)
+
+
+def test_a_fit_reads_each_bag_once_and_is_the_same_for_any_blocks_and_lanes(spark, settings, monkeypatch):
+    random, reads = np.random.default_rng(2), spark.sparkContext.accumulator(0)
+    rows = [
+        (random.choice(FEATURES, size, replace=False).tolist(), (random.integers(1, 5, size) * 1.0).tolist())
+        for size in [0, 0, 0, *random.integers(4, 6, 90)]
+    ]
+    bags = spark.createDataFrame(rows, "indices ARRAY<INT>, values ARRAY<DOUBLE>").coalesce(1)
+    expected = lda.fit_topics(bags, FEATURES, TOPICS, iterations=2, seed=9)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    monkeypatch.setattr(lda, "_ENTRIES_AT_ONCE", 20)
+    model = lda.fit_topics(bags.mapInArrow(counted, bags.schema), FEATURES, TOPICS, iterations=2, seed=9)
+    assert model == pytest.approx(expected, rel=1e-9)
+    assert reads.value == len(rows)

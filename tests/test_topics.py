@@ -4,7 +4,8 @@ from random import Random
 
 import pyarrow.parquet as pq
 
-from tallyforge.landscape import queries
+from tallyforge.landscape import queries, topics
+from tallyforge.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import to_arrow, write_folder
 
@@ -24,3 +25,16 @@ def test_stage_topics_are_the_same_for_any_number_of_input_files(spark, tmp_path
     described = rows_of(queries.stage_topics(spark, whole.path))
     assert len(described) > 1
     assert_same_rows(queries.stage_topics(spark, str(folder.parent)), described)
+
+
+def test_the_tasks_of_a_fit_grow_with_the_filings_and_not_with_their_files(spark, tmp_path, monkeypatch):
+    folder, cores = tmp_path / "patent_corpus.parquet", spark.sparkContext.defaultParallelism
+    folder.mkdir()
+    for number in range(5 * cores):
+        filing = {"application_num": str(number), "application_date": "2020-01-01", "abstract": "carbon fibre"}
+        pq.write_table(to_arrow("patent_corpus", [filing]), folder / f"part-{number}.parquet")
+    corpus = read_table(spark, str(tmp_path), "patent_corpus")
+    assert topics._documents(corpus, topics.TopicSettings()).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(topics, "FILINGS_PER_TASK", 2)
+    documents = topics._documents(corpus, topics.TopicSettings())
+    assert (documents.rdd.getNumPartitions(), documents.count()) == (3 * cores, 5 * cores)
